@@ -8,7 +8,7 @@ from doublebill.operators.pairs import item_support
 from doublebill.operators.ranking import top_per_group, with_position
 from doublebill.operators.rules import RULE
 from doublebill.operators.watches import WATCH, Holdout
-from doublebill.scratch import Measured, measure
+from doublebill.scratch import Measured, lookup
 
 
 def top_companions(scored: DataFrame, k: int) -> DataFrame:
@@ -18,7 +18,7 @@ def top_companions(scored: DataFrame, k: int) -> DataFrame:
 
 def suggest(watches: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best unseen films. ``score`` and ``because_of`` come from the most confident rule to each."""
-    links = measure(rules.select(*RULE, "confidence")).lookup.toDF("because_of", "movie_id", "score")
+    links = lookup(rules.select(*RULE, "confidence")).toDF("because_of", "movie_id", "score")
     offers = watches.select("user_id", F.col("movie_id").alias("because_of")).join(links, "because_of")
     unseen = offers.join(restrict_to_items(watches, links), WATCH, "left_anti")
     reason = F.min_by("because_of", F.struct(-F.col("score"), "because_of"))
@@ -27,9 +27,9 @@ def suggest(watches: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     return ranked.select("user_id", "rank", "movie_id", "score", "because_of")
 
 
-def popularity_chart(watches: DataFrame) -> Measured:
+def popularity_chart(watches: DataFrame) -> DataFrame:
     """Each film's ``support`` and its 0-based ``place`` from the most watched down."""
-    return measure(with_position(item_support(watches), [F.desc("support"), "movie_id"], "place"))
+    return with_position(item_support(watches), [F.desc("support"), "movie_id"], "place")
 
 
 def hit_rate(suggestions: DataFrame, held_out: DataFrame) -> DataFrame:

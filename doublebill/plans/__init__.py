@@ -2,6 +2,7 @@
 
 from doublebill.plans.accounts import audience_cover, dense_core, identical_baskets, near_copy_accounts
 from doublebill.plans.bundles import closed_itemsets, frequent_itemsets, itemset_rules, top_itemsets, viewing_sequences
+from doublebill.plans.deliveries import merge_rating_changes, rule_changes, update_pair_counts
 from doublebill.plans.estimates import (
     approx_item_support,
     approx_nearest_viewer,
@@ -43,6 +44,14 @@ from doublebill.plans.mining import (
     rule_confidence,
     rules_among_most_watched,
 )
+from doublebill.plans.models import (
+    film_embeddings,
+    learned_recommendations,
+    predict_ratings,
+    viewer_segments,
+    watch_matrix_factors,
+    watch_propensity,
+)
 from doublebill.plans.over_time import (
     follow_within_week,
     next_film_transitions,
@@ -89,6 +98,7 @@ __all__ = [
     "distinct_watches",
     "export_results",
     "film_communities",
+    "film_embeddings",
     "film_pagerank",
     "first_n_items",
     "first_n_users",
@@ -100,9 +110,11 @@ __all__ = [
     "item_support",
     "item_titles",
     "itemset_rules",
+    "learned_recommendations",
     "liked_film_rules",
     "load_cohort_vectors",
     "load_watches",
+    "merge_rating_changes",
     "mine_cohort_rules",
     "mine_pairs",
     "mine_rules",
@@ -111,6 +123,7 @@ __all__ = [
     "next_film_transitions",
     "pair_counts",
     "parts_bought_together",
+    "predict_ratings",
     "preview_pairs",
     "preview_rules",
     "prune_baskets",
@@ -118,6 +131,7 @@ __all__ = [
     "recommend_from_rules",
     "recommendation_hit_rate",
     "rule_chains",
+    "rule_changes",
     "rule_chart_data",
     "rule_components",
     "rule_confidence",
@@ -136,6 +150,10 @@ __all__ = [
     "sparse_watch_vectors",
     "threshold_grid",
     "top_itemsets",
+    "update_pair_counts",
+    "viewer_segments",
     "viewing_sequences",
+    "watch_matrix_factors",
+    "watch_propensity",
     "yearly_rules",
 ]

@@ -7,7 +7,7 @@ from doublebill import operators as ops
 from doublebill.functions.measures import jaccard
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_frequent_pairs, all_watches, movies_and_ratings
-from doublebill.scratch import materialize
+from doublebill.scratch import materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_counts, check_positive, check_thresholds
 from doublebill.sources.tables import read_table
 
@@ -110,7 +110,7 @@ def recommendation_hit_rate(
     holdout = ops.hold_out_last(read_table(spark, data_dir, "ratings"))
     rules = ops.mine_pairs(holdout.training, min_support).rules(min_confidence)
     by_rules = ops.hit_rate(ops.suggest(holdout.training, rules, per_user), holdout.held_out)
-    by_popularity = ops.popularity_hit_rate(holdout, ops.popularity_chart(holdout.training), per_user)
+    by_popularity = ops.popularity_hit_rate(holdout, measure(ops.popularity_chart(holdout.training)), per_user)
     return ops.labelled_union("method", {"popular": by_popularity, "rules": by_rules})
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doublebill import files
-from doublebill.scratch import scratch_path
+from doublebill.scratch import scratch_path, scratch_step
 
 MAX_UNFOLDED_PARTS = 8
 
@@ -61,6 +61,14 @@ class Store:
         finally:
             self._open_commit = None
 
+    def once(self, label: str, work: Callable[..., object], *arguments: object) -> bool:
+        """Run ``work`` inside a commit unless one with this label has finished, and say whether it ran."""
+        if label in self.labels():
+            return False
+        with self.commit(label), scratch_step(self.spark):
+            work(*arguments)
+        return True
+
     def new_path(self, name: str, append: bool = False) -> str:
         """Where the open commit writes the table ``name``, for writers other than plain Parquet."""
         if not self._open_commit:
@@ -110,11 +118,11 @@ class Store:
 
     def tally(self, table: Table, changes: DataFrame) -> None:
         """Add signed changes to a table whose last column is a count."""
-        self.accumulate(table, changes, _sum_up)
+        self.accumulate(table, changes, sum_up)
 
-    def totals(self, table: Table) -> DataFrame:
+    def totals(self, table: Table, as_of: str | None = None) -> DataFrame:
         """The current counts of a tallied table. Counts that have fallen to zero are gone."""
-        return _sum_up(self.read(table))
+        return sum_up(self.read(table, as_of))
 
     def _finished(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/_commits")
@@ -124,6 +132,7 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
-def _sum_up(changes: DataFrame) -> DataFrame:
+def sum_up(changes: DataFrame) -> DataFrame:
+    """Add up the last column for each value of the others, and drop the sums of zero."""
     *keys, count = changes.columns
     return changes.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
