@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill.functions.vectors import sparse_vector
-from doublebill.scratch import lookup, materialize, measure
+from doublebill.scratch import materialize, measure
+from doublebill.settings import checked
 
 MAX_ITERATIONS = 60
 # The search ends when no centre moves further than this.
@@ -22,13 +23,12 @@ class Segmentation(NamedTuple):
     centres: DataFrame
 
 
-def segment_users(watches: DataFrame, films: DataFrame, k: int, seed: int = 0) -> Segmentation:
-    """Cluster the users who watched any of ``films`` into ``k`` segments, or one per vector if there are fewer."""
-    if k < 2:
-        raise ValueError(f"there must be at least 2 segments, got {k!r}")
+@checked
+def segment_users(watches: DataFrame, films: DataFrame, num_segments: int, seed: int = 0) -> Segmentation:
+    """Cluster the users who watched any of ``films`` into segments; one per vector if there are too few."""
     slots = measure(ops.index_items(films.select("movie_id")))
     vectors = ops.sparse_vectors(watches, slots.table).withColumn("value", 1 / F.sqrt(F.size("positions")))
-    assigned = _fill_empty_segments(_assign(materialize(vectors), k, seed), k)
+    assigned = _fill_empty_segments(_assign(materialize(vectors), num_segments, seed), num_segments)
 
     # MLlib's centres lag one step behind its assignment, so the means of the final members are taken afresh.
     cells = assigned.select("user_id", "segment", "value", F.explode("positions").alias("movie_idx"))

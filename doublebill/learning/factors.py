@@ -14,7 +14,7 @@ from doublebill.functions.measures import expected_overlap
 from doublebill.functions.numbers import stable_draw
 from doublebill.functions.vectors import dot, times_matrix
 from doublebill.scratch import materialize, measure
-from doublebill.settings import check_positive
+from doublebill.settings import checked
 
 # Vectors carried along beyond the wanted ones. They speed up convergence.
 SPARE_VECTORS = 24
@@ -32,13 +32,13 @@ class Eigenpairs(NamedTuple):
     vectors: DataFrame
 
 
+@checked
 def leading_eigenpairs(matrix: DataFrame, k: int, tolerance: float) -> Eigenpairs:
     """The ``k`` strongest non-zero eigenpairs of a symmetric matrix given as ``(movie_id, other, value)``.
 
     This is subspace iteration with a Rayleigh-Ritz step. The matrix and the vectors stay distributed, and only their
     small table of dot products is collected. It ends when each residual is within ``tolerance`` of its eigenvalue.
     """
-    check_positive(k=k, tolerance=tolerance)
     width = k + SPARE_VECTORS
     draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: stable_draw(F.struct("movie_id", i), 0) - 0.5)
     films = measure(matrix.select("movie_id").distinct().withColumn("vector", draws))
@@ -59,6 +59,7 @@ def leading_eigenpairs(matrix: DataFrame, k: int, tolerance: float) -> Eigenpair
     raise RuntimeError(f"the eigenvectors did not settle within {MAX_PASSES} passes")
 
 
+@checked
 def singular_vectors(mined: ops.FrequentPairs, k: int, tolerance: float = 5e-4) -> DataFrame:
     """Each film's ``loading`` on the ``k`` strongest right singular vectors of the 0/1 user-by-film matrix.
 
@@ -75,14 +76,14 @@ def singular_vectors(mined: ops.FrequentPairs, k: int, tolerance: float = 5e-4)
     )
 
 
-def embed_films(timed: DataFrame, dimensions: int, reach: int, tolerance: float = 0.15) -> DataFrame:
-    """A ``vector`` of length 1 per film, from the films watched within ``reach`` steps of it.
+@checked
+def embed_films(timed: DataFrame, k: int, reach: int, tolerance: float = 0.15) -> DataFrame:
+    """A ``vector`` with ``k`` entries and length 1 per film, from the films watched within ``reach`` steps of it.
 
     It factorises the positive pointwise mutual information of those meetings, which is what skip-gram training does
     implicitly (Levy and Goldberg, 2014), but needs one pass over the users. A film that meets no other more often than
     chance has no vector.
     """
-    check_positive(reach=reach)
     steps = ops.next_films(timed, reach)
     ends = F.least("from_movie", "to_movie").alias("movie_a"), F.greatest("from_movie", "to_movie").alias("movie_b")
     meetings = materialize(steps.groupBy(*ends).count())
@@ -94,7 +95,7 @@ def embed_films(timed: DataFrame, dimensions: int, reach: int, tolerance: float
     information = F.log((F.col("count") + SMOOTHING) / (expected + SMOOTHING))
     affinities = materialize(sized.where(information > 0).select(*ops.PAIR, information.alias("value")))
     matrix = ops.both_directions(affinities).toDF("movie_id", "other", "value")
-    values, vectors = leading_eigenpairs(matrix, dimensions, tolerance)
+    values, vectors = leading_eigenpairs(matrix, k, tolerance)
     scaled = vectors.withColumn("vector", times_matrix(F.col("vector"), np.diag(np.sqrt(np.abs(values)))))
     scaled = scaled.withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector")))).where(F.col("length") > 0)
     return scaled.select("movie_id", F.transform("vector", lambda entry: entry / F.col("length")).alias("vector"))

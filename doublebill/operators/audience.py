@@ -8,17 +8,17 @@ from doublebill.operators.pairs import item_support
 from doublebill.operators.rules import frequent_items
 from doublebill.operators.watches import basket_sizes, baskets
 from doublebill.scratch import materialize, measure
-from doublebill.settings import check_counts
+from doublebill.settings import checked
 from doublebill.sources.tables import small_table
 
 
+@checked
 def dense_core(watches: DataFrame, min_films: int, min_viewers: int) -> DataFrame:
     """The largest subset of the watches in which each user has ``min_films`` and each film ``min_viewers``.
 
     Thin films and thin users are peeled off in turn. The users follow from the films, so the core is reached as soon
     as a pass loses no film.
     """
-    check_counts(min_films=min_films, min_viewers=min_viewers)
     core, films_before = watches, None
     while True:
         films = measure(frequent_items(item_support(core), min_viewers))
@@ -29,17 +29,17 @@ def dense_core(watches: DataFrame, min_films: int, min_viewers: int) -> DataFram
         core, films_before = materialize(restrict_to_users(kept, active)), films.rows
 
 
-def audience_cover(watches: DataFrame, picks: int) -> DataFrame:
-    """Pick films one by one, each time the one with the most viewers whom no earlier pick reached.
+@checked
+def audience_cover(watches: DataFrame, k: int) -> DataFrame:
+    """Pick ``k`` films one by one, each time the one with the most viewers whom no earlier pick reached.
 
     Each pick is one scan of the baskets and a count per film. The reached baskets are cut out of the stored table
     whenever they have come to be half of it.
     """
-    check_counts(picks=picks)
     unreached = materialize(baskets(watches).select("films"))
     stored = everyone = unreached.count()
     chosen, reached = [], 0
-    while len(chosen) < picks and reached < everyone:
+    while len(chosen) < k and reached < everyone:
         if 2 * (everyone - reached) <= stored:
             unreached, stored = materialize(unreached), everyone - reached
         supports = item_support(unreached.select(F.explode("films").alias("movie_id")))

@@ -9,7 +9,7 @@ from doublebill.operators.catalogue import current_catalogue
 from doublebill.operators.ranking import first_n
 from doublebill.operators.watches import distinct_watches, identified
 from doublebill.scratch import Measured, lookup, materialize, measure
-from doublebill.settings import NUM_MOVIES, check_counts
+from doublebill.settings import NUM_MOVIES, checked
 
 # The search for the first users starts with this many log rows per wanted user, and widens by this factor.
 ROWS_PER_USER = 32
@@ -26,6 +26,7 @@ def restrict_to_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return ratings.join(users.select("user_id"), "user_id", "left_semi").select(*ratings.columns)
 
 
+@checked
 def first_n_items(movies: DataFrame, n: int | None = NUM_MOVIES) -> DataFrame:
     """The current catalogue rows of the first ``n`` films listed. First does not mean most watched."""
     return first_n(current_catalogue(movies), ["line_no", "movie_id"], n)
@@ -36,13 +37,13 @@ def user_arrivals(ratings: DataFrame) -> DataFrame:
     return identified(ratings).groupBy("user_id").agg(F.min("line_no").alias("line_no"))
 
 
+@checked
 def first_n_users(ratings: DataFrame, n: int | None) -> DataFrame:
     """The arrivals of the first ``n`` users in the log.
 
     Any opening stretch of the log that holds ``n`` users holds the first ``n``. The stretch is widened until it does,
     so a small cohort of a huge log is found exactly without grouping the whole log by user.
     """
-    check_counts(n=n)
     if not n:
         return first_n(user_arrivals(ratings), ["line_no"], n)
     total, start, end = ratings.agg(F.count("*"), F.min("line_no"), F.max("line_no")).first()
@@ -62,11 +63,11 @@ class Cohort(NamedTuple):
     titles: Measured
 
 
+@checked
 def load_watches(
     movies: DataFrame, ratings: DataFrame, num_users: int | None = None, num_movies: int | None = NUM_MOVIES
 ) -> Cohort:
     """Select the leading films, then the leading users among their raters. ``None`` lifts a cap."""
-    check_counts(num_users=num_users, num_movies=num_movies)
     titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
     selected = restrict_to_items(identified(ratings), titles.lookup)
     if num_users is not None:

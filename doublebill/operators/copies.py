@@ -15,7 +15,7 @@ from doublebill.functions.measures import jaccard
 from doublebill.operators.pairs import bucket_mates
 from doublebill.operators.watches import baskets
 from doublebill.scratch import materialize, spread
-from doublebill.settings import check_counts, check_positive, check_shares
+from doublebill.settings import checked
 
 DIFFERENCES_PER_GROUP = 2
 PARTS_PER_GROUP = 5
@@ -23,19 +23,18 @@ PARTS_PER_GROUP = 5
 _SLACK = 1e-6
 
 
+@checked
 def long_baskets(watches: DataFrame, min_films: int) -> DataFrame:
     """The baskets of the users with at least ``min_films`` films."""
-    check_counts(min_films=min_films)
     return baskets(watches).where(F.size("films") >= min_films)
 
 
+@checked
 def near_copies(watches: DataFrame, min_films: int, min_jaccard: float) -> DataFrame:
     """Every two users with ``min_films`` or more whose ``jaccard`` reaches the threshold, with their ``shared_films``.
 
     Users with equal histories are searched as one, under the smallest of their ids, and told apart at the end.
     """
-    check_shares(min_jaccard=min_jaccard)
-    check_positive(min_jaccard=min_jaccard)
     users = materialize(long_baskets(watches, min_films))
     histories = materialize(users.groupBy("films").agg(F.min("user_id").alias("history")))
     size = F.size("films").cast("long")

@@ -1,11 +1,11 @@
-"""Graph algorithms over films. Every pass ends in a scratch table, so plans stay short and lost executors cost little."""
+"""Graph algorithms over films. Every pass ends in a scratch table, so a lost executor costs little."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.rules import RULE, FrequentPairs, both_directions
 from doublebill.scratch import materialize, measure
-from doublebill.settings import check_positive
+from doublebill.settings import checked
 
 # Products that differ by less than this are the same chain, multiplied up in another order.
 STRENGTH_TOLERANCE = 1e-14
@@ -61,15 +61,13 @@ def rule_chains(rules: DataFrame) -> DataFrame:
     return chains.table.drop("improved")
 
 
+@checked
 def pagerank(graph: FrequentPairs, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each film's long-run share of a walk that follows shared viewers, as ``score``.
 
     The walk stops once a whole pass moves less than ``tolerance`` of the total. A film that shares no viewer only ever
     receives the random jump, so such films are left out of the passes and added at the end.
     """
-    check_positive(tolerance=tolerance)
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, got {damping!r}")
     edges = both_directions(materialize(graph.pairs)).toDF("movie_id", "target", "weight")
     films = measure(edges.groupBy("movie_id").agg(F.sum("weight").alias("degree"), F.lit(1.0).alias("mass")))
     masses, moved = films.table, float(films.rows)

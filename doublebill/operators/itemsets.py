@@ -13,20 +13,20 @@ from doublebill.operators.ranking import first_n, top_ranked
 from doublebill.operators.rules import confident_rules, frequent_items
 from doublebill.operators.watches import count_users
 from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, check_counts, check_positive, check_shares
+from doublebill.settings import MIN_CONFIDENCE, checked
 
 # The search for the top sets starts with this many of the most watched films, and widens by this factor.
 FIRST_WIDTH = 32
 WIDENING = 4
 
 
+@checked
 def support_floor(watches: DataFrame, min_support: int, min_share: float) -> int:
     """The smallest number of users that is both ``min_support`` and ``min_share`` of everyone, compared exactly."""
-    check_counts(min_support=min_support)
-    check_shares(min_share=min_share)
     return max(min_support, math.ceil(Fraction(str(min_share)) * count_users(watches)))
 
 
+@checked
 def frequent_itemsets(watches: DataFrame, min_support: int) -> DataFrame:
     """Every set of films that ``min_support`` users watched in full, with its ``support``.
 
@@ -37,6 +37,7 @@ def frequent_itemsets(watches: DataFrame, min_support: int) -> DataFrame:
     return patterns.select(F.sort_array("pattern").alias("films"), "support")
 
 
+@checked
 def frequent_sequences(timed: DataFrame, min_support: int) -> DataFrame:
     """Every list of ``films`` that ``min_support`` users watched at strictly rising times, with its ``support``."""
     frequent = restrict_to_items(timed, lookup(frequent_items(item_support(timed), min_support)))
@@ -51,6 +52,7 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     return closed.select("films", "support", wider.isNull().alias("maximal"))
 
 
+@checked
 def itemset_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The confident rules from the array ``antecedents`` to one ``consequent``.
 
@@ -70,13 +72,13 @@ def itemset_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -
     return rules.join(marks, ["antecedents", "consequent"], "left").fillna(False, "improves")
 
 
+@checked
 def top_itemsets(watches: DataFrame, k: int, min_size: int) -> DataFrame:
     """The ``k`` sets of ``min_size`` or more films with the most users; ties go to smaller sets, then smaller ids.
 
     The search starts among the most watched films. It widens until no film left out has as many viewers as the last
     set found, and each wider search is pruned by that set.
     """
-    check_positive(k=k, min_size=min_size)
     supports = materialize(item_support(watches))
     width, last = FIRST_WIDTH, None
     while True:

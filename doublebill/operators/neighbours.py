@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doublebill.operators.copies import long_baskets
 from doublebill.operators.pairs import PAIR, bucket_mates
 from doublebill.scratch import materialize, measure, spread
-from doublebill.settings import check_shares
+from doublebill.settings import checked
 
 BLOCK_USERS = 256
 MIN_SHUFFLES = 8
@@ -24,6 +24,7 @@ HASHES_PER_PANEL = 24
 BAND_RECALL = 0.95
 
 
+@checked
 def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, shuffles: int | None = None) -> DataFrame:
     """For each user with ``min_films`` or more, the most similar ``neighbour_id`` found and their true ``jaccard``.
 
@@ -32,7 +33,6 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, shuffl
     repeated for several shuffles, by default more of them for more users. The work is even and linear in the users,
     however many of them share the same hits.
     """
-    check_shares(min_jaccard=min_jaccard)
     users = materialize(long_baskets(watches, min_films))
     shuffles = shuffles or max(MIN_SHUFFLES, users.count().bit_length())
     codes = F.sort_array(F.transform("films", lambda film: F.xxhash64("shuffle", film)))
@@ -62,6 +62,7 @@ def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(matches).filter(pa.array(matches["jaccard"] > 0))
 
 
+@checked
 def similar_audiences(watches: DataFrame, min_jaccard: float) -> DataFrame:
     """The pairs of films whose ``jaccard_estimate`` reaches the threshold.
 
@@ -69,7 +70,6 @@ def similar_audiences(watches: DataFrame, min_jaccard: float) -> DataFrame:
     films agree on one with a chance equal to their similarity (Broder, 1997). Only films that agree on a whole band of
     minima are compared. No basket is built and no pair is counted.
     """
-    check_shares(min_jaccard=min_jaccard)
     hashes = PANELS * HASHES_PER_PANEL
     seeded = watches.withColumn("panel", F.explode(F.sequence(F.lit(1), F.lit(PANELS))))
     seeded = seeded.withColumn("code", F.xxhash64("panel", "user_id"))

@@ -111,7 +111,8 @@ def _meetings(
             tile = ["tile_a", "tile_b"]
             leading = F.when(F.col("chunk") == F.col("tile_a"), leading)
             partner = F.when(F.col("chunk") == F.col("tile_b"), partner)
-    tiles = rows.groupBy(*basket, *tile).agg(F.collect_list(leading).alias("a"), F.collect_list(partner).alias("b"))
+    sides = F.collect_list(leading).alias("a"), F.collect_list(partner).alias("b")
+    tiles = spread(rows, *basket, *tile).groupBy(*basket, *tile).agg(*sides)
     return tiles.select(*basket, F.explode("a").alias("a"), "b").select(*basket, "a", F.explode("b").alias("b"))
 
 

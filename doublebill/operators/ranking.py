@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import check_counts
+from doublebill.scratch import full_width, lookup, materialize, measure
+from doublebill.settings import checked
 
 # A sorted limit sends this many rows from every partition to a single task. Larger limits rank in parallel instead.
 MAX_SORTED_LIMIT = 10_000
@@ -29,13 +29,13 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's 0-based position in ``order``. Ranges of equal size are sorted side by side."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
-    return number_runs(ranges, ["_range"], name).drop("_range")
+    ranges = rows.repartitionByRange(full_width(rows.sparkSession), *order).sortWithinPartitions(*order)
+    return number_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name).drop("_range")
 
 
+@checked
 def first_n(rows: DataFrame, order: Sequence[Column | str], n: int | None) -> DataFrame:
     """The first ``n`` rows in ``order``, or all rows if ``n`` is ``None``."""
-    check_counts(n=n)
     if n is None:
         return rows
     if n <= MAX_SORTED_LIMIT:
@@ -46,18 +46,18 @@ def first_n(rows: DataFrame, order: Sequence[Column | str], n: int | None) -> Da
     return with_position(stored.table, order, "_position").where(F.col("_position") < n).drop("_position")
 
 
+@checked
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with their ``rank`` from 1, for a report."""
-    check_counts(k=k)
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+@checked
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank`` from 1.
 
     Spark cuts each group down to ``k`` rows per task before it shuffles, so a hot group does not swamp a task.
     """
-    check_counts(k=k)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 

@@ -9,13 +9,16 @@ from doublebill.operators.ranking import top_per_group, with_position
 from doublebill.operators.rules import RULE
 from doublebill.operators.watches import WATCH, Holdout
 from doublebill.scratch import Measured, lookup
+from doublebill.settings import checked
 
 
+@checked
 def top_companions(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` consequents that share the most users with each antecedent, with their ``rank``."""
     return top_per_group(scored, "antecedent", [F.desc("pair_support"), "consequent"], k)
 
 
+@checked
 def suggest(watches: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best unseen films. ``score`` and ``because_of`` come from the most confident rule to each."""
     links = lookup(rules.select(*RULE, "confidence")).toDF("because_of", "movie_id", "score")
@@ -42,6 +45,7 @@ def hit_rate(suggestions: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
+@checked
 def popularity_hit_rate(holdout: Holdout, chart: Measured, k: int) -> DataFrame:
     """The :func:`hit_rate` of giving each user the ``k`` highest films of the chart that they have not seen.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from doublebill.functions.text import PAIR_SENTENCE, RULE_LABEL, RULE_SENTENCE, fill, two_decimals
 from doublebill.operators.ranking import first_n, top_ranked
 from doublebill.operators.rules import RULE
+from doublebill.settings import checked
 
 
 def describe_pairs(named_pairs: DataFrame) -> DataFrame:
@@ -22,6 +23,7 @@ def describe_rules(named_rules: DataFrame) -> DataFrame:
     return named_rules.withColumn("sentence", sentence)
 
 
+@checked
 def preview(rows: DataFrame, keys: Sequence[str], n: int = 10) -> DataFrame:
     """The ``n`` rows with the smallest keys: a repeatable first look, not a ranking."""
     return first_n(rows, keys, n)
@@ -32,11 +34,13 @@ def strongest_first() -> list[Column]:
     return [F.desc("confidence"), F.desc("pair_support"), *map(F.asc, RULE)]
 
 
+@checked
 def top_rules(rules: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` strongest rules with their ``rank``."""
     return top_ranked(rules, strongest_first(), k)
 
 
+@checked
 def rule_chart_data(named_rules: DataFrame, k: int = 20) -> DataFrame:
     """One bar per top rule for the confidence and support charts, with its ``label``."""
     label = fill(RULE_LABEL, "antecedent_title", "consequent_title").alias("label")

@@ -15,14 +15,14 @@ from doublebill.operators.cohort import load_watches, restrict_to_items
 from doublebill.operators.pairs import PAIR, item_support, pair_counts
 from doublebill.operators.watches import baskets
 from doublebill.scratch import Measured, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, check_counts, check_shares, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, checked
 
 RULE = ["antecedent", "consequent"]
 
 
+@checked
 def frequent_items(supports: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The films whose ``support`` reaches the threshold."""
-    check_counts(min_support=min_support)
     return supports.where(F.col("support") >= min_support)
 
 
@@ -53,9 +53,9 @@ def rule_confidence(pairs: DataFrame, supports: DataFrame, by: Sequence[str] = (
     return scored.select(*by, *RULE, confidence, "pair_support", "antecedent_support")
 
 
+@checked
 def confident_rules(rules: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The rules whose ``confidence`` reaches the threshold."""
-    check_shares(min_confidence=min_confidence)
     return rules.where(F.col("confidence") >= min_confidence)
 
 
@@ -84,11 +84,13 @@ def pairs_among(watches: DataFrame, supports: DataFrame) -> FrequentPairs:
     return FrequentPairs(films, pair_counts(restrict_to_items(watches, films.lookup), longest=films.rows))
 
 
+@checked
 def mine_pairs(watches: DataFrame, min_support: int = MIN_SUPPORT) -> FrequentPairs:
     """Find the frequent films, then count their pairs. ``watches`` is read once per pass, so pass a stored table."""
     return pairs_among(watches, frequent_items(item_support(watches), min_support))
 
 
+@checked
 def mine_rules(
     movies: DataFrame,
     ratings: DataFrame,
@@ -98,6 +100,5 @@ def mine_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """From a catalogue and a ratings log to the titled rules of a cohort. ``None`` lifts a cap."""
-    check_thresholds(min_support, min_confidence)
     watches, titles = load_watches(movies, ratings, num_users, num_movies)
     return name_rules(mine_pairs(watches, min_support).rules(min_confidence), titles.lookup)

@@ -12,7 +12,7 @@ from doublebill.operators.ranking import with_position
 from doublebill.operators.rules import RULE, both_directions, confident_rules
 from doublebill.operators.watches import WATCH, identified
 from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, check_counts, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, checked
 
 
 def segment_counts(watches: DataFrame, by: str, segments: Mapping[str | int, Column], frequent: Column) -> DataFrame:
@@ -29,6 +29,7 @@ def segment_counts(watches: DataFrame, by: str, segments: Mapping[str | int, Col
     return with_film_values(directed, films.lookup, "viewers", viewers="antecedent", consequent_viewers="consequent")
 
 
+@checked
 def nested_cohort_rules(
     watches: DataFrame, sizes: Sequence[int], min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -45,6 +46,7 @@ def nested_cohort_rules(
     return confident_rules(rules, min_confidence).select(size.cast("long"), *RULE, "confidence", "pair_support")
 
 
+@checked
 def cohort_sweep(
     movies: DataFrame,
     ratings: DataFrame,
@@ -54,10 +56,6 @@ def cohort_sweep(
     num_movies: int | None = NUM_MOVIES,
 ) -> DataFrame:
     """The titled rules of the leading films for each cohort size, at the cost of mining the largest cohort once."""
-    check_thresholds(min_support, min_confidence)
-    check_counts(num_movies=num_movies, **{f"sizes[{place}]": size for place, size in enumerate(sizes)})
-    if not sizes:
-        raise ValueError("sizes must name at least one cohort")
     titles = lookup(first_n_items(movies, num_movies).select("movie_id", "title"))
     selected = restrict_to_items(identified(ratings), titles)
     users = with_position(first_n_users(selected, max(sizes)), ["line_no", "user_id"], "position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doublebill.functions.numbers import stable_draw
 from doublebill.functions.times import month_label, month_number
 from doublebill.operators.watches import dated, identified
-from doublebill.settings import check_positive, check_shares
+from doublebill.settings import checked
 
 # 2**13 registers take at most 8 KiB per summary and give a standard error of 1.15%.
 SKETCH_BITS = 13
@@ -34,22 +34,22 @@ def estimate_users(sketches: DataFrame) -> int:
     return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
 
 
+@checked
 def rolling_audience(ratings: DataFrame, months: int) -> DataFrame:
     """For each film and ``rating_month`` with a rating, the ``viewers_estimate`` of the trailing ``months``."""
-    check_positive(months=months)
     monthly = audience_sketches(dated(ratings).withColumn("month", month_number(F.col("rated_at"))), "month")
     trailing = Window.partitionBy("movie_id").orderBy("month").rangeBetween(1 - months, 0)
     viewers = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("viewers_estimate")
     return monthly.select("movie_id", month_label(F.col("month")).alias("rating_month"), viewers)
 
 
+@checked
 def sample_users(rows: DataFrame, share: float, seed: int = 0) -> DataFrame:
     """All rows of a random ``share`` of the users. Whether a user is kept depends on their id and the seed alone."""
-    check_shares(share=share)
     return rows.where(stable_draw("user_id", seed) < share)
 
 
+@checked
 def draws_needed(error: float, risk: float) -> int:
     """How many draws estimate a share to within ``error``, except with chance ``risk`` (Hoeffding's inequality)."""
-    check_positive(error=error, risk=risk)
     return math.ceil(math.log(2 / risk) / (2 * error**2))

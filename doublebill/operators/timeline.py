@@ -9,7 +9,7 @@ from doublebill.operators.pairs import PAIR, basket_pairs
 from doublebill.operators.rules import RULE
 from doublebill.operators.watches import WATCH, dated
 from doublebill.scratch import lookup, materialize
-from doublebill.settings import check_counts, check_positive
+from doublebill.settings import checked
 
 SITTING_GAP = 1800
 
@@ -20,18 +20,19 @@ def moments(ratings: DataFrame) -> DataFrame:
     return dated(ratings).select(*WATCH, time.alias("started_at"), time.alias("ended_at"))
 
 
-def join_sittings(spans: DataFrame, gap: int = SITTING_GAP) -> DataFrame:
+@checked
+def join_sittings(spans: DataFrame, gap_seconds: int = SITTING_GAP) -> DataFrame:
     """Give each span's film the ``started_at`` and ``ended_at`` of its sitting; a film can come more than once.
 
-    A user's spans form one sitting as long as no pause exceeds ``gap`` seconds. Spans that start in the same slot of
+    A user's spans form one sitting as long as no pause exceeds ``gap_seconds``. Spans that start in the same slot of
     that length always do, so only one row per user and slot is put in order, however many ratings an account sends.
     """
-    check_counts(gap=gap)
     extent = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-    visits = materialize(spans.groupBy(*WATCH, quotient(F.col("started_at"), gap + 1).alias("slot")).agg(*extent))
+    slot = quotient(F.col("started_at"), gap_seconds + 1).alias("slot")
+    visits = materialize(spans.groupBy(*WATCH, slot).agg(*extent))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     pause = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(pause.isNull() | (pause > gap), F.col("started_at"))
+    opening = F.when(pause.isNull() | (pause > gap_seconds), F.col("started_at"))
     slots = (
         visits.groupBy("user_id", "slot")
         .agg(*extent)
@@ -42,19 +43,21 @@ def join_sittings(spans: DataFrame, gap: int = SITTING_GAP) -> DataFrame:
     return visits.select(*WATCH, "slot").join(slots, ["user_id", "slot"]).drop("slot")
 
 
-def sittings(spans: DataFrame, gap: int = SITTING_GAP) -> DataFrame:
+@checked
+def sittings(spans: DataFrame, gap_seconds: int = SITTING_GAP) -> DataFrame:
     """One row per sitting, with its distinct ``films`` in ascending order."""
-    grouped = join_sittings(spans, gap).groupBy("user_id", "started_at", "ended_at")
+    grouped = join_sittings(spans, gap_seconds).groupBy("user_id", "started_at", "ended_at")
     return grouped.agg(F.sort_array(F.collect_set("movie_id")).alias("films"))
 
 
-def sitting_pairs(ratings: DataFrame, gap: int = SITTING_GAP) -> DataFrame:
+@checked
+def sitting_pairs(ratings: DataFrame, gap_seconds: int = SITTING_GAP) -> DataFrame:
     """The number of ``sittings`` that hold both films of a pair, and the distinct ``users`` behind them.
 
     A user can repeat a pair only with two films that each recur in their sittings. All other occurrences are counted
     without the user's id, so they collapse before the shuffle.
     """
-    seated = join_sittings(moments(ratings), gap).select(*WATCH, "started_at").distinct()
+    seated = join_sittings(moments(ratings), gap_seconds).select(*WATCH, "started_at").distinct()
     seated = materialize(seated.withColumn("recurs", F.count("*").over(Window.partitionBy(*WATCH)) > 1))
     repeater = F.when(F.col("recurs_a") & F.col("recurs_b"), F.col("user_id")).alias("repeater")
     counts = basket_pairs(seated, ["started_at"], carry="recurs").groupBy(*PAIR, repeater).count()
@@ -62,12 +65,12 @@ def sitting_pairs(ratings: DataFrame, gap: int = SITTING_GAP) -> DataFrame:
     return counts.groupBy(*PAIR).agg(F.sum("count").alias("sittings"), F.sum(users).alias("users"))
 
 
+@checked
 def followers_within(timed: DataFrame, seconds: int, longest: int | None = None) -> DataFrame:
     """How many ``followers`` watch ``later_movie`` from 1 to ``seconds`` seconds after ``earlier_movie``.
 
     Time is cut into periods of that length, and a watch meets only those of its own period and the next.
     """
-    check_positive(seconds=seconds)
     period = quotient(F.col("rated_at"), seconds)
     doubled = timed.withColumn("period", F.explode(F.array(period - 1, period)))
     a, b = F.col("rated_at_a"), F.col("rated_at_b")
@@ -82,6 +85,7 @@ def followers_within(timed: DataFrame, seconds: int, longest: int | None = None)
     )
 
 
+@checked
 def next_films(timed: DataFrame, reach: int = 1) -> DataFrame:
     """A row from each watch to each of the user's next ``reach`` watches, with the number of films ``skipped``."""
     in_order = Window.partitionBy("user_id").orderBy("rated_at", "movie_id")

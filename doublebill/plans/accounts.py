@@ -7,6 +7,7 @@ from doublebill import operators as ops
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_watches
+from doublebill.settings import checked
 from doublebill.sources.tables import read_table
 
 
@@ -26,6 +27,7 @@ baskets AS (
 SELECT films, basket_size, count(*) AS users, min(user_id) AS first_user FROM baskets GROUP BY ALL HAVING users > 1"""
 
 
+@checked
 def near_copy_accounts(spark: SparkSession, data_dir: str, min_films: int = 20, min_jaccard: float = 0.9) -> DataFrame:
     """Find all pairs of accounts with long, nearly equal histories, which inflate pair counts."""
     return ops.near_copies(ops.identified(read_table(spark, data_dir, "ratings")), min_films, min_jaccard)
@@ -39,6 +41,7 @@ FROM long a JOIN long b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
 GROUP BY a.user_id, b.user_id, a.size, b.size HAVING jaccard >= 0.9::DOUBLE"""
 
 
+@checked
 def dense_core(spark: SparkSession, data_dir: str, min_films: int = 5, min_viewers: int = 20) -> DataFrame:
     """Trim the watches to active users and well-watched films until both conditions hold together."""
     return ops.dense_core(all_watches(spark, data_dir), min_films, min_viewers)
@@ -56,9 +59,10 @@ peeled AS (
 SELECT user_id, movie_id FROM peeled WHERE stable"""
 
 
-def audience_cover(spark: SparkSession, data_dir: str, picks: int = 20) -> DataFrame:
-    """Pick films one after another so that each reaches the most viewers that the earlier picks missed."""
-    return ops.audience_cover(ops.identified(read_table(spark, data_dir, "ratings")), picks)
+@checked
+def audience_cover(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Pick ``k`` films one after another so that each reaches the most viewers that the earlier picks missed."""
+    return ops.audience_cover(ops.identified(read_table(spark, data_dir, "ratings")), k)
 
 
 AUDIENCE_COVER_SQL = f"""

@@ -11,7 +11,7 @@ from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_timed_watches, all_watches
 from doublebill.scratch import materialize
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_shares
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 
 MIN_SHARE = 0.005
 
@@ -41,6 +41,7 @@ def _listing(length: str = "set_size") -> list[Column]:
     return [comma_list("films").alias("films"), F.size("films").cast("long").alias(length)]
 
 
+@checked
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_share: float = MIN_SHARE
 ) -> DataFrame:
@@ -52,6 +53,7 @@ FREQUENT_ITEMSETS_SQL = f"""
 {_WITH_ITEMSETS_SQL} SELECT array_to_string(ids, ',') AS films, len(ids) AS set_size, support FROM itemsets"""
 
 
+@checked
 def closed_itemsets(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_share: float = MIN_SHARE
 ) -> DataFrame:
@@ -67,6 +69,7 @@ FROM itemsets s LEFT JOIN itemsets wider ON len(wider.ids) > len(s.ids) AND list
 GROUP BY s.ids, s.support HAVING coalesce(max(wider.support), 0) < s.support"""
 
 
+@checked
 def itemset_rules(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +78,6 @@ def itemset_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Mine rules with several films on the left, and mark those that predict better than any simpler rule."""
-    check_shares(min_confidence=min_confidence)
     rules = ops.itemset_rules(materialize(_itemsets(spark, data_dir, min_support, min_share)), min_confidence)
     return rules.withColumn("antecedents", comma_list("antecedents"))
 
@@ -93,11 +95,13 @@ FROM (FROM splits WHERE confidence >= 0.7::DOUBLE) r LEFT JOIN splits simpler
 GROUP BY r.ids, r.consequent, r.support, r.confidence"""
 
 
-def top_itemsets(spark: SparkSession, data_dir: str, bundles: int = 100, min_size: int = 3) -> DataFrame:
-    """Find the most watched bundles of several films without having to guess a support threshold."""
-    return ops.top_itemsets(all_watches(spark, data_dir), bundles, min_size).select("rank", *_listing(), "support")
+@checked
+def top_itemsets(spark: SparkSession, data_dir: str, k: int = 100, min_size: int = 3) -> DataFrame:
+    """Find the ``k`` most watched bundles of several films without having to guess a support threshold."""
+    return ops.top_itemsets(all_watches(spark, data_dir), k, min_size).select("rank", *_listing(), "support")
 
 
+@checked
 def viewing_sequences(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_share: float = MIN_SHARE
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from doublebill.incremental import counts, watch_table
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_watches
 from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import PAIR_COUNTS
 from doublebill.sources.store import Store, sum_up
 from doublebill.sources.tables import read_table
@@ -66,6 +66,7 @@ FROM {sql.pairs()} b FULL JOIN {sql.pairs("later_watches")} a USING (movie_a, mo
 WHERE support_before <> support_after"""
 
 
+@checked
 def rule_changes(
     spark: SparkSession,
     data_dir: str,
@@ -77,7 +78,6 @@ def rule_changes(
 
     The pairs of the whole log are counted once. The later counts follow from the baskets of the changed users alone.
     """
-    check_thresholds(min_support, min_confidence)
     watches = all_watches(spark, data_dir)
     decisions = materialize(ops.deciding_changes(read_table(spark, data_dir, "rating_changes")))
     touched = ops.restrict_to_users(watches, lookup(decisions.select("user_id").distinct()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doublebill import operators as ops
 from doublebill.plans.inputs import all_watches
 from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, check_positive, check_shares
+from doublebill.settings import MIN_CONFIDENCE, checked
 from doublebill.sources.store import Store, Table
 from doublebill.sources.tables import read_table
 
@@ -29,11 +29,13 @@ def approx_item_support(spark: SparkSession, data_dir: str, output: str | None =
     return ops.estimate_support(merged)
 
 
+@checked
 def approx_rolling_audience(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """Estimate each film's distinct viewers over the trailing months, month by month, by merging monthly summaries."""
     return ops.rolling_audience(read_table(spark, data_dir, "ratings"), months)
 
 
+@checked
 def approx_top_pairs(spark: SparkSession, data_dir: str, min_reach: float = 0.01) -> DataFrame:
     """Find the film pairs with the largest shared audiences without keeping a count for every pair.
 
@@ -41,7 +43,6 @@ def approx_top_pairs(spark: SparkSession, data_dir: str, min_reach: float = 0.01
     that can be in such a pair. Their number is bounded by the mean basket size over ``min_reach``, whatever the size of
     the catalogue, and only their ratings are shuffled.
     """
-    check_shares(min_reach=min_reach)
     ratings = read_table(spark, data_dir, "ratings")
     sketches = materialize(ops.audience_sketches(ratings))
     cut = SKETCH_MARGIN * min_reach * ops.estimate_users(sketches)
@@ -50,6 +51,7 @@ def approx_top_pairs(spark: SparkSession, data_dir: str, min_reach: float = 0.01
     return pairs.where(F.col("pair_support") >= cut).withColumnRenamed("pair_support", "pair_estimate")
 
 
+@checked
 def approx_rules(
     spark: SparkSession,
     data_dir: str,
@@ -65,8 +67,6 @@ def approx_rules(
     just enough users are drawn for the least watched of those films to meet that bound. Their number does not grow
     with the log, and a log with fewer users is mined whole.
     """
-    check_shares(min_reach=min_reach, min_confidence=min_confidence)
-    check_positive(min_reach=min_reach)
     viewers_needed = ops.draws_needed(error, risk)
     ratings = ops.identified(read_table(spark, data_dir, "ratings"))
     users = ratings.agg(F.approx_count_distinct("user_id", 0.02)).first()[0]
@@ -76,11 +76,13 @@ def approx_rules(
     return rules.select(*ops.RULE, F.col("confidence").alias("confidence_estimate"))
 
 
+@checked
 def sample_viewers(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
     """Draw a repeatable share of the users with their whole baskets, as an unbiased alternative to the first users."""
     return ops.distinct_watches(ops.sample_users(read_table(spark, data_dir, "ratings"), share, seed))
 
 
+@checked
 def approx_similar_films(
     spark: SparkSession, data_dir: str, min_support: int = 20, min_jaccard: float = 0.3
 ) -> DataFrame:
@@ -90,6 +92,7 @@ def approx_similar_films(
     return ops.similar_audiences(ops.restrict_to_items(watches, films), min_jaccard)
 
 
+@checked
 def approx_nearest_viewer(
     spark: SparkSession, data_dir: str, min_films: int = 10, min_jaccard: float = 0.5, shuffles: int | None = None
 ) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from doublebill import operators as ops
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_frequent_pairs, all_rules
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 
 
+@checked
 def rule_components(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -26,6 +27,7 @@ relatives AS (
 SELECT movie_id, min(relative) AS family_id, count(*) AS family_size FROM relatives GROUP BY ALL"""
 
 
+@checked
 def rule_chains(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -44,6 +46,7 @@ SELECT from_movie, to_movie, min(length) AS hops, max(product) AS strength
 FROM chains WHERE from_movie <> to_movie GROUP BY ALL"""
 
 
+@checked
 def film_pagerank(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, damping: float = 0.85
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def film_pagerank(
     return ops.pagerank(all_frequent_pairs(spark, data_dir, min_support), damping)
 
 
+@checked
 def film_communities(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, seed: int = 0) -> DataFrame:
     """Partition the frequent films into taste communities that share viewers far more within than between them.
 

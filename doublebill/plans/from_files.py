@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_counts, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.csv_files import read_lines
 from doublebill.sources.csv_import import MOVIES, RATINGS, Layout, import_lines
 from doublebill.sources.results import TITLED_RULES
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 REJECTED_COUNTS = Table("rejected_counts", "file_name string, status string, lines long")
 
 
+@checked
 def mine_rules_from_files(
     spark: SparkSession,
     movies_path: str,
@@ -33,8 +34,6 @@ def mine_rules_from_files(
     ``output`` receives the ``rules``, both typed inputs with their quarantined lines, and ``rejected_counts`` per file
     and fault. They are published together, so a run that stops leaves the previous result in place.
     """
-    check_thresholds(min_support, min_confidence)
-    check_counts(num_movies=num_movies, num_users=num_users)
     store = Store(spark, output)
     with store.commit("mine"):
         movies = import_lines(read_lines(spark, movies_path), MOVIES, store)

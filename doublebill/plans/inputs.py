@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doublebill import operators as ops
 from doublebill.scratch import materialize
-from doublebill.settings import check_counts, check_thresholds
 from doublebill.sources.tables import read_table
 
 
@@ -25,11 +24,9 @@ def all_timed_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_frequent_pairs(spark: SparkSession, data_dir: str, min_support: int) -> ops.FrequentPairs:
     """The frequent films of the whole log and their pair counts."""
-    check_counts(min_support=min_support)
     return ops.mine_pairs(all_watches(spark, data_dir), min_support)
 
 
 def all_rules(spark: SparkSession, data_dir: str, min_support: int, min_confidence: float) -> DataFrame:
     """The rules of the whole log."""
-    check_thresholds(min_support, min_confidence)
     return all_frequent_pairs(spark, data_dir, min_support).rules(min_confidence)

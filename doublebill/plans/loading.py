@@ -8,7 +8,7 @@ from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import movies_and_ratings
 from doublebill.scratch import lookup
-from doublebill.settings import NUM_MOVIES, NUM_USERS
+from doublebill.settings import NUM_MOVIES, NUM_USERS, checked
 from doublebill.sources.results import WATCHES
 from doublebill.sources.store import Store, Table
 from doublebill.sources.tables import read_table
@@ -25,6 +25,7 @@ def distinct_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_WATCHES_SQL = f"WITH {sql.WATCHES} SELECT * FROM watches"
 
 
+@checked
 def first_n_items(spark: SparkSession, data_dir: str, num_movies: int | None = NUM_MOVIES) -> DataFrame:
     """List the films that a capped run covers, with their titles and where the catalogue first names them."""
     films = ops.first_n_items(read_table(spark, data_dir, "movies"), num_movies)
@@ -34,6 +35,7 @@ def first_n_items(spark: SparkSession, data_dir: str, num_movies: int | None = N
 FIRST_N_ITEMS_SQL = f"WITH {sql.ARRIVALS} SELECT movie_id, first_line AS line_no, title FROM leading_films"
 
 
+@checked
 def first_n_users(
     spark: SparkSession, data_dir: str, num_users: int | None = NUM_USERS, num_movies: int | None = NUM_MOVIES
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def first_n_users(
 FIRST_N_USERS_SQL = f"WITH {sql.ARRIVALS} SELECT user_id, line_no FROM arrivals WHERE place <= 330975"
 
 
+@checked
 def load_watches(
     spark: SparkSession, data_dir: str, num_users: int | None = NUM_USERS, num_movies: int | None = NUM_MOVIES
 ) -> DataFrame:
@@ -56,6 +59,7 @@ def load_watches(
 LOAD_WATCHES_SQL = f"WITH {sql.COHORT_WATCHES} SELECT * FROM watches"
 
 
+@checked
 def load_cohort_vectors(
     spark: SparkSession,
     data_dir: str,

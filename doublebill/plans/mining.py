@@ -11,7 +11,7 @@ from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_frequent_pairs, all_rules, all_watches, movies_and_ratings
 from doublebill.scratch import lookup, materialize
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, NUM_USERS, check_counts, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, NUM_USERS, checked
 from doublebill.sources import export
 from doublebill.sources.results import TITLED_PAIRS, TITLED_RULES
 from doublebill.sources.store import Store, Table
@@ -23,9 +23,9 @@ SWEEP_SIZES = (500, 5_000, 41_250, 82_500, 165_000, 330_000)
 SWEEP_RULES = Table("rules", f"num_users long, {TITLED_RULES.schema}")
 
 
+@checked
 def item_support(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Count each film's viewers and mark the films that reach the support threshold."""
-    check_counts(min_support=min_support)
     supports = ops.item_support(ops.distinct_watches(read_table(spark, data_dir, "ratings")))
     return supports.withColumn("frequent", F.col("support") >= min_support)
 
@@ -33,9 +33,9 @@ def item_support(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPP
 ITEM_SUPPORT_SQL = f"WITH {sql.WATCHES}, {sql.SUPPORTS} SELECT *, support >= 100 AS frequent FROM supports"
 
 
+@checked
 def prune_baskets(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Build each user's basket with the infrequent films taken out, ready for mining."""
-    check_counts(min_support=min_support)
     watches = all_watches(spark, data_dir)
     baskets = ops.prune_baskets(watches, lookup(ops.frequent_items(ops.item_support(watches), min_support)))
     size = F.size("films").cast("long")
@@ -48,12 +48,12 @@ SELECT user_id, string_agg(movie_id, ',' ORDER BY movie_id) AS films, count(*) A
 FROM watches JOIN supports USING (movie_id) WHERE support >= 100 GROUP BY ALL"""
 
 
+@checked
 def basket_size_profile(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Show before mining how many pairs the pruned baskets will yield, and how many come from heavy viewers.
 
     ``tail_share`` is the part of all pair occurrences that baskets of this size or larger hold.
     """
-    check_counts(min_support=min_support)
     watches = all_watches(spark, data_dir)
     frequent = lookup(ops.frequent_items(ops.item_support(watches), min_support))
     sizes = watches.join(frequent, "movie_id", "left").groupBy("user_id").agg(F.count("support").alias("basket_size"))
@@ -87,6 +87,7 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_COUNTS_SQL = f"WITH {sql.WATCHES} SELECT * FROM {sql.pairs()}"
 
 
+@checked
 def mine_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +96,6 @@ def mine_pairs(
     num_movies: int | None = None,
 ) -> DataFrame:
     """Report how many users watched each two frequent catalogue films, with titles and a sentence."""
-    check_counts(min_support=min_support)
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_users, num_movies)
     return ops.describe_pairs(ops.name_pairs(ops.mine_pairs(watches, min_support).pairs, titles.lookup))
 
@@ -107,14 +107,16 @@ SELECT p.*, a.title AS title_a, b.title AS title_b,
 FROM {sql.pairs(min_support=100)} p JOIN catalogue a ON a.movie_id = movie_a JOIN catalogue b ON b.movie_id = movie_b"""
 
 
-def preview_pairs(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, rows: int = 10) -> DataFrame:
-    """Take a repeatable first look at the pair report."""
-    return ops.preview(mine_pairs(spark, data_dir, min_support), ops.PAIR, rows)
+@checked
+def preview_pairs(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, n: int = 10) -> DataFrame:
+    """Take a repeatable first look at ``n`` rows of the pair report."""
+    return ops.preview(mine_pairs(spark, data_dir, min_support), ops.PAIR, n)
 
 
 PREVIEW_PAIRS_SQL = f"{MINE_PAIRS_SQL} ORDER BY movie_a, movie_b LIMIT 10"
 
 
+@checked
 def rule_confidence(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Score both directions of every pair of frequent films, before any confidence threshold."""
     return all_frequent_pairs(spark, data_dir, min_support).scored()
@@ -123,6 +125,7 @@ def rule_confidence(spark: SparkSession, data_dir: str, min_support: int = MIN_S
 RULE_CONFIDENCE_SQL = f"WITH {sql.WATCHES} SELECT * EXCLUDE (consequent_support) FROM {sql.scored()}"
 
 
+@checked
 def confident_rules(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -133,6 +136,7 @@ def confident_rules(
 CONFIDENT_RULES_SQL = f"WITH {sql.WATCHES} SELECT * FROM {sql.rules()}"
 
 
+@checked
 def mine_cohort_rules(
     spark: SparkSession,
     data_dir: str,
@@ -148,6 +152,7 @@ def mine_cohort_rules(
 MINE_COHORT_RULES_SQL = f"WITH {sql.COHORT_WATCHES} SELECT * FROM {sql.titled(sql.rules())}"
 
 
+@checked
 def mine_rules(
     spark: SparkSession,
     data_dir: str,
@@ -168,32 +173,34 @@ SELECT *, concat('If a user watches ''', antecedent_title, ''', they also watch
 FROM ({TITLED_RULES_SQL})"""
 
 
+@checked
 def preview_rules(
     spark: SparkSession,
     data_dir: str,
     min_support: int = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    rows: int = 10,
+    n: int = 10,
 ) -> DataFrame:
-    """Take a repeatable first look at the rule report."""
-    return ops.preview(mine_rules(spark, data_dir, min_support, min_confidence), ops.RULE, rows)
+    """Take a repeatable first look at ``n`` rows of the rule report."""
+    return ops.preview(mine_rules(spark, data_dir, min_support, min_confidence), ops.RULE, n)
 
 
 PREVIEW_RULES_SQL = f"{MINE_RULES_SQL} ORDER BY antecedent, consequent LIMIT 10"
 
 
+@checked
 def rule_chart_data(
     spark: SparkSession,
     data_dir: str,
-    bars: int = 20,
+    k: int = 20,
     min_support: int = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     num_users: int | None = None,
     num_movies: int | None = None,
 ) -> DataFrame:
-    """Give the table behind the confidence and support charts: the most confident rules with their labels."""
+    """Give the table behind the confidence and support charts: the ``k`` most confident rules with their labels."""
     rules = mine_cohort_rules(spark, data_dir, num_users, num_movies, min_support, min_confidence)
-    return ops.rule_chart_data(rules, bars)
+    return ops.rule_chart_data(rules, k)
 
 
 RULE_CHART_DATA_SQL = f"""
@@ -202,6 +209,7 @@ SELECT row_number() OVER (ORDER BY confidence DESC, pair_support DESC, anteceden
 FROM ({TITLED_RULES_SQL}) QUALIFY rank <= 20"""
 
 
+@checked
 def cohort_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -230,6 +238,7 @@ def _cohort_rules_sql(size: int) -> str:
 COHORT_SWEEP_SQL = f"WITH {sql.ARRIVALS} " + " UNION ALL ".join(map(_cohort_rules_sql, SWEEP_SIZES))
 
 
+@checked
 def export_results(
     spark: SparkSession,
     data_dir: str,
@@ -244,8 +253,6 @@ def export_results(
 
     A later export to the same folder takes the place of the earlier one.
     """
-    check_thresholds(min_support, min_confidence)
-    formats = export.check_formats(formats)
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_users, num_movies)
     films, pairs = ops.mine_pairs(watches, min_support)
     mined = ops.FrequentPairs(films, materialize(pairs))
@@ -253,7 +260,7 @@ def export_results(
     named_rules = materialize(ops.name_rules(mined.rules(min_confidence), titles.lookup))
     store = Store(spark, output)
     with store.commit("export"):
-        for file_format in formats:
+        for file_format in set(formats):
             export.export_results(named_pairs, store, TITLED_PAIRS, file_format)
             log.info("rules exported to %s", export.export_results(named_rules, store, TITLED_RULES, file_format))
     return ops.labelled_union("file_format", {name: export.read_export(store, TITLED_RULES, name) for name in formats})
@@ -265,6 +272,7 @@ SELECT unnest(['csv', 'json']) AS file_format, antecedent, consequent, confidenc
 FROM ({TITLED_RULES_SQL})"""
 
 
+@checked
 def rules_among_most_watched(
     spark: SparkSession,
     data_dir: str,
@@ -273,8 +281,6 @@ def rules_among_most_watched(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Mine titled rules among the most watched films instead of the first ones listed."""
-    check_thresholds(min_support, min_confidence)
-    check_counts(num_movies=num_movies)
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_movies=None)
     frequent = ops.frequent_items(ops.item_support(watches), min_support)
     most_watched = ops.first_n(frequent, [F.desc("support"), "movie_id"], num_movies)
@@ -288,6 +294,7 @@ chosen AS (SELECT * FROM watches SEMI JOIN most_watched USING (movie_id))
 SELECT * FROM {sql.titled(sql.rules("chosen"))}"""
 
 
+@checked
 def liked_film_rules(
     spark: SparkSession,
     data_dir: str,
@@ -296,7 +303,6 @@ def liked_film_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Mine rules of the form "likes A, also likes B". A later, lower rating cancels a like."""
-    check_thresholds(min_support, min_confidence)
     likes = ops.current_ratings(read_table(spark, data_dir, "ratings")).where(F.col("rating") >= min_rating)
     return ops.mine_pairs(materialize(likes.select(*ops.WATCH)), min_support).rules(min_confidence)
 
@@ -306,11 +312,11 @@ WITH {sql.CURRENT_RATINGS}, likes AS (SELECT * FROM current_ratings WHERE rating
 SELECT * FROM {sql.rules("likes")}"""
 
 
+@checked
 def genre_rules(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Mine rules between genres: users who watch one genre also watch another."""
-    check_thresholds(min_support, min_confidence)
     movies, ratings = movies_and_ratings(spark, data_dir)
     tastes = ops.distinct_watches(ratings.join(lookup(ops.film_genres(movies)), "movie_id"), movie="genre")
     return ops.mine_pairs(materialize(tastes), min_support).rules(min_confidence)

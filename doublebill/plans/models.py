@@ -14,7 +14,7 @@ from doublebill.learning.propensity import PropensityModel
 from doublebill.learning.rating_model import RatingModel
 from doublebill.plans.inputs import all_frequent_pairs, all_timed_watches, all_watches
 from doublebill.scratch import lookup, materialize
-from doublebill.settings import MIN_SUPPORT, check_positive
+from doublebill.settings import MIN_SUPPORT, checked
 from doublebill.sources.store import Store, Table
 from doublebill.sources.tables import read_table
 
@@ -26,34 +26,34 @@ PROPENSITY_ERRORS = Table("report", "tested long, squared_error double, area_und
 CENTRES = Table("centres", "segment long, users long, movie_id long, weight double")
 
 
+@checked
 def learned_recommendations(
-    spark: SparkSession, data_dir: str, per_user: int = 10, output: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None
 ) -> DataFrame:
-    """Learn users' tastes from the watches and suggest unseen films to everyone, also where no rule applies.
+    """Learn users' tastes from the watches and suggest ``k`` unseen films to everyone, also where no rule applies.
 
     Each user's last watch is held out. The ``report`` compares the model's hit rate on it with plain popularity's.
     """
-    check_positive(per_user=per_user)
     holdout = ops.hold_out_last(read_table(spark, data_dir, "ratings"))
     store = Store(spark, output)
     with store.commit("fit"):
         model = NeighbourModel.fit(holdout.training, store)
-        suggestions = materialize(model.recommend(holdout.training, per_user))
+        suggestions = materialize(model.recommend(holdout.training, k))
         methods = {
             "model": ops.hit_rate(suggestions, holdout.held_out),
-            "popular": ops.popularity_hit_rate(holdout, model.chart, per_user),
+            "popular": ops.popularity_hit_rate(holdout, model.chart, k),
         }
         _report(store, HIT_RATES, ops.labelled_union("method", methods))
     return suggestions
 
 
+@checked
 def predict_ratings(spark: SparkSession, data_dir: str, folds: int = 5, output: str | None = None) -> DataFrame:
     """Learn to predict how many stars a user would give a film, to rank suggestions by liking.
 
     Ratings whose ``line_no`` is divisible by ``folds`` are held out and returned with their predictions. The ``report``
     compares the model's error on them with that of each film's mean.
     """
-    check_positive(folds=folds)
     current = materialize(ops.current_ratings(read_table(spark, data_dir, "ratings")))
     held_out = F.col("line_no") % folds == 0
     training = current.where(~held_out)
@@ -69,13 +69,13 @@ def predict_ratings(spark: SparkSession, data_dir: str, folds: int = 5, output:
     return predictions
 
 
+@checked
 def watch_propensity(spark: SparkSession, data_dir: str, folds: int = 5, output: str | None = None) -> DataFrame:
     """Learn from all of a user's other films how likely they are to watch the most popular one.
 
     Users whose id is divisible by ``folds`` are held out and returned with their probabilities. The ``report`` has the
     mean squared error and the area under the ROC curve among them.
     """
-    check_positive(folds=folds)
     watches = all_watches(spark, data_dir)
     favourite = ops.item_support(watches).orderBy(F.desc("support"), "movie_id").first()
     held_out = F.col("user_id") % folds == 0
@@ -91,10 +91,11 @@ def watch_propensity(spark: SparkSession, data_dir: str, folds: int = 5, output:
     return predictions
 
 
+@checked
 def viewer_segments(
     spark: SparkSession,
     data_dir: str,
-    segments: int = 8,
+    num_segments: int = 8,
     min_support: int = MIN_SUPPORT,
     seed: int = 0,
     output: str | None = None,
@@ -102,30 +103,32 @@ def viewer_segments(
     """Cluster users by their frequent films into audience segments, and store each segment's centre and size."""
     watches = all_watches(spark, data_dir)
     films = ops.frequent_items(ops.item_support(watches), min_support)
-    members, centres = segment_users(watches, films, segments, seed)
+    members, centres = segment_users(watches, films, num_segments, seed)
     store = Store(spark, output)
     with store.commit("fit"):
         store.replace(CENTRES, centres)
     return members
 
 
+@checked
 def watch_matrix_factors(
-    spark: SparkSession, data_dir: str, components: int = 8, min_support: int = MIN_SUPPORT
+    spark: SparkSession, data_dir: str, k: int = 8, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
-    """Extract the strongest taste directions of the user-by-film watch matrix, with each film's weight on them."""
-    return singular_vectors(all_frequent_pairs(spark, data_dir, min_support), components)
+    """Extract the ``k`` strongest taste directions of the user-by-film matrix, with each film's weight on them."""
+    return singular_vectors(all_frequent_pairs(spark, data_dir, min_support), k)
 
 
+@checked
 def film_embeddings(
-    spark: SparkSession, data_dir: str, dimensions: int = 24, reach: int = 5, min_support: int = 5
+    spark: SparkSession, data_dir: str, k: int = 24, reach: int = 5, min_support: int = 5
 ) -> DataFrame:
     """Learn a short vector per film from viewing sequences, so that films watched in like company lie close together.
 
-    The vectors have length 1, so the dot product of two is their cosine similarity.
+    The vectors have ``k`` entries and length 1, so the dot product of two is their cosine similarity.
     """
     watches = all_timed_watches(spark, data_dir)
     films = lookup(ops.frequent_items(ops.item_support(watches), min_support))
-    return embed_films(ops.restrict_to_items(watches, films), dimensions, reach)
+    return embed_films(ops.restrict_to_items(watches, films), k, reach)
 
 
 def _report(store: Store, table: Table, figures: DataFrame) -> None:

@@ -8,12 +8,13 @@ from doublebill.functions.times import WEEK, utc_year
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_timed_watches
 from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_counts, check_shares, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.tables import read_table
 
 START_OF_2020 = 1_577_836_800
 
 
+@checked
 def yearly_rules(
     spark: SparkSession, data_dir: str, min_reach_pct: int = 2, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -21,7 +22,6 @@ def yearly_rules(
 
     A film is frequent in a year if ``min_reach_pct`` percent of that year's users rated it then.
     """
-    check_shares(min_reach=min_reach_pct / 100, min_confidence=min_confidence)
     year = ["rating_year"]
     dated = ops.dated(read_table(spark, data_dir, "ratings"))
     watches = materialize(dated.select(utc_year(F.col("rated_at")).alias("rating_year"), *ops.WATCH).distinct())
@@ -46,6 +46,7 @@ FROM frequent a JOIN frequent b USING (rating_year, user_id) WHERE a.movie_id <>
 GROUP BY rating_year, a.movie_id, b.movie_id, a.support HAVING confidence >= 0.7::DOUBLE"""
 
 
+@checked
 def rule_drift(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +58,6 @@ def rule_drift(
 
     Only films that are frequent in both periods count, so a change of status is a change in how they go together.
     """
-    check_thresholds(min_support, min_confidence)
     watches = all_timed_watches(spark, data_dir).select(*ops.WATCH, (F.col("rated_at") < split_at).alias("early"))
     periods = {"early": F.col("early"), "late": ~F.col("early")}
     counts = ops.segment_counts(watches, "early", periods, F.array_min(F.map_values("viewers")) >= max(min_support, 1))
@@ -83,11 +83,11 @@ SELECT *, CASE WHEN confidence_early < 0.7::DOUBLE THEN 'gained' WHEN confidence
 FROM compared WHERE greatest(confidence_early, confidence_late) >= 0.7::DOUBLE"""
 
 
+@checked
 def rule_watch_order(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Show for each rule which film users really watch first, and the median time from antecedent to consequent."""
-    check_thresholds(min_support, min_confidence)
     watches = all_timed_watches(spark, data_dir)
     lags = materialize(ops.rule_lags(watches, ops.mine_pairs(watches, min_support).rules(min_confidence)))
     orders = lags.groupBy(*ops.RULE).agg(
@@ -111,6 +111,7 @@ SELECT antecedent, consequent, pair_support, count(*) FILTER (lag > 0) AS antece
 FROM lags GROUP BY antecedent, consequent, pair_support"""
 
 
+@checked
 def sitting_pairs(spark: SparkSession, data_dir: str, gap_seconds: int = ops.SITTING_GAP) -> DataFrame:
     """Count the films that users rate together in one sitting rather than over a lifetime."""
     return ops.sitting_pairs(read_table(spark, data_dir, "ratings"), gap_seconds)
@@ -122,11 +123,11 @@ SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS sittings, count
 FROM seated a JOIN seated b USING (user_id, sitting) WHERE a.movie_id < b.movie_id GROUP BY ALL"""
 
 
+@checked
 def follow_within_week(
     spark: SparkSession, data_dir: str, seconds: int = WEEK, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """Count how often one frequent film is followed by another within seven days."""
-    check_counts(min_support=min_support)
     watches = all_timed_watches(spark, data_dir)
     films = measure(ops.frequent_items(ops.item_support(watches), min_support))
     followers = ops.followers_within(ops.restrict_to_items(watches, films.lookup), seconds, films.rows)

@@ -8,15 +8,15 @@ from doublebill.functions.measures import jaccard
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_frequent_pairs, all_watches, movies_and_ratings
 from doublebill.scratch import materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_counts, check_positive, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.tables import read_table
 
 
-def also_watched(spark: SparkSession, data_dir: str, per_film: int = 10) -> DataFrame:
-    """Build a "viewers also watched" list of titles for every watched catalogue film, rare ones included."""
-    check_counts(per_film=per_film)
+@checked
+def also_watched(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Build a "viewers also watched" list of ``k`` titles for every watched catalogue film, rare ones included."""
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_movies=None)
-    companions = ops.top_companions(ops.mine_pairs(watches, min_support=0).scored(), per_film)
+    companions = ops.top_companions(ops.mine_pairs(watches, min_support=0).scored(), k)
     named = ops.with_film_values(companions, titles.lookup, "title", other_title="consequent")
     named = named.withColumnsRenamed({"antecedent": "movie_id", "consequent": "other_movie"})
     return named.select("movie_id", "rank", "other_movie", "other_title", "pair_support", "confidence")
@@ -30,14 +30,14 @@ SELECT antecedent AS movie_id,
 FROM {sql.scored(min_support=0)} JOIN catalogue c ON c.movie_id = consequent QUALIFY rank <= 10"""
 
 
-def similar_films(spark: SparkSession, data_dir: str, per_film: int = 10, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """List each frequent film's nearest films by audience overlap, so that blockbusters do not top every list."""
-    check_counts(per_film=per_film)
+@checked
+def similar_films(spark: SparkSession, data_dir: str, k: int = 10, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """List each frequent film's ``k`` nearest films by audience overlap, so that hits do not top every list."""
     pairs = all_frequent_pairs(spark, data_dir, min_support).with_supports()
     overlap = jaccard(F.col("pair_support"), F.col("support_a"), F.col("support_b"))
     directed = ops.both_directions(pairs.withColumn("jaccard", overlap))
     directed = directed.withColumnsRenamed({"antecedent": "movie_id", "consequent": "other_movie"})
-    nearest = ops.top_per_group(directed, "movie_id", [F.desc("jaccard"), "other_movie"], per_film)
+    nearest = ops.top_per_group(directed, "movie_id", [F.desc("jaccard"), "other_movie"], k)
     return nearest.select("movie_id", "rank", "other_movie", "pair_support", "jaccard")
 
 
@@ -50,13 +50,13 @@ SELECT antecedent AS movie_id, row_number() OVER (PARTITION BY antecedent ORDER
 FROM overlap QUALIFY rank <= 10"""
 
 
-def parts_bought_together(spark: SparkSession, data_dir: str, per_part: int = 3, min_support: int = 20) -> DataFrame:
-    """Run the pair mining on orders, whose products grow with the data: each product's commonest companions."""
-    check_counts(per_part=per_part, min_support=min_support)
+@checked
+def parts_bought_together(spark: SparkSession, data_dir: str, k: int = 3, min_support: int = 20) -> DataFrame:
+    """Run the pair mining on orders, whose products grow with the data: each product's ``k`` commonest companions."""
     parts = read_table(spark, data_dir, "part").toDF("movie_id", "p_name")
     purchases = ops.distinct_watches(read_table(spark, data_dir, "lineitem"), user="l_orderkey", movie="l_partkey")
     mined = ops.mine_pairs(materialize(ops.restrict_to_items(purchases, parts)), min_support)
-    companions = ops.top_companions(mined.scored(), per_part)
+    companions = ops.top_companions(mined.scored(), k)
     named = ops.with_film_values(companions, parts, "p_name", consequent_name="consequent")
     return named.select("antecedent", "rank", "consequent", "consequent_name", "pair_support", "confidence")
 
@@ -69,18 +69,17 @@ SELECT antecedent, row_number() OVER (PARTITION BY antecedent ORDER BY pair_supp
 FROM {sql.scored("purchases", 20)} JOIN part ON p_partkey = consequent QUALIFY rank <= 3"""
 
 
+@checked
 def recommend_from_rules(
     spark: SparkSession,
     data_dir: str,
-    per_user: int = 5,
+    k: int = 5,
     min_support: int = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Apply the rules to every user: their best unseen films, each with the watched film that suggests it."""
-    check_thresholds(min_support, min_confidence)
-    check_counts(per_user=per_user)
+    """Apply the rules to every user: their ``k`` best unseen films, each with the watched film that suggests it."""
     watches = all_watches(spark, data_dir)
-    return ops.suggest(watches, ops.mine_pairs(watches, min_support).rules(min_confidence), per_user)
+    return ops.suggest(watches, ops.mine_pairs(watches, min_support).rules(min_confidence), k)
 
 
 def _suggestions_sql(watches: str) -> str:
@@ -97,20 +96,19 @@ def _suggestions_sql(watches: str) -> str:
 RECOMMEND_FROM_RULES_SQL = f"WITH {sql.WATCHES} SELECT * FROM {_suggestions_sql('watches')}"
 
 
+@checked
 def recommendation_hit_rate(
     spark: SparkSession,
     data_dir: str,
-    per_user: int = 5,
+    k: int = 5,
     min_support: int = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Test suggestions from rules against plain popularity on each user's held-out last film."""
-    check_thresholds(min_support, min_confidence)
-    check_positive(per_user=per_user)
+    """Test ``k`` suggestions from rules against plain popularity on each user's held-out last film."""
     holdout = ops.hold_out_last(read_table(spark, data_dir, "ratings"))
     rules = ops.mine_pairs(holdout.training, min_support).rules(min_confidence)
-    by_rules = ops.hit_rate(ops.suggest(holdout.training, rules, per_user), holdout.held_out)
-    by_popularity = ops.popularity_hit_rate(holdout, measure(ops.popularity_chart(holdout.training)), per_user)
+    by_rules = ops.hit_rate(ops.suggest(holdout.training, rules, k), holdout.held_out)
+    by_popularity = ops.popularity_hit_rate(holdout, measure(ops.popularity_chart(holdout.training)), k)
     return ops.labelled_union("method", {"popular": by_popularity, "rules": by_rules})
 
 

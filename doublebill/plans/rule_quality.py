@@ -11,13 +11,14 @@ from doublebill.functions.numbers import quotient
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_watches
 from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_counts, check_positive, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.tables import read_table, small_table
 
 # The G statistic that independent films exceed once in a thousand times.
 MIN_G_SCORE = 10.83
 
 
+@checked
 def rule_measures(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -25,7 +26,6 @@ def rule_measures(
 
     ``mutual`` says whether the reverse direction is a rule too.
     """
-    check_thresholds(min_support, min_confidence)
     watches = all_watches(spark, data_dir)
     users = ops.count_users(watches)
     mined = ops.mine_pairs(watches, min_support)
@@ -52,11 +52,11 @@ SELECT antecedent, consequent, confidence, pair_support, confidence / (consequen
 FROM {sql.scored()}, population WHERE confidence >= 0.7::DOUBLE"""
 
 
+@checked
 def significant_pairs(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_g_score: float = MIN_G_SCORE
 ) -> DataFrame:
     """Find the pairs of frequent films that are watched together more often than chance can explain."""
-    check_counts(min_support=min_support)
     watches = all_watches(spark, data_dir)
     users = ops.count_users(watches)
     shared, first, second = F.col("pair_support"), F.col("support_a"), F.col("support_b")
@@ -84,12 +84,12 @@ SELECT movie_a, movie_b, s AS pair_support, a * b / n AS expected,
 FROM cells WHERE observed > 0 AND s > a * b / n GROUP BY ALL HAVING g_score >= 10.83"""
 
 
+@checked
 def avoided_pairs(spark: SparkSession, data_dir: str, min_expected: float = 5.0, max_ratio: float = 0.5) -> DataFrame:
     """Find films whose audiences shun each other, including pairs that nobody watched together.
 
     A pair qualifies if chance would give it ``min_expected`` shared users and it has at most ``max_ratio`` of those.
     """
-    check_positive(min_expected=min_expected)
     watches = all_watches(spark, data_dir)
     users = ops.count_users(watches)
     supports = materialize(ops.item_support(watches))
@@ -116,6 +116,7 @@ SELECT movie_a, movie_b, coalesce(p.pair_support, 0) AS pair_support, expected
 FROM likely LEFT JOIN {sql.pairs()} p USING (movie_a, movie_b) WHERE coalesce(p.pair_support, 0) <= expected / 2"""
 
 
+@checked
 def rating_correlation(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_raters: int = 20
 ) -> DataFrame:
@@ -123,7 +124,6 @@ def rating_correlation(
 
     ``correlation`` is Pearson's over the common raters; null if they all gave one of the films the same rating.
     """
-    check_counts(min_support=min_support, min_raters=min_raters)
     current = materialize(ops.current_ratings(read_table(spark, data_dir, "ratings")).drop("line_no"))
     films = measure(ops.frequent_items(ops.item_support(current), max(min_support, min_raters)))
     met = ops.basket_pairs(ops.restrict_to_items(current, films.lookup), carry="rating", longest=films.rows)
@@ -142,22 +142,19 @@ FROM frequent a JOIN frequent b ON a.user_id = b.user_id AND a.movie_id < b.movi
 GROUP BY ALL HAVING raters >= 20"""
 
 
+@checked
 def threshold_grid(
     spark: SparkSession,
     data_dir: str,
-    supports: Sequence[int] = (25, 100, 400, 1600),
-    confidence_pcts: Sequence[int] = (50, 60, 70, 80, 90),
+    min_supports: Sequence[int] = (25, 100, 400, 1600),
+    min_confidence_pcts: Sequence[int] = (50, 60, 70, 80, 90),
 ) -> DataFrame:
     """Show how many rules each support and confidence setting gives and how many users they reach.
 
     The pairs are counted once, at the loosest setting. A user is reached if they watched a rule's antecedent.
     """
-    levels, percents = sorted(set(supports)), sorted(set(confidence_pcts))
+    levels, percents = sorted(set(min_supports)), sorted(set(min_confidence_pcts))
     settings = [(level, percent) for level in levels for percent in percents]
-    if not settings:
-        raise ValueError("the grid needs at least one support and one confidence")
-    for level, percent in settings:
-        check_thresholds(level, percent / 100)
     watches = all_watches(spark, data_dir)
     mined = ops.mine_pairs(watches, levels[0])
     scored = ops.with_film_values(mined.scored(), mined.films.lookup, "support", consequent_support="consequent")
@@ -206,6 +203,7 @@ SELECT *, (SELECT count(*) FROM supports WHERE support >= min_support) AS freque
 FROM grid"""
 
 
+@checked
 def cohort_rule_stability(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -213,7 +211,6 @@ def cohort_rule_stability(
 
     ``max_gap`` is the largest difference in confidence among the rules that a cohort shares with the whole.
     """
-    check_thresholds(min_support, min_confidence)
     ratings = read_table(spark, data_dir, "ratings")
     users = ops.with_position(ops.user_arrivals(ratings), ["line_no"], "position").drop("line_no")
     everyone = users.count()
@@ -251,6 +248,7 @@ LEFT JOIN mined w ON w.eighths = 8 AND w.antecedent = m.antecedent AND w.consequ
 GROUP BY ALL"""
 
 
+@checked
 def rule_holdout_check(
     spark: SparkSession,
     data_dir: str,
@@ -262,8 +260,6 @@ def rule_holdout_check(
 
     Users whose id is divisible by ``folds`` are held out, and the rules are mined on all the others.
     """
-    check_thresholds(min_support, min_confidence)
-    check_positive(folds=folds)
     watches = all_watches(spark, data_dir).withColumn("held_out", F.col("user_id") % folds == 0)
     splits = {"training": ~F.col("held_out"), "test": F.col("held_out")}
     viewers, shared = F.col("viewers"), F.col("shared")
@@ -288,6 +284,7 @@ FROM {sql.rules("training")} r LEFT JOIN test a ON a.movie_id = antecedent
 LEFT JOIN test b ON b.user_id = a.user_id AND b.movie_id = consequent GROUP BY ALL"""
 
 
+@checked
 def rules_by_viewer_activity(
     spark: SparkSession,
     data_dir: str,
@@ -297,7 +294,6 @@ def rules_by_viewer_activity(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Split each rule's confidence by light, regular and heavy viewers, to see whether heavy viewers alone carry it."""
-    check_thresholds(min_support, min_confidence)
     watches = all_watches(spark, data_dir)
     size, viewers, shared = F.col("basket_size"), F.col("viewers"), F.col("shared")
     groups = {

@@ -10,16 +10,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from doublebill import files
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-_WORD_BYTES = 8
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -68,21 +66,22 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, "table"), {})
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A scratch table with its number of rows and its uncompressed size in bytes."""
+    """A scratch table and its uncompressed size in bytes."""
 
     table: DataFrame
-    rows: int
     size: int
 
-    @property
+    @cached_property
+    def rows(self) -> int:
+        """The number of rows."""
+        return self.table.count()
+
+    @cached_property
     def lookup(self) -> DataFrame:
         """The table as one side of a join.
 
@@ -97,11 +96,11 @@ class Measured:
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Materialize ``rows`` and find out how large they are."""
-    table = materialize(rows)
-    row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(_WORD_BYTES))
-    count, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Measured(table, count, size or 0)
+    """Materialize ``rows`` without compression or dictionaries, so that the size of the files is that of the data."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "measured")
+    table = _write(rows, path, {"compression": "none", "parquet.enable.dictionary": "false"})
+    return Measured(table, files.total_bytes(spark, path))
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -109,24 +108,16 @@ def lookup(rows: DataFrame) -> DataFrame:
     return measure(rows).lookup
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of partitions that uses every core, and no fewer than the session has been told to shuffle into."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over every core ahead of a step that multiplies them. Left alone, Spark would pack them by size."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
-
-
-def _bytes(value: Column, kind: T.DataType) -> Column:
-    """The memory that a value takes in a row."""
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, T.StructType):
-        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, T.MapType):
-        content = _bytes(F.map_keys(value), T.ArrayType(kind.keyType))
-        content += _bytes(F.map_values(value), T.ArrayType(kind.valueType))
-    elif isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, one: total + _bytes(one, kind.elementType))
-    else:
-        return F.lit(_WORD_BYTES)
-    return _WORD_BYTES + F.coalesce(content, F.lit(0)).cast("long")
+    return rows.repartition(full_width(rows.sparkSession), *keys)
+
+
+def _write(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,35 +1,75 @@
-"""Default thresholds and cohort sizes, and the checks that refuse meaningless ones."""
+"""Default thresholds and cohort sizes, and the values that each setting may take."""
 
+import inspect
+from collections.abc import Callable
+from functools import wraps
 from numbers import Integral
+from typing import Any, NamedTuple, ParamSpec, TypeVar
 
 MIN_SUPPORT = 100
 MIN_CONFIDENCE = 0.7
 NUM_MOVIES = 100
 NUM_USERS = 330_975
 
+Settings = ParamSpec("Settings")
+Result = TypeVar("Result")
 
-def check_counts(**counts: int | None) -> None:
-    """Refuse a cap or threshold that is not a whole number of zero or more. ``None`` stands for no cap."""
-    for name, value in counts.items():
-        if value is not None and (not isinstance(value, Integral) or value < 0):
-            raise ValueError(f"{name} must be a whole number of 0 or more, got {value!r}")
 
+class Domain(NamedTuple):
+    """The values that a setting may take, in words and as a test."""
 
-def check_shares(**shares: float) -> None:
-    """Refuse a confidence or other share outside 0 to 1."""
-    for name, value in shares.items():
-        if not 0 <= value <= 1:
-            raise ValueError(f"{name} must lie between 0 and 1, got {value!r}")
+    wording: str
+    allows: Callable[[Any], bool]
 
+    def check(self, name: str, value: object) -> None:
+        """Refuse a value from outside."""
+        if not self.allows(value):
+            raise ValueError(f"{name} must be {self.wording}, got {value!r}")
 
-def check_positive(**amounts: float) -> None:
-    """Refuse an amount that is not above zero."""
-    for name, value in amounts.items():
-        if not value > 0:
-            raise ValueError(f"{name} must be above 0, got {value!r}")
+    def several(self) -> "Domain":
+        """Non-empty lists of such values."""
+        return Domain(f"a non-empty list, each {self.wording}", lambda some: some and all(map(self.allows, some)))
 
 
-def check_thresholds(min_support: int, min_confidence: float) -> None:
-    """Refuse rule thresholds before any data is read."""
-    check_counts(min_support=min_support)
-    check_shares(min_confidence=min_confidence)
+def _whole_from(least: int) -> Domain:
+    return Domain(f"a whole number of {least} or more", lambda value: isinstance(value, Integral) and value >= least)
+
+
+COUNT = _whole_from(0)
+POSITIVE = _whole_from(1)
+CAP = Domain(f"{COUNT.wording}, or None for no cap", lambda value: value is None or COUNT.allows(value))
+SHARE = Domain("from 0 to 1", lambda value: 0 <= value <= 1)
+POSITIVE_SHARE = Domain("above 0 and at most 1", lambda value: 0 < value <= 1)
+PERCENT = Domain("a whole number from 0 to 100", lambda value: COUNT.allows(value) and value <= 100)
+FILE_FORMAT = Domain("csv or json", lambda value: value in ("csv", "json"))
+
+# A parameter name means the same wherever it is used.
+DOMAINS = {
+    **dict.fromkeys(["min_support", "min_films", "min_viewers", "min_raters", "gap_seconds"], COUNT),
+    **dict.fromkeys(["num_users", "num_movies", "n"], CAP),
+    **dict.fromkeys(["k", "min_size", "folds", "seconds", "weeks", "months", "reach", "files_per_batch"], POSITIVE),
+    **dict.fromkeys(["min_confidence", "min_share", "max_ratio", "share"], SHARE),
+    **dict.fromkeys(["min_jaccard", "min_reach", "error", "risk", "tolerance"], POSITIVE_SHARE),
+    **dict.fromkeys(["sizes", "min_supports"], COUNT.several()),
+    "min_reach_pct": PERCENT,
+    "min_confidence_pcts": PERCENT.several(),
+    "min_expected": Domain("above 0", lambda value: value > 0),
+    "damping": Domain("at least 0 and below 1", lambda value: 0 <= value < 1),
+    "num_segments": _whole_from(2),
+    "file_format": FILE_FORMAT,
+    "formats": FILE_FORMAT.several(),
+}
+
+
+def checked(function: Callable[Settings, Result]) -> Callable[Settings, Result]:
+    """Make a function refuse, before it does any work, each argument that lies outside its entry in ``DOMAINS``."""
+    signature = inspect.signature(function)
+
+    @wraps(function)
+    def check_and_call(*arguments: Settings.args, **settings: Settings.kwargs) -> Result:
+        for name, value in signature.bind(*arguments, **settings).arguments.items():
+            if name in DOMAINS:
+                DOMAINS[name].check(name, value)
+        return function(*arguments, **settings)
+
+    return check_and_call

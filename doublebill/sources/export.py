@@ -1,9 +1,8 @@
 """Results as CSV or JSON-lines files that read back without loss."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
+from doublebill.settings import checked
 from doublebill.sources.store import Store, Table
 
 _CSV = {
@@ -18,26 +17,19 @@ _CSV = {
 FORMATS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
 
 
-def check_formats(formats: Sequence[str]) -> list[str]:
-    """Refuse formats that cannot be exported, and return the others once each."""
-    if not formats or any(name not in FORMATS for name in formats):
-        raise ValueError(f"the formats to export are {' and '.join(FORMATS)}, got {formats!r}")
-    return list(dict.fromkeys(formats))
-
-
+@checked
 def export_results(rows: DataFrame, store: Store, table: Table, file_format: str) -> str:
     """Write ``rows`` to the store's open commit, in place of any earlier export, and return the files' folder.
 
     Empty text is written as null, because CSV readers cannot tell the two apart and both formats should agree.
     """
-    check_formats([file_format])
     path = store.new_path(f"{table.name}-{file_format}")
     rows.select(table.columns).replace("", None).write.format(file_format).options(**FORMATS[file_format]).save(path)
     return path
 
 
+@checked
 def read_export(store: Store, table: Table, file_format: str) -> DataFrame:
     """Read the latest export of a table with its declared types. A damaged file is an error."""
-    check_formats([file_format])
     reader = store.spark.read.schema(table.schema).format(file_format).options(mode="FAILFAST", **FORMATS[file_format])
     return reader.load(store.paths(f"{table.name}-{file_format}"))

@@ -1,8 +1,8 @@
 """The streams as jobs on an ``inbox``, a folder in which files arrive whole.
 
 Each job keeps its tables and its progress in ``output`` and picks up there when it is started again. It takes at most
-``files_per_batch`` files at a time. Without an ``interval`` it ends once the inbox is worked off and returns the current
-result; with one it runs until it is stopped.
+``files_per_batch`` files at a time. Without an ``interval`` it ends once the inbox is worked off and returns the
+current result; with one it runs until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from doublebill.functions.text import comma_list
 from doublebill.operators import SITTING_GAP
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_counts, check_positive
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.csv_files import split_text
 from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, TITLED_RULES
 from doublebill.sources.store import Store
@@ -37,6 +37,7 @@ __all__ = [
 FILES_PER_BATCH = 1000
 
 
+@checked
 def stream_ingest_ratings(
     spark: SparkSession, inbox: str, output: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def stream_ingest_ratings(
     return store.read(LEDGER).drop("last_line")
 
 
+@checked
 def stream_distinct_watches(
     spark: SparkSession, inbox: str, output: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
 ) -> DataFrame:
@@ -55,6 +57,7 @@ def stream_distinct_watches(
     return watch_feed(store)
 
 
+@checked
 def stream_item_support(
     spark: SparkSession,
     data_dir: str,
@@ -65,13 +68,13 @@ def stream_item_support(
     min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
     """Keep each film's viewer count and frequent flag current as changes to the data folder's ratings arrive."""
-    check_counts(min_support=min_support)
     store = Store(spark, output)
     changes = _arrivals(spark, inbox, "rating_changes", files_per_batch)
     track_supports(changes, read_table(spark, data_dir, "ratings"), store, interval).awaitTermination()
     return store.totals(FILM_COUNTS).withColumn("frequent", F.col("support") >= min_support)
 
 
+@checked
 def stream_pair_counts(
     spark: SparkSession, inbox: str, output: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
 ) -> DataFrame:
@@ -81,6 +84,7 @@ def stream_pair_counts(
     return store.totals(PAIR_COUNTS)
 
 
+@checked
 def stream_rules(
     spark: SparkSession,
     data_dir: str,
@@ -98,6 +102,7 @@ def stream_rules(
     return store.read(TITLED_RULES)
 
 
+@checked
 def stream_trending_films(
     spark: SparkSession,
     inbox: str,
@@ -105,15 +110,16 @@ def stream_trending_films(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
     weeks: int = 4,
-    films: int = 10,
+    k: int = 10,
 ) -> DataFrame:
-    """Track the films with the most viewers in windows of several weeks that move weekly."""
+    """Track the ``k`` films with the most viewers in windows of several weeks that move weekly."""
     store = Store(spark, output)
     ratings = _arrivals(spark, inbox, "ratings", files_per_batch)
-    track_trending(ratings, store, weeks, films, interval).awaitTermination()
+    track_trending(ratings, store, weeks, k, interval).awaitTermination()
     return store.read(TRENDING)
 
 
+@checked
 def stream_sittings(
     spark: SparkSession,
     inbox: str,
@@ -128,6 +134,7 @@ def stream_sittings(
     return current_sittings(store).withColumn("films", comma_list("films"))
 
 
+@checked
 def stream_rule_suggestions(
     spark: SparkSession,
     data_dir: str,
@@ -147,7 +154,6 @@ def stream_rule_suggestions(
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    check_positive(files_per_batch=files_per_batch)
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
 
 

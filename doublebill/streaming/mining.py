@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doublebill import operators as ops
 from doublebill.incremental import counts, watch_table
 from doublebill.scratch import lookup
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, TITLED_RULES
 from doublebill.sources.store import Store
 from doublebill.streaming.runner import for_each_batch
@@ -32,6 +32,7 @@ def track_pair_counts(ratings: DataFrame, store: Store, interval: str | None = N
     return for_each_batch(ratings.select(*ops.WATCH), store, partial(counts.add_ratings, store), interval)
 
 
+@checked
 def track_rules(
     ratings: DataFrame,
     movies: DataFrame,
@@ -44,7 +45,6 @@ def track_rules(
 
     Rare films are counted as well, so a film's earlier watches are there on the day it becomes frequent.
     """
-    check_thresholds(min_support, min_confidence)
     titles = lookup(ops.current_catalogue(movies).select("movie_id", "title"))
 
     def update(batch: DataFrame) -> None:

@@ -6,30 +6,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.scratch import lookup, materialize
-from doublebill.settings import check_counts
+from doublebill.settings import checked
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
 
 SITTING_EDITS = Table("sitting_edits", "user_id long, started_at long, ended_at long, films array<long>, copies long")
 
 
+@checked
 def track_sittings(
-    ratings: DataFrame, store: Store, gap: int = ops.SITTING_GAP, interval: str | None = None
+    ratings: DataFrame, store: Store, gap_seconds: int = ops.SITTING_GAP, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the stored sittings current.
 
     A session window would have to close a sitting at some watermark, but a row of any age may still lengthen one or
     join two. So each batch withdraws the stored sittings within its reach, and stores them anew with its own rows.
     """
-    check_counts(gap=gap)
 
     def update(batch: DataFrame) -> None:
         reach = batch.groupBy("user_id").agg(F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest"))
-        nearby = (F.col("earliest") - F.col("ended_at") <= gap) & (F.col("started_at") - F.col("latest") <= gap)
+        nearby = F.greatest(F.col("earliest") - F.col("ended_at"), F.col("started_at") - F.col("latest")) <= gap_seconds
         edits = store.read(SITTING_EDITS).join(lookup(reach), "user_id").where(nearby)
         reopened = materialize(sum_up(edits.select(SITTING_EDITS.columns)))
         spans = reopened.withColumn("movie_id", F.explode("films")).select(batch.columns).unionByName(batch)
-        rebuilt = ops.sittings(spans, gap).withColumn("copies", F.lit(1))
+        rebuilt = ops.sittings(spans, gap_seconds).withColumn("copies", F.lit(1))
         store.tally(SITTING_EDITS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))
 
     return for_each_batch(ops.moments(ratings), store, update, interval)

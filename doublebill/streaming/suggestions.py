@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, check_thresholds
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import RULES
 from doublebill.sources.store import Store, Table
 from doublebill.streaming.runner import first_sightings, for_each_batch
@@ -15,6 +15,7 @@ SEEN = Table("seen", "user_id long, consequent long")
 SUGGESTIONS = Table("suggestions", "change_id long, user_id long, antecedent long, consequent long, confidence double")
 
 
+@checked
 def track_suggestions(
     changes: DataFrame,
     ratings: DataFrame,
@@ -27,7 +28,6 @@ def track_suggestions(
 
     Before the stream starts, ``ratings`` is mined once for the ``rules`` and for who has ``seen`` their consequents.
     """
-    check_thresholds(min_support, min_confidence)
 
     def start() -> None:
         watches = materialize(ops.distinct_watches(ratings))

@@ -7,22 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from doublebill import operators as ops
 from doublebill.functions.numbers import quotient
 from doublebill.functions.times import WEEK
-from doublebill.settings import check_positive
+from doublebill.settings import checked
 from doublebill.sources.store import Store, Table
 from doublebill.streaming.runner import first_sightings, for_each_batch
 
 TRENDING = Table("trending", "window_start long, rank long, movie_id long, viewers long")
 
 
+@checked
 def track_trending(
-    ratings: DataFrame, store: Store, weeks: int = 4, films: int = 10, interval: str | None = None
+    ratings: DataFrame, store: Store, weeks: int = 4, k: int = 10, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the top ``films`` by distinct viewers for windows of ``weeks`` weeks that start every week.
+    """Keep the top ``k`` films by distinct viewers for windows of ``weeks`` weeks that start every week.
 
     Spark's state holds the counts and emits those that a batch raises, in whichever windows its rows fall. Counts never
     fall, so the new leaders are always among the old leaders and the raised films.
     """
-    check_positive(weeks=weeks, films=films)
     week = quotient(F.col("rated_at"), WEEK)
     starts = F.array(*((week - back) * WEEK for back in range(weeks)))
     viewings = first_sightings(ops.dated(ratings).select(F.explode(starts).alias("window_start"), *ops.WATCH))
@@ -31,6 +31,6 @@ def track_trending(
     def rank(batch: DataFrame) -> None:
         contenders = store.read(TRENDING).drop("rank").unionByName(batch)
         latest = contenders.groupBy("window_start", "movie_id").agg(F.max("viewers").alias("viewers"))
-        store.replace(TRENDING, ops.top_per_group(latest, "window_start", [F.desc("viewers"), "movie_id"], films))
+        store.replace(TRENDING, ops.top_per_group(latest, "window_start", [F.desc("viewers"), "movie_id"], k))
 
     return for_each_batch(raised, store, rank, interval)

@@ -2,12 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import random
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from doublebill import files
 from doublebill.sources.tables import SCHEMAS, small_table
 
 _SPARK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
@@ -18,11 +28,25 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:
+    """Write rows as one Parquet file with the columns of an input table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Make a data folder."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each table of the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
@@ -46,15 +70,67 @@ def assert_rows(result: DataFrame, expected: Iterable, tolerance: float = 1e-9)
         ), f"{row} instead of {other}"
 
 
-def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, query: str, data_dir: str, may_be_empty: bool = True) -> None:
     """Check that a result has the columns, types and rows that DuckDB gives for ``query``."""
     with connect(data_dir) as connection:
         expected = connection.sql(query)
         assert result.dtypes == [(name, _SPARK_TYPES[str(t)]) for name, t in zip(expected.columns, expected.types)]
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty
+    assert_rows(result, rows)
 
 
 def watches_of(spark: SparkSession, baskets: Mapping[int, Iterable[int]]) -> DataFrame:
     """The watch table of a mapping from users to their films."""
     rows = ((user, film) for user, films in baskets.items() for film in films)
     return small_table(spark, rows, "user_id long, movie_id long")
+
+
+def ratings_of(baskets: Mapping[int, Iterable[int]]) -> list[tuple]:
+    """A ratings log in which the users rate their films in turn, a minute apart."""
+    watches = [(user, film) for user, films in baskets.items() for film in films]
+    return [(line, user, film, 3.0, 60 * line) for line, (user, film) in enumerate(watches, 1)]
+
+
+def random_baskets(seed: int, users: int, films: int, longest: int) -> dict[int, set[int]]:
+    """Baskets of 1 to ``longest`` films, with ids that have gaps, go below zero and exceed 32 bits."""
+    draw = random.Random(seed)
+    ids = [(film - 2) * 3_000_000_001 for film in range(films)]
+    return {7 * user - 20: set(draw.sample(ids, draw.randint(1, longest))) for user in range(users)}
+
+
+def baskets_in(data_dir: str) -> dict[int, set[int]]:
+    """Each user's films in a data folder."""
+    baskets = defaultdict(set)
+    for row in pq.read_table(f"{data_dir}/ratings.parquet", columns=["user_id", "movie_id"]).drop_null().to_pylist():
+        baskets[row["user_id"]].add(row["movie_id"])
+    return dict(baskets)
+
+
+def count_sets(baskets: Mapping[int, Iterable[int]], *sizes: int) -> Counter:
+    """The users of every ascending tuple of films of the given sizes, by brute force."""
+    return Counter(chosen for films in baskets.values() for n in sizes for chosen in combinations(sorted(films), n))
+
+
+def count_films(baskets: Mapping[int, Iterable[int]]) -> Counter:
+    """The viewers of each film."""
+    return Counter(film for films in baskets.values() for film in films)
+
+
+def similarity(a: set, b: set) -> float:
+    """The Jaccard similarity of two sets."""
+    return len(a & b) / len(a | b)
+
+
+def stop(*_arguments: object, **_settings: object) -> None:
+    """Stands in for a step during which the application is stopped."""
+    raise InterruptedError("stopped by the test")
+
+
+@contextmanager
+def stop_before_commit(label: str) -> Iterator[None]:
+    """Stop the job in the block at the worst moment: all tables of a commit are written, but its marker is not."""
+    touch = files.touch
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "touch", lambda spark, path: stop() if f"_{label}_" in path else touch(spark, path))
+        yield
