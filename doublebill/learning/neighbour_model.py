@@ -1,7 +1,8 @@
 """An item-based suggestion model (Deshpande and Karypis, 2004).
 
-Each watched film votes for the films that its viewers tend to watch too, and the whole audience votes for the popular
-ones. A vote is a confidence raised to a power, so that one strong link outweighs many faint ones (Breese et al., 1998).
+Each watched film votes for the films that its viewers watch more often than other users do, and the whole audience
+casts a fainter vote for the popular ones. Votes grow faster than the shares behind them, so that one strong link
+outweighs many weak ones (case amplification; Breese et al., 1998).
 """
 
 from typing import NamedTuple
@@ -16,11 +17,12 @@ from doublebill.sources.store import Store, Table
 LINKS = Table("links", "antecedent long, movie_id long, vote double")
 CHART = Table("chart", "movie_id long, place long, popular_vote double")
 
-AMPLIFICATION = 3
+LINK_POWER = 2
+POPULARITY_POWER = 3
 # Rare films get this many imagined viewers who watched nothing else, so that a coincidence makes no strong link.
 DOUBTERS = 3
-# A link below this confidence would cast a vote of under 0.004.
-MIN_LINK_CONFIDENCE = 0.15
+# A film links to another if it raises the chance of watching that one by this much.
+MIN_GAIN = 0.15
 
 
 class NeighbourModel(NamedTuple):
@@ -32,12 +34,13 @@ class NeighbourModel(NamedTuple):
     @classmethod
     def fit(cls, watches: DataFrame, store: Store) -> "NeighbourModel":
         """Learn the model and write it to the store's open commit."""
+        users = F.lit(ops.count_users(watches))
+        chart = measure(ops.popularity_chart(watches).withColumn("reach", F.try_divide("support", users)))
         scored = ops.mine_pairs(watches, min_support=2).scored().withColumnRenamed("consequent", "movie_id")
-        confidence = (F.col("pair_support") - 1) / (F.col("antecedent_support") + DOUBTERS)
-        links = scored.where(confidence >= MIN_LINK_CONFIDENCE).withColumn("vote", confidence**AMPLIFICATION)
-        reach = F.try_divide("support", F.lit(ops.count_users(watches)))
-        store.replace(LINKS, links)
-        store.replace(CHART, ops.popularity_chart(watches).withColumn("popular_vote", reach**AMPLIFICATION))
+        gain = (F.col("pair_support") - 1) / (F.col("antecedent_support") + DOUBTERS) - F.col("reach")
+        links = scored.join(chart.lookup, "movie_id").where(gain >= MIN_GAIN)
+        store.replace(LINKS, links.withColumn("vote", gain**LINK_POWER))
+        store.replace(CHART, chart.table.withColumn("popular_vote", F.col("reach") ** POPULARITY_POWER))
         return cls.load(store)
 
     @classmethod

@@ -20,11 +20,13 @@ from doublebill.operators.cohort import (
     first_n_items,
     first_n_users,
     load_watches,
+    opening_arrivals,
     restrict_to_items,
     restrict_to_users,
     user_arrivals,
 )
 from doublebill.operators.communities import find_communities
+from doublebill.operators.companions import top_companions
 from doublebill.operators.copies import long_baskets, near_copies
 from doublebill.operators.encoding import (
     index_items,
@@ -54,7 +56,7 @@ from doublebill.operators.pairs import (
     pairs_with_product,
 )
 from doublebill.operators.ranking import first_n, lower_median, number_runs, top_per_group, top_ranked, with_position
-from doublebill.operators.recommend import hit_rate, popularity_chart, popularity_hit_rate, suggest, top_companions
+from doublebill.operators.recommend import hit_rate, popularity_chart, popularity_hit_rate, suggest
 from doublebill.operators.report import (
     describe_pairs,
     describe_rules,
@@ -181,6 +183,7 @@ __all__ = [
     "nested_cohort_rules",
     "next_films",
     "number_runs",
+    "opening_arrivals",
     "pagerank",
     "pair_count_changes",
     "pair_counts",

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from doublebill.operators.catalogue import current_catalogue
 from doublebill.operators.ranking import first_n
 from doublebill.operators.watches import distinct_watches, identified
-from doublebill.scratch import Measured, lookup, materialize, measure
+from doublebill.scratch import Measured, materialize, measure
 from doublebill.settings import NUM_MOVIES, checked
 
 # The search for the first users starts with this many log rows per wanted user, and widens by this factor.
 ROWS_PER_USER = 32
 WIDENING = 8
 
+ARRIVAL_ORDER = ["line_no", "user_id"]
+
 
 def restrict_to_items(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """The rows whose film is among ``items``."""
@@ -37,23 +39,31 @@ def user_arrivals(ratings: DataFrame) -> DataFrame:
     return identified(ratings).groupBy("user_id").agg(F.min("line_no").alias("line_no"))
 
 
-@checked
-def first_n_users(ratings: DataFrame, n: int | None) -> DataFrame:
-    """The arrivals of the first ``n`` users in the log.
+def opening_arrivals(ratings: DataFrame, users: int) -> Measured:
+    """The arrivals in an opening stretch of the log that holds at least so many ``users``, or else in all of it.
 
-    Any opening stretch of the log that holds ``n`` users holds the first ``n``. The stretch is widened until it does,
-    so a small cohort of a huge log is found exactly without grouping the whole log by user.
+    The stretch is widened until it is long enough, so the first users of a huge log are found exactly without grouping
+    the whole log by user.
     """
-    if not n:
-        return first_n(user_arrivals(ratings), ["line_no"], n)
     total, start, end = ratings.agg(F.count("*"), F.min("line_no"), F.max("line_no")).first()
-    stretch = n * ROWS_PER_USER
+    stretch = (users + 1) * ROWS_PER_USER
     while stretch < total:
         arrivals = measure(user_arrivals(ratings.where(F.col("line_no") <= start + (end - start) * stretch // total)))
-        if arrivals.rows >= n:
-            return first_n(arrivals.table, ["line_no", "user_id"], n)
+        if arrivals.rows >= users:
+            return arrivals
         stretch *= WIDENING
-    return first_n(user_arrivals(ratings), ["line_no", "user_id"], n)
+    return measure(user_arrivals(ratings))
+
+
+@checked
+def first_n_users(ratings: DataFrame, n: int | None) -> DataFrame:
+    """The arrivals of the first ``n`` users in the log, or of all if ``n`` is ``None``."""
+    return user_arrivals(ratings) if n is None else _first_arrivals(ratings, n).table
+
+
+def _first_arrivals(ratings: DataFrame, n: int) -> Measured:
+    arrivals = opening_arrivals(ratings, n)
+    return arrivals if arrivals.rows <= n else measure(first_n(arrivals.table, ARRIVAL_ORDER, n))
 
 
 class Cohort(NamedTuple):
@@ -71,5 +81,5 @@ def load_watches(
     titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
     selected = restrict_to_items(identified(ratings), titles.lookup)
     if num_users is not None:
-        selected = restrict_to_users(selected, lookup(first_n_users(selected, num_users).select("user_id")))
+        selected = restrict_to_users(selected, _first_arrivals(selected, num_users).lookup)
     return Cohort(materialize(distinct_watches(selected)), titles)

@@ -4,7 +4,7 @@ Modularity is the share of all shared viewers that falls inside communities, les
 alone would put there.
 """
 
-import itertools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from doublebill.functions.numbers import stable_draw
 from doublebill.operators.rules import FrequentPairs, both_directions
 from doublebill.scratch import Measured, materialize, measure
 
-# The share of nodes that move at once. It is halved whenever their moves together do harm.
+# The share of nodes that move at once after the first sweep. It is halved whenever their moves together do harm.
 MOVING_SHARE = 0.7
 # A level is done when all possible moves together would add less than this to the modularity.
 MIN_GAIN = 0.002
@@ -47,28 +47,38 @@ def _rename(rows: DataFrame, homes: DataFrame, column: str) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("home", column)).drop("home")
 
 
+class _Appraisal(NamedTuple):
+    """Each node's ``home``, best ``offer`` and ``gain``, with the modularity, the sum of gains and who gains most."""
+
+    nodes: DataFrame
+    modularity: float
+    gain: float
+    keenest: int
+
+
 def _settle(edges: DataFrame, total: int, seed: int) -> DataFrame | None:
-    """Move nodes between communities while modularity rises. Returns each node's ``home``, or None if none moved."""
+    """Move nodes between communities while modularity rises. Returns each node's ``home``, or None if none moved.
+
+    In the first sweep all nodes move, but only towards heavier ones, so that no two swap places. The keenest node moves
+    in every sweep, so even the smallest share makes progress.
+    """
     nodes = measure(edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("home", F.col("node")))
-    state, modularity, gain = _appraise(edges, nodes.table, nodes, total)
-    at_first, share = modularity, MOVING_SHARE
-    for sweep in itertools.count():
-        if gain < MIN_GAIN:
-            break
-        # The node with the most to gain always moves, so even the smallest share makes progress.
-        keenest = state.agg(F.max_by("node", F.struct("gain", "node"))).scalar()
-        moves = (F.col("gain") > 0) & ((stable_draw("node", seed + sweep) < share) | (F.col("node") == keenest))
-        moved = state.select("node", "degree", F.when(moves, F.col("offer")).otherwise(F.col("home")).alias("home"))
-        trial = _appraise(edges, moved, nodes, total)
-        if trial[1] > modularity:
-            state, modularity, gain = trial
+    best = at_first = _appraise(edges, nodes.table, nodes, total, only_upward=True)
+    share = 1.0
+    while best.gain >= MIN_GAIN:
+        seed += 1
+        moves = (F.col("gain") > 0) & ((stable_draw("node", seed) < share) | (F.col("node") == best.keenest))
+        home = F.when(moves, F.col("offer")).otherwise(F.col("home")).alias("home")
+        trial = _appraise(edges, best.nodes.select("node", "degree", home), nodes, total)
+        if trial.modularity > best.modularity:
+            best, share = trial, MOVING_SHARE
         else:
             share /= 2
-    return nodes.as_lookup(state.select("node", "home")) if modularity > at_first else None
+    return None if best is at_first else nodes.as_lookup(best.nodes.select("node", "home"))
 
 
-def _appraise(edges: DataFrame, homes: DataFrame, nodes: Measured, total: int) -> tuple[DataFrame, float, float]:
-    """Find each node's best ``offer`` and its ``gain``. Also returns the modularity and the sum of the gains."""
+def _appraise(edges: DataFrame, homes: DataFrame, nodes: Measured, total: int, only_upward: bool = False) -> _Appraisal:
+    """Work out what each node adds to the modularity where it is, and what it would add in each neighbour's home."""
     volumes = homes.groupBy(F.col("home").alias("offer")).agg(F.sum("degree").alias("volume"))
     neighbours = homes.select(F.col("node").alias("other"), F.col("home").alias("offer"))
     staying = homes.select("node", F.col("home").alias("offer"), F.lit(0).alias("weight"))
@@ -82,15 +92,20 @@ def _appraise(edges: DataFrame, homes: DataFrame, nodes: Measured, total: int) -
         .join(nodes.as_lookup(volumes), "offer")
         .join(nodes.as_lookup(homes), "node")
     )
+    if only_upward:
+        pulls = pulls.where(F.array("volume", "offer") >= F.array("degree", "node"))
     at_home, degree = F.col("offer") == F.col("home"), F.col("degree")
     company = F.col("volume") - F.when(at_home, degree).otherwise(0)
     worth = (F.col("weight") - degree * (company / total)) / total
     home_worth = F.max(F.when(at_home, worth))
-    state = materialize(
-        pulls.groupBy("node", "degree", "home").agg(
+    appraised = materialize(
+        pulls.where(at_home | (worth > 0))
+        .groupBy("node", "degree", "home")
+        .agg(
             F.max_by("offer", F.struct(worth, "offer")).alias("offer"),
             home_worth.alias("worth"),
             (2 * (F.max(worth) - home_worth)).alias("gain"),
         )
     )
-    return state, *state.agg(F.sum("worth"), F.sum("gain")).first()
+    figures = appraised.agg(F.sum("worth"), F.sum("gain"), F.max_by("node", F.struct("gain", "node")))
+    return _Appraisal(appraised, *figures.first())

@@ -62,23 +62,23 @@ def rule_chains(rules: DataFrame) -> DataFrame:
 
 
 @checked
-def pagerank(graph: FrequentPairs, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(graph: FrequentPairs, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each film's long-run share of a walk that follows shared viewers, as ``score``.
 
-    The walk stops once a whole pass moves less than ``tolerance`` of the total. A film that shares no viewer only ever
+    The walk stops once a step moves less than ``tolerance`` of the total. A film that shares no viewer only ever
     receives the random jump, so such films are left out of the passes and added at the end.
     """
     edges = both_directions(materialize(graph.pairs)).toDF("movie_id", "target", "weight")
     films = measure(edges.groupBy("movie_id").agg(F.sum("weight").alias("degree"), F.lit(1.0).alias("mass")))
     masses, moved = films.table, float(films.rows)
     while moved > tolerance * films.rows:
-        before = films.as_lookup(masses.select("movie_id", F.col("mass").alias("before")))
         for _ in range(WALK_STEPS_PER_PASS):
-            flows = edges.join(films.as_lookup(masses), "movie_id").groupBy(F.col("target").alias("movie_id"))
-            received = F.sum(F.col("mass") * F.col("weight") / F.col("degree"))
-            masses = flows.agg(F.sum("weight").alias("degree"), (1 - damping + damping * received).alias("mass"))
+            before = films.as_lookup(masses.select("movie_id", (F.col("mass") / F.col("degree")).alias("flow")))
+            arrivals = edges.join(before, "movie_id").groupBy(F.col("target").alias("movie_id"))
+            mass = 1 - damping + damping * F.sum(F.col("flow") * F.col("weight"))
+            masses = arrivals.agg(F.sum("weight").alias("degree"), mass.alias("mass"))
         masses = materialize(masses.join(before, "movie_id"))
-        moved = masses.agg(F.sum(F.abs(F.col("mass") - F.col("before")))).first()[0]
+        moved = masses.agg(F.sum(F.abs(F.col("mass") - F.col("flow") * F.col("degree")))).first()[0]
     total = films.rows + (1 - damping) * (graph.films.rows - films.rows)
     score = F.try_divide(F.coalesce("mass", F.lit(1 - damping)), F.lit(total))
     return graph.films.table.join(masses, "movie_id", "left").select("movie_id", score.alias("score"))

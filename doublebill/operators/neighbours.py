@@ -1,6 +1,5 @@
 """Approximate searches for similar users and similar films by min-wise hashing."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +13,8 @@ from doublebill.scratch import materialize, measure, spread
 from doublebill.settings import checked
 
 BLOCK_USERS = 256
-MIN_SHUFFLES = 8
+# Shuffles for a single block of users. Each doubling of the users adds one.
+BASE_SHUFFLES = 4
 
 # 384 minima estimate a similarity with a standard error of at most 0.026. They are aggregated a panel at a time,
 # which keeps the generated code small.
@@ -34,7 +34,7 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, shuffl
     however many of them share the same hits.
     """
     users = materialize(long_baskets(watches, min_films))
-    shuffles = shuffles or max(MIN_SHUFFLES, users.count().bit_length())
+    shuffles = shuffles or BASE_SHUFFLES + (users.count() // BLOCK_USERS).bit_length()
     codes = F.sort_array(F.transform("films", lambda film: F.xxhash64("shuffle", film)))
     words = spread(users, "user_id").withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
     order = ["codes", "user_id"]
@@ -93,4 +93,4 @@ def _band_width(min_jaccard: float) -> int:
     """The widest, and so most selective, bands that still give ``BAND_RECALL`` at the threshold."""
     hashes = PANELS * HASHES_PER_PANEL
     widths = (width for width in range(1, HASHES_PER_PANEL + 1) if HASHES_PER_PANEL % width == 0)
-    return max((w for w in widths if 1 - math.pow(1 - min_jaccard**w, hashes / w) >= BAND_RECALL), default=1)
+    return max((w for w in widths if 1 - (1 - min_jaccard**w) ** (hashes / w) >= BAND_RECALL), default=1)

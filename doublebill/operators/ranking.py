@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doublebill.scratch import full_width, lookup, materialize, measure
+from doublebill.scratch import full_width, lookup, materialize
 from doublebill.settings import checked
 
 # A sorted limit sends this many rows from every partition to a single task. Larger limits rank in parallel instead.
@@ -40,10 +40,7 @@ def first_n(rows: DataFrame, order: Sequence[Column | str], n: int | None) -> Da
         return rows
     if n <= MAX_SORTED_LIMIT:
         return rows.orderBy(*order).limit(n)
-    stored = measure(rows)
-    if stored.rows <= n:
-        return stored.table
-    return with_position(stored.table, order, "_position").where(F.col("_position") < n).drop("_position")
+    return with_position(rows, order, "_position").where(F.col("_position") < n).drop("_position")
 
 
 @checked

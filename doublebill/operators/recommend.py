@@ -12,12 +12,6 @@ from doublebill.scratch import Measured, lookup
 from doublebill.settings import checked
 
 
-@checked
-def top_companions(scored: DataFrame, k: int) -> DataFrame:
-    """The ``k`` consequents that share the most users with each antecedent, with their ``rank``."""
-    return top_per_group(scored, "antecedent", [F.desc("pair_support"), "consequent"], k)
-
-
 @checked
 def suggest(watches: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` best unseen films. ``score`` and ``because_of`` come from the most confident rule to each."""

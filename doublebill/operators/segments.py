@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.catalogue import name_rules, with_film_values
-from doublebill.operators.cohort import first_n_items, first_n_users, restrict_to_items
+from doublebill.operators.cohort import ARRIVAL_ORDER, first_n_items, opening_arrivals, restrict_to_items
 from doublebill.operators.pairs import PAIR, basket_pairs
 from doublebill.operators.ranking import with_position
 from doublebill.operators.rules import RULE, both_directions, confident_rules
@@ -58,6 +58,7 @@ def cohort_sweep(
     """The titled rules of the leading films for each cohort size, at the cost of mining the largest cohort once."""
     titles = lookup(first_n_items(movies, num_movies).select("movie_id", "title"))
     selected = restrict_to_items(identified(ratings), titles)
-    users = with_position(first_n_users(selected, max(sizes)), ["line_no", "user_id"], "position")
-    watches = selected.select(*WATCH).join(lookup(users.select("user_id", "position")), "user_id").distinct()
+    queue = with_position(opening_arrivals(selected, max(sizes)).table, ARRIVAL_ORDER, "position")
+    users = lookup(queue.where(F.col("position") < max(sizes)).select("user_id", "position"))
+    watches = selected.select(*WATCH).join(users, "user_id").distinct()
     return name_rules(nested_cohort_rules(materialize(watches), sizes, min_support, min_confidence), titles)

@@ -57,7 +57,7 @@ def sitting_pairs(ratings: DataFrame, gap_seconds: int = SITTING_GAP) -> DataFra
     A user can repeat a pair only with two films that each recur in their sittings. All other occurrences are counted
     without the user's id, so they collapse before the shuffle.
     """
-    seated = join_sittings(moments(ratings), gap_seconds).select(*WATCH, "started_at").distinct()
+    seated = join_sittings(moments(ratings), gap_seconds).select(*WATCH, "started_at").repartition(*WATCH).distinct()
     seated = materialize(seated.withColumn("recurs", F.count("*").over(Window.partitionBy(*WATCH)) > 1))
     repeater = F.when(F.col("recurs_a") & F.col("recurs_b"), F.col("user_id")).alias("repeater")
     counts = basket_pairs(seated, ["started_at"], carry="recurs").groupBy(*PAIR, repeater).count()

@@ -52,11 +52,11 @@ def update_pair_counts(spark: SparkSession, data_dir: str, output: str | None =
     store = Store(spark, output)
     store.once("start", start, store)
     _apply_deliveries(store, data_dir, update)
-    before = store.read(PAIR_COUNTS, as_of="start").withColumnRenamed("pair_support", "support_before")
-    after = store.read(PAIR_COUNTS).withColumnRenamed("pair_support", "support_after")
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("support_before", "support_after"))
-    compared = before.unionByName(after, allowMissingColumns=True).groupBy(*ops.PAIR).agg(*totals)
-    return compared.where(F.col("support_before") != F.col("support_after"))
+    moved = store.movements(PAIR_COUNTS, since="start").withColumnRenamed("pair_support", "movement")
+    before = F.coalesce("pair_support", F.lit(0))
+    return moved.join(store.read(PAIR_COUNTS, as_of="start"), ops.PAIR, "left").select(
+        *ops.PAIR, before.alias("support_before"), (before + F.col("movement")).alias("support_after")
+    )
 
 
 UPDATE_PAIR_COUNTS_SQL = f"""

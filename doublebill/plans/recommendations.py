@@ -7,16 +7,24 @@ from doublebill import operators as ops
 from doublebill.functions.measures import jaccard
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_frequent_pairs, all_watches, movies_and_ratings
-from doublebill.scratch import materialize, measure
+from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.tables import read_table
 
 
+def _companions(watches: DataFrame, k: int, min_support: int) -> DataFrame:
+    """The top companions among the frequent films, with their confidence."""
+    films = lookup(ops.frequent_items(ops.item_support(watches), min_support))
+    companions = ops.top_companions(ops.restrict_to_items(watches, films), k)
+    counted = ops.with_film_values(companions, films, "support", viewers="antecedent")
+    return counted.withColumn("confidence", F.col("pair_support") / F.col("viewers"))
+
+
 @checked
 def also_watched(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Build a "viewers also watched" list of ``k`` titles for every watched catalogue film, rare ones included."""
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_movies=None)
-    companions = ops.top_companions(ops.mine_pairs(watches, min_support=0).scored(), k)
+    companions = _companions(watches, k, min_support=0)
     named = ops.with_film_values(companions, titles.lookup, "title", other_title="consequent")
     named = named.withColumnsRenamed({"antecedent": "movie_id", "consequent": "other_movie"})
     return named.select("movie_id", "rank", "other_movie", "other_title", "pair_support", "confidence")
@@ -53,10 +61,9 @@ FROM overlap QUALIFY rank <= 10"""
 @checked
 def parts_bought_together(spark: SparkSession, data_dir: str, k: int = 3, min_support: int = 20) -> DataFrame:
     """Run the pair mining on orders, whose products grow with the data: each product's ``k`` commonest companions."""
-    parts = read_table(spark, data_dir, "part").toDF("movie_id", "p_name")
+    parts = lookup(read_table(spark, data_dir, "part").toDF("movie_id", "p_name"))
     purchases = ops.distinct_watches(read_table(spark, data_dir, "lineitem"), user="l_orderkey", movie="l_partkey")
-    mined = ops.mine_pairs(materialize(ops.restrict_to_items(purchases, parts)), min_support)
-    companions = ops.top_companions(mined.scored(), k)
+    companions = _companions(materialize(ops.restrict_to_items(purchases, parts)), k, min_support)
     named = ops.with_film_values(companions, parts, "p_name", consequent_name="consequent")
     return named.select("antecedent", "rank", "consequent", "consequent_name", "pair_support", "confidence")
 

@@ -10,7 +10,7 @@ are never changed or removed. A folder has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -96,7 +96,7 @@ class Store:
 
     def read(self, table: Table, as_of: str | None = None) -> DataFrame:
         """The rows of a table; none if it was never written."""
-        return self.spark.read.schema(table.schema).parquet(*self.paths(table.name, as_of))
+        return self._read(table, self.paths(table.name, as_of))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -124,12 +124,22 @@ class Store:
         """The current counts of a tallied table. Counts that have fallen to zero are gone."""
         return sum_up(self.read(table, as_of))
 
+    def movements(self, table: Table, since: str) -> DataFrame:
+        """How far the counts of a tallied table have moved since a commit. Only the parts that differ are read."""
+        then, now = set(self.paths(table.name, since)), set(self.paths(table.name))
+        count = table.columns[-1]
+        undone = self._read(table, then - now).withColumn(count, -F.col(count))
+        return sum_up(self._read(table, now - then).union(undone))
+
+    def _read(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
     def _finished(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/_commits")
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> DataFrame:
         rows.to(StructType.fromDDL(table.schema)).write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        return self._read(table, [path])
 
 
 def sum_up(changes: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill import scratch
-from doublebill.operators import pairs
+from doublebill.operators import companions, pairs
 from doublebill.sources.tables import small_table
 from tests.support import assert_rows, count_films, count_sets, random_baskets, watches_of
 
@@ -91,3 +92,21 @@ def test_frequent_pairs_agree_with_mllib(spark):
     expected = [(*sorted(films), count) for films, count in itemsets if len(films) == 2]
     assert expected
     assert_rows(ops.mine_pairs(watches, 15).pairs.where(F.col("pair_support") >= 15), expected)
+
+
+@pytest.mark.parametrize("max_giants", [0, 1, 4])
+def test_top_companions_are_exact_without_pairing_up_giant_baskets(spark, monkeypatch, max_giants):
+    monkeypatch.setattr(companions, "GIANT_SIZE", 10)
+    monkeypatch.setattr(companions, "MAX_GIANTS", max_giants)
+    draw = random.Random(14)
+    baskets = {2**31 * user: draw.sample(range(90), 40 if user < 5 else 2) for user in range(70)}
+    partners = defaultdict(list)
+    for (a, b), shared in count_sets(baskets, 2).items():
+        partners[a].append((-shared, b))
+        partners[b].append((-shared, a))
+    expected = [
+        (film, other, -shared, rank)
+        for film, others in partners.items()
+        for rank, (shared, other) in enumerate(sorted(others)[:3], 1)
+    ]
+    assert_rows(ops.top_companions(watches_of(spark, baskets), 3), expected)
