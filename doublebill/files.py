@@ -18,9 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
+    if not system.exists(location) or not (entries := system.listStatus(location)):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths are fetched as one text, "{a,b}", because a JVM call for each is slow once a stream has made thousands.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(name[:-1] for name in listing.split(f"{paths[0].getParent()}/")[1:])
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

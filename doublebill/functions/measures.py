@@ -51,3 +51,10 @@ def pearson(x: Column, y: Column) -> Column:
     """The correlation of two columns, as an aggregate. It is null where one is constant and ``corr`` would fail."""
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
+
+
+def wilson_interval(shared: Column, first: Column, z: float) -> tuple[Column, Column]:
+    """The lowest and highest confidence within ``z`` standard errors of the observed one (Wilson, 1927)."""
+    margin = z * F.sqrt(shared / first * (first - shared) + z**2 / 4)
+    centre, total = shared + z**2 / 2, first + z**2
+    return (centre - margin) / total, F.least((centre + margin) / total, F.lit(1.0))

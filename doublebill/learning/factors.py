@@ -78,7 +78,7 @@ def singular_vectors(mined: ops.FrequentPairs, k: int, tolerance: float = 5e-4)
 
 
 @checked
-def embed_films(timed: DataFrame, k: int, reach: int, tolerance: float = 0.25) -> DataFrame:
+def embed_films(timed: DataFrame, k: int, reach: int, tolerance: float = 0.6) -> DataFrame:
     """A ``vector`` with ``k`` entries and length 1 per film, from the films watched within ``reach`` steps of it.
 
     It factorises the positive pointwise mutual information of those meetings, which is what skip-gram training does

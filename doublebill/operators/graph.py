@@ -12,28 +12,27 @@ STRENGTH_TOLERANCE = 1e-14
 WALK_STEPS_PER_PASS = 6
 
 
-def connected_components(rules: DataFrame) -> DataFrame:
-    """Give each film in a rule the smallest id that rules connect it to, in either direction, as ``family_id``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give each ``node`` in a two-column table of links the smallest node that it is connected to, as ``component``.
 
-    Links are rewired into stars in a logarithmic number of passes (Kiveris et al., 2014). Only minima are aggregated,
-    so a film with a great many rules is never gathered with its neighbours.
+    Links are rewired into stars in a few passes, however long the paths are (Kiveris et al., 2014). Only minima are
+    aggregated, so a node with a great many links is never gathered with its neighbours.
     """
-    links = rules.select(F.greatest(*RULE).alias("film"), F.least(*RULE).alias("other"))
-    film, other, lowest = F.col("film"), F.col("other"), F.col("lowest")
+    node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
+    links = links.select(F.greatest(*links.columns), F.least(*links.columns))
     while True:
-        links = materialize(links.where(film != other).distinct())
-        both_ways = links.union(links.select(other, film))
-        is_centre_or_leaf = (F.min(other) > film) | (F.count("*") == 1)
-        films = measure(
-            both_ways.groupBy(film).agg(F.least(F.min(other), film).alias("lowest"), is_centre_or_leaf.alias("settled"))
+        links = materialize(links.toDF("node", "other").where(node != other).distinct())
+        both_ways = links.union(links.select(other, node))
+        is_centre_or_leaf = (F.min(other) > node) | (F.count("*") == 1)
+        nodes = measure(
+            both_ways.groupBy(node).agg(F.least(F.min(other), node).alias("lowest"), is_centre_or_leaf.alias("settled"))
         )
-        if films.table.where(~F.col("settled")).isEmpty():
-            return films.table.select(film.alias("movie_id"), lowest.alias("family_id"))
-        upward = both_ways.where(other > film).join(films.lookup, "film")
-        large_stars = upward.select(other.alias("film"), lowest.alias("other"))
-        centres = large_stars.groupBy(film).agg(F.min(other).alias("lowest"))
-        small_stars = large_stars.join(films.as_lookup(centres), "film").select(other, lowest).union(centres)
-        links = small_stars.toDF("film", "other")
+        if nodes.table.where(~F.col("settled")).isEmpty():
+            return nodes.table.select(node, lowest.alias("component"))
+        upward = both_ways.where(other > node).join(nodes.lookup, "node")
+        large_stars = upward.select(other.alias("node"), lowest.alias("other"))
+        centres = large_stars.groupBy(node).agg(F.min(other).alias("lowest"))
+        links = large_stars.join(nodes.as_lookup(centres), "node").select(other, lowest).union(centres)
 
 
 def rule_chains(rules: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.pairs import item_support
-from doublebill.operators.patterns import extend, frequent_patterns, project, root_projection
+from doublebill.operators.patterns import best_first, frequent_patterns
 from doublebill.operators.ranking import first_n, top_ranked
 from doublebill.operators.rules import confident_rules, frequent_items
 from doublebill.operators.watches import count_users
-from doublebill.scratch import lookup, materialize, measure
+from doublebill.scratch import lookup, materialize
 from doublebill.settings import MIN_CONFIDENCE, checked
 
 # The search for the top sets starts with this many of the most watched films, and widens by this factor.
@@ -77,16 +77,17 @@ def top_itemsets(watches: DataFrame, k: int, min_size: int) -> DataFrame:
     """The ``k`` sets of ``min_size`` or more films with the most users; ties go to smaller sets, then smaller ids.
 
     The search starts among the most watched films. It widens until no film left out has as many viewers as the last
-    set found, and each wider search is pruned by that set.
+    set found, and each wider search takes that set's support as its threshold.
     """
     supports = materialize(item_support(watches))
-    width, last = FIRST_WIDTH, None
+    width, floor = FIRST_WIDTH, 1
     while True:
-        chosen = lookup(first_n(supports, [F.desc("support"), "movie_id"], width))
-        best, last = _best_sets(restrict_to_items(watches, chosen), k, min_size, last)
-        supports = frequent_items(supports, last.support if last else 0)
-        if supports.join(chosen, "movie_id", "left_anti").isEmpty():
-            return top_ranked(best, [_standing(min_size)], k).withColumnRenamed("pattern", "films")
+        chosen = lookup(first_n(frequent_items(supports, floor), [F.desc("support"), "movie_id"], width))
+        best = materialize(frequent_patterns(restrict_to_items(watches, chosen), ["movie_id"], floor, min_size, k))
+        found, weakest = best.agg(F.count("*"), F.min("support")).first()
+        floor = weakest if found == k else floor
+        if frequent_items(supports, floor).count() <= width:
+            return top_ranked(best, best_first(), k).withColumnRenamed("pattern", "films")
         width *= WIDENING
 
 
@@ -102,38 +103,3 @@ def _unbeaten(contenders: DataFrame, simpler_bodies: Column, rules: DataFrame) -
     contests = contenders.withColumn("simpler", F.explode(simpler_bodies)).join(rivals, ["simpler", "consequent"])
     beaten = contests.where(F.col("rival") >= F.col("confidence"))
     return contenders.join(beaten, ["antecedents", "consequent"], "left_anti")
-
-
-def _standing(min_size: int, of: Row | None = None) -> Column:
-    """A sort key that puts better sets first. No extension of a pattern has a smaller key than the pattern."""
-    support = F.lit(of.support).cast("long") if of else F.col("support")
-    films = F.lit(of.pattern).cast("array<long>") if of else F.col("pattern")
-    size = F.greatest(F.size(films), F.lit(min_size))
-    return F.struct((-support).alias("rarity"), size.alias("size"), films.alias("films"))
-
-
-def _best_sets(watches: DataFrame, k: int, min_size: int, last: Row | None) -> tuple[DataFrame, Row | None]:
-    """The best ``k`` sets that stand no worse than ``last``, and the last of them if there are that many."""
-    projection = materialize(root_projection(watches, ["movie_id"]).where(F.size("rest") >= min_size))
-    best = projection.select("pattern", F.col("weight").alias("support")).limit(0)
-    size = 0
-    while True:
-        size += 1
-        extended = extend(projection).where(F.size("rest") >= min_size - size)
-        if size < min_size and not last:
-            projection = extended.groupBy("pattern", "rest").agg(F.sum("weight").alias("weight"))
-            continue
-        level = extended.groupBy("pattern").agg(F.sum("weight").alias("support"))
-        if last:
-            level = level.where(_standing(min_size) <= _standing(min_size, last))
-        if size < min_size:
-            growing = lookup(level)
-        else:
-            leaders = measure(first_n(best.unionByName(level), [_standing(min_size)], k))
-            best, growing = leaders.table, leaders.lookup
-            worst = F.max_by(F.struct("pattern", "support"), _standing(min_size))
-            longest, trailing = best.agg(F.max(F.size("pattern")), worst).first()
-            last = trailing if leaders.rows == k else last
-            if longest != size:
-                return best, last
-        projection = materialize(project(extended, growing))

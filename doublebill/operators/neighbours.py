@@ -14,7 +14,7 @@ from doublebill.settings import checked
 
 BLOCK_USERS = 256
 # Shuffles for a single block of users. Each doubling of the users adds one.
-BASE_SHUFFLES = 4
+BASE_SHUFFLES = 5
 
 # 384 minima estimate a similarity with a standard error of at most 0.026. They are aggregated a panel at a time,
 # which keeps the generated code small.
@@ -37,8 +37,8 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, shuffl
     shuffles = shuffles or BASE_SHUFFLES + (users.count() // BLOCK_USERS).bit_length()
     codes = F.sort_array(F.transform("films", lambda film: F.xxhash64("shuffle", film)))
     words = spread(users, "user_id").withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
-    order = ["codes", "user_id"]
-    words = words.select("user_id", codes.alias("codes")).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["shuffle", "codes", "user_id"]
+    words = words.withColumn("codes", codes).select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
     matches = words.mapInArrow(_match_blocks, "user_id long, neighbour_id long, jaccard double")
     best = F.min_by("neighbour_id", F.struct(-F.col("jaccard"), "neighbour_id"))
     similar = matches.where(F.col("jaccard") >= min_jaccard)

@@ -9,29 +9,68 @@ Sets and sequences differ only in the order: any fixed order of the films for se
 rest knows how many entries come strictly ``later``, which lets films share a place in the order.
 """
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doublebill.operators.ranking import first_n
 from doublebill.scratch import materialize, measure, spread
 
 # A pattern whose projection is known to hold no more entries than this is grown to its end inside one task.
 TASK_ENTRIES = 4_000_000
 
+_GROWN = pa.schema({"pattern": pa.list_(pa.int64()), "support": pa.int64()})
 
-def root_projection(watches: DataFrame, order: Sequence[str]) -> DataFrame:
+
+def best_first() -> list[Column]:
+    """The total order of patterns: by support, then shorter ones, then smaller ids. No extension beats its pattern."""
+    return [F.desc("support"), F.size("pattern"), F.col("pattern")]
+
+
+def frequent_patterns(
+    watches: DataFrame, order: Sequence[str], min_support: int, min_size: int = 1, k: int | None = None
+) -> DataFrame:
+    """Each ``pattern`` of films that ``min_support`` users have in strictly rising ``order``, with its ``support``.
+
+    Given ``k``, only the best ``k`` patterns of ``min_size`` or more are wanted, and only those that can lead to one
+    of them are grown.
+    """
+
+    def finish(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(islice(_grow(rows, max(min_support, 1), min_size, k), k)), _GROWN)
+
+    projection, found = _whole_baskets(watches, order), []
+    fits_a_task = F.col("entries") <= TASK_ENTRIES
+    for size in count(1):
+        extended = _extend(materialize(_collapse(projection)))
+        totals = F.sum("weight").alias("support"), F.sum(F.size("rest")).alias("entries")
+        frequent = extended.groupBy("pattern").agg(*totals).where(F.col("support") >= min_support)
+        level = measure(first_n(frequent, best_first(), k if size >= min_size else None))
+        open_rows = extended.where(F.size("rest") > 0)
+        small = spread(open_rows.join(level.lookup.where(fits_a_task), "pattern", "left_semi"), "pattern")
+        grown = _collapse(small).groupBy("pattern").applyInArrow(finish, "pattern array<long>, support long")
+        found += [level.table.drop("entries"), grown]
+        if level.table.where(~fits_a_task).isEmpty():
+            break
+        projection = open_rows.join(level.lookup.where(~fits_a_task), "pattern", "left_semi")
+    return first_n(reduce(DataFrame.unionByName, found).where(F.size("pattern") >= min_size), best_first(), k)
+
+
+def _whole_baskets(watches: DataFrame, order: Sequence[str]) -> DataFrame:
     """The projection of the empty pattern: all of each user's films, ascending in the ``order`` columns."""
     later = F.rank().over(Window.partitionBy("user_id").orderBy(*map(F.desc, order))) - 1
-    entries = watches.select("user_id", F.struct(later.alias("later"), "movie_id").alias("entry"))
+    entries = spread(watches, "user_id").select("user_id", F.struct(later.alias("later"), "movie_id").alias("entry"))
     rests = entries.groupBy("user_id").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("rest"))
-    return rests.groupBy("rest").agg(F.count("*").alias("weight")).withColumn("pattern", F.array().cast("array<long>"))
+    return rests.select(F.array().cast("array<long>").alias("pattern"), "rest", F.lit(1).alias("weight"))
 
 
-def extend(projection: DataFrame) -> DataFrame:
+def _extend(projection: DataFrame) -> DataFrame:
     """Lengthen each pattern by each film of its rest."""
     later = F.col("later")
     return projection.select("*", F.inline("rest")).select(
@@ -41,55 +80,36 @@ def extend(projection: DataFrame) -> DataFrame:
     )
 
 
-def project(extended: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The collapsed rows of the given patterns that can be extended further."""
-    open_rows = extended.join(patterns, "pattern", "left_semi").where(F.size("rest") > 0)
-    return open_rows.groupBy("pattern", "rest").agg(F.sum("weight").alias("weight"))
-
-
-def frequent_patterns(watches: DataFrame, order: Sequence[str], min_support: int) -> DataFrame:
-    """Each ``pattern`` of films that ``min_support`` users have in strictly rising ``order``, with its ``support``."""
-    projection = materialize(root_projection(watches, order))
-    found = []
-    while True:
-        extended = extend(projection)
-        totals = F.sum("weight").alias("support"), F.sum(F.size("rest")).alias("entries")
-        level = measure(extended.groupBy("pattern").agg(*totals).where(F.col("support") >= min_support))
-        fits_a_task = F.col("entries") <= TASK_ENTRIES
-        found.append(level.table.drop("entries"))
-        found.append(_finish_in_tasks(project(extended, level.lookup.where(fits_a_task)), min_support))
-        if level.table.where(~fits_a_task).isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        projection = materialize(project(extended, level.lookup.where(~fits_a_task)))
-
-
-def _finish_in_tasks(projection: DataFrame, min_support: int) -> DataFrame:
-    def finish(rows: pa.Table) -> pa.Table:
-        return _grow_depth_first(rows, max(min_support, 1))
+def _collapse(projection: DataFrame) -> DataFrame:
+    return projection.groupBy("pattern", "rest").agg(F.sum("weight").alias("weight"))
 
-    return spread(projection, "pattern").groupBy("pattern").applyInArrow(finish, "pattern array<long>, support long")
 
+def _grow(rows: pa.Table, min_support: int, min_size: int, k: int | None) -> Iterator[dict]:
+    """The frequent extensions of one pattern. Here a projection is an array of positions in the flattened rests.
 
-def _grow_depth_first(rows: pa.Table, min_support: int) -> pa.Table:
-    """All frequent extensions of one pattern. A projection is an array of positions in the flattened rests."""
+    They come best first if ``k`` is given, and otherwise depth first, which keeps few projections in memory.
+    """
     rests = rows["rest"].combine_chunks()
-    lengths = rests.value_lengths().to_numpy()
-    entries = rests.flatten()
+    lengths, entries = rests.value_lengths().to_numpy(), rests.flatten()
     films, film_at = np.unique(entries.field("movie_id").to_numpy(), return_inverse=True)
     later = entries.field("later").to_numpy()
     row_end = np.repeat(np.cumsum(lengths), lengths)
     weight = np.repeat(rows["weight"].to_numpy(), lengths)
-    patterns, supports = [], []
-    pending = [(rows["pattern"][0].as_py(), np.arange(len(entries)))]
-    while pending:
-        pattern, positions = pending.pop()
-        present = film_at[positions]
-        support = np.bincount(present, weight[positions])
-        for film in np.flatnonzero(support >= min_support):
-            patterns.append([*pattern, int(films[film])])
-            supports.append(int(support[film]))
-            hits = positions[present == film]
-            counts = later[hits]
-            following = np.arange(counts.sum()) + np.repeat(row_end[hits] - np.cumsum(counts), counts)
-            pending.append((patterns[-1], following))
-    return pa.table({"pattern": pa.array(patterns, pa.list_(pa.int64())), "support": pa.array(supports, pa.int64())})
+    waiting = []
+    push, pop = (heapq.heappush, heapq.heappop) if k else (list.append, list.pop)
+
+    def offer_extensions(pattern: list[int], positions: np.ndarray) -> None:
+        support = np.bincount(film_at[positions], weight[positions]).astype(np.int64)
+        frequent = np.flatnonzero(support >= min_support)
+        size = len(pattern) + 1
+        for film in frequent[np.argsort(-support[frequent], kind="stable")][: k if size >= min_size else None]:
+            push(waiting, (-support[film], max(size, min_size), [*pattern, films[film]], film, positions))
+
+    offer_extensions(rows["pattern"][0].as_py(), np.arange(len(entries)))
+    while waiting:
+        minus_support, _, pattern, film, positions = pop(waiting)
+        if len(pattern) >= min_size:
+            yield {"pattern": pattern, "support": -minus_support}
+        hits = positions[film_at[positions] == film]
+        counts = later[hits]
+        offer_extensions(pattern, np.arange(counts.sum()) + np.repeat(row_end[hits] - np.cumsum(counts), counts))

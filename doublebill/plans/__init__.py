@@ -1,6 +1,12 @@
 """The batch jobs. Each takes a session and its input paths, checks its settings and returns a DataFrame."""
 
-from doublebill.plans.accounts import audience_cover, dense_core, identical_baskets, near_copy_accounts
+from doublebill.plans.accounts import (
+    audience_cover,
+    dense_core,
+    identical_baskets,
+    near_copy_accounts,
+    rules_without_copies,
+)
 from doublebill.plans.bundles import closed_itemsets, frequent_itemsets, itemset_rules, top_itemsets, viewing_sequences
 from doublebill.plans.deliveries import merge_rating_changes, rule_changes, update_pair_counts
 from doublebill.plans.estimates import (
@@ -71,6 +77,7 @@ from doublebill.plans.rule_quality import (
     avoided_pairs,
     cohort_rule_stability,
     rating_correlation,
+    rule_confidence_bounds,
     rule_holdout_check,
     rule_measures,
     rules_by_viewer_activity,
@@ -135,12 +142,14 @@ __all__ = [
     "rule_chart_data",
     "rule_components",
     "rule_confidence",
+    "rule_confidence_bounds",
     "rule_drift",
     "rule_holdout_check",
     "rule_measures",
     "rule_watch_order",
     "rules_among_most_watched",
     "rules_by_viewer_activity",
+    "rules_without_copies",
     "sample_viewers",
     "scan_movies",
     "scan_ratings",

@@ -7,7 +7,8 @@ from doublebill import operators as ops
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_watches
-from doublebill.settings import checked
+from doublebill.scratch import lookup
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.tables import read_table
 
 
@@ -41,6 +42,33 @@ FROM long a JOIN long b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
 GROUP BY a.user_id, b.user_id, a.size, b.size HAVING jaccard >= 0.9::DOUBLE"""
 
 
+@checked
+def rules_without_copies(
+    spark: SparkSession,
+    data_dir: str,
+    min_films: int = 20,
+    min_jaccard: float = 0.9,
+    min_support: int = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Mine the rules with each ring of near-copy accounts counted once, so that cloned accounts cannot forge a rule.
+
+    A ring is all the accounts that a chain of near copies connects. The one with the smallest id speaks for it.
+    """
+    watches = all_watches(spark, data_dir)
+    rings = ops.connected_components(ops.near_copies(watches, min_films, min_jaccard).select("user_a", "user_b"))
+    clones = lookup(rings.where(F.col("node") != F.col("component")).select(F.col("node").alias("user_id")))
+    return ops.mine_pairs(watches.join(clones, "user_id", "left_anti"), min_support).rules(min_confidence)
+
+
+RULES_WITHOUT_COPIES_SQL = f"""
+WITH RECURSIVE {sql.WATCHES},
+links AS (SELECT unnest([user_a, user_b]) AS a, unnest([user_b, user_a]) AS b FROM ({NEAR_COPY_ACCOUNTS_SQL})),
+rings AS (SELECT a AS user_id, a AS member FROM links UNION SELECT user_id, b FROM rings JOIN links ON a = member),
+originals AS (FROM watches ANTI JOIN (FROM rings WHERE member < user_id) USING (user_id))
+SELECT * FROM {sql.rules("originals")}"""
+
+
 @checked
 def dense_core(spark: SparkSession, data_dir: str, min_films: int = 5, min_viewers: int = 20) -> DataFrame:
     """Trim the watches to active users and well-watched films until both conditions hold together."""

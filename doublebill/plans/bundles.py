@@ -101,6 +101,20 @@ def top_itemsets(spark: SparkSession, data_dir: str, k: int = 100, min_size: int
     return ops.top_itemsets(all_watches(spark, data_dir), k, min_size).select("rank", *_listing(), "support")
 
 
+# The hundredth best triple of the 32 most watched films is a floor for the hundredth best set of all.
+TOP_ITEMSETS_SQL = f"""
+WITH RECURSIVE {sql.WATCHES}, {sql.SUPPORTS},
+hits AS (FROM watches SEMI JOIN (FROM supports ORDER BY support DESC, movie_id LIMIT 32) USING (movie_id)),
+hundredth AS MATERIALIZED (
+  SELECT count(*) AS n FROM hits a JOIN hits b USING (user_id) JOIN hits c USING (user_id)
+  WHERE a.movie_id < b.movie_id AND b.movie_id < c.movie_id
+  GROUP BY a.movie_id, b.movie_id, c.movie_id ORDER BY n DESC LIMIT 1 OFFSET 99),
+{_itemsets_sql("coalesce((SELECT n FROM hundredth), 1)")}
+SELECT row_number() OVER (ORDER BY support DESC, len(ids), ids) AS rank, array_to_string(ids, ',') AS films,
+       len(ids) AS set_size, support
+FROM itemsets WHERE len(ids) >= 3 QUALIFY rank <= 100"""
+
+
 @checked
 def viewing_sequences(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_share: float = MIN_SHARE

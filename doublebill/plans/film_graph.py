@@ -14,7 +14,8 @@ def rule_components(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Group the films that rules connect into families, such as series and their companions."""
-    members = ops.connected_components(all_rules(spark, data_dir, min_support, min_confidence))
+    rules = all_rules(spark, data_dir, min_support, min_confidence)
+    members = ops.connected_components(rules.select(*ops.RULE)).toDF("movie_id", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return members.join(sizes, "family_id").select("movie_id", "family_id", "family_size")
 

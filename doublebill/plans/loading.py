@@ -108,14 +108,18 @@ ITEM_TITLES_SQL = f"""
 WITH {sql.CATALOGUE} SELECT movie_id, row_number() OVER (ORDER BY movie_id) - 1 AS movie_idx, title FROM catalogue"""
 
 
-def sparse_watch_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def sparse_watch_vectors(spark: SparkSession, data_dir: str, vectors: str | None = None) -> DataFrame:
     """Encode each user's watch vector over the whole catalogue as the positions that hold a 1.
 
-    :func:`doublebill.operators.vectors_to_baskets` brings given 0/1 vectors into the same form.
+    Given ``vectors``, a Parquet table of ``user_id`` and the 0/1 array ``watched``, it encodes those instead.
     """
-    movies, ratings = movies_and_ratings(spark, data_dir)
-    slots = ops.index_items(movies.select("movie_id").dropna().distinct())
-    return ops.sparse_vectors(ops.identified(ratings), slots).withColumn("positions", comma_list("positions"))
+    if vectors:
+        sparse = ops.vectors_to_baskets(spark.read.parquet(vectors).select("user_id", "watched"))
+    else:
+        movies, ratings = movies_and_ratings(spark, data_dir)
+        slots = ops.index_items(movies.select("movie_id").dropna().distinct())
+        sparse = ops.sparse_vectors(ops.identified(ratings), slots)
+    return sparse.withColumn("positions", comma_list("positions"))
 
 
 SPARSE_WATCH_VECTORS_SQL = f"""

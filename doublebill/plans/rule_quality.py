@@ -1,6 +1,7 @@
 """Jobs that tell how far the mined pairs and rules can be trusted."""
 
 from collections.abc import Callable, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from doublebill import operators as ops
 from doublebill.functions import measures
 from doublebill.functions.numbers import quotient
 from doublebill.plans import shared_sql as sql
-from doublebill.plans.inputs import all_watches
+from doublebill.plans.inputs import all_frequent_pairs, all_watches
 from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.tables import read_table, small_table
@@ -52,6 +53,35 @@ SELECT antecedent, consequent, confidence, pair_support, confidence / (consequen
 FROM {sql.scored()}, population WHERE confidence >= 0.7::DOUBLE"""
 
 
+@checked
+def rule_confidence_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    risk: float = 0.05,
+    min_support: int = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Put an interval around each rule's confidence, to see which rules may pass the threshold by luck alone.
+
+    The true confidence lies outside the interval with chance ``risk``. A rule is ``firm`` if its lower end passes too.
+    """
+    rules = ops.confident_rules(all_frequent_pairs(spark, data_dir, min_support).scored(), min_confidence)
+    z = NormalDist().inv_cdf(1 - risk / 2)
+    low, high = measures.wilson_interval(F.col("pair_support"), F.col("antecedent_support"), z)
+    return rules.withColumns({"confidence_low": low, "confidence_high": high, "firm": low >= min_confidence})
+
+
+RULE_CONFIDENCE_BOUNDS_SQL = f"""
+WITH {sql.WATCHES},
+intervals AS (
+  SELECT *, 1.959963984540054::DOUBLE ** 2 / antecedent_support AS t, (confidence + t / 2) / (1 + t) AS centre,
+         sqrt(confidence * (1 - confidence) * t + t * t / 4) / (1 + t) AS margin
+  FROM {sql.scored()} WHERE confidence >= 0.7::DOUBLE)
+SELECT antecedent, consequent, confidence, pair_support, antecedent_support, centre - margin AS confidence_low,
+       centre + margin AS confidence_high, centre - margin >= 0.7::DOUBLE AS firm
+FROM intervals"""
+
+
 @checked
 def significant_pairs(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_g_score: float = MIN_G_SCORE

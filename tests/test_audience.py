@@ -4,8 +4,9 @@ from itertools import combinations
 import pytest
 
 from doublebill import operators as ops
+from doublebill import plans
 from doublebill.operators import pairs
-from tests.support import assert_rows, similarity, watches_of
+from tests.support import assert_rows, ratings_of, similarity, watches_of, write_tables
 
 
 @pytest.mark.parametrize("min_jaccard", [0.5, 0.9, 1.0])
@@ -27,6 +28,14 @@ def test_no_near_copy_is_missed_at_any_length(spark, monkeypatch, min_jaccard):
     assert_rows(ops.near_copies(watches_of(spark, baskets), 20, min_jaccard), expected)
 
 
+def test_cloned_accounts_cannot_forge_a_rule(spark, tmp_path):
+    honest = {user: [1, 2] for user in range(10)}
+    clones = {100 + user: range(50 + user, 80 + user) for user in range(12)}
+    data_dir = write_tables(tmp_path, ratings=ratings_of(honest | clones))
+    assert plans.confident_rules(spark, data_dir, min_support=10).count() > 400
+    assert_rows(plans.rules_without_copies(spark, data_dir, min_support=10), [(1, 2, 1.0, 10), (2, 1, 1.0, 10)])
+
+
 def test_core_is_peeled_until_nothing_more_falls(spark):
     core = {1: [1, 2], 2: [1, 2]}
     tail = {10 + film: [film, film + 1] for film in range(2, 7)}

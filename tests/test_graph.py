@@ -27,7 +27,7 @@ def solve_walk(baskets, min_support):
 def test_components_of_a_long_path_a_star_and_a_cycle(spark):
     path = random.Random(7).sample(range(-10, 50), 60)
     families = [list(pairwise(path)), [(film, 150) for film in range(100, 130)], [(200, 201), (201, 200)]]
-    rules = rules_of(spark, [(a, b, 1.0) for links in families for a, b in links])
+    rules = small_table(spark, [link for links in families for link in links], "antecedent long, consequent long")
     members = [{film for link in links for film in link} for links in families]
     assert_rows(ops.connected_components(rules), ((film, min(family)) for family in members for film in family))
 

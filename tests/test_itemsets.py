@@ -62,6 +62,11 @@ def test_top_sets_match_brute_force_as_the_search_widens(spark, monkeypatch, bas
     assert_rows(ops.top_itemsets(watches_of(spark, baskets), k, min_size), best_sets(baskets, k, min_size))
 
 
+@pytest.mark.usefixtures("any_task_size")
+def test_top_sets_are_the_same_wherever_they_are_grown(spark):
+    assert_rows(ops.top_itemsets(watches_of(spark, BASKETS), 20, 2), best_sets(BASKETS, 20, 2))
+
+
 def test_top_sets_job_ignores_repeats_and_missing_ids(spark, tmp_path):
     log = ratings_of({None: range(5)} | {user: [*films, None, *films] for user, films in BASKETS.items()})
     expected = [(rank, ",".join(map(str, films)), len(films), n) for films, n, rank in best_sets(BASKETS, 100, 3)]

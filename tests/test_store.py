@@ -15,7 +15,7 @@ COUNTS = Table("counts", "name string, n long")
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, tmp_path)
+    return Store(spark, tmp_path / "a, b é")
 
 
 def counts(store, **numbers):
