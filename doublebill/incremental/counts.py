@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.scratch import lookup, materialize, measure
-from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, RULES, WATCHES
+from doublebill.scratch import measure
+from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, RULES
 from doublebill.sources.store import Store, Table, sum_up
 
 RULE_EDITS = Table("rule_edits", f"{RULES.schema}, copies long")
@@ -23,15 +23,6 @@ def update_counts(store: Store, shifts: DataFrame) -> None:
     store.tally(PAIR_COUNTS, ops.pair_count_changes(shifts))
 
 
-def add_ratings(store: Store, ratings: DataFrame) -> None:
-    """Add the watches among ``ratings`` that the store has not seen, and update the counts with them."""
-    arrived = materialize(ops.distinct_watches(ratings))
-    history = ops.restrict_to_users(store.read(WATCHES), lookup(arrived.select("user_id").distinct()))
-    shifts = materialize(ops.watch_shifts(history, arrived.withColumn("change_kind", F.lit("put"))))
-    store.append(WATCHES, shifts.where(F.col("shift") > 0))
-    update_counts(store, shifts)
-
-
 def rules_from_counts(supports: DataFrame, pairs: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
     """The rules that follow from the counts of all films and pairs."""
     films = measure(ops.frequent_items(supports, min_support))

@@ -7,21 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.operators.catalogue import with_film_values
+from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.copies import long_baskets
-from doublebill.operators.pairs import PAIR, bucket_mates
-from doublebill.scratch import materialize, measure, spread
+from doublebill.operators.pairs import PAIR, item_support, pair_counts
+from doublebill.operators.rules import frequent_items
+from doublebill.operators.watches import distinct_watches, identified
+from doublebill.scratch import lookup, materialize, measure, spread
 from doublebill.settings import checked
 
 BLOCK_USERS = 256
 # Shuffles for a single block of users. Each doubling of the users adds one.
 BASE_SHUFFLES = 5
 
-# 384 minima estimate a similarity with a standard error of at most 0.026. They are aggregated a panel at a time,
-# which keeps the generated code small.
-PANELS = 16
-HASHES_PER_PANEL = 24
-# The chance with which two films that just reach the threshold should come to be compared.
-BAND_RECALL = 0.95
+# This many bins estimate a similarity with a standard error of at most 0.022.
+BINS = 512
 
 
 @checked
@@ -63,34 +63,27 @@ def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 @checked
-def similar_audiences(watches: DataFrame, min_jaccard: float) -> DataFrame:
-    """The pairs of films whose ``jaccard_estimate`` reaches the threshold.
+def similar_audiences(ratings: DataFrame, min_support: int, min_jaccard: float) -> DataFrame:
+    """The pairs of films with ``min_support`` viewers each whose ``jaccard_estimate`` reaches the threshold.
 
-    A film's audience is summed up by the smallest hash of its viewers under each of many hash functions, and two
-    films agree on one with a chance equal to their similarity (Broder, 1997). Only films that agree on a whole band of
-    minima are compared. No basket is built and no pair is counted.
+    Users are hashed into bins, and a film keeps only its viewer with the smallest hash in each. In a bin that either of
+    two films fills, they keep the same viewer with a chance equal to their similarity (one permutation hashing; Li et
+    al., 2012). The log is only scanned; what is shuffled and paired up does not grow with the users.
     """
-    hashes = PANELS * HASHES_PER_PANEL
-    seeded = watches.withColumn("panel", F.explode(F.sequence(F.lit(1), F.lit(PANELS))))
-    seeded = seeded.withColumn("code", F.xxhash64("panel", "user_id"))
-    minima = F.array(*(F.min(F.xxhash64(F.lit(number), "code")) for number in range(HASHES_PER_PANEL)))
-    panels = measure(seeded.groupBy("movie_id", "panel").agg(minima.alias("minima")))
-    width = _band_width(min_jaccard)
-    bands = F.array(*(F.xxhash64(F.slice("minima", start + 1, width)) for start in range(0, HASHES_PER_PANEL, width)))
-    banded = panels.table.select("movie_id", F.explode(bands).alias("band"))
-    candidates = bucket_mates(banded, "band", "movie_id").select("first", "second").distinct().toDF(*PAIR)
-    agreeing = F.size(F.array_intersect("minima_a", "minima_b"))
-    return (
-        candidates.join(panels.lookup.toDF("movie_a", "panel", "minima_a"), "movie_a")
-        .join(panels.lookup.toDF("movie_b", "panel", "minima_b"), ["movie_b", "panel"])
-        .groupBy(*PAIR)
-        .agg((F.sum(agreeing) / hashes).alias("jaccard_estimate"))
-        .where(F.col("jaccard_estimate") >= min_jaccard)
-    )
+    code = F.xxhash64("user_id")
+    binned = identified(ratings).groupBy("movie_id", F.pmod(code, BINS).cast("int").alias("bin"))
+    kept = materialize(binned.agg(F.min_by("user_id", code).alias("user_id")))
+    filled = materialize(kept.groupBy("movie_id").agg(F.collect_list("bin").alias("bins"), F.count("*").alias("size")))
 
+    # A film has no fewer viewers than bins, so only the films with few bins need an exact count.
+    surely_frequent = F.col("size") >= min_support
+    doubtful = restrict_to_items(ratings, lookup(filled.where(~surely_frequent).select("movie_id")))
+    confirmed = restrict_to_items(filled, frequent_items(item_support(distinct_watches(doubtful)), min_support))
+    films = measure(filled.where(surely_frequent).union(confirmed).drop("bins"))
 
-def _band_width(min_jaccard: float) -> int:
-    """The widest, and so most selective, bands that still give ``BAND_RECALL`` at the threshold."""
-    hashes = PANELS * HASHES_PER_PANEL
-    widths = (width for width in range(1, HASHES_PER_PANEL + 1) if HASHES_PER_PANEL % width == 0)
-    return max((w for w in widths if 1 - (1 - min_jaccard**w) ** (hashes / w) >= BAND_RECALL), default=1)
+    agreed = pair_counts(restrict_to_items(kept, films.lookup), longest=films.rows)
+    agreed = with_film_values(agreed, films.lookup, "size", size_a="movie_a", size_b="movie_b")
+    close = materialize(agreed.where(F.col("pair_support") / F.greatest("size_a", "size_b") >= min_jaccard))
+    close = with_film_values(close, filled, "bins", bins_a="movie_a", bins_b="movie_b")
+    estimate = F.col("pair_support") / F.size(F.array_union("bins_a", "bins_b"))
+    return close.select(*PAIR, estimate.alias("jaccard_estimate")).where(F.col("jaccard_estimate") >= min_jaccard)

@@ -2,8 +2,8 @@
 
 A basket of k films holds k(k-1)/2 pairs. They are generated one at a time inside the stage that counts them, so only
 partial counts are shuffled, and those are keyed by both films: a blockbuster is not a hot key. A long basket is cut
-into chunks and every two chunks form a tile of their own, so its work is spread over the cluster and no task gathers
-much more than ``CHUNK_SIZE`` films on either side. No basket is ever cut short.
+into chunks and every two chunks form a tile of their own, so its work is spread over the cluster and what one task
+gathers of it is bounded. No basket is ever cut short.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,8 @@ from doublebill.scratch import lookup, measure, spread
 
 PAIR = ["movie_a", "movie_b"]
 CHUNK_SIZE = 1024
+# Where no basket can exceed this many chunks, the longest costs less than a pass to find it, and all are left whole.
+HARMLESS_CHUNKS = 6
 
 
 def item_support(watches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +105,7 @@ def _meetings(
 ) -> DataFrame:
     """Let each entry ``a`` of a basket, or only each one that ``leads``, meet each entry ``b`` of that basket."""
     leading, partner, tile = entry if leads is None else F.when(leads, entry), entry, []
-    if longest is None or longest > CHUNK_SIZE:
+    if longest is None or longest > HARMLESS_CHUNKS * CHUNK_SIZE:
         chunk_counts = rows.groupBy(*basket).agg(F.ceil(F.count("*") / CHUNK_SIZE).cast("int").alias("chunks"))
         long_baskets = measure(chunk_counts.where(F.col("chunks") > 1))
         if long_baskets.rows:

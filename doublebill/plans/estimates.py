@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.plans.inputs import all_watches
-from doublebill.scratch import lookup, materialize, measure
+from doublebill.scratch import materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, checked
 from doublebill.sources.store import Store, Table
 from doublebill.sources.tables import read_table
@@ -87,9 +86,7 @@ def approx_similar_films(
     spark: SparkSession, data_dir: str, min_support: int = 20, min_jaccard: float = 0.3
 ) -> DataFrame:
     """Find films with largely the same audience, far into the long tail, without counting all pairs."""
-    watches = all_watches(spark, data_dir)
-    films = lookup(ops.frequent_items(ops.item_support(watches), min_support))
-    return ops.similar_audiences(ops.restrict_to_items(watches, films), min_jaccard)
+    return ops.similar_audiences(read_table(spark, data_dir, "ratings"), min_support, min_jaccard)
 
 
 @checked

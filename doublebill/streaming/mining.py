@@ -1,17 +1,16 @@
 """Supports, pair counts and rules that stay current under a stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.incremental import counts, watch_table
-from doublebill.scratch import lookup
+from doublebill.scratch import lookup, materialize
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, TITLED_RULES
 from doublebill.sources.store import Store
 from doublebill.streaming.runner import for_each_batch
+from doublebill.streaming.watches import grown_baskets
 
 
 def track_supports(changes: DataFrame, ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -29,7 +28,11 @@ def track_supports(changes: DataFrame, ratings: DataFrame, store: Store, interva
 
 def track_pair_counts(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``film_counts`` and ``pair_counts`` current. A batch pairs only its new watches with their users' films."""
-    return for_each_batch(ratings.select(*ops.WATCH), store, partial(counts.add_ratings, store), interval)
+
+    def update(batch: DataFrame) -> None:
+        counts.update_counts(store, materialize(batch))
+
+    return for_each_batch(grown_baskets(ratings), store, update, interval)
 
 
 @checked
@@ -48,9 +51,9 @@ def track_rules(
     titles = lookup(ops.current_catalogue(movies).select("movie_id", "title"))
 
     def update(batch: DataFrame) -> None:
-        counts.add_ratings(store, ops.restrict_to_items(batch, titles))
+        counts.update_counts(store, materialize(batch))
         supports, pairs = store.totals(FILM_COUNTS), store.totals(PAIR_COUNTS)
         rules = counts.rules_from_counts(supports, pairs, min_support, min_confidence)
         store.replace(TITLED_RULES, ops.name_rules(rules, titles))
 
-    return for_each_batch(ratings.select(*ops.WATCH), store, update, interval)
+    return for_each_batch(grown_baskets(ops.restrict_to_items(ratings, titles)), store, update, interval)

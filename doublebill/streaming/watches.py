@@ -1,6 +1,7 @@
-"""The feed of new watches."""
+"""New watches and the baskets that they lengthen. Both live in Spark's state, so a batch never rereads the past."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
@@ -9,10 +10,26 @@ from doublebill.sources.store import Store
 from doublebill.streaming.runner import first_sightings, start_query
 
 
+def new_watches(ratings: DataFrame) -> DataFrame:
+    """Each user and film of a stream, the first time they come."""
+    return first_sightings(ops.identified(ratings).select(*ops.WATCH))
+
+
+def grown_baskets(ratings: DataFrame) -> DataFrame:
+    """In update mode, all watches of each user who gains one, with a ``shift`` of 1 for the new and 0 for the old.
+
+    In a stream the current timestamp is that of the batch, so it tells which entries of a basket this batch added.
+    """
+    this_batch = F.current_timestamp()
+    stamped = new_watches(ratings).withColumn("added", this_batch)
+    baskets = stamped.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "added")).alias("entries"))
+    shift = (F.col("added") == this_batch).cast("int").alias("shift")
+    return baskets.select("user_id", F.inline("entries")).select(*ops.WATCH, shift)
+
+
 def track_watches(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append each user and film to the folder ``watch_feed`` the first time they come. Other streams can read it."""
-    new_watches = first_sightings(ops.identified(ratings).select(*ops.WATCH))
-    return start_query(new_watches.writeStream.format("parquet").option("path", _feed(store)), store, interval)
+    return start_query(new_watches(ratings).writeStream.format("parquet").option("path", _feed(store)), store, interval)
 
 
 def watch_feed(store: Store) -> DataFrame:
