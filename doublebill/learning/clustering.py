@@ -13,7 +13,7 @@ from doublebill.settings import checked
 
 MAX_ITERATIONS = 60
 # The search ends when no centre moves further than this.
-TOLERANCE = 2e-3
+TOLERANCE = 0.005
 
 
 class Segmentation(NamedTuple):

@@ -27,7 +27,7 @@ from doublebill.operators.cohort import (
 )
 from doublebill.operators.communities import find_communities
 from doublebill.operators.companions import top_companions
-from doublebill.operators.copies import long_baskets, near_copies
+from doublebill.operators.copies import copy_rings, long_baskets, near_copies
 from doublebill.operators.encoding import (
     index_items,
     index_users,
@@ -136,6 +136,7 @@ __all__ = [
     "cohort_sweep",
     "confident_rules",
     "connected_components",
+    "copy_rings",
     "count_users",
     "current_catalogue",
     "current_ratings",

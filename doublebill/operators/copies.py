@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.functions.measures import jaccard
+from doublebill.operators.graph import connected_components
 from doublebill.operators.pairs import bucket_mates
 from doublebill.operators.watches import baskets
-from doublebill.scratch import materialize, spread
+from doublebill.scratch import lookup, materialize, spread
 from doublebill.settings import checked
 
 DIFFERENCES_PER_GROUP = 2
 PARTS_PER_GROUP = 5
+COPIES_PER_SHARD = 128
 # Bounds derived from the threshold are loosened by this much, so that floating point cannot lose a pair on the edge.
 _SLACK = 1e-6
 
@@ -33,21 +35,43 @@ def long_baskets(watches: DataFrame, min_films: int) -> DataFrame:
 def near_copies(watches: DataFrame, min_films: int, min_jaccard: float) -> DataFrame:
     """Every two users with ``min_films`` or more whose ``jaccard`` reaches the threshold, with their ``shared_films``.
 
-    Users with equal histories are searched as one, under the smallest of their ids, and told apart at the end.
+    Users with equal histories are searched as one and told apart at the end, a shard of them per task.
     """
-    users = materialize(long_baskets(watches, min_films))
-    histories = materialize(users.groupBy("films").agg(F.min("user_id").alias("history")))
-    size = F.size("films").cast("long")
-    selves = histories.select("history", "history", size, F.lit(1.0))
-    links = materialize(_similar_histories(histories, min_jaccard).union(selves))
-    sides = links.withColumn("history", F.explode(F.array_distinct(F.array("history_a", "history_b"))))
-    owners = sides.join(users.join(histories, "films").select("history", "user_id"), "history")
-    owners = materialize(owners.select(F.struct(*links.columns).alias("link"), "user_id", "history"))
-    met = bucket_mates(owners, "link", "user_id", carry="history")
-    linked = (F.col("history_a") != F.col("history_b")) | (F.col("link.history_a") == F.col("link.history_b"))
-    return met.where(linked).select(
-        F.col("first").alias("user_a"), F.col("second").alias("user_b"), "link.shared_films", "link.jaccard"
+    histories, owners = _distinct_histories(watches, min_films)
+    shared = histories.where(F.col("copies") > 1).select("history", "history", F.size("films"), F.lit(1.0))
+    links = materialize(_similar_histories(histories, min_jaccard).union(shared))
+    shards = F.ceil(F.col("copies") / COPIES_PER_SHARD)
+    firsts = (
+        links.join(histories.select(F.col("history").alias("history_b"), "copies"), "history_b")
+        .join(owners.select(F.col("history").alias("history_a"), F.col("user_id").alias("first")), "history_a")
+        .transform(spread, "first")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     )
+    seconds = owners.select("history", F.pmod(F.xxhash64("user_id"), shards), "user_id")
+    key = ["history_b", "shard"]
+    met = spread(firsts, *key).join(seconds.toDF(*key, "second"), key)
+    once = met.where((F.col("history_a") != F.col("history_b")) | (F.col("first") < F.col("second")))
+    users = F.least("first", "second").alias("user_a"), F.greatest("first", "second").alias("user_b")
+    return once.select(*users, "shared_films", "jaccard")
+
+
+@checked
+def copy_rings(watches: DataFrame, min_films: int, min_jaccard: float) -> DataFrame:
+    """For each user with ``min_films`` or more, the smallest user that near copies connect them to, as ``ring``.
+
+    Pairs of users are never listed, so a history with any number of exact copies costs no more than one.
+    """
+    histories, owners = _distinct_histories(watches, min_films)
+    rings = connected_components(_similar_histories(histories, min_jaccard).select("history_a", "history_b"))
+    ring = F.coalesce("component", "history").alias("ring")
+    return owners.join(lookup(rings.withColumnRenamed("node", "history")), "history", "left").select("user_id", ring)
+
+
+def _distinct_histories(watches: DataFrame, min_films: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct long baskets, each named as a ``history`` after the first of its ``copies``, and who owns them."""
+    users = materialize(long_baskets(watches, min_films))
+    histories = materialize(users.groupBy("films").agg(F.min("user_id").alias("history"), F.count("*").alias("copies")))
+    return histories, materialize(users.join(histories, "films").drop("films"))
 
 
 def _similar_histories(histories: DataFrame, min_jaccard: float) -> DataFrame:
@@ -59,7 +83,8 @@ def _similar_histories(histories: DataFrame, min_jaccard: float) -> DataFrame:
     plausible = met.where(differences <= _most_differences(F.least(a["size"], b["size"]), min_jaccard))
     candidates = plausible.select(F.col("first").alias("history_a"), F.col("second").alias("history_b")).distinct()
     for side in "ab":
-        candidates = candidates.join(histories.toDF(f"films_{side}", f"history_{side}"), f"history_{side}")
+        films = histories.select("history", "films").toDF(f"history_{side}", f"films_{side}")
+        candidates = candidates.join(films, f"history_{side}")
     shared = F.size(F.array_intersect("films_a", "films_b")).cast("long")
     similarity = jaccard(shared, F.size("films_a"), F.size("films_b"))
     compared = candidates.select("history_a", "history_b", shared.alias("shared_films"), similarity.alias("jaccard"))
@@ -77,27 +102,22 @@ def _signatures(histories: DataFrame, min_jaccard: float) -> DataFrame:
     def doublings(size: Column) -> Column:
         return F.ceil(F.log2(F.floor(_most_differences(size, min_jaccard) / (DIFFERENCES_PER_GROUP + 1)) + 1))
 
-    def xor_of(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total.bitwiseXOR(value))
-
-    def digest(part: Column) -> Column:
-        return xor_of(F.filter("members", lambda code: F.pmod(code, PARTS_PER_GROUP) == part))
-
-    size, groups, group = F.size("codes"), F.col("groups"), F.col("group")
-    bits = F.transform("codes", lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(code)))
-    choices = combinations(range(PARTS_PER_GROUP), PARTS_PER_GROUP - DIFFERENCES_PER_GROUP)
-    signatures = (
-        F.xxhash64(groups, group, F.lit(choice), *(F.col("digests")[part] for part in parts))
-        for choice, parts in enumerate(choices)
-    )
+    size, groups, code = F.size("codes"), F.col("groups"), F.col("code")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    parity = F.aggregate("codes", zero, lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(c))))
+    # The numbers below `groups` stand in as films that everyone has, so that an empty group has its signatures too.
+    padded = F.concat("codes", F.sequence(zero, groups - 1))
+    digests = [F.bit_xor(F.when(F.pmod(code, PARTS_PER_GROUP) == part, code)) for part in range(PARTS_PER_GROUP)]
+    choices = combinations(digests, PARTS_PER_GROUP - DIFFERENCES_PER_GROUP)
+    signatures = F.array(*(F.xxhash64(groups, "group", F.lit(number), *parts) for number, parts in enumerate(choices)))
     return (
         spread(histories, "history")
         .select("history", F.transform("films", lambda film: F.xxhash64(film)).alias("codes"))
-        .withColumn("outline", F.struct(size.alias("size"), xor_of(bits).alias("parity")))
+        .withColumn("outline", F.struct(size.alias("size"), parity.alias("parity")))
         .withColumn("doubled", F.explode(F.sequence(doublings(F.ceil(size * min_jaccard - _SLACK)), doublings(size))))
         .withColumn("groups", F.pow(F.lit(2), "doubled").cast("long"))
-        .withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
-        .withColumn("members", F.filter("codes", lambda code: F.pmod(code, groups) == group))
-        .withColumn("digests", F.array(*(digest(F.lit(part)) for part in range(PARTS_PER_GROUP))))
-        .select("history", "outline", F.explode(F.array(*signatures)).alias("signature"))
+        .select("history", "outline", groups, F.explode(padded).alias("code"))
+        .groupBy("history", "outline", groups, F.pmod(code, groups).alias("group"))
+        .agg(signatures.alias("signatures"))
+        .select("history", "outline", F.explode("signatures").alias("signature"))
     )

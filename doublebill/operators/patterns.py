@@ -24,6 +24,8 @@ from doublebill.scratch import materialize, measure, spread
 
 # A pattern whose projection is known to hold no more entries than this is grown to its end inside one task.
 TASK_ENTRIES = 4_000_000
+# Copies of one long basket are few entries but many patterns, so rests longer than this on average are split further.
+TASK_REST = 14
 
 _GROWN = pa.schema({"pattern": pa.list_(pa.int64()), "support": pa.int64()})
 
@@ -46,16 +48,19 @@ def frequent_patterns(
         return pa.Table.from_pylist(list(islice(_grow(rows, max(min_support, 1), min_size, k), k)), _GROWN)
 
     projection, found = _whole_baskets(watches, order), []
-    fits_a_task = F.col("entries") <= TASK_ENTRIES
+    fits = F.sum(F.size("rest")) <= TASK_ENTRIES
+    if k is None:
+        fits &= F.sum(F.size("rest") * F.col("weight")) <= TASK_REST * F.sum("weight")
+    fits_a_task = F.col("fits_a_task")
     for size in count(1):
         extended = _extend(materialize(_collapse(projection)))
-        totals = F.sum("weight").alias("support"), F.sum(F.size("rest")).alias("entries")
+        totals = F.sum("weight").alias("support"), fits.alias("fits_a_task")
         frequent = extended.groupBy("pattern").agg(*totals).where(F.col("support") >= min_support)
         level = measure(first_n(frequent, best_first(), k if size >= min_size else None))
         open_rows = extended.where(F.size("rest") > 0)
         small = spread(open_rows.join(level.lookup.where(fits_a_task), "pattern", "left_semi"), "pattern")
         grown = _collapse(small).groupBy("pattern").applyInArrow(finish, "pattern array<long>, support long")
-        found += [level.table.drop("entries"), grown]
+        found += [level.table.drop("fits_a_task"), grown]
         if level.table.where(~fits_a_task).isEmpty():
             break
         projection = open_rows.join(level.lookup.where(~fits_a_task), "pattern", "left_semi")

@@ -56,8 +56,7 @@ def rules_without_copies(
     A ring is all the accounts that a chain of near copies connects. The one with the smallest id speaks for it.
     """
     watches = all_watches(spark, data_dir)
-    rings = ops.connected_components(ops.near_copies(watches, min_films, min_jaccard).select("user_a", "user_b"))
-    clones = lookup(rings.where(F.col("node") != F.col("component")).select(F.col("node").alias("user_id")))
+    clones = lookup(ops.copy_rings(watches, min_films, min_jaccard).where(F.col("user_id") != F.col("ring")))
     return ops.mine_pairs(watches.join(clones, "user_id", "left_anti"), min_support).rules(min_confidence)
 
 

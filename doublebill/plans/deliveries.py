@@ -54,7 +54,7 @@ def update_pair_counts(spark: SparkSession, data_dir: str, output: str | None =
     _apply_deliveries(store, data_dir, update)
     moved = store.movements(PAIR_COUNTS, since="start").withColumnRenamed("pair_support", "movement")
     before = F.coalesce("pair_support", F.lit(0))
-    return moved.join(store.read(PAIR_COUNTS, as_of="start"), ops.PAIR, "left").select(
+    return moved.join(store.read(PAIR_COUNTS, as_of="start").hint("merge"), ops.PAIR, "left").select(
         *ops.PAIR, before.alias("support_before"), (before + F.col("movement")).alias("support_after")
     )
 

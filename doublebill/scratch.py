@@ -110,7 +110,8 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 def full_width(spark: SparkSession) -> int:
     """A number of partitions that uses every core, and no fewer than the session has been told to shuffle into."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    settings = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, "1")) for name in settings))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from os import PathLike
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class Table(NamedTuple):
 class Store:
     """The tables in one output folder. Without a folder they last only as long as the application."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | PathLike | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "store")
         self._open_commit: str | None = None

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill import plans
@@ -31,6 +32,13 @@ def test_itemsets_match_brute_force(spark):
     assert_rows(ops.frequent_itemsets(watches_of(spark, BASKETS), 6), expected)
 
 
+def test_subsets_of_a_much_copied_basket_are_shared_out_among_tasks(spark):
+    sets = ops.frequent_itemsets(watches_of(spark, dict.fromkeys(range(5), range(18))), 5)
+    loads = [row["count"] for row in sets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2**18 - 1
+    assert max(loads) < sum(loads) / 4
+
+
 @pytest.mark.usefixtures("any_task_size")
 def test_sequences_match_brute_force_when_times_are_shared(spark):
     draw = random.Random(6)
