@@ -28,7 +28,7 @@ def segment_users(watches: DataFrame, films: DataFrame, num_segments: int, seed:
     """Cluster the users who watched any of ``films`` into segments; one per vector if there are too few."""
     slots = measure(ops.index_items(films.select("movie_id")))
     vectors = ops.sparse_vectors(watches, slots.table).withColumn("value", 1 / F.sqrt(F.size("positions")))
-    assigned = _fill_empty_segments(_assign(materialize(vectors), num_segments, seed), num_segments)
+    assigned = _fill_empty_segments(materialize(_assign(materialize(vectors), num_segments, seed)), num_segments)
 
     # MLlib's centres lag one step behind its assignment, so the means of the final members are taken afresh.
     cells = assigned.select("user_id", "segment", "value", F.explode("positions").alias("movie_idx"))
@@ -54,7 +54,7 @@ def _assign(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     distinct = materialize(vectors.groupBy("width", "positions", "value").count().withColumn("features", features))
     model = KMeans(k=k, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(distinct)
     nearest = model.transform(vectors.withColumn("features", features))
-    return materialize(nearest.select(*vectors.columns, F.col("prediction").cast("long").alias("segment")))
+    return nearest.select(*vectors.columns, F.col("prediction").cast("long").alias("segment"))
 
 
 def _fill_empty_segments(assigned: DataFrame, k: int) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import wraps
 from numbers import Integral
 from typing import Any, NamedTuple, ParamSpec, TypeVar
 
+# The default run: viewers that make a film frequent, confidence that makes a rule, and the cohort's films and users.
 MIN_SUPPORT = 100
 MIN_CONFIDENCE = 0.7
 NUM_MOVIES = 100

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doublebill.scratch import full_width
 from doublebill.sources.store import Store
 
 # State that never expires does not fit the heap. These apply unless the session makes its own choice.
@@ -22,14 +23,16 @@ def start_query(writer: DataStreamWriter, store: Store, interval: str | None) ->
     """Start a stream with its checkpoint in the store's folder.
 
     It runs a batch every ``interval``, such as ``"1 minute"``. Without one it works off what has arrived and ends.
+    A stream copies the session's settings when it starts, so those made for it here are taken back right away.
     """
     writer = writer.option("checkpointLocation", f"{store.folder}/_stream")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     conf = store.spark.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": full_width(store.spark)}
+    unset = [key for key in defaults if conf.get(key, None) is None]
     try:
         for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
+            conf.set(key, defaults[key])
         return writer.start()
     finally:
         for key in unset:

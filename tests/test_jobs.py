@@ -1,6 +1,7 @@
 """Every job that reads a data folder, against the SQL beside it where there is one."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.support import assert_matches_sql, data_folder
 JOBS = {name: getattr(plans, name) for name in plans.__all__}
 JOBS = {name: job for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters}
 SQL = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
-STATED = [name for name in JOBS if SQL[name]]
+CASES = [(name, tables) for name in JOBS for tables in ("sample", "odd", "empty") if SQL[name] or tables == "empty"]
 
 BAD_SETTINGS = [
     ("min_support", -1),
@@ -26,28 +27,33 @@ BAD_SETTINGS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_sample_tables(spark, name):
-    data_dir = data_folder("sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+def run_and_compare(spark, name, data_dir, tables):
+    result = JOBS[name](spark, data_dir)
+    if SQL[name]:
+        assert_matches_sql(result, SQL[name], data_dir, may_be_empty=tables != "odd")
+    else:
+        assert result.collect() == []
+    return result
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows(spark, odd_dir, capsys, name):
-    result = JOBS[name](spark, odd_dir)
-    assert_matches_sql(result, SQL[name], odd_dir, may_be_empty=False)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir, empty_dir):
+    """The selected cases, run a few at a time because tables this small leave most cores idle."""
+    folders = {"sample": data_folder("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run_and_compare, spark, data_dir=folders[case["tables"]], **case)
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if SQL[name]:
-        assert_matches_sql(result, SQL[name], empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_result_is_right_without_cross_joins_or_row_wise_python(runs, capsys, name, tables):
+    runs[name, tables].result().explain()
+    plan = capsys.readouterr().out
+    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", plans.__all__)
