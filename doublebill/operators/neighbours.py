@@ -17,27 +17,27 @@ from doublebill.scratch import lookup, materialize, measure, spread
 from doublebill.settings import checked
 
 BLOCK_USERS = 256
-# Shuffles for a single block of users. Each doubling of the users adds one.
-BASE_SHUFFLES = 5
+# Trees for a single block of users. Each doubling of the users adds one.
+BASE_TREES = 5
 
 # This many bins estimate a similarity with a standard error of at most 0.022.
 BINS = 512
 
 
 @checked
-def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, shuffles: int | None = None) -> DataFrame:
+def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, extra_trees: int = 0) -> DataFrame:
     """For each user with ``min_films`` or more, the most similar ``neighbour_id`` found and their true ``jaccard``.
 
-    Shuffle the films, write each history in that order and sort the histories like words: similar ones end up close
-    together (an LSH forest; Bawa et al., 2005). Each block of neighbouring users is compared exactly, and this is
-    repeated for several shuffles, by default more of them for more users. The work is even and linear in the users,
-    however many of them share the same hits.
+    Put the films in a random order, write each history in that order and sort the histories like words: similar ones
+    end up close together, and each block of neighbouring users is compared exactly. That is one tree of an LSH forest
+    (Bawa et al., 2005); ``extra_trees`` buy more recall. A tree's work is even and linear in the users, however many of
+    them share the same hits.
     """
     users = materialize(long_baskets(watches, min_films))
-    shuffles = shuffles or BASE_SHUFFLES + (users.count() // BLOCK_USERS).bit_length()
-    codes = F.sort_array(F.transform("films", lambda film: F.xxhash64("shuffle", film)))
-    words = spread(users, "user_id").withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
-    order = ["shuffle", "codes", "user_id"]
+    trees = BASE_TREES + (users.count() // BLOCK_USERS).bit_length() + extra_trees
+    codes = F.sort_array(F.transform("films", lambda film: F.xxhash64("tree", film)))
+    words = spread(users, "user_id").withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+    order = ["tree", "codes", "user_id"]
     words = words.withColumn("codes", codes).select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
     matches = words.mapInArrow(_match_blocks, "user_id long, neighbour_id long, jaccard double")
     best = F.min_by("neighbour_id", F.struct(-F.col("jaccard"), "neighbour_id"))

@@ -104,17 +104,18 @@ def _grow(rows: pa.Table, min_support: int, min_size: int, k: int | None) -> Ite
     push, pop = (heapq.heappush, heapq.heappop) if k else (list.append, list.pop)
 
     def offer_extensions(pattern: list[int], positions: np.ndarray) -> None:
-        support = np.bincount(film_at[positions], weight[positions]).astype(np.int64)
+        present = film_at[positions]
+        support = np.bincount(present, weight[positions]).astype(np.int64)
         frequent = np.flatnonzero(support >= min_support)
         size = len(pattern) + 1
         for film in frequent[np.argsort(-support[frequent], kind="stable")][: k if size >= min_size else None]:
-            push(waiting, (-support[film], max(size, min_size), [*pattern, films[film]], film, positions))
+            push(waiting, (-support[film], max(size, min_size), [*pattern, films[film]], film, positions, present))
 
     offer_extensions(rows["pattern"][0].as_py(), np.arange(len(entries)))
     while waiting:
-        minus_support, _, pattern, film, positions = pop(waiting)
+        minus_support, _, pattern, film, positions, present = pop(waiting)
         if len(pattern) >= min_size:
             yield {"pattern": pattern, "support": -minus_support}
-        hits = positions[film_at[positions] == film]
+        hits = positions[present == film]
         counts = later[hits]
         offer_extensions(pattern, np.arange(counts.sum()) + np.repeat(row_end[hits] - np.cumsum(counts), counts))

@@ -67,11 +67,11 @@ def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     """
     group = list(group)
     lowest, highest = rows.agg(F.min(value), F.max(value)).first()
-    spread = 0 if lowest is None else highest - lowest
+    span = 0 if lowest is None else highest - lowest
     everything = Window.partitionBy(*group)
     candidates, carried = rows, []
     wanted = F.shiftright(F.sum("count").over(everything) - 1, 1)
-    for shift in reversed(range(0, max(spread.bit_length(), 1), MEDIAN_BITS)):
+    for shift in reversed(range(0, max(span.bit_length(), 1), MEDIAN_BITS)):
         cell = F.shiftright(F.col(value).cast("long"), shift)
         histogram = candidates.groupBy(*group, *carried, cell.alias("median")).count()
         below = F.sum("count").over(everything.orderBy("median")) - F.col("count")

@@ -91,7 +91,8 @@ def approx_similar_films(
 
 @checked
 def approx_nearest_viewer(
-    spark: SparkSession, data_dir: str, min_films: int = 10, min_jaccard: float = 0.5, shuffles: int | None = None
+    spark: SparkSession, data_dir: str, min_films: int = 10, min_jaccard: float = 0.5, extra_trees: int = 0
 ) -> DataFrame:
     """Find for each active user another user with a very similar history, without comparing all users."""
-    return ops.nearest_users(ops.identified(read_table(spark, data_dir, "ratings")), min_films, min_jaccard, shuffles)
+    ratings = ops.identified(read_table(spark, data_dir, "ratings"))
+    return ops.nearest_users(ratings, min_films, min_jaccard, extra_trees)

@@ -46,7 +46,7 @@ FILE_FORMAT = Domain("csv or json", lambda value: value in ("csv", "json"))
 
 # A parameter name means the same wherever it is used.
 DOMAINS = {
-    **dict.fromkeys(["min_support", "min_films", "min_viewers", "min_raters", "gap_seconds"], COUNT),
+    **dict.fromkeys(["min_support", "min_films", "min_viewers", "min_raters", "gap_seconds", "extra_trees"], COUNT),
     **dict.fromkeys(["num_users", "num_movies", "n"], CAP),
     **dict.fromkeys(["k", "min_size", "folds", "seconds", "weeks", "months", "reach", "files_per_batch"], POSITIVE),
     **dict.fromkeys(["min_confidence", "min_share", "max_ratio", "share"], SHARE),

@@ -3,18 +3,22 @@
 import csv
 import gzip
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill import plans
+from doublebill.functions.csv_fields import split_line, unquote
 from doublebill.plans.from_files import REJECTED_COUNTS
 from doublebill.sources.csv_files import read_lines
 from doublebill.sources.csv_import import MOVIES, read_imported
 from doublebill.sources.export import export_results, read_export
 from doublebill.sources.results import TITLED_PAIRS, TITLED_RULES
 from doublebill.sources.store import Store
+from doublebill.sources.tables import small_table
 from tests.support import assert_rows, stop
 
 AWKWARD_TITLES = ['a, "b"', '"', '""', " pad ", "\\", 'x\\"', "1\n2", "3\r\n4", "5\r", "\t", "#", "null", "é映🎬", None]
@@ -56,6 +60,20 @@ def test_each_catalogue_line_is_judged_on_its_own(spark, tmp_path):
     assert quarantined.first().file_name.endswith("/movies.csv")
 
 
+def test_every_short_line_is_split_as_the_csv_module_would_and_only_if_well_quoted(spark):
+    def strict_fields(line):
+        fields = next(csv.reader([line])) or [""]
+        quoted = ['"' + field.replace('"', '""') + '"' for field in fields]
+        bare = [None if set(field) & set('",') else field for field in fields]
+        spellings = {",".join(forms) for forms in product(*zip(quoted, bare)) if None not in forms}
+        return fields if line in spellings else None
+
+    texts = ["".join(letters) for length in range(7) for letters in product('a", \\', repeat=length)]
+    lines = small_table(spark, ((text,) for text in texts), "line string")
+    found = lines.select("line", F.transform(split_line(F.col("line")), unquote))
+    assert_rows(found, ((text, strict_fields(text)) for text in texts))
+
+
 def test_ratings_files_name_their_own_columns(spark, tmp_path):
     (tmp_path / "r1.csv").write_text("userId,movieId\n1,2\n")
     (tmp_path / "r2.csv").write_text("timestamp,rating,movieId,note,userId\n9,-0.5,2,x,1\n-9,.5,3,,1\n")

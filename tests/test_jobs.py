@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from doublebill import plans
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, write_tables
 
 JOBS = {name: getattr(plans, name) for name in plans.__all__}
 JOBS = {name: job for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters}
@@ -56,6 +56,20 @@ def test_result_is_right_without_cross_joins_or_row_wise_python(runs, capsys, na
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
+def test_mining_reads_two_columns_of_the_log_and_filters_them_in_the_scan(spark, odd_dir, capsys):
+    plans.distinct_watches(spark, odd_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id)]" in plan
+
+
+def test_repeating_and_reordering_the_log_changes_no_rule(spark, odd_tables, odd_dir, tmp_path):
+    log = odd_tables["ratings"]
+    repeats = [(10**9 + line, *rating) for line, *rating in log[::2]]
+    data_dir = write_tables(tmp_path, movies=odd_tables["movies"][::-1], ratings=repeats + log[::-1])
+    assert_matches_sql(plans.mine_rules(spark, data_dir), SQL["mine_rules"], odd_dir)
+
+
 @pytest.mark.parametrize("name", plans.__all__)
 def test_refuses_bad_settings_before_reading(spark, name):
     job = getattr(plans, name)
