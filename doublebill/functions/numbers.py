@@ -1,4 +1,4 @@
-"""Exact division and repeatable chance."""
+"""Exact integer arithmetic and repeatable chance."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def quotient(amount: Column, divisor: Column | int) -> Column:
     return F.call_function("div", amount, F.lit(divisor))
 
 
+def choose_two(items: Column) -> Column:
+    """The number of pairs among so many items."""
+    return quotient(items * (items - 1), 2)
+
+
 def stable_draw(key: Column | str, seed: int) -> Column:
     """A uniform number from 0 up to 1 that depends on the key and the seed alone, so retries and reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)

@@ -78,7 +78,7 @@ from doublebill.operators.rules import (
     prune_baskets,
     rule_confidence,
 )
-from doublebill.operators.segments import cohort_sweep, nested_cohort_rules, segment_counts
+from doublebill.operators.segments import cohort_sweep, load_nested_cohorts, nested_cohort_rules, segment_counts
 from doublebill.operators.sketches import (
     audience_sketches,
     draws_needed,
@@ -170,6 +170,7 @@ __all__ = [
     "join_sittings",
     "labelled_union",
     "last_ratings",
+    "load_nested_cohorts",
     "load_watches",
     "long_baskets",
     "lower_median",

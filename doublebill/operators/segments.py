@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.catalogue import name_rules, with_film_values
-from doublebill.operators.cohort import ARRIVAL_ORDER, first_n_items, opening_arrivals, restrict_to_items
+from doublebill.operators.cohort import ARRIVAL_ORDER, Cohort, first_n_items, opening_arrivals, restrict_to_items
 from doublebill.operators.pairs import PAIR, basket_pairs
 from doublebill.operators.ranking import with_position
 from doublebill.operators.rules import RULE, both_directions, confident_rules
@@ -29,6 +29,18 @@ def segment_counts(watches: DataFrame, by: str, segments: Mapping[str | int, Col
     return with_film_values(directed, films.lookup, "viewers", viewers="antecedent", consequent_viewers="consequent")
 
 
+@checked
+def load_nested_cohorts(
+    movies: DataFrame, ratings: DataFrame, sizes: Sequence[int], num_movies: int | None = NUM_MOVIES
+) -> Cohort:
+    """The largest of the cohorts. Each watch has its user's 0-based ``position``, which marks out the smaller ones."""
+    titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
+    selected = restrict_to_items(identified(ratings), titles.lookup)
+    queue = with_position(opening_arrivals(selected, max(sizes)).table, ARRIVAL_ORDER, "position")
+    users = lookup(queue.where(F.col("position") < max(sizes)).select("user_id", "position"))
+    return Cohort(materialize(selected.select(*WATCH).join(users, "user_id").distinct()), titles)
+
+
 @checked
 def nested_cohort_rules(
     watches: DataFrame, sizes: Sequence[int], min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
@@ -56,9 +68,5 @@ def cohort_sweep(
     num_movies: int | None = NUM_MOVIES,
 ) -> DataFrame:
     """The titled rules of the leading films for each cohort size, at the cost of mining the largest cohort once."""
-    titles = lookup(first_n_items(movies, num_movies).select("movie_id", "title"))
-    selected = restrict_to_items(identified(ratings), titles)
-    queue = with_position(opening_arrivals(selected, max(sizes)).table, ARRIVAL_ORDER, "position")
-    users = lookup(queue.where(F.col("position") < max(sizes)).select("user_id", "position"))
-    watches = selected.select(*WATCH).join(users, "user_id").distinct()
-    return name_rules(nested_cohort_rules(materialize(watches), sizes, min_support, min_confidence), titles)
+    watches, titles = load_nested_cohorts(movies, ratings, sizes, num_movies)
+    return name_rules(nested_cohort_rules(watches, sizes, min_support, min_confidence), titles.lookup)

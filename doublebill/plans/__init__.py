@@ -34,6 +34,7 @@ from doublebill.plans.loading import (
 from doublebill.plans.mining import (
     basket_size_profile,
     cohort_sweep,
+    cohort_workload,
     confident_rules,
     export_results,
     genre_rules,
@@ -100,6 +101,7 @@ __all__ = [
     "closed_itemsets",
     "cohort_rule_stability",
     "cohort_sweep",
+    "cohort_workload",
     "confident_rules",
     "dense_core",
     "distinct_watches",

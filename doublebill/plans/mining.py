@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
+from doublebill.functions.numbers import choose_two
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_frequent_pairs, all_rules, all_watches, movies_and_ratings
-from doublebill.scratch import lookup, materialize
+from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, NUM_USERS, checked
 from doublebill.sources import export
 from doublebill.sources.results import TITLED_PAIRS, TITLED_RULES
 from doublebill.sources.store import Store, Table
-from doublebill.sources.tables import read_table
+from doublebill.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -57,12 +58,11 @@ def basket_size_profile(spark: SparkSession, data_dir: str, min_support: int = M
     watches = all_watches(spark, data_dir)
     frequent = lookup(ops.frequent_items(ops.item_support(watches), min_support))
     sizes = watches.join(frequent, "movie_id", "left").groupBy("user_id").agg(F.count("support").alias("basket_size"))
-    pairs_each = F.shiftright(F.col("basket_size") * (F.col("basket_size") - 1), 1)
     profile = sizes.groupBy("basket_size").agg(F.count("*").alias("users"))
     # One row per size that occurs: n watches make fewer than sqrt(2n) + 2 of them, so one task can add them up.
     tail = Window.orderBy(F.desc("basket_size"))
     whole = tail.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return profile.withColumn("pair_occurrences", F.col("users") * pairs_each).withColumn(
+    return profile.withColumn("pair_occurrences", F.col("users") * choose_two(F.col("basket_size"))).withColumn(
         "tail_share", F.try_divide(F.sum("pair_occurrences").over(tail), F.sum("pair_occurrences").over(whole))
     )
 
@@ -238,6 +238,47 @@ def _cohort_rules_sql(size: int) -> str:
 COHORT_SWEEP_SQL = f"WITH {sql.ARRIVALS} " + " UNION ALL ".join(map(_cohort_rules_sql, SWEEP_SIZES))
 
 
+@checked
+def cohort_workload(
+    spark: SparkSession,
+    data_dir: str,
+    sizes: Sequence[int] = SWEEP_SIZES,
+    min_support: int = MIN_SUPPORT,
+    num_movies: int | None = NUM_MOVIES,
+) -> DataFrame:
+    """Show how the mining work grows with the cohort, and from which size on the cap selects nobody more.
+
+    For each size it counts the users really selected, their watches, the frequent films and the pairs to be generated.
+    """
+    watches, _ = ops.load_nested_cohorts(*movies_and_ratings(spark, data_dir), sizes, num_movies)
+    caps, size = sorted(set(sizes)), ["num_users"]
+    members = watches.withColumn("num_users", F.explode(F.lit(caps))).where(F.col("position") < F.col("num_users"))
+    frequent = measure(ops.frequent_items(ops.item_support(members, size), min_support))
+    work = (
+        members.join(frequent.lookup, [*size, "movie_id"], "left")
+        .groupBy(*size, "user_id")
+        .agg(F.count("*").alias("films"), choose_two(F.count("support")).alias("pairs"))
+        .groupBy(*size)
+        .agg(F.count("*").alias("users"), F.sum("films").alias("watches"), F.sum("pairs").alias("pair_occurrences"))
+    )
+    films = frequent.table.groupBy(*size).agg(F.count("*").alias("frequent_films"))
+    return small_table(spark, zip(caps), "num_users long").join(work, size, "left").join(films, size, "left").fillna(0)
+
+
+COHORT_WORKLOAD_SQL = f"""
+WITH {sql.ARRIVALS}, caps AS (SELECT unnest({list(SWEEP_SIZES)})::BIGINT AS num_users),
+members AS (
+  SELECT *, count(*) OVER (PARTITION BY cap, movie_id) >= 100 AS frequent
+  FROM (SELECT DISTINCT num_users AS cap, user_id, movie_id FROM selected JOIN arrivals USING (user_id), caps
+        WHERE place <= num_users))
+SELECT num_users, (SELECT count(DISTINCT user_id) FROM members WHERE cap = num_users) AS users,
+  (SELECT count(*) FROM members WHERE cap = num_users) AS watches,
+  (SELECT count(*) FROM members a JOIN members b USING (cap, user_id, frequent)
+   WHERE cap = num_users AND frequent AND a.movie_id < b.movie_id) AS pair_occurrences,
+  (SELECT count(DISTINCT movie_id) FROM members WHERE cap = num_users AND frequent) AS frequent_films
+FROM caps"""
+
+
 @checked
 def export_results(
     spark: SparkSession,
