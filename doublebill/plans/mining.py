@@ -95,7 +95,10 @@ def mine_pairs(
     num_users: int | None = None,
     num_movies: int | None = None,
 ) -> DataFrame:
-    """Report how many users watched each two frequent catalogue films, with titles and a sentence."""
+    """Report how many users watched each two frequent catalogue films, with titles and a sentence.
+
+    ``preview_pairs`` shows ten rows of it.
+    """
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_users, num_movies)
     return ops.describe_pairs(ops.name_pairs(ops.mine_pairs(watches, min_support).pairs, titles.lookup))
 
@@ -161,7 +164,10 @@ def mine_rules(
     num_users: int | None = None,
     num_movies: int | None = None,
 ) -> DataFrame:
-    """Report the titled rules over the whole catalogue and all users, each with a sentence."""
+    """Report the titled rules over the whole catalogue and all users, each with a sentence.
+
+    ``preview_rules`` shows ten rows of it.
+    """
     return ops.describe_rules(mine_cohort_rules(spark, data_dir, num_users, num_movies, min_support, min_confidence))
 
 
