@@ -7,6 +7,7 @@ from doublebill.functions.numbers import quotient
 
 DAY = 86_400
 WEEK = 7 * DAY
+LAST_TIME = 2**63 - 1
 
 # The Gregorian calendar repeats every 400 years, which are this many days.
 _CYCLE_YEARS = 400

@@ -1,14 +1,12 @@
-"""Stored film and pair counts, and the rules published from them."""
+"""Stored film and pair counts, and the rules that follow from them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.scratch import measure
-from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, RULES
-from doublebill.sources.store import Store, Table, sum_up
-
-RULE_EDITS = Table("rule_edits", f"{RULES.schema}, copies long")
+from doublebill.scratch import Measured, measure
+from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS
+from doublebill.sources.store import Store
 
 
 def start_counts(store: Store, watches: DataFrame) -> None:
@@ -19,24 +17,24 @@ def start_counts(store: Store, watches: DataFrame) -> None:
 
 def update_counts(store: Store, shifts: DataFrame) -> None:
     """Move the stored counts by what the touched users gained and lost. Nobody else is counted again."""
-    store.tally(FILM_COUNTS, ops.support_changes(shifts))
-    store.tally(PAIR_COUNTS, ops.pair_count_changes(shifts))
+    store.accumulate(FILM_COUNTS, ops.support_changes(shifts))
+    store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts))
 
 
 def rules_from_counts(supports: DataFrame, pairs: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
     """The rules that follow from the counts of all films and pairs."""
     films = measure(ops.frequent_items(supports, min_support))
-    rules = ops.FrequentPairs(films, pairs).rules(min_confidence)
-    frequent = films.lookup.select(F.col("movie_id").alias("consequent"))
-    return rules.join(frequent, "consequent", "left_semi").select(RULES.columns)
+    return ops.FrequentPairs(films, _among(pairs, films)).rules(min_confidence)
 
 
-def published_rules(store: Store, as_of: str | None = None) -> DataFrame:
-    """The rules that :func:`publish_rules` has left in the store, now or as of a commit."""
-    return store.totals(RULE_EDITS, as_of).drop("copies")
+def current_rules(store: Store, min_support: int, min_confidence: float) -> DataFrame:
+    """The rules that follow from the stored counts. Only the changes to pairs of frequent films are added up."""
+    films = measure(ops.frequent_items(store.read(FILM_COUNTS), min_support))
+    pairs = store.read(PAIR_COUNTS, only=lambda changes: _among(changes, films))
+    return ops.FrequentPairs(films, pairs).rules(min_confidence)
 
 
-def publish_rules(store: Store, rules: DataFrame) -> None:
-    """Insert, update and delete stored rules so that they equal ``rules``. Unchanged ones are not written again."""
-    wanted, stored = rules.withColumn("copies", F.lit(1)), published_rules(store).withColumn("copies", F.lit(-1))
-    store.tally(RULE_EDITS, sum_up(wanted.unionByName(stored)))
+def _among(pairs: DataFrame, films: Measured) -> DataFrame:
+    for side in ops.PAIR:
+        pairs = pairs.join(films.lookup.select(F.col("movie_id").alias(side)), side, "left_semi")
+    return pairs

@@ -9,15 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doublebill import operators as ops
-from doublebill.scratch import lookup, materialize
+from doublebill.incremental.lookups import rows_matching
+from doublebill.scratch import materialize, measure
 from doublebill.sources.store import Store, Table
 from doublebill.sources.tables import SCHEMAS
 
-STARTING_WATCHES = Table("starting_watches", "user_id long, movie_id long, rating double, rated_at long")
+STARTING_WATCHES = Table(
+    "starting_watches", "user_id long, movie_id long, rating double, rated_at long", order=tuple(ops.WATCH)
+)
 DECISIONS = Table(
-    "decisions", "user_id long, movie_id long, changed_at long, change_id long, change_kind string, rating double"
+    "decisions",
+    "user_id long, movie_id long, changed_at long, change_id long, change_kind string, rating double",
+    fold=ops.deciding_changes,
+    order=tuple(ops.WATCH),
 )
-QUARANTINE = Table("quarantine", SCHEMAS["rating_changes"])
+QUARANTINE = Table("quarantine", SCHEMAS["rating_changes"], fold=lambda changes: changes.distinct())
 
 
 def start_watches(store: Store, ratings: DataFrame) -> DataFrame:
@@ -27,25 +33,24 @@ def start_watches(store: Store, ratings: DataFrame) -> DataFrame:
 
 def current_watches(store: Store) -> DataFrame:
     """The watches after all merged changes."""
-    return ops.apply_decisions(store.read(STARTING_WATCHES), ops.deciding_changes(store.read(DECISIONS)))
+    return ops.apply_decisions(store.read(STARTING_WATCHES), store.read(DECISIONS))
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Merge a delivery into the table and quarantine its invalid changes."""
     store.append(QUARANTINE, changes.where(~ops.is_valid_change()))
-    store.accumulate(DECISIONS, ops.deciding_changes(changes), ops.deciding_changes)
+    store.accumulate(DECISIONS, ops.deciding_changes(changes))
 
 
 def merge_and_compare(store: Store, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Merge a delivery and return the :func:`~doublebill.operators.watch_shifts` that it causes.
 
-    Only the watches that agree with some change in the ``scope`` columns are looked at, and only they are shuffled.
+    Only the watches that agree with some change in the ``scope`` columns are shuffled, and a delivery with few users
+    reads little more than theirs.
     """
-    touched = lookup(changes.where(ops.is_valid_change()).select(*scope).distinct())
-    starting, decided = (
-        store.read(table).join(touched, list(scope), "left_semi") for table in (STARTING_WATCHES, DECISIONS)
-    )
-    before = ops.apply_decisions(starting.select(*ops.WATCH), ops.deciding_changes(decided))
+    touched = rows_matching(measure(changes.where(ops.is_valid_change()).select(*scope).distinct()), scope)
+    starting, decided = (store.read(table, only=touched) for table in (STARTING_WATCHES, DECISIONS))
+    before = ops.apply_decisions(starting.select(*ops.WATCH), decided)
     decisions = ops.deciding_changes(decided.unionByName(changes.select(DECISIONS.columns)))
     shifts = materialize(ops.watch_shifts(before, decisions))
     merge_changes(store, changes)

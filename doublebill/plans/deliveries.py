@@ -1,6 +1,7 @@
 """Jobs that bring stored results up to date with deliveries of changes.
 
-Each delivery is one commit in ``output``. A rerun skips the finished ones and goes on with the first that is not.
+Each delivery is one commit in ``output``. A rerun skips the finished ones and goes on with the first that is not. A
+delivery whose rows have changed since it was merged counts as unfinished, and merging a change twice does no harm.
 """
 
 from collections.abc import Callable
@@ -14,15 +15,17 @@ from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_watches
 from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
-from doublebill.sources.results import PAIR_COUNTS
+from doublebill.sources.results import PAIR_COUNTS, RULES
 from doublebill.sources.store import Store, sum_up
 from doublebill.sources.tables import read_table
 
 
 def _apply_deliveries(store: Store, data_dir: str, apply: Callable[[Store, DataFrame], None]) -> None:
     changes = read_table(store.spark, data_dir, "rating_changes")
-    for (number,) in sorted(changes.select("batch_no").distinct().collect()):
-        store.once(f"batch-{number}", apply, store, changes.where(F.col("batch_no") == number))
+    deliveries = changes.groupBy("batch_no").agg(F.count("*"), F.sum(F.hash(*changes.columns)))
+    for number, rows, checksum in sorted(deliveries.collect()):
+        label = f"batch-{number}-{rows}-{checksum % 2**32:08x}"
+        store.once(label, apply, store, changes.where(F.col("batch_no") == number))
 
 
 def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,6 +80,7 @@ def rule_changes(
     """Refresh the published rules after new deliveries and show which were added, dropped or kept.
 
     The pairs of the whole log are counted once. The later counts follow from the baskets of the changed users alone.
+    The table ``rules`` in ``output`` holds exactly the later rules afterwards, and is not rewritten if it already did.
     """
     watches = all_watches(spark, data_dir)
     decisions = materialize(ops.deciding_changes(read_table(spark, data_dir, "rating_changes")))
@@ -89,14 +93,15 @@ def rule_changes(
     later_pairs = sum_up(pairs.unionByName(ops.pair_count_changes(ops.restrict_to_items(shifts, films.lookup))))
 
     def publish(film_counts: DataFrame, pair_counts: DataFrame) -> None:
-        counts.publish_rules(store, counts.rules_from_counts(film_counts, pair_counts, min_support, min_confidence))
+        rules = counts.rules_from_counts(film_counts, pair_counts, min_support, min_confidence)
+        store.refresh(RULES, materialize(rules))
 
     store = Store(spark, output)
     store.once("start", publish, supports, pairs)
     with store.commit("refresh"):
         publish(later_supports, later_pairs)
     before, after = (
-        counts.published_rules(store, as_of).select(*ops.RULE, F.col("confidence").alias(name))
+        store.read(RULES, as_of).select(*ops.RULE, F.col("confidence").alias(name))
         for as_of, name in (("start", "confidence_before"), (None, "confidence_after"))
     )
     status = F.when(F.isnull("confidence_before"), "added").when(F.isnull("confidence_after"), "dropped")

@@ -92,7 +92,7 @@ def import_lines(lines: DataFrame, layout: Layout, store: Store, append: bool =
     routed = parse_lines(lines, layout).withColumns(
         {"raw_line": F.when(~good, F.col("raw_line")), "outcome": F.when(good, "accepted").otherwise("quarantined")}
     )
-    path = store.new_path(layout.table, append)
+    path = store.new_path(layout.table, "part" if append else "full")
     routed.write.partitionBy("outcome").parquet(path)
     return _read_outcomes(store, layout, [path])
 

@@ -1,11 +1,13 @@
-"""The output folder of a job: Parquet tables that change together or not at all.
+"""The output folder of a job that keeps state: Parquet tables that change together or not at all.
 
-    <folder>/<table>/<commit>.full/    the whole table as of a commit
-    <folder>/<table>/<commit>.part/    rows that a commit added
-    <folder>/_commits/<commit>         an empty marker, written last
+    <folder>/<table>/<commit>.full/      the whole table as of a commit
+    <folder>/<table>/<commit>.part/      rows that a commit added
+    <folder>/<table>/<commit>.after<n>/  all that followed the table's first n folders, merged
+    <folder>/_begun/<number>             an empty marker, written first
+    <folder>/_commits/<commit>           an empty marker, written last
 
 Readers go by the markers, so whatever a stopped job left behind is never seen and a rerun simply writes again. Files
-are never changed or removed. A folder has one writer at a time.
+are never changed or removed. A folder has one writer at a time, which lists it once and then remembers its own commits.
 """
 
 import re
@@ -23,13 +25,23 @@ from doublebill import files
 from doublebill.scratch import scratch_path, scratch_step
 
 MAX_UNFOLDED_PARTS = 8
+# A merge leaves a folder alone if it is this many times larger than all newer ones together.
+MERGE_RATIO = 2
+# Sorted tables have pages of this many rows, which is what a filtered read can skip or must take.
+PAGE_ROWS = 1024
 
 
 class Table(NamedTuple):
-    """The name and declared columns of a stored table."""
+    """The name and declared columns of a stored table.
+
+    If it is kept up by writing changes, ``fold`` turns any stretch of them into their net effect. If it is looked up by
+    key, ``order`` names the columns that it is sorted by, so that filters on the first of them skip most of it.
+    """
 
     name: str
     schema: str
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -43,6 +55,9 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "store")
         self._open_commit: str | None = None
+        self._commits: list[str] | None = None
+        self._labels: set[str] = set()
+        self._entries: dict[str, list[str]] = {}
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
@@ -55,39 +70,42 @@ class Store:
             raise ValueError(f"a commit label is made of letters, digits and hyphens, got {label!r}")
         if self._open_commit:
             raise RuntimeError("commits cannot be nested")
-        self._open_commit = f"{len(self._finished()):09d}_{label}_{uuid.uuid4().hex[:12]}"
+        number = len(self._finished())
+        if not self._has_begun(number):
+            files.touch(self.spark, f"{self.folder}/_begun/{number}")
+        self._open_commit = f"{number:09d}_{label}_{uuid.uuid4().hex[:12]}"
         try:
             yield
             files.touch(self.spark, f"{self.folder}/_commits/{self._open_commit}")
+            self._commits.append(self._open_commit)
+            self._labels.add(label)
         finally:
             self._open_commit = None
 
     def once(self, label: str, work: Callable[..., object], *arguments: object) -> bool:
         """Run ``work`` inside a commit unless one with this label has finished, and say whether it ran."""
-        if label in self.labels():
+        if self._finished() and label in self._labels:
             return False
         with self.commit(label), scratch_step(self.spark):
             work(*arguments)
         return True
 
-    def new_path(self, name: str, append: bool = False) -> str:
-        """Where the open commit writes the table ``name``, for writers other than plain Parquet."""
+    def new_path(self, name: str, kind: str = "full") -> str:
+        """Where the open commit writes the ``full`` table ``name`` or a ``part`` of it, for writers of any format."""
         if not self._open_commit:
             raise RuntimeError("tables are written inside a commit")
-        return f"{self.folder}/{name}/{self._open_commit}.{'part' if append else 'full'}"
+        entry = f"{self._open_commit}.{kind}"
+        if name in self._entries:
+            self._entries[name] = _still_current([*self._entries[name], entry])
+        return f"{self.folder}/{name}/{entry}"
 
     def paths(self, name: str, as_of: str | None = None) -> list[str]:
         """The folders that make up a table now, or just after the first commit labelled ``as_of``."""
-        commits = [*self._finished(), self._open_commit]
-        visible = set(commits[: self.labels().index(as_of) + 1] if as_of else commits)
-        current = []
-        for entry in files.list_names(self.spark, f"{self.folder}/{name}"):
-            commit, _, kind = entry.partition(".")
-            if commit in visible:
-                if kind == "full":
-                    current.clear()
-                current.append(f"{self.folder}/{name}/{entry}")
-        return current
+        commits = self._finished()
+        if not as_of and name not in self._entries:
+            self._entries[name] = self._list(name, [*commits, self._open_commit])
+        entries = self._list(name, commits[: self.labels().index(as_of) + 1]) if as_of else self._entries[name]
+        return [f"{self.folder}/{name}/{entry}" for entry in entries]
 
     def superseded(self, name: str) -> list[str]:
         """The folders of a table that readers no longer use. A retention job may remove them between runs."""
@@ -95,51 +113,76 @@ class Store:
         present = (f"{self.folder}/{name}/{entry}" for entry in files.list_names(self.spark, f"{self.folder}/{name}"))
         return [path for path in present if path not in current]
 
-    def read(self, table: Table, as_of: str | None = None) -> DataFrame:
-        """The rows of a table; none if it was never written."""
-        return self._read(table, self.paths(table.name, as_of))
+    def read(
+        self, table: Table, as_of: str | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows of a table; none if it was never written. ``only`` picks keys before changes are folded."""
+        paths = self.paths(table.name, as_of)
+        rows = self._read(table, paths)
+        if only:
+            rows = only(rows).select(table.columns)
+        return table.fold(rows) if table.fold and paths and not paths[-1].endswith(".full") else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(table, rows, self.new_path(table.name))
+        return self._write(table, rows, "full")
+
+    def refresh(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, but write nothing if it holds just those. ``rows`` is read twice."""
+        if not (self.paths(table.name) and same_rows(self.read(table), rows)):
+            self.replace(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
-        return self._write(table, rows, self.new_path(table.name, append=True))
+        return self._write(table, rows, "part")
 
-    def accumulate(self, table: Table, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Add changes to a table whose current state is ``fold`` of its rows.
+    def accumulate(self, table: Table, changes: DataFrame) -> None:
+        """Add changes to a table that is read often.
 
-        Only the changes are written. Every few commits the table is folded, which keeps it cheap to read.
+        Once it has many folders, the newest are merged with the changes. Much larger ones are left alone, so the bulk
+        of the table is rewritten only after it has grown by a good share.
         """
-        if len(self.paths(table.name)) < MAX_UNFOLDED_PARTS:
+        paths = self.paths(table.name)
+        if len(paths) < MAX_UNFOLDED_PARTS:
             self.append(table, changes)
-        else:
-            self.replace(table, fold(self.read(table).unionByName(changes.select(table.columns))))
-
-    def tally(self, table: Table, changes: DataFrame) -> None:
-        """Add signed changes to a table whose last column is a count."""
-        self.accumulate(table, changes, sum_up)
-
-    def totals(self, table: Table, as_of: str | None = None) -> DataFrame:
-        """The current counts of a tallied table. Counts that have fallen to zero are gone."""
-        return sum_up(self.read(table, as_of))
+            return
+        sizes, kept = [files.total_bytes(self.spark, path) for path in paths], len(paths) - 1
+        while kept and sizes[kept - 1] <= MERGE_RATIO * sum(sizes[kept:]):
+            kept -= 1
+        merged = self._read(table, paths[kept:]).union(changes.select(table.columns))
+        self._write(table, table.fold(merged) if table.fold else merged, f"after{kept}" if kept else "full")
 
     def movements(self, table: Table, since: str) -> DataFrame:
-        """How far the counts of a tallied table have moved since a commit. Only the parts that differ are read."""
+        """How far the counts of a summed table have moved since a commit. Only the parts that differ are read."""
         then, now = set(self.paths(table.name, since)), set(self.paths(table.name))
         count = table.columns[-1]
         undone = self._read(table, then - now).withColumn(count, -F.col(count))
         return sum_up(self._read(table, now - then).union(undone))
 
-    def _read(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def _has_begun(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.folder}/_begun/{number}")
 
     def _finished(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.folder}/_commits")
+        """The finished commits. They are listed again only if one has begun that this object did not finish."""
+        if not self._open_commit and (self._commits is None or self._has_begun(len(self._commits))):
+            self._commits = files.list_names(self.spark, f"{self.folder}/_commits")
+            self._labels, self._entries = {commit.split("_")[1] for commit in self._commits}, {}
+        return self._commits
+
+    def _list(self, name: str, commits: Iterable[str | None]) -> list[str]:
+        visible, entries = set(commits), files.list_names(self.spark, f"{self.folder}/{name}")
+        return _still_current(entry for entry in entries if entry.partition(".")[0] in visible)
 
-    def _write(self, table: Table, rows: DataFrame, path: str) -> DataFrame:
-        rows.to(StructType.fromDDL(table.schema)).write.parquet(path)
+    def _read(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
+        rows, options = rows.to(StructType.fromDDL(table.schema)), {}
+        if table.order:
+            ranges = rows if kind == "part" else rows.repartitionByRange(*table.order)
+            rows, options = ranges.sortWithinPartitions(*table.order), {"parquet.page.row.count.limit": PAGE_ROWS}
+        path = self.new_path(table.name, kind)
+        rows.write.options(**options).parquet(path)
         return self._read(table, [path])
 
 
@@ -147,3 +190,19 @@ def sum_up(changes: DataFrame) -> DataFrame:
     """Add up the last column for each value of the others, and drop the sums of zero."""
     *keys, count = changes.columns
     return changes.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold each row equally often, going by the columns of the first."""
+    signed = one.withColumn("_copies", F.lit(1)).union(other.select(*one.columns, F.lit(-1)))
+    return sum_up(signed).isEmpty()
+
+
+def _still_current(entries: Iterable[str]) -> list[str]:
+    current = []
+    for entry in entries:
+        kind = entry.partition(".")[2]
+        if kind != "part":
+            del current[0 if kind == "full" else int(kind.removeprefix("after")) :]
+        current.append(entry)
+    return current

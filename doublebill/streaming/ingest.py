@@ -9,7 +9,8 @@ from doublebill.sources.csv_import import RATINGS, import_lines
 from doublebill.sources.store import Store, Table
 from doublebill.streaming.runner import for_each_batch
 
-LEDGER = Table("ledger", "file_name string, accepted long, rejected long, users long, last_line long")
+LEDGER = Table("ledger", "file_name string, accepted long, rejected long, users long")
+PROGRESS = Table("progress", "lines long")
 
 
 def track_files(text: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -20,15 +21,15 @@ def track_files(text: DataFrame, store: Store, interval: str | None = None) -> S
     """
 
     def ingest(batch: DataFrame) -> None:
-        lines_before = store.read(LEDGER).agg(F.max("last_line")).first()[0] or 0
+        lines_before = (store.read(PROGRESS).first() or [0])[0]
         lines = number_lines(batch).withColumn("line_no", F.col("line_no") + lines_before)
         judged = import_lines(lines, RATINGS, store, append=True).statuses()
         entries = judged.groupBy("file_name").agg(
             F.count_if(F.col("status") == "ok").alias("accepted"),
             F.count_if(F.col("status") != "ok").alias("rejected"),
             F.count_distinct("user_id").alias("users"),
-            F.max("line_no").alias("last_line"),
         )
-        store.append(LEDGER, entries)
+        store.accumulate(LEDGER, entries)
+        store.replace(PROGRESS, lines.agg((F.count("*") + lines_before).alias("lines")))
 
     return for_each_batch(text, store, ingest, interval)

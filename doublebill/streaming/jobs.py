@@ -6,18 +6,17 @@ current result; with one it runs until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from doublebill.functions.text import comma_list
 from doublebill.operators import SITTING_GAP
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.csv_files import split_text
-from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, TITLED_RULES
+from doublebill.sources.results import PAIR_COUNTS, TITLED_RULES
 from doublebill.sources.store import Store
 from doublebill.sources.tables import SCHEMAS, read_table
 from doublebill.streaming.ingest import LEDGER, track_files
-from doublebill.streaming.mining import track_pair_counts, track_rules, track_supports
+from doublebill.streaming.mining import SUPPORTS, track_pair_counts, track_rules, track_supports
 from doublebill.streaming.sittings import current_sittings, track_sittings
 from doublebill.streaming.suggestions import SUGGESTIONS, track_suggestions
 from doublebill.streaming.trending import TRENDING, track_trending
@@ -44,7 +43,7 @@ def stream_ingest_ratings(
     """Take in ratings CSV files as they arrive, append their good lines exactly once, and keep a ledger per file."""
     store = Store(spark, output)
     track_files(split_text(_reader(spark, files_per_batch), inbox), store, interval).awaitTermination()
-    return store.read(LEDGER).drop("last_line")
+    return store.read(LEDGER)
 
 
 @checked
@@ -70,8 +69,8 @@ def stream_item_support(
     """Keep each film's viewer count and frequent flag current as changes to the data folder's ratings arrive."""
     store = Store(spark, output)
     changes = _arrivals(spark, inbox, "rating_changes", files_per_batch)
-    track_supports(changes, read_table(spark, data_dir, "ratings"), store, interval).awaitTermination()
-    return store.totals(FILM_COUNTS).withColumn("frequent", F.col("support") >= min_support)
+    track_supports(changes, read_table(spark, data_dir, "ratings"), store, min_support, interval).awaitTermination()
+    return store.read(SUPPORTS)
 
 
 @checked
@@ -81,7 +80,7 @@ def stream_pair_counts(
     """Keep the shared-viewer count of every film pair current as ratings arrive."""
     store = Store(spark, output)
     track_pair_counts(_arrivals(spark, inbox, "ratings", files_per_batch), store, interval).awaitTermination()
-    return store.totals(PAIR_COUNTS)
+    return store.read(PAIR_COUNTS)
 
 
 @checked

@@ -1,26 +1,36 @@
 """Supports, pair counts and rules that stay current under a stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.incremental import counts, watch_table
 from doublebill.scratch import lookup, materialize
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
-from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, TITLED_RULES
-from doublebill.sources.store import Store
+from doublebill.sources.results import FILM_COUNTS, TITLED_RULES
+from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
 from doublebill.streaming.watches import grown_baskets
 
+SUPPORTS = Table("supports", f"{FILM_COUNTS.schema}, frequent boolean")
 
-def track_supports(changes: DataFrame, ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep the ``film_counts`` of a stored ratings log current under a stream of new and withdrawn ratings."""
+
+@checked
+def track_supports(
+    changes: DataFrame, ratings: DataFrame, store: Store, min_support: int = MIN_SUPPORT, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the ``supports`` of a stored ratings log, one row per watched film, current under a stream of changes."""
+
+    def publish(supports: DataFrame) -> None:
+        store.replace(SUPPORTS, supports.withColumn("frequent", F.col("support") >= min_support))
 
     def start() -> None:
-        store.replace(FILM_COUNTS, ops.item_support(watch_table.start_watches(store, ratings)))
+        publish(ops.item_support(watch_table.start_watches(store, ratings)))
 
     def update(batch: DataFrame) -> None:
-        store.tally(FILM_COUNTS, ops.support_changes(watch_table.merge_and_compare(store, batch, ops.WATCH)))
+        moves = ops.support_changes(watch_table.merge_and_compare(store, batch, ops.WATCH))
+        publish(sum_up(store.read(SUPPORTS).drop("frequent").unionByName(moves)))
 
     store.once("start", start)
     return for_each_batch(changes, store, update, interval)
@@ -52,8 +62,6 @@ def track_rules(
 
     def update(batch: DataFrame) -> None:
         counts.update_counts(store, materialize(batch))
-        supports, pairs = store.totals(FILM_COUNTS), store.totals(PAIR_COUNTS)
-        rules = counts.rules_from_counts(supports, pairs, min_support, min_confidence)
-        store.replace(TITLED_RULES, ops.name_rules(rules, titles))
+        store.replace(TITLED_RULES, ops.name_rules(counts.current_rules(store, min_support, min_confidence), titles))
 
     return for_each_batch(grown_baskets(ops.restrict_to_items(ratings, titles)), store, update, interval)

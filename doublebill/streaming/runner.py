@@ -1,8 +1,7 @@
 """Starting streams so that every row takes effect exactly once, also across a stop."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +15,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check guards chained stateful steps against a watermark dropping rows, and no stream here has a watermark.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -40,7 +41,7 @@ def start_query(writer: DataStreamWriter, store: Store, interval: str | None) ->
 
 
 def for_each_batch(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame], object], interval: str | None
+    stream: DataFrame, store: Store, apply: Callable[[DataFrame], object], interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Run ``apply`` on each batch inside one commit. A batch that Spark replays after a stop is not applied twice."""
 
@@ -49,18 +50,4 @@ def for_each_batch(
             # Stateful steps upstream record a batch only when it is read to its end.
             batch.write.format("noop").mode("append").save()
 
-    return start_query(stream.writeStream.outputMode("update").foreachBatch(apply_once), store, interval)
-
-
-def first_sightings(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Let each row, or each value of ``key``, through once in the life of the stream.
-
-    Unlike an aggregate, a streaming ``dropDuplicates`` shuffles every row. Copies are therefore thinned out within each
-    task first, so that one row sent over and over cannot swamp the task that holds its state.
-    """
-    return stream.mapInArrow(_drop_copies, stream.schema).dropDuplicates(list(key or stream.columns))
-
-
-def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    return start_query(stream.writeStream.outputMode(mode).foreachBatch(apply_once), store, interval)

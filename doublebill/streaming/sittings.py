@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
-from doublebill.scratch import lookup, materialize
+from doublebill.functions.times import LAST_TIME
+from doublebill.incremental.lookups import among_users
+from doublebill.scratch import materialize, measure
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
 
-SITTING_EDITS = Table("sitting_edits", "user_id long, started_at long, ended_at long, films array<long>, copies long")
+# A sitting is stored with 1 copy and withdrawn with -1, so the current ones are those that are left with 1.
+SITTINGS = Table(
+    "sittings",
+    "user_id long, started_at long, ended_at long, films array<long>, copies long",
+    fold=sum_up,
+    order=("user_id", "started_at"),
+)
 
 
 @checked
@@ -21,20 +29,29 @@ def track_sittings(
 
     A session window would have to close a sitting at some watermark, but a row of any age may still lengthen one or
     join two. So each batch withdraws the stored sittings within its reach, and stores them anew with its own rows.
+    The batch's times, and its users if they are few, are filters on the scan, which skips the pages that they rule out.
     """
 
     def update(batch: DataFrame) -> None:
-        reach = batch.groupBy("user_id").agg(F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest"))
+        extent = F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest")
+        reach = measure(batch.groupBy("user_id").agg(*extent))
+        earliest, latest = reach.table.agg(F.min("earliest"), F.max("latest")).first()
+        if earliest is None:
+            return
+        last_start = min(latest + gap_seconds, LAST_TIME)
+        in_scan = (F.col("ended_at") >= earliest - gap_seconds) & (F.col("started_at") <= last_start)
+        in_scan &= among_users(reach.table)
         nearby = F.greatest(F.col("earliest") - F.col("ended_at"), F.col("started_at") - F.col("latest")) <= gap_seconds
-        edits = store.read(SITTING_EDITS).join(lookup(reach), "user_id").where(nearby)
-        reopened = materialize(sum_up(edits.select(SITTING_EDITS.columns)))
+        reopened = materialize(
+            store.read(SITTINGS, only=lambda stored: stored.where(in_scan).join(reach.lookup, "user_id").where(nearby))
+        )
         spans = reopened.withColumn("movie_id", F.explode("films")).select(batch.columns).unionByName(batch)
         rebuilt = ops.sittings(spans, gap_seconds).withColumn("copies", F.lit(1))
-        store.tally(SITTING_EDITS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))
+        store.accumulate(SITTINGS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))
 
     return for_each_batch(ops.moments(ratings), store, update, interval)
 
 
 def current_sittings(store: Store) -> DataFrame:
     """One row per sitting, each user's latest included."""
-    return store.totals(SITTING_EDITS).drop("copies")
+    return store.read(SITTINGS).drop("copies")

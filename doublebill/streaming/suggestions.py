@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
+from doublebill.incremental.lookups import rows_matching
 from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import RULES
 from doublebill.sources.store import Store, Table
-from doublebill.streaming.runner import first_sightings, for_each_batch
+from doublebill.streaming.runner import for_each_batch
+from doublebill.streaming.state import thin_out
 
-SEEN = Table("seen", "user_id long, consequent long")
+SEEN = Table("seen", "user_id long, consequent long", order=("user_id", "consequent"))
 SUGGESTIONS = Table("suggestions", "change_id long, user_id long, antecedent long, consequent long, confidence double")
 
 
@@ -37,12 +39,12 @@ def track_suggestions(
 
     def answer(batch: DataFrame) -> None:
         offers = measure(batch)
-        seen = store.read(SEEN).join(offers.lookup, SEEN.columns, "left_semi")
+        seen = store.read(SEEN, only=rows_matching(offers, SEEN.columns))
         store.append(SUGGESTIONS, offers.table.join(offers.as_lookup(seen), SEEN.columns, "left_anti"))
 
     store.once("start", start)
     rules = lookup(store.read(RULES).drop("pair_support"))
     puts = ops.identified(changes).where(F.col("change_kind") == "put")
     puts = puts.select("change_id", "user_id", F.col("movie_id").alias("antecedent"))
-    answerable = first_sightings(puts.join(rules, "antecedent", "left_semi"), ["change_id"])
+    answerable = thin_out(puts.join(rules, "antecedent", "left_semi")).dropDuplicates(["change_id"])
     return for_each_batch(answerable.join(rules, "antecedent"), store, answer, interval)

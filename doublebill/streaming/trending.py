@@ -9,7 +9,8 @@ from doublebill.functions.numbers import quotient
 from doublebill.functions.times import WEEK
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table
-from doublebill.streaming.runner import first_sightings, for_each_batch
+from doublebill.streaming.runner import for_each_batch
+from doublebill.streaming.state import Facts, on_new_facts
 
 TRENDING = Table("trending", "window_start long, rank long, movie_id long, viewers long")
 
@@ -20,12 +21,18 @@ def track_trending(
 ) -> StreamingQuery:
     """Keep the top ``k`` films by distinct viewers for windows of ``weeks`` weeks that start every week.
 
-    Spark's state holds the counts and emits those that a batch raises, in whichever windows its rows fall. Counts never
-    fall, so the new leaders are always among the old leaders and the raised films.
+    Spark's state holds each week in which a user rated a film once, and the counts. It emits those that a batch raises,
+    in whichever windows its rows fall. Counts never fall, so the new leaders are among the old ones and the raised films.
     """
-    week = quotient(F.col("rated_at"), WEEK)
-    starts = F.array(*((week - back) * WEEK for back in range(weeks)))
-    viewings = first_sightings(ops.dated(ratings).select(F.explode(starts).alias("window_start"), *ops.WATCH))
+
+    def windows(facts: Facts) -> Facts:
+        return {((week - back) * WEEK, film) for film, week in facts for back in range(weeks)}
+
+    def newly_entered(_user: int, known: Facts, new: Facts) -> list[tuple]:
+        return list(windows(new) - windows(known))
+
+    weekly = ops.dated(ratings).select(*ops.WATCH, quotient(F.col("rated_at"), WEEK).alias("week"))
+    viewings = on_new_facts(weekly, newly_entered, "window_start long, movie_id long")
     raised = viewings.groupBy("window_start", "movie_id").agg(F.count("*").alias("viewers"))
 
     def rank(batch: DataFrame) -> None:
@@ -33,4 +40,4 @@ def track_trending(
         latest = contenders.groupBy("window_start", "movie_id").agg(F.max("viewers").alias("viewers"))
         store.replace(TRENDING, ops.top_per_group(latest, "window_start", [F.desc("viewers"), "movie_id"], k))
 
-    return for_each_batch(raised, store, rank, interval)
+    return for_each_batch(raised, store, rank, interval, mode="update")

@@ -1,30 +1,27 @@
 """New watches and the baskets that they lengthen. Both live in Spark's state, so a batch never rereads the past."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.sources.results import WATCHES
 from doublebill.sources.store import Store
-from doublebill.streaming.runner import first_sightings, start_query
+from doublebill.streaming.runner import start_query
+from doublebill.streaming.state import Facts, on_new_facts, thin_out
 
 
 def new_watches(ratings: DataFrame) -> DataFrame:
     """Each user and film of a stream, the first time they come."""
-    return first_sightings(ops.identified(ratings).select(*ops.WATCH))
+    return thin_out(ops.identified(ratings).select(*ops.WATCH)).dropDuplicates()
 
 
 def grown_baskets(ratings: DataFrame) -> DataFrame:
-    """In update mode, all watches of each user who gains one, with a ``shift`` of 1 for the new and 0 for the old.
-
-    In a stream the current timestamp is that of the batch, so it tells which entries of a basket this batch added.
-    """
-    this_batch = F.current_timestamp()
-    stamped = new_watches(ratings).withColumn("added", this_batch)
-    baskets = stamped.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "added")).alias("entries"))
-    shift = (F.col("added") == this_batch).cast("int").alias("shift")
-    return baskets.select("user_id", F.inline("entries")).select(*ops.WATCH, shift)
+    """In each batch, all watches of the users who gain one, with a ``shift`` of 1 for the new and 0 for the old."""
+
+    def shifts(user: int, known: Facts, new: Facts) -> list[tuple]:
+        return [(user, film, shift) for shift, films in enumerate((known, new)) for (film,) in films]
+
+    return on_new_facts(ops.identified(ratings).select(*ops.WATCH), shifts, f"{WATCHES.schema}, shift long")
 
 
 def track_watches(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

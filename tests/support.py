@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ _SPARK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "BO
 
 def data_folder(name: str) -> str:
     """A folder of sample tables under ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -130,7 +133,7 @@ def stop(*_arguments: object, **_settings: object) -> None:
 @contextmanager
 def stop_before_commit(label: str) -> Iterator[None]:
     """Stop the job in the block at the worst moment: all tables of a commit are written, but its marker is not."""
-    touch = files.touch
+    touch, marker = files.touch, re.compile(rf"/_commits/\d+_{label}[-_]")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(files, "touch", lambda spark, path: stop() if f"_{label}_" in path else touch(spark, path))
+        patch.setattr(files, "touch", lambda spark, path: stop() if marker.search(path) else touch(spark, path))
         yield

@@ -1,11 +1,17 @@
 from doublebill import plans
 from doublebill.incremental import counts, watch_table
+from doublebill.incremental.lookups import rows_matching
 from doublebill.plans import deliveries, shared_sql
+from doublebill.scratch import measure
 from doublebill.sources import store as store_module
-from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS
+from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, RULES
 from doublebill.sources.store import Store
 from doublebill.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, ratings_of, stop_before_commit, write_tables
+from tests.support import assert_matches_sql, assert_rows, ratings_of, stop_before_commit, watches_of, write_tables
+
+
+def finished(store):
+    return ["-".join(label.split("-")[:2]) for label in store.labels()]
 
 
 def test_late_put_never_revives_a_watch_and_invalid_changes_are_quarantined(spark, tmp_path):
@@ -27,21 +33,21 @@ def test_counts_resume_after_a_stop_and_ignore_a_repeated_delivery(spark, odd_di
     store = Store(spark, tmp_path)
     with stop_before_commit("batch-2"):
         plans.update_pair_counts(spark, odd_dir, tmp_path)
-    assert store.labels() == ["start", "batch-1"]
+    assert finished(store) == ["start", "batch-1"]
 
     for _ in range(2):
         moved = plans.update_pair_counts(spark, odd_dir, tmp_path)
         assert_matches_sql(moved, deliveries.UPDATE_PAIR_COUNTS_SQL, odd_dir)
-        assert store.labels() == ["start", "batch-1", "batch-2", "batch-3"]
+        assert finished(store) == ["start", "batch-1", "batch-2", "batch-3"]
 
     with store.commit("sent-again"):
         again = read_table(spark, odd_dir, "rating_changes").where("batch_no = 1")
         counts.update_counts(store, watch_table.merge_and_compare(store, again, ["user_id"]))
     after = f"WITH {shared_sql.CHANGED_WATCHES} SELECT"
     assert_matches_sql(watch_table.current_watches(store), deliveries.MERGE_RATING_CHANGES_SQL, odd_dir)
-    assert_matches_sql(store.totals(PAIR_COUNTS), f"{after} * FROM {shared_sql.pairs('later_watches')}", odd_dir)
+    assert_matches_sql(store.read(PAIR_COUNTS), f"{after} * FROM {shared_sql.pairs('later_watches')}", odd_dir)
     supports = f"{after} movie_id, count(*) AS support FROM later_watches GROUP BY ALL"
-    assert_matches_sql(store.totals(FILM_COUNTS), supports, odd_dir)
+    assert_matches_sql(store.read(FILM_COUNTS), supports, odd_dir)
 
 
 def test_refresh_inserts_updates_and_deletes_rules_once(spark, tmp_path):
@@ -57,7 +63,30 @@ def test_refresh_inserts_updates_and_deletes_rules_once(spark, tmp_path):
         (6, 5, "added", None, 1.0),
     ]
     assert_rows(plans.rule_changes(spark, data_dir, store.folder, min_support=2), expected)
-    assert_rows(counts.published_rules(store), [(1, 2, 0.75, 3), (2, 1, 1.0, 3), (5, 6, 1.0, 2), (6, 5, 1.0, 2)])
-    edits = store.read(counts.RULE_EDITS).collect()
+    (published,) = store.paths(RULES.name)
+    assert_rows(spark.read.parquet(published), [(1, 2, 0.75, 3), (2, 1, 1.0, 3), (5, 6, 1.0, 2), (6, 5, 1.0, 2)])
     assert_rows(plans.rule_changes(spark, data_dir, store.folder, min_support=2), expected)
-    assert_rows(store.read(counts.RULE_EDITS), edits)
+    assert store.paths(RULES.name) == [published]
+
+
+def test_a_delivery_that_has_grown_is_merged_again(spark, tmp_path):
+    log, invalid = ratings_of({1: [1, 2]}), (2, 1, "ping", 1, 1, None, 5)
+    changes = [(1, 1, "put", 1, 3, None, 5), invalid]
+    first = write_tables(tmp_path / "first", ratings=log, rating_changes=changes)
+    grown = write_tables(tmp_path / "grown", ratings=log, rating_changes=[*changes, (3, 1, "delete", 1, 2, None, 6)])
+    assert_rows(plans.update_pair_counts(spark, first, tmp_path / "out"), [(1, 3, 0, 1), (2, 3, 0, 1)])
+    assert_rows(plans.update_pair_counts(spark, grown, tmp_path / "out"), [(1, 2, 1, 0), (1, 3, 0, 1)])
+    store = Store(spark, tmp_path / "out")
+    assert_rows(store.read(PAIR_COUNTS), [(1, 3, 1)])
+    assert_rows(store.read(watch_table.QUARANTINE), [invalid])
+
+
+def test_a_batch_of_few_users_reads_a_small_part_of_a_large_history(spark, without_adaptive_plans):
+    columns = "id AS line_no", "id * 7919 % 50000 AS user_id", "id AS movie_id", "3d AS rating", "id AS rated_at"
+    store, users = Store(spark), range(7, 50_000, 4000)
+    store.once("start", watch_table.start_watches, store, spark.range(500_000).selectExpr(*columns))
+    touched = rows_matching(measure(watches_of(spark, dict.fromkeys(users, [1]))), ["user_id"])
+    history = store.read(watch_table.STARTING_WATCHES, only=touched)
+    assert len(history.collect()) == 10 * len(users)
+    scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 500_000 / 20

@@ -4,13 +4,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from doublebill import scratch
+from doublebill import files, scratch
 from doublebill.sources import store as store_module
-from doublebill.sources.store import Store, Table
+from doublebill.sources.store import Store, Table, sum_up
 from doublebill.sources.tables import small_table
 from tests.support import assert_rows, stop
 
 COUNTS = Table("counts", "name string, n long")
+TALLIES = COUNTS._replace(fold=sum_up)
 
 
 @pytest.fixture
@@ -42,12 +43,37 @@ def test_replacing_hides_earlier_rows_without_removing_them(store):
     assert store.superseded(COUNTS.name) == store.paths(COUNTS.name, as_of="first")
 
 
-def test_tallies_drop_zeros_and_are_folded_in_time(store, monkeypatch):
+def test_tallies_read_as_current_counts_and_are_folded_in_time(store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UNFOLDED_PARTS", 2)
-    for number, change in enumerate([2, -1, -1]):
-        store.once(f"batch-{number}", store.tally, COUNTS, counts(store, rising=1, fading=change))
-    assert_rows(store.totals(COUNTS), [("rising", 3)])
-    assert_rows(store.read(COUNTS), [("rising", 3)])
+    steps = [(2, [("rising", 1), ("fading", 2)]), (-1, [("rising", 2), ("fading", 1)]), (-1, [("rising", 3)])]
+    for number, (change, expected) in enumerate(steps):
+        store.once(f"batch-{number}", store.accumulate, TALLIES, counts(store, rising=1, fading=change))
+        assert_rows(store.read(TALLIES), expected)
+    assert_rows(store.spark.read.parquet(*store.paths(TALLIES.name)), [("rising", 3)])
+
+
+def test_merging_small_changes_leaves_the_bulk_of_a_table_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UNFOLDED_PARTS", 3)
+    store.once("start", store.replace, TALLIES, spark.range(20_000).selectExpr("string(id) AS name", "1 AS n"))
+    (bulk,) = store.paths(TALLIES.name)
+    for number in range(5):
+        store.once(f"batch-{number}", store.accumulate, TALLIES, counts(store, **{str(number): -1, "new": 1}))
+    for reader in (store, Store(spark, store.folder)):
+        assert reader.paths(TALLIES.name)[0] == bulk and len(reader.paths(TALLIES.name)) <= 3
+        assert_rows(reader.read(TALLIES).groupBy("n").count(), [(1, 19_995), (5, 1)])
+
+
+def test_a_writer_lists_its_folder_once_and_still_notices_a_successor(spark, store, monkeypatch):
+    store.once("batch-0", store.accumulate, TALLIES, counts(store, a=1))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_names", stop)
+        store.once("batch-1", store.accumulate, TALLIES, counts(store, a=1))
+        assert not store.once("batch-1", stop)
+        assert_rows(store.read(TALLIES), [("a", 2)])
+    successor = Store(spark, store.folder)
+    successor.once("batch-2", successor.accumulate, TALLIES, counts(store, a=1))
+    assert not store.once("batch-2", stop)
+    assert_rows(store.read(TALLIES), [("a", 3)])
 
 
 def test_writes_need_a_commit_with_a_plain_label(store):
