@@ -138,16 +138,16 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINE_DEDUP_SQL = r"""
 WITH lines AS (
-    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number, len(parts) AS total
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ),
 filled AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content,
-        row_number() OVER (PARTITION BY doc_id ORDER BY number) AS place
-    FROM lines WHERE content <> ''
+        row_number() OVER in_order AS place, coalesce(lead(number) OVER in_order - 1, total) AS through
+    FROM lines WHERE content <> '' WINDOW in_order AS (PARTITION BY doc_id ORDER BY number)
 ),
 runs AS (
-    SELECT doc_id, min(number) AS first, max(number) AS last, string_agg(content, chr(10) ORDER BY number) AS run
+    SELECT doc_id, min(number) AS first, max(through) AS last, string_agg(content, chr(10) ORDER BY number) AS run
     FROM filled, range(1, 4) sizes(size), range(3) steps(step)
     WHERE step < size
     GROUP BY doc_id, place - step, size

@@ -26,7 +26,7 @@ def remove_repeated_runs(
     """Delete each run of at least ``min_lines`` lines, or of at least ``min_words`` words, that has occurred before.
 
     "Before" means in a document with a smaller id, or wholly earlier in the same one. Lines are compared by 64-bit hashes
-    without their outer white space. Blank lines are skipped in comparing, and go with a run that surrounds them.
+    without their outer white space. Blank lines are skipped in comparing, and are deleted with the line before them.
 
     Every row and column stays, even if no text is left. ``removed_col`` names a column to add or replace with the numbers
     of the deleted lines, from 0. Null and empty texts are unchanged. Null ids come first, and different texts under one
@@ -54,14 +54,24 @@ def remove_repeated_runs(
 
 
 def _outlines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Each document's non-blank ``lines`` as number, hash and words, the last counted up to ``min_words``."""
+    """Each document's non-blank ``lines``.
+
+    A line has its hash, its words up to ``min_words``, its own number as ``first``, and as ``last`` that of the last blank
+    line after it.
+    """
 
     def describe(line: Column, number: Column) -> Column:
         words = F.size(F.split(line, f"[{_SPACES}]+", min_words))
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")))
+        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), words.alias("words"), number.alias("first")))
 
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACES)))
-    return rows.select("key", F.array_compact(F.transform(trimmed, describe)).alias("lines"))
+    trimmed = F.transform("raw", lambda line: F.btrim(line, F.lit(_SPACES)))
+    following = F.slice(F.array_append("lines.first", F.size("raw")), 2, F.size("lines"))
+    return (
+        rows.withColumn("raw", F.split("text", "\n"))
+        .withColumn("lines", F.array_compact(F.transform(trimmed, describe)))
+        .withColumn("lines", F.zip_with("lines", following, lambda line, number: line.withField("last", number - 1)))
+        .select("key", "lines")
+    )
 
 
 def _is_window(lines: Column, min_lines: int, min_words: int) -> Column:
@@ -69,13 +79,18 @@ def _is_window(lines: Column, min_lines: int, min_words: int) -> Column:
     return (F.size(lines) == min_lines) | (words >= min_words)
 
 
+def _minimum_at(lines: Column) -> Column:
+    """The place, from 1, of the first line with the smallest hash."""
+    return F.array_position(lines["hash"], F.array_min(lines["hash"]))
+
+
 def _winnow(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per line that is the minimum of a window, with the lines ``around`` it and its place ``at`` among them."""
 
     def minima(_line: Column, start: Column) -> Column:
         stretches = F.array(*(F.slice("lines", start + 1, length) for length in range(1, min_lines + 1)))
         windows = F.filter(stretches, lambda stretch: _is_window(stretch, min_lines, min_words))
-        return F.transform(windows, lambda lines: start + F.array_position(lines["hash"], F.array_min(lines["hash"])))
+        return F.transform(windows, lambda lines: start + _minimum_at(lines))
 
     selected = F.array_distinct(F.flatten(F.transform("lines", minima))).cast("array<int>")
     position = F.col("position")
@@ -95,13 +110,13 @@ def _extend(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         matches.withColumn("back", F.explode(F.sequence(F.lit(0), at - 1)))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.least(F.size("around") - at, min_lines - 1 - back))))
         .withColumn("lines", F.slice("around", at - back, back + ahead + 1))
-        .where((F.array_position(lines["hash"], F.array_min(lines["hash"])) == back + 1))
+        .where(_minimum_at(lines) == back + 1)
         .where(_is_window(lines, min_lines, min_words))
         .select(
             "key",
             F.xxhash64(lines["hash"]).alias("content"),
-            F.array_min(lines["number"]).alias("first"),
-            F.array_max(lines["number"]).alias("last"),
+            F.array_min(lines["first"]).alias("first"),
+            F.array_max(lines["last"]).alias("last"),
         )
     )
 
