@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by the part they play in a page's text.
@@ -16,6 +16,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+RAW_TEXT = frozenset("script style textarea title".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {
     "p": BLOCKS,
@@ -28,6 +29,16 @@ ENDED_BY = {
     "thead": {"tbody", "tfoot"},
 }
 
+# A comment, a tag, or a declaration. Whatever is left open runs to the end of the page, so nothing is scanned twice.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+      | <(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# References far beyond Unicode, and leading zeros. Python refuses to read numbers with thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#0*+(?:[0-9]{9,}+|(?<=00))")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 
@@ -59,18 +70,27 @@ class _Open(NamedTuple):
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and the visible text blocks of a page, both in page order. The first element is the root."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    return reader.elements, reader.blocks
-
-
-class _Reader(HTMLParser):
+    tree, position = _Tree(), 0
+    while markup := _MARKUP.search(html, position):
+        tree.add_text(html[position : markup.start()])
+        tag, position = (markup["tag"] or "").lower(), markup.end()
+        if markup["closing"]:
+            tree.close(tag)
+        elif tag in UNREAD and markup["attributes"].endswith("/"):
+            continue
+        elif tag in RAW_TEXT:
+            position = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, position).start()
+        elif tag and tag not in ("html", "head", "body"):
+            tree.open(tag, markup["attributes"])
+    tree.add_text(html[position:])
+    tree.end_block()
+    return tree.elements, tree.blocks
+
+
+class _Tree:
     """Takes constant time per tag, however deeply a page nests and however many end tags it lacks."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.elements = [Element("body", "", None, 0)]
         self.blocks: list[Block] = []
         self._stack = [_Open("body", self.elements[0], False, False)]
@@ -79,17 +99,17 @@ class _Reader(HTMLParser):
         self._pieces: list[str] = []
         self._linked_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
+    def open(self, tag: str, attributes: str) -> None:
+        """Start an element, after ending those that it implies the end of."""
         if (tag in BLOCKS or tag in ("br", "hr")) and not self._stack[-1].unread:
             self.end_block()
         if tag in VOID:
             return
         while tag in ENDED_BY.get(self._stack[-1].element.tag, ()):
-            self.handle_endtag(self._stack[-1].element.tag)
+            self.close(self._stack[-1].element.tag)
         _, element, in_link, unread = self._stack[-1]
-        values = defaultdict(str, ((name, value or "") for name, value in attrs))
+        pairs = _ATTRIBUTE.findall(attributes)
+        values = defaultdict(str, ((name.lower(), value.strip("'\"")) for name, value in pairs))
         if tag in BLOCKS:
             # Ids are often numbered serially, which must not give each element a path of its own.
             names = f"{values['class']} {values['role']} {_DIGITS.sub('', values['id'])}".strip()
@@ -101,7 +121,8 @@ class _Reader(HTMLParser):
         self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, element, in_link or is_link, unread or tag in UNREAD or bool(hidden)))
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
+        """End the innermost open element of this name and all in it. A stray inline end tag ends no block."""
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
@@ -113,11 +134,13 @@ class _Reader(HTMLParser):
         while len(self._stack) > depth:
             self._depths[self._stack.pop().tag].pop()
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unread:
-            self._pieces.append(data)
+    def add_text(self, source: str) -> None:
+        """Add the text between two tags to the current block, unless it is not shown."""
+        if source and not self._stack[-1].unread:
+            text = unescape(_OVERLONG_REFERENCE.sub("&#0", source))
+            self._pieces.append(text)
             if self._stack[-1].in_link:
-                self._linked_chars += len(data.strip())
+                self._linked_chars += len(text.strip())
 
     def end_block(self) -> None:
         """Turn the text read since the last boundary into a block, unless it is only white space."""

@@ -8,6 +8,7 @@ that headings, lists and short paragraphs share in the article around them, and
 import math
 import re
 from collections import defaultdict
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,8 @@ HEADLINE_WEIGHT = 4.0
 # Elements that divide a page into regions. Smoothing carries little of a score across them, and most across others.
 REGION_TAGS = frozenset("article center div main section td".split())
 ACROSS_REGIONS, WITHIN_REGION = 0.2, 0.92
+# Blocks with more of their text in links than this are dropped where they make up most of a path.
+MAX_LINKED = 0.7
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -61,17 +64,16 @@ def main_text(html: str, threshold: float = 0.3) -> str:
     fused = {path: _fuse(members) for path, members in by_path.items()}
     scores = {block.element: fused[block.element.path] * weights[block.element] for block in blocks}
     smoothed = _smooth(elements, scores, in_article)
-    final = {
-        path: sum(smoothed[block.element] * _unlinked(block) for block in members) / len(members)
-        for path, members in by_path.items()
-    }
-    least = max(threshold * max(final.values(), default=0.0), math.ulp(0.0))
-    return "\n".join(block.text for block in blocks if final[block.element.path] >= least)
+    final = {path: fmean(smoothed[block.element] for block in members) for path, members in by_path.items()}
+    least = threshold * max(final.values(), default=0.0)
+    link_lists = {path for path, members in by_path.items() if fmean(map(_is_link, members)) > 0.5}
+    kept = (block for block in blocks if final[block.element.path] >= least)
+    return "\n".join(block.text for block in kept if not (_is_link(block) and block.element.path in link_lists))
 
 
-def _unlinked(block: Block) -> float:
-    """The share of a block that is not a link. Headings often link to themselves, so theirs do not count."""
-    return 1.0 if block.element.tag in HEADINGS else 1 - block.linked
+def _is_link(block: Block) -> bool:
+    """Whether a block is little but a link. Headings often link to themselves, so they never are."""
+    return block.linked > MAX_LINKED and block.element.tag not in HEADINGS
 
 
 def _fuse(blocks: list[Block]) -> float:
@@ -127,12 +129,13 @@ def _weigh(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element,
 def _smooth(elements: list[Element], scores: dict[Element, float], in_article: set[Element]) -> dict[Element, float]:
     """Give each element the best score in the page, damped at every step through the tree on the way to it."""
     smoothed = {element: scores.get(element, 0.0) for element in elements}
-    steps = [
-        (element, ACROSS_REGIONS if element.tag in REGION_TAGS and element not in in_article else WITHIN_REGION)
-        for element in elements[1:]
-    ]
-    for element, damping in reversed(steps):
+    regions = {element for element in elements if element.tag in REGION_TAGS} - in_article
+    # A cell without blocks of its own holds data, and belongs to the text around its table.
+    data_cells = {element for element in regions if element.tag == "td"} - {element.parent for element in elements}
+    for element in reversed(elements[1:]):
+        damping = ACROSS_REGIONS if element in regions else WITHIN_REGION
         smoothed[element.parent] = max(smoothed[element.parent], damping * smoothed[element])
-    for element, damping in steps:
+    for element in elements[1:]:
+        damping = ACROSS_REGIONS if element in regions and element not in data_cells else WITHIN_REGION
         smoothed[element] = max(smoothed[element], damping * smoothed[element.parent])
     return smoothed
