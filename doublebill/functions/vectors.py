@@ -1,8 +1,7 @@
 """Vectors as columns."""
 
-import json
-
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,8 +24,13 @@ def sparse_vector(width: Column, positions: Column, value: Column) -> Column:
 
 def times_matrix(vector: Column, matrix: np.ndarray) -> Column:
     """The product of an array of doubles, taken as a row, and a small matrix."""
-    columns = F.from_json(F.lit(json.dumps(matrix.T.tolist())), "array<array<double>>")
-    return F.transform(columns, lambda column: dot(vector, column))
+    height, width = matrix.shape
+
+    def multiply(vectors: pa.Array) -> pa.Array:
+        products = vectors.flatten().to_numpy().reshape(len(vectors), height) @ matrix
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * width, products.ravel())
+
+    return F.arrow_udf(multiply, "array<double>")(vector)
 
 
 def dot(a: Column, b: Column) -> Column:

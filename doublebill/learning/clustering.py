@@ -1,5 +1,6 @@
 """Audience segments: k-means on the users' watch vectors, each scaled to length 1."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from doublebill.functions.vectors import sparse_vector
 from doublebill.scratch import materialize, measure
 from doublebill.settings import checked
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 60
 # The search ends when no centre moves further than this.
 TOLERANCE = 0.005
@@ -53,6 +56,8 @@ def _assign(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     features = sparse_vector(F.col("width"), F.col("positions"), F.col("value"))
     distinct = materialize(vectors.groupBy("width", "positions", "value").count().withColumn("features", features))
     model = KMeans(k=k, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(distinct)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the segments had not settled after %d iterations", MAX_ITERATIONS)
     nearest = model.transform(vectors.withColumn("features", features))
     return nearest.select(*vectors.columns, F.col("prediction").cast("long").alias("segment"))
 

@@ -16,9 +16,9 @@ from doublebill.functions.vectors import dot, times_matrix
 from doublebill.scratch import materialize, measure
 from doublebill.settings import checked
 
-# The basis is this wide at least, and has this many vectors beyond the wanted ones. Spare vectors speed it up.
+# The basis is this wide at least, and has this many vectors for each wanted one. Spare vectors speed it up.
 MIN_BASIS = 32
-SPARE_VECTORS = 8
+BASIS_PER_VECTOR = 3
 MAX_PASSES = 500
 # A direction this much weaker than the strongest is numerical noise.
 _NOISE = 1e-11
@@ -40,7 +40,7 @@ def leading_eigenpairs(matrix: DataFrame, k: int, tolerance: float) -> Eigenpair
     This is subspace iteration with a Rayleigh-Ritz step. The matrix and the vectors stay distributed, and only their
     small table of dot products is collected. It ends when each residual is within ``tolerance`` of its eigenvalue.
     """
-    width = max(MIN_BASIS, k + SPARE_VECTORS)
+    width = max(MIN_BASIS, k * BASIS_PER_VECTOR)
     draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: stable_draw(F.struct("movie_id", i), 0) - 0.5)
     films = measure(matrix.select("movie_id").distinct().withColumn("vector", draws))
     if not films.rows:
@@ -78,12 +78,12 @@ def singular_vectors(mined: ops.FrequentPairs, k: int, tolerance: float = 5e-4)
 
 
 @checked
-def embed_films(timed: DataFrame, k: int, reach: int, tolerance: float = 0.6) -> DataFrame:
+def embed_films(timed: DataFrame, k: int, reach: int, tolerance: float = 0.005) -> DataFrame:
     """A ``vector`` with ``k`` entries and length 1 per film, from the films watched within ``reach`` steps of it.
 
     It factorises the positive pointwise mutual information of those meetings, which is what skip-gram training does
-    implicitly (Levy and Goldberg, 2014), but needs one pass over the users. A film that meets no other more often than
-    chance has no vector.
+    implicitly (Levy and Goldberg, 2014), but needs one pass over the users. Only a film that meets no other has no
+    vector. That of a film which meets only a few isolated ones says little.
     """
     steps = ops.next_films(timed, reach)
     ends = F.least("from_movie", "to_movie").alias("movie_a"), F.greatest("from_movie", "to_movie").alias("movie_b")

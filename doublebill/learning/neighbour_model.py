@@ -5,6 +5,7 @@ casts a fainter vote for the popular ones. Votes grow faster than the shares beh
 outweighs many weak ones (case amplification; Breese et al., 1998).
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill.scratch import Measured, lookup, measure, spread
+from doublebill.settings import checked
 from doublebill.sources.store import Store, Table
 
 LINKS = Table("links", "antecedent long, movie_id long, vote double")
@@ -21,8 +23,6 @@ LINK_POWER = 2
 POPULARITY_POWER = 3
 # Rare films get this many imagined viewers who watched nothing else, so that a coincidence makes no strong link.
 DOUBTERS = 3
-# A film links to another if it raises the chance of watching that one by this much.
-MIN_GAIN = 0.15
 
 
 class NeighbourModel(NamedTuple):
@@ -32,13 +32,17 @@ class NeighbourModel(NamedTuple):
     chart: Measured
 
     @classmethod
-    def fit(cls, watches: DataFrame, store: Store) -> "NeighbourModel":
-        """Learn the model and write it to the store's open commit."""
+    @checked
+    def fit(cls, watches: DataFrame, store: Store, min_gain: float) -> "NeighbourModel":
+        """Learn the model and write it to the store's open commit.
+
+        A film links to another if it raises the chance of watching that one by ``min_gain``.
+        """
         users = F.lit(ops.count_users(watches))
         chart = measure(ops.popularity_chart(watches).withColumn("reach", F.try_divide("support", users)))
         scored = ops.mine_pairs(watches, min_support=2).scored().withColumnRenamed("consequent", "movie_id")
         gain = (F.col("pair_support") - 1) / (F.col("antecedent_support") + DOUBTERS) - F.col("reach")
-        links = scored.join(chart.lookup, "movie_id").where(gain >= MIN_GAIN)
+        links = scored.join(chart.lookup, "movie_id").where(gain >= min_gain)
         store.replace(LINKS, links.withColumn("vote", gain**LINK_POWER))
         store.replace(CHART, chart.table.withColumn("popular_vote", F.col("reach") ** POPULARITY_POWER))
         return cls.load(store)
@@ -68,3 +72,17 @@ class NeighbourModel(NamedTuple):
         scored = unseen.withColumn("score", F.col("votes") + F.col("popular_vote"))
         ranked = ops.top_per_group(scored, "user_id", [F.desc("score"), "place"], k)
         return ranked.select("user_id", "rank", "movie_id", "score")
+
+
+@checked
+def validate_gains(validation: ops.Holdout, min_gains: Sequence[float], k: int) -> dict[float, int]:
+    """How many held-out watches ``k`` suggestions find at each threshold. The pairs are counted once for all."""
+    store = Store(validation.training.sparkSession)
+    with store.commit("fit"):
+        loosest = NeighbourModel.fit(validation.training, store, min(min_gains))
+
+    def hits(min_gain: float) -> int:
+        model = loosest._replace(links=loosest.links.where(F.col("vote") >= min_gain**LINK_POWER))
+        return model.recommend(validation.training, k).join(validation.held_out, ops.WATCH).count()
+
+    return {min_gain: hits(min_gain) for min_gain in min_gains}

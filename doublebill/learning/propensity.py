@@ -19,8 +19,6 @@ REGRESSION = "regression"
 
 # The precision of the normal prior on each film's weight. Its pull fades as the users grow in number.
 PRIOR_PRECISION = 8.0
-# The prior would leave a film with fewer viewers next to no weight, so it gets no slot.
-MIN_VIEWERS = 10
 TOLERANCE = 1e-4
 
 
@@ -33,8 +31,8 @@ class PropensityModel(NamedTuple):
 
     @classmethod
     def fit(cls, watches: DataFrame, target: int, store: Store) -> "PropensityModel":
-        """Learn from all users of ``watches`` and write the model to the store's open commit."""
-        others = ops.frequent_items(ops.item_support(watches), MIN_VIEWERS).where(F.col("movie_id") != target)
+        """Learn from all users and films of ``watches`` and write the model to the store's open commit."""
+        others = watches.select("movie_id").distinct().where(F.col("movie_id") != target)
         slots = measure(store.replace(SLOTS, ops.index_items(others)))
         users = _examples(watches, target, slots).select(F.col("watched_target").cast("double"), "features")
         # One blank user of each kind keeps the odds finite when every real user is of the same kind, or there is none.

@@ -1,24 +1,33 @@
 """Approximate searches for similar users and similar films by min-wise hashing."""
 
-from collections.abc import Iterator
+import random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.functions.measures import jaccard
 from doublebill.operators.catalogue import with_film_values
 from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.copies import long_baskets
-from doublebill.operators.pairs import PAIR, item_support, pair_counts
-from doublebill.operators.rules import frequent_items
+from doublebill.operators.pairs import PAIR, bucket_mates, item_support, pair_counts
+from doublebill.operators.rules import both_directions, frequent_items
 from doublebill.operators.watches import distinct_watches, identified
 from doublebill.scratch import lookup, materialize, measure, spread
 from doublebill.settings import checked
 
-BLOCK_USERS = 256
-# Trees for a single block of users. Each doubling of the users adds one.
-BASE_TREES = 5
+# A bucket with more than about this many histories is split by one more digit of their keys.
+BUCKET_SIZE = 256
+# Bucket sizes are judged from one history in this many.
+SAMPLE_STEP = 16
+# A key has this many hexadecimal digits from min-hashes.
+KEY_DIGITS = 16
+# Trees for a single bucket of histories. Each doubling of the histories adds two.
+BASE_TREES = 10
+# A sketch has one bit from each of this many min-hashes, which estimates a similarity to within about 0.05.
+SKETCH_BITS = 256
+SKETCH_MARGIN = 0.15
 
 # This many bins estimate a similarity with a standard error of at most 0.022.
 BINS = 512
@@ -28,38 +37,86 @@ BINS = 512
 def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, extra_trees: int = 0) -> DataFrame:
     """For each user with ``min_films`` or more, the most similar ``neighbour_id`` found and their true ``jaccard``.
 
-    Put the films in a random order, write each history in that order and sort the histories like words: similar ones
-    end up close together, and each block of neighbouring users is compared exactly. That is one tree of an LSH forest
-    (Bawa et al., 2005); ``extra_trees`` buy more recall. A tree's work is even and linear in the users, however many of
-    them share the same hits.
+    Users with equal histories are each other's neighbours. Distinct histories are spelled as keys of min-hashes, and
+    those whose keys start alike share a bucket. That is one tree of an LSH forest (Bawa et al., 2005); ``extra_trees``
+    buy more recall. All histories in a bucket are compared by short sketches, and only each one's best match there is
+    fetched in full. The result depends on the watches alone, not on how they are partitioned.
     """
     users = materialize(long_baskets(watches, min_films))
-    trees = BASE_TREES + (users.count() // BLOCK_USERS).bit_length() + extra_trees
-    codes = F.sort_array(F.transform("films", lambda film: F.xxhash64("tree", film)))
-    words = spread(users, "user_id").withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    order = ["tree", "codes", "user_id"]
-    words = words.withColumn("codes", codes).select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    matches = words.mapInArrow(_match_blocks, "user_id long, neighbour_id long, jaccard double")
+    owners = F.min("user_id").alias("history"), F.max("user_id").alias("last_owner")
+    histories = materialize(users.groupBy("films").agg(*owners))
+    history, copied = F.col("history"), F.col("history") < F.col("last_owner")
+    twin = F.when(F.col("user_id") == history, F.col("last_owner")).otherwise(history)
+    twins = users.join(lookup(histories.where(copied)), "films").select("user_id", twin, F.lit(1.0))
+
+    trees = BASE_TREES + 2 * (histories.count() // BUCKET_SIZE).bit_length() + extra_trees
+    signed = materialize(spread(histories, history).select(history, _signature(trees).alias("signature")))
+    met = bucket_mates(materialize(_buckets(signed.select(history, "signature.*"))), "bucket", "history", carry="sketch")
+    words = range(SKETCH_BITS // 64)
+    differing = sum(F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word])) for word in words)
+    close = met.select("first", "second", "bucket", differing).toDF(*PAIR, "bucket", "differing")
+    candidates = (
+        both_directions(close.where(1 - 2 * F.col("differing") / SKETCH_BITS >= min_jaccard - SKETCH_MARGIN))
+        .groupBy(F.col("antecedent").alias("user_id"), "bucket")
+        .agg(F.min_by("consequent", F.struct("differing", "consequent")).alias("neighbour_id"))
+        .drop("bucket")
+        .distinct()
+        .join(histories.where(~copied).select(history, "films").toDF("user_id", "own"), "user_id")
+        .join(histories.select(history, "films").toDF("neighbour_id", "theirs"), "neighbour_id")
+    )
+    similarity = jaccard(F.size(F.array_intersect("own", "theirs")), F.size("own"), F.size("theirs"))
+    similar = candidates.withColumn("jaccard", similarity).where(F.col("jaccard") >= min_jaccard)
     best = F.min_by("neighbour_id", F.struct(-F.col("jaccard"), "neighbour_id"))
-    similar = matches.where(F.col("jaccard") >= min_jaccard)
-    return similar.groupBy("user_id").agg(best.alias("neighbour_id"), F.max("jaccard").alias("jaccard"))
-
-
-def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each user's best match within their block, from one matrix product over the films that recur in the block."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_USERS):
-            block = batch.slice(start, BLOCK_USERS)
-            users, sizes = block["user_id"].to_numpy(), block["codes"].value_lengths().to_numpy()
-            _, film, viewers = np.unique(block["codes"].flatten().to_numpy(), return_inverse=True, return_counts=True)
-            recurs, rows = viewers > 1, np.arange(len(users))
-            flags = np.zeros((len(users), recurs.sum()), np.float32)
-            flags[np.repeat(rows, sizes)[recurs[film]], (np.cumsum(recurs) - 1)[film[recurs[film]]]] = 1
-            shared = (flags @ flags.T).astype(np.float64)
-            similarity = np.where(users[:, None] == users, 0, shared / (sizes[:, None] + sizes - shared))
-            best = similarity.argmax(axis=1)
-            matches = {"user_id": users, "neighbour_id": users[best], "jaccard": similarity[rows, best]}
-            yield pa.record_batch(matches).filter(pa.array(matches["jaccard"] > 0))
+    return similar.groupBy("user_id").agg(best.alias("neighbour_id"), F.max("jaccard").alias("jaccard")).union(twins)
+
+
+def _signature(trees: int) -> Column:
+    """The ``sketch`` of a row's ``films``, and their ``keys``: for each tree a random choice of the same min-hashes."""
+    draw = random.Random(0)
+    factors = np.array([draw.getrandbits(64) | 1 for _ in range(SKETCH_BITS)], np.uint64)
+    choices = np.array([draw.sample(range(SKETCH_BITS), KEY_DIGITS) for _ in range(trees)])
+
+    def sign(baskets: pa.Array) -> pa.Array:
+        codes, sizes = baskets.flatten().to_numpy().view(np.uint64), baskets.value_lengths().to_numpy()
+        minima = [np.minimum.reduceat(codes * factor, np.cumsum(sizes) - sizes) for factor in factors]
+        digits = (np.stack(minima, axis=1) >> 24 & 15).astype(np.uint8)
+        sketches = np.packbits(digits & 1, axis=1).view(np.int64)
+        keys = np.frombuffer(b"0123456789abcdef", np.uint8)[digits[:, choices].ravel()].view(f"S{KEY_DIGITS}")
+        rows = np.arange(len(baskets) + 1)
+        columns = (
+            pa.ListArray.from_arrays(rows * sketches.shape[1], sketches.ravel()),
+            pa.ListArray.from_arrays(rows * trees, pa.array(keys).cast(pa.string())),
+        )
+        return pa.StructArray.from_arrays(columns, ["sketch", "keys"])
+
+    hashed = F.transform("films", lambda film: F.xxhash64(film))
+    return F.arrow_udf(sign, "sketch array<long>, keys array<string>")(hashed)
+
+
+def _buckets(signed: DataFrame) -> DataFrame:
+    """Each history's ``bucket`` in each tree: the shortest start of its key that is not crowded.
+
+    Keys go on with digits from the history's name, so even a ring of near copies can be split to size.
+    """
+    name, length = F.xxhash64("history"), F.col("length")
+    keyed = signed.select("history", "sketch", F.posexplode("keys").alias("tree", "key"))
+    keyed = keyed.withColumn("key", F.concat("key", F.lpad(F.hex(name), 16, "0")))
+
+    def starts(rows: DataFrame, longest: Column) -> DataFrame:
+        cut = rows.withColumn("length", F.explode(F.sequence(F.lit(0), longest)))
+        bucket, parent = (F.xxhash64("tree", digits, F.left("key", digits)) for digits in (length, length - 1))
+        return cut.withColumns({"bucket": bucket, "parent": parent})
+
+    sizes = starts(keyed.where(F.pmod(name, SAMPLE_STEP) == 0), F.length("key")).groupBy("bucket", length).count()
+    crowded = measure(sizes.where(F.col("count") * SAMPLE_STEP > BUCKET_SIZE))
+    deepest = crowded.table.agg(F.max(length + 1)).first()[0] or 0
+    return (
+        starts(keyed, F.lit(deepest))
+        .join(crowded.lookup, "bucket", "left_anti")
+        .join(crowded.lookup.select(F.col("bucket").alias("parent"), "count"), "parent", "left")
+        .where((length == 0) | F.col("count").isNotNull())
+        .select("bucket", "history", "sketch")
+    )
 
 
 @checked

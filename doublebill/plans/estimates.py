@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.scratch import materialize, measure
+from doublebill.scratch import Measured, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, checked
+from doublebill.sources.data_folder import read_table
 from doublebill.sources.store import Store, Table
-from doublebill.sources.tables import read_table
 
 SKETCHES = Table("audience_sketches", "movie_id long, sketch binary")
 
@@ -43,38 +43,35 @@ def approx_top_pairs(spark: SparkSession, data_dir: str, min_reach: float = 0.01
     the catalogue, and only their ratings are shuffled.
     """
     ratings = read_table(spark, data_dir, "ratings")
-    sketches = materialize(ops.audience_sketches(ratings))
-    cut = SKETCH_MARGIN * min_reach * ops.estimate_users(sketches)
-    films = measure(ops.estimate_support(sketches).where(F.col("support_estimate") >= cut))
+    films, cut = _widely_watched(ratings, SKETCH_MARGIN * min_reach)
     pairs = ops.pair_counts(ops.distinct_watches(ops.restrict_to_items(ratings, films.lookup)), longest=films.rows)
     return pairs.where(F.col("pair_support") >= cut).withColumnRenamed("pair_support", "pair_estimate")
 
 
 @checked
 def approx_rules(
-    spark: SparkSession,
-    data_dir: str,
-    min_reach: float = 0.01,
-    min_confidence: float = MIN_CONFIDENCE,
-    error: float = 0.05,
-    risk: float = 1e-9,
-    seed: int = 0,
+    spark: SparkSession, data_dir: str, min_reach: float = 0.01, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Give a quick estimate of the rules among the films that ``min_reach`` of the users watched.
 
-    Each confidence is within ``error`` of the truth, except with chance ``risk``. The whole log is sketched, and then
-    just enough users are drawn for the least watched of those films to meet that bound. Their number does not grow
-    with the log, and a log with fewer users is mined whole.
+    Sketches pick the films, so only their ratings are shuffled. A film's reach is estimated with a standard error of
+    under 2% of itself, and one that close to ``min_reach`` may fall on either side. All viewers of the picked films are
+    counted, so the confidences have no error.
     """
-    viewers_needed = ops.draws_needed(error, risk)
-    ratings = ops.identified(read_table(spark, data_dir, "ratings"))
-    users = ratings.agg(F.approx_count_distinct("user_id", 0.02)).first()[0]
-    share = min(1.0, viewers_needed / (SKETCH_MARGIN * min_reach * max(users, 1)))
-    watches = materialize(ops.distinct_watches(ops.sample_users(ratings, share, seed)))
-    rules = ops.mine_pairs(watches, ops.support_floor(watches, 0, min_reach)).rules(min_confidence)
+    ratings = read_table(spark, data_dir, "ratings")
+    films, _ = _widely_watched(ratings, min_reach)
+    watches = materialize(ops.distinct_watches(ops.restrict_to_items(ratings, films.lookup)))
+    rules = ops.mine_pairs(watches, min_support=0).rules(min_confidence)
     return rules.select(*ops.RULE, F.col("confidence").alias("confidence_estimate"))
 
 
+def _widely_watched(ratings: DataFrame, reach: float) -> tuple[Measured, float]:
+    """The films whose sketched viewers make up ``reach`` of the sketched users, and that number of viewers."""
+    sketches = materialize(ops.audience_sketches(ratings))
+    cut = reach * ops.estimate_users(sketches)
+    return measure(ops.estimate_support(sketches).where(F.col("support_estimate") >= cut)), cut
+
+
 @checked
 def sample_viewers(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
     """Draw a repeatable share of the users with their whole baskets, as an unbiased alternative to the first users."""

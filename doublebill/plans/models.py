@@ -1,6 +1,7 @@
 """Jobs that fit a model, keep it in ``output`` and test it on data that it has not seen."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,20 @@ from pyspark.sql import functions as F
 from doublebill import operators as ops
 from doublebill.learning.clustering import segment_users
 from doublebill.learning.factors import embed_films, singular_vectors
-from doublebill.learning.neighbour_model import NeighbourModel
+from doublebill.learning.neighbour_model import NeighbourModel, validate_gains
 from doublebill.learning.propensity import PropensityModel
 from doublebill.learning.rating_model import RatingModel
 from doublebill.plans.inputs import all_frequent_pairs, all_timed_watches, all_watches
 from doublebill.scratch import lookup, materialize
 from doublebill.settings import MIN_SUPPORT, checked
+from doublebill.sources.data_folder import read_table
 from doublebill.sources.store import Store, Table
-from doublebill.sources.tables import read_table
+from doublebill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 HIT_RATES = Table("report", "method string, tested long, served long, hits long, hit_rate double")
+TUNING = Table("tuning", "min_gain double, hits long, chosen boolean")
 RATING_ERRORS = Table("report", "tested long, model_rmse double, film_mean_rmse double")
 PROPENSITY_ERRORS = Table("report", "tested long, squared_error double, area_under_roc double")
 CENTRES = Table("centres", "segment long, users long, movie_id long, weight double")
@@ -28,16 +31,26 @@ CENTRES = Table("centres", "segment long, users long, movie_id long, weight doub
 
 @checked
 def learned_recommendations(
-    spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    min_gains: Sequence[float] = (0.05, 0.1, 0.2),
+    output: str | None = None,
 ) -> DataFrame:
     """Learn users' tastes from the watches and suggest ``k`` unseen films to everyone, also where no rule applies.
 
     Each user's last watch is held out. The ``report`` compares the model's hit rate on it with plain popularity's.
+    How much one film must raise the chance of another to count is chosen among ``min_gains``, by holding out the last
+    training watches in turn; ``tuning`` records the trial. The watches that the report tests on play no part in it.
     """
-    holdout = ops.hold_out_last(read_table(spark, data_dir, "ratings"))
+    ratings = read_table(spark, data_dir, "ratings")
+    holdout = ops.hold_out_last(ratings)
+    hits = validate_gains(ops.hold_out_last(ratings.join(holdout.held_out, ops.WATCH, "left_anti")), min_gains, k)
+    min_gain = max(hits, key=lambda gain: (hits[gain], gain))
     store = Store(spark, output)
     with store.commit("fit"):
-        model = NeighbourModel.fit(holdout.training, store)
+        store.replace(TUNING, small_table(spark, [(gain, hits[gain], gain == min_gain) for gain in hits], TUNING.schema))
+        model = NeighbourModel.fit(holdout.training, store, min_gain)
         suggestions = materialize(model.recommend(holdout.training, k))
         methods = {
             "model": ops.hit_rate(suggestions, holdout.held_out),
@@ -119,16 +132,13 @@ def watch_matrix_factors(
 
 
 @checked
-def film_embeddings(
-    spark: SparkSession, data_dir: str, k: int = 24, reach: int = 5, min_support: int = 5
-) -> DataFrame:
+def film_embeddings(spark: SparkSession, data_dir: str, k: int = 24, reach: int = 5) -> DataFrame:
     """Learn a short vector per film from viewing sequences, so that films watched in like company lie close together.
 
-    The vectors have ``k`` entries and length 1, so the dot product of two is their cosine similarity.
+    The vectors have ``k`` entries and length 1, so the dot product of two is their cosine similarity. Every film that
+    shares a dated viewer with another gets one, however rare it is.
     """
-    watches = all_timed_watches(spark, data_dir)
-    films = lookup(ops.frequent_items(ops.item_support(watches), min_support))
-    return embed_films(ops.restrict_to_items(watches, films), k, reach)
+    return embed_films(all_timed_watches(spark, data_dir), k, reach)
 
 
 def _report(store: Store, table: Table, figures: DataFrame) -> None:

@@ -11,6 +11,8 @@ MIN_SUPPORT = 100
 MIN_CONFIDENCE = 0.7
 NUM_MOVIES = 100
 NUM_USERS = 330_975
+# The cohort sizes of the default sweep.
+SWEEP_SIZES = (500, 5_000, 41_250, 82_500, 165_000, 330_000)
 
 Settings = ParamSpec("Settings")
 Result = TypeVar("Result")
@@ -50,14 +52,14 @@ DOMAINS = {
     **dict.fromkeys(["num_users", "num_movies", "n"], CAP),
     **dict.fromkeys(["k", "min_size", "folds", "seconds", "weeks", "months", "reach", "files_per_batch"], POSITIVE),
     **dict.fromkeys(["min_confidence", "min_share", "max_ratio", "share"], SHARE),
-    **dict.fromkeys(["min_jaccard", "min_reach", "error", "risk", "tolerance"], POSITIVE_SHARE),
+    **dict.fromkeys(["min_jaccard", "min_reach", "min_gain", "risk", "tolerance"], POSITIVE_SHARE),
     **dict.fromkeys(["sizes", "min_supports"], COUNT.several()),
+    "min_gains": POSITIVE_SHARE.several(),
     "min_reach_pct": PERCENT,
     "min_confidence_pcts": PERCENT.several(),
     "min_expected": Domain("above 0", lambda value: value > 0),
     "damping": Domain("at least 0 and below 1", lambda value: 0 <= value < 1),
     "num_segments": _whole_from(2),
-    "file_format": FILE_FORMAT,
     "formats": FILE_FORMAT.several(),
 }
 

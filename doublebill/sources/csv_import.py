@@ -7,12 +7,13 @@ first ``status`` that applies: ``blank``, ``bad_shape`` (broken quoting, or not
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import files
 from doublebill.functions.csv_fields import as_decimal, as_integer, as_text, split_line, unquote
 from doublebill.scratch import lookup
+from doublebill.sources.csv_files import read_lines
 from doublebill.sources.store import Store
 
 _PARSERS = {"long": as_integer, "double": as_decimal, "string": as_text}
@@ -97,6 +98,22 @@ def import_lines(lines: DataFrame, layout: Layout, store: Store, append: bool =
     return _read_outcomes(store, layout, [path])
 
 
+def import_files(spark: SparkSession, path: str, layout: Layout, order_column: str | None = None) -> Imported:
+    """Import a file, folder or glob into scratch tables.
+
+    Records are in the order of the file names and of the lines in each file. Files that were written side by side can
+    instead number their records in an ``order_column``, which is then as necessary as an id and becomes ``line_no``.
+    """
+    if order_column:
+        layout = layout._replace(fields=(*layout.fields, Field(order_column, "position", "long", required=True)))
+    store = Store(spark)
+    with store.commit("import"):
+        accepted, quarantined = import_lines(read_lines(spark, path), layout, store)
+    if order_column:
+        accepted = accepted.withColumn("line_no", F.col("position")).drop("position")
+    return Imported(accepted, quarantined)
+
+
 def read_imported(store: Store, layout: Layout) -> Imported:
     """Everything that has been imported into a store."""
     return _read_outcomes(store, layout, store.paths(layout.table))

@@ -83,6 +83,14 @@ def assert_matches_sql(result: DataFrame, query: str, data_dir: str, may_be_empt
     assert_rows(result, rows)
 
 
+def checked_plan(rows: DataFrame) -> str:
+    """The physical plan of a table, which must have no cross join and no row-by-row Python."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert node not in plan, f"the plan has a {node}:\n{plan}"
+    return plan
+
+
 def watches_of(spark: SparkSession, baskets: Mapping[int, Iterable[int]]) -> DataFrame:
     """The watch table of a mapping from users to their films."""
     rows = ((user, film) for user, films in baskets.items() for film in films)
@@ -125,6 +133,19 @@ def similarity(a: set, b: set) -> float:
     return len(a & b) / len(a | b)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give the session other settings for the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def stop(*_arguments: object, **_settings: object) -> None:
     """Stands in for a step during which the application is stopped."""
     raise InterruptedError("stopped by the test")

@@ -4,12 +4,14 @@ import math
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill import plans
 from doublebill.functions.times import month_label, month_number
+from doublebill.operators import neighbours
 from doublebill.plans.shared_sql import DATED
 from doublebill.sources.tables import small_table
 from tests import support
@@ -88,11 +90,9 @@ def test_rules(spark, data_dir, baskets):
     assert_rules_are_close(plans.approx_rules(spark, data_dir), baskets, 0.01)
 
 
-def test_rules_keep_their_bounds_when_only_some_users_are_drawn(spark):
+def test_rules_keep_their_bounds_where_the_sketches_are_no_longer_exact(spark):
     data_dir = support.data_folder("sf0.1")
-    baskets = support.baskets_in(data_dir)
-    assert ops.draws_needed(0.05, 1e-3) / 0.1 < len(baskets) / 4
-    assert_rules_are_close(plans.approx_rules(spark, data_dir, min_reach=0.1, risk=1e-3), baskets, 0.1)
+    assert_rules_are_close(plans.approx_rules(spark, data_dir), support.baskets_in(data_dir), 0.01)
 
 
 def test_sample_keeps_a_tenth_of_the_baskets_whole_and_always_the_same(spark, data_dir, baskets):
@@ -131,3 +131,31 @@ def test_nearest_viewer(spark, data_dir, baskets):
     assert len(found) == len(rows)
     assert all(user != other and 0.5 <= value == similarity(active[user], active[other]) for user, other, value in rows)
     assert sum(found.get(user, 0) >= value - 0.1 for user, value in best.items()) >= 0.95 * len(best) > 0
+
+
+def test_nearest_viewer_keeps_its_recall_among_more_users(spark):
+    data_dir = support.data_folder("sf0.1")
+    active = {user: films for user, films in support.baskets_in(data_dir).items() if len(films) >= 10}
+    audiences, sizes = defaultdict(list), np.array([len(films) for films in active.values()])
+    for place, films in enumerate(active.values()):
+        for film in films:
+            audiences[film].append(place)
+    audiences = {film: np.array(places) for film, places in audiences.items()}
+    found, outcomes = {row.user_id: row.jaccard for row in plans.approx_nearest_viewer(spark, data_dir).collect()}, []
+    for place, (user, films) in enumerate(active.items()):
+        if place % 4 == 0:
+            shared = np.bincount(np.concatenate([audiences[film] for film in films]), minlength=len(active))
+            shared[place] = 0
+            if (best := (shared / (sizes + len(films) - shared)).max()) >= 0.6:
+                outcomes.append(found.get(user, 0) >= best - 0.1)
+    assert sum(outcomes) >= 0.95 * len(outcomes) > 100
+
+
+def test_nearest_viewers_do_not_depend_on_partitions_or_batch_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_SIZE", 32)
+    ring = {10_000 + user: {*range(40), 100 + user} for user in range(200)}
+    watches = support.watches_of(spark, support.random_baskets(seed=9, users=400, films=30, longest=16) | ring)
+    expected = ops.nearest_users(watches, 10, 0.5).collect()
+    assert ring.keys() < {row.user_id for row in expected}
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.shuffle.partitions": 11}):
+        assert_rows(ops.nearest_users(watches.repartition(5), 10, 0.5), expected)

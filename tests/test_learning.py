@@ -82,6 +82,8 @@ def test_learned_suggestions_are_unseen_and_beat_popularity(spark, data_dir, tmp
     assert hits > popular_hits
     store = Store(spark, tmp_path)
     assert_rows(store.read(models.HIT_RATES).select("method", "hits"), [("model", hits), ("popular", popular_hits)])
+    trials = store.read(models.TUNING).collect()
+    assert [row.hits for row in trials if row.chosen] == [max(row.hits for row in trials)]
     newcomer = NeighbourModel.load(store).recommend(watches_of(spark, {-1: [-999]}), 3)
     assert_rows(newcomer.select("rank", "movie_id"), enumerate(chart[:3], 1))
 
@@ -124,6 +126,8 @@ def test_propensity_is_reported_and_does_not_see_the_target(spark, data_dir, bas
     store = Store(spark, tmp_path)
     figures = len(rows), float(np.mean((chances - truth) ** 2)), float(area_under_roc(chances, truth))
     assert_rows(store.read(models.PROPENSITY_ERRORS), [figures], tolerance=1e-3)
+    learned_from = {film for user, films in baskets.items() if user % 5 for film in films} - {target}
+    assert_rows(PropensityModel.load(store).slots.table.select("movie_id"), zip(learned_from))
     all_watching = watches_of(spark, {row.user_id: baskets[row.user_id] | {target} for row in rows})
     assert_rows(PropensityModel.load(store).predict(all_watching), ((user, True, chance) for user, _, chance in rows))
 
@@ -180,9 +184,35 @@ def test_embeddings_put_films_of_one_taste_close_together(spark, tmp_path):
     draw = random.Random(12)
     baskets = {user: [user % 4 * 100 + n for n in draw.sample(range(15), 5)] + [999, None] for user in range(800)}
     data_dir = write_tables(tmp_path, ratings=ratings_of(baskets | {None: [1, 101], -1: [2, 102, 2, 555]}))
-    rows = [row for row in plans.film_embeddings(spark, data_dir, k=4).collect() if row.movie_id != 999]
+    rows = [row for row in plans.film_embeddings(spark, data_dir, k=4).collect() if row.movie_id < 500]
     tastes, vectors = np.array([row.movie_id // 100 for row in rows]), np.array([row.vector for row in rows])
     assert vectors.shape == (60, 4)
     cosines, alike = vectors @ vectors.T, tastes[:, None] == tastes
     assert np.diag(cosines) == pytest.approx(1)
     assert cosines[alike].min() > 0.8 > 0.3 > cosines[~alike].max()
+
+
+def test_embeddings_cover_every_film_with_company_and_agree_with_an_exact_factorisation(spark):
+    data_dir = support.data_folder("sf0.001")
+    histories = query(
+        data_dir,
+        f"""WITH {shared_sql.TIMED_WATCHES}
+        SELECT list(movie_id ORDER BY rated_at, movie_id) FROM watches GROUP BY user_id HAVING count(*) > 1""",
+    )
+    films = sorted({film for (watched,) in histories for film in watched})
+    meetings = np.zeros((len(films), len(films)))
+    for places in (np.searchsorted(films, watched) for (watched,) in histories):
+        for step in range(1, 6):
+            meetings[places[:-step], places[step:]] += 1
+    meetings = meetings + meetings.T
+    expected = np.outer(meetings.sum(axis=0), meetings.sum(axis=0)) / meetings.sum()
+    values, axes = np.linalg.eigh(np.maximum(np.log((meetings + 2) / (expected + 2)), 0))
+    strongest = np.argsort(-np.abs(values))[:24]
+    exact = axes[:, strongest] * np.sqrt(np.abs(values[strongest]))
+
+    ids, vectors = zip(*sorted(plans.film_embeddings(spark, data_dir).collect()))
+    assert list(ids) == films
+    placed = np.linalg.norm(exact, axis=1) > 1e-6
+    exact, vectors = exact[placed] / np.linalg.norm(exact[placed], axis=1, keepdims=True), np.array(vectors)[placed]
+    ours, theirs = (np.argsort(-rows @ rows.T)[:, 1:11] for rows in (vectors, exact))
+    assert np.mean([len(set(one) & set(other)) for one, other in zip(ours, theirs)]) >= 9.7
