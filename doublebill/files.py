@@ -1,5 +1,9 @@
 """File operations through Hadoop, so that they work on every store Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +40,22 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if the path is taken."""
     system, location = locate(spark, path)
     system.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path on the same file system. Fails if that path is taken."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new, random name under ``parent`` for the block, and remove that folder afterwards."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, made_here = locate(spark, folder)
+    system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        system.delete(made_here, True)

@@ -6,7 +6,14 @@ more than once, so pass them a stored table (see :func:`doublebill.scratch.mater
 """
 
 from doublebill.operators.audience import audience_cover, dense_core
-from doublebill.operators.catalogue import current_catalogue, film_genres, name_pairs, name_rules, with_film_values
+from doublebill.operators.catalogue import (
+    compare_editions,
+    current_catalogue,
+    film_genres,
+    name_pairs,
+    name_rules,
+    with_film_values,
+)
 from doublebill.operators.changes import (
     apply_decisions,
     deciding_changes,
@@ -15,6 +22,7 @@ from doublebill.operators.changes import (
     support_changes,
     watch_shifts,
 )
+from doublebill.operators.closures import closed_itemsets
 from doublebill.operators.cohort import (
     Cohort,
     first_n_items,
@@ -23,6 +31,7 @@ from doublebill.operators.cohort import (
     opening_arrivals,
     restrict_to_items,
     restrict_to_users,
+    select_cohort,
     user_arrivals,
 )
 from doublebill.operators.communities import find_communities
@@ -37,14 +46,15 @@ from doublebill.operators.encoding import (
     watch_vectors,
 )
 from doublebill.operators.graph import connected_components, pagerank, rule_chains
+from doublebill.operators.history import rule_spans
 from doublebill.operators.itemsets import (
-    closed_itemsets,
     frequent_itemsets,
     frequent_sequences,
     itemset_rules,
     support_floor,
     top_itemsets,
 )
+from doublebill.operators.likeness import co_watching_by_likeness
 from doublebill.operators.neighbours import nearest_users, similar_audiences
 from doublebill.operators.pairs import (
     PAIR,
@@ -60,6 +70,7 @@ from doublebill.operators.recommend import hit_rate, popularity_chart, popularit
 from doublebill.operators.report import (
     describe_pairs,
     describe_rules,
+    label_rules,
     labelled_union,
     preview,
     rule_chart_data,
@@ -77,11 +88,11 @@ from doublebill.operators.rules import (
     pairs_among,
     prune_baskets,
     rule_confidence,
+    titled_pairs_and_rules,
 )
 from doublebill.operators.segments import cohort_sweep, load_nested_cohorts, nested_cohort_rules, segment_counts
 from doublebill.operators.sketches import (
     audience_sketches,
-    draws_needed,
     estimate_support,
     estimate_users,
     merge_sketches,
@@ -133,7 +144,9 @@ __all__ = [
     "both_directions",
     "bucket_mates",
     "closed_itemsets",
+    "co_watching_by_likeness",
     "cohort_sweep",
+    "compare_editions",
     "confident_rules",
     "connected_components",
     "copy_rings",
@@ -146,7 +159,6 @@ __all__ = [
     "describe_pairs",
     "describe_rules",
     "distinct_watches",
-    "draws_needed",
     "estimate_support",
     "estimate_users",
     "film_genres",
@@ -168,6 +180,7 @@ __all__ = [
     "item_titles",
     "itemset_rules",
     "join_sittings",
+    "label_rules",
     "labelled_union",
     "last_ratings",
     "load_nested_cohorts",
@@ -202,8 +215,10 @@ __all__ = [
     "rule_chart_data",
     "rule_confidence",
     "rule_lags",
+    "rule_spans",
     "sample_users",
     "segment_counts",
+    "select_cohort",
     "similar_audiences",
     "sitting_pairs",
     "sittings",
@@ -213,6 +228,7 @@ __all__ = [
     "support_changes",
     "support_floor",
     "timed_watches",
+    "titled_pairs_and_rules",
     "top_companions",
     "top_itemsets",
     "top_per_group",

@@ -1,6 +1,6 @@
 """The film catalogue: one current row per film, its genres, and titles for results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,11 +14,31 @@ def current_catalogue(movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_names() -> Column:
+    """The distinct, lower-case names in a catalogue row's ``genres``."""
+    names = F.transform(F.split("genres", r"\|"), lambda name: F.lower(F.trim(name)))
+    return F.array_remove(F.array_distinct(names), "")
+
+
+def release_year() -> Column:
+    """The year in brackets that ends a catalogue row's ``title``; null if there is none."""
+    return F.regexp_extract("title", r"\(([0-9]{4})\) *\z", 1).try_cast("int")
+
+
 def film_genres(movies: DataFrame) -> DataFrame:
     """One row per film and lower-case ``genre``."""
-    names = F.transform(F.split("genres", r"\|"), lambda name: F.lower(F.trim(name)))
-    genres = F.array_remove(F.array_distinct(names), "")
-    return current_catalogue(movies).select("movie_id", F.explode(genres).alias("genre"))
+    return current_catalogue(movies).select("movie_id", F.explode(genre_names()).alias("genre"))
+
+
+def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each film of two current catalogues with its ``status``, ``old_title`` and ``new_title``."""
+    old, new = (
+        edition.select("movie_id", F.col("title").alias(f"{name}_title"), F.lit(True).alias(f"in_{name}"))
+        for name, edition in (("old", old), ("new", new))
+    )
+    status = F.when(F.isnull("in_old"), "added").when(F.isnull("in_new"), "removed")
+    status = status.when(F.col("old_title").eqNullSafe(F.col("new_title")), "unchanged").otherwise("retitled")
+    return old.join(new, "movie_id", "full").select("movie_id", status.alias("status"), "old_title", "new_title")
 
 
 def with_film_values(rows: DataFrame, films: DataFrame, value: str, **film_columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doublebill.operators.catalogue import current_catalogue
 from doublebill.operators.ranking import first_n
 from doublebill.operators.watches import distinct_watches, identified
-from doublebill.scratch import Measured, materialize, measure
+from doublebill.scratch import Measured, lookup, materialize, measure
 from doublebill.settings import NUM_MOVIES, checked
 
 # The search for the first users starts with this many log rows per wanted user, and widens by this factor.
@@ -39,31 +39,30 @@ def user_arrivals(ratings: DataFrame) -> DataFrame:
     return identified(ratings).groupBy("user_id").agg(F.min("line_no").alias("line_no"))
 
 
-def opening_arrivals(ratings: DataFrame, users: int) -> Measured:
-    """The arrivals in an opening stretch of the log that holds at least so many ``users``, or else in all of it.
+def opening_arrivals(ratings: DataFrame, users: int, items: DataFrame | None = None) -> Measured:
+    """The arrivals in an opening stretch of the log that holds more than so many ``users``, or else in all of it.
 
-    The stretch is widened until it is long enough, so the first users of a huge log are found exactly without grouping
-    the whole log by user.
+    Given ``items``, only ratings of those count. The stretch is widened until it is long enough, so the first users of a
+    huge log are found exactly without grouping the whole log by user. Its bound reaches the scan as a filter.
     """
     total, start, end = ratings.agg(F.count("*"), F.min("line_no"), F.max("line_no")).first()
+    counted = ratings if items is None else restrict_to_items(ratings, items)
     stretch = (users + 1) * ROWS_PER_USER
     while stretch < total:
-        arrivals = measure(user_arrivals(ratings.where(F.col("line_no") <= start + (end - start) * stretch // total)))
-        if arrivals.rows >= users:
+        arrivals = measure(user_arrivals(counted.where(F.col("line_no") <= start + (end - start) * stretch // total)))
+        if arrivals.rows > users:
             return arrivals
         stretch *= WIDENING
-    return measure(user_arrivals(ratings))
+    return measure(user_arrivals(counted))
 
 
 @checked
 def first_n_users(ratings: DataFrame, n: int | None) -> DataFrame:
     """The arrivals of the first ``n`` users in the log, or of all if ``n`` is ``None``."""
-    return user_arrivals(ratings) if n is None else _first_arrivals(ratings, n).table
-
-
-def _first_arrivals(ratings: DataFrame, n: int) -> Measured:
+    if n is None:
+        return user_arrivals(ratings)
     arrivals = opening_arrivals(ratings, n)
-    return arrivals if arrivals.rows <= n else measure(first_n(arrivals.table, ARRIVAL_ORDER, n))
+    return first_n(arrivals.table, ARRIVAL_ORDER, n) if arrivals.rows > n else arrivals.table
 
 
 class Cohort(NamedTuple):
@@ -74,12 +73,24 @@ class Cohort(NamedTuple):
 
 
 @checked
-def load_watches(
+def select_cohort(
     movies: DataFrame, ratings: DataFrame, num_users: int | None = None, num_movies: int | None = NUM_MOVIES
 ) -> Cohort:
-    """Select the leading films, then the leading users among their raters. ``None`` lifts a cap."""
+    """Select the leading films, then the leading users among their raters. ``None`` lifts a cap.
+
+    The watches are not computed yet, so the caller can write them straight to where they belong.
+    """
     titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
     selected = restrict_to_items(identified(ratings), titles.lookup)
-    if num_users is not None:
-        selected = restrict_to_users(selected, _first_arrivals(selected, num_users).lookup)
-    return Cohort(materialize(distinct_watches(selected)), titles)
+    if num_users is not None and (arrivals := opening_arrivals(ratings, num_users, titles.lookup)).rows > num_users:
+        selected = restrict_to_users(selected, lookup(first_n(arrivals.table, ARRIVAL_ORDER, num_users)))
+    return Cohort(distinct_watches(selected), titles)
+
+
+@checked
+def load_watches(
+    movies: DataFrame, ratings: DataFrame, num_users: int | None = None, num_movies: int | None = NUM_MOVIES
+) -> Cohort:
+    """The cohort of :func:`select_cohort` with its watches stored, ready for several passes."""
+    watches, titles = select_cohort(movies, ratings, num_users, num_movies)
+    return Cohort(materialize(watches), titles)

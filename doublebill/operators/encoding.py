@@ -1,5 +1,7 @@
 """Dense numbers for users and films, and watch vectors over them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +27,26 @@ def item_titles(movies: DataFrame, items: DataFrame | None = None) -> DataFrame:
     return index_items(films.select("movie_id", "title")).select("movie_id", "movie_idx", "title")
 
 
-def sparse_vectors(watches: DataFrame, item_index: DataFrame) -> DataFrame:
-    """Each user's watch vector as its ``width`` and the ascending ``positions`` that hold a 1."""
+def sparse_vectors(watches: DataFrame, item_index: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each user's watch vector as its ``width`` and the ascending ``positions`` that hold a 1.
+
+    ``carry`` names columns of the watches that belong to the user and come along.
+    """
     slots = measure(item_index.select("movie_id", F.col("movie_idx").cast("int")))
     return (
         watches.join(slots.lookup, "movie_id")
-        .groupBy("user_id")
+        .groupBy("user_id", *carry)
         .agg(F.lit(slots.rows).cast("long").alias("width"), F.sort_array(F.collect_set("movie_idx")).alias("positions"))
     )
 
 
 def watch_vectors(sparse: DataFrame) -> DataFrame:
     """Write out :func:`sparse_vectors` as the array ``watched``, with a 0 or 1 in every slot."""
-    slots = F.sequence(F.lit(0), F.col("width").cast("int") - 1)
-    flags = F.transform(slots, lambda slot: F.array_contains("positions", slot).cast("int"))
+    # Each 1 is written with the zeros before it. One more beyond the end brings the last zeros, and is cut off.
+    ones = F.array_append("positions", F.col("width").cast("int"))
+    gaps = F.zip_with(ones, F.array_prepend("positions", -1), lambda one, before: one - before - 1)
+    stretches = F.transform(gaps, lambda gap: F.concat(F.array_repeat(F.lit(0), gap), F.array(F.lit(1))))
+    flags = F.slice(F.flatten(stretches), 1, F.col("width").cast("int"))
     return sparse.withColumn("watched", flags).drop("width", "positions")
 
 

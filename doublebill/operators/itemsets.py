@@ -44,14 +44,6 @@ def frequent_sequences(timed: DataFrame, min_support: int) -> DataFrame:
     return frequent_patterns(frequent, ["rated_at"], min_support).withColumnRenamed("pattern", "films")
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent sets that lose support with any further film. ``maximal`` ones have no frequent superset."""
-    supersets = _splits(itemsets).groupBy(F.col("antecedents").alias("films")).agg(F.max("support").alias("wider"))
-    wider = F.col("wider")
-    closed = itemsets.join(supersets, "films", "left").where(wider.isNull() | (wider < F.col("support")))
-    return closed.select("films", "support", wider.isNull().alias("maximal"))
-
-
 @checked
 def itemset_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The confident rules from the array ``antecedents`` to one ``consequent``.

@@ -8,7 +8,7 @@ gathers of it is bounded. No basket is ever cut short.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.scratch import lookup, measure, spread
@@ -18,6 +18,8 @@ CHUNK_SIZE = 1024
 # Where no basket can exceed this many chunks, the longest costs less than a pass to find it, and all are left whole.
 HARMLESS_CHUNKS = 6
 
+_TILE = ["low", "high"]
+
 
 def item_support(watches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of viewers of each watched film, as ``support``."""
@@ -33,15 +35,24 @@ def basket_pairs(
     along with the endings ``_a`` and ``_b``. ``longest`` is a known bound on basket length, which can save the pass
     that looks for long baskets.
     """
-    basket = [*by, "user_id"]
+    basket, entry = [*by, "user_id"], F.struct("movie_id", carry) if carry else F.col("movie_id")
+    a, b = F.col("a"), F.col("b")
+    if (tiled := _tiles(watches, basket, longest)) is None:
+        gathered = spread(watches, *basket).groupBy(*basket).agg(F.collect_list(entry).alias("entries"))
+        leading, partners = F.col("entries"), F.slice("entries", F.col("place") + 2, F.size("entries"))
+    else:
+        # A tile on the diagonal pairs one chunk with itself, and any other pairs its low chunk with its high one.
+        sides = (F.collect_list(F.when(F.col("chunk") == F.col(side), entry)).alias(f"{side}_side") for side in _TILE)
+        gathered = spread(tiled, *basket, *_TILE).groupBy(*basket, *_TILE).agg(*sides)
+        skipped = F.when(F.col("low") == F.col("high"), F.col("place") + 1).otherwise(0)
+        gathered = gathered.withColumns({f"{side}_side": F.sort_array(f"{side}_side") for side in _TILE})
+        leading, partners = F.col("low_side"), F.slice("high_side", skipped + 1, F.size("high_side"))
+    met = gathered.select("*", F.posexplode(leading).alias("place", "a")).select(*basket, a, F.explode(partners).alias("b"))
+    met = met.select(*basket, F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     if carry is None:
-        met = _meetings(watches, basket, F.col("movie_id"), longest)
-        return met.where(F.col("a") < F.col("b")).withColumnsRenamed({"a": "movie_a", "b": "movie_b"})
-    met = _meetings(watches, basket, F.struct("movie_id", carry), longest)
-    return met.where(F.col("a.movie_id") < F.col("b.movie_id")).select(
-        *basket,
-        *(F.col(side)["movie_id"].alias(f"movie_{side}") for side in "ab"),
-        *(F.col(side)[carry].alias(f"{carry}_{side}") for side in "ab"),
+        return met.toDF(*basket, *PAIR)
+    return met.select(*basket, a["movie_id"], b["movie_id"], a[carry], b[carry]).toDF(
+        *basket, *PAIR, f"{carry}_a", f"{carry}_b"
     )
 
 
@@ -56,7 +67,12 @@ def pair_count_changes(touched: DataFrame) -> DataFrame:
     ``touched`` holds all the films of those users, with a ``shift`` of 1 if gained, -1 if lost and 0 if kept. Pairs of
     two kept films are never generated, so the work follows the number of changes.
     """
-    met = _meetings(touched, ["user_id"], F.struct("movie_id", "shift"), None, leads=F.col("shift") != 0)
+    entry, key = F.struct("movie_id", "shift", "chunk"), ["user_id", *_TILE]
+    if (tiled := _tiles(touched, ["user_id"], None)) is None:
+        tiled = touched.withColumns(dict.fromkeys(["chunk", *_TILE], F.lit(0)))
+    sides = F.collect_list(F.when(F.col("shift") != 0, entry)).alias("a"), F.collect_list(entry).alias("b")
+    met = spread(tiled, *key).groupBy(*key).agg(*sides).withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+    met = met.where(F.col("a.chunk") + F.col("b.chunk") == F.col("low") + F.col("high"))
     film, other = F.col("a.movie_id"), F.col("b.movie_id")
     moved_together = (F.col("a.shift") == F.col("b.shift")) & (film < other)
     return (
@@ -78,17 +94,23 @@ def pairs_with_product(supports: DataFrame, least: float) -> DataFrame:
     """Pair up films whose supports may multiply to ``least`` or more, whether or not they share a user.
 
     Films are put in bands by the power of two of their support. Each film meets only the bands, from its own upwards,
-    that are high enough for it, so every pair that reaches ``least`` comes out, and none below half of it.
+    that are high enough for it, so every pair that reaches ``least`` comes out, and none below half of it. A band
+    with many films is split into chunks, so that it is not one join key.
     """
     support = F.col("support")
     film, band = F.struct(support, "movie_id"), F.floor(F.log2(support))
     highest = F.lit(supports.agg(F.max(band)).first()[0] or 0)
     lowest = F.greatest(band, F.floor(F.log2(F.floor(least / support))))
-    lesser = spread(supports.where(lowest <= highest), "movie_id").select(
-        film.alias("lesser"), F.explode(F.sequence(lowest, highest)).alias("band")
+    chunks = lookup(supports.groupBy(band.alias("band")).agg(F.ceil(F.count("*") / CHUNK_SIZE).alias("chunks")))
+    lesser = (
+        spread(supports.where(lowest <= highest), "movie_id")
+        .select(film.alias("lesser"), F.explode(F.sequence(lowest, highest)).alias("band"))
+        .join(chunks, "band")
+        .select("lesser", "band", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     )
-    greater = lookup(supports.select(film.alias("greater"), band.alias("band")))
-    met = lesser.join(greater, "band").where(F.col("lesser") < F.col("greater"))
+    chunk = F.pmod(F.xxhash64("movie_id"), "chunks").alias("chunk")
+    greater = lookup(supports.withColumn("band", band).join(chunks, "band").select(film.alias("greater"), "band", chunk))
+    met = lesser.join(greater, ["band", "chunk"]).where(F.col("lesser") < F.col("greater"))
     in_order = F.col("lesser.movie_id") < F.col("greater.movie_id")
     a = F.when(in_order, F.col("lesser")).otherwise(F.col("greater"))
     b = F.when(in_order, F.col("greater")).otherwise(F.col("lesser"))
@@ -100,31 +122,21 @@ def pairs_with_product(supports: DataFrame, least: float) -> DataFrame:
     )
 
 
-def _meetings(
-    rows: DataFrame, basket: list[str], entry: Column, longest: int | None, leads: Column | None = None
-) -> DataFrame:
-    """Let each entry ``a`` of a basket, or only each one that ``leads``, meet each entry ``b`` of that basket."""
-    leading, partner, tile = entry if leads is None else F.when(leads, entry), entry, []
-    if longest is None or longest > HARMLESS_CHUNKS * CHUNK_SIZE:
-        chunk_counts = rows.groupBy(*basket).agg(F.ceil(F.count("*") / CHUNK_SIZE).cast("int").alias("chunks"))
-        long_baskets = measure(chunk_counts.where(F.col("chunks") > 1))
-        if long_baskets.rows:
-            rows = _spread_over_tiles(rows.join(long_baskets.lookup, basket, "left").fillna(1, "chunks"))
-            tile = ["tile_a", "tile_b"]
-            leading = F.when(F.col("chunk") == F.col("tile_a"), leading)
-            partner = F.when(F.col("chunk") == F.col("tile_b"), partner)
-    sides = F.collect_list(leading).alias("a"), F.collect_list(partner).alias("b")
-    tiles = spread(rows, *basket, *tile).groupBy(*basket, *tile).agg(*sides)
-    return tiles.select(*basket, F.explode("a").alias("a"), "b").select(*basket, "a", F.explode("b").alias("b"))
-
-
-def _spread_over_tiles(rows: DataFrame) -> DataFrame:
-    """Copy each row to its chunk's row and column in its basket's square of tiles. A short basket is one tile."""
-    chunks, chunk, step = F.col("chunks"), F.col("chunk"), F.col("step")
-    other = F.pmod(chunk + step, chunks)
+def _tiles(rows: DataFrame, basket: list[str], longest: int | None) -> DataFrame | None:
+    """Give each row its ``chunk`` and copy it to every tile, ``low <= high``, that this chunk is a side of.
+
+    A short basket is one tile. If all are short, the result is ``None``.
+    """
+    if longest is not None and longest <= HARMLESS_CHUNKS * CHUNK_SIZE:
+        return None
+    chunk_counts = rows.groupBy(*basket).agg(F.ceil(F.count("*") / CHUNK_SIZE).cast("int").alias("chunks"))
+    long_baskets = measure(chunk_counts.where(F.col("chunks") > 1))
+    if not long_baskets.rows:
+        return None
     return (
-        rows.withColumn("chunk", F.pmod(F.xxhash64("movie_id"), chunks).cast("int"))
-        .withColumn("step", F.explode(F.sequence(1 - chunks, chunks - 1)))
-        .withColumn("tile_a", F.when(step < 0, other).otherwise(chunk))
-        .withColumn("tile_b", F.when(step < 0, chunk).otherwise(other))
+        rows.join(long_baskets.lookup, basket, "left")
+        .fillna(1, "chunks")
+        .withColumn("chunk", F.pmod(F.xxhash64("movie_id"), "chunks").cast("int"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
     )

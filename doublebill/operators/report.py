@@ -23,6 +23,11 @@ def describe_rules(named_rules: DataFrame) -> DataFrame:
     return named_rules.withColumn("sentence", sentence)
 
 
+def label_rules(named_rules: DataFrame) -> DataFrame:
+    """Add the ``label`` of each rule's bar in a chart."""
+    return named_rules.withColumn("label", fill(RULE_LABEL, "antecedent_title", "consequent_title"))
+
+
 @checked
 def preview(rows: DataFrame, keys: Sequence[str], n: int = 10) -> DataFrame:
     """The ``n`` rows with the smallest keys: a repeatable first look, not a ranking."""
@@ -43,10 +48,10 @@ def top_rules(rules: DataFrame, k: int = 20) -> DataFrame:
 @checked
 def rule_chart_data(named_rules: DataFrame, k: int = 20) -> DataFrame:
     """One bar per top rule for the confidence and support charts, with its ``label``."""
-    label = fill(RULE_LABEL, "antecedent_title", "consequent_title").alias("label")
-    return top_rules(named_rules, k).select("rank", *RULE, "confidence", "pair_support", label)
+    return label_rules(top_rules(named_rules, k)).select("rank", *RULE, "confidence", "pair_support", "label")
 
 
 def labelled_union(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack tables that have the same columns, with a first column ``name`` that says which one each row is from."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(label).alias(name), "*") for label, rows in tables.items()))
+    """Stack tables, with a first column ``name`` that says which one each row is from. Missing columns are null."""
+    labelled = (rows.select(F.lit(label).alias(name), "*") for label, rows in tables.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

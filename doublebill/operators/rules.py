@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.operators.catalogue import name_rules, with_film_values
+from doublebill.operators.catalogue import name_pairs, name_rules, with_film_values
 from doublebill.operators.cohort import load_watches, restrict_to_items
 from doublebill.operators.pairs import PAIR, item_support, pair_counts
 from doublebill.operators.watches import baskets
-from doublebill.scratch import Measured, measure
+from doublebill.scratch import Measured, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, checked
 
 RULE = ["antecedent", "consequent"]
@@ -90,6 +90,27 @@ def mine_pairs(watches: DataFrame, min_support: int = MIN_SUPPORT) -> FrequentPa
     return pairs_among(watches, frequent_items(item_support(watches), min_support))
 
 
+@checked
+def titled_pairs_and_rules(
+    mined: FrequentPairs, titles: DataFrame, min_confidence: float = MIN_CONFIDENCE
+) -> tuple[DataFrame, DataFrame]:
+    """Both reports as plain scans of one stored table, so that they can be written any number of times."""
+    pairs = materialize(name_pairs(mined.with_supports(), titles))
+    directions = (
+        F.struct(
+            F.col(f"movie_{first}").alias("antecedent"),
+            F.col(f"movie_{second}").alias("consequent"),
+            F.try_divide("pair_support", f"support_{first}").alias("confidence"),
+            "pair_support",
+            F.col(f"title_{first}").alias("antecedent_title"),
+            F.col(f"title_{second}").alias("consequent_title"),
+        )
+        for first, second in ("ab", "ba")
+    )
+    rules = confident_rules(pairs.select(F.inline(F.array(*directions))), min_confidence)
+    return pairs.drop("support_a", "support_b"), rules
+
+
 @checked
 def mine_rules(
     movies: DataFrame,

@@ -11,7 +11,7 @@ from doublebill.operators.pairs import PAIR, basket_pairs
 from doublebill.operators.ranking import with_position
 from doublebill.operators.rules import RULE, both_directions, confident_rules
 from doublebill.operators.watches import WATCH, identified
-from doublebill.scratch import lookup, materialize, measure
+from doublebill.scratch import materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, checked
 
 
@@ -36,8 +36,9 @@ def load_nested_cohorts(
     """The largest of the cohorts. Each watch has its user's 0-based ``position``, which marks out the smaller ones."""
     titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
     selected = restrict_to_items(identified(ratings), titles.lookup)
-    queue = with_position(opening_arrivals(selected, max(sizes)).table, ARRIVAL_ORDER, "position")
-    users = lookup(queue.where(F.col("position") < max(sizes)).select("user_id", "position"))
+    arrivals = opening_arrivals(ratings, max(sizes), titles.lookup)
+    queue = with_position(arrivals.table, ARRIVAL_ORDER, "position")
+    users = arrivals.as_lookup(queue.where(F.col("position") < max(sizes)).select("user_id", "position"))
     return Cohort(materialize(selected.select(*WATCH).join(users, "user_id").distinct()), titles)
 
 

@@ -1,7 +1,5 @@
 """Estimates that spare the log a shuffle: HyperLogLog summaries of audiences, and repeatable samples of users."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,9 +45,3 @@ def rolling_audience(ratings: DataFrame, months: int) -> DataFrame:
 def sample_users(rows: DataFrame, share: float, seed: int = 0) -> DataFrame:
     """All rows of a random ``share`` of the users. Whether a user is kept depends on their id and the seed alone."""
     return rows.where(stable_draw("user_id", seed) < share)
-
-
-@checked
-def draws_needed(error: float, risk: float) -> int:
-    """How many draws estimate a share to within ``error``, except with chance ``risk`` (Hoeffding's inequality)."""
-    return math.ceil(math.log(2 / risk) / (2 * error**2))

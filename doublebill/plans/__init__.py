@@ -19,7 +19,14 @@ from doublebill.plans.estimates import (
     sample_viewers,
 )
 from doublebill.plans.film_graph import film_communities, film_pagerank, rule_chains, rule_components
-from doublebill.plans.from_files import mine_rules_from_files, scan_movies, scan_ratings
+from doublebill.plans.from_files import (
+    mine_rules_from_files,
+    publish_reports_from_files,
+    refresh_catalogue,
+    scan_movies,
+    scan_ratings,
+    sweep_from_files,
+)
 from doublebill.plans.loading import (
     audit_inputs,
     distinct_watches,
@@ -63,6 +70,7 @@ from doublebill.plans.over_time import (
     follow_within_week,
     next_film_transitions,
     rule_drift,
+    rule_history,
     rule_watch_order,
     sitting_pairs,
     yearly_rules,
@@ -76,6 +84,7 @@ from doublebill.plans.recommendations import (
 )
 from doublebill.plans.rule_quality import (
     avoided_pairs,
+    co_watch_drivers,
     cohort_rule_stability,
     rating_correlation,
     rule_confidence_bounds,
@@ -99,6 +108,7 @@ __all__ = [
     "avoided_pairs",
     "basket_size_profile",
     "closed_itemsets",
+    "co_watch_drivers",
     "cohort_rule_stability",
     "cohort_sweep",
     "cohort_workload",
@@ -136,9 +146,11 @@ __all__ = [
     "preview_pairs",
     "preview_rules",
     "prune_baskets",
+    "publish_reports_from_files",
     "rating_correlation",
     "recommend_from_rules",
     "recommendation_hit_rate",
+    "refresh_catalogue",
     "rule_chains",
     "rule_changes",
     "rule_chart_data",
@@ -146,6 +158,7 @@ __all__ = [
     "rule_confidence",
     "rule_confidence_bounds",
     "rule_drift",
+    "rule_history",
     "rule_holdout_check",
     "rule_measures",
     "rule_watch_order",
@@ -159,6 +172,7 @@ __all__ = [
     "similar_films",
     "sitting_pairs",
     "sparse_watch_vectors",
+    "sweep_from_files",
     "threshold_grid",
     "top_itemsets",
     "update_pair_counts",

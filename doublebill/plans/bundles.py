@@ -58,7 +58,8 @@ def closed_itemsets(
     spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_share: float = MIN_SHARE
 ) -> DataFrame:
     """Condense the frequent sets to the closed ones, from which all supports follow, and mark the largest bundles."""
-    closed = ops.closed_itemsets(materialize(_itemsets(spark, data_dir, min_support, min_share)))
+    watches = all_watches(spark, data_dir)
+    closed = ops.closed_itemsets(watches, ops.support_floor(watches, min_support, min_share))
     return closed.select(*_listing(), "support", "maximal")
 
 

@@ -1,21 +1,36 @@
-"""Jobs that start from raw CSV files."""
+"""Jobs that start from raw CSV files.
+
+The mining jobs here take a catalogue and a ratings input, each a file, folder or glob, and publish plain files at fixed
+paths in ``output``. The broken lines go to ``rejected_lines``, and their number per file and fault to
+``rejected_counts``. A rerun completes what a stopped run left out; a run with other results needs another folder. If
+the files of an input were written side by side, ``order_column`` names a column that numbers their records.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
+from doublebill.plans.mining import report_sweep
+from doublebill.scratch import materialize
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, SWEEP_SIZES, checked
 from doublebill.sources.csv_files import read_lines
-from doublebill.sources.csv_import import MOVIES, RATINGS, Layout, import_lines
-from doublebill.sources.results import TITLED_RULES
+from doublebill.sources.csv_import import MOVIES, RATINGS, Layout, import_files, import_lines
+from doublebill.sources.data_folder import read_table
+from doublebill.sources.export import Export, export_results
+from doublebill.sources.results import SWEEP_RULES, TITLED_PAIRS, TITLED_RULES
 from doublebill.sources.store import Store, Table
-from doublebill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+REJECTED_LINES = Table("rejected_lines", "line_no long, file_name string, raw_line string, status string")
 REJECTED_COUNTS = Table("rejected_counts", "file_name string, status string, lines long")
+PAIR_REPORT = Table("pairs", f"{TITLED_PAIRS.schema}, sentence string")
+RULE_REPORT = Table("rules", f"{TITLED_RULES.schema}, sentence string")
+CHART = Table("chart", f"rank long, {TITLED_RULES.schema}, label string")
+CATALOGUE = Table("catalogue", "movie_id long, title string, genres string")
 
 
 @checked
@@ -28,21 +43,94 @@ def mine_rules_from_files(
     min_confidence: float = MIN_CONFIDENCE,
     num_movies: int | None = None,
     num_users: int | None = None,
+    order_column: str | None = None,
+) -> DataFrame:
+    """Go from catalogue and ratings CSV files to titled rules, as Parquet in ``<output>/rules``."""
+    movies, ratings, rejected = _import_inputs(spark, movies_path, ratings_path, order_column)
+    rules = ops.mine_rules(movies, ratings, num_users, num_movies, min_support, min_confidence)
+    export_results(spark, output, rejected | {Export(TITLED_RULES): rules})
+    return Export(TITLED_RULES).read(spark, output)
+
+
+@checked
+def publish_reports_from_files(
+    spark: SparkSession,
+    movies_path: str,
+    ratings_path: str,
+    output: str,
+    min_support: int = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    num_movies: int | None = None,
+    num_users: int | None = None,
+    k: int = 20,
+    order_column: str | None = None,
 ) -> DataFrame:
-    """Go from catalogue and ratings CSV files to stored, titled rules.
+    """Go from CSV files to the pair report, the rule report and the chart table of the ``k`` strongest rules.
 
-    ``output`` receives the ``rules``, both typed inputs with their quarantined lines, and ``rejected_counts`` per file
-    and fault. They are published together, so a run that stops leaves the previous result in place.
+    They are published in ``<output>/pairs-csv``, ``pairs-json``, ``rules-csv`` and so on, with their sentences or labels.
+    The result stacks the three as read back from the CSV files, with each rule's antecedent as ``movie_a``.
     """
+    movies, ratings, rejected = _import_inputs(spark, movies_path, ratings_path, order_column)
+    watches, titles = ops.load_watches(movies, ratings, num_users, num_movies)
+    pairs, rules = ops.titled_pairs_and_rules(ops.mine_pairs(watches, min_support), titles.lookup, min_confidence)
+    reports = {
+        PAIR_REPORT: ops.describe_pairs(pairs),
+        RULE_REPORT: ops.describe_rules(rules),
+        CHART: ops.label_rules(ops.top_rules(rules, k)),
+    }
+    exports = {Export(table, name): rows for table, rows in reports.items() for name in ("csv", "json")}
+    export_results(spark, output, rejected | exports)
+
+    as_pair = dict(zip([*ops.RULE, "antecedent_title", "consequent_title"], [*ops.PAIR, "title_a", "title_b"]))
+    published = {table.name: Export(table, "csv").read(spark, output).withColumnsRenamed(as_pair) for table in reports}
+    stacked = ops.labelled_union("report", published)
+    return stacked.select("report", *ops.PAIR, "pair_support", "confidence", "rank", "title_a", "title_b")
+
+
+@checked
+def sweep_from_files(
+    spark: SparkSession,
+    movies_path: str,
+    ratings_path: str,
+    output: str,
+    sizes: Sequence[int] = SWEEP_SIZES,
+    min_support: int = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    num_movies: int | None = None,
+    order_column: str | None = None,
+) -> DataFrame:
+    """Go from CSV files to the titled rules of several cohort sizes, and log the three strongest of each size.
+
+    The rules of all sizes are published together, as Parquet in ``<output>/sweep``.
+    """
+    movies, ratings, rejected = _import_inputs(spark, movies_path, ratings_path, order_column)
+    rules = ops.cohort_sweep(movies, ratings, sizes, min_support, min_confidence, num_movies)
+    export_results(spark, output, rejected | {Export(SWEEP_RULES): rules})
+    return report_sweep(spark, output)
+
+
+def refresh_catalogue(
+    spark: SparkSession, data_dir: str, movies_path: str, output: str | None = None, order_column: str | None = None
+) -> DataFrame:
+    """Bring the stored catalogue up to a new CSV edition, and show how it differs from the data folder's.
+
+    The table ``catalogue`` in ``output`` starts as the data folder's edition and then holds exactly the new one, with
+    its broken lines in ``rejected_lines``. Each film of either is ``added``, ``removed``, ``retitled`` or ``unchanged``,
+    and has its number of ``viewers`` in the log.
+    """
+
+    def edition(movies: DataFrame) -> DataFrame:
+        return ops.current_catalogue(movies).select(CATALOGUE.columns).replace("", None)
+
+    accepted, quarantined = import_files(spark, movies_path, MOVIES, order_column)
     store = Store(spark, output)
-    with store.commit("mine"):
-        movies = import_lines(read_lines(spark, movies_path), MOVIES, store)
-        ratings = import_lines(read_lines(spark, ratings_path), RATINGS, store)
-        faults = movies.quarantined.unionByName(ratings.quarantined).groupBy("file_name", "status")
-        rejected = store.replace(REJECTED_COUNTS, faults.agg(F.count("*").alias("lines")))
-        log.info("set %d broken lines aside", rejected.agg(F.sum("lines")).first()[0] or 0)
-        rules = ops.mine_rules(movies.accepted, ratings.accepted, num_users, num_movies, min_support, min_confidence)
-        return store.replace(TITLED_RULES, rules)
+    store.once("start", store.replace, CATALOGUE, edition(read_table(spark, data_dir, "movies")))
+    with store.commit("refresh"):
+        store.refresh(CATALOGUE, materialize(edition(accepted)))
+        store.refresh(REJECTED_LINES, quarantined)
+    viewers = ops.item_support(ops.distinct_watches(read_table(spark, data_dir, "ratings"))).toDF("movie_id", "viewers")
+    compared = ops.compare_editions(store.read(CATALOGUE, as_of="start"), store.read(CATALOGUE))
+    return compared.join(viewers, "movie_id", "left").fillna(0, "viewers")
 
 
 def scan_movies(
@@ -67,6 +155,18 @@ def scan_ratings(
     return _scan(spark, data_dir, csv_files, "rating_lines", RATINGS, output)
 
 
+def _import_inputs(
+    spark: SparkSession, movies_path: str, ratings_path: str, order_column: str | None
+) -> tuple[DataFrame, DataFrame, dict[Export, DataFrame]]:
+    """The good rows of the catalogue and of the ratings, and the reports on the other lines."""
+    movies = import_files(spark, movies_path, MOVIES, order_column)
+    ratings = import_files(spark, ratings_path, RATINGS, order_column)
+    lines = movies.quarantined.unionByName(ratings.quarantined)
+    log.info("set %d broken lines aside", lines.count())
+    counts = lines.groupBy("file_name", "status").agg(F.count("*").alias("lines"))
+    return movies.accepted, ratings.accepted, {Export(REJECTED_LINES): lines, Export(REJECTED_COUNTS): counts}
+
+
 def _scan(
     spark: SparkSession, data_dir: str, csv_files: str | None, table: str, layout: Layout, output: str | None
 ) -> DataFrame:

@@ -7,11 +7,11 @@ from doublebill import operators as ops
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import movies_and_ratings
-from doublebill.scratch import lookup
+from doublebill.scratch import lookup, spread
 from doublebill.settings import NUM_MOVIES, NUM_USERS, checked
+from doublebill.sources.data_folder import read_table
 from doublebill.sources.results import WATCHES
 from doublebill.sources.store import Store, Table
-from doublebill.sources.tables import read_table
 
 SLOTS = Table("titles", "movie_idx long, movie_id long, title string")
 VECTORS = Table("vectors", "user_id long, user_idx long, watched array<int>")
@@ -72,12 +72,13 @@ def load_cohort_vectors(
     ``output`` receives the cohort's ``watches``, its ``vectors`` as arrays of flags and the ``titles`` of the slots.
     The result shows the flags joined by commas.
     """
-    watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_users, num_movies)
+    watches, titles = ops.select_cohort(*movies_and_ratings(spark, data_dir), num_users, num_movies)
     store = Store(spark, output)
     with store.commit("load"):
-        store.replace(WATCHES, watches)
+        watches = store.replace(WATCHES, watches)
         slots = store.replace(SLOTS, ops.index_items(titles.table))
-        vectors = store.replace(VECTORS, ops.watch_vectors(ops.index_users(ops.sparse_vectors(watches, slots))))
+        numbered = spread(watches, "user_id").join(ops.index_users(watches.select("user_id").distinct()), "user_id")
+        vectors = store.replace(VECTORS, ops.watch_vectors(ops.sparse_vectors(numbered, slots, carry=["user_idx"])))
     return vectors.withColumn("watched", comma_list("watched"))
 
 

@@ -11,18 +11,16 @@ from doublebill.functions.numbers import choose_two
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_frequent_pairs, all_rules, all_watches, movies_and_ratings
-from doublebill.scratch import lookup, materialize, measure
-from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, NUM_USERS, checked
+from doublebill.scratch import lookup, materialize, measure, scratch_path
+from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, NUM_USERS, SWEEP_SIZES, checked
 from doublebill.sources import export
-from doublebill.sources.results import TITLED_PAIRS, TITLED_RULES
-from doublebill.sources.store import Store, Table
-from doublebill.sources.tables import read_table, small_table
+from doublebill.sources.data_folder import read_table
+from doublebill.sources.export import Export
+from doublebill.sources.results import SWEEP_RULES, TITLED_PAIRS, TITLED_RULES
+from doublebill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-SWEEP_SIZES = (500, 5_000, 41_250, 82_500, 165_000, 330_000)
-SWEEP_RULES = Table("rules", f"num_users long, {TITLED_RULES.schema}")
-
 
 @checked
 def item_support(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -225,11 +223,19 @@ def cohort_sweep(
     num_movies: int | None = NUM_MOVIES,
     output: str | None = None,
 ) -> DataFrame:
-    """Mine titled rules for several cohort sizes in one submission, and log the three strongest of each size."""
+    """Mine titled rules for several cohort sizes in one submission, and log the three strongest of each size.
+
+    They are published as Parquet in ``<output>/sweep``.
+    """
     rules = ops.cohort_sweep(*movies_and_ratings(spark, data_dir), sizes, min_support, min_confidence, num_movies)
-    store = Store(spark, output)
-    with store.commit("sweep"):
-        rules = store.replace(SWEEP_RULES, rules)
+    output = output or scratch_path(spark, "output")
+    export.export_results(spark, output, {Export(SWEEP_RULES): rules})
+    return report_sweep(spark, output)
+
+
+def report_sweep(spark: SparkSession, output: str) -> DataFrame:
+    """Read a published sweep and log the three strongest rules of each size."""
+    rules = Export(SWEEP_RULES).read(spark, output)
     highlights = ops.describe_rules(ops.top_per_group(rules, "num_users", ops.strongest_first(), 3))
     for size, _, sentence in sorted(highlights.select("num_users", "rank", "sentence").collect()):
         log.info("%d users: %s", size, sentence)
@@ -298,19 +304,15 @@ def export_results(
 ) -> DataFrame:
     """Save the titled pairs and rules as CSV and JSON files, and return the rules as read back from each format.
 
-    A later export to the same folder takes the place of the earlier one.
+    The files lie in ``<output>/pairs-csv``, ``rules-csv``, ``pairs-json`` and ``rules-json``. Exporting the same results
+    there again changes nothing, and exporting others is refused.
     """
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_users, num_movies)
-    films, pairs = ops.mine_pairs(watches, min_support)
-    mined = ops.FrequentPairs(films, materialize(pairs))
-    named_pairs = ops.name_pairs(mined.pairs, titles.lookup)
-    named_rules = materialize(ops.name_rules(mined.rules(min_confidence), titles.lookup))
-    store = Store(spark, output)
-    with store.commit("export"):
-        for file_format in set(formats):
-            export.export_results(named_pairs, store, TITLED_PAIRS, file_format)
-            log.info("rules exported to %s", export.export_results(named_rules, store, TITLED_RULES, file_format))
-    return ops.labelled_union("file_format", {name: export.read_export(store, TITLED_RULES, name) for name in formats})
+    pairs, rules = ops.titled_pairs_and_rules(ops.mine_pairs(watches, min_support), titles.lookup, min_confidence)
+    tables = {TITLED_PAIRS: pairs, TITLED_RULES: rules}
+    output = output or scratch_path(spark, "output")
+    export.export_results(spark, output, {Export(table, name): tables[table] for table in tables for name in formats})
+    return ops.labelled_union("file_format", {name: Export(TITLED_RULES, name).read(spark, output) for name in formats})
 
 
 EXPORT_RESULTS_SQL = f"""

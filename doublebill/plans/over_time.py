@@ -9,7 +9,7 @@ from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_timed_watches
 from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
-from doublebill.sources.tables import read_table
+from doublebill.sources.data_folder import read_table
 
 START_OF_2020 = 1_577_836_800
 
@@ -157,3 +157,39 @@ placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at,
 SELECT a.movie_id AS from_movie, b.movie_id AS to_movie, count(*) AS users,
        count(*) / sum(count(*)) OVER (PARTITION BY a.movie_id) AS probability
 FROM placed a JOIN placed b ON a.user_id = b.user_id AND a.place + 1 = b.place GROUP BY a.movie_id, b.movie_id"""
+
+
+@checked
+def rule_history(
+    spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Backfill the spans of days in which each rule held, so that any past day's rules can be looked up.
+
+    Days are counted from 1970 in UTC. A rule held on a day from its ``from_day`` on and before its ``until_day``.
+    """
+    return ops.rule_spans(all_timed_watches(spark, data_dir), min_support, min_confidence)
+
+
+RULE_HISTORY_SQL = f"""
+WITH {sql.TIMED_WATCHES},
+daily AS (
+  SELECT user_id, movie_id, rated_at // 86400 AS day FROM watches QUALIFY count(*) OVER (PARTITION BY movie_id) >= 100),
+films AS (
+  SELECT movie_id, day, sum(count(*)) OVER (PARTITION BY movie_id ORDER BY day) AS support
+  FROM daily GROUP BY movie_id, day),
+pairs AS (
+  SELECT antecedent, consequent, day, sum(count(*)) OVER (PARTITION BY antecedent, consequent ORDER BY day) AS shared
+  FROM (SELECT a.movie_id AS antecedent, b.movie_id AS consequent, greatest(a.day, b.day) AS day
+        FROM daily a JOIN daily b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id)
+  GROUP BY antecedent, consequent, day),
+states AS (
+  SELECT d.*, p.shared::BIGINT AS pair_support, p.shared / a.support AS confidence,
+         least(a.support, c.support) >= 100 AND confidence >= 0.7::DOUBLE AS holds
+  FROM (FROM (SELECT DISTINCT antecedent, consequent FROM pairs WHERE shared >= 70), (SELECT DISTINCT day FROM daily)) d
+  ASOF JOIN pairs p ON p.antecedent = d.antecedent AND p.consequent = d.consequent AND p.day <= d.day
+  ASOF JOIN films a ON a.movie_id = d.antecedent AND a.day <= d.day
+  ASOF JOIN films c ON c.movie_id = d.consequent AND c.day <= d.day),
+turns AS (FROM states QUALIFY holds <> lag(holds, 1, false) OVER (PARTITION BY antecedent, consequent ORDER BY day))
+SELECT antecedent, consequent, day AS from_day,
+       lead(day) OVER (PARTITION BY antecedent, consequent ORDER BY day) AS until_day, confidence, pair_support
+FROM turns QUALIFY holds"""

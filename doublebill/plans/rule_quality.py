@@ -10,10 +10,11 @@ from doublebill import operators as ops
 from doublebill.functions import measures
 from doublebill.functions.numbers import quotient
 from doublebill.plans import shared_sql as sql
-from doublebill.plans.inputs import all_frequent_pairs, all_watches
+from doublebill.plans.inputs import all_frequent_pairs, all_watches, movies_and_ratings
 from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
-from doublebill.sources.tables import read_table, small_table
+from doublebill.sources.data_folder import read_table
+from doublebill.sources.tables import small_table
 
 # The G statistic that independent films exceed once in a thousand times.
 MIN_G_SCORE = 10.83
@@ -352,3 +353,35 @@ SELECT antecedent, consequent, activity, count(*) AS viewers, count(b.user_id) A
        count(b.user_id) / count(*) AS group_confidence
 FROM {sql.rules()} JOIN watches a ON a.movie_id = antecedent JOIN activities USING (user_id)
 LEFT JOIN watches b ON b.user_id = a.user_id AND b.movie_id = consequent GROUP BY ALL"""
+
+
+@checked
+def co_watch_drivers(
+    spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Show how far common genres and close release years go with shared audiences and with rules.
+
+    All pairs of frequent catalogue films count, even those that share no user. A ``lift`` above 1 means that films so
+    alike are watched together more than chance would have it.
+    """
+    movies, ratings = movies_and_ratings(spark, data_dir)
+    watches, _ = ops.load_watches(movies, ratings, num_movies=None)
+    mined = ops.mine_pairs(watches, min_support)
+    return ops.co_watching_by_likeness(mined, movies, ops.count_users(watches), min_confidence)
+
+
+CO_WATCH_DRIVERS_SQL = f"""
+WITH {sql.LISTED_WATCHES}, {sql.SUPPORTS}, {sql.USERS},
+films AS (
+  SELECT movie_id, support, try_cast(regexp_extract(title, '[(]([0-9]{{4}})[)] *$', 1) AS BIGINT) AS year,
+         [lower(trim(g, ' ')) FOR g IN string_split(coalesce(genres, ''), '|') IF trim(g, ' ') <> ''] AS names
+  FROM supports JOIN catalogue USING (movie_id) WHERE support >= 100),
+observed AS {sql.pairs(min_support=100)}
+SELECT len(list_intersect(a.names, b.names)) AS shared_genres, coalesce(abs(a.year - b.year) // 10, -1) AS decades_apart,
+       count(*) AS pairs, coalesce(sum(pair_support), 0)::BIGINT AS co_watches,
+       sum(a.support * b.support / n) AS expected, co_watches / expected AS lift,
+       count(*) FILTER (pair_support / a.support >= 0.7::DOUBLE)
+         + count(*) FILTER (pair_support / b.support >= 0.7::DOUBLE) AS rules
+FROM films a JOIN films b ON a.movie_id < b.movie_id
+LEFT JOIN observed ON movie_a = a.movie_id AND movie_b = b.movie_id, population
+GROUP BY shared_genres, decades_apart"""

@@ -44,24 +44,24 @@ def _run_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _step_folder.get() or _run_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's scratch folder."""
-    parent = _step_folder.get() or _run_folder(spark, shared_folder(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder and remove it afterwards, so that endless jobs do not pile up tables."""
-    folder = scratch_path(spark, "step")
-    system, made_here = files.locate(spark, folder)
-    system.mkdirs(made_here)
-    token = _step_folder.set(folder)
-    try:
-        yield
-    finally:
-        _step_folder.reset(token)
-        system.delete(made_here, True)
+    with files.passing_folder(spark, _current_folder(spark), "step") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,8 +78,8 @@ class Measured:
 
     @cached_property
     def rows(self) -> int:
-        """The number of rows."""
-        return self.table.count()
+        """The number of rows. A small table is counted by one task, which saves a shuffle."""
+        return (self.table.coalesce(1) if self.size <= BROADCAST_BYTES else self.table).count()
 
     @cached_property
     def lookup(self) -> DataFrame:

@@ -1,9 +1,22 @@
-"""Results as CSV or JSON-lines files that read back without loss."""
+"""Results as plain Parquet, CSV or JSON-lines files at fixed paths, which any tool can read without loss.
 
-from pyspark.sql import DataFrame
+    <folder>/<table>/         Parquet
+    <folder>/<table>-csv/     UTF-8 CSV with a header, quoted as in RFC 4180
+    <folder>/<table>-json/    one JSON object per line
 
-from doublebill.settings import checked
-from doublebill.sources.store import Store, Table
+A result is written beside its path and moved there when it is whole, so a path holds all of it or does not exist. What
+is published is never changed or removed: the same result again is not written, and a different one is refused.
+"""
+
+from collections.abc import Mapping
+from os import PathLike
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from doublebill import files
+from doublebill.sources.store import Table, same_rows
 
 _CSV = {
     "header": True,
@@ -14,22 +27,46 @@ _CSV = {
     "multiLine": True,
     "lineSep": "\n",
 }
-FORMATS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
+FORMATS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False}}
+
+
+class Export(NamedTuple):
+    """A table in one of the ``FORMATS``."""
+
+    table: Table
+    file_format: str = "parquet"
 
+    def path(self, folder: str | PathLike) -> str:
+        """Where it lies in an output folder."""
+        ending = "" if self.file_format == "parquet" else f"-{self.file_format}"
+        return f"{str(folder).rstrip('/')}/{self.table.name}{ending}"
 
-@checked
-def export_results(rows: DataFrame, store: Store, table: Table, file_format: str) -> str:
-    """Write ``rows`` to the store's open commit, in place of any earlier export, and return the files' folder.
+    def read(self, spark: SparkSession, folder: str | PathLike, mode: str = "FAILFAST") -> DataFrame:
+        """Read it back with its declared types. A damaged file is an error, unless Spark's ``mode`` says otherwise."""
+        reader = spark.read.schema(self.table.schema).format(self.file_format)
+        return reader.options(mode=mode, **FORMATS[self.file_format]).load(self.path(folder))
 
-    Empty text is written as null, because CSV readers cannot tell the two apart and both formats should agree.
-    """
-    path = store.new_path(f"{table.name}-{file_format}")
-    rows.select(table.columns).replace("", None).write.format(file_format).options(**FORMATS[file_format]).save(path)
-    return path
+    def shape(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written. CSV cannot tell empty text from null, so both text formats write null."""
+        rows = rows.to(StructType.fromDDL(self.table.schema))
+        return rows if self.file_format == "parquet" else rows.replace("", None)
 
 
-@checked
-def read_export(store: Store, table: Table, file_format: str) -> DataFrame:
-    """Read the latest export of a table with its declared types. A damaged file is an error."""
-    reader = store.spark.read.schema(table.schema).format(file_format).options(mode="FAILFAST", **FORMATS[file_format])
-    return reader.load(store.paths(f"{table.name}-{file_format}"))
+def export_results(spark: SparkSession, folder: str | PathLike, results: Mapping[Export, DataFrame]) -> None:
+    """Publish the results that ``folder`` lacks, provided that those it has are the same as these."""
+    if unknown := {export.file_format for export in results} - FORMATS.keys():
+        raise ValueError(f"file_format must be one of {', '.join(FORMATS)}, got {unknown.pop()!r}")
+    missing = []
+    for export, rows in results.items():
+        if not files.exists(spark, export.path(folder)):
+            missing.append(export)
+        elif not same_rows(export.read(spark, folder, "PERMISSIVE"), export.shape(rows)):
+            raise ValueError(f"{export.path(folder)} already holds a different result; choose another output folder")
+    if not missing:
+        return
+    with files.passing_folder(spark, str(folder), "_writing") as staging:
+        for export in missing:
+            writer = export.shape(results[export]).write.format(export.file_format)
+            writer.options(**FORMATS[export.file_format]).save(export.path(staging))
+        for export in missing:
+            files.move(spark, export.path(staging), export.path(folder))

@@ -8,3 +8,4 @@ PAIR_COUNTS = Table("pair_counts", "movie_a long, movie_b long, pair_support lon
 RULES = Table("rules", "antecedent long, consequent long, confidence double, pair_support long")
 TITLED_PAIRS = Table("pairs", f"{PAIR_COUNTS.schema}, title_a string, title_b string")
 TITLED_RULES = Table("rules", f"{RULES.schema}, antecedent_title string, consequent_title string")
+SWEEP_RULES = Table("sweep", f"num_users long, {TITLED_RULES.schema}")

@@ -1,4 +1,4 @@
-"""The Parquet tables of a data folder, with their declared types."""
+"""The declared types of the input tables, and small tables made from Python rows."""
 
 from collections.abc import Iterable, Sequence
 
@@ -22,11 +22,6 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of rows, such as a job's report, into a table whose size the optimizer knows."""
     columns = StructType.fromDDL(schema)

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 Facts = set[tuple[int, ...]]
 
@@ -25,7 +26,7 @@ def on_new_facts(stream: DataFrame, emit: Callable[[int, Facts, Facts], list[tup
     ``stream`` has ``user_id`` first, and all its columns are longs without nulls. A fact is a row without its user.
     What is new follows from the state alone, so a replayed batch gives the same rows again.
     """
-    width = len(stream.columns) - 1
+    width, names = len(stream.columns) - 1, pd.Index(StructType.fromDDL(schema).names)
 
     def update(key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, width)
@@ -34,7 +35,7 @@ def on_new_facts(stream: DataFrame, emit: Callable[[int, Facts, Facts], list[tup
         if new:
             state.update((np.array(sorted(known | new), "<i8").tobytes(),))
             if emitted := emit(int(key[0]), known, new):
-                yield pd.DataFrame(np.array(emitted, np.int64))
+                yield pd.DataFrame(np.array(emitted, np.int64), columns=names)
 
     users = thin_out(stream).groupBy("user_id")
     return users.applyInPandasWithState(update, schema, "facts binary", "append", GroupStateTimeout.NoTimeout)

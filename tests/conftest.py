@@ -1,9 +1,9 @@
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from doublebill.sources.tables import SCHEMAS
 from tests.made_up import made_up_tables
-from tests.support import write_tables
+from tests.support import checked_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,31 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def all_written_plans():
+    """Check the plan of everything that any test writes, scratch tables included, and keep the plans."""
+    plans = []
+
+    def checking(write):
+        def check_and_write(writer, *arguments, **options):
+            plans.append(checked_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
+        yield plans
+
+
+@pytest.fixture
+def written_plans(all_written_plans):
+    """The plans of what this test writes."""
+    all_written_plans.clear()
+    return all_written_plans
+
+
 @pytest.fixture(scope="session")
 def odd_tables():
     """A few thousand made-up rows with every fault that the inputs may have."""

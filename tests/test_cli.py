@@ -2,7 +2,7 @@ import pytest
 
 from doublebill import cli
 from doublebill.plans.mining import TITLED_RULES_SQL
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_job_runs_with_its_options_and_saves_its_result(spark, odd_dir, tmp_path, capsys):
@@ -18,6 +18,16 @@ def test_sweep_takes_a_list_of_sizes_and_reports_three_rules_for_each(odd_dir, c
     assert reported == ["300 users"] * 3 + ["900 users"] * 3
 
 
+def test_a_folder_with_two_csv_files_leads_to_a_sweep_and_an_export(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("movieId,title\n1,Alder\n2,Birch\n")
+    (tmp_path / "ratings.csv").write_text("userId,movieId\n9,1\n7,1\n7,2\n8,1\n8,2\n")
+    common, rule = [str(tmp_path), "--min-support", "2", "--output", f"{tmp_path}/out"], (2, 1, 1.0, 2, "Birch", "Alder")
+    cli.main(["cohort_sweep", *common, "--sizes", "2", "3"])
+    cli.main(["export_results", *common, "--formats", "csv"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/sweep"), [(3, *rule)])
+    assert_rows(spark.read.csv(f"{tmp_path}/out/rules-csv", header=True, inferSchema=True), [rule])
+
+
 def test_bad_setting_ends_with_a_message(odd_dir, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["mine_rules", odd_dir, "--min-confidence", "7"])

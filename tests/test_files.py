@@ -9,19 +9,35 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from doublebill import operators as ops
-from doublebill import plans
+from doublebill import files, plans
 from doublebill.functions.csv_fields import split_line, unquote
-from doublebill.plans.from_files import REJECTED_COUNTS
+from doublebill.plans.from_files import CATALOGUE, REJECTED_LINES
 from doublebill.sources.csv_files import read_lines
 from doublebill.sources.csv_import import MOVIES, read_imported
-from doublebill.sources.export import export_results, read_export
+from doublebill.sources.export import Export, export_results
 from doublebill.sources.results import TITLED_PAIRS, TITLED_RULES
 from doublebill.sources.store import Store
 from doublebill.sources.tables import small_table
-from tests.support import assert_rows, stop
+from tests.support import assert_rows, ratings_of, stop, write_tables
 
 AWKWARD_TITLES = ['a, "b"', '"', '""', " pad ", "\\", 'x\\"', "1\n2", "3\r\n4", "5\r", "\t", "#", "null", "é映🎬", None]
+BEECH_TO_ASH = (2, 1, 1.0, 2, "Beech, The", "Ash II")
+
+
+def plain_records(folder):
+    """The records in a folder of CSV or JSON files, read without Spark."""
+    records = []
+    for path in Path(folder).rglob("part-*"):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file) if path.suffix == ".csv" else map(json.loads, file)
+    return records
+
+
+@pytest.fixture
+def paths(tmp_path):
+    (tmp_path / "movies.csv").write_text('movieId,title\n1,Ash\n2,"Beech, The"\n3,"Cut\n1,Ash II\n')
+    (tmp_path / "ratings.csv").write_text("movieId,userId\n1,7\n2,7\n3,7\n1,8\n2,8\n3,8\n1,9\nx,9\n\n")
+    return [str(tmp_path / name) for name in ("movies.csv", "ratings.csv", "out")]
 
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
@@ -81,40 +97,79 @@ def test_ratings_files_name_their_own_columns(spark, tmp_path):
     assert_rows(plans.scan_ratings(spark, str(tmp_path), "r*.csv"), expected)
 
 
-def test_files_to_rules_leaves_one_whole_result_through_a_stop_and_a_rerun(spark, tmp_path, monkeypatch):
-    (tmp_path / "movies.csv").write_text('movieId,title\n1,Ash\n2,"Beech, The"\n3,"Cut\n1,Ash II\n')
-    (tmp_path / "ratings.csv").write_text("movieId,userId\n1,7\n2,7\n3,7\n1,8\n2,8\n3,8\n1,9\nx,9\n\n")
-    paths = [str(tmp_path / name) for name in ("movies.csv", "ratings.csv", "out")]
-    store, rule = Store(spark, paths[2]), (2, 1, 1.0, 2, "Beech, The", "Ash II")
-    assert_rows(plans.mine_rules_from_files(spark, *paths, min_support=2), [rule])
-
+def test_files_to_rules_leaves_one_plain_result_through_a_stop_and_reruns(spark, paths, monkeypatch):
+    move, output = files.move, Path(paths[2])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ops, "mine_rules", stop)
+        patch.setattr(files, "move", lambda *given: stop() if given[-1].endswith("/rules") else move(*given))
+        plans.mine_rules_from_files(spark, *paths, min_support=2)
+    assert not (output / "rules").exists()
+
+    assert_rows(plans.mine_rules_from_files(spark, *paths, min_support=2), [BEECH_TO_ASH])
+    with pytest.raises(ValueError, match="already holds a different result"):
         plans.mine_rules_from_files(spark, *paths, min_support=2, num_users=2)
-    assert_rows(store.read(TITLED_RULES), [rule])
+    assert_rows(spark.read.parquet(f"{output}/rules"), [BEECH_TO_ASH])
+    rejected = spark.read.parquet(f"{output}/rejected_counts").drop("file_name")
+    assert_rows(rejected, [("bad_shape", 1), ("bad_id", 1), ("blank", 1)])
+    assert sorted(path.name for path in output.iterdir()) == ["rejected_counts", "rejected_lines", "rules"]
+
 
-    plans.mine_rules_from_files(spark, *paths, min_support=2, num_users=2)
-    assert_rows(store.read(TITLED_RULES), [rule, (1, 2, 1.0, 2, "Ash II", "Beech, The")])
-    assert_rows(store.read(REJECTED_COUNTS).drop("file_name"), [("bad_shape", 1), ("bad_id", 1), ("blank", 1)])
+def test_reports_are_published_once_with_their_sentences_and_labels(spark, paths):
+    expected = [("pairs", 1, 2, 2, None, None, "Ash II", "Beech, The")]
+    expected += [(report, 2, 1, 2, 1.0, rank, "Beech, The", "Ash II") for report, rank in (("rules", None), ("chart", 1))]
+    for _ in range(2):
+        assert_rows(plans.publish_reports_from_files(spark, *paths, min_support=2), expected)
+    for file_format in ("csv", "json"):
+        (pair,), (rule,), (bar,) = (plain_records(f"{paths[2]}/{row[0]}-{file_format}") for row in expected)
+        assert pair["sentence"] == "Ash II & Beech, The — watched together by 2 users"
+        assert rule["sentence"].endswith("they also watch 'Ash II' with confidence 1.00 (support=2)")
+        assert bar["label"] == "Beech, The → Ash II"
+
+
+def test_interleaved_files_go_by_their_own_numbers(spark, tmp_path):
+    texts = {
+        "m1.csv": "at,movieId,title\n2,2,Beech\n4,1,New\n",
+        "m2.csv": "title,movieId,at\nOld,1,3\nUnplaced,1,\n",
+        "r1.csv": "at,userId,movieId\n5,7,1\n",
+        "r2.csv": "at,userId,movieId\n4,8,1\n6,8,2\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    inputs = (str(tmp_path / name) for name in ("m*.csv", "r*.csv", "out"))
+    plans.sweep_from_files(spark, *inputs, sizes=[1, 2], min_support=1, order_column="at")
+    expected = [(1, 1, 2, 1.0, 1, "New", "Beech"), (1, 2, 1, 1.0, 1, "Beech", "New"), (2, 2, 1, 1.0, 1, "Beech", "New")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/sweep"), expected)
+
+
+def test_refresh_leaves_exactly_the_new_edition_and_then_changes_nothing(spark, tmp_path):
+    old = [(1, 1, "Draft", None), (2, 1, "Ash", "a"), (3, 2, "beech", None), (4, 3, "", None), (5, 4, "Elm", None)]
+    data_dir = write_tables(tmp_path, movies=[*old, (6, None, "x", None)], ratings=ratings_of({1: [1, 1, 5], None: [2]}))
+    (tmp_path / "new.csv").write_text('movieId,title\n01,Ash\n2,Beech\n3,\n5,Fir\n4,"Elm\n')
+    expected = [(1, "unchanged", "Ash", "Ash", 1), (2, "retitled", "beech", "Beech", 0), (3, "unchanged", None, None, 0)]
+    expected += [(4, "removed", "Elm", None, 0), (5, "added", None, "Fir", 1)]
+    store, stored = Store(spark, tmp_path / "out"), []
+    for _ in range(2):
+        assert_rows(plans.refresh_catalogue(spark, data_dir, f"{tmp_path}/new.csv", store.folder), expected)
+        stored += store.paths(CATALOGUE.name)
+    assert stored[0] == stored[1]
+    assert_rows(store.read(CATALOGUE).drop("genres"), [(1, "Ash"), (2, "Beech"), (3, None), (5, "Fir")])
+    assert_rows(store.read(REJECTED_LINES).select("raw_line"), [('4,"Elm',)])
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_export_loses_nothing_for_spark_or_other_readers(spark, tmp_path, file_format):
     rules = [(n, 2**40, 1 / (n + 3), 5, title, title) for n, title in enumerate(AWKWARD_TITLES)]
-    store = Store(spark, tmp_path)
-    with store.commit("export"):
-        folder = export_results(spark.createDataFrame(rules, TITLED_RULES.schema), store, TITLED_RULES, file_format)
-    assert_rows(read_export(store, TITLED_RULES, file_format), rules, tolerance=0)
-    records = []
-    for path in Path(folder).glob("part-*"):
-        with path.open(encoding="utf-8", newline="") as file:
-            records += csv.DictReader(file) if file_format == "csv" else map(json.loads, file)
-    assert {int(r["antecedent"]): r["consequent_title"] or None for r in records} == dict(enumerate(AWKWARD_TITLES))
+    export = Export(TITLED_RULES, file_format)
+    for _ in range(2):
+        export_results(spark, tmp_path, {export: small_table(spark, rules, TITLED_RULES.schema)})
+    assert_rows(export.read(spark, tmp_path), rules, tolerance=0)
+    records = plain_records(tmp_path / f"rules-{file_format}")
+    assert sorted((int(r["antecedent"]), r["consequent_title"] or None) for r in records) == [*enumerate(AWKWARD_TITLES)]
 
 
-def test_second_export_takes_the_place_of_the_first(spark, odd_dir, tmp_path):
+def test_second_export_leaves_each_row_once_at_its_path(spark, odd_dir, tmp_path):
     first = plans.export_results(spark, odd_dir, str(tmp_path)).collect()
     assert_rows(plans.export_results(spark, odd_dir, str(tmp_path)), first)
     pairs = plans.mine_pairs(spark, odd_dir).drop("sentence").replace("", None).collect()
     for file_format in ("csv", "json"):
-        assert_rows(read_export(Store(spark, tmp_path), TITLED_PAIRS, file_format), pairs)
+        assert_rows(Export(TITLED_PAIRS, file_format).read(spark, tmp_path), pairs)
+        assert len(plain_records(tmp_path / f"rules-{file_format}")) == len(first) / 2

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill import plans
-from doublebill.operators import itemsets, patterns
+from doublebill.operators import closures, itemsets, patterns
 from doublebill.sources.tables import small_table
 from tests.support import assert_rows, count_sets, random_baskets, ratings_of, watches_of, write_tables
 
@@ -32,6 +32,22 @@ def test_itemsets_match_brute_force(spark):
     assert_rows(ops.frequent_itemsets(watches_of(spark, BASKETS), 6), expected)
 
 
+@pytest.mark.parametrize("task_entries", [0, 100, closures.TASK_ENTRIES], ids=["shuffled", "mixed", "in-task"])
+def test_closed_and_maximal_sets_match_brute_force(spark, monkeypatch, task_entries):
+    monkeypatch.setattr(closures, "TASK_ENTRIES", task_entries)
+    baskets = {user: films | {1} | ({2} if 0 in films else set()) for user, films in BASKETS.items()}
+    frequent = {frozenset(films): n for films, n in count_sets(baskets, *range(1, 10)).items() if n >= 9}
+    wider = {films: [n for other, n in frequent.items() if other > films] for films in frequent}
+    expected = [(sorted(films), n, not wider[films]) for films, n in frequent.items() if n not in wider[films]]
+    assert 20 < len(expected) < len(frequent) / 2
+    assert_rows(ops.closed_itemsets(watches_of(spark, baskets), 9), expected)
+
+
+def test_a_much_copied_long_basket_is_one_closed_set(spark):
+    closed = ops.closed_itemsets(watches_of(spark, dict.fromkeys(range(100), range(40))), 100)
+    assert_rows(closed, [(list(range(40)), 100, True)])
+
+
 def test_subsets_of_a_much_copied_basket_are_shared_out_among_tasks(spark):
     sets = ops.frequent_itemsets(watches_of(spark, dict.fromkeys(range(5), range(18))), 5)
     loads = [row["count"] for row in sets.groupBy(F.spark_partition_id()).count().collect()]

@@ -6,10 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from doublebill import plans
-from tests.support import assert_matches_sql, data_folder, write_tables
+from doublebill.scratch import materialize
+from tests.support import assert_matches_sql, checked_plan, data_folder, write_tables
+
+
+def required_paths(job):
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
 
 JOBS = {name: getattr(plans, name) for name in plans.__all__}
-JOBS = {name: job for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters}
+JOBS = {name: job for name, job in JOBS.items() if required_paths(job) == ["data_dir"]}
 SQL = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
 CASES = [(name, tables) for name in JOBS for tables in ("sample", "odd", "empty") if SQL[name] or tables == "empty"]
 
@@ -50,10 +57,13 @@ def runs(request, spark, odd_dir, empty_dir):
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_result_is_right_without_cross_joins_or_row_wise_python(runs, capsys, name, tables):
-    runs[name, tables].result().explain()
-    plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+def test_result_is_right_without_cross_joins_or_row_wise_python(runs, name, tables):
+    checked_plan(runs[name, tables].result())
+
+
+def test_a_cross_join_cannot_hide_behind_a_stored_table(spark):
+    with pytest.raises(AssertionError, match="the plan has a"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 def test_mining_reads_two_columns_of_the_log_and_filters_them_in_the_scan(spark, odd_dir, capsys):
@@ -73,9 +83,8 @@ def test_repeating_and_reordering_the_log_changes_no_rule(spark, odd_tables, odd
 @pytest.mark.parametrize("name", plans.__all__)
 def test_refuses_bad_settings_before_reading(spark, name):
     job = getattr(plans, name)
-    _, *parameters = inspect.signature(job).parameters.values()
-    paths = ["no-such-folder" for parameter in parameters if parameter.default is parameter.empty]
+    paths = ["no-such-folder"] * len(required_paths(job))
     for setting, value in BAD_SETTINGS:
-        if setting in (parameter.name for parameter in parameters):
+        if setting in inspect.signature(job).parameters:
             with pytest.raises(ValueError, match=setting):
                 job(spark, *paths, **{setting: value})
