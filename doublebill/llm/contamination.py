@@ -55,7 +55,8 @@ def find_contamination(
     """One row for each document and each of the ``items`` (``item_id``, ``text``) that it contains.
 
     The result has the id, ``item_id``, ``shared_shingles``, ``item_shingles`` and their ratio ``containment``. Shingles
-    are compared by 64-bit hashes, ignoring case, punctuation and spacing. Whole texts are searched and none is shuffled.
+    are compared by 64-bit hashes, ignoring case, punctuation and spacing. Whole texts are searched and none is
+    shuffled.
 
     A document or item that is null or shorter than one shingle matches nothing. Repeated items count once; repeated
     documents are reported each time. Null ids are carried through, other columns are ignored, and an empty table on
@@ -90,7 +91,7 @@ def _search_block(texts: DataFrame, items: DataFrame, matching: Matching) -> Dat
 
 
 def _min_hashes(shingles: np.ndarray, firsts: np.ndarray, ends: np.ndarray, size: int, count: int) -> np.ndarray:
-    """A row of ``count`` min-hashes for each stretch of up to ``size`` shingles from ``firsts``, stopping at ``ends``."""
+    """A row of ``count`` min-hashes for each stretch of ``size`` shingles from ``firsts``, cut off at ``ends``."""
     members = shingles[np.minimum(firsts + np.arange(size)[:, None], ends - 1)].astype(np.uint32)
     return np.stack([(members * factor).min(axis=0) for factor in odd_multipliers(count).astype(np.uint32)], axis=1)
 
@@ -119,7 +120,7 @@ class _Partition:
 
 
 class _ItemIndex:
-    """One block of items. Those with up to ``2 ** level`` distinct shingles, and over half as many, form a partition."""
+    """One block of items. Those with up to ``2 ** level`` shingles, and over half as many, form a partition."""
 
     def __init__(self, ids: Sequence, texts: Sequence[str], matching: Matching) -> None:
         self.ids, self.matching = ids, matching

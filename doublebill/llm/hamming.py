@@ -1,4 +1,4 @@
-"""Links between 64-bit fingerprints that differ in few bits, by the generalised pigeonhole principle (Qin et al., 2018).
+"""Links between fingerprints that differ in few bits, by the generalised pigeonhole principle (Qin et al., 2018).
 
 Split the bits into ``m`` parts and give each part a radius of -1 or more, the radii adding up to ``distance - m + 1``.
 Two fingerprints within ``distance`` bits then lie within the radius in at least one part. Correlated bits are grouped,
@@ -109,20 +109,21 @@ class _Index:
                 values = _take_bits(fingerprints, bits)
                 yield self._rows(part, values, fingerprints, False)
                 for flipped in range(radii[part].max(initial=-1) + 1):
-                    masks = np.array([sum(1 << bit for bit in flips) for flips in combinations(range(len(bits)), flipped)])
+                    masks = np.array([sum(flips) for flips in combinations(1 << np.arange(len(bits)), flipped)])
                     reaching = np.flatnonzero(radii[part] >= flipped)
                     for chosen in np.array_split(reaching, math.ceil(len(reaching) * len(masks) / WORK_LIMIT)):
                         probed = (values[chosen, None] ^ masks).ravel()
                         yield self._rows(part, probed, fingerprints[chosen].repeat(len(masks)), True)
 
     def _rows(self, part: int, values: np.ndarray, fingerprints: np.ndarray, is_probe: bool) -> pa.RecordBatch:
-        buckets = values * len(self.parts) + part
-        return pa.record_batch({"bucket": buckets, "fingerprint": fingerprints, "is_probe": np.full(len(values), is_probe)})
+        columns = [values * len(self.parts) + part, fingerprints, np.full(len(values), is_probe)]
+        return pa.record_batch(columns, ["bucket", "fingerprint", "is_probe"])
 
     def _costs(self, fingerprints: np.ndarray, part: int) -> np.ndarray:
         """Estimated candidates plus the price of the probes, for each radius from -1 and each fingerprint."""
         bits, reach = self.parts[part], range(self.distance + 1)
-        shares, *others = (crowd[:, _take_bits(fingerprints, cell)] for cell, crowd in zip(_cells(bits), self.crowds[part]))
+        values = (_take_bits(fingerprints, cell) for cell in _cells(bits))
+        shares, *others = (crowd[:, own] for crowd, own in zip(self.crowds[part], values))
         for other in others:
             shares = np.stack([(shares[: apart + 1] * other[apart::-1]).sum(axis=0) for apart in reach])
         probes = np.array([[float(_ball(len(bits), radius))] for radius in reach])
@@ -196,7 +197,8 @@ def _tiles(postings: DataFrame) -> DataFrame:
     """The ``entries`` and ``probes`` of each bucket that has both. A crowded bucket becomes a grid of bounded tiles."""
     is_probe, fingerprint = F.col("is_probe"), F.col("fingerprint")
     sides = postings.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_probe) / TILE_SIDE).alias("rows"), F.ceil(F.count_if(is_probe) / TILE_SIDE).alias("columns")
+        F.ceil(F.count_if(~is_probe) / TILE_SIDE).alias("rows"),
+        F.ceil(F.count_if(is_probe) / TILE_SIDE).alias("columns"),
     )
     crowded = lookup(sides.where(F.greatest("rows", "columns") > 1))
     rows, columns, salt = F.col("rows"), F.col("columns"), F.xxhash64("fingerprint")

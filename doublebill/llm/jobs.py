@@ -110,7 +110,9 @@ SELECT page_id, u.host, u.path, s.host || s.path AS rule, coalesce(s.verdict, p.
 FROM parts u
 LEFT JOIN sites s ON ends_with('.' || u.host, '.' || s.host) AND starts_with(u.path, s.path)
 LEFT JOIN patterns p ON regexp_matches(
-    lower_url, p.pattern.replace('*', '.*').replace('^', '([^a-z0-9]|^|$)').replace('||', '^[^/?#]*://([^/?#]*[.@])?'), 's'
+    lower_url,
+    p.pattern.replace('*', '.*').replace('^', '([^a-z0-9]|^|$)').replace('||', '^[^/?#]*://([^/?#]*[.@])?'),
+    's'
 )
 QUALIFY row_number() OVER (
     PARTITION BY page_id ORDER BY length(rule) DESC, length(p.pattern) DESC, p.verdict DESC, p.pattern DESC

@@ -1,9 +1,10 @@
 """Removal of repeated runs of lines, by winnowing (Schleimer et al., 2003). Only built-in Spark functions are used.
 
 A *window* is a stretch of lines just long enough to be worth deleting. The smallest line hash in each window is kept as
-a fingerprint, so two copies of a run are certain to share one. Positions are joined on their fingerprints, and each match
-is extended backwards and forwards. An extension is compared only with its earliest occurrence, never with every other,
-so a line that half the corpus shares costs one row per copy. Overlapping extensions add up to the whole repeated run.
+a fingerprint, so two copies of a run are certain to share one. Positions are joined on their fingerprints, and each
+match is extended backwards and forwards. An extension is compared only with its earliest occurrence, never with every
+other, so a line that half the corpus shares costs one row per copy. Overlapping extensions add up to the whole repeated
+run.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +26,13 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """Delete each run of at least ``min_lines`` lines, or of at least ``min_words`` words, that has occurred before.
 
-    "Before" means in a document with a smaller id, or wholly earlier in the same one. Lines are compared by 64-bit hashes
-    without their outer white space. Blank lines are skipped in comparing, and are deleted with the line before them.
+    "Before" means in a document with a smaller id, or wholly earlier in the same one. Lines are compared by 64-bit
+    hashes without their outer white space. Blank lines are skipped in comparing, and are deleted with the line before
+    them.
 
-    Every row and column stays, even if no text is left. ``removed_col`` names a column to add or replace with the numbers
-    of the deleted lines, from 0. Null and empty texts are unchanged. Null ids come first, and different texts under one
-    id go by their hash. Rows equal in id and text are one document and come out alike. No rows give no rows.
+    Every row and column stays, even if no text is left. ``removed_col`` names a column to add or replace with the
+    numbers of the deleted lines, from 0. Null and empty texts are unchanged. Null ids come first, and different texts
+    under one id go by their hash. Rows equal in id and text are one document and come out alike. No rows give no rows.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
@@ -56,8 +58,8 @@ def remove_repeated_runs(
 def _outlines(rows: DataFrame, min_words: int) -> DataFrame:
     """Each document's non-blank ``lines``.
 
-    A line has its hash, its words up to ``min_words``, its own number as ``first``, and as ``last`` that of the last blank
-    line after it.
+    A line has its hash, its words up to ``min_words``, its own number as ``first``, and as ``last`` that of the last
+    blank line after it.
     """
 
     def describe(line: Column, number: Column) -> Column:
@@ -85,7 +87,7 @@ def _minimum_at(lines: Column) -> Column:
 
 
 def _winnow(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """One row per line that is the minimum of a window, with the lines ``around`` it and its place ``at`` among them."""
+    """One row per line that is a window's minimum, with the lines ``around`` it and its place ``at`` among them."""
 
     def minima(_line: Column, start: Column) -> Column:
         stretches = F.array(*(F.slice("lines", start + 1, length) for length in range(1, min_lines + 1)))

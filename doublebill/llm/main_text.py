@@ -106,7 +106,8 @@ def _weigh(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element,
         marks = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
         if parent in in_article or parent.tag == "article":
             in_article.add(element)
-        wraps_page = element in around_title and 2 * chars[element] > chars[root] and marks.isdisjoint({"header", "nav"})
+        holds_most = element in around_title and 2 * chars[element] > chars[root]
+        wraps_page = holds_most and marks.isdisjoint({"header", "nav"})
         heads_article = marks == {"header"} and element in in_article
         if not weights[parent] or (marks and not wraps_page and not heads_article):
             weights[element] = 0.0

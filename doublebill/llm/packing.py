@@ -35,7 +35,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Repeated rows each get a place of
     their own. Which of several equally long pieces gets which place follows the order of the input. A row whose length
-    is null or not positive needs no room and gets nulls; one longer than ``capacity`` is an error. No rows give no rows.
+    is null or not positive needs no room and gets nulls; one longer than ``capacity`` is an error. No rows give no
+    rows.
 
     The rows are stored once with serial numbers, so a retried task cannot hand out a place twice. Ranks come from the
     counts per input partition, so even the commonest length is never brought together.
@@ -96,8 +97,8 @@ def lay_out(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
 class _Stock:
     """The pieces not yet placed, with an index from every sum to the singles, pairs and triples that reach it.
 
-    ``ways[k, total]`` counts the choices of ``k`` available lengths that add up to ``total``. One lookup tells whether a
-    gap can be closed, and the table for one piece fewer tells with what.
+    ``ways[k, total]`` counts the choices of ``k`` available lengths that add up to ``total``. One lookup tells whether
+    a gap can be closed, and the table for one piece fewer tells with what.
     """
 
     def __init__(self, histogram: Mapping[int, int], capacity: int) -> None:
@@ -120,7 +121,7 @@ class _Stock:
                         self.ways[size, copies * length :] += sign * self.ways[size - copies, : -copies * length]
 
     def fill_sequence(self, longest: int) -> tuple[int, ...] | None:
-        """Lengths that fill a sequence exactly: the longest pieces in stock, then a complement of the gap they leave."""
+        """Lengths that fill a sequence exactly: the longest pieces in stock, then a complement of their gap."""
         taken, gap, length = (), self.capacity, longest
         while length:
             if self.counts[length] <= taken.count(length):

@@ -37,8 +37,8 @@ def near_duplicate_groups(
     Fingerprints that differ in ``max_distance`` bits or fewer are linked, and a group is all that links reach. Equal
     fingerprints are searched once, however many documents have them; null and empty texts share the fingerprint 0.
 
-    Repeated rows are repeated in the result. Rows with a null id link others like any row, and a group of only such rows
-    has a null ``component_id``. Other columns are ignored, and no rows give no rows.
+    Repeated rows are repeated in the result. Rows with a null id link others like any row, and a group of only such
+    rows has a null ``component_id``. Other columns are ignored, and no rows give no rows.
     """
     grouped = _group(docs, shingle_words, max_distance, id_col, text_col)
     return grouped.select("key.id", "fingerprint", "leader.id").toDF(id_col, "fingerprint", "component_id")
@@ -64,7 +64,8 @@ def drop_near_duplicates(
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``."""
-    rows = materialize(docs.select(row_key(id_col, text_col), simhash(text_col, shingle_words)).toDF("key", "fingerprint"))
+    rows = docs.select(row_key(id_col, text_col), simhash(text_col, shingle_words))
+    rows = materialize(rows.toDF("key", "fingerprint"))
     seniority = F.struct(F.isnull("key.id").alias("unnamed"), "key")
     classes = materialize(rows.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("count")))
     links = spanning_links(classes.select("fingerprint"), max_distance)

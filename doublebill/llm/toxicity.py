@@ -28,6 +28,8 @@ CUE_RATIO, CUE_DOCUMENTS, CUE_EVIDENCE = 25, 3, 13.0
 SKETCH_SIZE = 9
 # The field is fitted on stretches of this many words.
 SNIPPET_WORDS = 24
+# Probabilities are given to this many decimals. Further ones would depend on the other texts in a batch.
+DIGITS = 9
 
 _SPANS = "array<struct<start: long, end: long>>"
 _VERDICT = "score double, spans array<struct<start: long, end: long, probability: double>>"
@@ -46,12 +48,13 @@ class ToxicityModel:
 
     def _judge(self, texts: list[str]) -> list[tuple]:
         words, marginals = _tag(self.tagger, texts)
-        scores = _logistic(_summarise(words, marginals) @ self.curve)
+        scores = _logistic(_summarise(words, marginals) @ self.curve).round(DIGITS)
         tagged = marginals > 0.5
         goes_on = tagged & np.roll(tagged, 1) & _follows(words)
         spans = [[] for _ in texts]
         for first, last in zip(np.flatnonzero(tagged & ~goes_on), np.flatnonzero(tagged & ~np.roll(goes_on, -1))):
-            spans[words.owners[first]].append((words.starts[first], words.ends[last], marginals[first : last + 1].max()))
+            probability = marginals[first : last + 1].max().round(DIGITS)
+            spans[words.owners[first]].append((words.starts[first], words.ends[last], probability))
         return list(zip(np.where(np.diff(words.bounds) > 0, scores, 0.0), spans))
 
 
@@ -109,8 +112,8 @@ def learn_from_spans(examples: DataFrame, max_snippets: int = 10_000) -> Toxicit
     An optional boolean ``toxic`` labels the whole text; without it, a text is toxic if it has a span. Optional
     ``look_alikes`` are spans of harmless words that deserve attention. Null texts and spans are empty.
 
-    The field is fitted on at most ``max_snippets`` stretches of words, half of them around spans and look-alikes, and the
-    curve on at most as many texts. All are picked by hash. Without toxic examples, nothing is found toxic.
+    The field is fitted on at most ``max_snippets`` stretches of words, half of them around spans and look-alikes, and
+    the curve on at most as many texts. All are picked by hash. Without toxic examples, nothing is found toxic.
     """
     spans = F.coalesce(F.col("spans").cast(_SPANS), F.array().cast(_SPANS))
     notable = F.concat(spans, F.coalesce("look_alikes", F.array())) if "look_alikes" in examples.columns else spans
@@ -205,7 +208,8 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners = np.tile(words.owners[fresh], len(words.forms))
             toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[owners]
             once_per_text = np.unique(places[toxic] * len(texts) + owners[toxic]) // len(texts)
-            counts = [np.bincount(seen, minlength=len(forms)) for seen in (places[toxic], places[~toxic], once_per_text)]
+            sightings = places[toxic], places[~toxic], once_per_text
+            counts = [np.bincount(seen, minlength=len(forms)) for seen in sightings]
             yield pa.record_batch([forms.view(np.int64), *counts], ["form", "toxic", "clean", "docs"])
 
 

@@ -37,9 +37,9 @@ def site_rules(sites: DataFrame) -> DataFrame:
 def pattern_rules(patterns: DataFrame) -> DataFrame:
     """Rules from a table of ``verdict`` and ``pattern``, in the notation of advert block lists.
 
-    A pattern is looked for anywhere in the URL, ignoring the case of A to Z. ``*`` stands for any text and ``^`` for the
-    edge of a token. A leading ``||`` ties it to the start of the host or of one of its labels, and ``|`` at either end to
-    that end of the URL. Rows without a pattern are left out.
+    A pattern is looked for anywhere in the URL, ignoring the case of A to Z. ``*`` stands for any text and ``^`` for
+    the edge of a token. A leading ``||`` ties it to the start of the host or of one of its labels, and ``|`` at either
+    end to that end of the URL. Rows without a pattern are left out.
     """
     pattern = _lower_ascii(F.col("pattern"))
     body = _quote(F.regexp_replace(pattern, r"\A\|\|?|\|\z", ""))
@@ -68,13 +68,13 @@ def judge_urls(
 ) -> DataFrame:
     """Judge each URL by a union of :func:`site_rules` and :func:`pattern_rules`.
 
-    The result has the id, ``host``, ``path``, the winning site ``rule``, the ``verdict`` and the winning ``pattern``. The
-    longest rule of each kind wins; of equally long ones a block, then the last by name. The verdict is the site rule's,
-    else the pattern's, else ``default``.
+    The result has the id, ``host``, ``path``, the winning site ``rule``, the ``verdict`` and the winning ``pattern``.
+    The longest rule of each kind wins; of equally long ones a block, then the last by name. The verdict is the site
+    rule's, else the pattern's, else ``default``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the path follows up to
-    ``?`` or ``#``. Both are empty for a URL that is null or lacks ``://``. Rows equal in id and URL give one row, a null
-    id is an id like any other, other columns are ignored, and no rows give no rows.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the path follows up
+    to ``?`` or ``#``. Both are empty for a URL that is null or lacks ``://``. Rows equal in id and URL give one row, a
+    null id is an id like any other, other columns are ignored, and no rows give no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
@@ -105,7 +105,8 @@ def _rules(rows: DataFrame, is_site: bool, name: Column, regex: Column, outline:
     tokens = F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit(_ANY_URL)))
     refusal = F.raise_error(F.concat(F.lit(f"the verdict must be {ALLOW} or {BLOCK} in the rule "), name))
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(refusal)
-    return rows.select(F.lit(is_site), name, verdict, regex, tokens).toDF("is_site", "name", "verdict", "regex", "tokens")
+    rules = rows.select(F.lit(is_site), name, verdict, regex, tokens)
+    return rules.toDF("is_site", "name", "verdict", "regex", "tokens")
 
 
 def _url_tokens(url: str) -> Column:

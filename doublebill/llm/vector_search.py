@@ -1,8 +1,8 @@
 """Largest-inner-product search with randomly rotated one-bit codes (Gao and Long, 2024).
 
-A vector is centred, rotated at random and reduced to its signs. With three correction scalars, those packed bits give an
-unbiased estimate of any inner product and a bound on its error. Only vectors whose upper bound reaches the best exact
-scores found so far are reranked with their full values.
+A vector is centred, rotated at random and reduced to its signs. With three correction scalars, those packed bits give
+an unbiased estimate of any inner product and a bound on its error. Only vectors whose upper bound reaches the best
+exact scores found so far are reranked with their full values.
 """
 
 import math
@@ -55,7 +55,9 @@ class Quantizer:
         errors = np.sqrt(np.maximum(bits * scales**2 - squares, 0) / (bits - 1))
         return _pack(rotated > 0), np.column_stack([scales, residuals @ self.centre, errors])
 
-    def estimate(self, queries: np.ndarray, codes: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def estimate(
+        self, queries: np.ndarray, codes: np.ndarray, corrections: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The estimated inner product of each query with each encoded vector, and its standard error."""
         rotated = (queries - self.centre) @ self.rotation
         bits, lows = rotated.shape[1], rotated.min(axis=1, keepdims=True)
@@ -85,13 +87,13 @@ def nearest_vectors(
 ) -> DataFrame:
     """Each query's ``k`` vectors of largest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Scores are exact, in double precision, and ties go to the smaller id. A true neighbour is missed only if its estimate
-    falls short by over ``confidence`` standard errors. Every query meets every code, in tiles of about ``block_rows``
-    vectors and as many queries, so the work grows with their product but no task does.
+    Scores are exact, in double precision, and ties go to the smaller id. A true neighbour is missed only if its
+    estimate falls short by over ``confidence`` standard errors. Every query meets every code, in tiles of about
+    ``block_rows`` vectors and as many queries, so the work grows with their product but no task does.
 
-    Rows with a null id, and vectors that are null, zero, not of the commonest length or hold a null or non-finite value,
-    take no part on either side. Of rows that share an id, the smallest vector counts. Other columns are ignored. A query
-    with fewer than ``k`` candidates gets them all, and an empty table on either side gives no rows.
+    Rows with a null id, and vectors that are null, zero, not of the commonest length or hold a null or non-finite
+    value, take no part on either side. Of rows that share an id, the smallest vector counts. Other columns are ignored.
+    A query with fewer than ``k`` candidates gets them all, and an empty table on either side gives no rows.
     """
     if k < 1 or block_rows < 1 or confidence < 0:
         raise ValueError("k and block_rows must be positive, and confidence not negative")

@@ -8,8 +8,14 @@ from doublebill.llm.chat import Turn, chatml, format_chats, locate_turns, parse_
 from doublebill.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
 
-PIECES = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<", "|", "\\", "n", "\n", "x", "y", "🎬"])).map("".join)
-TALK = [Turn("user", "Sum?"), Turn("assistant", "<think>1+1</think>Two"), Turn("user", "x"), Turn("assistant", "<think>hm</think>Yes")]
+BITS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "n", "\n", "x", "y", "🎬"]
+TEXTS = st.lists(st.sampled_from(BITS)).map("".join)
+TALK = [
+    Turn("user", "Sum?"),
+    Turn("assistant", "<think>1+1</think>Two"),
+    Turn("user", "x"),
+    Turn("assistant", "<think>hm</think>Yes"),
+]
 
 
 def forgetful(turns):
@@ -32,7 +38,7 @@ def masked(segments):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.builds(Turn, PIECES, PIECES), max_size=4))
+@given(st.lists(st.builds(Turn, TEXTS, TEXTS), max_size=4))
 def test_any_text_survives_the_round_trip_and_is_located(turns):
     output, spans, rewritten = locate_turns(chatml, turns)
     assert parse_chatml(output) == turns and not rewritten
@@ -55,8 +61,9 @@ def test_a_turn_that_the_template_leaves_out_has_an_empty_span():
 
 def test_odd_rows(spark):
     long_text = "é" * 1_000_000
-    rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "assistant", None), (1, 5, "user", "b"), (1, -1, None, "a")]
-    found = format_chats(turns_of(spark, [*rows, (None, 1, "assistant", long_text), (None, 0, "user", "")])).collect()
+    rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "assistant", None), (1, 5, "user", "b")]
+    rows += [(1, -1, None, "a"), (None, 1, "assistant", long_text), (None, 0, "user", "")]
+    found = format_chats(turns_of(spark, rows)).collect()
     assert {row.conv_id: parse_chatml(row.text) for row in found} == {
         1: [("", "a"), ("assistant", ""), ("user", "b"), ("user", "b"), ("user", "z")],
         None: [("user", ""), ("assistant", long_text)],

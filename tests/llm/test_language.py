@@ -52,7 +52,8 @@ def test_empty_tables(spark):
     nothing = docs_of(spark, [], ", lang string")
     assert language.learn_profiles(nothing) == {}
     assert language.identify_languages(nothing, {"north": ["a"]}).isEmpty()
-    assert_rows(language.identify_languages(docs_of(spark, [(1, "ka")]), {}).select("lang_pred", "score"), [("und", 0.0)])
+    unlearned = language.identify_languages(docs_of(spark, [(1, "ka")]), {})
+    assert_rows(unlearned.select("lang_pred", "score"), [("und", 0.0)])
 
 
 def test_held_out_documents_are_identified(spark):

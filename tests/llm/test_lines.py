@@ -27,7 +27,8 @@ def by_all_runs(docs, min_lines, min_words):
 def test_winnowing_finds_every_repeated_run(spark, min_lines, min_words):
     draw = random.Random(8)
     stock = ["", " ", "a", " a\r", "b", "c d", prose(1, 4), prose(2, 5), prose(3, 9)]
-    docs = [(doc_id, "\n".join(draw.choices(stock, k=draw.randint(1, 16)))) for doc_id in draw.sample(range(-99, 99), 90)]
+    ids = draw.sample(range(-99, 99), 90)
+    docs = [(doc_id, "\n".join(draw.choices(stock, k=draw.randint(1, 16)))) for doc_id in ids]
     expected = list(by_all_runs(docs, min_lines, min_words))
     assert sum(bool(removed) for *_, removed in expected) > 5
     found = remove_repeated_runs(docs_of(spark, docs), min_lines, min_words, removed_col="removed")

@@ -19,11 +19,13 @@ def sentences(seed, count):
 
 
 BLOCKS = ["A title", sentences(1, 5), "A heading", "one", "two", sentences(2, 3), "Short.", "cell", sentences(3, 6)]
-STORY = "<h1>{}</h1><p>{}</p><h2>{}</h2><ul><li>{}<li>{}</ul><blockquote>{}</blockquote><p>{}<table><tr><td>{}</table><p>{}"
-STORY = STORY.format(*BLOCKS)
+STORY = (
+    "<h1>{}</h1><p>{}</p><h2>{}</h2><ul><li>{}<li>{}</ul><blockquote>{}</blockquote><p>{}<table><tr><td>{}</table><p>{}"
+).format(*BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{sentences(n, 1)}</a>' for n in range(9)) + "</ul>"
 REPLIES = "".join(f"<div id=r{n}><b>Reader</b><p>{sentences(20 + n, 4)}</p></div>" for n in range(12))
 NOTE = sentences(9, 2)
+SCRAPS = "<p> </p> <li> <td> </div> <div <b> </b> <svg> <![x]> <!-- &#0; &#xD800; a > <".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}<aside>{NOTE}</aside></article>"
@@ -33,7 +35,7 @@ LAYOUTS = {
     "unnamed": f'<div class="q1">{LINKS}</div><div class="q2"><div class="q3">{STORY}</div><div class="q4">{REPLIES}'
     f'</div></div><div class="q5"><p>{NOTE}</div>',
     "table": f'<table><tr><td class="l">{LINKS}<p>{NOTE}<td class="r">{STORY}<tr><td colspan=2>{NOTE}</table>',
-    "wrapped": f'<form><div class="content-sidebar-wrap"><div>{STORY}</div><div class="sidebar">{NOTE}</div></div></form>',
+    "wrapped": f'<form><div class="content-sidebar-wrap"><div>{STORY}</div><div class="sidebar">{NOTE}</form>',
     "hidden": f'<title>T</title><div>{STORY}<script>"</p>"</script><style>p{{}}</style><p hidden>{NOTE}</p>'
     f'<span style="display: none">{NOTE}</span><!-- {NOTE} --><button>Share</button></div>',
 }
@@ -59,7 +61,7 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </div> <div <b> </b> <svg> <![x]> <!-- &#0; &#xD800; a > <".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     main_text("".join(pieces)).encode()
 
@@ -76,7 +78,8 @@ def test_overlong_references():
 def test_odd_rows(spark):
     pages = {None: "", "": "", "<nav>Home</nav>": "", "bare": "bare", "<div><b>" * 20_000 + "deep": "deep"}
     pages["<p>Word." * 30_000] = "\n".join(["Word."] * 30_000)
-    rows = with_clashing_columns(small_table(spark, [(page, "old") for page in [*pages, "bare"]], "html string, text string"))
+    rows = [(page, "old") for page in [*pages, "bare"]]
+    rows = with_clashing_columns(small_table(spark, rows, "html string, text string"))
     assert_rows(extract_main_text(rows).select("text", "key"), ((text, "mine") for text in [*pages.values(), "bare"]))
     assert extract_main_text(rows.limit(0)).isEmpty()
 
@@ -84,7 +87,8 @@ def test_odd_rows(spark):
 def test_the_sample_pages_give_exactly_their_articles(spark):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows("pages")]
     assert_rows(jobs.html_extraction(spark, data_folder("sf0.01")), ((*row, len(row[2])) for row in expected))

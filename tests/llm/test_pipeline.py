@@ -32,7 +32,8 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_the_rest(spark, data_dir)
         8: f"{prose(9, 500)} {leak} {prose(10, 500)}",
     }
     changes = [{3: ...}, {5: prose(8, 20)}, {2: ..., 7: ...}, {8: ...}]
-    docs = docs_of(spark, ((*row, None, None, None) for row in kept.items()), ", lang string, source string, n_chars long")
+    rows = [(*row, None, None, None) for row in kept.items()]
+    docs = docs_of(spark, rows, ", lang string, source string, n_chars long")
     columns = docs.dtypes
     for (_, stage), change in zip(corpus_pipeline.STAGES, changes):
         docs = materialize(stage(spark, docs, data_dir))

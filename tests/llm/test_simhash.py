@@ -35,7 +35,9 @@ def close_pairs(values, distance):
     return [(a, b) for a in values for b in values if ((values[a] ^ values[b]) % 2**64).bit_count() <= distance]
 
 
-@pytest.mark.parametrize(("distance", "n_parts", "tile_side"), [(3, None, 16), (3, 2, 1024), (6, 5, 40), (0, None, 1024)])
+@pytest.mark.parametrize(
+    ("distance", "n_parts", "tile_side"), [(3, None, 16), (3, 2, 1024), (6, 5, 40), (0, None, 1024)]
+)
 def test_links_connect_what_comparing_all_pairs_connects(spark, monkeypatch, distance, n_parts, tile_side):
     monkeypatch.setattr(hamming, "TILE_SIDE", tile_side)
     monkeypatch.setattr(hamming, "WORK_LIMIT", 500)

@@ -79,7 +79,8 @@ def test_marked_spans_teach_words_that_offend_only_together(spark):
 
     phrases = [("wet sock", True), ("wet", False), ("sock", False)]
     rows = [example(seed, *phrases[seed % 3]) for seed in range(150)] + [(None, None), ("a", [None])]
-    learned = toxicity.learn_from_spans(small_table(spark, rows, "text string, spans array<struct<start: int, end: int>>"))
+    examples = small_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
+    learned = toxicity.learn_from_spans(examples)
     docs = docs_of(spark, [(1, "ba wet sock lo"), (2, "ba wet lo mi sock tu")])
     found = {row.doc_id: [span[:2] for span in row.spans] for row in toxicity.score_toxicity(docs, learned).collect()}
     assert found == {1: [(3, 11)], 2: []}

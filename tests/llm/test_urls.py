@@ -26,7 +26,8 @@ def patterns_of(spark, rows):
 
 def test_site_rules_match_trying_every_rule(spark):
     sites = [*jobs.SITES, ("block", "a+b.net", ""), ("allow", "é", "/"), ("block", "example.org", "/Up/")]
-    hosts = ["org", "example.org", "W.Example.ORG", "notexample.org", "example.org.com", "x.org:80", "a+b.net", "É", "x.é", ""]
+    hosts = ["org", "example.org", "W.Example.ORG", "notexample.org", "example.org.com", "x.org:80"]
+    hosts += ["a+b.net", "É", "x.é", ""]
     paths = ["", "/", "/es", "/es/", "/ES/", "/en/17", "/fr/x?y", "/Up/", "?/de/", "#.org/", "/x.com/de/", "/de/\n"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)] + ["x.org/", "", "a?u=b://c.org/d://e"]
 
@@ -42,7 +43,7 @@ def test_site_rules_match_trying_every_rule(spark):
 
 def test_patterns_decide_where_no_site_rule_fits(spark):
     blocked = ["||ads^", "^casino^", "track*.gif|", "|ftp:", "pill", None, ""]
-    rules = patterns_of(spark, [("allow", "||ads.good.net^"), ("allow", "pill"), *(("block", text) for text in blocked)])
+    rules = patterns_of(spark, [("allow", "||ads.good.net^"), ("allow", "pill"), *product(["block"], blocked)])
     verdicts = {
         "http://x.ADS.net/": ("block", "||ads^"),
         "http://roads.net/.ads/": ("allow", None),
