@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all of ``docs``. All but the
-last return the columns that they were given, whatever those are called. An empty table passes through every stage.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all of ``docs``. All but
+the last return the columns that they were given, whatever those are called. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from doublebill.scratch import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay, and so do repeats."""
+    """Drop what a model of the folder's labelled documents finds toxic. Null, empty and clean repeated texts stay."""
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
