@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from doublebill.operators.pairs import item_support
 from doublebill.operators.ranking import with_position
 from doublebill.operators.rules import frequent_items
+from doublebill.operators.watches import baskets
 from doublebill.scratch import lookup, materialize, measure, spread
 from doublebill.settings import checked
 
@@ -37,8 +38,8 @@ def closed_itemsets(watches: DataFrame, min_support: int) -> DataFrame:
 
     numbered = with_position(frequent_items(item_support(watches), min_support), ["support", "movie_id"], "number")
     numbers = lookup(numbered.drop("support"))
-    baskets = watches.join(numbers, "movie_id").groupBy("user_id").agg(F.sort_array(F.collect_list("number")).alias("rest"))
-    rows = baskets.select(F.array().cast("array<long>"), F.lit(-1), "rest", F.lit(1)).toDF(*_BRANCH, "rest", "weight")
+    whole = baskets(watches.join(numbers, "movie_id").withColumn("movie_id", F.col("number")))
+    rows = whole.select(F.array().cast("array<long>"), F.lit(-1), "films", F.lit(1)).toDF(*_BRANCH, "rest", "weight")
     found = []
     while True:
         rows = materialize(rows.groupBy(*_BRANCH, "rest").agg(F.sum("weight").alias("weight")))

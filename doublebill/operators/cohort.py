@@ -42,8 +42,8 @@ def user_arrivals(ratings: DataFrame) -> DataFrame:
 def opening_arrivals(ratings: DataFrame, users: int, items: DataFrame | None = None) -> Measured:
     """The arrivals in an opening stretch of the log that holds more than so many ``users``, or else in all of it.
 
-    Given ``items``, only ratings of those count. The stretch is widened until it is long enough, so the first users of a
-    huge log are found exactly without grouping the whole log by user. Its bound reaches the scan as a filter.
+    Given ``items``, only ratings of those count. The stretch is widened until it is long enough, so the first users of
+    a huge log are found exactly without grouping the whole log by user. Its bound reaches the scan as a filter.
     """
     total, start, end = ratings.agg(F.count("*"), F.min("line_no"), F.max("line_no")).first()
     counted = ratings if items is None else restrict_to_items(ratings, items)

@@ -19,8 +19,8 @@ def rule_spans(timed: DataFrame, min_support: int = MIN_SUPPORT, min_confidence:
     """Each unbroken run of days on which a rule held, given all watches up to each day.
 
     A run has its ``from_day`` with that day's ``confidence`` and ``pair_support``, and the ``until_day`` on which it no
-    longer held, null if it still does. No day is mined: a rule can change only when one of its counts does, so the daily
-    gains are added up per rule. A task sorts at most one row per rule and day.
+    longer held, null if it still does. No day is mined: a rule can change only when one of its counts does, so the
+    daily gains are added up per rule. A task sorts at most one row per rule and day.
     """
     day = F.col("day")
     watches = timed.select(*WATCH, quotient(F.col("rated_at"), DAY).alias("day"))

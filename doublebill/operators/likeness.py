@@ -19,12 +19,13 @@ def co_watching_by_likeness(
 ) -> DataFrame:
     """Group all pairs of frequent films by ``shared_genres`` and ``decades_apart``, which is -1 for an unknown year.
 
-    Each group has its ``pairs``, their ``co_watches``, the number ``expected`` of independent films, the ``lift`` and its
-    ``rules``. Pairs without a shared user are never listed: films with the same genres and year are one kind, and the
-    sums over two kinds follow from the kinds' own totals.
+    Each group has its ``pairs``, their ``co_watches``, the number ``expected`` of independent films, the ``lift`` and
+    its ``rules``. Pairs without a shared user are never listed: films with the same genres and year are one kind, and
+    the sums over two kinds follow from the kinds' own totals.
     """
     kind = F.struct(F.sort_array(genre_names()).alias("genres"), release_year().alias("year"))
-    films = measure(current_catalogue(movies).select("movie_id", kind.alias("kind")).join(mined.films.lookup, "movie_id"))
+    listed = current_catalogue(movies).select("movie_id", kind.alias("kind"))
+    films = measure(listed.join(mined.films.lookup, "movie_id"))
 
     shared, support = F.col("pair_support"), F.col("support").cast("double")
     rules = sum(F.count_if(shared / F.col(f"support_{side}") >= min_confidence) for side in "ab")

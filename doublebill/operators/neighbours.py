@@ -51,7 +51,8 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, extra_
 
     trees = BASE_TREES + 2 * (histories.count() // BUCKET_SIZE).bit_length() + extra_trees
     signed = materialize(spread(histories, history).select(history, _signature(trees).alias("signature")))
-    met = bucket_mates(materialize(_buckets(signed.select(history, "signature.*"))), "bucket", "history", carry="sketch")
+    buckets = materialize(_buckets(signed.select(history, "signature.*")))
+    met = bucket_mates(buckets, "bucket", "history", carry="sketch")
     words = range(SKETCH_BITS // 64)
     differing = sum(F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word])) for word in words)
     close = met.select("first", "second", "bucket", differing).toDF(*PAIR, "bucket", "differing")

@@ -47,7 +47,8 @@ def basket_pairs(
         skipped = F.when(F.col("low") == F.col("high"), F.col("place") + 1).otherwise(0)
         gathered = gathered.withColumns({f"{side}_side": F.sort_array(f"{side}_side") for side in _TILE})
         leading, partners = F.col("low_side"), F.slice("high_side", skipped + 1, F.size("high_side"))
-    met = gathered.select("*", F.posexplode(leading).alias("place", "a")).select(*basket, a, F.explode(partners).alias("b"))
+    met = gathered.select("*", F.posexplode(leading).alias("place", "a"))
+    met = met.select(*basket, a, F.explode(partners).alias("b"))
     met = met.select(*basket, F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     if carry is None:
         return met.toDF(*basket, *PAIR)
@@ -109,8 +110,8 @@ def pairs_with_product(supports: DataFrame, least: float) -> DataFrame:
         .select("lesser", "band", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     )
     chunk = F.pmod(F.xxhash64("movie_id"), "chunks").alias("chunk")
-    greater = lookup(supports.withColumn("band", band).join(chunks, "band").select(film.alias("greater"), "band", chunk))
-    met = lesser.join(greater, ["band", "chunk"]).where(F.col("lesser") < F.col("greater"))
+    greater = supports.withColumn("band", band).join(chunks, "band").select(film.alias("greater"), "band", chunk)
+    met = lesser.join(lookup(greater), ["band", "chunk"]).where(F.col("lesser") < F.col("greater"))
     in_order = F.col("lesser.movie_id") < F.col("greater.movie_id")
     a = F.when(in_order, F.col("lesser")).otherwise(F.col("greater"))
     b = F.when(in_order, F.col("greater")).otherwise(F.col("lesser"))

@@ -67,8 +67,8 @@ def publish_reports_from_files(
 ) -> DataFrame:
     """Go from CSV files to the pair report, the rule report and the chart table of the ``k`` strongest rules.
 
-    They are published in ``<output>/pairs-csv``, ``pairs-json``, ``rules-csv`` and so on, with their sentences or labels.
-    The result stacks the three as read back from the CSV files, with each rule's antecedent as ``movie_a``.
+    They are published in ``<output>/pairs-csv``, ``pairs-json``, ``rules-csv`` and so on, with their sentences or
+    labels. The result stacks the three as read back from the CSV files, with each rule's antecedent as ``movie_a``.
     """
     movies, ratings, rejected = _import_inputs(spark, movies_path, ratings_path, order_column)
     watches, titles = ops.load_watches(movies, ratings, num_users, num_movies)
@@ -115,8 +115,8 @@ def refresh_catalogue(
     """Bring the stored catalogue up to a new CSV edition, and show how it differs from the data folder's.
 
     The table ``catalogue`` in ``output`` starts as the data folder's edition and then holds exactly the new one, with
-    its broken lines in ``rejected_lines``. Each film of either is ``added``, ``removed``, ``retitled`` or ``unchanged``,
-    and has its number of ``viewers`` in the log.
+    its broken lines in ``rejected_lines``. Each film of either is ``added``, ``removed``, ``retitled`` or
+    ``unchanged``, and has its number of ``viewers`` in the log.
     """
 
     def edition(movies: DataFrame) -> DataFrame:

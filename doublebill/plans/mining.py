@@ -304,8 +304,8 @@ def export_results(
 ) -> DataFrame:
     """Save the titled pairs and rules as CSV and JSON files, and return the rules as read back from each format.
 
-    The files lie in ``<output>/pairs-csv``, ``rules-csv``, ``pairs-json`` and ``rules-json``. Exporting the same results
-    there again changes nothing, and exporting others is refused.
+    The files lie in ``<output>/pairs-csv``, ``rules-csv``, ``pairs-json`` and ``rules-json``. Exporting the same
+    results there again changes nothing, and exporting others is refused.
     """
     watches, titles = ops.load_watches(*movies_and_ratings(spark, data_dir), num_users, num_movies)
     pairs, rules = ops.titled_pairs_and_rules(ops.mine_pairs(watches, min_support), titles.lookup, min_confidence)

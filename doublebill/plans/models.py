@@ -49,7 +49,8 @@ def learned_recommendations(
     min_gain = max(hits, key=lambda gain: (hits[gain], gain))
     store = Store(spark, output)
     with store.commit("fit"):
-        store.replace(TUNING, small_table(spark, [(gain, hits[gain], gain == min_gain) for gain in hits], TUNING.schema))
+        trials = [(gain, found, gain == min_gain) for gain, found in hits.items()]
+        store.replace(TUNING, small_table(spark, trials, TUNING.schema))
         model = NeighbourModel.fit(holdout.training, store, min_gain)
         suggestions = materialize(model.recommend(holdout.training, k))
         methods = {

@@ -377,7 +377,8 @@ films AS (
          [lower(trim(g, ' ')) FOR g IN string_split(coalesce(genres, ''), '|') IF trim(g, ' ') <> ''] AS names
   FROM supports JOIN catalogue USING (movie_id) WHERE support >= 100),
 observed AS {sql.pairs(min_support=100)}
-SELECT len(list_intersect(a.names, b.names)) AS shared_genres, coalesce(abs(a.year - b.year) // 10, -1) AS decades_apart,
+SELECT len(list_intersect(a.names, b.names)) AS shared_genres,
+       coalesce(abs(a.year - b.year) // 10, -1) AS decades_apart,
        count(*) AS pairs, coalesce(sum(pair_support), 0)::BIGINT AS co_watches,
        sum(a.support * b.support / n) AS expected, co_watches / expected AS lift,
        count(*) FILTER (pair_support / a.support >= 0.7::DOUBLE)

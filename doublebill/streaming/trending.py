@@ -22,7 +22,8 @@ def track_trending(
     """Keep the top ``k`` films by distinct viewers for windows of ``weeks`` weeks that start every week.
 
     Spark's state holds each week in which a user rated a film once, and the counts. It emits those that a batch raises,
-    in whichever windows its rows fall. Counts never fall, so the new leaders are among the old ones and the raised films.
+    in whichever windows its rows fall. Counts never fall, so the new leaders are among the old ones and the raised
+    films.
     """
 
     def windows(facts: Facts) -> Facts:

@@ -36,7 +36,8 @@ def starred(*rows):
 
 # 20 users. Film 1 has 10 viewers, 7 of whom are all the viewers of film 2; film 3 has the other 10.
 SEVEN_OF_TEN = crowd((7, [1, 2]), (3, [1]), (10, [3]))
-LONG_TAIL = list(range(100, 120))
+ASH_TO_BEECH = "If a user watches 'Ash', they also watch 'Beech' with confidence 0.70 (support=7)"
+RARE = list(range(100, 120))
 
 CASES = {
     "prune_baskets": Case(
@@ -94,7 +95,7 @@ CASES = {
         [(1, 2, 1.0, 2, 2, 1, 0.5), (2, 1, 1.0, 2, 1, 1, 1.0), (3, 4, 1.0, 2, 0, 0, None)],
     ),
     "rules_by_viewer_activity": Case(
-        crowd((2, [1, 2, 5, 6, 7]), (1, [1, 2, *LONG_TAIL[:4]]), (1, [1, 2, *LONG_TAIL[:18]]), (1, [1, *LONG_TAIL]), (2, [2])),
+        crowd((2, [1, 2, 5, 6, 7]), (1, [1, 2, *RARE[:4]]), (1, [1, 2, *RARE[:18]]), (1, [1, *RARE]), (2, [2])),
         {"min_support": 4},
         [(1, 2, "light", 2, 2, 1.0), (1, 2, "regular", 2, 2, 1.0), (1, 2, "heavy", 1, 0, 0.0)],
     ),
@@ -114,7 +115,9 @@ CASES = {
         {"k": 1, "min_support": 2},
         [(1, 1, 2, 1, 1 / 3), (2, 1, 1, 1, 1 / 3), (3, 1, 1, 1, 1 / 3)],
     ),
-    "recommend_from_rules": Case(crowd((3, [1, 2, 3, 4]), (1, [2, 1])), {"k": 1, "min_support": 3}, [(4, 1, 3, 0.75, 1)]),
+    "recommend_from_rules": Case(
+        crowd((3, [1, 2, 3, 4]), (1, [2, 1])), {"k": 1, "min_support": 3}, [(4, 1, 3, 0.75, 1)]
+    ),
     "recommendation_hit_rate": Case(
         crowd((3, [1, 2, 8]), (1, [1, 2, 1]), (5, [3]), (2, [4, 3])),
         {"k": 1, "min_support": 3},
@@ -129,7 +132,9 @@ CASES = {
         [(1, 2, 3, 0.5), (1, 3, 3, None)],
     ),
     "identical_baskets": Case(
-        ratings_of({5: [10, 9], -2: [9, 10, 9], 3: [9], 4: [9, None], 6: [9, 10, 11]}), {}, [("9,10", 2, 2, -2), ("9", 1, 2, 3)]
+        ratings_of({5: [10, 9], -2: [9, 10, 9], 3: [9], 4: [9, None], 6: [9, 10, 11]}),
+        {},
+        [("9,10", 2, 2, -2), ("9", 1, 2, 3)],
     ),
     # One viewer is exactly 2% of the 50 users of 2019, and too few among the 51 of 2020.
     "yearly_rules": Case(
@@ -142,12 +147,18 @@ CASES = {
         [(2019, 1, 2, 1.0, 1), (2019, 2, 1, 1.0, 1)],
     ),
     "rule_drift": Case(
-        timed((1, 1, 9), (1, 2, 9), (1, 2, 11), (2, 2, 9), (3, 1, 10), (3, 2, 10), (4, 3, 9), (4, 4, 9), (5, 3, 10), (6, 4, 10)),
+        timed(
+            *[(1, 1, 9), (1, 2, 9), (1, 2, 11), (2, 2, 9), (3, 1, 10), (3, 2, 10)],
+            *[(4, 3, 9), (4, 4, 9), (5, 3, 10), (6, 4, 10)],
+        ),
         {"split_at": 10, "min_support": 1},
         [(1, 2, 1.0, 1.0, "kept"), (2, 1, 0.5, 1.0, "gained"), (3, 4, 1.0, 0.0, "lost"), (4, 3, 1.0, 0.0, "lost")],
     ),
     "rule_watch_order": Case(
-        timed((1, 1, 10), (1, 2, 5), (2, 1, 10), (2, 2, 10), (3, 1, 10), (3, 2, 13), (4, 1, 10), (4, 2, 30), (4, 1, 99)),
+        timed(
+            *[(1, 1, 10), (1, 2, 5), (2, 1, 10), (2, 2, 10)],
+            *[(3, 1, 10), (3, 2, 13), (4, 1, 10), (4, 2, 30), (4, 1, 99)],
+        ),
         {"min_support": 4},
         [(1, 2, 4, 2, 1, 1, 0), (2, 1, 4, 1, 2, 1, -3)],
     ),
@@ -157,7 +168,10 @@ CASES = {
         [(1, 2, 3, 2), (1, 4, 1, 1), (2, 4, 1, 1)],
     ),
     "follow_within_week": Case(
-        timed((1, 1, 5), (1, 2, 5 + WEEK), (2, 1, 5), (2, 2, 6 + WEEK), (3, 1, 5), (3, 2, 5), (4, 2, 5), (4, 1, 6), (5, 1, 1)),
+        timed(
+            *[(1, 1, 5), (1, 2, 5 + WEEK), (2, 1, 5), (2, 2, 6 + WEEK)],
+            *[(3, 1, 5), (3, 2, 5), (4, 2, 5), (4, 1, 6), (5, 1, 1)],
+        ),
         {"min_support": 4},
         [(1, 2, 1, 1 / 5), (2, 1, 1, 1 / 4)],
     ),
@@ -187,7 +201,7 @@ CASES = {
     "preview_rules": Case(
         SEVEN_OF_TEN,
         {"min_support": 7, "n": 1},
-        [(1, 2, 0.7, 7, "Ash", "Beech", "If a user watches 'Ash', they also watch 'Beech' with confidence 0.70 (support=7)")],
+        [(1, 2, 0.7, 7, "Ash", "Beech", ASH_TO_BEECH)],
     ),
     # Film 2 becomes frequent on day 2. The rule from film 1 lapses on day 4 at 2/3 and returns on day 6 at 3/4.
     "rule_history": Case(

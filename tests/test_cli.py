@@ -21,7 +21,8 @@ def test_sweep_takes_a_list_of_sizes_and_reports_three_rules_for_each(odd_dir, c
 def test_a_folder_with_two_csv_files_leads_to_a_sweep_and_an_export(spark, tmp_path):
     (tmp_path / "movies.csv").write_text("movieId,title\n1,Alder\n2,Birch\n")
     (tmp_path / "ratings.csv").write_text("userId,movieId\n9,1\n7,1\n7,2\n8,1\n8,2\n")
-    common, rule = [str(tmp_path), "--min-support", "2", "--output", f"{tmp_path}/out"], (2, 1, 1.0, 2, "Birch", "Alder")
+    common = [str(tmp_path), "--min-support", "2", "--output", f"{tmp_path}/out"]
+    rule = (2, 1, 1.0, 2, "Birch", "Alder")
     cli.main(["cohort_sweep", *common, "--sizes", "2", "3"])
     cli.main(["export_results", *common, "--formats", "csv"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/sweep"), [(3, *rule)])

@@ -7,6 +7,7 @@ from doublebill.sources import store as store_module
 from doublebill.sources.data_folder import read_table
 from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS, RULES
 from doublebill.sources.store import Store
+from tests import support
 from tests.support import assert_matches_sql, assert_rows, ratings_of, stop_before_commit, watches_of, write_tables
 
 
@@ -81,12 +82,13 @@ def test_a_delivery_that_has_grown_is_merged_again(spark, tmp_path):
     assert_rows(store.read(watch_table.QUARANTINE), [invalid])
 
 
-def test_a_batch_of_few_users_reads_a_small_part_of_a_large_history(spark, without_adaptive_plans):
+def test_a_batch_of_few_users_reads_a_small_part_of_a_large_history(spark):
     columns = "id AS line_no", "id * 7919 % 50000 AS user_id", "id AS movie_id", "3d AS rating", "id AS rated_at"
     store, users = Store(spark), range(7, 50_000, 4000)
     store.once("start", watch_table.start_watches, store, spark.range(500_000).selectExpr(*columns))
     touched = rows_matching(measure(watches_of(spark, dict.fromkeys(users, [1]))), ["user_id"])
     history = store.read(watch_table.STARTING_WATCHES, only=touched)
-    assert len(history.collect()) == 10 * len(users)
+    with support.settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert len(history.collect()) == 10 * len(users)
     scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 500_000 / 20

@@ -157,5 +157,6 @@ def test_nearest_viewers_do_not_depend_on_partitions_or_batch_size(spark, monkey
     watches = support.watches_of(spark, support.random_baskets(seed=9, users=400, films=30, longest=16) | ring)
     expected = ops.nearest_users(watches, 10, 0.5).collect()
     assert ring.keys() < {row.user_id for row in expected}
-    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.shuffle.partitions": 11}):
+    others = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.shuffle.partitions": 11}
+    with support.settings(spark, others):
         assert_rows(ops.nearest_users(watches.repartition(5), 10, 0.5), expected)

@@ -114,8 +114,11 @@ def test_files_to_rules_leaves_one_plain_result_through_a_stop_and_reruns(spark,
 
 
 def test_reports_are_published_once_with_their_sentences_and_labels(spark, paths):
-    expected = [("pairs", 1, 2, 2, None, None, "Ash II", "Beech, The")]
-    expected += [(report, 2, 1, 2, 1.0, rank, "Beech, The", "Ash II") for report, rank in (("rules", None), ("chart", 1))]
+    expected = [
+        ("pairs", 1, 2, 2, None, None, "Ash II", "Beech, The"),
+        ("rules", 2, 1, 2, 1.0, None, "Beech, The", "Ash II"),
+        ("chart", 2, 1, 2, 1.0, 1, "Beech, The", "Ash II"),
+    ]
     for _ in range(2):
         assert_rows(plans.publish_reports_from_files(spark, *paths, min_support=2), expected)
     for file_format in ("csv", "json"):
@@ -142,10 +145,11 @@ def test_interleaved_files_go_by_their_own_numbers(spark, tmp_path):
 
 def test_refresh_leaves_exactly_the_new_edition_and_then_changes_nothing(spark, tmp_path):
     old = [(1, 1, "Draft", None), (2, 1, "Ash", "a"), (3, 2, "beech", None), (4, 3, "", None), (5, 4, "Elm", None)]
-    data_dir = write_tables(tmp_path, movies=[*old, (6, None, "x", None)], ratings=ratings_of({1: [1, 1, 5], None: [2]}))
+    log = ratings_of({1: [1, 1, 5], None: [2]})
+    data_dir = write_tables(tmp_path, movies=[*old, (6, None, "x", None)], ratings=log)
     (tmp_path / "new.csv").write_text('movieId,title\n01,Ash\n2,Beech\n3,\n5,Fir\n4,"Elm\n')
-    expected = [(1, "unchanged", "Ash", "Ash", 1), (2, "retitled", "beech", "Beech", 0), (3, "unchanged", None, None, 0)]
-    expected += [(4, "removed", "Elm", None, 0), (5, "added", None, "Fir", 1)]
+    expected = [(1, "unchanged", "Ash", "Ash", 1), (2, "retitled", "beech", "Beech", 0)]
+    expected += [(3, "unchanged", None, None, 0), (4, "removed", "Elm", None, 0), (5, "added", None, "Fir", 1)]
     store, stored = Store(spark, tmp_path / "out"), []
     for _ in range(2):
         assert_rows(plans.refresh_catalogue(spark, data_dir, f"{tmp_path}/new.csv", store.folder), expected)
@@ -163,7 +167,8 @@ def test_export_loses_nothing_for_spark_or_other_readers(spark, tmp_path, file_f
         export_results(spark, tmp_path, {export: small_table(spark, rules, TITLED_RULES.schema)})
     assert_rows(export.read(spark, tmp_path), rules, tolerance=0)
     records = plain_records(tmp_path / f"rules-{file_format}")
-    assert sorted((int(r["antecedent"]), r["consequent_title"] or None) for r in records) == [*enumerate(AWKWARD_TITLES)]
+    titles = sorted((int(record["antecedent"]), record["consequent_title"] or None) for record in records)
+    assert titles == list(enumerate(AWKWARD_TITLES))
 
 
 def test_second_export_leaves_each_row_once_at_its_path(spark, odd_dir, tmp_path):
