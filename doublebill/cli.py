@@ -5,23 +5,23 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doublebill import plans
 from doublebill.streaming import jobs as streams
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in (plans, streams) for name in module.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
+JOBS: Jobs = {name: getattr(module, name) for module in (plans, streams) for name in module.__all__}
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="doublebill", description="Find what is watched together.")
+
+def build_parser(jobs: Jobs = JOBS, program: str = "doublebill") -> argparse.ArgumentParser:
+    """The parser for a set of jobs."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -31,18 +31,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "doublebill") -> None:
     """Run one job, save its result if asked to, and print its first rows."""
-    parser = build_parser()
+    parser = build_parser(jobs, program)
     settings = vars(parser.parse_args(arguments))
     name, save, show = (settings.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("doublebill").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"doublebill {name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"{program} {name}").getOrCreate()
     try:
-        result = JOBS[name](spark, **settings)
+        result = jobs[name](spark, **settings)
     except ValueError as error:
-        parser.exit(2, f"doublebill {name}: {error}\n")
+        parser.exit(2, f"{program} {name}: {error}\n")
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
