@@ -5,11 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doublebill.llm.chat import format_chats
 from doublebill.llm.contamination import find_contamination
 from doublebill.llm.language import identify_languages, learn_profiles
 from doublebill.llm.lines import remove_repeated_runs
 from doublebill.llm.main_text import extract_main_text
-from doublebill.llm.packing import pack_pieces
+from doublebill.llm.packing import assemble_sequences, pack_pieces
 from doublebill.llm.simhash import near_duplicate_groups
 from doublebill.llm.tokens import tokenize_pieces
 from doublebill.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
@@ -17,6 +18,20 @@ from doublebill.llm.urls import ALLOW, BLOCK, judge_urls, pattern_rules, site_ru
 from doublebill.llm.vector_search import nearest_vectors
 from doublebill.sources.tables import small_table
 
+__all__ = [
+    "best_fit_packing",
+    "decontamination",
+    "formatted_chats",
+    "html_extraction",
+    "language_id",
+    "line_dedup",
+    "nearest_neighbours",
+    "simhash_dedup",
+    "toxicity",
+    "training_sequences",
+    "url_filters",
+]
+
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -74,12 +89,23 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as text, with the span of each turn and a mark on those that the loss covers."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The manifest of the training sequences: where each piece of each document goes, with a checksum of its tokens."""
     pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves: their token ids, and the offsets at which their pieces start."""
+    pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
