@@ -20,6 +20,12 @@ VOCABULARY_BYTES = 32 << 20
 CALL_BYTES = 1 << 13
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
+# Byte-level tokenizers always start a token at these characters if a letter or digit comes before.
+_WORD_ENDS = " .,"
+# Nor do they split a run of letters any further. All versions of Unicode in use agree on the letters below U+0530.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# Their vocabularies spell the bytes that are not printable in Latin-1 as the characters from U+0100 on.
+_BYTE_SPELLINGS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 # The last two UTF-8 bytes of every white space character outside ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()]
 
@@ -56,19 +62,20 @@ def tokenize_pieces(
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether no token can reach from a word into the space after it, so that cutting there changes nothing."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether no token can reach beyond the end of a word, so that cutting there changes nothing."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
+        and not any(token["rstrip"] or token["single_word"] or token["content"].isalpha() for token in added)
+        and not any(mark in token["content"] for token in added for mark in _WORD_ENDS)
     )
 
 
 def _split(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a word, if at all. Also give the bounds of each text's parts."""
+    """Cut texts at the ends of words, if at all. Also give the bounds of each text's parts."""
     if not by_word:
         return texts, np.arange(len(texts) + 1)
     encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -77,6 +84,8 @@ def _split(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~np.isin(data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1], _WIDE_SPACE_ENDS)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -90,7 +99,10 @@ def _encode(
     stretches = list(portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES))
     words, bounds = zip(*(_split(batch["text"][rows], by_word) for rows in stretches))
     words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    spellings = _spell_out(tokenizer, words.dictionary)
+    distinct = words.dictionary
+    plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False) & by_word
+    by_kind = [_spell_plain(tokenizer, distinct.filter(plain)), _spell(tokenizer, distinct.filter(~plain))]
+    spellings = pa.concat_arrays(by_kind).take(np.argsort(np.argsort(~plain, kind="stable")))
     first = 0
     for rows, text_bounds in zip(stretches, bounds):
         tokens = spellings.take(words.indices[first : first + text_bounds[-1]])
@@ -98,7 +110,19 @@ def _encode(
         yield batch["id"][rows], tokens.values.to_numpy(), np.diff(tokens.offsets.to_numpy()[text_bounds])
 
 
-def _spell_out(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+def _spell_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Like :func:`_spell` for words that need no splitting. Going straight to the model is three times as fast."""
+    merge, lists = tokenizer.model.tokenize, pa.large_list(pa.uint32())
+
+    def spell(some: pa.Array) -> pa.Array:
+        in_bytes = (word.encode().decode("latin-1").translate(_BYTE_SPELLINGS) for word in some.to_numpy(False))
+        return pa.array([[token.id for token in merge(word)] for word in in_bytes], lists)
+
+    stretches = portions(pc.binary_length(words).to_numpy(), CALL_BYTES)
+    return pa.chunked_array([spell(words[rows]) for rows in stretches], lists).combine_chunks()
+
+
+def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """The list of tokens of each word."""
     tokens, lengths = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
     for rows in portions(pc.binary_length(words).to_numpy(), CALL_BYTES):
