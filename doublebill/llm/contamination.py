@@ -1,9 +1,9 @@
 """Benchmark decontamination by size-partitioned MinHash containment search (after Zhu et al., 2016).
 
 MinHash measures resemblance, and a short item hardly resembles a long document even if it lies wholly inside. So items
-are partitioned by size, and each partition is compared with overlapping windows of about twice that size. There a given
-containment implies a known least resemblance, which fixes how many min-hashes the partition needs. A document that
-shares one with an item is a candidate, and is verified against all its own shingles.
+are partitioned by size, and each partition is compared with windows of about that size. There a given containment
+implies a known least resemblance, which fixes how many min-hashes the partition needs. A document with a window that
+shares one with an item is a candidate, and the item's shingles are then looked up among all the document's own.
 """
 
 import math
@@ -31,8 +31,8 @@ MAX_FILTER_BITS = 24
 class Matching:
     """When a document contains an item.
 
-    It must hold at least ``min_containment`` of the item's distinct shingles of ``shingle_words`` words. If they lie
-    within a stretch as long as the item, the search misses them with a probability of ``miss_rate`` at most.
+    It must hold at least ``min_containment`` of the item's distinct shingles of ``shingle_words`` words. However they
+    are scattered over it, the search misses them with a probability of ``miss_rate`` at most.
     """
 
     shingle_words: int = 5
@@ -44,9 +44,12 @@ class Matching:
             raise ValueError("shingle_words must be positive, and min_containment and miss_rate between 0 and 1")
 
     def hashes_needed(self, item_size: int, window_size: int) -> int:
-        """How many min-hashes it takes for one to agree, given the least resemblance of a contained item."""
-        shared = self.min_containment * item_size
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-shared / (window_size + item_size - shared)))
+        """How many min-hashes it takes for one to agree.
+
+        They agree if a shared shingle is the least of the item and of its window together, as any of those may be.
+        """
+        agreement = self.min_containment * item_size / (window_size + item_size)
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
 
 
 def find_contamination(
@@ -133,7 +136,7 @@ class _ItemIndex:
         self.partitions = {}
         for level in np.unique(levels[levels >= 0]).tolist():
             items = np.flatnonzero(levels == level)
-            count = matching.hashes_needed(self.sizes[items].min(), 2 << level)
+            count = matching.hashes_needed(self.sizes[items].min(), 1 << level)
             signatures = _min_hashes(self.shingles, self.bounds[items], self.bounds[items + 1], 1 << level, count)
             self.partitions[level] = _Partition(items, signatures)
 
@@ -151,20 +154,19 @@ class _ItemIndex:
         ]
 
     def _candidates(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A window is two adjacent cells, and every other window is a cell of the next level: shingles hash once."""
+        """Only the smallest windows are hashed. Each two of one level make a window of the next."""
         if not self.partitions:
             return
         lowest, bounds = min(self.partitions), bounds_of(counts)
         owners, places = ragged(-(-counts >> lowest))
         hashes = max(partition.hashes for partition in self.partitions.values())
-        cells = _min_hashes(shingles, bounds[owners] + (places << lowest), bounds[owners + 1], 1 << lowest, hashes)
+        windows = _min_hashes(shingles, bounds[owners] + (places << lowest), bounds[owners + 1], 1 << lowest, hashes)
         for level in range(lowest, max(self.partitions) + 1):
-            following = np.arange(len(places)) + (np.roll(places, -1) > 0)
-            windows = np.minimum(cells, cells[following])
             if level in self.partitions:
                 yield from self.partitions[level].candidates(windows, owners)
-            even = places % 2 == 0
-            cells, owners, places = windows[even], owners[even], places[even] // 2
+            left = np.flatnonzero(places % 2 == 0)
+            right = left + np.roll(places, -1)[left] % 2
+            windows, owners, places = np.minimum(windows[left], windows[right]), owners[left], places[left] // 2
 
     def _verify(self, shingles: np.ndarray, candidates: np.ndarray) -> Iterator[tuple]:
         present = np.sort(shingles)

@@ -54,6 +54,15 @@ def test_the_threshold_is_inclusive_and_the_end_of_a_long_text_is_searched(spark
     assert_rows(found, [(1, 4, 8, 10, 0.8), (3, 4, 10, 10, 1.0)])
 
 
+def test_items_are_found_when_their_shingles_lie_far_apart(spark):
+    def scattered(text):
+        return " ".join(f"{' '.join(shingle)} {prose(n, 100)}" for n, shingle in enumerate(sorted(shingles(text, 5))))
+
+    docs = [(item_id, scattered(text)) for item_id, text in ITEMS[1:]]
+    found = find_contamination(docs_of(spark, docs), items_of(spark, ITEMS))
+    assert_rows(found.select("doc_id", "item_id", "containment"), ((item_id, item_id, 1.0) for item_id, _ in docs))
+
+
 def test_odd_rows(spark):
     leak = ITEMS[5][1]
     rows = [(None, leak), (None, "clean"), (1, leak), (1, leak), (1, None), (2, ""), (2, "")]
