@@ -94,15 +94,13 @@ def _winnow(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         windows = F.filter(stretches, lambda stretch: _is_window(stretch, min_lines, min_words))
         return F.transform(windows, lambda lines: start + _minimum_at(lines))
 
+    def anchor(position: Column) -> Column:
+        at = F.least(position, F.lit(min_lines))
+        around = F.slice("lines", position - at + 1, at + min_lines - 1).alias("around")
+        return F.struct(F.element_at("lines", position)["hash"].alias("fingerprint"), around, at.alias("at"))
+
     selected = F.array_distinct(F.flatten(F.transform("lines", minima))).cast("array<int>")
-    position = F.col("position")
-    at = F.least(position, F.lit(min_lines))
-    return outlines.withColumn("position", F.explode(selected)).select(
-        "key",
-        F.element_at("lines", position)["hash"].alias("fingerprint"),
-        F.slice("lines", position - at + 1, at + min_lines - 1).alias("around"),
-        at.alias("at"),
-    )
+    return outlines.select("key", F.inline(F.transform(selected, anchor)))
 
 
 def _extend(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
