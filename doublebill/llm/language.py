@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from doublebill.llm.texts import map_texts, text_or_empty, text_portions
 from doublebill.llm.words import STRETCH_CHARS, folded_code_points
 from doublebill.operators.ranking import top_per_group
+from doublebill.scratch import materialize
 
 UNDETERMINED = "und"
+# The profiles travel to every task, so a column with more labels than there are written languages is refused.
+MAX_LANGUAGES = 4000
 
 # An n-gram is kept as one integer with this many bits per code point, so the integers sort as the n-grams do.
 _POINT_BITS = 21
@@ -44,7 +47,9 @@ def learn_profiles(
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    commonest = top_per_group(counts, "language", [F.desc("count"), "gram"], profile_size)
+    commonest = materialize(top_per_group(counts, "language", [F.desc("count"), "gram"], profile_size))
+    if commonest.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
+        raise ValueError(f"{language_col} has more than {MAX_LANGUAGES} different values")
     profiles: dict[str, list[str]] = {}
     for language, _, gram in sorted(commonest.select("language", "rank", "gram").collect()):
         profiles.setdefault(language, []).append(_spell(gram))

@@ -56,6 +56,12 @@ def test_empty_tables(spark):
     assert_rows(unlearned.select("lang_pred", "score"), [("und", 0.0)])
 
 
+def test_a_column_that_cannot_hold_languages_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 5)
+    with pytest.raises(ValueError, match="doc_id has more than 5"):
+        language.learn_profiles(docs_of(spark, EXAMPLES, ", lang string"), language_col="doc_id")
+
+
 def test_held_out_documents_are_identified(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}
     rows = jobs.language_id(spark, data_folder("sf0.01")).collect()
