@@ -39,10 +39,10 @@ def near_copies(watches: DataFrame, min_films: int, min_jaccard: float) -> DataF
     """
     histories, owners = _distinct_histories(watches, min_films)
     shared = histories.where(F.col("copies") > 1).select("history", "history", F.size("films"), F.lit(1.0))
-    links = materialize(_similar_histories(histories, min_jaccard).union(shared))
+    links = _similar_histories(histories, min_jaccard).union(shared)
     shards = F.ceil(F.col("copies") / COPIES_PER_SHARD)
     firsts = (
-        links.join(histories.select(F.col("history").alias("history_b"), "copies"), "history_b")
+        lookup(links.join(histories.select(F.col("history").alias("history_b"), "copies"), "history_b"))
         .join(owners.select(F.col("history").alias("history_a"), F.col("user_id").alias("first")), "history_a")
         .transform(spread, "first")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
@@ -71,7 +71,9 @@ def _distinct_histories(watches: DataFrame, min_films: int) -> tuple[DataFrame,
     """The distinct long baskets, each named as a ``history`` after the first of its ``copies``, and who owns them."""
     users = materialize(long_baskets(watches, min_films))
     histories = materialize(users.groupBy("films").agg(F.min("user_id").alias("history"), F.count("*").alias("copies")))
-    return histories, materialize(users.join(histories, "films").drop("films"))
+    # Only copied histories are looked up. They are few enough to broadcast as a rule, so none of them is a hot key.
+    owners = users.join(lookup(histories.where(F.col("copies") > 1)), "films", "left").drop("films")
+    return histories, materialize(owners.withColumn("history", F.coalesce("history", "user_id")).fillna(1, "copies"))
 
 
 def _similar_histories(histories: DataFrame, min_jaccard: float) -> DataFrame:
