@@ -163,7 +163,10 @@ CASES = {
         [(1, 2, 4, 2, 1, 1, 0), (2, 1, 4, 1, 2, 1, -3)],
     ),
     "sitting_pairs": Case(
-        timed((1, 1, 100), (1, 2, 1900), (1, 3, 3701), (1, 2, 9000), (1, 1, 9000), (2, 1, 1), (2, 4, 1801), (2, 2, 3601)),
+        timed(
+            *[(1, 1, 100), (1, 2, 1900), (1, 3, 3701), (1, 2, 9000), (1, 1, 9000)],
+            *[(2, 1, 1), (2, 4, 1801), (2, 2, 3601)],
+        ),
         {},
         [(1, 2, 3, 2), (1, 4, 1, 1), (2, 4, 1, 1)],
     ),
@@ -205,7 +208,10 @@ CASES = {
     ),
     # Film 2 becomes frequent on day 2. The rule from film 1 lapses on day 4 at 2/3 and returns on day 6 at 3/4.
     "rule_history": Case(
-        timed((1, 1, 1), (1, 2, 1), (2, 1, DAY), (2, 2, 3 * DAY - 1), (3, 1, 4 * DAY), (4, 2, 5 * DAY), (4, 1, 6 * DAY)),
+        timed(
+            *[(1, 1, 1), (1, 2, 1), (2, 1, DAY), (2, 2, 3 * DAY - 1)],
+            *[(3, 1, 4 * DAY), (4, 2, 5 * DAY), (4, 1, 6 * DAY)],
+        ),
         {"min_support": 2},
         [(1, 2, 2, 4, 1.0, 2), (1, 2, 6, None, 0.75, 3), (2, 1, 2, 5, 1.0, 2), (2, 1, 6, None, 1.0, 3)],
     ),

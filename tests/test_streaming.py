@@ -18,6 +18,7 @@ from tests.support import (
     baskets_in,
     connect,
     ratings_of,
+    settings,
     stop_before_commit,
     write_rows,
 )
@@ -134,6 +135,25 @@ def test_suggestions(spark, odd_dir, odd_tables, deliver, folders):
     assert_rows(run_through_a_stop(jobs.stream_rule_suggestions, spark, odd_dir, **folders), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row", "history"),
+    [
+        (jobs.stream_item_support, "rating_changes", (1, 1, "put", 9, 11, 4.0, 5), "starting_watches"),
+        (jobs.stream_rule_suggestions, "rating_changes", (1, 1, "put", 9, 11, 4.0, 5), "seen"),
+        (jobs.stream_sittings, "ratings", (1, 9, 11, 4.0, 5), "sittings"),
+    ],
+)
+def test_a_batch_of_one_user_names_that_user_to_the_scan(
+    spark, odd_dir, tmp_path, folders, written_plans, job, table, row, history
+):
+    for number in range(2):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", table, [(number, *row[1:])])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        job(spark, *[odd_dir] * (table != "ratings"), **folders)
+    scans = [line for plan in written_plans for line in plan.splitlines() if f"/output/{history}/" in line]
+    assert sum("EqualTo(user_id,9)" in scan for scan in scans) >= max(1, len(scans) - 1)
+
+
 def test_ingest(spark, tmp_path, folders):
     # The broken lines are made up for this test.
     texts = {
