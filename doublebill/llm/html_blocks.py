@@ -50,7 +50,8 @@ class Element:
     tag: str
     names: str
     parent: "Element | None"
-    path: int
+    in_article: bool = False
+    path: int = 0
 
 
 class Block(NamedTuple):
@@ -84,18 +85,27 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
             tree.open(tag, markup["attributes"])
     tree.add_text(html[position:])
     tree.end_block()
+    _number_paths(tree.elements)
     return tree.elements, tree.blocks
 
 
+def _number_paths(elements: list[Element]) -> None:
+    """A step of a path is a tag with its names. Elements without names are told apart by the tag they open with."""
+    openers = {element.parent: element.tag for element in reversed(elements)}
+    paths: dict[tuple, int] = {}
+    for element in elements[1:]:
+        step = element.parent.path, element.tag, element.names or openers.get(element)
+        element.path = paths.setdefault(step, len(paths) + 1)
+
+
 class _Tree:
     """Takes constant time per tag, however deeply a page nests and however many end tags it lacks."""
 
     def __init__(self) -> None:
-        self.elements = [Element("body", "", None, 0)]
+        self.elements = [Element("body", "", None)]
         self.blocks: list[Block] = []
         self._stack = [_Open("body", self.elements[0], False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._paths: dict[tuple[int, str, str], int] = {}
         self._pieces: list[str] = []
         self._linked_chars = 0
 
@@ -113,8 +123,7 @@ class _Tree:
         if tag in BLOCKS:
             # Ids are often numbered serially, which must not give each element a path of its own.
             names = f"{values['class']} {values['role']} {_DIGITS.sub('', values['id'])}".strip()
-            path = self._paths.setdefault((element.path, tag, names), len(self._paths) + 1)
-            element = Element(tag, names, element, path)
+            element = Element(tag, names, element, element.in_article or element.tag == "article")
             self.elements.append(element)
         hidden = "hidden" in values or values["aria-hidden"] == "true" or _INVISIBLE_STYLE.search(values["style"])
         is_link = tag == "a" and "href" in values

@@ -7,39 +7,29 @@ that headings, lists and short paragraphs share in the article around them, and
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 
 from doublebill.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from doublebill.llm.html_hints import markup_weights
 from doublebill.llm.texts import map_texts
 
-# Tags, and words in a class, role or id, with which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
-    "legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-# Tags and words with which pages mark the article itself, and how much more a path under each of them counts.
-CONTENT_WEIGHTS = {"article": 8.0, "main": 3.0, "content": 2.0, "entry": 2.0, "post": 2.0, "story": 2.0}
-HEADLINE_WEIGHT = 4.0
+# The text under a page's headline counts this much more, if it has this share of the best score to start with.
+HEADLINE_WEIGHT, HEADLINE_SHARE = 2.5, 0.3
 # Elements that divide a page into regions. Smoothing carries little of a score across them, and most across others.
 REGION_TAGS = frozenset("article center div main section td".split())
-ACROSS_REGIONS, WITHIN_REGION = 0.2, 0.92
+ACROSS_REGIONS, WITHIN_REGION = 0.2, 0.95
 # Blocks with more of their text in links than this are dropped where they make up most of a path.
 MAX_LINKED = 0.7
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as "has-sidebar" say something about the page, not what the element is.
-_REMARK = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
+_Scores = dict[Element, float]
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.3, html_col: str = "html") -> DataFrame:
+
+def extract_main_text(pages: DataFrame, threshold: float = 0.5, html_col: str = "html") -> DataFrame:
     """Add each page's main ``text``, in place of any column of that name. Nothing is shuffled.
 
     A path is kept if its smoothed score reaches ``threshold`` times the page's best, so tied paths are all kept.
@@ -53,17 +43,18 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, html_col: str =
     return pages.withColumn("text", texts)
 
 
-def main_text(html: str, threshold: float = 0.3) -> str:
+def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     elements, blocks = read_blocks(html)
-    weights, in_article = _weigh(elements, blocks)
+    weights = markup_weights(elements, blocks)
     blocks = [block for block in blocks if weights[block.element]]
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
-    fused = {path: _fuse(members) for path, members in by_path.items()}
+    children = Counter(element.parent for element in elements) + Counter(block.element for block in blocks)
+    fused = {path: _fuse(members, children) for path, members in by_path.items()}
     scores = {block.element: fused[block.element.path] * weights[block.element] for block in blocks}
-    smoothed = _smooth(elements, scores, in_article)
+    smoothed = _smooth(elements, _favour_headline(elements, scores))
     final = {path: fmean(smoothed[block.element] for block in members) for path, members in by_path.items()}
     least = threshold * max(final.values(), default=0.0)
     link_lists = {path for path, members in by_path.items() if fmean(map(_is_link, members)) > 0.5}
@@ -76,63 +67,51 @@ def _is_link(block: Block) -> bool:
     return block.linked > MAX_LINKED and block.element.tag not in HEADINGS
 
 
-def _fuse(blocks: list[Block]) -> float:
-    """The geometric mean of a path's text and punctuation, each in all and per block.
+def _fuse(blocks: list[Block], children: Counter[Element]) -> float:
+    """The geometric mean of a path's text and punctuation outside links, each in all and per block.
 
-    Totals count for less when they are scattered over many containers, as those of comments and teasers are.
+    Totals count for less when they are scattered over many containers, as those of comments and teasers are. A box
+    around a single block is no container.
     """
     chars = sum(len(block.text) * (1 - block.linked) ** 2 for block in blocks)
     marks = sum(len(_PUNCTUATION.findall(block.text)) * (1 - block.linked) for block in blocks)
-    scatter = math.sqrt(len({block.element.parent for block in blocks}))
+    scatter = math.sqrt(len({block.element.parent for block in blocks if children[block.element.parent] > 1}) or 1)
     return (chars / scatter * chars / len(blocks) * (1 + marks / scatter) * (1 + marks / len(blocks))) ** 0.25
 
 
-def _weigh(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element, float], set[Element]]:
-    """What the markup says about each element: 0 for furniture, over 1 for likely content. Also those in an article."""
-    root, *others = elements
-    chars = dict.fromkeys(elements, 0)
-    for block in blocks:
-        chars[block.element] += len(block.text)
-    around_title = {element for element in others if element.tag in ("h1", "main")}
-    for element in reversed(others):
-        chars[element.parent] += chars[element]
-        if element in around_title:
-            around_title.add(element.parent)
-
-    weights, in_article = {root: 1.0}, set()
-    for element in others:
-        parent = element.parent
-        words = {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", element.names))}
-        marks = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        if parent in in_article or parent.tag == "article":
-            in_article.add(element)
-        holds_most = element in around_title and 2 * chars[element] > chars[root]
-        wraps_page = holds_most and marks.isdisjoint({"header", "nav"})
-        heads_article = marks == {"header"} and element in in_article
-        if not weights[parent] or (marks and not wraps_page and not heads_article):
-            weights[element] = 0.0
-        else:
-            weights[element] = max(weights[parent], *(CONTENT_WEIGHTS.get(word, 1.0) for word in (element.tag, *words)))
-
-    headlines = [element for element in others if element.tag == "h1" and weights[element] and chars[element]]
-    if headline := max(headlines, key=weights.get, default=None):
-        region = headline
-        while region.parent and chars[region] < 2 * chars[headline] and region.tag != "article":
-            region = region.parent
-        under_headline = {region}
-        for element in elements:
-            if element is region or element.parent in under_headline:
-                under_headline.add(element)
-                weights[element] *= HEADLINE_WEIGHT
-    return weights, in_article
-
-
-def _smooth(elements: list[Element], scores: dict[Element, float], in_article: set[Element]) -> dict[Element, float]:
+def _favour_headline(elements: list[Element], scores: _Scores) -> _Scores:
+    """Raise the smallest part of the page that holds both the headline and some real text, and the headline with it."""
+    headline = max((element for element in scores if element.tag == "h1"), key=scores.get, default=None)
+    if headline is None:
+        return scores
+    best = {element: 0.0 if element is headline else scores.get(element, 0.0) for element in elements}
+    for element in reversed(elements[1:]):
+        best[element.parent] = max(best[element.parent], best[element])
+    part = headline
+    while best[part] < HEADLINE_SHARE * best[elements[0]] and part.tag != "article":
+        part = part.parent
+    if part.parent is None:
+        return scores
+    inside = {part}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    scores = scores | {headline: max(scores[headline], best[part])}
+    return {element: score * (HEADLINE_WEIGHT if element in inside else 1) for element, score in scores.items()}
+
+
+def _smooth(elements: list[Element], scores: _Scores) -> _Scores:
     """Give each element the best score in the page, damped at every step through the tree on the way to it."""
-    smoothed = {element: scores.get(element, 0.0) for element in elements}
-    regions = {element for element in elements if element.tag in REGION_TAGS} - in_article
+    # Siblings on one path are the paragraphs or sections of one text, not regions of the page.
+    siblings = Counter((element.parent, element.path) for element in elements)
+    regions = {
+        element
+        for element in elements
+        if element.tag in REGION_TAGS and not element.in_article and siblings[element.parent, element.path] == 1
+    }
     # A cell without blocks of its own holds data, and belongs to the text around its table.
     data_cells = {element for element in regions if element.tag == "td"} - {element.parent for element in elements}
+    smoothed = {element: scores.get(element, 0.0) for element in elements}
     for element in reversed(elements[1:]):
         damping = ACROSS_REGIONS if element in regions else WITHIN_REGION
         smoothed[element.parent] = max(smoothed[element.parent], damping * smoothed[element])

@@ -36,6 +36,11 @@ LAYOUTS = {
     f'</div></div><div class="q5"><p>{NOTE}</div>',
     "table": f'<table><tr><td class="l">{LINKS}<p>{NOTE}<td class="r">{STORY}<tr><td colspan=2>{NOTE}</table>',
     "wrapped": f'<form><div class="content-sidebar-wrap"><div>{STORY}</div><div class="sidebar">{NOTE}</form>',
+    "bare": f"<div><p>{NOTE}</div><div>{LINKS}</div><div>{STORY}</div><div><h3>Talk</h3>{REPLIES}</div><div><p>{NOTE}",
+    "headline apart": f"<div><p>{NOTE}</div><div>{STORY.replace('</h1>', '</h1><div>')}</div></div><div>{NOTE}",
+    "site headline": f'<div id="a"><h1>Site</h1><p>A motto.</p></div><div id="b">{STORY.replace("h1>", "h2>")}</div>',
+    "boxed": f"<div>{NOTE}</div><div>" + "".join(f"<div><p>{block}</p></div>" for block in BLOCKS),
+    "replies inside": f"<article>{STORY}<article>{NOTE}</article><div><h3>12 Comments</h3>{REPLIES}</div></article>",
     "hidden": f'<title>T</title><div>{STORY}<script>"</p>"</script><style>p{{}}</style><p hidden>{NOTE}</p>'
     f'<span style="display: none">{NOTE}</span><!-- {NOTE} --><button>Share</button></div>',
 }
