@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from doublebill.llm.arrays import portions
 
+# The JVM and Python each hold a few copies of an Arrow batch, outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # Working arrays take some dozens of bytes per character, so Arrow batches are worked through in portions of this size.
 PORTION_BYTES = 1 << 19
 
@@ -25,6 +27,13 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
+def limit_batches() -> None:
+    """Have the active session send Python small batches, unless it has been given a size of its own."""
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_portions(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Go through whole, non-null texts a portion at a time, with the rows that each portion covers."""
     for rows in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
@@ -33,6 +42,7 @@ def text_portions(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
 
 def map_texts(function: Callable[[list[str]], list], text: Column | str, result_type: str) -> Column:
     """Apply a function that gives one result per text to a column. Null texts reach it as empty ones."""
+    limit_batches()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

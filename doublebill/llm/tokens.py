@@ -1,31 +1,32 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import codecs
 import json
+import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from doublebill.llm.arrays import bounds_of, portions, ragged
-from doublebill.llm.texts import PORTION_BYTES, text_or_empty
+from doublebill.llm.arrays import bounds_of, ragged
+from doublebill.llm.texts import limit_batches, text_or_empty, text_portions
 
-# Each distinct word in this much text is encoded once.
-VOCABULARY_BYTES = 32 << 20
-# The tokenizer keeps about a hundred bytes per token, so it gets this much text per call.
-CALL_BYTES = 1 << 13
+# A task remembers the tokens of this many words, if they are no longer than this.
+CACHED_WORDS, CACHED_CHARS = 300_000, 32
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
-# Byte-level tokenizers always start a token at these characters if a letter or digit comes before.
-_WORD_ENDS = " .,"
-# Nor do they split a run of letters any further. All versions of Unicode in use agree on the letters below U+0530.
-_PLAIN_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# Byte-level tokenizers end a token where an ASCII letter is followed by one of these.
+_WORD_ENDS = b"\n!\"#$%&'()*,-.:;?"
+# They never split a run of letters beforehand. All versions of Unicode in use agree on the letters below U+0530.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x530))))}]+")
 # Their vocabularies spell the bytes that are not printable in Latin-1 as the characters from U+0100 on.
-_BYTE_SPELLINGS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLINGS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 # The last two UTF-8 bytes of every white space character outside ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()]
 
@@ -48,14 +49,14 @@ def tokenize_pieces(
     by_word = _encodes_words_alone(json.loads(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        spellings = _Spellings(definition, by_word)
         for batch in batches:
-            for rows in portions(pc.binary_length(batch["text"]).to_numpy(), VOCABULARY_BYTES):
-                for ids, tokens, lengths in _encode(tokenizer, batch[rows], by_word):
-                    yield _cut(ids, np.insert(tokens, np.cumsum(lengths), end_id), lengths + 1, max_length)
+            for rows, portion in text_portions(batch["text"]):
+                tokens, lengths = spellings.encode(portion)
+                ended = np.insert(tokens, np.cumsum(lengths), end_id)
+                yield _cut(batch["id"][rows], ended, lengths + 1, max_length)
 
+    limit_batches()
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     pieces = texts.mapInArrow(tokenize, f"id {texts.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}")
     return pieces.withColumnRenamed("id", id_col)
@@ -69,69 +70,61 @@ def _encodes_words_alone(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["rstrip"] or token["single_word"] or token["content"].isalpha() for token in added)
-        and not any(mark in token["content"] for token in added for mark in _WORD_ENDS)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(re.fullmatch(r"<[|/]?\w+\|?>", token["content"]) for token in added)
     )
 
 
-def _split(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at the ends of words, if at all. Also give the bounds of each text's parts."""
-    if not by_word:
-        return texts, np.arange(len(texts) + 1)
-    encoded = texts.cast(pa.large_binary()).to_pylist()
+class _Spellings(dict):
+    """The tokens of each word as bytes, worked out when they are first asked for."""
+
+    def __init__(self, definition: str, by_word: bool) -> None:
+        self.tokenizer, self.by_word = Tokenizer.from_str(definition), by_word
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if self.by_word and _PLAIN_WORD.fullmatch(word):
+            # Going straight to the model is three times as fast.
+            in_bytes, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_SPELLINGS)
+            ids = [token.id for token in self.model.tokenize(in_bytes)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        spelling = array("I", ids).tobytes()
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_CHARS:
+            self[word] = spelling
+        return spelling
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of some texts end to end, and each text's number of them."""
+        words, bounds = _split(texts) if self.by_word else (pa.array(texts), np.arange(len(texts) + 1))
+        words = words.dictionary_encode()
+        spellings = list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        lengths, joined = np.fromiter(map(len, spellings), int) // 4, np.frombuffer(b"".join(spellings), np.uint32)
+        tokens = pa.LargeListArray.from_arrays(bounds_of(lengths), joined).take(words.indices)
+        return tokens.values.to_numpy(), np.diff(tokens.offsets.to_numpy()[bounds])
+
+
+def _split(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts at the ends of words. Also give the bounds of each text's words."""
+    encoded = [text.encode() for text in texts]
     text_bounds = bounds_of(np.array([len(text) for text in encoded]))
     data = np.frombuffer(b"".join(encoded), np.uint8)
     spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~np.isin(data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1], _WIDE_SPACE_ENDS)
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+    is_letter = (data | 32) - ord("a") < 26
+    ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_cut[1:-1]) + 1
+    is_cut[ends] = np.isin(data[ends], list(_WORD_ENDS))
+    # A single line feed between a full stop and a letter is a token of its own.
+    is_cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, text_bounds)
 
 
-def _encode(
-    tokenizer: Tokenizer, batch: pa.RecordBatch, by_word: bool
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For one portion of the batch after another: its row ids, its tokens end to end and each text's number of them."""
-    stretches = list(portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES))
-    words, bounds = zip(*(_split(batch["text"][rows], by_word) for rows in stretches))
-    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    distinct = words.dictionary
-    plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False) & by_word
-    by_kind = [_spell_plain(tokenizer, distinct.filter(plain)), _spell(tokenizer, distinct.filter(~plain))]
-    spellings = pa.concat_arrays(by_kind).take(np.argsort(np.argsort(~plain, kind="stable")))
-    first = 0
-    for rows, text_bounds in zip(stretches, bounds):
-        tokens = spellings.take(words.indices[first : first + text_bounds[-1]])
-        first += text_bounds[-1]
-        yield batch["id"][rows], tokens.values.to_numpy(), np.diff(tokens.offsets.to_numpy()[text_bounds])
-
-
-def _spell_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """Like :func:`_spell` for words that need no splitting. Going straight to the model is three times as fast."""
-    merge, lists = tokenizer.model.tokenize, pa.large_list(pa.uint32())
-
-    def spell(some: pa.Array) -> pa.Array:
-        in_bytes = (word.encode().decode("latin-1").translate(_BYTE_SPELLINGS) for word in some.to_numpy(False))
-        return pa.array([[token.id for token in merge(word)] for word in in_bytes], lists)
-
-    stretches = portions(pc.binary_length(words).to_numpy(), CALL_BYTES)
-    return pa.chunked_array([spell(words[rows]) for rows in stretches], lists).combine_chunks()
-
-
-def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The list of tokens of each word."""
-    tokens, lengths = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
-    for rows in portions(pc.binary_length(words).to_numpy(), CALL_BYTES):
-        encoding = tokenizer.encode(words[rows].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        tokens.append(np.array(encoding.ids, np.uint32))
-        lengths[rows] = np.bincount(np.array(encoding.word_ids, np.intp), minlength=rows.stop - rows.start)
-    return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(tokens))
-
-
 def _cut(ids: pa.Array, tokens: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
     owners, pieces = ragged(-(-lengths // max_length))
     ends = ((lengths - 1) % max_length + 1)[owners] + pieces * max_length

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from doublebill.llm import jobs, packing, tokens
+from doublebill.llm import jobs, packing, texts, tokens
 from doublebill.sources.tables import small_table
 from tests.llm.support import docs_of, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, data_folder
@@ -41,11 +41,12 @@ def count_valid_sequences(rows, capacity):
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_pieces_hold_the_tokens_of_the_whole_text(spark, monkeypatch, name):
-    monkeypatch.setattr(tokens, "PORTION_BYTES", 300)
-    monkeypatch.setattr(tokens, "VOCABULARY_BYTES", 2000)
+    monkeypatch.setattr(texts, "PORTION_BYTES", 300)
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
     draw = random.Random(1)
     bits = [" ", " ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "'s", "'", "é", "a", "1", ".", "🎬", "<|endoftext|>"]
-    rows = [(n, "".join(draw.choices(bits, k=n % 25))) for n in range(600)]
+    bits += [".\n", "Z", "!!", "-", "re"]
+    rows = [(n, "".join(draw.choices(bits, k=n % 25))) for n in range(1500)]
     rows += [(None, None), (1, "twice"), (1, "twice"), (2, prose(2, 20_000)), (3, " a" * 15)]
     pieces = tokens.tokenize_pieces(docs_of(spark, rows), tokenizer_file(name), max_length=8, end_id=0)
     assert_rows(pieces, plain_pieces(rows, 8, name))
