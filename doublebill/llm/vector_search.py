@@ -63,16 +63,18 @@ class Quantizer:
         bits, lows = rotated.shape[1], rotated.min(axis=1, keepdims=True)
         steps = np.ptp(rotated, axis=1, keepdims=True) / (2**QUERY_BITS - 1)
         levels = np.rint((rotated - lows) / np.where(steps > 0, steps, 1)).astype(np.int32)
-        under_ones = np.zeros((len(queries), len(codes)), np.int32)
+        under_ones = np.zeros((len(queries), len(codes)), np.min_scalar_type(bits << QUERY_BITS))
         for plane in reversed(range(QUERY_BITS)):
             under_ones *= 2
-            for query_word, code_word in zip(_pack(levels >> plane & 1).T, np.ascontiguousarray(codes.T)):
+            for query_word, code_word in zip(_pack(levels >> plane & 1).T, codes.T):
                 under_ones += np.bitwise_count(query_word[:, None] & code_word)
-        balance = 2.0 * np.bitwise_count(codes).sum(axis=1) - bits
-        with_signs = steps * (2 * under_ones - levels.sum(axis=1, keepdims=True)) + lows * balance
         scales, shifts, errors = corrections.T
-        variances = (rotated**2).sum(axis=1, keepdims=True) * errors**2 + bits / 12 * steps**2 * scales**2
-        return with_signs * scales + shifts + (queries @ self.centre)[:, None], np.sqrt(variances)
+        balance = 2.0 * np.bitwise_count(codes).sum(axis=1) - bits
+        # Every other term is a number of the query times a number of the vector, so one small product adds them all.
+        of_query = [lows, -steps * levels.sum(axis=1, keepdims=True), np.ones_like(lows), queries @ self.centre]
+        rest = np.column_stack(of_query) @ np.stack([balance * scales, scales, shifts, np.ones_like(shifts)])
+        variances = np.column_stack([(rotated**2).sum(axis=1), bits / 12 * steps**2]) @ np.stack([errors, scales]) ** 2
+        return 2 * steps * scales * under_ones + rest, np.sqrt(variances)
 
 
 def nearest_vectors(
@@ -108,14 +110,15 @@ def nearest_vectors(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, corrections = quantizer.encode(_matrix(batch["vector"]))
-            yield batch.append_column("code", _lists(codes.view(np.int64))).append_column("fix", _lists(corrections))
+            coded = batch.append_column("code", _lists(codes.view(np.int64)))
+            yield coded.append_column("corrections", _lists(corrections))
 
     def search(asking: pa.Table, indexed: pa.Table) -> pa.Table:
         empty = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         hits = _search_tile(quantizer, asking, indexed, k, confidence, skip_own_id) if asking and indexed else []
         return pa.table([np.concatenate(column) for column in zip(empty, *hits)], ["query_id", "vec_id", "score"])
 
-    index = vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, code array<long>, fix array<double>")
+    index = vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, code array<long>, corrections array<double>")
     rows, columns = (max(1, math.ceil(count / block_rows)) for count in (queries.count(), n_vectors))
     tiles = _deal(queries, "row", rows, "column", columns).cogroup(_deal(index, "column", columns, "row", rows))
     best = top_per_group(tiles.applyInArrow(search, _HITS), "query_id", [F.desc("score"), "vec_id"], k)
@@ -140,7 +143,8 @@ def _search_tile(
     quantizer: Quantizer, asking: pa.Table, indexed: pa.Table, k: int, confidence: float, skip_own_id: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     ids, vectors = indexed["id"].to_numpy(), _matrix(indexed["vector"])
-    codes, corrections = _matrix(indexed["code"], np.int64).view(np.uint64), np.asfortranarray(_matrix(indexed["fix"]))
+    codes = np.asfortranarray(_matrix(indexed["code"], np.uint64))
+    corrections = np.asfortranarray(_matrix(indexed["corrections"]))
     for batch in asking.to_batches(max(1, WORK_LIMIT // len(ids))):
         query_ids, queries = batch["id"].to_numpy(), _matrix(batch["vector"])
         estimates, errors = quantizer.estimate(queries, codes, corrections)
