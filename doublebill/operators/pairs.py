@@ -39,15 +39,15 @@ def basket_pairs(
     a, b = F.col("a"), F.col("b")
     if (tiled := _tiles(watches, basket, longest)) is None:
         gathered = spread(watches, *basket).groupBy(*basket).agg(F.collect_list(entry).alias("entries"))
-        leading, partners = F.col("entries"), F.slice("entries", F.col("place") + 2, F.size("entries"))
+        partners = F.slice("entries", F.col("place") + 2, F.size("entries"))
     else:
         # A tile on the diagonal pairs one chunk with itself, and any other pairs its low chunk with its high one.
-        sides = (F.collect_list(F.when(F.col("chunk") == F.col(side), entry)).alias(f"{side}_side") for side in _TILE)
-        gathered = spread(tiled, *basket, *_TILE).groupBy(*basket, *_TILE).agg(*sides)
+        sides = (F.sort_array(F.collect_list(F.when(F.col("chunk") == F.col(side), entry))) for side in _TILE)
+        key = [*basket, *_TILE]
+        gathered = spread(tiled, *key).groupBy(*key).agg(*sides).toDF(*key, "entries", "facing")
         skipped = F.when(F.col("low") == F.col("high"), F.col("place") + 1).otherwise(0)
-        gathered = gathered.withColumns({f"{side}_side": F.sort_array(f"{side}_side") for side in _TILE})
-        leading, partners = F.col("low_side"), F.slice("high_side", skipped + 1, F.size("high_side"))
-    met = gathered.select("*", F.posexplode(leading).alias("place", "a"))
+        partners = F.slice("facing", skipped + 1, F.size("facing"))
+    met = gathered.select("*", F.posexplode("entries").alias("place", "a"))
     met = met.select(*basket, a, F.explode(partners).alias("b"))
     met = met.select(*basket, F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     if carry is None:
@@ -73,6 +73,7 @@ def pair_count_changes(touched: DataFrame) -> DataFrame:
         tiled = touched.withColumns(dict.fromkeys(["chunk", *_TILE], F.lit(0)))
     sides = F.collect_list(F.when(F.col("shift") != 0, entry)).alias("a"), F.collect_list(entry).alias("b")
     met = spread(tiled, *key).groupBy(*key).agg(*sides).withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+    # Off the diagonal, only entries from different sides of the tile meet.
     met = met.where(F.col("a.chunk") + F.col("b.chunk") == F.col("low") + F.col("high"))
     film, other = F.col("a.movie_id"), F.col("b.movie_id")
     moved_together = (F.col("a.shift") == F.col("b.shift")) & (film < other)
