@@ -99,6 +99,7 @@ from doublebill.operators.sketches import (
     rolling_audience,
     sample_users,
 )
+from doublebill.operators.skew import join_evenly
 from doublebill.operators.timeline import (
     SITTING_GAP,
     followers_within,
@@ -179,6 +180,7 @@ __all__ = [
     "item_support",
     "item_titles",
     "itemset_rules",
+    "join_evenly",
     "join_sittings",
     "label_rules",
     "labelled_union",

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from doublebill.functions.measures import jaccard
 from doublebill.operators.graph import connected_components
 from doublebill.operators.pairs import bucket_mates
+from doublebill.operators.skew import join_evenly
 from doublebill.operators.watches import baskets
-from doublebill.scratch import lookup, materialize, spread
+from doublebill.scratch import materialize, measure, spread
 from doublebill.settings import checked
 
 DIFFERENCES_PER_GROUP = 2
@@ -41,12 +42,9 @@ def near_copies(watches: DataFrame, min_films: int, min_jaccard: float) -> DataF
     shared = histories.where(F.col("copies") > 1).select("history", "history", F.size("films"), F.lit(1.0))
     links = _similar_histories(histories, min_jaccard).union(shared)
     shards = F.ceil(F.col("copies") / COPIES_PER_SHARD)
-    firsts = (
-        lookup(links.join(histories.select(F.col("history").alias("history_b"), "copies"), "history_b"))
-        .join(owners.select(F.col("history").alias("history_a"), F.col("user_id").alias("first")), "history_a")
-        .transform(spread, "first")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    )
+    links = measure(links.join(histories.select(F.col("history").alias("history_b"), "copies"), "history_b"))
+    firsts = join_evenly(owners.select("history", "user_id").toDF("history_a", "first"), links, "history_a")
+    firsts = spread(firsts, "first").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     seconds = owners.select("history", F.pmod(F.xxhash64("user_id"), shards), "user_id")
     key = ["history_b", "shard"]
     met = spread(firsts, *key).join(seconds.toDF(*key, "second"), key)
@@ -64,15 +62,14 @@ def copy_rings(watches: DataFrame, min_films: int, min_jaccard: float) -> DataFr
     histories, owners = _distinct_histories(watches, min_films)
     rings = connected_components(_similar_histories(histories, min_jaccard).select("history_a", "history_b"))
     ring = F.coalesce("component", "history").alias("ring")
-    return owners.join(lookup(rings.withColumnRenamed("node", "history")), "history", "left").select("user_id", ring)
+    return join_evenly(owners, measure(rings.toDF("history", "component")), "history", "left").select("user_id", ring)
 
 
 def _distinct_histories(watches: DataFrame, min_films: int) -> tuple[DataFrame, DataFrame]:
     """The distinct long baskets, each named as a ``history`` after the first of its ``copies``, and who owns them."""
     users = materialize(long_baskets(watches, min_films))
     histories = materialize(users.groupBy("films").agg(F.min("user_id").alias("history"), F.count("*").alias("copies")))
-    # Only copied histories are looked up. They are few enough to broadcast as a rule, so none of them is a hot key.
-    owners = users.join(lookup(histories.where(F.col("copies") > 1)), "films", "left").drop("films")
+    owners = join_evenly(users, measure(histories.where(F.col("copies") > 1)), "films", "left").drop("films")
     return histories, materialize(owners.withColumn("history", F.coalesce("history", "user_id")).fillna(1, "copies"))
 
 

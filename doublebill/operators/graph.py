@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.rules import RULE, FrequentPairs, both_directions
+from doublebill.operators.skew import join_evenly
 from doublebill.scratch import materialize, measure
 from doublebill.settings import checked
 
@@ -29,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if nodes.table.where(~F.col("settled")).isEmpty():
             return nodes.table.select(node, lowest.alias("component"))
-        upward = both_ways.where(other > node).join(nodes.lookup, "node")
+        upward = join_evenly(both_ways.where(other > node), nodes, "node")
         large_stars = upward.select(other.alias("node"), lowest.alias("other"))
         centres = large_stars.groupBy(node).agg(F.min(other).alias("lowest"))
         links = large_stars.join(nodes.as_lookup(centres), "node").select(other, lowest).union(centres)

@@ -13,6 +13,7 @@ from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.copies import long_baskets
 from doublebill.operators.pairs import PAIR, bucket_mates, item_support, pair_counts
 from doublebill.operators.rules import both_directions, frequent_items
+from doublebill.operators.skew import join_evenly
 from doublebill.operators.watches import distinct_watches, identified
 from doublebill.scratch import lookup, materialize, measure, spread
 from doublebill.settings import checked
@@ -47,7 +48,7 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, extra_
     histories = materialize(users.groupBy("films").agg(*owners))
     history, copied = F.col("history"), F.col("history") < F.col("last_owner")
     twin = F.when(F.col("user_id") == history, F.col("last_owner")).otherwise(history)
-    twins = users.join(lookup(histories.where(copied)), "films").select("user_id", twin, F.lit(1.0))
+    twins = join_evenly(users, measure(histories.where(copied)), "films").select("user_id", twin, F.lit(1.0))
 
     trees = BASE_TREES + 2 * (histories.count() // BUCKET_SIZE).bit_length() + extra_trees
     signed = materialize(spread(histories, history).select(history, _signature(trees).alias("signature")))

@@ -76,10 +76,15 @@ class Measured:
     table: DataFrame
     size: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= BROADCAST_BYTES
+
     @cached_property
     def rows(self) -> int:
         """The number of rows. A small table is counted by one task, which saves a shuffle."""
-        return (self.table.coalesce(1) if self.size <= BROADCAST_BYTES else self.table).count()
+        return (self.table.coalesce(1) if self.is_small else self.table).count()
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -92,7 +97,7 @@ class Measured:
 
     def as_lookup(self, rows: DataFrame) -> DataFrame:
         """Treat ``rows`` like :attr:`lookup`. They must have no more rows than this table, and about its width."""
-        return F.broadcast(rows) if self.size <= BROADCAST_BYTES else rows
+        return F.broadcast(rows) if self.is_small else rows
 
 
 def measure(rows: DataFrame) -> Measured:

@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from doublebill import scratch
+from doublebill.operators import skew
 from doublebill.sources.tables import SCHEMAS
 from tests.made_up import made_up_tables
 from tests.support import checked_plan, write_tables
@@ -69,3 +71,16 @@ def without_auto_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def as_if_huge(without_auto_broadcast, monkeypatch):
+    """Make small tables take the plans of huge ones: nothing is broadcast, and keys with a few rows are salted."""
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_plan(request):
+    if request.param == "salted":
+        request.getfixturevalue("as_if_huge")
