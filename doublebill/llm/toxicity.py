@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.functions.numbers import stable_draw
 from doublebill.llm.arrays import bounds_of, odd_multipliers, scramble
 from doublebill.llm.crf import FEATURE_SLOTS, Tagger, fit_tagger, minimize
 from doublebill.llm.texts import map_texts, text_or_empty, text_portions
@@ -75,7 +76,7 @@ def learn_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     labelled = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("boolean")).dropna()
     labelled = labelled.join(texts, "id", "left_semi").groupBy("id").agg(F.max("toxic").alias("toxic"))
-    sample = texts.join(lookup(first_n(labelled, [F.xxhash64("id"), "id"], max_documents)), "id")
+    sample = texts.join(lookup(_pick(materialize(labelled), ["id"], max_documents)), "id")
     distinct = spread(sample.groupBy("text").agg(F.max("toxic").alias("toxic")), F.xxhash64("text"))
     return learn_from_spans(mark_toxic_words(_originals(materialize(distinct))), max_snippets)
 
@@ -122,13 +123,13 @@ def learn_from_spans(examples: DataFrame, max_snippets: int = 10_000) -> Toxicit
     examples = materialize(examples)
 
     snippets = materialize(examples.mapInArrow(_snippets, "notable boolean, features binary, tags binary"))
-    order = [F.xxhash64("features", "tags")]
-    halves = (first_n(snippets.where(F.col("notable") == kind), order, max_snippets // 2) for kind in (True, False))
+    kinds = snippets.where("notable"), snippets.where("NOT notable")
+    halves = (_pick(kind, ["features", "tags"], max_snippets // 2) for kind in kinds)
     tagger = _fit_snippets(sorted((row.features, row.tags) for half in halves for row in half.collect()))
 
     summary = map_texts(lambda texts: _summarise(*_tag(tagger, texts)).tolist(), "text", "array<double>")
     summaries = materialize(examples.select(F.xxhash64("text").alias("order"), "toxic", summary.alias("summary")))
-    return ToxicityModel(tagger, _fit_curve(sorted(first_n(summaries, ["order", "toxic"], max_snippets).collect())))
+    return ToxicityModel(tagger, _fit_curve(sorted(_pick(summaries, ["order", "toxic"], max_snippets).collect())))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -147,6 +148,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
     return docs.where(model.judge(text_col)["score"] < threshold)
 
 
+def _pick(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` stored rows whose keys hash lowest. Those with no chance are filtered out before any are gathered."""
+    draw = stable_draw(F.struct(*keys), seed=0)
+    return first_n(rows.where(draw * rows.count() <= 2 * n + 100), [draw, *keys], n)
+
+
 def _follows(words: Words) -> np.ndarray:
     return np.diff(words.owners, prepend=-1) == 0
 
