@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from doublebill.llm.texts import text_or_empty
+from doublebill.llm.texts import limit_batches, text_or_empty
 from doublebill.operators.ranking import with_position
+from doublebill.operators.skew import join_evenly
 from doublebill.scratch import measure
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -91,6 +92,7 @@ def format_chats(
     """
     if not 0 <= context_turns < segment_turns:
         raise ValueError("context_turns must be at least 0 and less than segment_turns")
+    limit_batches()
     loss_roles = frozenset(loss_roles)
     spark_type = DataType.fromDDL(_RENDERED)
     arrow_type = to_arrow_type(spark_type)
@@ -159,19 +161,19 @@ def _segments(turns: DataFrame, size: int, context: int) -> DataFrame:
     rows = rows.toDF("key", *order)
     long_ones = measure(rows.groupBy("key").count().where(F.col("count") > size))
     whole = (
-        rows.join(long_ones.lookup, "key", "left_anti")
+        join_evenly(rows, long_ones, "key", "left_anti")
         .groupBy("key.conv_id", F.lit(0).cast("long").alias("segment"), F.lit(1).cast("long").alias("n_segments"))
         .agg(F.sort_array(F.collect_list(F.struct(*order, F.lit(True).alias("own")))).alias("rows"))
     )
     if not long_ones.rows:
         return whole
 
-    numbered = with_position(rows.join(long_ones.lookup, "key"), ["key", *order], "position")
-    firsts = long_ones.as_lookup(numbered.groupBy("key").agg(F.min("position").alias("first")))
+    numbered = with_position(join_evenly(rows, long_ones, "key"), ["key", *order], "position")
+    firsts = measure(numbered.groupBy("key").agg(F.min("position").alias("first")))
     turn, n_segments = F.col("turn"), F.ceil(F.col("count") / size)
     reached = F.sequence(F.floor((turn - context) / size), F.floor((turn + context) / size))
     split = (
-        numbered.join(firsts, "key")
+        join_evenly(numbered, firsts, "key")
         .withColumns({"turn": F.col("position") - F.col("first"), "n_segments": n_segments})
         .withColumn("segment", F.explode(reached))
         .where(F.col("segment").between(0, n_segments - 1))

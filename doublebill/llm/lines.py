@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.texts import row_key
-from doublebill.scratch import lookup, materialize
+from doublebill.operators.skew import join_evenly
+from doublebill.scratch import lookup, materialize, measure
 
 _SPACES = " \t\r\f\x0b"
 
@@ -39,8 +40,8 @@ def remove_repeated_runs(
     rows = docs.select(row_key(id_col, text_col), F.col(text_col), F.struct("*")).toDF("key", "text", "row")
     outlines = materialize(_outlines(rows, min_words))
     anchors = _winnow(outlines, min_lines, min_words)
-    shared = lookup(anchors.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-    extensions = materialize(_extend(anchors.join(shared, "fingerprint", "left_semi"), min_lines, min_words))
+    shared = measure(anchors.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
+    extensions = materialize(_extend(join_evenly(anchors, shared, "fingerprint"), min_lines, min_words))
     deletions = lookup(_later_lines(extensions))
 
     text, removed = F.col("row")[text_col], F.col("removed")
@@ -125,7 +126,7 @@ def _later_lines(extensions: DataFrame) -> DataFrame:
     """The lines ``removed`` from each document: those of extensions that start after their earliest copy has ended."""
     start, end = (F.struct("key", F.col(line).alias("line")) for line in ("first", "last"))
     copies = extensions.groupBy("content").agg(F.min(end).alias("earliest_end"), F.count("*").alias("count"))
-    earliest = lookup(copies.where(F.col("count") > 1).drop("count"))
-    later = extensions.join(earliest, "content").where(start > F.col("earliest_end"))
+    earliest = measure(copies.where(F.col("count") > 1).drop("count"))
+    later = join_evenly(extensions, earliest, "content").where(start > F.col("earliest_end"))
     numbers = later.select("key", F.explode(F.sequence("first", "last")).alias("number"))
     return numbers.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))

@@ -10,7 +10,8 @@ from xxhash import xxh64_intdigest
 from doublebill.llm.hamming import BITS, spanning_links
 from doublebill.llm.texts import map_texts, row_key
 from doublebill.operators.graph import connected_components
-from doublebill.scratch import lookup, materialize, measure
+from doublebill.operators.skew import join_evenly
+from doublebill.scratch import materialize, measure
 
 SEED = 42
 # The bits of this many shingles are counted at a time. The counts fit 16 bits.
@@ -74,9 +75,9 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str,
         classes.join(components.lookup, "fingerprint", "left").where(F.isnotnull("component") | (F.col("count") > 1))
     )
     eldest = shared.where(F.isnotnull("component")).groupBy("component").agg(F.min("first").alias("eldest"))
-    leaders = shared.join(components.as_lookup(eldest), "component", "left")
-    leaders = lookup(leaders.select("fingerprint", F.coalesce("eldest.key", "first.key").alias("leader")))
-    return rows.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))
+    leaders = join_evenly(shared, measure(eldest), "component", "left")
+    leaders = measure(leaders.select("fingerprint", F.coalesce("eldest.key", "first.key").alias("leader")))
+    return join_evenly(rows, leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _fingerprint(text: str, shingle_words: int) -> int:

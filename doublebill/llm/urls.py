@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.texts import text_or_empty
+from doublebill.operators.skew import join_evenly
 from doublebill.scratch import measure
 
 ALLOW, BLOCK = "allow", "block"
@@ -82,12 +83,13 @@ def judge_urls(
     index = measure(index_rules(rules, urls))
     host, path = _lower_ascii(F.regexp_extract("url", _PARTS, 1)), F.regexp_extract("url", _PARTS, 2)
     target = F.when(F.col("is_site"), F.concat(host, path)).otherwise(_lower_ascii(F.col("url")))
-    matches = (F.col("key") == F.col("token")) & F.regexp_like(target, F.col("regex"))
-    precedence = F.struct(F.length("name"), "verdict", "name")
+    fits = F.isnotnull("regex") & F.regexp_like(target, F.col("regex"))
+    precedence = F.when(F.col("fits"), F.struct(F.length("name"), "verdict", "name"))
+    probes = urls.withColumn("token", F.explode(F.array_append(_url_tokens("url"), _ANY_URL)))
     winners = (
-        urls.withColumn("key", F.explode(F.array_append(_url_tokens("url"), _ANY_URL)))
-        .join(index.lookup, matches, "left")
-        .where(F.col("name").isNotNull() | (F.col("key") == _ANY_URL))
+        join_evenly(probes, index, "token", "left")
+        .withColumn("fits", fits)
+        .where((F.col("token") == _ANY_URL) | F.col("fits"))
         .groupBy("id", "url")
         .agg(
             F.max(F.when(F.col("is_site"), precedence)).alias("site"),

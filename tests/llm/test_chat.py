@@ -72,8 +72,12 @@ def test_odd_rows(spark):
     assert format_chats(turns_of(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("template", [chatml, forgetful, framed])
-def test_the_segments_of_a_long_conversation_add_up_to_its_whole_output(spark, template):
+@pytest.mark.parametrize(
+    ("template", "either_plan"),
+    [(chatml, "salted"), (forgetful, "broadcast"), (framed, "broadcast")],
+    indirect=["either_plan"],
+)
+def test_the_segments_of_a_long_conversation_add_up_to_its_whole_output(spark, template, either_plan):
     turns = [Turn(turn.role, f"{turn.text} {n}") for n, turn in enumerate(TALK * 5 + TALK[:2])]
     rows = [(None, n * n, *turn) for n, turn in enumerate(turns)] + [(7, 0, "user", "short")]
     found = format_chats(turns_of(spark, rows[::-1]), template, segment_turns=4).collect()

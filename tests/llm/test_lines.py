@@ -35,6 +35,7 @@ def test_winnowing_finds_every_repeated_run(spark, min_lines, min_words):
     assert_rows(found.select("doc_id", "text", "removed"), expected)
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_odd_rows(spark):
     passage, nearly, tall = prose(1, 50), prose(2, 49), "\n".join(map(str, range(30_000)))
     cleaned = [

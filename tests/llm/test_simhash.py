@@ -74,6 +74,7 @@ def test_fingerprints_of_odd_texts(spark):
     assert_rows(found, enumerate(signed(plain_fingerprint(text)) for text in texts))
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     text, other, third = (prose(seed, 4000) for seed in range(3))
     rows = [(5, text), (9, f"{text} more"), (None, text), (3, other), (3, other), (None, third), (3, None), (2, "")]

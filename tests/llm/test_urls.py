@@ -41,6 +41,7 @@ def test_site_rules_match_trying_every_rule(spark):
     assert_rows(judged, ((number, *judge(url)) for number, url in enumerate(urls)))
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_patterns_decide_where_no_site_rule_fits(spark):
     blocked = ["||ads^", "^casino^", "track*.gif|", "|ftp:", "pill", None, ""]
     rules = patterns_of(spark, [("allow", "||ads.good.net^"), ("allow", "pill"), *product(["block"], blocked)])
