@@ -41,9 +41,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
     The rows are stored once with serial numbers, so a retried task cannot hand out a place twice. Ranks come from the
     counts per input partition, so even the commonest length is never brought together.
     """
+    # Longest first: Parquet sizes its pages by the rows that it has seen, and short ones would lead it to huge pages.
     stored = materialize(
         pieces.select(F.struct("*").alias("row"), F.col(length_col).cast("long").alias("length"))
-        .sortWithinPartitions("length")
+        .sortWithinPartitions(F.desc("length"))
         .withColumns({"shard": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
     ranks_before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
