@@ -13,7 +13,7 @@ from doublebill.llm.lines import remove_repeated_runs
 from doublebill.llm.packing import pack_pieces
 from doublebill.llm.simhash import drop_near_duplicates
 from doublebill.llm.toxicity import drop_toxic
-from doublebill.scratch import materialize
+from doublebill.scratch import scratch_path, scratch_step
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back, so a lost executor never costs more than part of one
+    stage. A stage's own scratch tables go as soon as its result is written.
+    """
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        with scratch_step(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
