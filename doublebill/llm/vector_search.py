@@ -20,7 +20,7 @@ from doublebill.operators.ranking import top_per_group
 from doublebill.scratch import materialize, spread
 
 # Short vectors are rotated into a space of this many dimensions, because the error shrinks with the number of bits.
-MIN_CODE_BITS = 128
+MIN_CODE_BITS = 256
 # Queries keep this many bits per coordinate, so that an estimate is a few bit counts.
 QUERY_BITS = 4
 # The best so many times k estimates are scored first, to set the bar that the other upper bounds must reach.
