@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from doublebill.llm.texts import limit_batches, text_or_empty
+from doublebill.llm.texts import limit_buffers, text_or_empty
 from doublebill.operators.ranking import with_position
 from doublebill.operators.skew import join_evenly
 from doublebill.scratch import measure
@@ -92,7 +92,7 @@ def format_chats(
     """
     if not 0 <= context_turns < segment_turns:
         raise ValueError("context_turns must be at least 0 and less than segment_turns")
-    limit_batches()
+    limit_buffers()
     loss_roles = frozenset(loss_roles)
     spark_type = DataType.fromDDL(_RENDERED)
     arrow_type = to_arrow_type(spark_type)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.llm.texts import limit_batches, map_texts, text_or_empty, text_portions
+from doublebill.llm.texts import limit_buffers, map_texts, text_or_empty, text_portions
 from doublebill.llm.words import STRETCH_CHARS, folded_code_points
 from doublebill.operators.ranking import top_per_group
 from doublebill.scratch import materialize
@@ -40,7 +40,7 @@ def learn_profiles(
     """
     if profile_size < 1:
         raise ValueError("profile_size must be at least 1")
-    limit_batches()
+    limit_buffers()
     labelled = examples.select(F.col(language_col).cast("string"), text_or_empty(text_col)).toDF("language", "text")
     counts = (
         labelled.where(F.col("language").isNotNull())

@@ -1,6 +1,7 @@
 """How the operators tell rows apart and hand texts to Python in portions of bounded size."""
 
 from collections.abc import Callable, Iterator
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +13,10 @@ from pyspark.sql.types import DataType
 from doublebill.llm.arrays import portions
 
 # The JVM and Python each hold a few copies of an Arrow batch, outside the heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+BUFFER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# On a mounted file system vectored reads save no requests, and each reading thread keeps a buffer as large as a column
+# chunk of texts.
+MOUNTED_SETTINGS = {"parquet.hadoop.vectored.io.enabled": "false"}
 # Working arrays take some dozens of bytes per character, so Arrow batches are worked through in portions of this size.
 PORTION_BYTES = 1 << 19
 
@@ -27,22 +31,27 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
-def limit_batches() -> None:
-    """Have the active session send Python small batches, unless it has been given a size of its own."""
-    conf = SparkSession.active().conf
-    if conf.get(BATCH_SETTING, None) is None:
-        conf.set(BATCH_SETTING, BATCH_BYTES)
+def limit_buffers() -> None:
+    """Keep the memory outside the heap small in the active session, wherever it has no setting of its own."""
+    spark = SparkSession.active()
+    is_mounted = urlparse(spark.conf.get("spark.checkpoint.dir", "")).scheme == "file"
+    for key, value in (BUFFER_SETTINGS | (MOUNTED_SETTINGS if is_mounted else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def text_portions(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Go through whole, non-null texts a portion at a time, with the rows that each portion covers."""
     for rows in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
         yield rows, texts[rows].to_pylist()
+    # Python workers outlive their tasks, and their allocators would otherwise keep the most that they ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(function: Callable[[list[str]], list], text: Column | str, result_type: str) -> Column:
     """Apply a function that gives one result per text to a column. Null texts reach it as empty ones."""
-    limit_batches()
+    limit_buffers()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from doublebill.llm.arrays import bounds_of, ragged
-from doublebill.llm.texts import limit_batches, text_or_empty, text_portions
+from doublebill.llm.texts import limit_buffers, text_or_empty, text_portions
 
 # A task remembers the tokens of this many words, if they are no longer than this.
-CACHED_WORDS, CACHED_CHARS = 300_000, 32
+CACHED_WORDS, CACHED_CHARS = 170_000, 32
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 # Byte-level tokenizers end a token where an ASCII letter is followed by one of these.
@@ -56,7 +56,7 @@ def tokenize_pieces(
                 ended = np.insert(tokens, np.cumsum(lengths), end_id)
                 yield _cut(batch["id"][rows], ended, lengths + 1, max_length)
 
-    limit_batches()
+    limit_buffers()
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     pieces = texts.mapInArrow(tokenize, f"id {texts.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}")
     return pieces.withColumnRenamed("id", id_col)
