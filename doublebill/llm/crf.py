@@ -64,7 +64,7 @@ def fit_tagger(features: np.ndarray, follows: np.ndarray, tags: np.ndarray, pena
         slopes = sum(np.bincount(column, errors, len(slots)) for column in columns)
         slopes = np.append(slopes, [errors.sum(), paired[follows].sum() - tagged_pairs]) + penalty * values
         misfit = log_weight - scores[tags].sum() - values[-1] * tagged_pairs
-        return misfit + penalty / 2 * values @ values, slopes * units
+        return misfit + penalty / 2 * _dot(values, values), slopes * units
 
     best = minimize(loss, np.zeros(len(units))) * units
     return Tagger(slots.astype(np.int32), best[:-2].astype(np.float32), float(best[-2]), float(best[-1]))
@@ -76,7 +76,7 @@ def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.n
     history: list[tuple[np.ndarray, np.ndarray]] = []
     while slope.any():
         step = -_apply_curvature(slope, history)
-        while (trial := loss(point + step))[0] > value + 1e-4 * slope @ step:
+        while (trial := loss(point + step))[0] > value + 1e-4 * _dot(slope, step):
             step = step / 2
         settled = value - trial[0] <= TOLERANCE * abs(value)
         history = [*history[1 - HISTORY :], (step, trial[1] - slope)]
@@ -86,17 +86,22 @@ def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.n
     return point
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product without BLAS, whose threads stall on a busy machine and add up in an order of their own."""
+    return (one * other).sum()
+
+
 def _apply_curvature(slope: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     if not history:
-        return slope / np.linalg.norm(slope)
+        return slope / np.sqrt(_dot(slope, slope))
     shares = []
     for step, change in reversed(history):
-        shares.append(step @ slope / (step @ change))
+        shares.append(_dot(step, slope) / _dot(step, change))
         slope = slope - shares[-1] * change
     step, change = history[-1]
-    slope = slope * (step @ change) / (change @ change)
+    slope = slope * _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        slope = slope + (share - change @ slope / (step @ change)) * step
+        slope = slope + (share - _dot(change, slope) / _dot(step, change)) * step
     return slope
 
 
