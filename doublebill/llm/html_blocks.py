@@ -12,6 +12,7 @@ BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+CONTAINERS = frozenset("article body div main section".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
@@ -40,12 +41,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # References far beyond Unicode, and leading zeros. Python refuses to read numbers with thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(?:[0-9]{9,}+|(?<=00))")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<!\S)(?:ads?|adsby\S+|advert\S*|sponsored\S*)(?!\S)", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``names`` holds its class, role and id; ``path`` numbers its tag path from the root."""
+    """A block element. ``names`` is what its attributes call it; ``path`` numbers its tag path from the root."""
 
     tag: str
     names: str
@@ -89,6 +91,13 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return tree.elements, tree.blocks
 
 
+def _names(tag: str, values: dict[str, str]) -> str:
+    """A heading's id only repeats its words, and serial numbers in ids must not give each element a path of its own."""
+    own_id = "" if tag in HEADINGS else _DIGITS.sub("", values["id"])
+    custom_tag = tag if "-" in tag else ""
+    return " ".join(filter(None, [custom_tag, values["class"], values["role"], values["itemprop"], own_id]))
+
+
 def _number_paths(elements: list[Element]) -> None:
     """A step of a path is a tag with its names. Elements without names are told apart by the tag they open with."""
     openers = {element.parent: element.tag for element in reversed(elements)}
@@ -120,11 +129,11 @@ class _Tree:
         _, element, in_link, unread = self._stack[-1]
         pairs = _ATTRIBUTE.findall(attributes)
         values = defaultdict(str, ((name.lower(), value.strip("'\"")) for name, value in pairs))
-        if tag in BLOCKS:
-            # Ids are often numbered serially, which must not give each element a path of its own.
-            names = f"{values['class']} {values['role']} {_DIGITS.sub('', values['id'])}".strip()
-            element = Element(tag, names, element, element.in_article or element.tag == "article")
+        if tag in BLOCKS or self._is_custom_block(tag):
+            element = Element(tag, _names(tag, values), element, element.in_article or element.tag == "article")
             self.elements.append(element)
+        elif _ADVERT_CLASS.search(values["class"]):
+            unread = True
         hidden = "hidden" in values or values["aria-hidden"] == "true" or _INVISIBLE_STYLE.search(values["style"])
         is_link = tag == "a" and "href" in values
         self._depths[tag].append(len(self._stack))
@@ -135,7 +144,7 @@ class _Tree:
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
-        if tag in BLOCKS:
+        if self._stack[depth].element is not self._stack[depth - 1].element:
             if not self._stack[depth].unread:
                 self.end_block()
         elif self._stack[depth].element is not self._stack[-1].element and not self._stack[depth].unread:
@@ -145,7 +154,7 @@ class _Tree:
 
     def add_text(self, source: str) -> None:
         """Add the text between two tags to the current block, unless it is not shown."""
-        if source and not self._stack[-1].unread:
+        if source and not self._stack[-1].unread and (self._pieces or not source.isspace()):
             text = unescape(_OVERLONG_REFERENCE.sub("&#0", source))
             self._pieces.append(text)
             if self._stack[-1].in_link:
@@ -156,3 +165,8 @@ class _Tree:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(1.0, self._linked_chars / len(text)), self._stack[-1].element))
         self._pieces, self._linked_chars = [], 0
+
+    def _is_custom_block(self, tag: str) -> bool:
+        """A custom element, whose tag has a hyphen, is a block unless it stands in running text."""
+        parent = self._stack[-1].element.tag
+        return "-" in tag and not self._pieces and (parent in CONTAINERS or "-" in parent)

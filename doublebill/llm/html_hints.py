@@ -1,6 +1,8 @@
 """What the names along a tag path say about its text: likely the article, or the furniture around it."""
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 
 from doublebill.llm.html_blocks import Block, Element
 
@@ -9,10 +11,11 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adv alert comment complementary consent contentinfo copyright dialog disclaimer discussion foot gdpr "
     "header legal login masthead modal nav notice overlay pager pagination popup promo recommended related replies "
-    "reply respond share sharing side signup social subscribe toolbar topbar topnav widget".split()
+    "reply respond search share sharing side signup social subscribe toolbar topbar topnav widget".split()
 )
 FURNITURE_STEMS = re.compile(
-    "advert|banner|breadcrumb|commentlist|comments|cookie|footer|menu|navbar|navigation|newsletter|sidebar|sponsor"
+    "adsby|advert|banner|breadcrumb|commentlist|comments|cookie|disqus|footer|menu|navbar|navigation|newsletter|"
+    "sidebar|sponsor"
 )
 # What a box of furniture may say of itself in its first line.
 FURNITURE_CAPTION = re.compile(
@@ -21,43 +24,98 @@ FURNITURE_CAPTION = re.compile(
 )
 # Tags and words with which pages mark the article itself, and how much more a path under each of them counts.
 CONTENT_WEIGHTS = {"article": 8.0, "main": 3.0, "content": 2.0, "entry": 2.0, "post": 2.0, "story": 2.0}
+# The same for an ``article`` element that holds both the headline and text of its own.
+STORY_WEIGHT = 100.0
+# A header with one of these words in its names heads the article, not the site.
+STORY_WORDS = frozenset("article entry post story".split())
+# Marks of boxes that may hold ``article`` elements, such as teasers and replies, but never the page's own.
+SIDE_MARKS = frozenset("aside comment commentlist comments dialog footer nav recommended related replies reply".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as "has-sidebar" say something about the page, not what the element is.
-_REMARK = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Class names such as "has-sidebar" and "comments-open" say something about the page, not what the element is.
+_REMARK = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|(?:comments?|share)[-_](?:open|closed|enabled|disabled))"
+)
 
 
 def markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
     """A factor for the score of each element's text: 0 in furniture, over 1 in likely content, else 1."""
     root, *others = elements
-    wrappers, captioned = _page_wrappers(elements, blocks), _captioned_boxes(blocks)
+    words = {element: _name_words(element) for element in elements}
+    marks = {element: _furniture_marks(element, words[element]) for element in elements}
+    chars = _unlinked_chars(elements, blocks)
+    around_headline = _with_ancestors(element for element in elements if element.tag == "h1")
+    story = _story(elements, marks, chars, around_headline)
+    # What holds the story, or the headline and most of the text, lays out the page, whatever it is called.
+    around_main = around_headline | _with_ancestors(element for element in elements if element.tag == "main")
+    around_story = _with_ancestors([story])
+    wrappers = around_story | {element for element in around_main if 2 * chars[element] > chars[root]}
+    around_text = _with_ancestors(block.element for block in blocks if block.element.tag == "p")
+    captioned = _captioned_boxes(blocks)
     weights = {root: 1.0}
     for element in others:
-        words = {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", element.names))}
-        marks = {word for word in words if word in FURNITURE_WORDS or FURNITURE_STEMS.search(word)}
-        marks |= {element.tag} & FURNITURE_TAGS
-        if marks == {"header"}:
-            is_furniture = not element.in_article
+        if marks[element] == {"header"}:
+            heads_story = (element.parent.tag == "main" and element in around_headline) or words[element] & STORY_WORDS
+            is_furniture = not (element.in_article or heads_story or element in around_story)
         else:
             # An article inside another is a reader's comment on it.
             is_reply = element.tag == "article" and element.in_article
-            is_furniture = (marks or is_reply or element in captioned) and element not in wrappers
-        own = max(CONTENT_WEIGHTS.get(name, 1.0) for name in (element.tag, *words))
+            is_furniture = (marks[element] or is_reply or element in captioned) and element not in wrappers
+        own = max(CONTENT_WEIGHTS.get(name, 1.0) for name in (element.tag, *words[element]))
+        if element is story and story in around_headline and story in around_text:
+            own = STORY_WEIGHT
         weights[element] = 0.0 if is_furniture or not weights[element.parent] else max(own, weights[element.parent])
     return weights
 
 
-def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that hold the headline and most of the text. They lay out the page, whatever they are called."""
+def _name_words(element: Element) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", element.names))} if element.names else set()
+
+
+def _furniture_marks(element: Element, words: set[str]) -> set[str]:
+    marks = {word for word in words if word in FURNITURE_WORDS or FURNITURE_STEMS.search(word)}
+    return marks | {element.tag} & FURNITURE_TAGS
+
+
+def _unlinked_chars(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+    """The length of all the text outside links under each element."""
     chars = dict.fromkeys(elements, 0.0)
     for block in blocks:
         chars[block.element] += len(block.text) * (1 - block.linked)
-    around_headline = {element for element in elements if element.tag in ("h1", "main")}
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
+    return chars
+
+
+def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _story(
+    elements: list[Element], marks: dict[Element, set[str]], chars: dict[Element, float], around_headline: set[Element]
+) -> Element | None:
+    """The ``article`` element that the page is about, if any.
+
+    It lies in no side box, and holds either most of the page's text or every headline outside headers and side boxes.
+    """
+    root, aside, in_header = elements[0], set(), set()
+    for element in elements[1:]:
+        if element.parent in aside or marks[element] & SIDE_MARKS:
+            aside.add(element)
+        if not element.in_article and (element.parent in in_header or "header" in marks[element]):
+            in_header.add(element)
+    headlines = Counter({element for element in elements if element.tag == "h1"} - aside - in_header)
+    for element in reversed(elements[1:]):
         if element in around_headline:
-            around_headline.add(element.parent)
-    return {element for element in around_headline if 2 * chars[element] > chars[elements[0]]}
+            headlines[element.parent] += headlines[element]
+    articles = (element for element in reversed(elements) if element.tag == "article" and element not in aside)
+    likely = (one for one in articles if 0 < headlines[one] == headlines[root] or 2 * chars[one] > chars[root])
+    return max(likely, key=lambda article: headlines[article], default=None)
 
 
 def _captioned_boxes(blocks: list[Block]) -> set[Element]:

@@ -25,6 +25,8 @@ STORY = (
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{sentences(n, 1)}</a>' for n in range(9)) + "</ul>"
 REPLIES = "".join(f"<div id=r{n}><b>Reader</b><p>{sentences(20 + n, 4)}</p></div>" for n in range(12))
 NOTE = sentences(9, 2)
+HEADLINE, BODY = STORY.replace("</h1>", "</h1>\n").split("\n")
+TEASER = f"<article><h1>Other news</h1><p>{NOTE}</p></article>"
 SCRAPS = "<p> </p> <li> <td> </div> <div <b> </b> <svg> <![x]> <!-- &#0; &#xD800; a > <".split()
 
 LAYOUTS = {
@@ -43,6 +45,21 @@ LAYOUTS = {
     "replies inside": f"<article>{STORY}<article>{NOTE}</article><div><h3>12 Comments</h3>{REPLIES}</div></article>",
     "hidden": f'<title>T</title><div>{STORY}<script>"</p>"</script><style>p{{}}</style><p hidden>{NOTE}</p>'
     f'<span style="display: none">{NOTE}</span><!-- {NOTE} --><button>Share</button></div>',
+    "open for comments": f'<article class="post comments-open">{STORY}</article><div id="comments">{REPLIES}</div>',
+    "outweighed wrapper": f'<div class="layout-sidebar"><article>{STORY}</article></div><div id="comments">{REPLIES}',
+    "wrapper without headline": f'<div class="sidebar-layout"><article>{STORY.replace("h1>", "h2>")}</article><aside>A',
+    "unclosed header": f"<header><nav>{LINKS}</nav><article>{STORY}</article><footer>{NOTE}</footer>",
+    "header in main": f"<header><h1>Site</h1></header><main><header>{HEADLINE}</header>{BODY}</main>",
+    "post header": f'<div id="header">Site</div><div class="post"><div class="post-header">{HEADLINE}</div>{BODY}',
+    "inline adverts": f'<article>{STORY}<span class="advert">{NOTE}</span></p><ins class="x ad">{NOTE}</ins></article>',
+    "custom elements": f"<cookie-banner><p>{NOTE}</p></cookie-banner> <my-page> <my-text>{STORY}</my-text>\n"
+    f"<site-footer>{NOTE}</site-footer></my-page>",
+    "anchored heading": "<article>" + STORY.replace("<h2>", '<h2 id="social-history">'),
+    "teasers with headlines": f'<div class="post">{STORY}</div><aside>{TEASER}</aside><div class="sidebar">{TEASER}',
+    "one long reply": f'<div class="post">{STORY}</div><div id="comments"><article>{REPLIES}</article></div>',
+    "one long reply inside": f"<article>{STORY}<article>{REPLIES}</article></article>",
+    "search box": f'<article>{STORY}<div role="search"><label>Find <input></label></div></article>',
+    "microdata": f'<div itemprop="articleBody">{STORY}<div itemprop="comment">{REPLIES}</div></div>',
 }
 
 
@@ -51,6 +68,17 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_brief_article_is_not_outweighed_by_unnamed_text_around_it():
+    brief = "<article><h1>A title</h1><p>Brief.</p></article>"
+    for page in (f"<div>{BODY}</div>{brief}", f"<main>{brief}<section>{REPLIES}</section></main>"):
+        assert main_text(page) == "A title\nBrief."
+
+
+def test_custom_elements_and_highlighted_code_stay_in_their_sentence():
+    page = '<div>Seen <time-ago>today</time-ago>: <code>x = 1 <span class="comment"># one</span></code>.</div>'
+    assert main_text(page) == "Seen today: x = 1 # one."
+
+
 def test_ratios_alone_decide_where_the_markup_says_nothing():
     long_part, short_part = (f"<p>{sentences(n, count)}</p>" * 2 for n, count in ((1, 9), (2, 1)))
     for first, second in ((long_part, short_part), (short_part, long_part)):
