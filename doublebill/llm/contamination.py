@@ -58,8 +58,8 @@ def find_contamination(
     """One row for each document and each of the ``items`` (``item_id``, ``text``) that it contains.
 
     The result has the id, ``item_id``, ``shared_shingles``, ``item_shingles`` and their ratio ``containment``. Shingles
-    are compared by 64-bit hashes, ignoring case, punctuation and spacing. Whole texts are searched and none is
-    shuffled.
+    are compared by 64-bit hashes, ignoring case, punctuation and spacing; in Chinese and Japanese each character is a
+    word. Whole texts are searched and none is shuffled.
 
     A document or item that is null or shorter than one shingle matches nothing. Repeated items count once; repeated
     documents are reported each time. Null ids are carried through, other columns are ignored, and an empty table on
@@ -70,7 +70,8 @@ def find_contamination(
     total_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     n_blocks = math.ceil(total_bytes / BLOCK_BYTES)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = (_search_block(texts, items.where(block == number), matching) for number in range(n_blocks))
+    # Storing each block's hits lets go of its index, so one is held at a time however many items there are.
+    found = (materialize(_search_block(texts, items.where(block == number), matching)) for number in range(n_blocks))
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return reduce(DataFrame.union, found).withColumn("containment", containment).withColumnRenamed("id", id_col)
 

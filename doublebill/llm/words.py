@@ -1,6 +1,7 @@
 """Words as 64-bit hashes, found for many texts at once.
 
 A word is a run of letters, digits and combining marks, compared in lower case. Punctuation and spacing do not count.
+Chinese and Japanese are written without spaces, so each of their characters is a word.
 """
 
 import re
@@ -15,6 +16,9 @@ from doublebill.llm.arrays import bounds_of, ragged, scramble
 # Longer texts are scanned in stretches of about this many characters, cut at white space.
 STRETCH_CHARS = 1 << 16
 
+# Where the Unicode ranges of kana, ideographs, compatibility ideographs and the two ideographic planes start and end.
+_UNSPACED_BOUNDS = np.array([0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000], np.uint64)
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _SPACE = re.compile(r"\s|\Z")
@@ -75,11 +79,20 @@ def scan_words(texts: Sequence[str], prefixes: Sequence[int] = ()) -> Words:
     return Words(bounds, owners, starts - text_starts[owners], ends - text_starts[owners], forms)
 
 
+def _word_edges(points: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the words among folded code points."""
+    edges = np.flatnonzero(np.diff(points > 0, prepend=False, append=False))
+    if points.max() >= _UNSPACED_BOUNDS[0]:
+        alone = np.searchsorted(_UNSPACED_BOUNDS, points, "right") % 2 == 1
+        cuts = np.flatnonzero((alone[:-1] | alone[1:]) & (points[:-1] > 0) & (points[1:] > 0)) + 1
+        edges = np.sort(np.concatenate([edges, cuts, cuts]))
+    return edges.reshape(-1, 2).T
+
+
 def _hash_words(text: str, prefixes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """A running polynomial over the characters gives the hash of any substring from two of its values."""
     points = folded_code_points(text, "LMN")
-    edges = np.flatnonzero(np.diff(points > 0, prepend=False, append=False)).reshape(-1, 2).T
-    starts, ends = edges
+    starts, ends = edges = _word_edges(points)
     running = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(points * np.full(len(points), _BASE, np.uint64).cumprod(), out=running[1:])
     shifts = np.full(len(points), _INVERSE_BASE, np.uint64).cumprod()[starts]

@@ -63,6 +63,22 @@ def test_items_are_found_when_their_shingles_lie_far_apart(spark):
     assert_rows(found.select("doc_id", "item_id", "containment"), ((item_id, item_id, 1.0) for item_id, _ in docs))
 
 
+def test_items_are_found_in_texts_written_without_spaces(spark):
+    # The questions are made up for this test.
+    items = [(1, "小明有三个苹果又买了五个一共有几个"), (2, "日本でいちばん高い山はどこですか")]
+    docs = [(1, f"请回答{items[0][1]}然后写出过程"), (2, f"さて{items[1][1]}と聞いた"), (3, "小明有三个朋友")]
+    found = find_contamination(docs_of(spark, docs), items_of(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "containment"), [(1, 1, 1.0), (2, 2, 1.0)])
+
+
+def test_no_job_carries_the_index_of_more_than_one_block(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 2000)
+    kept = drop_contaminated(docs_of(spark, [(1, ITEMS[5][1]), (2, "clean")]), items_of(spark, ITEMS))
+    assert_rows(kept.select("doc_id"), [(2,)])
+    searches = [plan.count("ArrowEvalPython") for plan in written_plans]
+    assert max(searches) == 1 < sum(searches)
+
+
 def test_odd_rows(spark):
     leak = ITEMS[5][1]
     rows = [(None, leak), (None, "clean"), (1, leak), (1, leak), (1, None), (2, ""), (2, "")]

@@ -1,5 +1,5 @@
+import re
 import unicodedata
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -12,8 +12,8 @@ from tests.support import assert_rows
 
 
 def plain_words(text):
-    runs = groupby(enumerate(text), lambda item: unicodedata.category(item[1])[0] in "LMN")
-    return [(run[0][0], run[-1][0] + 1) for run in (list(run) for is_word, run in runs if is_word)]
+    kinds = "".join("I" if "IDEOGRAPH" in unicodedata.name(one, "") else unicodedata.category(one)[0] for one in text)
+    return [word.span() for word in re.finditer("I|[LMN]+", kinds)]
 
 
 @settings(deadline=None, database=None, derandomize=True)
