@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from doublebill.operators.catalogue import current_catalogue
 from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.ranking import with_position
-from doublebill.scratch import measure
+from doublebill.scratch import Measured, measure
 
 
-def index_users(users: DataFrame) -> DataFrame:
+def index_users(users: DataFrame | Measured) -> DataFrame:
     """Add ``user_idx``, the 0-based rank by ``user_id``, to a table with one row per user."""
     return with_position(users, ["user_id"], "user_idx")
 
 
-def index_items(items: DataFrame) -> DataFrame:
+def index_items(items: DataFrame | Measured) -> DataFrame:
     """Add ``movie_idx``, the 0-based rank by ``movie_id``, to a table with one row per film."""
     return with_position(items, ["movie_id"], "movie_idx")
 

@@ -1,11 +1,11 @@
-"""Ranks, limits and medians that never bring a whole table or a whole group to one task."""
+"""Ranks, limits and medians that never bring a large table or a whole group to one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doublebill.scratch import full_width, lookup, materialize
+from doublebill.scratch import Measured, full_width, lookup, materialize
 from doublebill.settings import checked
 
 # A sorted limit sends this many rows from every partition to a single task. Larger limits rank in parallel instead.
@@ -27,8 +27,15 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     return stored.join(shifts, list(run)).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's 0-based position in ``order``. Ranges of equal size are sorted side by side."""
+def with_position(rows: DataFrame | Measured, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's 0-based position in ``order``. Ranges of equal size are sorted side by side.
+
+    A table measured to be small enough to broadcast is sorted as it is read, with no shuffle and nothing stored.
+    """
+    if isinstance(rows, Measured):
+        if rows.is_small:
+            return rows.table.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") - 1)
+        rows = rows.table
     ranges = rows.repartitionByRange(full_width(rows.sparkSession), *order).sortWithinPartitions(*order)
     return number_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name).drop("_range")
 

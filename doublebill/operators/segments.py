@@ -37,7 +37,7 @@ def load_nested_cohorts(
     titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
     selected = restrict_to_items(identified(ratings), titles.lookup)
     arrivals = opening_arrivals(ratings, max(sizes), titles.lookup)
-    queue = with_position(arrivals.table, ARRIVAL_ORDER, "position")
+    queue = with_position(arrivals, ARRIVAL_ORDER, "position")
     users = arrivals.as_lookup(queue.where(F.col("position") < max(sizes)).select("user_id", "position"))
     return Cohort(materialize(selected.select(*WATCH).join(users, "user_id").distinct()), titles)
 

@@ -7,7 +7,7 @@ from doublebill import operators as ops
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import movies_and_ratings
-from doublebill.scratch import lookup, spread
+from doublebill.scratch import lookup, measure, spread
 from doublebill.settings import NUM_MOVIES, NUM_USERS, checked
 from doublebill.sources.data_folder import read_table
 from doublebill.sources.results import WATCHES
@@ -76,8 +76,9 @@ def load_cohort_vectors(
     store = Store(spark, output)
     with store.commit("load"):
         watches = store.replace(WATCHES, watches)
-        slots = store.replace(SLOTS, ops.index_items(titles.table))
-        numbered = spread(watches, "user_id").join(ops.index_users(watches.select("user_id").distinct()), "user_id")
+        slots = store.replace(SLOTS, ops.index_items(titles))
+        users = measure(watches.select("user_id").distinct())
+        numbered = spread(watches, "user_id").join(users.as_lookup(ops.index_users(users)), "user_id")
         vectors = store.replace(VECTORS, ops.watch_vectors(ops.sparse_vectors(numbered, slots, carry=["user_idx"])))
     return vectors.withColumn("watched", comma_list("watched"))
 
@@ -118,7 +119,7 @@ def sparse_watch_vectors(spark: SparkSession, data_dir: str, vectors: str | None
         sparse = ops.vectors_to_baskets(spark.read.parquet(vectors).select("user_id", "watched"))
     else:
         movies, ratings = movies_and_ratings(spark, data_dir)
-        slots = ops.index_items(movies.select("movie_id").dropna().distinct())
+        slots = ops.index_items(measure(movies.select("movie_id").dropna().distinct()))
         sparse = ops.sparse_vectors(ops.identified(ratings), slots)
     return sparse.withColumn("positions", comma_list("positions"))
 

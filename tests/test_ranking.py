@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill.operators import ranking
+from doublebill.scratch import measure
 from doublebill.sources.tables import SCHEMAS, small_table
 from tests.support import assert_rows, ratings_of
 
@@ -21,6 +22,10 @@ def test_positions_are_dense_over_unevenly_spread_ids(users):
     assert_rows(ops.index_users(users), ((user, place) for place, user in enumerate(sorted(IDS))))
 
 
+def test_a_measured_table_gets_the_same_positions_whatever_its_size(users, either_plan):
+    assert_rows(ops.index_users(measure(users)), ((user, place) for place, user in enumerate(sorted(IDS))))
+
+
 @pytest.mark.parametrize("n", [0, 5, 200, len(IDS), 10**10, None])
 def test_first_n_is_the_same_on_both_sides_of_the_sorted_limit(users, monkeypatch, n):
     monkeypatch.setattr(ranking, "MAX_SORTED_LIMIT", 10)
