@@ -43,6 +43,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(?:[0-9]{9,}+|(?<=00))")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ADVERT_CLASS = re.compile(r"(?<!\S)(?:ads?|adsby\S+|advert\S*|sponsored\S*)(?!\S)", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+_LINK_TAG = re.compile(r"<(?P<closing>/?)a(?=[\s>])|\Z", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -67,7 +68,6 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     element: Element
-    in_link: bool
     unread: bool
 
 
@@ -83,6 +83,8 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
             continue
         elif tag in RAW_TEXT:
             position = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, position).start()
+        elif tag == "a":
+            tree.open_link(markup["attributes"], has_end_tag=bool(_LINK_TAG.search(html, position)["closing"]))
         elif tag and tag not in ("html", "head", "body"):
             tree.open(tag, markup["attributes"])
     tree.add_text(html[position:])
@@ -113,10 +115,16 @@ class _Tree:
     def __init__(self) -> None:
         self.elements = [Element("body", "", None)]
         self.blocks: list[Block] = []
-        self._stack = [_Open("body", self.elements[0], False, False)]
+        self._stack = [_Open("body", self.elements[0], False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked_chars = 0
+        self._in_link = self._link_left_open = False
+
+    def open_link(self, attributes: str, has_end_tag: bool) -> None:
+        """Start a link. One that lacks its end tag ends at the next link or block, rather than swallow the page."""
+        self.open("a", attributes)
+        self._link_left_open = not has_end_tag
 
     def open(self, tag: str, attributes: str) -> None:
         """Start an element, after ending those that it implies the end of."""
@@ -124,9 +132,10 @@ class _Tree:
             self.end_block()
         if tag in VOID:
             return
+        in_link = self._in_link
         while tag in ENDED_BY.get(self._stack[-1].element.tag, ()):
             self.close(self._stack[-1].element.tag)
-        _, element, in_link, unread = self._stack[-1]
+        _, element, unread = self._stack[-1]
         pairs = _ATTRIBUTE.findall(attributes)
         values = defaultdict(str, ((name.lower(), value.strip("'\"")) for name, value in pairs))
         if tag in BLOCKS or self._is_custom_block(tag):
@@ -135,12 +144,13 @@ class _Tree:
         elif _ADVERT_CLASS.search(values["class"]):
             unread = True
         hidden = "hidden" in values or values["aria-hidden"] == "true" or _INVISIBLE_STYLE.search(values["style"])
-        is_link = tag == "a" and "href" in values
+        self._in_link = "href" in values if tag == "a" else in_link
         self._depths[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, element, in_link or is_link, unread or tag in UNREAD or bool(hidden)))
+        self._stack.append(_Open(tag, element, unread or tag in UNREAD or bool(hidden)))
 
     def close(self, tag: str) -> None:
         """End the innermost open element of this name and all in it. A stray inline end tag ends no block."""
+        self._in_link &= tag != "a"
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
@@ -150,14 +160,16 @@ class _Tree:
         elif self._stack[depth].element is not self._stack[-1].element and not self._stack[depth].unread:
             return
         while len(self._stack) > depth:
-            self._depths[self._stack.pop().tag].pop()
+            ended = self._stack.pop().tag
+            self._depths[ended].pop()
+            self._in_link &= ended != "a"
 
     def add_text(self, source: str) -> None:
         """Add the text between two tags to the current block, unless it is not shown."""
         if source and not self._stack[-1].unread and (self._pieces or not source.isspace()):
             text = unescape(_OVERLONG_REFERENCE.sub("&#0", source))
             self._pieces.append(text)
-            if self._stack[-1].in_link:
+            if self._in_link:
                 self._linked_chars += len(text.strip())
 
     def end_block(self) -> None:
@@ -165,6 +177,7 @@ class _Tree:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(1.0, self._linked_chars / len(text)), self._stack[-1].element))
         self._pieces, self._linked_chars = [], 0
+        self._in_link &= not self._link_left_open
 
     def _is_custom_block(self, tag: str) -> bool:
         """A custom element, whose tag has a hyphen, is a block unless it stands in running text."""

@@ -2,9 +2,9 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from doublebill.llm.html_blocks import Block, Element
+from doublebill.llm.html_blocks import HEADINGS, Block, Element
 
 # Tags, and words or parts of words in a class, role or id, with which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -17,6 +17,12 @@ FURNITURE_STEMS = re.compile(
     "adsby|advert|banner|breadcrumb|commentlist|comments|cookie|disqus|footer|menu|navbar|navigation|newsletter|"
     "sidebar|sponsor"
 )
+# Furniture words that a chapter may also have in its heading, and so in its id.
+TOPIC_WORDS = frozenset("alert complementary consent copyright discussion foot legal search side social".split())
+# Furniture marks that a box around the whole page may have too, as in "content-sidebar-wrap".
+LAYOUT_MARKS = frozenset("form menu side sidebar sidebars widget".split())
+# Such a box is believed to hold the article if that has this many characters, and this many times all other text.
+WRAPPED_CHARS, WRAPPED_RATIO = 400, 9
 # What a box of furniture may say of itself in its first line.
 FURNITURE_CAPTION = re.compile(
     r"[\W\d]*(?:(?:reader )?comments?|replies|related(?: articles| posts| stories)?|advertisement|sponsored)[\W\d]*",
@@ -43,6 +49,8 @@ def markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Element
     root, *others = elements
     words = {element: _name_words(element) for element in elements}
     marks = {element: _furniture_marks(element, words[element]) for element in elements}
+    for chapter in _chapters(blocks, words):
+        marks[chapter] -= TOPIC_WORDS
     chars = _unlinked_chars(elements, blocks)
     around_headline = _with_ancestors(element for element in elements if element.tag == "h1")
     story = _story(elements, marks, chars, around_headline)
@@ -52,20 +60,46 @@ def markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Element
     wrappers = around_story | {element for element in around_main if 2 * chars[element] > chars[root]}
     around_text = _with_ancestors(block.element for block in blocks if block.element.tag == "p")
     captioned = _captioned_boxes(blocks)
-    weights = {root: 1.0}
-    for element in others:
+
+    def is_furniture(element: Element) -> bool:
         if marks[element] == {"header"}:
             heads_story = (element.parent.tag == "main" and element in around_headline) or words[element] & STORY_WORDS
-            is_furniture = not (element.in_article or heads_story or element in around_story)
-        else:
-            # An article inside another is a reader's comment on it.
-            is_reply = element.tag == "article" and element.in_article
-            is_furniture = (marks[element] or is_reply or element in captioned) and element not in wrappers
-        own = max(CONTENT_WEIGHTS.get(name, 1.0) for name in (element.tag, *words[element]))
-        if element is story and story in around_headline and story in around_text:
-            own = STORY_WEIGHT
-        weights[element] = 0.0 if is_furniture or not weights[element.parent] else max(own, weights[element.parent])
-    return weights
+            return not (element.in_article or heads_story or element in around_story)
+        # An article inside another is a reader's comment on it.
+        is_reply = element.tag == "article" and element.in_article
+        return bool(marks[element] or is_reply or element in captioned) and element not in wrappers
+
+    def weigh(spared: set[Element]) -> dict[Element, float]:
+        weights = dict.fromkeys(others, 0.0) | {root: 1.0}
+        for element in others:
+            if weights[element.parent] and (element in spared or not is_furniture(element)):
+                own = max(CONTENT_WEIGHTS.get(name, 1.0) for name in (element.tag, *words[element]))
+                is_whole_story = element is story and story in around_headline and story in around_text
+                weights[element] = max(STORY_WEIGHT if is_whole_story else own, weights[element.parent])
+        return weights
+
+    weights = weigh(set())
+    left = [block for block in blocks if weights[block.element]]
+    has_article = any(element.tag == "article" and weights[element] for element in others)
+    if has_article or any(block.element.tag == "h1" or weights[block.element] > 1 for block in left):
+        return weights
+    # Nothing that is left looks like an article, so a box around it may have been taken for furniture.
+    wrapped = max(_wrapped_content(elements, words, marks), key=chars.get, default=None)
+    least = max(WRAPPED_CHARS, WRAPPED_RATIO * sum(len(block.text) * (1 - block.linked) for block in left))
+    return weigh(_with_ancestors([wrapped])) if wrapped and chars[wrapped] >= least else weights
+
+
+def _wrapped_content(
+    elements: list[Element], words: dict[Element, set[str]], marks: dict[Element, set[str]]
+) -> Iterator[Element]:
+    """The forms, and the boxes named as the article, that lie under no other furniture marks than those of a layout."""
+    reached = {elements[0]}
+    for element in elements[1:]:
+        if element.parent in reached and marks[element] <= LAYOUT_MARKS:
+            reached.add(element)
+            names = {element.tag, *words[element]}
+            if element.tag == "form" or (not marks[element] and names & {"main", *STORY_WORDS}):
+                yield element
 
 
 def _name_words(element: Element) -> set[str]:
@@ -77,6 +111,15 @@ def _furniture_marks(element: Element, words: set[str]) -> set[str]:
     return marks | {element.tag} & FURNITURE_TAGS
 
 
+def _chapters(blocks: list[Block], words: dict[Element, set[str]]) -> Iterator[Element]:
+    """The parts of an article that are named after their own heading of several words, so that links can reach them."""
+    for block in blocks:
+        box = block.element.parent
+        if block.element.tag in HEADINGS and box.in_article and len(words[box]) > 1:
+            if words[box] == {word.lower() for word in _NAME_WORD.findall(block.text)}:
+                yield box
+
+
 def _unlinked_chars(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
     """The length of all the text outside links under each element."""
     chars = dict.fromkeys(elements, 0.0)

@@ -60,6 +60,14 @@ LAYOUTS = {
     "one long reply inside": f"<article>{STORY}<article>{REPLIES}</article></article>",
     "search box": f'<article>{STORY}<div role="search"><label>Find <input></label></div></article>',
     "microdata": f'<div itemprop="articleBody">{STORY}<div itemprop="comment">{REPLIES}</div></div>',
+    "all in a form": f'<form id="page"><nav>{LINKS}</nav><div>{STORY.replace("h1>", "h2>")}</div><footer>{NOTE}',
+    "form beside a notice": f'<div class="cookie">{NOTE * 3}</div><form><div>{STORY.replace("h1>", "h2>")}</div>',
+    "wrapped post": f'<div class="layout-sidebar"><div class="post">{STORY}</div></div><div id="comments">{REPLIES}',
+    "wrapped main": f'<div class="sidebar-right"><main>{STORY}</main><aside>{NOTE}</div><div id="comments">{REPLIES}',
+    "post in a widget": f'<div class="widget"><p>{NOTE}</div><div class="widget blog"><div class="post">'
+    + STORY.replace("h1>", "h2>"),
+    "link left open": f'<a href="/"><img src="logo.png"><div>{STORY}</div><div>{LINKS}</div>',
+    "linked teasers": f"<div>{STORY}" + f'<a href="/next"><div class="card"><p>{NOTE}</p></div></a>' * 3,
 }
 
 
@@ -74,6 +82,26 @@ def test_a_brief_article_is_not_outweighed_by_unnamed_text_around_it():
         assert main_text(page) == "A title\nBrief."
 
 
+@pytest.mark.parametrize("heading", ["Legal background", "2. Binary search", "Side effects", "Informed consent"])
+def test_a_chapter_whose_id_repeats_its_heading_is_no_furniture(heading):
+    anchor = "-".join(re.findall("[a-z]+", heading.lower()))
+    chapter = f'<section id="{anchor}"><h2>{heading}</h2><p>{NOTE}</p></section>'
+    boxes = f'<div id="share-this"><h2>Share this</h2>{NOTE}</div><div id="legal-notice"><h2>Legal notice</h2>{NOTE}'
+    assert main_text(f"<article>{STORY}{chapter}{boxes}").split("\n") == [*BLOCKS, heading, NOTE]
+
+
+def test_a_page_that_is_only_a_form_to_fill_in_has_no_text():
+    assert main_text("<form><h2>Sign in</h2><p>Please enter your name, then your password.</p><input></form>") == ""
+
+
+def test_long_forms_and_side_posts_do_not_replace_a_brief_article():
+    for box in (f"<form>{BODY}</form>", f'<div class="sidebar"><div class="post">{BODY}</div></div>'):
+        assert main_text(f"<div><h1>A title</h1><p>Brief.</p></div>{box}") == "A title\nBrief."
+        assert main_text(f'<div class="content"><p>Brief.</p></div>{box}') == "Brief."
+        assert main_text(f"<article></article>{box}") == ""
+    assert main_text(f'<div id="comments"><div class="post">{BODY}</div></div>') == ""
+
+
 def test_custom_elements_and_highlighted_code_stay_in_their_sentence():
     page = '<div>Seen <time-ago>today</time-ago>: <code>x = 1 <span class="comment"># one</span></code>.</div>'
     assert main_text(page) == "Seen today: x = 1 # one."
