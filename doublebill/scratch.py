@@ -64,9 +64,9 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scratch table."""
-    return _write(rows, scratch_path(rows.sparkSession, "table"), {})
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once and return them as a scratch table. ``options`` are those of the Parquet writer."""
+    return _write(rows, scratch_path(rows.sparkSession, "table"), options)
 
 
 @dataclass(frozen=True)
