@@ -25,6 +25,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each list of whole numbers; 0 for an empty one."""
+    return np.diff(bounds_of(values)[bounds_of(lengths)])
+
+
+def runs(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key, in ascending order, with the places where it stands."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one to one onto values whose bits look random. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -4,7 +4,7 @@ import codecs
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from doublebill.llm.arrays import bounds_of, ragged
-from doublebill.llm.texts import limit_buffers, text_or_empty, text_portions
+from doublebill.llm.texts import text_or_empty, text_portions
 
 # A task remembers the tokens of this many words, if they are no longer than this.
 CACHED_WORDS, CACHED_CHARS = 170_000, 32
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 # Byte-level tokenizers end a token where an ASCII letter is followed by one of these.
-_WORD_ENDS = b"\n!\"#$%&'()*,-.:;?"
+WORD_ENDS = b"\n!\"#$%&'()*,-.:;?"
 # They never split a run of letters beforehand. All versions of Unicode in use agree on the letters below U+0530.
 _PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x530))))}]+")
 # Their vocabularies spell the bytes that are not printable in Latin-1 as the characters from U+0100 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
-_BYTE_SPELLINGS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+BYTE_SPELLINGS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 # The last two UTF-8 bytes of every white space character outside ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()]
 
@@ -46,23 +46,22 @@ def tokenize_pieces(
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _encodes_words_alone(json.loads(definition))
+    by_word = encodes_words_alone(json.loads(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spellings = _Spellings(definition, by_word)
+        spellings = Spellings.of_tokenizer(Tokenizer.from_str(definition), by_word)
         for batch in batches:
             for rows, portion in text_portions(batch["text"]):
                 tokens, lengths = spellings.encode(portion)
                 ended = np.insert(tokens, np.cumsum(lengths), end_id)
                 yield _cut(batch["id"][rows], ended, lengths + 1, max_length)
 
-    limit_buffers()
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     pieces = texts.mapInArrow(tokenize, f"id {texts.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}")
     return pieces.withColumnRenamed("id", id_col)
 
 
-def _encodes_words_alone(definition: dict) -> bool:
+def encodes_words_alone(definition: dict) -> bool:
     """Whether no token can reach beyond the end of a word, so that cutting there changes nothing."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     return (
@@ -75,23 +74,33 @@ def _encodes_words_alone(definition: dict) -> bool:
     )
 
 
-class _Spellings(dict):
-    """The tokens of each word as bytes, worked out when they are first asked for."""
+class Spellings(dict):
+    """The tokens of each word as bytes, worked out by ``spell`` when they are first asked for.
 
-    def __init__(self, definition: str, by_word: bool) -> None:
-        self.tokenizer, self.by_word = Tokenizer.from_str(definition), by_word
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
+    Unless ``by_word`` says that no token reaches beyond the end of a word, ``spell`` is given whole texts.
+    """
+
+    def __init__(self, spell: Callable[[str], list[int]], by_word: bool) -> None:
+        self.spell, self.by_word = spell, by_word
+
+    @classmethod
+    def of_tokenizer(cls, tokenizer: Tokenizer, by_word: bool) -> "Spellings":
+        """The spellings of a tokenizer of the ``tokenizers`` library, which is told neither to truncate nor to pad."""
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        model = tokenizer.model
+
+        def spell(word: str) -> list[int]:
+            if by_word and _PLAIN_WORD.fullmatch(word):
+                # Going straight to the model is three times as fast.
+                in_bytes, _ = codecs.charmap_decode(word.encode(), "strict", BYTE_SPELLINGS)
+                return [token.id for token in model.tokenize(in_bytes)]
+            return tokenizer.encode(word, add_special_tokens=False).ids
+
+        return cls(spell, by_word)
 
     def __missing__(self, word: str) -> bytes:
-        if self.by_word and _PLAIN_WORD.fullmatch(word):
-            # Going straight to the model is three times as fast.
-            in_bytes, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_SPELLINGS)
-            ids = [token.id for token in self.model.tokenize(in_bytes)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        spelling = array("I", ids).tobytes()
+        spelling = array("I", self.spell(word)).tobytes()
         if len(self) < CACHED_WORDS and len(word) <= CACHED_CHARS:
             self[word] = spelling
         return spelling
@@ -116,7 +125,7 @@ def _split(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     is_cut[spaces] = ~np.isin(data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1], _WIDE_SPACE_ENDS)
     is_letter = (data | 32) - ord("a") < 26
     ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_cut[1:-1]) + 1
-    is_cut[ends] = np.isin(data[ends], list(_WORD_ENDS))
+    is_cut[ends] = np.isin(data[ends], list(WORD_ENDS))
     # A single line feed between a full stop and a letter is a token of its own.
     is_cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[text_bounds] = True

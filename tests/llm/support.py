@@ -2,7 +2,9 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +36,12 @@ def docs_of(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataF
 def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
     """All rows of a sample table."""
     return pq.read_table(f"{data_folder(scale)}/{table}.parquet").to_pylist()
+
+
+def corpus_folder(folder: Path, **tables: list[dict]) -> str:
+    """Make a data folder whose tables have the columns of the sample tables."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
