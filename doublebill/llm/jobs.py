@@ -5,28 +5,38 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doublebill.llm.alignment import align_documents, count_links, score_links
+from doublebill.llm.buffers import with_small_buffers
 from doublebill.llm.chat import format_chats
 from doublebill.llm.contamination import find_contamination
 from doublebill.llm.language import identify_languages, learn_profiles
 from doublebill.llm.lines import remove_repeated_runs
 from doublebill.llm.main_text import extract_main_text
 from doublebill.llm.packing import assemble_sequences, pack_pieces
+from doublebill.llm.quality import learn_quality, score_quality
 from doublebill.llm.simhash import near_duplicate_groups
 from doublebill.llm.tokens import tokenize_pieces
 from doublebill.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from doublebill.llm.urls import ALLOW, BLOCK, judge_urls, pattern_rules, site_rules
 from doublebill.llm.vector_search import nearest_vectors
+from doublebill.llm.vocabularies import load_vocabulary
+from doublebill.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from doublebill.scratch import materialize
 from doublebill.sources.tables import small_table
 
 __all__ = [
     "best_fit_packing",
     "decontamination",
+    "embedding_whitening",
     "formatted_chats",
     "html_extraction",
     "language_id",
     "line_dedup",
     "nearest_neighbours",
+    "quality_classifier",
     "simhash_dedup",
+    "token_alignment",
+    "token_mapping",
     "toxicity",
     "training_sequences",
     "url_filters",
@@ -35,7 +45,11 @@ __all__ = [
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-FOLDS = 5
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
+# Documents fall into folds by a checksum of their id. These are the number of folds and the one that is held out.
+HELD_OUT, HELD_OUT_OF_QUALITY = (5, 0), (4, 2)
+GOOD_QUALITY = 0.7
+EMBEDDING_GRID = Grid(steps=64, shift=1_000_000)
 
 # The crawl policy: verdict, host and path.
 SITES = [
@@ -63,9 +77,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """Whether a row's ``doc_id`` is in the fifth of the documents that no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+def is_held_out(split: tuple[int, int] = HELD_OUT) -> Column:
+    """Whether a row's ``doc_id`` is in the fold of the documents whose labels a model must not learn from."""
+    folds, held_out = split
+    return F.crc32(F.col("doc_id").cast("string")) % folds == held_out
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -74,14 +89,26 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return learn_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces that fit a sequence. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a tokenizer's file. Its folder defaults to the variable ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return tokenize_pieces(docs, os.path.join(folder, TOKENIZER_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces that fit a sequence."""
+    return tokenize_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
+def aligned_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents aligned between the byte-level tokenizer, as A, and the SentencePiece one, as B."""
+    paths = (tokenizer_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, OTHER_TOKENIZER_FILE))
+    return align_documents(docs, *map(load_vocabulary, paths))
+
+
+@with_small_buffers
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, by profiles learned from the documents that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -89,23 +116,27 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+@with_small_buffers
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as text, with the span of each turn and a mark on those that the loss covers."""
     return format_chats(read_corpus_table(spark, data_dir, "conversations"))
 
 
+@with_small_buffers
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The manifest of the training sequences: where each piece of each document goes, with a checksum of its tokens."""
     pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+@with_small_buffers
 def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed sequences themselves: their token ids, and the offsets at which their pieces start."""
     pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
 
 
+@with_small_buffers
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -146,12 +177,14 @@ QUALIFY row_number() OVER (
 """
 
 
+@with_small_buffers
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item such that the document holds at least 80% of the item's five-word shingles."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items)
 
 
+@with_small_buffers
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -192,6 +225,7 @@ SELECT doc_id, c.text, coalesce(lines_removed, 0) AS lines_removed FROM document
 """
 
 
+@with_small_buffers
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and point out its offending spans."""
     scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
@@ -199,7 +233,53 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "spans")
 
 
+@with_small_buffers
 def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, the ``k`` others of largest inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
+
+
+@with_small_buffers
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by the vote of its nearest labelled documents that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = is_held_out(HELD_OUT_OF_QUALITY)
+    scored = score_quality(docs, learn_quality(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+@with_small_buffers
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document; count its tokens, groups and links, and say how usual those links are."""
+    aligned = aligned_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), compression="zstd")
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return score_links(stored, count_links(stored)).select("doc_id", *counts, "groups_sha256")
+
+
+@with_small_buffers
+def token_mapping(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each two tokens of the two tokenizers that cover the same text, in how many documents they do."""
+    return count_links(aligned_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir))
+
+
+@with_small_buffers
+def embedding_whitening(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding's whitened value on each principal component, and how far their covariance is from the identity.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, components, EMBEDDING_GRID)
+    whitened = materialize(whiten(embeddings, model).drop("embedding"))
+    return whitened.select("vec_id", "n", "deviation", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long"),
+        "col.*",
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
