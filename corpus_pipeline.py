@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill.llm import jobs
+from doublebill.llm.buffers import with_small_buffers
 from doublebill.llm.contamination import drop_contaminated
 from doublebill.llm.lines import remove_repeated_runs
 from doublebill.llm.packing import pack_pieces
@@ -16,6 +17,7 @@ from doublebill.llm.toxicity import drop_toxic
 from doublebill.scratch import scratch_path, scratch_step
 
 
+@with_small_buffers
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Null, empty and clean repeated texts stay."""
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
@@ -26,16 +28,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return remove_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@with_small_buffers
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates. Repeated rows are such a group, as are all texts without words."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+@with_small_buffers
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item. Null and empty texts stay, and so do clean repeats."""
     return drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@with_small_buffers
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row its tokens and its place in a sequence. A null or empty text is one end token."""
     packed = pack_pieces(jobs.document_pieces(docs), jobs.SEQUENCE_TOKENS)
