@@ -17,6 +17,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+FIELDS = frozenset("input select textarea".split())
 RAW_TEXT = frozenset("script style textarea title".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {
@@ -48,13 +49,27 @@ _LINK_TAG = re.compile(r"<(?P<closing>/?)a(?=[\s>])|\Z", re.IGNORECASE)
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``names`` is what its attributes call it; ``path`` numbers its tag path from the root."""
+    """An element that holds blocks of text. ``anchor`` is its id and ``names`` is what its other attributes call it.
+
+    ``opener`` is the tag of its first child, and ``has_field`` says whether there is something to fill in below it.
+    """
 
     tag: str
-    names: str
     parent: "Element | None"
+    names: str = ""
+    anchor: str = ""
     in_article: bool = False
-    path: int = 0
+    quoted: bool = False
+    opener: str = ""
+    has_field: bool = False
+
+    def add_child(self, tag: str, values: dict[str, str]) -> "Element":
+        """A heading's id only repeats its words, and serial numbers in ids must not set like elements apart."""
+        self.opener = self.opener or tag
+        names = " ".join(filter(None, [values["class"], values["role"], values["itemprop"]]))
+        anchor = "" if tag in HEADINGS else _DIGITS.sub("", values["id"])
+        in_article, quoted = self.in_article or self.tag == "article", self.quoted or tag == "blockquote"
+        return Element(tag, self, names, anchor, in_article, quoted)
 
 
 class Block(NamedTuple):
@@ -66,9 +81,12 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An open tag, and the innermost block element. An advert within a line has its own element, the ``insert``."""
+
     tag: str
     element: Element
     unread: bool
+    insert: Element | None = None
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
@@ -82,6 +100,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
         elif tag in UNREAD and markup["attributes"].endswith("/"):
             continue
         elif tag in RAW_TEXT:
+            tree.note_field(tag)
             position = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, position).start()
         elif tag == "a":
             tree.open_link(markup["attributes"], has_end_tag=bool(_LINK_TAG.search(html, position)["closing"]))
@@ -89,31 +108,14 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
             tree.open(tag, markup["attributes"])
     tree.add_text(html[position:])
     tree.end_block()
-    _number_paths(tree.elements)
     return tree.elements, tree.blocks
 
 
-def _names(tag: str, values: dict[str, str]) -> str:
-    """A heading's id only repeats its words, and serial numbers in ids must not give each element a path of its own."""
-    own_id = "" if tag in HEADINGS else _DIGITS.sub("", values["id"])
-    custom_tag = tag if "-" in tag else ""
-    return " ".join(filter(None, [custom_tag, values["class"], values["role"], values["itemprop"], own_id]))
-
-
-def _number_paths(elements: list[Element]) -> None:
-    """A step of a path is a tag with its names. Elements without names are told apart by the tag they open with."""
-    openers = {element.parent: element.tag for element in reversed(elements)}
-    paths: dict[tuple, int] = {}
-    for element in elements[1:]:
-        step = element.parent.path, element.tag, element.names or openers.get(element)
-        element.path = paths.setdefault(step, len(paths) + 1)
-
-
 class _Tree:
     """Takes constant time per tag, however deeply a page nests and however many end tags it lacks."""
 
     def __init__(self) -> None:
-        self.elements = [Element("body", "", None)]
+        self.elements = [Element("body", None)]
         self.blocks: list[Block] = []
         self._stack = [_Open("body", self.elements[0], False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -130,23 +132,32 @@ class _Tree:
         """Start an element, after ending those that it implies the end of."""
         if (tag in BLOCKS or tag in ("br", "hr")) and not self._stack[-1].unread:
             self.end_block()
+        if tag in VOID and tag not in FIELDS:
+            return
+        pairs = _ATTRIBUTE.findall(attributes)
+        values = defaultdict(str, ((name.lower(), value.strip("'\"")) for name, value in pairs))
+        if values["type"].lower() not in ("hidden", "submit"):
+            self.note_field(tag)
         if tag in VOID:
             return
         in_link = self._in_link
         while tag in ENDED_BY.get(self._stack[-1].element.tag, ()):
             self.close(self._stack[-1].element.tag)
-        _, element, unread = self._stack[-1]
-        pairs = _ATTRIBUTE.findall(attributes)
-        values = defaultdict(str, ((name.lower(), value.strip("'\"")) for name, value in pairs))
+        _, element, unread, insert = self._stack[-1]
         if tag in BLOCKS or self._is_custom_block(tag):
-            element = Element(tag, _names(tag, values), element, element.in_article or element.tag == "article")
-            self.elements.append(element)
+            element, insert = self._add_element(insert or element, tag, values), None
         elif _ADVERT_CLASS.search(values["class"]):
-            unread = True
+            insert = self._add_element(element, tag, values)
         hidden = "hidden" in values or values["aria-hidden"] == "true" or _INVISIBLE_STYLE.search(values["style"])
         self._in_link = "href" in values if tag == "a" else in_link
         self._depths[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, element, unread or tag in UNREAD or bool(hidden)))
+        self._stack.append(_Open(tag, element, unread or tag in UNREAD or bool(hidden), insert))
+
+    def note_field(self, tag: str) -> None:
+        """If the tag is something to fill in, say so of all elements around it."""
+        element = self._stack[-1].element if tag in FIELDS else None
+        while element and not element.has_field:
+            element.has_field, element = True, element.parent
 
     def close(self, tag: str) -> None:
         """End the innermost open element of this name and all in it. A stray inline end tag ends no block."""
@@ -154,23 +165,29 @@ class _Tree:
         if not self._depths[tag]:
             return
         depth = self._depths[tag][-1]
-        if self._stack[depth].element is not self._stack[depth - 1].element:
-            if not self._stack[depth].unread:
-                self.end_block()
-        elif self._stack[depth].element is not self._stack[-1].element and not self._stack[depth].unread:
-            return
+        ended = self._stack[depth]
+        is_block = ended.element is not self._stack[depth - 1].element
+        holds_block = ended.element is not self._stack[-1].element
+        if not ended.unread and (is_block or holds_block):
+            if not is_block and not ended.insert:
+                return
+            self.end_block()
         while len(self._stack) > depth:
-            ended = self._stack.pop().tag
-            self._depths[ended].pop()
-            self._in_link &= ended != "a"
+            inner = self._stack.pop().tag
+            self._depths[inner].pop()
+            self._in_link &= inner != "a"
 
     def add_text(self, source: str) -> None:
-        """Add the text between two tags to the current block, unless it is not shown."""
-        if source and not self._stack[-1].unread and (self._pieces or not source.isspace()):
-            text = unescape(_OVERLONG_REFERENCE.sub("&#0", source))
+        """Add the text between two tags to the current block, unless it is not shown or is a block of an insert."""
+        _, _, unread, insert = self._stack[-1]
+        if not source or unread or (source.isspace() and not self._pieces):
+            return
+        text = unescape(_OVERLONG_REFERENCE.sub("&#0", source))
+        if not insert:
             self._pieces.append(text)
-            if self._in_link:
-                self._linked_chars += len(text.strip())
+            self._linked_chars += len(text.strip()) * self._in_link
+        elif text := " ".join(text.split()):
+            self.blocks.append(Block(text, float(self._in_link), insert))
 
     def end_block(self) -> None:
         """Turn the text read since the last boundary into a block, unless it is only white space."""
@@ -179,6 +196,10 @@ class _Tree:
         self._pieces, self._linked_chars = [], 0
         self._in_link &= not self._link_left_open
 
+    def _add_element(self, parent: Element, tag: str, values: dict[str, str]) -> Element:
+        self.elements.append(parent.add_child(tag, values))
+        return self.elements[-1]
+
     def _is_custom_block(self, tag: str) -> bool:
         """A custom element, whose tag has a hyphen, is a block unless it stands in running text."""
         parent = self._stack[-1].element.tag

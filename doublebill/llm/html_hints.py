@@ -1,41 +1,23 @@
-"""What the names along a tag path say about its text: likely the article, or the furniture around it."""
+"""What an element's tag and names suggest: the article, or the furniture around it. They only ever weigh a score."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
 
-from doublebill.llm.html_blocks import HEADINGS, Block, Element
+from doublebill.llm.html_blocks import HEADINGS, Element
 
 # Tags, and words or parts of words in a class, role or id, with which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adv alert comment complementary consent contentinfo copyright dialog disclaimer discussion foot gdpr "
-    "header legal login masthead modal nav notice overlay pager pagination popup promo recommended related replies "
-    "reply respond search share sharing side signup social subscribe toolbar topbar topnav widget".split()
+    "ad ads adv aside comment complementary contentinfo dialog disclaimer form gdpr login masthead modal nav notice "
+    "overlay pager pagination popup promo recommended related replies reply respond search share sharing signup "
+    "subscribe toolbar topbar topnav widget".split()
 )
 FURNITURE_STEMS = re.compile(
     "adsby|advert|banner|breadcrumb|commentlist|comments|cookie|disqus|footer|menu|navbar|navigation|newsletter|"
     "sidebar|sponsor"
 )
-# Furniture words that a chapter may also have in its heading, and so in its id.
-TOPIC_WORDS = frozenset("alert complementary consent copyright discussion foot legal search side social".split())
 # Furniture marks that a box around the whole page may have too, as in "content-sidebar-wrap".
-LAYOUT_MARKS = frozenset("form menu side sidebar sidebars widget".split())
-# Such a box is believed to hold the article if that has this many characters, and this many times all other text.
-WRAPPED_CHARS, WRAPPED_RATIO = 400, 9
-# What a box of furniture may say of itself in its first line.
-FURNITURE_CAPTION = re.compile(
-    r"[\W\d]*(?:(?:reader )?comments?|replies|related(?: articles| posts| stories)?|advertisement|sponsored)[\W\d]*",
-    re.IGNORECASE,
-)
+LAYOUT_MARKS = frozenset("form header menu sidebar sidebars widget".split())
 # Tags and words with which pages mark the article itself, and how much more a path under each of them counts.
-CONTENT_WEIGHTS = {"article": 8.0, "main": 3.0, "content": 2.0, "entry": 2.0, "post": 2.0, "story": 2.0}
-# The same for an ``article`` element that holds both the headline and text of its own.
-STORY_WEIGHT = 100.0
-# A header with one of these words in its names heads the article, not the site.
-STORY_WORDS = frozenset("article entry post story".split())
-# Marks of boxes that may hold ``article`` elements, such as teasers and replies, but never the page's own.
-SIDE_MARKS = frozenset("aside comment commentlist comments dialog footer nav recommended related replies reply".split())
+CONTENT_WEIGHTS = {"article": 6.0, "main": 3.0, "content": 3.0, "entry": 3.0, "post": 3.0, "story": 3.0}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" and "comments-open" say something about the page, not what the element is.
@@ -44,128 +26,28 @@ _REMARK = re.compile(
 )
 
 
-def markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """A factor for the score of each element's text: 0 in furniture, over 1 in likely content, else 1."""
-    root, *others = elements
-    words = {element: _name_words(element) for element in elements}
-    marks = {element: _furniture_marks(element, words[element]) for element in elements}
-    for chapter in _chapters(blocks, words):
-        marks[chapter] -= TOPIC_WORDS
-    chars = _unlinked_chars(elements, blocks)
-    around_headline = _with_ancestors(element for element in elements if element.tag == "h1")
-    story = _story(elements, marks, chars, around_headline)
-    # What holds the story, or the headline and most of the text, lays out the page, whatever it is called.
-    around_main = around_headline | _with_ancestors(element for element in elements if element.tag == "main")
-    around_story = _with_ancestors([story])
-    wrappers = around_story | {element for element in around_main if 2 * chars[element] > chars[root]}
-    around_text = _with_ancestors(block.element for block in blocks if block.element.tag == "p")
-    captioned = _captioned_boxes(blocks)
-
-    def is_furniture(element: Element) -> bool:
-        if marks[element] == {"header"}:
-            heads_story = (element.parent.tag == "main" and element in around_headline) or words[element] & STORY_WORDS
-            return not (element.in_article or heads_story or element in around_story)
-        # An article inside another is a reader's comment on it.
-        is_reply = element.tag == "article" and element.in_article
-        return bool(marks[element] or is_reply or element in captioned) and element not in wrappers
-
-    def weigh(spared: set[Element]) -> dict[Element, float]:
-        weights = dict.fromkeys(others, 0.0) | {root: 1.0}
-        for element in others:
-            if weights[element.parent] and (element in spared or not is_furniture(element)):
-                own = max(CONTENT_WEIGHTS.get(name, 1.0) for name in (element.tag, *words[element]))
-                is_whole_story = element is story and story in around_headline and story in around_text
-                weights[element] = max(STORY_WEIGHT if is_whole_story else own, weights[element.parent])
-        return weights
-
-    weights = weigh(set())
-    left = [block for block in blocks if weights[block.element]]
-    has_article = any(element.tag == "article" and weights[element] for element in others)
-    if has_article or any(block.element.tag == "h1" or weights[block.element] > 1 for block in left):
-        return weights
-    # Nothing that is left looks like an article, so a box around it may have been taken for furniture.
-    wrapped = max(_wrapped_content(elements, words, marks), key=chars.get, default=None)
-    least = max(WRAPPED_CHARS, WRAPPED_RATIO * sum(len(block.text) * (1 - block.linked) for block in left))
-    return weigh(_with_ancestors([wrapped])) if wrapped and chars[wrapped] >= least else weights
-
-
-def _wrapped_content(
-    elements: list[Element], words: dict[Element, set[str]], marks: dict[Element, set[str]]
-) -> Iterator[Element]:
-    """The forms, and the boxes named as the article, that lie under no other furniture marks than those of a layout."""
-    reached = {elements[0]}
-    for element in elements[1:]:
-        if element.parent in reached and marks[element] <= LAYOUT_MARKS:
-            reached.add(element)
-            names = {element.tag, *words[element]}
-            if element.tag == "form" or (not marks[element] and names & {"main", *STORY_WORDS}):
-                yield element
-
-
-def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", element.names))} if element.names else set()
-
-
-def _furniture_marks(element: Element, words: set[str]) -> set[str]:
-    marks = {word for word in words if word in FURNITURE_WORDS or FURNITURE_STEMS.search(word)}
-    return marks | {element.tag} & FURNITURE_TAGS
-
-
-def _chapters(blocks: list[Block], words: dict[Element, set[str]]) -> Iterator[Element]:
-    """The parts of an article that are named after their own heading of several words, so that links can reach them."""
-    for block in blocks:
-        box = block.element.parent
-        if block.element.tag in HEADINGS and box.in_article and len(words[box]) > 1:
-            if words[box] == {word.lower() for word in _NAME_WORD.findall(block.text)}:
-                yield box
-
-
-def _unlinked_chars(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """The length of all the text outside links under each element."""
-    chars = dict.fromkeys(elements, 0.0)
-    for block in blocks:
-        chars[block.element] += len(block.text) * (1 - block.linked)
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-    return chars
+def name_words(element: Element) -> set[str]:
+    """The words of an element's tag and names.
 
+    A heading's names say nothing of where it belongs. A box that opens with one often has its words as an id, for links
+    to point at, so such an id counts only if it has nothing but furniture words.
+    """
+    if element.tag in HEADINGS:
+        return set()
+    anchor = _words(element.anchor)
+    is_title = element.opener in HEADINGS and furniture_marks(anchor) != anchor
+    return _words(f"{element.tag} {element.names}") | (set() if is_title else anchor)
 
-def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
-    found = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
 
+def furniture_marks(words: set[str]) -> set[str]:
+    """Those of an element's words that mark furniture."""
+    return {word for word in words if word in FURNITURE_WORDS or FURNITURE_STEMS.search(word)}
 
-def _story(
-    elements: list[Element], marks: dict[Element, set[str]], chars: dict[Element, float], around_headline: set[Element]
-) -> Element | None:
-    """The ``article`` element that the page is about, if any.
 
-    It lies in no side box, and holds either most of the page's text or every headline outside headers and side boxes.
-    """
-    root, aside, in_header = elements[0], set(), set()
-    for element in elements[1:]:
-        if element.parent in aside or marks[element] & SIDE_MARKS:
-            aside.add(element)
-        if not element.in_article and (element.parent in in_header or "header" in marks[element]):
-            in_header.add(element)
-    headlines = Counter({element for element in elements if element.tag == "h1"} - aside - in_header)
-    for element in reversed(elements[1:]):
-        if element in around_headline:
-            headlines[element.parent] += headlines[element]
-    articles = (element for element in reversed(elements) if element.tag == "article" and element not in aside)
-    likely = (one for one in articles if 0 < headlines[one] == headlines[root] or 2 * chars[one] > chars[root])
-    return max(likely, key=lambda article: headlines[article], default=None)
+def content_weight(words: set[str]) -> float:
+    """How much more the text under an element with these words counts; 1 if none marks an article."""
+    return max((CONTENT_WEIGHTS.get(word, 1.0) for word in words), default=1.0)
 
 
-def _captioned_boxes(blocks: list[Block]) -> set[Element]:
-    """The boxes whose first line announces furniture."""
-    first_lines: dict[Element, str] = {}
-    for block in blocks:
-        box = block.element if block.element.tag in ("div", "section") else block.element.parent
-        if box and box.tag in ("div", "section"):
-            first_lines.setdefault(box, block.text)
-    return {box for box, line in first_lines.items() if FURNITURE_CAPTION.fullmatch(line)}
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", names))}

@@ -1,38 +1,50 @@
 """The main text of web pages, by tag-path ratios (Wu et al., 2013).
 
-The paragraphs of an article share a path from the root, and that path carries much text and punctuation per block. Text
-length and punctuation are added up per path and fused into one score. Scores are smoothed over neighbouring blocks, so
-that headings, lists and short paragraphs share in the article around them, and the paths above a threshold are kept.
+The paragraphs of an article share a path from the root, and that path carries much text and punctuation per block.
+
+1. Text length and punctuation are added up per path and fused into one ratio (:mod:`~doublebill.llm.tag_paths`).
+2. The path with the best ratio is the *core*, and the part of the page that holds it and its title is the *region*.
+3. Scores are smoothed along page order, so that headings, code and short chapters share in the text around them.
+4. The paths whose smoothed score reaches a threshold are kept.
+
+Names weigh the ratios but never rule a path out: whatever holds the core lays out the page, whatever it is called.
 """
 
 import math
-import re
-from collections import Counter, defaultdict
+from itertools import accumulate
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from doublebill.llm.html_blocks import HEADINGS, Block, Element, read_blocks
-from doublebill.llm.html_hints import markup_weights
+from doublebill.llm.html_blocks import HEADINGS
+from doublebill.llm.html_hints import LAYOUT_MARKS, content_weight, furniture_marks, name_words
+from doublebill.llm.tag_paths import MAX_LINKED, Page, TagPath, read_page
 from doublebill.llm.texts import map_texts
 
-# The text under a page's headline counts this much more, if it has this share of the best score to start with.
-HEADLINE_WEIGHT, HEADLINE_SHARE = 2.5, 0.3
-# Elements that divide a page into regions. Smoothing carries little of a score across them, and most across others.
-REGION_TAGS = frozenset("article center div main section td".split())
-ACROSS_REGIONS, WITHIN_REGION = 0.2, 0.95
-# Blocks with more of their text in links than this are dropped where they make up most of a path.
-MAX_LINKED = 0.7
+# In the contest for the core, each sign of furniture along a path multiplies its ratio by the first of these. Once the
+# article is known to lie elsewhere, by the second.
+DOUBT, SETTLED_DOUBT = 0.1, 0.01
+# In that contest the text beside a headline counts this much more. Afterwards text outside its region counts this much.
+HEADLINE_WEIGHT, BEYOND_HEADLINE = 4.0, 0.5
+# A lead has at least this share of the core's ratio, and a further body of text this share.
+LEAD_SHARE, BODY_SHARE = 0.125, 0.5
+# Text that is boxed more deeply than the core takes this share of the best score before it and of the best after it.
+# So by default it stays between two parts of the article, and goes at either end.
+ACROSS_BOXES = 0.3
+# Elements that box text off from its neighbours, and those that illustrate it however they are boxed.
+BOX_TAGS = frozenset("article body center div form main td".split())
+EXHIBIT_TAGS = frozenset("blockquote figure pre table".split())
 
-_PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
+_SENTENCE_ENDS = tuple(".!?。！？")
 
-_Scores = dict[Element, float]
+_Scores = dict[TagPath, float]
+_Words = dict[TagPath, set[str]]
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, html_col: str = "html") -> DataFrame:
     """Add each page's main ``text``, in place of any column of that name. Nothing is shuffled.
 
-    A path is kept if its smoothed score reaches ``threshold`` times the page's best, so tied paths are all kept.
+    A path is kept if its smoothed score reaches ``threshold`` times the core's, so tied paths are all kept.
     Character references are decoded, white space in a block becomes one space, and the blocks are joined in page order
     by line feeds; ``<br>`` ends a block. Pages of any length are read whole. One that is null, empty or only furniture
     gives the empty text. Repeated rows get the same text, and an empty table stays empty.
@@ -45,77 +57,159 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html_col: str =
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
-    elements, blocks = read_blocks(html)
-    weights = markup_weights(elements, blocks)
-    blocks = [block for block in blocks if weights[block.element]]
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.element.path].append(block)
-    children = Counter(element.parent for element in elements) + Counter(block.element for block in blocks)
-    fused = {path: _fuse(members, children) for path, members in by_path.items()}
-    scores = {block.element: fused[block.element.path] * weights[block.element] for block in blocks}
-    smoothed = _smooth(elements, _favour_headline(elements, scores))
-    final = {path: fmean(smoothed[block.element] for block in members) for path, members in by_path.items()}
-    least = threshold * max(final.values(), default=0.0)
-    link_lists = {path for path, members in by_path.items() if fmean(map(_is_link, members)) > 0.5}
-    kept = (block for block in blocks if final[block.element.path] >= least)
-    return "\n".join(block.text for block in kept if not (_is_link(block) and block.element.path in link_lists))
-
-
-def _is_link(block: Block) -> bool:
-    """Whether a block is little but a link. Headings often link to themselves, so they never are."""
-    return block.linked > MAX_LINKED and block.element.tag not in HEADINGS
-
-
-def _fuse(blocks: list[Block], children: Counter[Element]) -> float:
-    """The geometric mean of a path's text and punctuation outside links, each in all and per block.
-
-    Totals count for less when they are scattered over many containers, as those of comments and teasers are. A box
-    around a single block is no container.
+    page = read_page(html)
+    scores = score_paths(page)
+    return "\n".join(block.text for block, path in zip(page.blocks, page.leaves) if scores.get(path, -1) >= threshold)
+
+
+def score_paths(page: Page) -> _Scores:
+    """The smoothed score of each path that has text, as a share of the core's. Empty if there is no article."""
+    words = {path: name_words(path.element) for path in page.paths}
+    trust = page.hand_down(1.0, lambda path, above: max(above, content_weight(words[path])))
+    marks, listings = _marks(page, words, trust), _listings(page)
+    core = _find_core(page, words, {path for path in page.paths if marks[path]}, listings)
+    if not core.ratio or _is_furniture(core, page, marks):
+        return {}
+
+    around_core = set(core.lineage())
+    listings -= around_core
+    furniture = {path for path in page.paths if marks[path]} - around_core
+    weights = page.hand_down(1.0, lambda path, above: above * (SETTLED_DOUBT if path in furniture else 1))
+    frames = {path for path in around_core if furniture and path.n_blocks == len(page.blocks) and trust[path] == 1}
+    frames.add(page.paths[0])
+    region, title = _find_region(page, core, weights, frames)
+
+    def share(path: TagPath, above: float) -> float:
+        return 1.0 if path is region else above * (SETTLED_DOUBT if path in listings else 1)
+
+    beyond = SETTLED_DOUBT if core.element.in_article or core.tag == "article" else BEYOND_HEADLINE if title else 1.0
+    shares = page.hand_down(beyond, share)
+    scores = {path: path.ratio / core.ratio * weights[path] * shares[path] for path in page.paths if path.places}
+    sources = {_box_of(path): 0 for path, score in scores.items() if score >= BODY_SHARE} | {title: 0}
+    sources[region] = 0 if region in frames else _depth(core) - _depth(region)
+    return _smooth(page, scores, weights, _in_flow(page, sources, listings, around_core))
+
+
+def _marks(page: Page, words: _Words, trust: _Scores) -> _Words:
+    """The signs of furniture at each path's last step: its names, its links, and being the site's header or a reply."""
+    marks = {path: furniture_marks(words[path]) for path in page.paths}
+    topmost = next((path for path in page.paths if path.tag in HEADINGS or "header" in words[path]), None)
+    if topmost and trust[topmost] == 1:
+        marks[topmost] |= words[topmost] & {"header"}
+    for path in page.paths[1:]:
+        if path.tag == "article" and path.element.in_article:
+            marks[path].add("reply")
+        elif path.tag == "a" and path.n_blocks > len(path.parent.places):
+            marks[path].add("nav")
+        elif _is_box(path) and path.linked_chars > MAX_LINKED * path.chars:
+            marks[path].add("menu")
+    # A form that holds the site's navigation or footer is the page itself.
+    around_site = set()
+    for path in reversed(page.paths):
+        if path in around_site or marks[path] & {"nav", "footer"}:
+            around_site.add(path.parent)
+            marks[path].discard("form")
+    return marks
+
+
+def _listings(page: Page) -> set[TagPath]:
+    """Runs of like boxes that each open with a byline, as comments do; with their wrapper if it adds only a caption."""
+    found = set()
+    for path in page.paths:
+        if _is_box(path) and 2 < 2 * path.n_elements <= path.n_blocks == path.last - path.first + 1:
+            byline, text = page.leaves[path.first], page.blocks[path.first].text
+            if len(byline.places) == path.n_elements and not (byline.tag in HEADINGS or text.endswith(_SENTENCE_ENDS)):
+                found.add(path.parent if path.parent.n_blocks <= path.n_blocks + 1 else path)
+    return found
+
+
+def _find_core(page: Page, words: _Words, furniture: set[TagPath], listings: set[TagPath]) -> TagPath:
+    """The path with the best weighted ratio. Within furniture only tags speak for a path; teasers are "posts" too."""
+    doubts = page.hand_down(1.0, lambda path, above: above * DOUBT ** ((path in furniture) + (path in listings)))
+    trust = page.hand_down(
+        1.0, lambda path, above: max(above, content_weight(words[path] if doubts[path] == 1 else {path.tag}))
+    )
+    titled = {path.parent for path in page.paths if path.tag == "h1"}
+    bonus = page.hand_down(1.0, lambda path, above: HEADLINE_WEIGHT if path in titled else above)
+    return max(page.paths, key=lambda path: path.ratio * doubts[path] * trust[path] * bonus[path])
+
+
+def _is_furniture(core: TagPath, page: Page, marks: _Words) -> bool:
+    """Whether the core won only for want of an article: it is marked as furniture, and nothing says otherwise.
+
+    A headline or an ``article`` tag does. So does being wrapped: a layout box holds its text in a further box, and a
+    page-wide form has no field to fill in beside it.
     """
-    chars = sum(len(block.text) * (1 - block.linked) ** 2 for block in blocks)
-    marks = sum(len(_PUNCTUATION.findall(block.text)) * (1 - block.linked) for block in blocks)
-    scatter = math.sqrt(len({block.element.parent for block in blocks if children[block.element.parent] > 1}) or 1)
-    return (chars / scatter * chars / len(blocks) * (1 + marks / scatter) * (1 + marks / len(blocks))) ** 0.25
-
-
-def _favour_headline(elements: list[Element], scores: _Scores) -> _Scores:
-    """Raise the smallest part of the page that holds both the headline and some real text, and the headline with it."""
-    headline = max((element for element in scores if element.tag == "h1"), key=scores.get, default=None)
-    if headline is None:
-        return scores
-    best = {element: 0.0 if element is headline else scores.get(element, 0.0) for element in elements}
-    for element in reversed(elements[1:]):
-        best[element.parent] = max(best[element.parent], best[element])
-    part = headline
-    while best[part] < HEADLINE_SHARE * best[elements[0]] and part.tag != "article":
-        part = part.parent
-    if part.parent is None:
-        return scores
-    inside = {part}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    scores = scores | {headline: max(scores[headline], best[part])}
-    return {element: score * (HEADLINE_WEIGHT if element in inside else 1) for element, score in scores.items()}
-
-
-def _smooth(elements: list[Element], scores: _Scores) -> _Scores:
-    """Give each element the best score in the page, damped at every step through the tree on the way to it."""
-    # Siblings on one path are the paragraphs or sections of one text, not regions of the page.
-    siblings = Counter((element.parent, element.path) for element in elements)
-    regions = {
-        element
-        for element in elements
-        if element.tag in REGION_TAGS and not element.in_article and siblings[element.parent, element.path] == 1
-    }
-    # A cell without blocks of its own holds data, and belongs to the text around its table.
-    data_cells = {element for element in regions if element.tag == "td"} - {element.parent for element in elements}
-    smoothed = {element: scores.get(element, 0.0) for element in elements}
-    for element in reversed(elements[1:]):
-        damping = ACROSS_REGIONS if element in regions else WITHIN_REGION
-        smoothed[element.parent] = max(smoothed[element.parent], damping * smoothed[element])
-    for element in elements[1:]:
-        damping = ACROSS_REGIONS if element in regions and element not in data_cells else WITHIN_REGION
-        smoothed[element] = max(smoothed[element], damping * smoothed[element.parent])
-    return smoothed
+    lineage, box = set(core.lineage()), _box_of(core)
+    marked = [path for path in lineage if marks[path]]
+    titled = {path.parent for path in page.paths if path.tag == "h1" and path is not core}
+    if not marked or lineage & titled or any(path.tag in ("article", "main") for path in lineage):
+        return False
+
+    def wraps(path: TagPath) -> bool:
+        is_around = not box.element.has_field if path.tag == "form" else path in around_box
+        return is_around and marks[path] <= LAYOUT_MARKS
+
+    around_box = set(box.lineage()) - {box}
+    return any(path.tag == "article" and not path.n_blocks for path in page.paths) or not all(map(wraps, marked))
+
+
+def _find_region(page: Page, core: TagPath, weights: _Scores, frames: set[TagPath]) -> tuple[TagPath, TagPath | None]:
+    """The part of the page that the article fills, and its title if it has one.
+
+    It reaches out from the core's box to the highest heading before the core, and to the nearest ``article`` or
+    ``main``. Failing both it takes in the box's neighbours. ``frames`` hold the whole page, and a heading that shares
+    nothing smaller with the core may well be the site's, unless a lead stands beside it.
+    """
+    boxes = list(_box_of(core).lineage())
+    steps = {box: step for step, box in enumerate(boxes)}
+    forks = page.hand_down(boxes[-1], lambda path, above: path if path in steps else above)
+    declared = next((box for box in boxes if box.tag in ("article", "main")), None)
+    with_lead = {path.parent for path in page.paths if path.tag == "p" and path.ratio >= LEAD_SHARE * core.ratio}
+
+    def is_close(heading: TagPath) -> bool:
+        fork, is_headline = forks[heading], heading.tag == "h1"
+        if declared and steps[fork] > steps[declared] and not is_headline:
+            return False
+        return fork not in frames or fork is heading.parent or (is_headline and heading.parent in with_lead)
+
+    headings = (path for path in page.paths if path.tag in HEADINGS and path.first <= core.first and weights[path] == 1)
+    titles = (heading for heading in headings if is_close(heading) or (heading.tag == "h1" and not declared))
+    title = max(titles, key=lambda heading: (is_close(heading), -int(heading.tag[1]), heading.first), default=None)
+    if title or declared:
+        return max(filter(None, [forks.get(title), declared]), key=steps.get), title
+    return next((box for box in boxes if box not in frames and box.n_blocks > boxes[0].n_blocks), boxes[0]), None
+
+
+def _in_flow(page: Page, sources: dict, listings: set[TagPath], around_core: set[TagPath]) -> set[TagPath]:
+    """The paths that run on with the article. ``sources`` says how many boxes deep that goes under some paths."""
+
+    def room(path: TagPath, above: float) -> float:
+        if path.tag in EXHIBIT_TAGS and above > -math.inf and path not in around_core:
+            above = max(above, 1)
+        return max(sources.get(path, -math.inf), -math.inf if path in listings else above - _is_box(path))
+
+    return {path for path, left in page.hand_down(-math.inf, room).items() if left >= 0}
+
+
+def _smooth(page: Page, scores: _Scores, weights: _Scores, in_flow: set[TagPath]) -> _Scores:
+    """Lift each path by the best scores before and after its blocks. The second pass builds on what the first lifts."""
+    for _ in range(2):
+        in_order = [scores[path] for path in page.leaves]
+        before, after = list(accumulate(in_order, max, initial=0)), list(accumulate(in_order[::-1], max, initial=0))
+        for path, own in scores.items():
+            around = fmean(min(before[place], 1) + min(after[-2 - place], 1) for place in path.places)
+            scores[path] = max(own, weights[path] * min(around * (1 if path in in_flow else ACROSS_BOXES), 1))
+    return scores
+
+
+def _is_box(path: TagPath) -> bool:
+    return path.tag in BOX_TAGS or "-" in path.tag
+
+
+def _box_of(path: TagPath) -> TagPath:
+    return next(box for box in path.lineage() if _is_box(box) or box.tag == "section")
+
+
+def _depth(path: TagPath) -> int:
+    return sum(map(_is_box, path.lineage()))

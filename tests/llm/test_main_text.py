@@ -1,13 +1,18 @@
 """All pages here are made up for the tests, as is their broken markup."""
 
+import codecs
 import html
+import random
 import re
+from collections import defaultdict
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doublebill.llm import jobs
+from doublebill.llm import jobs, tag_paths
+from doublebill.llm import main_text as extraction
 from doublebill.llm.main_text import extract_main_text, main_text
 from doublebill.sources.tables import small_table
 from tests.llm.support import prose, sample_rows, with_clashing_columns
@@ -76,6 +81,158 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def scrambled(page):
+    """The page with names that mean nothing."""
+    return re.sub(r'(?:(?<=class=)|(?<=id=)|(?<=role=)|(?<=itemprop=))"[^"]*"', lambda name: rot13(name[0]), page)
+
+
+def rot13(text):
+    return codecs.encode(text, "rot13")
+
+
+def paragraphs(*texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+# Without names, an advert within a line is part of that line, and a teaser with a headline or a notice as long as the
+# story is an article.
+TOLD_BY_NAMES_ALONE = {"inline adverts", "teasers with headlines", "form beside a notice"}
+LONG = [sentences(30 + n, 6) for n in range(3)]
+OPENING, CLOSING, CODE = sentences(40, 1), sentences(41, 1), "x = f(1)"
+SHORT_REPLIES = "".join(f"<div>{paragraphs(sentences(50 + n, 1))}</div>" for n in range(3))
+PARTS = {
+    "sections of unequal length": (
+        f'<main><section class="intro">{paragraphs(OPENING)}</section><section class="method"><h2>How</h2>'
+        f'{paragraphs(*LONG)}</section><section class="end">{paragraphs(CLOSING)}</section></main>',
+        [OPENING, "How", *LONG, CLOSING],
+    ),
+    "lead beside the text": (
+        f'<div><div class="lead">{OPENING}</div><div class="text">{paragraphs(*LONG)}</div></div>',
+        [OPENING, *LONG],
+    ),
+    "lead and text without a wrapper": (
+        f'<h1>Title</h1><div class="lead">{paragraphs(OPENING)}</div><div class="text">{paragraphs(*LONG)}</div>',
+        ["Title", OPENING, *LONG],
+    ),
+    "long lead under the headline": (
+        f'<div class="hero"><h1>Title</h1>{paragraphs(NOTE)}</div><div class="text"><h2>How</h2>{paragraphs(*LONG)}</div>',
+        ["Title", NOTE, "How", *LONG],
+    ),
+    "boxed code and notes": (
+        f'<div class="post">{paragraphs(LONG[0])}<div class="note"><p>Mind this.</p></div>{paragraphs(LONG[1])}'
+        f'<div class="highlight"><pre>{CODE}</pre></div>{paragraphs(LONG[2])}<div><div><pre>end</pre></div></div></div>',
+        [LONG[0], "Mind this.", LONG[1], CODE, LONG[2], "end"],
+    ),
+    "chapters named like furniture": (
+        f'<article>{paragraphs(*LONG)}<section id="baking-the-cookies"><h2>Baking</h2>{paragraphs(OPENING)}</section>'
+        f'<section id="discussion"><h2>Discussion</h2>{paragraphs(CLOSING)}</section></article>',
+        [*LONG, "Baking", OPENING, "Discussion", CLOSING],
+    ),
+    "headings named like furniture": (
+        f'<div class="post">{paragraphs(LONG[0])}<h2 class="section-header">One</h2>{paragraphs(LONG[1])}'
+        f'<div class="section-header"><h2>Two</h2></div>{paragraphs(LONG[2])}</div>',
+        [LONG[0], "One", LONG[1], "Two", LONG[2]],
+    ),
+    "linked quotation": (
+        f'<article>{paragraphs(*LONG)}<blockquote><p><a href="/source">{OPENING}</a></p></blockquote></article>',
+        [*LONG, OPENING],
+    ),
+    "short responses": (f'<article>{paragraphs(*LONG)}<div class="responses">{SHORT_REPLIES}</div></article>', LONG),
+    "long responses": (
+        f'<article><div>{paragraphs(*LONG)}</div><div class="responses"><h3>Said</h3>{REPLIES}</div></article>',
+        LONG,
+    ),
+    "questions and answers within the text": (
+        f"<article>{paragraphs(LONG[0])}{f'<div><b>Why</b>{paragraphs(OPENING)}</div>' * 2}{paragraphs(LONG[1])}</article>",
+        [LONG[0], "Why", OPENING, "Why", OPENING, LONG[1]],
+    ),
+}
+
+
+def in_a_site(content):
+    return f"<header><h1>Site</h1></header><nav>{LINKS}</nav>{content}<footer>{paragraphs(NOTE)}</footer>"
+
+
+@pytest.mark.parametrize("layout", sorted(LAYOUTS.keys() - TOLD_BY_NAMES_ALONE))
+def test_the_article_is_found_without_meaningful_names(layout):
+    assert main_text(scrambled(LAYOUTS[layout])).split("\n") == BLOCKS
+
+
+def test_constant_ratios_do_not_find_the_article(monkeypatch):
+    monkeypatch.setattr(tag_paths, "fuse", lambda *_: 1.0)
+    pages = [scrambled(LAYOUTS[layout]) for layout in LAYOUTS.keys() - TOLD_BY_NAMES_ALONE]
+    assert sum(main_text(page).split("\n") != BLOCKS for page in pages) > len(pages) / 3
+
+
+@pytest.mark.parametrize("dress", [str, in_a_site, scrambled])
+@pytest.mark.parametrize("case", PARTS)
+def test_every_part_of_the_article_is_kept_and_responses_are_not(case, dress):
+    page, blocks = PARTS[case]
+    assert main_text(dress(page)).split("\n") == blocks
+
+
+@pytest.mark.parametrize("name", ["sidebar", "ad-free", "comment", "cookie-recipe", "site-footer-wrap"])
+def test_a_name_lowers_a_score_but_good_ratios_make_up_for_it(name):
+    assert main_text(in_a_site(f'<div class="{name}">{STORY}</div><div>Made with care</div>')).split("\n") == BLOCKS
+    page = tag_paths.read_page(f'<article>{STORY}<div class="{name}">{NOTE}</div></article>')
+    assert 0 < extraction.score_paths(page)[page.leaves[-1]] < 0.5
+
+
+@pytest.mark.parametrize("length", [5, 100, 399, 401, 5000])
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<form><input type="hidden"><nav><a href="/">Home</a><input></nav><div>{}</div><footer>Imprint</footer></form>',
+        "<form>{}</form>",
+        '<div class="layout-sidebar"><div>{}</div><div class="sidebar">More</div></div>',
+    ],
+)
+def test_an_unmarked_article_of_any_length_is_kept_inside_a_page_wide_box(frame, length):
+    text = sentences(1, 100)[: length - 1].strip() + "."
+    assert main_text(frame.format(paragraphs(text))) == text
+
+
+def plain_ratios(page):
+    """For well-formed pages without links: each path of tags and classes with its texts and their fused ratio."""
+    by_path = defaultdict(list)
+
+    def visit(element, parent, path):
+        path = (*path, element.tag, element.get("class"))
+        if element.text:
+            by_path[path].append((element.text, parent))
+        for child in element:
+            visit(child, element, path)
+
+    visit(ElementTree.fromstring(page), None, ())
+    for own in by_path.values():
+        joined = "".join(text for text, _ in own)
+        chars, marks = len(joined), joined.count(".") + joined.count(",")
+        scatter = max(len({parent for _, parent in own if len(parent) > 1}), 1) ** 0.5
+        ratios = chars / len(own), chars / scatter, 1 + marks / len(own), 1 + marks / scatter
+        yield [text for text, _ in own], (ratios[0] * ratios[1] * ratios[2] * ratios[3]) ** 0.25
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_plain_version_of_the_method_agrees_on_pages_without_hints(seed):
+    draw, texts, page = random.Random(seed), [], ""
+    for _ in range(draw.randint(2, 9)):
+        own = [sentences(100 + len(texts) + n, draw.choice([1, 1, 2, 9])) for n in range(draw.randint(1, 3))]
+        texts, page = texts + own, f'{page}<div class="{draw.choice("klmnopq")}">{paragraphs(*own)}</div>'
+    paths = list(plain_ratios(f"<body>{page}</body>"))
+    best = max(ratio for _, ratio in paths)
+    scores = {text: ratio / best for own, ratio in paths for text in own}
+    pulls = {text: 1 if score >= 0.5 else 0.3 for text, score in scores.items()}
+    for _ in range(2):
+        row = [scores[text] for text in texts]
+        around = {text: max([0, *row[:n]]) + max([0, *row[n + 1 :]]) for n, text in enumerate(texts)}
+        for own, _ in paths:
+            lifted = min(pulls[own[0]] * sum(map(around.get, own)) / len(own), 1)
+            scores |= dict.fromkeys(own, max(scores[own[0]], lifted))
+    read = tag_paths.read_page(page)
+    assert list(map(extraction.score_paths(read).get, read.leaves)) == pytest.approx([scores[text] for text in texts])
+    assert main_text(page).split("\n") == [text for text in texts if scores[text] >= 0.5]
+
+
 def test_a_brief_article_is_not_outweighed_by_unnamed_text_around_it():
     brief = "<article><h1>A title</h1><p>Brief.</p></article>"
     for page in (f"<div>{BODY}</div>{brief}", f"<main>{brief}<section>{REPLIES}</section></main>"):
@@ -107,6 +264,10 @@ def test_custom_elements_and_highlighted_code_stay_in_their_sentence():
     assert main_text(page) == "Seen today: x = 1 # one."
 
 
+def test_an_advert_within_a_sentence_leaves_the_sentence_whole():
+    assert main_text(f'<p>One, <span class="ad">buy <b>now</b></span> two. {NOTE}</p>') == f"One, two. {NOTE}"
+
+
 def test_ratios_alone_decide_where_the_markup_says_nothing():
     long_part, short_part = (f"<p>{sentences(n, count)}</p>" * 2 for n, count in ((1, 9), (2, 1)))
     for first, second in ((long_part, short_part), (short_part, long_part)):
@@ -145,11 +306,21 @@ def test_odd_rows(spark):
     assert extract_main_text(rows.limit(0)).isEmpty()
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark):
-    def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, texts))
+def article(page):
+    blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
 
+def test_the_sample_pages_give_exactly_their_articles(spark):
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows("pages")]
     assert_rows(jobs.html_extraction(spark, data_folder("sf0.01")), ((*row, len(row[2])) for row in expected))
+
+
+def test_the_ratios_find_the_sample_articles_when_no_tag_or_name_tells():
+    def anonymous(page):
+        page = re.sub("<(article|footer|nav)>", r'<div class="\1">', page)
+        return scrambled(re.sub("</(?:article|footer|nav)>", "</div>", page))
+
+    pages = [row["html"] for row in sample_rows("pages")]
+    assert sum(main_text(anonymous(page)) == article(page) for page in pages) > 0.95 * len(pages)
