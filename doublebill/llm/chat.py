@@ -3,18 +3,21 @@
 A template is a black box: a function from a list of turns to a string. Each turn's span is found by rendering ever
 longer prefixes of the conversation and comparing each output with the one before. If an output does not start with its
 predecessor, the template rewrites history, as those do that drop the reasoning of earlier answers.
+
+Prefixes start at a conversation's first turn, however long it is. Only a :class:`LocalTemplate` is shown less.
 """
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from doublebill.llm.texts import text_or_empty
 from doublebill.operators.ranking import with_position
@@ -25,8 +28,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _MARKED_TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)")
-_RENDERED = (
-    "text string, rewrites_history boolean, "
+_SEGMENT = (
+    "segment long, text string, rewrites_history boolean, "
     "turns array<struct<role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>>"
 )
 
@@ -50,6 +53,34 @@ class Span(NamedTuple):
 Template = Callable[[Sequence[Turn]], str]
 
 
+@dataclass(frozen=True)
+class LocalTemplate:
+    """A template that is declared to write each turn from no more than ``context_turns`` turns on either side of it.
+
+    Many tasks can then render one conversation, at a cost in proportion to its length. A template that numbers turns or
+    checks the order of all roles is not local. The declaration is checked on every segment that relies on it.
+    """
+
+    template: Template
+    context_turns: int = 2
+
+    def __call__(self, turns: Sequence[Turn]) -> str:
+        return self.template(turns)
+
+    def check(self, turns: Sequence[Turn], output: str, spans: Sequence[Span]) -> None:
+        """Fail unless the turns read the same in ``output`` as they do without some of those beyond their context."""
+        cuts = {cut for cut in (1, 2, 3, len(turns) // 2) if 0 < cut < len(turns) - self.context_turns}
+        problem = f"the template looks further than {self.context_turns} turns; do not declare it a LocalTemplate"
+        for cut in cuts:
+            tail, head = output[spans[cut + self.context_turns].start :], output[: spans[~cut - self.context_turns].end]
+            try:
+                is_unchanged = self(turns[cut:]).endswith(tail) and self(turns[:-cut]).startswith(head)
+            except Exception as error:
+                raise ValueError(problem) from error
+            if not is_unchanged:
+                raise ValueError(problem)
+
+
 def escape(text: str) -> str:
     """Break up every ``<|`` with a backslash, so that no text can open or close a turn. :func:`unescape` undoes it."""
     return text.replace("\\", "\\\\").replace("<|", "<\\|")
@@ -60,6 +91,7 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda match: "\n" if match[1] == "n" else match[1], text)
 
 
+@LocalTemplate
 def chatml(turns: Sequence[Turn]) -> str:
     """The default template: a start mark, the role on one line, the escaped text and an end mark for each turn."""
     roles = (escape(turn.role).replace("\n", "\\n") for turn in turns)
@@ -72,36 +104,35 @@ def parse_chatml(formatted: str) -> list[Turn]:
 
 
 def format_chats(
-    turns: DataFrame,
-    template: Template = chatml,
-    loss_roles: Collection[str] = ("assistant",),
-    segment_turns: int = 64,
-    context_turns: int = 2,
+    turns: DataFrame, template: Template = chatml, loss_roles: Collection[str] = ("assistant",), segment_turns: int = 64
 ) -> DataFrame:
     """Render the conversations in a table of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    The result has ``conv_id``, ``segment``, ``n_segments``, the formatted ``text``, ``rewrites_history`` and ``turns``:
-    each turn's role, its :class:`Span` in that text, and whether the ``loss`` covers its text.
+    The result has one row per ``segment_turns`` turns of a conversation: ``conv_id``, ``segment``, ``n_segments``, the
+    formatted ``text``, ``rewrites_history`` and ``turns``, which gives each turn's role, its :class:`Span` in that
+    text, and whether the ``loss`` covers its text. Joined in order, the segments are ``template(all turns)``.
 
-    A conversation of more than ``segment_turns`` turns comes in several segments, which different tasks render, each
-    with ``context_turns`` turns on either side. Joined in order they are the whole output, provided that the template
-    writes a turn without looking further than that.
+    A plain function takes all turns at once, so one task renders each conversation, and the work grows with the square
+    of its turns. The segments of a :class:`LocalTemplate`, such as the default, are rendered by different tasks.
 
-    Turns go by ``turn``, nulls last, then by role and text. Null roles and texts are empty, repeated rows are repeated
-    turns, and rows with a null ``conv_id`` form one conversation. No rows give no rows.
+    Turns go by ``turn``, nulls last, then by role and text. Null roles and texts are empty, texts of any length are
+    rendered whole, repeated rows are repeated turns, and rows with a null ``conv_id`` form one conversation. No rows
+    give no rows. An error that the template raises fails the job.
     """
-    if not 0 <= context_turns < segment_turns:
-        raise ValueError("context_turns must be at least 0 and less than segment_turns")
+    context = template.context_turns if isinstance(template, LocalTemplate) else None
+    if not 0 <= (context or 0) < segment_turns:
+        raise ValueError("segment_turns must be positive, and context_turns at least 0 and less than it")
     loss_roles = frozenset(loss_roles)
-    spark_type = DataType.fromDDL(_RENDERED)
+    spark_type = ArrayType(DataType.fromDDL(_SEGMENT))
     arrow_type = to_arrow_type(spark_type)
 
-    def render(segments: pa.Array) -> pa.Array:
-        return pa.array((_render_segment(template, rows.as_py(), loss_roles) for rows in segments), arrow_type)
+    def render(stretches: pa.Array) -> pa.Array:
+        segments = (list(_render(template, loss_roles, segment_turns, **stretch.as_py())) for stretch in stretches)
+        return pa.array(segments, arrow_type)
 
-    rendered = F.arrow_udf(render, spark_type)("rows").alias("rendered")
-    keys = "conv_id", "segment", "n_segments"
-    return _segments(turns, segment_turns, context_turns).select(*keys, rendered).select(*keys, "rendered.*")
+    rendered = F.inline(F.arrow_udf(render, spark_type)(F.struct("rows", "segment", "is_whole")))
+    segments = _stretches(turns, segment_turns, context).select("conv_id", "n_segments", rendered)
+    return segments.select("conv_id", "segment", "n_segments", "text", "rewrites_history", "turns")
 
 
 def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[Span], bool]:
@@ -142,30 +173,42 @@ def _relocate(template: Template, turns: Sequence[Turn], output: str, closings:
     return spans
 
 
-def _render_segment(template: Template, rows: list[dict], loss_roles: frozenset[str]) -> tuple:
-    output, spans, rewritten = locate_turns(template, [Turn(row["role"], row["text"]) for row in rows])
+def _render(
+    template: Template, loss_roles: frozenset[str], size: int, rows: list[dict], segment: int, is_whole: bool
+) -> Iterator[tuple]:
+    """Render a stretch of rows, and cut those that are its ``own`` into segments, numbered from ``segment``."""
+    turns = [Turn(row["role"], row["text"]) for row in rows]
+    output, spans, rewritten = locate_turns(template, turns)
+    if not is_whole:
+        template.check(turns, output, spans)
     own = [(row["role"], span) for row, span in zip(rows, spans) if row["own"]]
-    start, end = own[0][1].start, own[-1][1].end
-    turns = [(role, *(offset - start for offset in span), role in loss_roles) for role, span in own]
-    return output[start:end], rewritten, turns
+    for number, first in enumerate(range(0, len(own), size), segment):
+        part = own[first : first + size]
+        start, end = part[0][1].start, part[-1][1].end
+        located = [(role, *(offset - start for offset in span), role in loss_roles) for role, span in part]
+        yield number, output[start:end], rewritten, located
 
 
-def _segments(turns: DataFrame, size: int, context: int) -> DataFrame:
-    """Gather the ``rows`` of each segment in order, with ``own`` false for its context.
+def _stretches(turns: DataFrame, size: int, context: int | None) -> DataFrame:
+    """Gather in order the ``rows`` that are rendered together: whole conversations, or single segments.
 
-    Only conversations that need several segments are numbered, by a range sort that spreads each over many tasks.
+    Given a ``context``, conversations of several segments are split. Only they are numbered, by a range sort that
+    spreads each over many tasks, and a segment's neighbouring turns come along with ``own`` false.
     """
     order = ["unnumbered", "turn", "role", "text"]
     rows = turns.select(F.struct("conv_id"), F.isnull("turn"), "turn", text_or_empty("role"), text_or_empty("text"))
     rows = rows.toDF("key", *order)
+    gathered = F.sort_array(F.collect_list(F.struct(*order, "own"))).alias("rows")
+
+    def whole(chosen: DataFrame) -> DataFrame:
+        about = {"segment": F.lit(0), "n_segments": F.ceil(F.size("rows") / size), "is_whole": F.lit(True)}
+        return chosen.withColumn("own", F.lit(True)).groupBy("key.conv_id").agg(gathered).withColumns(about)
+
+    if context is None:
+        return whole(rows)
     long_ones = measure(rows.groupBy("key").count().where(F.col("count") > size))
-    whole = (
-        join_evenly(rows, long_ones, "key", "left_anti")
-        .groupBy("key.conv_id", F.lit(0).cast("long").alias("segment"), F.lit(1).cast("long").alias("n_segments"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order, F.lit(True).alias("own")))).alias("rows"))
-    )
     if not long_ones.rows:
-        return whole
+        return whole(rows)
 
     numbered = with_position(join_evenly(rows, long_ones, "key"), ["key", *order], "position")
     firsts = measure(numbered.groupBy("key").agg(F.min("position").alias("first")))
@@ -178,6 +221,7 @@ def _segments(turns: DataFrame, size: int, context: int) -> DataFrame:
         .where(F.col("segment").between(0, n_segments - 1))
         .withColumn("own", F.floor(turn / size) == F.col("segment"))
         .groupBy("key.conv_id", "segment", "n_segments")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "own"))).alias("rows"))
+        .agg(gathered)
+        .withColumn("is_whole", F.lit(False))
     )
-    return whole.unionByName(split)
+    return whole(join_evenly(rows, long_ones, "key", "left_anti")).unionByName(split)

@@ -1,12 +1,17 @@
 """All chat turns here are made up for the tests, including those that imitate control strings."""
 
+import hashlib
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doublebill.llm.chat import Turn, chatml, format_chats, locate_turns, parse_chatml, unescape
+from doublebill.llm.chat import LocalTemplate, Turn, chatml, format_chats, locate_turns, parse_chatml, unescape
+from doublebill.llm.chat_digests import CHAT_DIGESTS_SQL, chat_digests
+from doublebill.llm.jobs import read_corpus_table
 from doublebill.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
+from tests.support import assert_matches_sql, assert_rows, data_folder
 
 BITS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "n", "\n", "x", "y", "🎬"]
 TEXTS = st.lists(st.sampled_from(BITS)).map("".join)
@@ -29,6 +34,27 @@ def framed(turns):
     return "<s>" + "".join(f"{turn.role}: {turn.text}\n" for turn in turns if turn.role != "tool") + "</s>"
 
 
+def numbered(turns):
+    """Numbers each exchange, so a turn depends on how many came before it."""
+    return "".join(f"[Exchange {n // 2 + 1}] {turn.role}: {turn.text}\n" for n, turn in enumerate(turns))
+
+
+def strict(turns):
+    """Takes a system turn, and then demands that user and assistant alternate."""
+    if [turn.role for turn in turns] != (["system"] + ["user", "assistant"] * len(turns))[: len(turns)]:
+        raise ValueError("roles must alternate")
+    return "".join(f"<{turn.role}>{turn.text}</{turn.role}>" for turn in turns)
+
+
+def counted(turns):
+    """Starts with the number of turns, so each new turn rewrites the very beginning."""
+    return f"{len(turns)} turns\n" + "".join(f"{turn.role}: {turn.text};" for turn in turns)
+
+
+def long_talk(length):
+    return [Turn("system", "Be brief."), *(Turn(["assistant", "user"][n % 2], f"no. {n}") for n in range(1, length))]
+
+
 def turns_of(spark, rows):
     return with_clashing_columns(small_table(spark, rows, "conv_id long, turn long, role string, text string"))
 
@@ -74,7 +100,7 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize(
     ("template", "either_plan"),
-    [(chatml, "salted"), (forgetful, "broadcast"), (framed, "broadcast")],
+    [(chatml, "salted"), *((one, "broadcast") for plain in (forgetful, framed) for one in (plain, LocalTemplate(plain)))],
     indirect=["either_plan"],
 )
 def test_the_segments_of_a_long_conversation_add_up_to_its_whole_output(spark, template, either_plan):
@@ -87,3 +113,46 @@ def test_the_segments_of_a_long_conversation_add_up_to_its_whole_output(spark, t
     assert "".join(row.text for row in segments) == output
     assert masked(segments) == [output[span.text_start : span.text_end] for span in spans[1::2]]
     assert all(row.rewrites_history == rewritten == (template is not chatml) for row in segments)
+
+
+@pytest.mark.parametrize("template", [numbered, strict, counted])
+def test_templates_that_look_far_back_see_true_prefixes_at_any_length(spark, template):
+    talks = {length: long_talk(length) for length in (63, 67, 500)}
+    rows = [(length, n, *turn) for length, talk in talks.items() for n, turn in enumerate(talk)]
+    found = sorted(format_chats(turns_of(spark, rows), template).collect())
+    for length, talk in talks.items():
+        segments = [row for row in found if row.conv_id == length]
+        assert "".join(row.text for row in segments) == template(talk)
+        assert masked(segments) == [turn.text for turn in talk if turn.role == "assistant"]
+        assert {(row.n_segments, row.rewrites_history) for row in segments} == {(len(segments), template is counted)}
+
+
+@pytest.mark.parametrize("template", [numbered, strict, counted])
+def test_a_false_declaration_of_locality_is_noticed(template):
+    talk = long_talk(66)
+    with pytest.raises(ValueError, match="looks further than 2 turns"):
+        LocalTemplate(template).check(talk, *locate_turns(template, talk)[:2])
+
+
+def test_a_false_declaration_fails_the_job_rather_than_give_wrong_text(spark):
+    rows = turns_of(spark, [(1, n, *turn) for n, turn in enumerate(long_talk(67))])
+    with pytest.raises(Exception, match="looks further than 2 turns"):
+        format_chats(rows, LocalTemplate(numbered)).collect()
+
+
+def test_digests_match_those_of_the_plain_turns(spark):
+    talks = {1: long_talk(500), 2: [Turn("user", "")], 3: [Turn(role, "".join(BITS)) for role in ("user", "assistant")]}
+    rows = [(conv_id, n, *turn) for conv_id, talk in talks.items() for n, turn in enumerate(talk)]
+    expected = []
+    for conv_id, talk in talks.items():
+        everything = "".join(f"{role}\n{text}\n" for role, text in talk)
+        answers = "".join(text for role, text in talk if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (everything, answers)]
+        expected.append((conv_id, len(talk), digests[0], len(answers), digests[1], len(chatml(talk)), False))
+    assert_rows(chat_digests(turns_of(spark, rows)), expected)
+    assert chat_digests(turns_of(spark, [])).isEmpty()
+
+
+def test_the_digests_of_the_sample_conversations_match_their_sql(spark):
+    data_dir = data_folder("sf0.01")
+    assert_matches_sql(chat_digests(read_corpus_table(spark, data_dir, "conversations")), CHAT_DIGESTS_SQL, data_dir)
