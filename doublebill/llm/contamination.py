@@ -2,54 +2,110 @@
 
 MinHash measures resemblance, and a short item hardly resembles a long document even if it lies wholly inside. So items
 are partitioned by size, and each partition is compared with windows of about that size. There a given containment
-implies a known least resemblance, which fixes how many min-hashes the partition needs. A document with a window that
-shares one with an item is a candidate, and the item's shingles are then looked up among all the document's own.
+implies a known least resemblance, which fixes how many min-hashes an item gets and how many of them must agree.
+
+The signatures are a table, and so is everything else that grows with the benchmark. The corpus is read once. It yields
+the min-hashes of its windows, which are joined with that table for candidates, and its shingles, which verify them. A
+Bloom filter of bounded size holds back those that could join nothing.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.llm.arrays import bounds_of, odd_multipliers, portions, ragged
-from doublebill.llm.texts import map_texts, row_key, text_or_empty
+from doublebill.llm.arrays import bounds_of, ragged, runs, sums_of
+from doublebill.llm.signatures import Matching, Partition, filter_bits, level_of, passes
+from doublebill.llm.texts import row_key, text_or_empty, text_portions
 from doublebill.llm.words import scan_words
-from doublebill.scratch import lookup, materialize
+from doublebill.operators.skew import join_evenly
+from doublebill.scratch import Measured, lookup, materialize, measure, spread
+
+# The filter grows with the benchmark up to this size. A fuller one lets more through to the joins, and loses nothing.
+FILTER_BYTES = 12 << 20
+# A shingle that more items than this have is a stock phrase. It would make all of them candidates for every document
+# that has it, so it stays out of their signatures.
+STOCK_ITEMS = 4
+# But an item signs so many shingles that a document which contains it must hold at least this share of them.
+LEAST_SIGNED_SHARE = 0.25
 
-# The items are indexed in blocks of about this much text, and the corpus is read once per block.
-BLOCK_BYTES = 16 << 20
-# Candidates and their shingles are expanded this many at a time.
-WORK_LIMIT = 1 << 20
-MAX_FILTER_BITS = 24
+_POSTINGS = "item long, width long, size long, shingle long"
+_SIGNED = "item long, width long, level long, agreeing long, keys array<long>"
 
 
 @dataclass(frozen=True)
-class Matching:
-    """When a document contains an item.
+class BenchmarkIndex:
+    """A benchmark, ready to be searched for in any number of corpora. Equal texts are one ``item``.
 
-    It must hold at least ``min_containment`` of the item's distinct shingles of ``shingle_words`` words. However they
-    are scattered over it, the search misses them with a probability of ``miss_rate`` at most.
+    ``names`` has each item's ids, ``postings`` its distinct shingles, and ``signatures`` its min-hashes as keys.
     """
 
-    shingle_words: int = 5
-    min_containment: float = 0.8
-    miss_rate: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_containment <= 1 or not 0 < self.miss_rate < 1:
-            raise ValueError("shingle_words must be positive, and min_containment and miss_rate between 0 and 1")
-
-    def hashes_needed(self, item_size: int, window_size: int) -> int:
-        """How many min-hashes it takes for one to agree.
-
-        They agree if a shared shingle is the least of the item and of its window together, as any of those may be.
+    matching: Matching
+    names: Measured
+    postings: Measured
+    signatures: Measured
+    partitions: list[Partition]
+    filter_words: np.ndarray
+
+    def search(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """See :func:`find_contamination`."""
+        traces = self.traces(docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")))
+        wanted = join_evenly(materialize(self.candidates(traces)), self.postings, "item")
+        held = traces.select("row", F.explode("shingles").alias("shingle"))
+        shared = wanted.join(held, ["row", "shingle"]).groupBy("row", "id", "item", "size").count()
+        containment = F.col("count") / F.col("size")
+        hits = materialize(shared.where(containment >= self.matching.min_containment))
+        named = join_evenly(hits, self.names, "item").select("id", "item_id", "count", "size", containment)
+        return named.toDF(id_col, "item_id", "shared_shingles", "item_shingles", "containment")
+
+    def traces(self, texts: DataFrame) -> DataFrame:
+        """Scan a table of ``id`` and ``text``: the min-hash ``keys`` and the ``shingles`` that pass the filter.
+
+        Texts without such a key are left out, and the others are numbered as ``row``.
         """
-        agreement = self.min_containment * item_size / (window_size + item_size)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
+        words, partitions = texts.sparkSession.sparkContext.broadcast(self.filter_words), self.partitions
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, portion in text_portions(batch["text"]):
+                    keys, shingles = _trace(portion, partitions, words.value)
+                    traced = pa.record_batch({"id": batch["id"][rows], "keys": keys, "shingles": shingles})
+                    yield traced.filter(pc.greater(keys.value_lengths(), 0))
+
+        schema = f"id {texts.schema['id'].dataType.simpleString()}, keys array<long>, shingles array<long>"
+        return materialize(texts.mapInArrow(scan, schema).withColumn("row", F.monotonically_increasing_id()))
+
+    def candidates(self, traces: DataFrame) -> DataFrame:
+        """Each ``row``, with its ``id``, and each ``item`` that agrees with it in as many min-hashes as it demands."""
+        matches = join_evenly(traces.select("row", "id", F.explode("keys").alias("key")), self.signatures, "key")
+        counted = matches.groupBy("row", "id", "item", "agreeing").count()
+        return counted.where(F.col("count") >= F.col("agreeing")).select("row", "id", "item")
+
+
+def index_benchmark(items: DataFrame, matching: Matching = Matching()) -> BenchmarkIndex:
+    """Index a table of ``item_id`` and ``text`` on the executors. Only the filter and the partitions are collected."""
+    texts = items.select("item_id", text_or_empty("text").alias("text")).withColumn("item", F.xxhash64("text"))
+    distinct = spread(texts.select("item", "text").distinct(), "item")
+    postings = measure(distinct.mapInArrow(lambda batches: _shingle(batches, matching.shingle_words), _POSTINGS))
+
+    stock = postings.table.groupBy("shingle").count().where(F.col("count") > STOCK_ITEMS)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
+    ranked = join_evenly(postings.table, measure(stock), "shingle", "left").groupBy("item", "width", "size")
+    ranked = ranked.agg(rarest_first, F.count("count").alias("stock"))
+    signed = materialize(spread(ranked, "item").mapInArrow(lambda batches: _sign(batches, matching), _SIGNED))
+    partitions = signed.groupBy("width", "level").agg(F.max(F.size("keys"))).collect()
+    return BenchmarkIndex(
+        matching,
+        measure(texts.select("item", "item_id").distinct()),
+        postings,
+        measure(signed.select("item", "agreeing", F.explode("keys").alias("key"))),
+        sorted(Partition(*row) for row in partitions),
+        _build_filter(postings),
+    )
 
 
 def find_contamination(
@@ -59,21 +115,14 @@ def find_contamination(
 
     The result has the id, ``item_id``, ``shared_shingles``, ``item_shingles`` and their ratio ``containment``. Shingles
     are compared by 64-bit hashes, ignoring case, punctuation and spacing; in Chinese and Japanese each character is a
-    word. Whole texts are searched and none is shuffled.
+    word. An item with fewer words than a shingle is one shingle of its own width. Whole texts of any length are
+    searched, once, and none is shuffled.
 
-    A document or item that is null or shorter than one shingle matches nothing. Repeated items count once; repeated
-    documents are reported each time. Null ids are carried through, other columns are ignored, and an empty table on
-    either side gives no rows.
+    A document or item that is null or has no word matches nothing. Repeated items count once; repeated documents are
+    reported each time. Null ids are carried through, other columns are ignored, and an empty table on either side gives
+    no rows.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = materialize(items.select("item_id", text_or_empty("text").alias("text")).distinct())
-    total_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    n_blocks = math.ceil(total_bytes / BLOCK_BYTES)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    # Storing each block's hits lets go of its index, so one is held at a time however many items there are.
-    found = (materialize(_search_block(texts, items.where(block == number), matching)) for number in range(n_blocks))
-    containment = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.union, found).withColumn("containment", containment).withColumnRenamed("id", id_col)
+    return index_benchmark(items, matching).search(docs, id_col, text_col)
 
 
 def drop_contaminated(
@@ -86,96 +135,76 @@ def drop_contaminated(
     return rows.join(tainted, "key", "left_anti").select("row.*")
 
 
-def _search_block(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    block = items.toArrow()
-    index = _ItemIndex(block["item_id"].to_pylist(), block["text"].to_pylist(), matching)
-    id_type = items.schema["item_id"].dataType.simpleString()
-    hits = f"array<struct<item_id: {id_type}, shared_shingles: long, item_shingles: long>>"
-    return texts.select("id", F.inline(map_texts(index.search, "text", hits)))
-
-
-def _min_hashes(shingles: np.ndarray, firsts: np.ndarray, ends: np.ndarray, size: int, count: int) -> np.ndarray:
-    """A row of ``count`` min-hashes for each stretch of ``size`` shingles from ``firsts``, cut off at ``ends``."""
-    members = shingles[np.minimum(firsts + np.arange(size)[:, None], ends - 1)].astype(np.uint32)
-    return np.stack([(members * factor).min(axis=0) for factor in odd_multipliers(count).astype(np.uint32)], axis=1)
-
-
-class _Partition:
-    """The min-hashes of the items of one size class, sorted for lookup, behind a filter that spares most lookups."""
-
-    def __init__(self, items: np.ndarray, signatures: np.ndarray) -> None:
-        self.hashes = signatures.shape[1]
-        keys = (np.arange(self.hashes) << 32 | signatures).ravel()
-        order = np.argsort(keys)
-        self.keys, self.items = keys[order], items[order // self.hashes].astype(np.int32)
-        self.mask = (1 << min(len(keys).bit_length() + 6, MAX_FILTER_BITS)) - 1
-        self.filter = np.zeros(self.mask + 1, bool)
-        self.filter[keys & self.mask] = True
-
-    def candidates(self, windows: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Documents and items that agree in a min-hash, from the signatures of windows and their documents."""
-        rows, columns = np.divmod(np.flatnonzero(self.filter.take(windows[:, : self.hashes] & self.mask)), self.hashes)
-        keys = columns << 32 | windows[rows, columns]
-        firsts = np.searchsorted(self.keys, keys)
-        counts = np.searchsorted(self.keys, keys, "right") - firsts
-        for part in portions(counts, WORK_LIMIT):
-            hits, places = ragged(counts[part])
-            yield owners[rows[part][hits]], self.items[firsts[part][hits] + places]
-
-
-class _ItemIndex:
-    """One block of items. Those with up to ``2 ** level`` shingles, and over half as many, form a partition."""
-
-    def __init__(self, ids: Sequence, texts: Sequence[str], matching: Matching) -> None:
-        self.ids, self.matching = ids, matching
-        shingles, counts = scan_words(texts).shingles(matching.shingle_words)
-        distinct = [np.unique(own) for own in np.split(shingles, np.cumsum(counts)[:-1])]
-        self.shingles = np.concatenate(distinct)
-        self.sizes = np.array([len(own) for own in distinct])
-        self.bounds = bounds_of(self.sizes)
-        levels = np.array([(size - 1).bit_length() if size else -1 for size in self.sizes.tolist()])
-        self.partitions = {}
-        for level in np.unique(levels[levels >= 0]).tolist():
-            items = np.flatnonzero(levels == level)
-            count = matching.hashes_needed(self.sizes[items].min(), 1 << level)
-            signatures = _min_hashes(self.shingles, self.bounds[items], self.bounds[items + 1], 1 << level, count)
-            self.partitions[level] = _Partition(items, signatures)
-
-    def search(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text the items that it contains, with their shared and total shingles."""
-        shingles, counts = scan_words(texts).shingles(self.matching.shingle_words)
-        bounds = bounds_of(counts)
-        candidates = [set() for _ in texts]
-        for owners, items in self._candidates(shingles, counts):
-            for pair in np.unique(owners * len(self.ids) + items).tolist():
-                candidates[pair // len(self.ids)].add(pair % len(self.ids))
-        return [
-            list(self._verify(shingles[bounds[owner] : bounds[owner + 1]], np.array(sorted(items)))) if items else []
-            for owner, items in enumerate(candidates)
-        ]
-
-    def _candidates(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Only the smallest windows are hashed. Each two of one level make a window of the next."""
-        if not self.partitions:
-            return
-        lowest, bounds = min(self.partitions), bounds_of(counts)
-        owners, places = ragged(-(-counts >> lowest))
-        hashes = max(partition.hashes for partition in self.partitions.values())
-        windows = _min_hashes(shingles, bounds[owners] + (places << lowest), bounds[owners + 1], 1 << lowest, hashes)
-        for level in range(lowest, max(self.partitions) + 1):
-            if level in self.partitions:
-                yield from self.partitions[level].candidates(windows, owners)
-            left = np.flatnonzero(places % 2 == 0)
-            right = left + np.roll(places, -1)[left] % 2
-            windows, owners, places = np.minimum(windows[left], windows[right]), owners[left], places[left] // 2
-
-    def _verify(self, shingles: np.ndarray, candidates: np.ndarray) -> Iterator[tuple]:
-        present = np.sort(shingles)
-        for part in portions(self.sizes[candidates], WORK_LIMIT):
-            items, sizes = candidates[part], self.sizes[candidates[part]]
-            owners, places = ragged(sizes)
-            wanted = self.shingles[self.bounds[items][owners] + places]
-            found = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
-            shared = np.bincount(owners[found], minlength=len(items))
-            for hit in np.flatnonzero(shared / sizes >= self.matching.min_containment):
-                yield self.ids[items[hit]], int(shared[hit]), int(sizes[hit])
+def _shingle(batches: Iterator[pa.RecordBatch], full_width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, portion in text_portions(batch["text"]):
+            words = scan_words(portion)
+            widths = np.minimum(np.diff(words.bounds), full_width)
+            for width in np.unique(widths[widths > 0]).tolist():
+                shingles, counts = words.shingles(width)
+                owners, _ = ragged(counts)
+                is_own = widths[owners] == width
+                sizes, distinct = _distinct_per_text([(owners[is_own], shingles[is_own])], len(portion))
+                items = batch["item"][rows].to_numpy()
+                columns = [*(values.repeat(sizes) for values in (items, widths, sizes)), distinct]
+                yield pa.record_batch(columns, ["item", "width", "size", "shingle"])
+
+
+def _sign(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    """Sign the rarest shingles of each item. A document may lack as many of those as it may of the whole item."""
+    for batch in batches:
+        items, widths, sizes, stock = (batch[name].to_numpy() for name in ("item", "width", "size", "stock"))
+        lacking = np.array([matching.may_lack(size) for size in sizes.tolist()])
+        signed = np.clip((lacking / (1 - LEAST_SIGNED_SHARE)).astype(int) + 1, sizes - stock, sizes)
+        shapes = list(zip(signed.tolist(), lacking.tolist()))
+        demands = {shape: (level_of(shape[0]), *matching.demand(*shape)) for shape in set(shapes)}
+        levels, hashes, agreeing = np.array([demands[shape] for shape in shapes]).T
+        for _, rows in runs(widths << 8 | levels):
+            partition = Partition(int(widths[rows[0]]), int(levels[rows[0]]), int(hashes[rows].max()))
+            shingles = batch["shingles"].take(rows).flatten().to_numpy()
+            owners, places = ragged(sizes[rows])
+            windows = partition.sign(shingles[places < signed[rows][owners]], signed[rows])
+            winners, (owners, numbers) = np.concatenate([part for _, part in windows]), ragged(hashes[rows])
+            keys = pa.ListArray.from_arrays(bounds_of(hashes[rows]), partition.keys(numbers, winners[owners, numbers]))
+            columns = [*(values[rows] for values in (items, widths, levels, agreeing)), keys]
+            yield pa.record_batch(columns, ["item", "width", "level", "agreeing", "keys"])
+
+
+def _build_filter(postings: Measured) -> np.ndarray:
+    """Shingles are hashed where they lie, and their bits are merged before anything is collected."""
+    n_words = min(postings.size // 8 + 1, FILTER_BYTES // 8)
+
+    def hash_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, bits = filter_bits(batch["shingle"].to_numpy(), n_words)
+            yield pa.record_batch({"place": places, "bits": bits.view(np.int64)})
+
+    hashed = postings.table.select("shingle").mapInArrow(hash_bits, "place long, bits long")
+    places, bits = (column.to_numpy() for column in hashed.groupBy("place").agg(F.bit_or("bits")).toArrow().columns)
+    words = np.zeros(n_words, np.uint64)
+    words[places] = bits.view(np.uint64)
+    return words
+
+
+def _trace(texts: list[str], partitions: list[Partition], filter_words: np.ndarray) -> list[pa.Array]:
+    """Each text's distinct keys and shingles. A text of which no shingle passes has no key that would."""
+    words, keys, passed = scan_words(texts), [], []
+    for width in {partition.width for partition in partitions}:
+        shingles, counts = words.shingles(width)
+        owners, is_known = ragged(counts)[0], passes(filter_words, shingles)
+        passed.append((owners[is_known], shingles[is_known]))
+        is_suspect = sums_of(is_known, counts) > 0
+        for partition in (partition for partition in partitions if partition.width == width):
+            for signers, winners in partition.sign(shingles[is_suspect[owners]], counts * is_suspect):
+                windows, numbers = np.nonzero(passes(filter_words, winners))
+                keys.append((signers[windows], partition.keys(numbers, winners[windows, numbers])))
+    lists = (_distinct_per_text(found, len(texts)) for found in (keys, passed))
+    return [pa.ListArray.from_arrays(bounds_of(sizes), values) for sizes, values in lists]
+
+
+def _distinct_per_text(found: list[tuple[np.ndarray, np.ndarray]], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """From arrays of text numbers and hashes: how many distinct hashes each text has, and those in order of text."""
+    owners, hashes = np.concatenate([np.zeros((2, 0), np.int64), *((a, b.view(np.int64)) for a, b in found)], axis=1)
+    order = np.lexsort((hashes, owners))
+    is_new = (np.diff(owners[order], prepend=-1) != 0) | (np.diff(hashes[order], prepend=0) != 0)
+    return np.bincount(owners[order[is_new]], minlength=n_texts), hashes[order[is_new]]

@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from doublebill.llm import contamination, jobs
-from doublebill.llm.contamination import Matching, drop_contaminated, find_contamination
+from doublebill.llm.contamination import Matching, drop_contaminated, find_contamination, index_benchmark
+from doublebill.llm.signatures import Partition, level_of
 from doublebill.sources.tables import small_table
 from tests.llm.support import docs_of, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, data_folder
@@ -18,7 +20,9 @@ def shingles(text, width):
 
 
 def all_pairs(docs, items, matching=Matching()):
-    docs, items = ([(key, shingles(text, matching.shingle_words)) for key, text in rows] for rows in (docs, set(items)))
+    widths = range(matching.shingle_words, 0, -1)
+    docs = [(key, set().union(*(shingles(text, width) for width in widths))) for key, text in docs]
+    items = [(key, next(filter(None, (shingles(text, width) for width in widths)), None)) for key, text in set(items)]
     counted = ((doc_id, item_id, len(own & held), len(own)) for doc_id, held in docs for item_id, own in items if own)
     return [(*row, row[2] / row[3]) for row in counted if row[2] / row[3] >= matching.min_containment]
 
@@ -38,9 +42,13 @@ def leaky_documents():
         yield doc_id, f"{prose(doc_id, draw.choice([0, 7, 300]))} {leak}. {prose(-doc_id, draw.choice([0, 50]))}"
 
 
-@pytest.mark.parametrize(("matching", "block_bytes"), [(Matching(), 1500), (Matching(3, 0.5), 10**6)])
-def test_search_matches_comparing_all_pairs(spark, monkeypatch, matching, block_bytes):
-    monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
+@pytest.mark.parametrize(
+    ("matching", "filter_bytes", "either_plan"),
+    [(Matching(), 8, "salted"), (Matching(3, 0.5), 10**6, "broadcast")],
+    indirect=["either_plan"],
+)
+def test_search_matches_comparing_all_pairs(spark, monkeypatch, matching, filter_bytes, either_plan):
+    monkeypatch.setattr(contamination, "FILTER_BYTES", filter_bytes)
     docs = list(leaky_documents())
     expected = all_pairs(docs, ITEMS, matching)
     assert sum(row[-1] < 1 for row in expected) > 20
@@ -71,12 +79,60 @@ def test_items_are_found_in_texts_written_without_spaces(spark):
     assert_rows(found.select("doc_id", "item_id", "containment"), [(1, 1, 1.0), (2, 2, 1.0)])
 
 
-def test_no_job_carries_the_index_of_more_than_one_block(spark, monkeypatch, written_plans):
-    monkeypatch.setattr(contamination, "BLOCK_BYTES", 2000)
-    kept = drop_contaminated(docs_of(spark, [(1, ITEMS[5][1]), (2, "clean")]), items_of(spark, ITEMS))
-    assert_rows(kept.select("doc_id"), [(2,)])
-    searches = [plan.count("ArrowEvalPython") for plan in written_plans]
-    assert max(searches) == 1 < sum(searches)
+def test_an_item_shorter_than_a_shingle_is_found_where_it_is_quoted_whole(spark):
+    items = [(1, "bani kolo mesu tiru"), (2, "bani"), (3, "kolo bani")]
+    docs = [(1, f"{prose(1, 9, ['x'])} Bani kolo, mesu tiru! x"), (2, "kolo mesu tiru"), (3, "bani")]
+    found = find_contamination(docs_of(spark, docs), items_of(spark, items))
+    assert_rows(found, [(1, 1, 1, 1, 1.0), (1, 2, 1, 1, 1.0), (3, 2, 1, 1, 1.0)])
+
+
+def test_the_corpus_is_read_once_even_if_nothing_of_the_benchmark_can_be_broadcast(spark, as_if_huge):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = docs_of(spark, [(1, ITEMS[5][1]), (2, "clean")]).select("doc_id", "text")
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), items_of(spark, ITEMS))
+    assert_rows(found.select("doc_id", "item_id"), [(1, 5)])
+    assert rows_read.value == 2
+
+
+@pytest.mark.parametrize(("stem_words", "own_words"), [(9, 3), (9, 20), (44, 16)])
+def test_a_stock_phrase_joins_no_signature_and_hides_no_item(spark, stem_words, own_words):
+    stem = prose(1, stem_words)
+    items = [(n, f"{stem} no{n} {prose(n + 2, own_words - 1)}") for n in range(400)]
+    index = index_benchmark(items_of(spark, items))
+    clean = [(n, f"{prose(-n - 500, 50)} {stem} {prose(-n - 900, 50)}") for n in range(30)]
+    traces = index.traces(docs_of(spark, clean).selectExpr("doc_id AS id", "text"))
+    assert traces.selectExpr("explode(keys) AS key").join(index.signatures.table, "key").isEmpty()
+
+    docs = clean + [(100 + n, " ".join(text.split()[: -n or None])) for n, text in items[:16]]
+    assert_rows(index.search(docs_of(spark, docs)), all_pairs(docs, items))
+
+
+def test_a_few_shared_shingles_make_no_candidate(spark):
+    docs = [(n, f"{prose(n, 50)} {' '.join(ITEMS[7][1].split()[n : n + 6])} {prose(-n, 50)}") for n in range(60)]
+    index = index_benchmark(items_of(spark, ITEMS))
+    traces = index.traces(docs_of(spark, docs).selectExpr("doc_id AS id", "text"))
+    assert traces.count() > 30 and index.candidates(traces).isEmpty()
+
+
+@pytest.mark.parametrize("size", [1, 5, 17, 64])
+def test_the_demanded_agreement_is_missed_no_more_often_than_promised(size):
+    matching, draw, trials = Matching(miss_rate=0.05), np.random.default_rng(size), 400
+    lacking, window = matching.may_lack(size), 1 << level_of(size)
+    hashes, agreeing = matching.demand(size, lacking)
+    partition, misses = Partition(5, level_of(size), hashes), 0
+    for _ in range(trials):
+        # The worst case: just enough shingles are shared, and each is alone in its window.
+        item, text = (draw.integers(0, 1 << 63, length) for length in (size, (size - lacking) * window))
+        text[::window] = item[lacking:]
+        (_, own), (_, held) = (next(partition.sign(side, np.array([len(side)]))) for side in (item, text))
+        misses += (own == held).any(axis=0).sum() < agreeing
+    assert misses <= 0.08 * trials
 
 
 def test_odd_rows(spark):
