@@ -234,10 +234,12 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @with_small_buffers
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20, recall: float = 0.95
+) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, the ``k`` others of largest inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
+    return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k, recall)
 
 
 @with_small_buffers

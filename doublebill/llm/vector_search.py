@@ -1,10 +1,13 @@
-"""Largest-inner-product search with randomly rotated one-bit codes (Gao and Long, 2024).
+"""Largest-inner-product search over one-bit codes in inverted lists.
 
-A vector is centred, rotated at random and reduced to its signs. With three correction scalars, those packed bits give
-an unbiased estimate of any inner product and a bound on its error. Only vectors whose upper bound reaches the best
-exact scores found so far are reranked with their full values.
+1. A sample of the queries is answered by brute force, which shows how many lists it takes to reach the wanted recall.
+2. Each query scans the codes of its best few lists. The likeliest vectors are scored exactly, and set its *bar*.
+3. It then scans all the lists that it probes. Only vectors whose upper bound reaches the bar are reranked.
+
+Scans move codes and queries, and return ids. Full vectors are fetched by a join, just for the pairs that are reranked.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,170 +18,225 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.llm.arrays import ragged
+from doublebill.functions.numbers import stable_draw
+from doublebill.llm.arrays import bounds_of, ragged, runs
+from doublebill.llm.bit_codes import Quantizer
+from doublebill.llm.inverted_file import Lists
+from doublebill.llm.vector_index import BLOCK_ROWS, SAMPLE_VALUES, VectorIndex, build_index, usable_vectors
+from doublebill.llm.vectors import by_length, matrix_of
 from doublebill.operators.ranking import top_per_group
-from doublebill.scratch import materialize, spread
-
-# Short vectors are rotated into a space of this many dimensions, because the error shrinks with the number of bits.
-MIN_CODE_BITS = 256
-# Queries keep this many bits per coordinate, so that an estimate is a few bit counts.
-QUERY_BITS = 4
-# The best so many times k estimates are scored first, to set the bar that the other upper bounds must reach.
-FIRST_ROUND = 4
-# A task works on arrays of about this many numbers at a time.
-WORK_LIMIT = 1 << 17
+from doublebill.operators.skew import join_evenly
+from doublebill.scratch import Measured, full_width, lookup, materialize, spread
+from doublebill.sources.tables import small_table
 
-_HITS = "query_id long, vec_id long, score double"
+log = logging.getLogger(__name__)
 
+# A query probes at least this many lists. Its bar comes from one in so many of them, and so many times k vectors.
+MIN_PROBES, FIRST_LOOK, FIRST_RERANKED = 64, 8, 2
+# Recall is measured on this many queries, and must reach its target by this many standard errors.
+TRIAL_QUERIES, TRIAL_MARGIN = 256, 2.0
+# Bars are lowered by this share, which covers rounding where an error bound is nil, as it is when vectors are equal.
+ROUNDING = 1e-9
 
-@dataclass(frozen=True)
-class Quantizer:
-    """The ``centre`` of the vectors, and orthonormal rows that rotate them into the space of the codes."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def around(cls, centre: np.ndarray, seed: int = 0) -> "Quantizer":
-        """A quantizer with a uniformly random rotation."""
-        bits = max(MIN_CODE_BITS, 64 * math.ceil(len(centre) / 64))
-        basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre))))
-        return cls(centre, (basis * np.sign(triangle.diagonal())).T)
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's signs in 64-bit words, and its corrections: a scale, a shift and a standard error."""
-        residuals = vectors - self.centre
-        rotated = residuals @ self.rotation
-        bits = rotated.shape[1]
-        squares, spans = (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
-        scales = squares / np.where(spans > 0, spans, 1)
-        errors = np.sqrt(np.maximum(bits * scales**2 - squares, 0) / (bits - 1))
-        return _pack(rotated > 0), np.column_stack([scales, residuals @ self.centre, errors])
-
-    def estimate(
-        self, queries: np.ndarray, codes: np.ndarray, corrections: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated inner product of each query with each encoded vector, and its standard error."""
-        rotated = (queries - self.centre) @ self.rotation
-        bits, lows = rotated.shape[1], rotated.min(axis=1, keepdims=True)
-        steps = np.ptp(rotated, axis=1, keepdims=True) / (2**QUERY_BITS - 1)
-        levels = np.rint((rotated - lows) / np.where(steps > 0, steps, 1)).astype(np.int32)
-        under_ones = np.zeros((len(queries), len(codes)), np.min_scalar_type(bits << QUERY_BITS))
-        for plane in reversed(range(QUERY_BITS)):
-            under_ones *= 2
-            for query_word, code_word in zip(_pack(levels >> plane & 1).T, codes.T):
-                under_ones += np.bitwise_count(query_word[:, None] & code_word)
-        scales, shifts, errors = corrections.T
-        balance = 2.0 * np.bitwise_count(codes).sum(axis=1) - bits
-        # Every other term is a number of the query times a number of the vector, so one small product adds them all.
-        of_query = [lows, -steps * levels.sum(axis=1, keepdims=True), np.ones_like(lows), queries @ self.centre]
-        rest = np.column_stack(of_query) @ np.stack([balance * scales, scales, shifts, np.ones_like(shifts)])
-        variances = np.column_stack([(rotated**2).sum(axis=1), bits / 12 * steps**2]) @ np.stack([errors, scales]) ** 2
-        return 2 * steps * scales * under_ones + rest, np.sqrt(variances)
+_TILE = ["length", "shard", "part"]
 
 
 def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    confidence: float = 3.0,
-    block_rows: int = 8192,
+    recall: float = 0.98,
+    confidence: float = 2.0,
+    block_rows: int = 1 << 16,
+    sample_values: int = SAMPLE_VALUES,
     skip_own_id: bool = True,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` vectors of largest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Scores are exact, in double precision, and ties go to the smaller id. A true neighbour is missed only if its
-    estimate falls short by over ``confidence`` standard errors. Every query meets every code, in tiles of about
-    ``block_rows`` vectors and as many queries, so the work grows with their product but no task does.
+    Scores are exact, in double precision, and ties go to the smaller id. Queries probe as many lists as hold the share
+    ``recall`` of the true neighbours; at 1 they skip only lists that provably hold none. Within those lists a neighbour
+    is missed only if an estimate is out by over ``confidence`` standard errors, so with ``math.inf`` as well the search
+    is exact. A task gets up to about ``block_rows`` codes and as many queries. The lists are fitted on a sample of
+    about ``sample_values`` numbers, and there is at most one per 32 sampled vectors.
 
-    Rows with a null id, and vectors that are null, zero, not of the commonest length or hold a null or non-finite
-    value, take no part on either side. Of rows that share an id, the smallest vector counts. Other columns are ignored.
-    A query with fewer than ``k`` candidates gets them all, and an empty table on either side gives no rows.
+    Rows with a null id, and vectors that are null, zero or hold a null or non-finite value, take no part on either
+    side. A query meets the vectors of its own length. Of rows that share an id, the smallest vector counts. Other
+    columns are ignored. A query with fewer than ``k`` candidates gets them all, and an empty table gives no rows.
     """
-    if k < 1 or block_rows < 1 or confidence < 0:
-        raise ValueError("k and block_rows must be positive, and confidence not negative")
-    vectors, queries = (materialize(_usable(rows, id_col, vector_col)) for rows in (vectors, queries))
-    length = F.size("vector").alias("length")
-    dimensions, n_vectors = vectors.groupBy(length).count().orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors, queries = (rows.where(length == dimensions) for rows in (vectors, queries))
-    means = dict(vectors.select(F.posexplode("vector")).groupBy("pos").avg("col").collect())
-    # Rounding hides the order in which the means were added up.
-    quantizer = Quantizer.around(np.array([float(f"{means.get(axis, 0):.6g}") for axis in range(dimensions)]))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, corrections = quantizer.encode(_matrix(batch["vector"]))
-            coded = batch.append_column("code", _lists(codes.view(np.int64)))
-            yield coded.append_column("corrections", _lists(corrections))
-
-    def search(asking: pa.Table, indexed: pa.Table) -> pa.Table:
-        empty = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        hits = _search_tile(quantizer, asking, indexed, k, confidence, skip_own_id) if asking and indexed else []
-        return pa.table([np.concatenate(column) for column in zip(empty, *hits)], ["query_id", "vec_id", "score"])
-
-    index = vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, code array<long>, corrections array<double>")
-    rows, columns = (max(1, math.ceil(count / block_rows)) for count in (queries.count(), n_vectors))
-    tiles = _deal(queries, "row", rows, "column", columns).cogroup(_deal(index, "column", columns, "row", rows))
-    best = top_per_group(tiles.applyInArrow(search, _HITS), "query_id", [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
-
-
-def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
-    usable = rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
-
-
-def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-    """Hash rows into blocks along one side of the grid of tiles, and copy each block along the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
-    dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    return spread(dealt, "row", "column").groupBy("row", "column")
-
-
-def _search_tile(
-    quantizer: Quantizer, asking: pa.Table, indexed: pa.Table, k: int, confidence: float, skip_own_id: bool
+    if k < 1 or block_rows < 1 or confidence < 0 or not 0 < recall <= 1:
+        raise ValueError("k and block_rows must be positive, confidence not negative, and recall above 0 and at most 1")
+    index = build_index(usable_vectors(vectors, id_col, vector_col), k + 1, sample_values)
+    search = Search(index, usable_vectors(queries, id_col, vector_col), k, block_rows, skip_own_id)
+    return search.run(search.probes_for(recall), confidence)
+
+
+@dataclass(frozen=True)
+class Search:
+    """The steps of :func:`nearest_vectors`. Numbers of probes are given per length of vector."""
+
+    index: VectorIndex
+    queries: Measured
+    k: int
+    block_rows: int = 1 << 16
+    skip_own_id: bool = True
+
+    def run(self, probes: dict[int, int], confidence: float) -> DataFrame:
+        """The ranked neighbours of all queries."""
+        asking = self.queries.table.where(F.size("vector").isin(list(probes)))
+        few = {length: math.ceil(count / FIRST_LOOK) for length, count in probes.items()}
+        glimpsed = self.scan(asking.withColumn("bar", F.lit(-math.inf)), few, FIRST_RERANKED * self.k, 0)
+        likeliest = top_per_group(glimpsed, "query_id", [F.desc("upper"), "id"], FIRST_RERANKED * self.k)
+        so_far = materialize(self._best(self.rerank(likeliest)))
+
+        bar = F.col("score") - ROUNDING * F.abs("score")
+        bars = so_far.where(F.col("rank") == self.k).select(F.col("query_id").alias("id"), bar.alias("bar"))
+        asking = asking.join(self.queries.as_lookup(bars), "id", "left").fillna({"bar": -math.inf})
+        found = self.rerank(self.scan(asking, probes, self.k, confidence)).union(so_far.drop("rank"))
+        best = self._best(self._best(found, 2 * self.k).drop("rank").distinct())
+        return best.select("query_id", F.col("rank").cast("int"), F.col("id").alias("vec_id"), "score")
+
+    def probes_for(self, recall: float) -> dict[int, int]:
+        """The fewest probes whose lists hold the share ``recall`` of the true neighbours of some distinct queries."""
+        probes = {length: len(lists.sizes) for length, lists in self.index.lists.items()}
+        if not (lengths := [length for length, count in probes.items() if count > MIN_PROBES and recall < 1]):
+            return probes
+        distinct = self.queries.table.groupBy("vector").agg(F.min("id").alias("id"))
+        distinct = distinct.withColumn("length", F.size("vector")).where(F.col("length").isin(lengths))
+        drawn = top_per_group(distinct, "length", [stable_draw("id", 1)], TRIAL_QUERIES).toArrow().sort_by("id")
+        trials = {length: drawn.take(rows) for length, rows in runs(drawn["length"].to_numpy())}
+        trials = {length: (own["id"].to_numpy(), matrix_of(own["vector"])) for length, own in trials.items()}
+        truth = self.index.codes.join(lookup(self._brute_force(trials)), "id").select("length", "query_id", "list")
+        lengths, query_ids, homes = map(np.asarray, truth.toArrow().columns)
+        for length, rows in runs(lengths):
+            ids, matrix = trials[length]
+            askers = np.searchsorted(ids, query_ids[rows])
+            probes[length] = _fewest_probes(self.index.lists[length], matrix, askers, homes[rows], recall)
+        return probes
+
+    def scan(self, asking: DataFrame, probes: dict[int, int], keep: int, confidence: float) -> DataFrame:
+        """The ``query_id``, ``id`` and ``upper`` bound of the codes that may be among a query's best ``keep``.
+
+        ``asking`` has each query's ``id``, ``vector`` and ``bar``. A query goes once to each shard that has a list for
+        it. A much-visited shard is split by its queries, and only its codes are copied to the parts.
+        """
+        lists, skip_own_id, spark = self.index.lists, self.skip_own_id, asking.sparkSession
+        n_codes = sum(int(own.sizes.sum()) for own in lists.values())
+        shard_rows = min(self.block_rows, max(n_codes // full_width(spark), 4 * BLOCK_ROWS))
+        shards = {length: own.shards(shard_rows) for length, own in lists.items()}
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for length, rows in by_length(batch["vector"], BLOCK_ROWS // 4):
+                    block = batch.take(rows)
+                    queries, bars = matrix_of(block["vector"]), block["bar"].to_numpy()
+                    probed = lists[length].probe(queries, bars, probes[length], keep + 1)
+                    yield block.append_column("visits", _visits(probed, *shards[length]))
+
+        def scan_tile(visitors: pa.Table, codes: pa.Table) -> pa.Table:
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            if visitors and codes:
+                centroids = lists[codes["length"][0].as_py()].centroids
+                found += _scan_tile(visitors, codes, centroids, keep, confidence, skip_own_id)
+            return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "upper"])
+
+        routes = f"{asking.schema.toDDL()}, visits array<struct<shard: long, lists: array<int>>>"
+        routed = materialize(spread(asking, "id").mapInArrow(route, routes))
+        visits = routed.select(F.size("vector").cast("long").alias("length"), F.inline("visits"), *asking.columns)
+        parts = lookup(visits.groupBy("length", "shard").agg(F.ceil(F.count("*") / self.block_rows).alias("parts")))
+        visits = visits.join(parts, ["length", "shard"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+
+        codes = self._codes_by_shard(shards).join(parts, ["length", "shard"])
+        codes = codes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        left, right = (spread(side.drop("parts"), *_TILE).groupBy(*_TILE) for side in (visits, codes))
+        return left.cogroup(right).applyInArrow(scan_tile, "query_id long, id long, upper double")
+
+    def rerank(self, pairs: DataFrame) -> DataFrame:
+        """Fetch both vectors of each ``query_id`` and ``id``, and add up their ``score`` in a fixed order."""
+        fetched = join_evenly(materialize(pairs.select("query_id", "id")), self.index.vectors, "id")
+        both = fetched.join(self.queries.lookup.toDF("query_id", "query"), "query_id")
+        products = F.zip_with("query", "vector", lambda a, b: a.cast("double") * b.cast("double"))
+        return both.select("query_id", "id", F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("score"))
+
+    def _codes_by_shard(self, shards: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """The table of the lists' shards has one row per list, which the size of the sample bounds."""
+        codes, schema = self.index.codes, "length long, list long, first long, count long"
+        rows = ((length, n, *map(int, own)) for length in shards for n, own in enumerate(zip(*shards[length])))
+        placed = codes.join(F.broadcast(small_table(codes.sparkSession, rows, schema)), ["length", "list"])
+        return placed.select(*codes.columns, (F.col("first") + F.pmod(F.xxhash64("id"), "count")).alias("shard"))
+
+    def _best(self, scored: DataFrame, count: int | None = None) -> DataFrame:
+        return top_per_group(scored, "query_id", [F.desc("score"), "id"], count or self.k)
+
+    def _brute_force(self, trials: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """The true neighbours of a few queries, given by length as ids and a matrix, in one pass over the vectors."""
+        k, skip_own_id = self.k, self.skip_own_id
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for length, rows in by_length(batch["vector"], 4 * BLOCK_ROWS):
+                    (query_ids, queries), ids = trials[length], batch["id"].to_numpy()[rows]
+                    scores = queries @ matrix_of(batch["vector"].take(rows)).T
+                    last = max(len(ids) - k - 1, 0)
+                    askers, best = np.nonzero(scores >= np.partition(scores, last)[:, [last]])
+                    found = {"query_id": query_ids[askers], "id": ids[best], "score": scores[askers, best]}
+                    yield pa.record_batch(found).filter((found["query_id"] != found["id"]) | (not skip_own_id))
+
+        vectors = self.index.listed.where(F.size("vector").isin(list(trials)))
+        return self._best(vectors.mapInArrow(score, "query_id long, id long, score double"))
+
+
+def _fewest_probes(lists: Lists, queries: np.ndarray, askers: np.ndarray, homes: np.ndarray, recall: float) -> int:
+    """``askers`` and ``homes`` give, for each true neighbour, the row of its query and the number of its list."""
+    order, _ = lists.rank(queries)
+    found = np.zeros(order.shape)
+    np.add.at(found, (askers, homes), 1)
+    found = np.take_along_axis(found, order, axis=1).cumsum(axis=1)
+    recalls = found / found[:, -1:]
+    assured = recalls.mean(axis=0) - TRIAL_MARGIN * recalls.std(axis=0) / math.sqrt(len(queries))
+    probes = max(int(np.argmax(assured >= recall)) + 1, MIN_PROBES)
+    scanned = lists.sizes[order[:, :probes]].sum(axis=1).mean() / lists.sizes.sum()
+    log.info(
+        "%d of %d lists hold %.1f%% of the codes and %.1f%% of the true neighbours",
+        *(probes, len(lists.sizes), 100 * scanned, 100 * recalls[:, probes - 1].mean()),
+    )
+    return probes
+
+
+def _visits(probed: np.ndarray, first_shards: np.ndarray, shard_counts: np.ndarray) -> pa.Array:
+    """For each query, the shards that hold its lists, each with the numbers of those lists."""
+    askers, numbers = np.nonzero(probed)
+    picks, steps = ragged(shard_counts[numbers])
+    keys = askers[picks] << 32 | first_shards[numbers[picks]] + steps
+    distinct, counts = np.unique(keys, return_counts=True)
+    lists = pa.ListArray.from_arrays(bounds_of(counts), numbers[picks[np.argsort(keys)]].astype(np.int32))
+    visits = pa.record_batch({"shard": distinct % (1 << 32), "lists": lists}).to_struct_array()
+    return pa.ListArray.from_arrays(np.searchsorted(distinct >> 32, np.arange(len(probed) + 1)), visits)
+
+
+def _scan_tile(
+    visitors: pa.Table, coded: pa.Table, centroids: np.ndarray, keep: int, confidence: float, skip_own_id: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    ids, vectors = indexed["id"].to_numpy(), _matrix(indexed["vector"])
-    codes = np.asfortranarray(_matrix(indexed["code"], np.uint64))
-    corrections = np.asfortranarray(_matrix(indexed["corrections"]))
-    for batch in asking.to_batches(max(1, WORK_LIMIT // len(ids))):
-        query_ids, queries = batch["id"].to_numpy(), _matrix(batch["vector"])
-        estimates, errors = quantizer.estimate(queries, codes, corrections)
-        allowed = (query_ids[:, None] != ids) | (not skip_own_id)
-        if len(ids) > FIRST_ROUND * k:
-            likeliest = np.argpartition(np.where(allowed, -estimates, np.inf), FIRST_ROUND * k)[:, : FIRST_ROUND * k]
-            scores = _exact(queries, vectors, np.arange(len(queries)).repeat(FIRST_ROUND * k), likeliest.ravel())
-            bars = np.sort(scores.reshape(likeliest.shape))[:, [-k]]
-            # The margin covers rounding where the error is nil, as it is when all vectors are equal.
-            allowed &= estimates + confidence * errors >= bars - 1e-9 * np.abs(bars)
-            np.put_along_axis(allowed, likeliest, True, axis=1)
-        askers, found = np.nonzero(allowed)
-        scores = _exact(queries, vectors, askers, found)
-        _, places = ragged(allowed.sum(axis=1))
-        best = np.lexsort((ids[found], -scores, askers))[places < k]
-        yield query_ids[askers[best]], ids[found[best]], scores[best]
-
-
-def _exact(queries: np.ndarray, vectors: np.ndarray, askers: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Inner products of chosen pairs, each added up in the same order so that equal vectors tie exactly."""
-    scores, step = np.zeros(len(found)), max(1, WORK_LIMIT // vectors.shape[1])
-    for start in range(0, len(found), step):
-        pairs = slice(start, start + step)
-        scores[pairs] = (queries[askers[pairs]] * vectors[found[pairs]]).sum(axis=1)
-    return scores
-
-
-def _pack(bits: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.uint64)
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = float) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().astype(dtype).reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+    """Go through the lists with a block of queries. A query's ``keep`` best lower bounds so far may raise its bar."""
+    codes, corrections = matrix_of(coded["code"], np.int64), matrix_of(coded["corrections"])
+    members = {n: np.array_split(rows, math.ceil(len(rows) / BLOCK_ROWS)) for n, rows in runs(coded["list"].to_numpy())}
+    ids, quantizer = coded["id"].to_numpy(), Quantizer.around(centroids[0])
+    for block in visitors.combine_chunks().to_batches(BLOCK_ROWS):
+        query_ids, queries, bars = block["id"].to_numpy(), matrix_of(block["vector"]), np.array(block["bar"])
+        leaders, found = np.full((len(block), keep), -np.inf), []
+        owners = pc.list_parent_indices(block["lists"]).to_numpy()
+        for number, picks in runs(block["lists"].flatten().to_numpy()):
+            askers, local = owners[picks], quantizer.moved_to(centroids[number])
+            for rows in members.get(number, ()):
+                lower, upper = local.bounds(queries[askers], codes[rows], corrections[rows], confidence)
+                is_other = (query_ids[askers, None] != ids[rows]) | (not skip_own_id)
+                contenders = np.hstack([leaders[askers], np.where(is_other, lower, -np.inf)])
+                leaders[askers] = np.partition(contenders, len(rows))[:, len(rows) :]
+                bars[askers] = np.maximum(bars[askers], leaders[askers, 0] - ROUNDING * np.abs(leaders[askers, 0]))
+                some, others = np.nonzero((upper >= bars[askers, None]) & is_other)
+                found.append((askers[some], ids[rows[others]], upper[some, others]))
+        if found:
+            askers, candidates, uppers = map(np.concatenate, zip(*found))
+            kept = uppers >= bars[askers]
+            yield query_ids[askers[kept]], candidates[kept], uppers[kept]

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from doublebill.llm import jobs, vector_search
-from doublebill.llm.vector_search import Quantizer, nearest_vectors
+from doublebill.llm import jobs
+from doublebill.llm.bit_codes import Quantizer
+from doublebill.llm.vector_index import build_index, usable_vectors
+from doublebill.llm.vector_search import Search, nearest_vectors
 from doublebill.sources.tables import small_table
 from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import assert_rows, data_folder
@@ -27,9 +29,10 @@ def assert_close_to_brute_force(result, vectors, query_ids, k):
     assert found >= 0.98 * len(rows)
 
 
-def test_estimates_are_unbiased_and_their_errors_are_as_stated():
+@pytest.mark.parametrize("length", [40, 700])
+def test_estimates_are_unbiased_and_their_errors_are_as_stated(length):
     draw = np.random.default_rng(1)
-    vectors, queries = (draw.standard_normal((n, 40)) * draw.uniform(0.1, 9, (n, 1)) + 2 for n in (3000, 30))
+    vectors, queries = (draw.standard_normal((n, length)) * draw.uniform(0.1, 9, (n, 1)) + 2 for n in (3000, 30))
     quantizer = Quantizer.around(vectors.mean(axis=0))
     estimates, errors = quantizer.estimate(queries, *quantizer.encode(vectors))
     deviations = (estimates - queries @ vectors.T) / errors
@@ -38,19 +41,66 @@ def test_estimates_are_unbiased_and_their_errors_are_as_stated():
 
 
 def test_error_bounds_spare_most_vectors_the_exact_product(spark, monkeypatch):
-    reranked, exact = spark.sparkContext.accumulator(0), vector_search._exact
+    reranked, rerank = [], Search.rerank
 
-    def counting(queries, vectors, askers, found):
-        reranked.add(len(found))
-        return exact(queries, vectors, askers, found)
+    def counting(search, pairs):
+        scored = rerank(search, pairs)
+        reranked.append(scored.count())
+        return scored
 
-    monkeypatch.setattr(vector_search, "_exact", counting)
+    monkeypatch.setattr(Search, "rerank", counting)
     draw = np.random.default_rng(2)
     vectors = dict(enumerate((draw.standard_normal((6000, 24)) * draw.uniform(0.5, 2, (6000, 1)) + 1).tolist(), -50))
     table = vectors_of(spark, vectors.items())
     result = nearest_vectors(table, table.where("vec_id < 0"), 5, block_rows=2000)
     assert_close_to_brute_force(result, vectors, range(-50, 0), 5)
-    assert 0 < reranked.value < 0.15 * 50 * 6000
+    assert 0 < sum(reranked) < 0.15 * 50 * 6000
+
+
+def test_the_exact_mode_equals_brute_force_when_nothing_is_broadcast(spark, as_if_huge):
+    draw = np.random.default_rng(3)
+    matrix = draw.standard_normal((3000, 8)) * draw.lognormal(0, 1, (3000, 1))
+    table = vectors_of(spark, enumerate(matrix.tolist()))
+    found = nearest_vectors(table, table.where("vec_id < 150"), 3, recall=1, confidence=math.inf, block_rows=50)
+    scores = matrix[:150] @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores)[:, :3].tolist()
+    assert_rows(found, ((q, rank, n, float(scores[q, n])) for q in range(150) for rank, n in enumerate(best[q], 1)))
+
+
+def test_the_share_of_codes_scanned_falls_as_the_table_grows_and_recall_holds(spark):
+    shares = []
+    for count in (4000, 40_000):
+        matrix = np.random.default_rng(count).standard_normal((count, 32))
+        vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+        table = vectors_of(spark, vectors.items())
+        stored, asking = (usable_vectors(rows, "vec_id", "embedding") for rows in (table, table.where("vec_id < 600")))
+        search = Search(build_index(stored, 11), asking, 10)
+        probes, lists = search.probes_for(0.95), search.index.lists[32]
+        assert lists.sizes.sum() == count
+        shares.append((lists.probe(matrix[:600], np.full(600, -np.inf), probes[32], 0) @ lists.sizes).mean() / count)
+    assert shares[1] < 0.6 * shares[0]
+    scores = matrix[:600] @ np.transpose(list(vectors.values()))
+    truth = {(query, other) for query, row in enumerate(np.argsort(-scores)[:, 1:11].tolist()) for other in row}
+    assert sum((row.query_id, row.vec_id) in truth for row in search.run(probes, 2.0).collect()) > 0.94 * len(truth)
+
+
+def test_lists_that_cannot_reach_the_bar_are_skipped_and_long_vectors_come_first(spark):
+    draw = np.random.default_rng(4)
+    near, long = (draw.normal(centre, 0.01, (200, 2)) for centre in ([1, 0], [5, 50]))
+    table = vectors_of(spark, enumerate([*near.tolist(), *long.tolist()]))
+    lists, query = build_index(usable_vectors(table, "vec_id", "embedding"), 1).lists[2], np.array([[1.0, 0.0]])
+    assert lists.centroids[lists.probe(query, np.array([-np.inf]), 1, 0)[0], 1] == pytest.approx([50], abs=0.1)
+    assert lists.probe(query, np.array([2.0]), 99, 0) @ lists.sizes == [200]
+
+
+def test_each_length_of_vector_is_searched_on_its_own(spark):
+    draw = np.random.default_rng(5)
+    common, wide = (dict(enumerate(draw.normal(size=(n, length)).tolist(), length)) for n, length in ((99, 3), (9, 600)))
+    table = vectors_of(spark, [*common.items(), *wide.items(), (0, [1.0])])
+    found = nearest_vectors(table, table, 4).cache()
+    assert_close_to_brute_force(found.where("query_id < 600"), common, list(common), 4)
+    assert_close_to_brute_force(found.where("query_id >= 600"), wide, list(wide), 4)
 
 
 def test_ties_go_to_the_smaller_id_in_a_crowd_of_copies(spark):
