@@ -1,6 +1,11 @@
-"""The past of the rule table, rebuilt from dated watches in one pass."""
+"""The past of the rule table, rebuilt from dated watches without mining any day.
 
-from pyspark.sql import DataFrame, Window
+Time is first cut into a few periods. Counts never fall, so within a period a pair's confidence is at most its shared
+users at the end over the antecedent's viewers at the start, and at least the reverse. Nearly all pairs are thereby
+settled for the whole period, at any size of log. Only the others are followed from day to day.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.functions.numbers import quotient
@@ -10,46 +15,108 @@ from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.pairs import PAIR, basket_pairs
 from doublebill.operators.rules import RULE, both_directions
 from doublebill.operators.watches import WATCH
-from doublebill.scratch import materialize, measure
+from doublebill.scratch import Measured, lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 
+# The days are cut into this many periods, and one more at each end for stray dates. Only the work depends on it.
+PERIODS = 96
+
 
 @checked
 def rule_spans(timed: DataFrame, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Each unbroken run of days on which a rule held, given all watches up to each day.
 
     A run has its ``from_day`` with that day's ``confidence`` and ``pair_support``, and the ``until_day`` on which it no
-    longer held, null if it still does. No day is mined: a rule can change only when one of its counts does, so the
-    daily gains are added up per rule. A task sorts at most one row per rule and day.
+    longer held, null if it still does. ``timed`` is read three times. A task sorts at most one row per rule and day.
     """
+    in_order, holds = Window.partitionBy(*RULE).orderBy("from_day"), F.col("holds")
+    return (
+        doubtful_days(timed, min_support, min_confidence)
+        .withColumn("holds", (F.col("pair_support") > 0) & (F.col("confidence") >= min_confidence))
+        .withColumn("turns", holds != F.lag(holds, default=False).over(in_order))
+        .where("turns")
+        .withColumn("until_day", F.lead("from_day").over(in_order))
+        .where(holds)
+        .select(*RULE, "from_day", "until_day", "confidence", "pair_support")
+    )
+
+
+@checked
+def doubtful_days(timed: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
+    """The ``confidence`` and ``pair_support`` of two frequent films on each ``from_day`` when their rule may turn."""
     day = F.col("day")
     watches = timed.select(*WATCH, quotient(F.col("rated_at"), DAY).alias("day"))
     film_gains = materialize(watches.groupBy("movie_id", "day").agg(F.count("*").alias("viewers")))
+    first, last = film_gains.approxQuantile("day", [0.005, 0.995], 0.001) or (0, 0)
+
+    def period_of(days: Column) -> Column:
+        return F.width_bucket(days, F.lit(first), F.lit(last + 1), PERIODS)
+
     so_far = film_gains.withColumn("support", F.sum("viewers").over(Window.partitionBy("movie_id").orderBy(day)))
     films = measure(so_far.where(F.col("support") >= min_support).groupBy("movie_id").agg(F.min(day).alias("since")))
+    watches, film_gains = (restrict_to_items(rows, films.lookup) for rows in (watches, film_gains))
+    watches, film_gains = (rows.withColumn("period", period_of(day)) for rows in (watches, film_gains))
+
+    shared_before, shared_after, period = F.col("shared_before"), F.col("shared_after"), F.col("period")
+    pairs = _pair_periods(watches, films, shared_after / max(min_support, 1) >= min_confidence)
+    pairs = with_film_values(pairs, films.lookup, "since", since_a="movie_a", since_b="movie_b")
+    rules = both_directions(pairs.withColumn("since", F.greatest("since_a", "since_b")))
+    may_hold = shared_after / F.greatest("viewers_before", F.lit(max(min_support, 1))) >= min_confidence
+    must_hold = (shared_before > 0) & (F.try_divide(shared_before, "viewers_after") >= min_confidence)
+    opening = period_of(F.col("since"))
+    doubtful = measure(
+        rules.join(lookup(_film_periods(film_gains)), ["antecedent", "period"])
+        .where((period >= opening) & may_hold & ~((period > opening) & must_hold))
+        .select(*RULE, "period", "since", "shared_before", "viewers_before", (period == opening).alias("opens"))
+    )
+    return _follow_days(doubtful, watches, film_gains)
+
+
+def _film_periods(film_gains: DataFrame) -> DataFrame:
+    """The viewers of each film, as ``antecedent``, before and after each period from its first on."""
+    gains = film_gains.groupBy(F.col("movie_id").alias("antecedent"), "period").agg(F.sum("viewers").alias("viewers"))
+    return _running_totals(gains, ["antecedent"], "viewers", F.lit(True))
+
+
+def _pair_periods(watches: DataFrame, films: Measured, wanted: Column) -> DataFrame:
+    """The shared users of each pair before and after each period, from the first in which they are ``wanted``."""
+    met = basket_pairs(watches, carry="period", longest=films.rows)
+    gains = met.groupBy(*PAIR, F.greatest("period_a", "period_b").alias("period")).agg(F.count("*").alias("shared"))
+    return _running_totals(gains, PAIR, "shared", wanted)
+
+
+def _running_totals(gains: DataFrame, key: list[str], count: str, wanted: Column) -> DataFrame:
+    """Add up gains per period into ``<count>_before`` and ``<count>_after``, also for the periods without a gain."""
+    in_order, after = Window.partitionBy(*key).orderBy("period"), f"{count}_after"
+    until = F.lead("period", default=PERIODS + 2).over(in_order)
+    totals = gains.withColumns({after: F.sum(count).over(in_order), "until": until}).where(wanted)
+    filled = totals.select(*key, count, after, F.posexplode(F.sequence("period", F.col("until") - 1)))
+    before = F.col(after) - F.when(F.col("pos") == 0, F.col(count)).otherwise(0)
+    return filled.select(*key, F.col("col").alias("period"), before.alias(f"{count}_before"), after)
+
+
+def _follow_days(doubtful: Measured, watches: DataFrame, film_gains: DataFrame) -> DataFrame:
+    """Add up the daily gains within the doubtful periods. Those before both films are frequent count on that day."""
+    pairs = measure(doubtful.table.select(F.least(*RULE), F.greatest(*RULE), "period").toDF(*PAIR, "period").distinct())
+    films = measure(pairs.table.select(F.explode(F.array(*PAIR)).alias("movie_id")).distinct())
+    dated = restrict_to_items(watches, films.lookup).withColumn("time", F.struct("day", "period"))
+    met = basket_pairs(dated, carry="time", longest=films.rows)
+    met = met.select(*PAIR, F.greatest("time_a", "time_b").alias("time")).select(*PAIR, "time.*")
+    if pairs.is_small:
+        met = met.join(pairs.lookup, pairs.table.columns, "left_semi")
+    shared = both_directions(met.groupBy(*PAIR, "period", "day").agg(F.count("*").alias("shared")))
+    viewers = film_gains.withColumnRenamed("movie_id", "antecedent").join(doubtful.lookup, ["antecedent", "period"])
+    gains = shared.join(doubtful.lookup, [*RULE, "period"]).unionByName(viewers, allowMissingColumns=True)
+    # A rule can also begin without any gain, on the day when its consequent becomes frequent.
+    gains = gains.unionByName(doubtful.table.where("opens"), allowMissingColumns=True)
+
+    def total(count: str) -> Column:
+        return F.col(f"{count}_before") + F.sum(count).over(Window.partitionBy(*RULE, "period").orderBy("from_day"))
 
-    met = basket_pairs(restrict_to_items(watches, films.lookup), carry="day", longest=films.rows)
-    pair_gains = met.groupBy(*PAIR, F.greatest("day_a", "day_b").alias("day")).agg(F.count("*").alias("shared"))
-    pair_gains = materialize(pair_gains)
-    # An antecedent has at least `min_support` viewers, so a pair with too few shared ones in the end never was a rule.
-    totals = pair_gains.groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
-    possible = totals.where(F.col("shared") / max(min_support, 1) >= min_confidence)
-    possible = with_film_values(possible, films.lookup, "since", since_a="movie_a", since_b="movie_b")
-    candidates = measure(both_directions(possible.select(*PAIR, F.greatest("since_a", "since_b").alias("since"))))
-
-    gains = both_directions(pair_gains).join(candidates.lookup, RULE)
-    own_gains = film_gains.withColumnRenamed("movie_id", "antecedent").join(candidates.lookup, "antecedent")
-    in_order = Window.partitionBy(*RULE).orderBy("from_day")
-    shared, viewers, holds = F.sum("shared").over(in_order), F.sum("viewers").over(in_order), F.col("holds")
     return (
-        gains.unionByName(own_gains, allowMissingColumns=True)
-        .groupBy(*RULE, F.greatest(day, "since").alias("from_day"))
-        .agg(F.sum("shared").alias("shared"), F.sum("viewers").alias("viewers"))
-        .withColumns({"confidence": shared / viewers, "pair_support": shared})
-        .withColumn("holds", F.coalesce(F.col("confidence") >= min_confidence, F.lit(False)))
-        .withColumn("turns", holds != F.lag(holds, default=False).over(in_order))
-        .where("turns")
-        .withColumn("until_day", F.lead("from_day").over(in_order))
-        .where(holds)
-        .select(*RULE, "from_day", "until_day", "confidence", "pair_support")
+        gains.repartition(*RULE)
+        .groupBy(*RULE, "period", "shared_before", "viewers_before", F.greatest("day", "since").alias("from_day"))
+        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in ("shared", "viewers")))
+        .withColumns({"confidence": total("shared") / total("viewers"), "pair_support": total("shared")})
+        .select(*RULE, "from_day", "confidence", "pair_support")
     )
