@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.scratch import Measured, measure
+from doublebill.scratch import Measured, materialize, measure
 from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS
 from doublebill.sources.store import Store
 
@@ -21,6 +21,14 @@ def update_counts(store: Store, shifts: DataFrame) -> None:
     store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts))
 
 
+def add_pairs(store: Store, gained: DataFrame) -> None:
+    """Raise the stored counts by one per row of ``movie_a <= movie_b``. A film paired with itself gains a viewer."""
+    counted = materialize(gained.groupBy(*ops.PAIR).agg(F.count("*").alias("pair_support")))
+    is_film = F.col("movie_a") == F.col("movie_b")
+    store.accumulate(FILM_COUNTS, counted.where(is_film).drop("movie_b").toDF(*FILM_COUNTS.columns))
+    store.accumulate(PAIR_COUNTS, counted.where(~is_film))
+
+
 def rules_from_counts(supports: DataFrame, pairs: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
     """The rules that follow from the counts of all films and pairs."""
     films = measure(ops.frequent_items(supports, min_support))

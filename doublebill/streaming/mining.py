@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.incremental import counts, watch_table
-from doublebill.scratch import lookup, materialize
+from doublebill.scratch import lookup
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import FILM_COUNTS, TITLED_RULES
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
-from doublebill.streaming.watches import grown_baskets
+from doublebill.streaming.watches import new_pairs
 
 SUPPORTS = Table("supports", f"{FILM_COUNTS.schema}, frequent boolean")
 
@@ -38,11 +38,7 @@ def track_supports(
 
 def track_pair_counts(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``film_counts`` and ``pair_counts`` current. A batch pairs only its new watches with their users' films."""
-
-    def update(batch: DataFrame) -> None:
-        counts.update_counts(store, materialize(batch))
-
-    return for_each_batch(grown_baskets(ratings), store, update, interval)
+    return for_each_batch(new_pairs(ratings), store, lambda batch: counts.add_pairs(store, batch), interval)
 
 
 @checked
@@ -61,7 +57,7 @@ def track_rules(
     titles = lookup(ops.current_catalogue(movies).select("movie_id", "title"))
 
     def update(batch: DataFrame) -> None:
-        counts.update_counts(store, materialize(batch))
+        counts.add_pairs(store, batch)
         store.replace(TITLED_RULES, ops.name_rules(counts.current_rules(store, min_support, min_confidence), titles))
 
-    return for_each_batch(grown_baskets(ops.restrict_to_items(ratings, titles)), store, update, interval)
+    return for_each_batch(new_pairs(ops.restrict_to_items(ratings, titles)), store, update, interval)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from doublebill.scratch import full_width
+from doublebill.session import default_settings
 from doublebill.sources.store import Store
 
 # State that never expires does not fit the heap. These apply unless the session makes its own choice.
@@ -15,8 +16,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # This check guards chained stateful steps against a watermark dropping rows, and no stream here has a watermark.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -28,16 +27,8 @@ def start_query(writer: DataStreamWriter, store: Store, interval: str | None) ->
     """
     writer = writer.option("checkpointLocation", f"{store.folder}/_stream")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    conf = store.spark.conf
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": full_width(store.spark)}
-    unset = [key for key in defaults if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, defaults[key])
+    with default_settings(store.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": full_width(store.spark)}):
         return writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def for_each_batch(

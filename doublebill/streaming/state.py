@@ -1,46 +1,20 @@
-"""What a stream remembers of each user."""
+"""Protecting a stream's keyed state from floods."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-Facts = set[tuple[int, ...]]
 
 
 def thin_out(stream: DataFrame) -> DataFrame:
-    """Drop copies of a row within each task.
+    """Drop copies of a row within each task, with one Arrow call per batch of rows.
 
-    Unlike an aggregate, a stateful step shuffles every row, so one row sent over and over would swamp a task.
+    Unlike an aggregate, a stateful step shuffles every row, so one row sent over and over would swamp a task. Spark has
+    no stateless step that drops copies in a stream.
     """
     return stream.mapInArrow(_drop_copies, stream.schema)
 
 
-def on_new_facts(stream: DataFrame, emit: Callable[[int, Facts, Facts], list[tuple]], schema: str) -> DataFrame:
-    """Remember each distinct row of a stream once, and append ``emit(user, known, new)`` when a user gains some.
-
-    ``stream`` has ``user_id`` first, and all its columns are longs without nulls. A fact is a row without its user.
-    What is new follows from the state alone, so a replayed batch gives the same rows again.
-    """
-    width, names = len(stream.columns) - 1, pd.Index(StructType.fromDDL(schema).names)
-
-    def update(key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, width)
-        known = set(map(tuple, stored.tolist()))
-        new = {tuple(row[1:]) for rows in arrivals for row in rows.to_numpy().tolist()} - known
-        if new:
-            state.update((np.array(sorted(known | new), "<i8").tobytes(),))
-            if emitted := emit(int(key[0]), known, new):
-                yield pd.DataFrame(np.array(emitted, np.int64), columns=names)
-
-    users = thin_out(stream).groupBy("user_id")
-    return users.applyInPandasWithState(update, schema, "facts binary", "append", GroupStateTimeout.NoTimeout)
-
-
 def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -10,7 +10,7 @@ from doublebill.functions.times import WEEK
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table
 from doublebill.streaming.runner import for_each_batch
-from doublebill.streaming.state import Facts, on_new_facts
+from doublebill.streaming.state import thin_out
 
 TRENDING = Table("trending", "window_start long, rank long, movie_id long, viewers long")
 
@@ -21,19 +21,13 @@ def track_trending(
 ) -> StreamingQuery:
     """Keep the top ``k`` films by distinct viewers for windows of ``weeks`` weeks that start every week.
 
-    Spark's state holds each week in which a user rated a film once, and the counts. It emits those that a batch raises,
-    in whichever windows its rows fall. Counts never fall, so the new leaders are among the old ones and the raised
-    films.
+    Spark's keyed state holds each user, film and window once, and the counts. It emits those that a batch raises, in
+    whichever windows its rows fall. Counts never fall, so the new leaders are among the old ones and the raised films.
     """
-
-    def windows(facts: Facts) -> Facts:
-        return {((week - back) * WEEK, film) for film, week in facts for back in range(weeks)}
-
-    def newly_entered(_user: int, known: Facts, new: Facts) -> list[tuple]:
-        return list(windows(new) - windows(known))
-
-    weekly = ops.dated(ratings).select(*ops.WATCH, quotient(F.col("rated_at"), WEEK).alias("week"))
-    viewings = on_new_facts(weekly, newly_entered, "window_start long, movie_id long")
+    week = F.col("week")
+    weekly = thin_out(ops.dated(ratings).select(*ops.WATCH, quotient(F.col("rated_at"), WEEK).alias("week")))
+    entered = weekly.withColumn("week", F.explode(F.sequence(week - (weeks - 1), week)))
+    viewings = entered.select(*ops.WATCH, (week * WEEK).alias("window_start")).dropDuplicates()
     raised = viewings.groupBy("window_start", "movie_id").agg(F.count("*").alias("viewers"))
 
     def rank(batch: DataFrame) -> None:

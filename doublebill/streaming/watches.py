@@ -1,13 +1,14 @@
-"""New watches and the baskets that they lengthen. Both live in Spark's state, so a batch never rereads the past."""
+"""New watches and the pairs that they complete. Both come from Spark's keyed state, so no batch rereads the past."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.sources.results import WATCHES
 from doublebill.sources.store import Store
 from doublebill.streaming.runner import start_query
-from doublebill.streaming.state import Facts, on_new_facts, thin_out
+from doublebill.streaming.state import thin_out
 
 
 def new_watches(ratings: DataFrame) -> DataFrame:
@@ -15,13 +16,15 @@ def new_watches(ratings: DataFrame) -> DataFrame:
     return thin_out(ops.identified(ratings).select(*ops.WATCH)).dropDuplicates()
 
 
-def grown_baskets(ratings: DataFrame) -> DataFrame:
-    """In each batch, all watches of the users who gain one, with a ``shift`` of 1 for the new and 0 for the old."""
+def new_pairs(ratings: DataFrame) -> DataFrame:
+    """Each user's pairs ``movie_a <= movie_b``, once, in the batch that brings the second film. Aggregate the result.
 
-    def shifts(user: int, known: Facts, new: Facts) -> list[tuple]:
-        return [(user, film, shift) for shift, films in enumerate((known, new)) for (film,) in films]
-
-    return on_new_facts(ops.identified(ratings).select(*ops.WATCH), shifts, f"{WATCHES.schema}, shift long")
+    The new watches are joined with themselves. The join's state has one entry per watch under its user, so a new watch
+    adds to it and reads only that user's films. A film's pair with itself marks the watch as new.
+    """
+    watches = new_watches(ratings)
+    one, other = (watches.withColumnRenamed("movie_id", side) for side in ops.PAIR)
+    return one.join(other, "user_id").where(F.col("movie_a") <= F.col("movie_b"))
 
 
 def track_watches(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -11,7 +11,8 @@ from doublebill.sources.results import TITLED_RULES
 from doublebill.sources.store import Store
 from doublebill.sources.tables import SCHEMAS, small_table
 from doublebill.streaming import jobs, runner
-from doublebill.streaming.mining import track_rules
+from doublebill.streaming.mining import track_pair_counts, track_rules
+from doublebill.streaming.trending import track_trending
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -109,6 +110,21 @@ def test_trending_films(spark, odd_tables, deliver, folders):
     assert_rows(run_through_a_stop(jobs.stream_trending_films, spark, **folders), expected)
 
 
+@pytest.mark.parametrize(
+    ("track", "steps", "most_writes"),
+    [(track_pair_counts, {"dedupe", "symmetricHashJoin"}, 4), (track_trending, {"dedupe", "stateStoreSave"}, 8)],
+)
+def test_a_new_watch_costs_a_few_state_writes_however_long_the_history(spark, tmp_path, track, steps, most_writes):
+    inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "output")
+    for name, baskets in (("history", {1: range(300), 2: range(300)}), ("news", {1: [0, 300]})):
+        write_rows(inbox / f"{name}.parquet", "ratings", ratings_of(baskets))
+        query = track(spark.readStream.schema(SCHEMAS["ratings"]).parquet(str(inbox)), store)
+        query.awaitTermination()
+    state = query.lastProgress.stateOperators
+    assert {step.operatorName for step in state} == steps
+    assert 0 < sum(step.numRowsUpdated for step in state) <= most_writes
+
+
 def test_sittings(spark, odd_tables, deliver, folders):
     sittings = []
     for user, time, film in dated(odd_tables):
