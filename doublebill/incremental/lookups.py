@@ -1,14 +1,34 @@
-"""Reading only what a batch needs from a table that is stored in order of user."""
+"""Reading only what a batch needs from a table that is stored in order of user.
+
+The batch's users are named to the Parquet reader, whose page index then skips the pages of all others. So the rows
+read follow the batch, about a page per user, however long the history is.
+"""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill.scratch import Measured
+from doublebill.session import default_settings
+
+# Up to this many users are named. A batch with more scans the table once.
+MAX_NAMED_USERS = 65_536
+# They are named in about this many lists. Spark hands the reader each value of a list with up to the first of these
+# lengths; of a longer one only the extremes, unless it is told to go up to the second.
+LISTS, SHORT_LIST, LONG_LIST = 64, 10, 256
+
+LOOKUP_SETTINGS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": LONG_LIST,
+    # This filter would unpack a row group's dictionary of users once for every value named.
+    "parquet.filter.dictionary.enabled": "false",
+}
 
-# Up to this many users are named to the Parquet reader, which then skips the pages of all others.
-MAX_NAMED_USERS = 512
+
+def looking_up(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which scans skip pages for many users. Without them the same rows are found, by reading more."""
+    return default_settings(spark, LOOKUP_SETTINGS)
 
 
 def rows_matching(keys: Measured, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -18,13 +38,17 @@ def rows_matching(keys: Measured, columns: Sequence[str]) -> Callable[[DataFrame
 
 
 def among_users(keys: DataFrame) -> Column:
-    """A condition that scans can apply, which holds for every user in ``keys``; for everyone if those are many."""
-    users = [user for (user,) in keys.select("user_id").distinct().take(MAX_NAMED_USERS + 1)]
-    return _any_of(users) if len(users) <= MAX_NAMED_USERS else F.lit(True)
-
-
-def _any_of(users: Sequence[int]) -> Column:
-    """Parquet tests a long ``IN`` list against pages by its extremes only, but tests each branch of an ``OR``."""
-    if len(users) > 1:
-        return _any_of(users[::2]) | _any_of(users[1::2])
-    return F.col("user_id").isin(users)
+    """A condition that scans can apply, which holds for every user in ``keys``; for everyone if those are too many."""
+    users = sorted(user for (user,) in keys.select("user_id").dropna().distinct().take(MAX_NAMED_USERS + 1))
+    if not 0 < len(users) <= MAX_NAMED_USERS:
+        return F.lit(bool(users))
+    return F.expr(_search_tree(users, min(max(len(users) // LISTS, SHORT_LIST), LONG_LIST)))
+
+
+def _search_tree(users: Sequence[int], longest: int) -> str:
+    """Sorted users as a binary search that ends in short lists, so that a row is tested against only one of those."""
+    if len(users) <= longest:
+        return f"user_id IN ({', '.join(f'{user}L' for user in users)})"
+    half = len(users) // 2
+    lower, upper = _search_tree(users[:half], longest), _search_tree(users[half:], longest)
+    return f"(user_id < {users[half]}L AND {lower} OR user_id >= {users[half]}L AND {upper})"

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doublebill import operators as ops
-from doublebill.incremental.lookups import rows_matching
+from doublebill.incremental.lookups import looking_up, rows_matching
 from doublebill.scratch import materialize, measure
 from doublebill.sources.store import Store, Table
 from doublebill.sources.tables import SCHEMAS
@@ -45,13 +45,14 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
 def merge_and_compare(store: Store, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Merge a delivery and return the :func:`~doublebill.operators.watch_shifts` that it causes.
 
-    Only the watches that agree with some change in the ``scope`` columns are shuffled, and a delivery with few users
-    reads little more than theirs.
+    Only the watches that agree with some change in the ``scope`` columns are shuffled, and only the pages of the
+    delivery's users are read.
     """
     touched = rows_matching(measure(changes.where(ops.is_valid_change()).select(*scope).distinct()), scope)
     starting, decided = (store.read(table, only=touched) for table in (STARTING_WATCHES, DECISIONS))
     before = ops.apply_decisions(starting.select(*ops.WATCH), decided)
     decisions = ops.deciding_changes(decided.unionByName(changes.select(DECISIONS.columns)))
-    shifts = materialize(ops.watch_shifts(before, decisions))
+    with looking_up(store.spark):
+        shifts = materialize(ops.watch_shifts(before, decisions))
     merge_changes(store, changes)
     return shifts

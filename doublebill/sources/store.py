@@ -28,7 +28,7 @@ MAX_UNFOLDED_PARTS = 8
 # A merge leaves a folder alone if it is this many times larger than all newer ones together.
 MERGE_RATIO = 2
 # Sorted tables have pages of this many rows, which is what a filtered read can skip or must take.
-PAGE_ROWS = 1024
+PAGE_ROWS = 128
 
 
 class Table(NamedTuple):

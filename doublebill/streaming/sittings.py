@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.functions.times import LAST_TIME
-from doublebill.incremental.lookups import among_users
+from doublebill.incremental.lookups import among_users, looking_up
 from doublebill.scratch import materialize, measure
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table, sum_up
@@ -29,7 +29,7 @@ def track_sittings(
 
     A session window would have to close a sitting at some watermark, but a row of any age may still lengthen one or
     join two. So each batch withdraws the stored sittings within its reach, and stores them anew with its own rows.
-    The batch's times, and its users if they are few, are filters on the scan, which skips the pages that they rule out.
+    The batch's users and times are filters on the scan, which skips the pages that either rule out.
     """
 
     def update(batch: DataFrame) -> None:
@@ -42,9 +42,9 @@ def track_sittings(
         in_scan = (F.col("ended_at") >= earliest - gap_seconds) & (F.col("started_at") <= last_start)
         in_scan &= among_users(reach.table)
         nearby = F.greatest(F.col("earliest") - F.col("ended_at"), F.col("started_at") - F.col("latest")) <= gap_seconds
-        reopened = materialize(
-            store.read(SITTINGS, only=lambda stored: stored.where(in_scan).join(reach.lookup, "user_id").where(nearby))
-        )
+        found = store.read(SITTINGS, only=lambda rows: rows.where(in_scan).join(reach.lookup, "user_id").where(nearby))
+        with looking_up(store.spark):
+            reopened = materialize(found)
         spans = reopened.withColumn("movie_id", F.explode("films")).select(batch.columns).unionByName(batch)
         rebuilt = ops.sittings(spans, gap_seconds).withColumn("copies", F.lit(1))
         store.accumulate(SITTINGS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
-from doublebill.incremental.lookups import rows_matching
+from doublebill.incremental.lookups import looking_up, rows_matching
 from doublebill.scratch import lookup, materialize, measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import RULES
@@ -39,7 +39,8 @@ def track_suggestions(
 
     def answer(batch: DataFrame) -> None:
         offers = measure(batch)
-        seen = store.read(SEEN, only=rows_matching(offers, SEEN.columns))
+        with looking_up(store.spark):
+            seen = materialize(store.read(SEEN, only=rows_matching(offers, SEEN.columns)))
         store.append(SUGGESTIONS, offers.table.join(offers.as_lookup(seen), SEEN.columns, "left_anti"))
 
     store.once("start", start)

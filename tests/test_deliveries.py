@@ -1,5 +1,7 @@
+import pytest
+
 from doublebill import plans
-from doublebill.incremental import counts, watch_table
+from doublebill.incremental import counts, lookups, watch_table
 from doublebill.incremental.lookups import rows_matching
 from doublebill.plans import deliveries, shared_sql
 from doublebill.scratch import measure
@@ -92,3 +94,26 @@ def test_a_batch_of_few_users_reads_a_small_part_of_a_large_history(spark):
         assert len(history.collect()) == 10 * len(users)
     scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 500_000 / 20
+
+
+def test_a_batch_of_thousands_of_users_reads_about_a_page_for_each(spark):
+    columns = "id div 10 AS user_id", "id % 10 AS movie_id", "3d AS rating", "1L AS rated_at"
+    store, users, size = Store(spark), range(7, 1_000_000, 200), 10_000_000
+    store.once("start", store.replace, watch_table.STARTING_WATCHES, spark.range(size).selectExpr(*columns))
+    touched = rows_matching(measure(watches_of(spark, dict.fromkeys(users, [1]))), ["user_id"])
+    history = store.read(watch_table.STARTING_WATCHES, only=touched)
+    with support.settings(spark, {"spark.sql.adaptive.enabled": False}), lookups.looking_up(spark):
+        assert len(history.collect()) == 10 * len(users) == 50_000
+    scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1.2 * store_module.PAGE_ROWS * len(users) < size / 12
+    assert all(spark.conf.get(key, None) is None for key in lookups.LOOKUP_SETTINGS)
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_the_same_rows_are_found_whether_or_not_the_users_are_named(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "MAX_NAMED_USERS", limit)
+    everyone = [-(2**63), *range(-50, 49), 2**63 - 1]
+    history = watches_of(spark, dict.fromkeys(everyone, [1]))
+    for users in (everyone[::2], []):
+        found = rows_matching(measure(watches_of(spark, dict.fromkeys(users, [1]))), ["user_id"])(history)
+        assert_rows(found, ((user, 1) for user in users))
