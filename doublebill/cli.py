@@ -10,14 +10,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doublebill import plans
+from doublebill.plans.reruns import list_runs, read_run
 from doublebill.streaming import jobs as streams
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
 JOBS: Jobs = {name: getattr(module, name) for module in (plans, streams) for name in module.__all__}
+# Beside the jobs there are commands that only read a results folder.
+COMMANDS: Jobs = {**JOBS, "list_runs": list_runs, "read_run": read_run}
 
 
-def build_parser(jobs: Jobs = JOBS, program: str = "doublebill") -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = COMMANDS, program: str = "doublebill") -> argparse.ArgumentParser:
     """The parser for a set of jobs."""
     parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -31,7 +34,7 @@ def build_parser(jobs: Jobs = JOBS, program: str = "doublebill") -> argparse.Arg
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "doublebill") -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = COMMANDS, program: str = "doublebill") -> None:
     """Run one job, save its result if asked to, and print its first rows."""
     parser = build_parser(jobs, program)
     settings = vars(parser.parse_args(arguments))

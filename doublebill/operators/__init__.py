@@ -36,6 +36,7 @@ from doublebill.operators.cohort import (
 )
 from doublebill.operators.communities import find_communities
 from doublebill.operators.companions import top_companions
+from doublebill.operators.confounders import strongest_confounders
 from doublebill.operators.copies import copy_rings, long_baskets, near_copies
 from doublebill.operators.encoding import (
     index_items,
@@ -121,8 +122,10 @@ from doublebill.operators.watches import (
     current_ratings,
     dated,
     distinct_watches,
+    first_ratings,
     hold_out_last,
     identified,
+    ordered_baskets,
     timed_watches,
 )
 
@@ -167,6 +170,7 @@ __all__ = [
     "first_n",
     "first_n_items",
     "first_n_users",
+    "first_ratings",
     "followers_within",
     "frequent_items",
     "frequent_itemsets",
@@ -201,6 +205,7 @@ __all__ = [
     "next_films",
     "number_runs",
     "opening_arrivals",
+    "ordered_baskets",
     "pagerank",
     "pair_count_changes",
     "pair_counts",
@@ -225,6 +230,7 @@ __all__ = [
     "sitting_pairs",
     "sittings",
     "sparse_vectors",
+    "strongest_confounders",
     "strongest_first",
     "suggest",
     "support_changes",

@@ -34,6 +34,18 @@ def distinct_watches(ratings: DataFrame, user: str = "user_id", movie: str = "mo
     return identified(ratings.select(F.col(user).alias("user_id"), F.col(movie).alias("movie_id"))).distinct()
 
 
+def first_ratings(ratings: DataFrame) -> DataFrame:
+    """The watches, each with the ``line_no`` of its first rating."""
+    return identified(ratings).groupBy(*WATCH).agg(F.min("line_no").alias("line_no"))
+
+
+def ordered_baskets(firsts: DataFrame) -> DataFrame:
+    """Gather :func:`first_ratings` per user: the ``first_line``, the ascending ``films`` and their ``lines``."""
+    entries = F.sort_array(F.collect_list(F.struct("movie_id", "line_no")))
+    columns = F.min("line_no"), entries["movie_id"], entries["line_no"]
+    return firsts.groupBy("user_id").agg(*columns).toDF("user_id", "first_line", "films", "lines")
+
+
 def timed_watches(ratings: DataFrame) -> DataFrame:
     """The dated watches, each with the time of its earliest rating as ``rated_at``."""
     return dated(ratings).groupBy(*WATCH).agg(F.min("rated_at").alias("rated_at"))

@@ -21,6 +21,7 @@ from doublebill.plans.estimates import (
 from doublebill.plans.film_graph import film_communities, film_pagerank, rule_chains, rule_components
 from doublebill.plans.from_files import (
     mine_rules_from_files,
+    prepare_baskets_from_files,
     publish_reports_from_files,
     refresh_catalogue,
     scan_movies,
@@ -82,12 +83,14 @@ from doublebill.plans.recommendations import (
     recommendation_hit_rate,
     similar_films,
 )
+from doublebill.plans.reruns import publish_run, rerun_with_settings
 from doublebill.plans.rule_quality import (
     avoided_pairs,
     co_watch_drivers,
     cohort_rule_stability,
     rating_correlation,
     rule_confidence_bounds,
+    rule_confounders,
     rule_holdout_check,
     rule_measures,
     rules_by_viewer_activity,
@@ -143,20 +146,24 @@ __all__ = [
     "pair_counts",
     "parts_bought_together",
     "predict_ratings",
+    "prepare_baskets_from_files",
     "preview_pairs",
     "preview_rules",
     "prune_baskets",
     "publish_reports_from_files",
+    "publish_run",
     "rating_correlation",
     "recommend_from_rules",
     "recommendation_hit_rate",
     "refresh_catalogue",
+    "rerun_with_settings",
     "rule_chains",
     "rule_changes",
     "rule_chart_data",
     "rule_components",
     "rule_confidence",
     "rule_confidence_bounds",
+    "rule_confounders",
     "rule_drift",
     "rule_history",
     "rule_holdout_check",

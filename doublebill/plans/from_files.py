@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
+from doublebill.functions.text import comma_list
 from doublebill.plans.mining import report_sweep
-from doublebill.scratch import materialize
+from doublebill.scratch import lookup, materialize, scratch_step
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, SWEEP_SIZES, checked
-from doublebill.sources.csv_files import read_lines
+from doublebill.sources.csv_files import fingerprint, read_lines
 from doublebill.sources.csv_import import MOVIES, RATINGS, Layout, import_files, import_lines
 from doublebill.sources.data_folder import read_table
 from doublebill.sources.export import Export, export_results
+from doublebill.sources.prepared import BASKETS, FILMS
 from doublebill.sources.results import SWEEP_RULES, TITLED_PAIRS, TITLED_RULES
 from doublebill.sources.store import Store, Table
 
@@ -109,6 +111,29 @@ def sweep_from_files(
     return report_sweep(spark, output)
 
 
+def prepare_baskets_from_files(
+    spark: SparkSession, movies_path: str, ratings_path: str, output: str, order_column: str | None = None
+) -> DataFrame:
+    """Parse CSV files once into stored ``baskets`` and ``films``, and show each user's basket.
+
+    ``output`` is then a data folder for every job that needs only watches and titles, with any caps and thresholds. It
+    also holds the ``rejected_lines``. Files whose names, sizes and times are those of the last load are not read again.
+    Others replace all three tables at once, and until they have, the last load stays in use.
+    """
+    store = Store(spark, output)
+    marks = (*(fingerprint(spark, path) for path in (movies_path, ratings_path)), (order_column or "").encode().hex())
+    label = "-".join(["load", *marks])
+    if store.labels()[-1:] != [label]:
+        with store.commit(label), scratch_step(spark):
+            movies, ratings, rejected = _import_inputs(spark, movies_path, ratings_path, order_column)
+            films = store.replace(FILMS, ops.current_catalogue(movies))
+            listed = ops.restrict_to_items(ratings, lookup(films.select("movie_id")))
+            store.replace(BASKETS, ops.ordered_baskets(ops.first_ratings(listed)))
+            store.replace(REJECTED_LINES, rejected[Export(REJECTED_LINES)])
+    shown = comma_list("films").alias("films"), F.size("films").cast("long").alias("basket_size")
+    return store.read(BASKETS).select("user_id", "first_line", *shown)
+
+
 def refresh_catalogue(
     spark: SparkSession, data_dir: str, movies_path: str, output: str | None = None, order_column: str | None = None
 ) -> DataFrame:

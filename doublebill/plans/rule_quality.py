@@ -386,3 +386,31 @@ SELECT len(list_intersect(a.names, b.names)) AS shared_genres,
 FROM films a JOIN films b ON a.movie_id < b.movie_id
 LEFT JOIN observed ON movie_a = a.movie_id AND movie_b = b.movie_id, population
 GROUP BY shared_genres, decades_apart"""
+
+
+@checked
+def rule_confounders(
+    spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Find for each rule the third film that best accounts for it, to tell direct ties from those through another film.
+
+    A ``residual_lift`` near 1 means that the rule's films go together no more than their ties to ``via_movie`` explain.
+    """
+    watches = all_watches(spark, data_dir)
+    return ops.strongest_confounders(ops.mine_pairs(watches, min_support), ops.count_users(watches), min_confidence)
+
+
+RULE_CONFOUNDERS_SQL = f"""
+WITH {sql.WATCHES}, {sql.USERS}, {sql.SUPPORTS}, scored AS {sql.scored()},
+rules AS (FROM scored WHERE confidence >= 0.7::DOUBLE),
+thirds AS (
+  SELECT r.antecedent, r.consequent, movie_id AS via_movie,
+         coalesce(a.pair_support, 0) AS with_a, coalesce(b.pair_support, 0) AS with_b,
+         with_a * with_b / support
+           + (r.antecedent_support - with_a) * (r.consequent_support - with_b) / greatest(n - support, 1) AS expected
+  FROM rules r JOIN supports ON support >= 100 AND movie_id NOT IN (r.antecedent, r.consequent)
+  LEFT JOIN scored a ON a.antecedent = r.antecedent AND a.consequent = movie_id
+  LEFT JOIN scored b ON b.antecedent = r.consequent AND b.consequent = movie_id, population
+  QUALIFY row_number() OVER (PARTITION BY r.antecedent, r.consequent ORDER BY round(expected, 9) DESC, movie_id) = 1)
+SELECT antecedent, consequent, confidence, pair_support, via_movie, expected, pair_support / expected AS residual_lift
+FROM rules LEFT JOIN thirds USING (antecedent, consequent)"""

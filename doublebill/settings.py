@@ -55,6 +55,7 @@ DOMAINS = {
     **dict.fromkeys(["min_jaccard", "min_reach", "min_gain", "risk", "tolerance"], POSITIVE_SHARE),
     **dict.fromkeys(["sizes", "min_supports"], COUNT.several()),
     "min_gains": POSITIVE_SHARE.several(),
+    "min_confidences": SHARE.several(),
     "min_reach_pct": PERCENT,
     "min_confidence_pcts": PERCENT.several(),
     "min_expected": Domain("above 0", lambda value: value > 0),

@@ -1,9 +1,12 @@
 """Raw CSV files as numbered lines: ``line_no``, ``file_name`` and ``raw_line``."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from doublebill import files
 from doublebill.operators.ranking import number_runs
 
 
@@ -25,3 +28,17 @@ def number_lines(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob as numbered lines. A large file is read by many tasks and still keeps its order."""
     return number_lines(split_text(spark.read, path))
+
+
+def relative_name(spark: SparkSession, path: str, file_name: Column | str) -> Column:
+    """The name of a file that was read from ``path``, without the folders that ``path`` spells out."""
+    system, location = files.locate(spark, re.sub(r"[^/]*[*?\[{].*", ".", path))
+    depth = system.makeQualified(location).depth() - (not system.isDirectory(location))
+    return F.regexp_replace(file_name, f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", "")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes and modification times of the files under ``path``. None is opened."""
+    listing = spark.read.format("binaryFile").load(path)
+    entry = F.xxhash64(relative_name(spark, path, "path"), "length", "modificationTime")
+    return listing.agg(F.hex(F.zeroifnull(F.bit_xor(entry)))).first()[0]

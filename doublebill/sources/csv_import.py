@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doublebill import files
 from doublebill.functions.csv_fields import as_decimal, as_integer, as_text, split_line, unquote
 from doublebill.scratch import lookup
-from doublebill.sources.csv_files import read_lines
+from doublebill.sources.csv_files import read_lines, relative_name
 from doublebill.sources.store import Store
 
 _PARSERS = {"long": as_integer, "double": as_decimal, "string": as_text}
@@ -103,6 +103,7 @@ def import_files(spark: SparkSession, path: str, layout: Layout, order_column: s
 
     Records are in the order of the file names and of the lines in each file. Files that were written side by side can
     instead number their records in an ``order_column``, which is then as necessary as an id and becomes ``line_no``.
+    A broken line names its file as ``<table>/<path within the input>``, wherever the input happens to lie.
     """
     if order_column:
         layout = layout._replace(fields=(*layout.fields, Field(order_column, "position", "long", required=True)))
@@ -111,7 +112,8 @@ def import_files(spark: SparkSession, path: str, layout: Layout, order_column: s
         accepted, quarantined = import_lines(read_lines(spark, path), layout, store)
     if order_column:
         accepted = accepted.withColumn("line_no", F.col("position")).drop("position")
-    return Imported(accepted, quarantined)
+    file_name = F.concat(F.lit(f"{layout.table}/"), relative_name(spark, path, "file_name"))
+    return Imported(accepted, quarantined.withColumn("file_name", file_name))
 
 
 def read_imported(store: Store, layout: Layout) -> Imported:

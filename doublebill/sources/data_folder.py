@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doublebill import files
 from doublebill.sources.csv_import import MOVIES, RATINGS, import_files
+from doublebill.sources.prepared import BASKETS, read_prepared
+from doublebill.sources.store import Store
 from doublebill.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -16,11 +18,15 @@ _CSV_LAYOUTS = {layout.table: layout for layout in (MOVIES, RATINGS)}
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
 
-    Without it, ``movies`` and ``ratings`` are the good lines of ``<data_dir>/<name>.csv``.
+    Without it, ``movies`` and ``ratings`` come from the baskets that ``prepare_baskets_from_files`` stored in the
+    folder, or else are the good lines of ``<data_dir>/<name>.csv``.
     """
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if name in _CSV_LAYOUTS and not files.exists(spark, parquet) and files.exists(spark, csv):
-        accepted, quarantined = import_files(spark, csv, _CSV_LAYOUTS[name])
-        log.info("skipped %d broken lines of %s", quarantined.count(), csv)
-        return accepted.drop("file_name")
+    if name in _CSV_LAYOUTS and not files.exists(spark, parquet):
+        if (store := Store(spark, data_dir)).paths(BASKETS.name):
+            return read_prepared(store, name)
+        if files.exists(spark, csv):
+            accepted, quarantined = import_files(spark, csv, _CSV_LAYOUTS[name])
+            log.info("skipped %d broken lines of %s", quarantined.count(), csv)
+            return accepted.drop("file_name")
     return spark.read.schema(SCHEMAS[name]).parquet(parquet)
