@@ -7,7 +7,7 @@ read follow the batch, about a page per user, however long the history is.
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill.scratch import Measured
@@ -18,6 +18,8 @@ MAX_NAMED_USERS = 65_536
 # They are named in about this many lists. Spark hands the reader each value of a list with up to the first of these
 # lengths; of a longer one only the extremes, unless it is told to go up to the second.
 LISTS, SHORT_LIST, LONG_LIST = 64, 10, 256
+# Long lists are worth naming only to a table with this many rows per user named. A shorter one is quicker to scan.
+ROWS_PER_NAME = 2000
 
 LOOKUP_SETTINGS = {
     "spark.sql.parquet.pushdown.inFilterThreshold": LONG_LIST,
@@ -25,24 +27,31 @@ LOOKUP_SETTINGS = {
     "parquet.filter.dictionary.enabled": "false",
 }
 
+Filter = Callable[[DataFrame], DataFrame]
+
 
 def looking_up(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings under which scans skip pages for many users. Without them the same rows are found, by reading more."""
     return default_settings(spark, LOOKUP_SETTINGS)
 
 
-def rows_matching(keys: Measured, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows that agree with one of ``keys`` in ``columns``, which include ``user_id``."""
-    named = among_users(keys.table)
-    return lambda rows: rows.where(named).join(keys.lookup, list(columns), "left_semi")
+def rows_matching(keys: Measured, columns: Sequence[str]) -> Filter:
+    """A filter for the stored rows that agree with one of ``keys`` in ``columns``, which include ``user_id``."""
+    narrow = among_users(keys.table)
+    return lambda stored: narrow(stored).join(keys.lookup, list(columns), "left_semi")
 
 
-def among_users(keys: DataFrame) -> Column:
-    """A condition that scans can apply, which holds for every user in ``keys``; for everyone if those are too many."""
+def among_users(keys: DataFrame) -> Filter:
+    """A filter that a scan can apply, which keeps at least the rows of every user in ``keys``."""
     users = sorted(user for (user,) in keys.select("user_id").dropna().distinct().take(MAX_NAMED_USERS + 1))
-    if not 0 < len(users) <= MAX_NAMED_USERS:
-        return F.lit(bool(users))
-    return F.expr(_search_tree(users, min(max(len(users) // LISTS, SHORT_LIST), LONG_LIST)))
+    longest = min(max(len(users) // LISTS, SHORT_LIST), LONG_LIST)
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        if len(users) > MAX_NAMED_USERS or (longest > SHORT_LIST and stored.count() < ROWS_PER_NAME * len(users)):
+            return stored
+        return stored.where(_search_tree(users, longest) if users else "false")
+
+    return narrow
 
 
 def _search_tree(users: Sequence[int], longest: int) -> str:

@@ -40,11 +40,13 @@ def track_sittings(
             return
         last_start = min(latest + gap_seconds, LAST_TIME)
         in_scan = (F.col("ended_at") >= earliest - gap_seconds) & (F.col("started_at") <= last_start)
-        in_scan &= among_users(reach.table)
         nearby = F.greatest(F.col("earliest") - F.col("ended_at"), F.col("started_at") - F.col("latest")) <= gap_seconds
-        found = store.read(SITTINGS, only=lambda rows: rows.where(in_scan).join(reach.lookup, "user_id").where(nearby))
+
+        def within_reach(stored: DataFrame) -> DataFrame:
+            return among_users(reach.table)(stored).where(in_scan).join(reach.lookup, "user_id").where(nearby)
+
         with looking_up(store.spark):
-            reopened = materialize(found)
+            reopened = materialize(store.read(SITTINGS, only=within_reach))
         spans = reopened.withColumn("movie_id", F.explode("films")).select(batch.columns).unionByName(batch)
         rebuilt = ops.sittings(spans, gap_seconds).withColumn("copies", F.lit(1))
         store.accumulate(SITTINGS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))
