@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doublebill.operators.catalogue import current_catalogue
 from doublebill.operators.ranking import first_n
-from doublebill.operators.watches import distinct_watches, identified
+from doublebill.operators.watches import WATCH, distinct_watches, first_ratings, identified
 from doublebill.scratch import Measured, lookup, materialize, measure
 from doublebill.settings import NUM_MOVIES, checked
 
@@ -34,6 +34,11 @@ def first_n_items(movies: DataFrame, n: int | None = NUM_MOVIES) -> DataFrame:
     return first_n(current_catalogue(movies), ["line_no", "movie_id"], n)
 
 
+def leading_titles(movies: DataFrame, n: int | None) -> Measured:
+    """The stored ``movie_id`` and ``title`` of the first ``n`` films."""
+    return measure(first_n_items(movies, n).select("movie_id", "title"))
+
+
 def user_arrivals(ratings: DataFrame) -> DataFrame:
     """Each user with the ``line_no`` of their first rating of a film."""
     return identified(ratings).groupBy("user_id").agg(F.min("line_no").alias("line_no"))
@@ -80,7 +85,7 @@ def select_cohort(
 
     The watches are not computed yet, so the caller can write them straight to where they belong.
     """
-    titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
+    titles = leading_titles(movies, num_movies)
     selected = restrict_to_items(identified(ratings), titles.lookup)
     if num_users is not None and (arrivals := opening_arrivals(ratings, num_users, titles.lookup)).rows > num_users:
         selected = restrict_to_users(selected, lookup(first_n(arrivals.table, ARRIVAL_ORDER, num_users)))
@@ -91,6 +96,17 @@ def select_cohort(
 def load_watches(
     movies: DataFrame, ratings: DataFrame, num_users: int | None = None, num_movies: int | None = NUM_MOVIES
 ) -> Cohort:
-    """The cohort of :func:`select_cohort` with its watches stored, ready for several passes."""
-    watches, titles = select_cohort(movies, ratings, num_users, num_movies)
-    return Cohort(materialize(watches), titles)
+    """The cohort of :func:`select_cohort` with its watches stored, ready for several passes.
+
+    A log so short that the search for its first users would read all of it is read just once: the watches keep their
+    first lines, and the cap is applied to them if it binds at all.
+    """
+    if num_users is None or ratings.count() > (num_users + 1) * ROWS_PER_USER:
+        watches, titles = select_cohort(movies, ratings, num_users, num_movies)
+        return Cohort(materialize(watches), titles)
+    titles = leading_titles(movies, num_movies)
+    firsts = measure(first_ratings(restrict_to_items(ratings, titles.lookup)))
+    watches = firsts.table.select(*WATCH)
+    if firsts.rows > num_users and (arrivals := measure(user_arrivals(firsts.table))).rows > num_users:
+        watches = materialize(restrict_to_users(watches, lookup(first_n(arrivals.table, ARRIVAL_ORDER, num_users))))
+    return Cohort(watches, titles)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.catalogue import name_rules, with_film_values
-from doublebill.operators.cohort import ARRIVAL_ORDER, Cohort, first_n_items, opening_arrivals, restrict_to_items
+from doublebill.operators.cohort import ARRIVAL_ORDER, Cohort, leading_titles, opening_arrivals, restrict_to_items
 from doublebill.operators.pairs import PAIR, basket_pairs
 from doublebill.operators.ranking import with_position
 from doublebill.operators.rules import RULE, both_directions, confident_rules
@@ -34,7 +34,7 @@ def load_nested_cohorts(
     movies: DataFrame, ratings: DataFrame, sizes: Sequence[int], num_movies: int | None = NUM_MOVIES
 ) -> Cohort:
     """The largest of the cohorts. Each watch has its user's 0-based ``position``, which marks out the smaller ones."""
-    titles = measure(first_n_items(movies, num_movies).select("movie_id", "title"))
+    titles = leading_titles(movies, num_movies)
     selected = restrict_to_items(identified(ratings), titles.lookup)
     arrivals = opening_arrivals(ratings, max(sizes), titles.lookup)
     queue = with_position(arrivals, ARRIVAL_ORDER, "position")

@@ -9,9 +9,11 @@ is published is never changed or removed: the same result again is not written,
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from os import PathLike
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -65,8 +67,14 @@ def export_results(spark: SparkSession, folder: str | PathLike, results: Mapping
     if not missing:
         return
     with files.passing_folder(spark, str(folder), "_writing") as staging:
-        for export in missing:
+
+        def write(export: Export) -> None:
             writer = export.shape(results[export]).write.format(export.file_format)
             writer.options(**FORMATS[export.file_format]).save(export.path(staging))
+
+        # Reports are small, and one at a time they would leave most cores idle.
+        with ThreadPoolExecutor(len(missing)) as pool:
+            for writing in [pool.submit(inheritable_thread_target(spark)(write), export) for export in missing]:
+                writing.result()
         for export in missing:
             files.move(spark, export.path(staging), export.path(folder))
