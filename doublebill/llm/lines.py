@@ -32,8 +32,9 @@ def remove_repeated_runs(
     them.
 
     Every row and column stays, even if no text is left. ``removed_col`` names a column to add or replace with the
-    numbers of the deleted lines, from 0. Null and empty texts are unchanged. Null ids come first, and different texts
-    under one id go by their hash. Rows equal in id and text are one document and come out alike. No rows give no rows.
+    numbers of the deleted lines, from 0. Null and empty texts are unchanged, and those of any length are read whole.
+    Null ids come first, and different texts under one id go by their hash. Rows equal in id and text are one document
+    and come out alike. No rows give no rows.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")

@@ -70,7 +70,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
 
 
 def assemble_sequences(packed: DataFrame, ids_col: str = "ids") -> DataFrame:
-    """Join packed pieces into one row per ``sequence_id``, with its ``ids`` and the ``offsets`` where pieces start."""
+    """Join packed pieces into one row per ``sequence_id``, with its ``ids`` and the ``offsets`` where pieces start.
+
+    Pieces without a sequence are left out, and one with null ids makes those of its sequence null. Other columns are
+    ignored, and no rows give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", F.col(ids_col).alias("ids"))))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda joined, part: F.concat(joined, part))
     placed = packed.where(F.col("sequence_id").isNotNull())

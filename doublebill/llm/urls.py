@@ -74,8 +74,9 @@ def judge_urls(
     rule's, else the pattern's, else ``default``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the path follows up
-    to ``?`` or ``#``. Both are empty for a URL that is null or lacks ``://``. Rows equal in id and URL give one row, a
-    null id is an id like any other, other columns are ignored, and no rows give no rows.
+    to ``?`` or ``#``. Both are empty for a URL that is null or lacks ``://``. A URL of any length is judged whole.
+    Rows equal in id and URL give one row, a null id is an id like any other, other columns are ignored, and no rows
+    give no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")

@@ -1,6 +1,7 @@
 """Made-up texts and awkward tables for the tests of the corpus operators."""
 
 import random
+import zlib
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -45,3 +46,8 @@ def corpus_folder(folder: Path, **tables: list[dict]) -> str:
         schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def is_held_out(doc_id: int, folds: int = 5, fold: int = 0) -> bool:
+    """Whether a document is in the given fold."""
+    return zlib.crc32(str(doc_id).encode()) % folds == fold

@@ -100,7 +100,8 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize(
     ("template", "either_plan"),
-    [(chatml, "salted"), *((one, "broadcast") for plain in (forgetful, framed) for one in (plain, LocalTemplate(plain)))],
+    [(chatml, "salted"), (forgetful, "broadcast"), (framed, "broadcast")]
+    + [(LocalTemplate(forgetful), "broadcast"), (LocalTemplate(framed), "broadcast")],
     indirect=["either_plan"],
 )
 def test_the_segments_of_a_long_conversation_add_up_to_its_whole_output(spark, template, either_plan):

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from doublebill.llm import jobs, language
-from tests.llm.support import docs_of, prose, sample_rows
+from tests.llm.support import corpus_folder, docs_of, is_held_out, prose, sample_rows
 from tests.support import assert_rows, data_folder
 
 TONGUES = {"north": ["ka", "rö", "sk", "ul"], "south": ["la", "mi", "ño", "ka"], "east": ["映", "画", "𝒜", "mi"]}
@@ -68,3 +68,9 @@ def test_held_out_documents_are_identified(spark):
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     held_out = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(held_out) >= 0.98 * len(held_out) > 100
+
+
+def test_the_languages_of_held_out_documents_play_no_part(spark, tmp_path):
+    rows = [row | {"lang": "xx"} if is_held_out(row["doc_id"]) else row for row in sample_rows("documents", "sf0.001")]
+    relabelled = jobs.language_id(spark, corpus_folder(tmp_path, documents=rows))
+    assert_rows(relabelled, jobs.language_id(spark, data_folder("sf0.001")).collect())

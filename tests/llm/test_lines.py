@@ -54,6 +54,7 @@ def test_odd_rows(spark):
     found = remove_repeated_runs(docs)
     assert found.columns == docs.columns
     assert_rows(found.select("doc_id", "text", "removed"), ((row[0], text, "mine") for row, text in cleaned))
+    assert remove_repeated_runs(docs.limit(0)).isEmpty()
 
 
 def test_the_sample_corpus_matches_the_sql_without_any_python(spark, written_plans):

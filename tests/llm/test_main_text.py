@@ -115,12 +115,14 @@ PARTS = {
         ["Title", OPENING, *LONG],
     ),
     "long lead under the headline": (
-        f'<div class="hero"><h1>Title</h1>{paragraphs(NOTE)}</div><div class="text"><h2>How</h2>{paragraphs(*LONG)}</div>',
+        f'<div class="hero"><h1>Title</h1>{paragraphs(NOTE)}</div>'
+        f'<div class="text"><h2>How</h2>{paragraphs(*LONG)}</div>',
         ["Title", NOTE, "How", *LONG],
     ),
     "boxed code and notes": (
         f'<div class="post">{paragraphs(LONG[0])}<div class="note"><p>Mind this.</p></div>{paragraphs(LONG[1])}'
-        f'<div class="highlight"><pre>{CODE}</pre></div>{paragraphs(LONG[2])}<div><div><pre>end</pre></div></div></div>',
+        f'<div class="highlight"><pre>{CODE}</pre></div>{paragraphs(LONG[2])}'
+        "<div><div><pre>end</pre></div></div></div>",
         [LONG[0], "Mind this.", LONG[1], CODE, LONG[2], "end"],
     ),
     "chapters named like furniture": (
@@ -143,7 +145,8 @@ PARTS = {
         LONG,
     ),
     "questions and answers within the text": (
-        f"<article>{paragraphs(LONG[0])}{f'<div><b>Why</b>{paragraphs(OPENING)}</div>' * 2}{paragraphs(LONG[1])}</article>",
+        f"<article>{paragraphs(LONG[0])}{f'<div><b>Why</b>{paragraphs(OPENING)}</div>' * 2}"
+        f"{paragraphs(LONG[1])}</article>",
         [LONG[0], "Why", OPENING, "Why", OPENING, LONG[1]],
     ),
 }

@@ -106,3 +106,10 @@ def test_the_sample_corpus_takes_the_fewest_sequences_possible(spark):
     assert_rows(manifest.drop("sequence_id", "offset"), ((*piece, zlib.crc32(ids)) for *piece, ids in expected))
     rows = manifest.collect()
     assert count_valid_sequences(rows, 2048) == -(-sum(row.length for row in rows) // 2048)
+
+
+def test_assembling_unplaced_null_and_no_pieces(spark):
+    rows = [(1, 1, b"b"), (1, 0, b"a"), (None, None, b"c"), (2, 0, None)]
+    packed = with_clashing_columns(small_table(spark, rows, "sequence_id long, offset long, ids binary"))
+    assert_rows(packing.assemble_sequences(packed), [(1, b"ab", [0, 1]), (2, None, [0])])
+    assert packing.assemble_sequences(packed.limit(0)).isEmpty()

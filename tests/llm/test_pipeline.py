@@ -44,6 +44,16 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_the_rest(spark, data_dir)
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()} == kept.keys()
 
 
+def test_repeated_rows_and_a_very_long_text_in_a_table_without_n_chars(spark, data_dir):
+    short, long = (1, prose(1, 60)), (2, prose(2, 100_000))
+    docs = docs_of(spark, [short, short, long])
+    columns = docs.dtypes
+    for (_, stage), copies in zip(corpus_pipeline.STAGES, [2, 2, 1, 1]):
+        docs = materialize(stage(spark, docs, data_dir))
+        assert docs.dtypes == columns
+        assert_rows(docs.select("doc_id", "text"), [short] * copies + [long])
+
+
 def test_an_empty_table_passes_through_every_stage(spark, data_dir):
     nothing = jobs.read_corpus_table(spark, data_dir, "documents").limit(0)
     assert all(stage(spark, nothing, data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)

@@ -1,6 +1,6 @@
 """The junk texts here are deliberately corrupted, and made up for the tests."""
 
-import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,9 +9,12 @@ from doublebill.llm import jobs
 from doublebill.llm.latent import choose_terms, embed, fit_basis
 from doublebill.llm.quality import drop_poor, learn_quality, score_quality, vote
 from doublebill.sources.tables import small_table
+from tests.llm import support
 from tests.llm.support import corpus_folder, docs_of, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, data_folder
 
+is_held_out = partial(support.is_held_out, folds=4, fold=2)
+
 
 def text_of(number):
     """Sentences for even numbers; shouting or a list of keywords for odd ones."""
@@ -25,10 +28,6 @@ def labels_of(spark, rows):
     return with_clashing_columns(small_table(spark, rows, "doc_id long, quality int"))
 
 
-def is_held_out(doc_id):
-    return zlib.crc32(str(doc_id).encode()) % 4 == 2
-
-
 @pytest.fixture(scope="module")
 def docs(spark):
     return docs_of(spark, [(number, text_of(number)) for number in range(300)])

@@ -92,3 +92,7 @@ def test_the_sample_corpus_matches_comparing_all_pairs(spark):
     assert len(set(groups.values())) < len(values)
     expected = ((doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in values.items())
     assert_rows(jobs.simhash_dedup(spark, data_folder("sf0.01")), expected)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert simhash.near_duplicate_groups(docs_of(spark, [])).isEmpty()

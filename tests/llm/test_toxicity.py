@@ -1,14 +1,16 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import random
-from itertools import product
+import re
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 
 from doublebill.llm import crf, jobs, toxicity
+from doublebill.llm.words import scan_words
 from doublebill.sources.tables import small_table
-from tests.llm.support import docs_of, prose, sample_rows, with_clashing_columns
+from tests.llm.support import corpus_folder, docs_of, is_held_out, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, data_folder
 
 INSULTS = ["quux", "wretchy", "wretchous", "wretchish"]
@@ -72,6 +74,29 @@ def test_offending_words_are_pointed_out_and_odd_rows_are_scored(spark, model):
     assert toxicity.score_toxicity(docs.limit(0), model).isEmpty()
 
 
+def test_scores_and_offsets_match_adding_up_all_taggings(spark, model):
+    texts = ["ba quux, wretchy lo mi QUUX", "wretchish", "é🎬 tu ne ba", "lo wretchesque ba quux quux"]
+    weight_of = dict(zip(model.tagger.slots.tolist(), model.tagger.weights.tolist()))
+    for row in toxicity.score_toxicity(docs_of(spark, enumerate(texts)), model).collect():
+        words = list(re.finditer(r"\w+", row.text))
+        features = toxicity._features(scan_words([row.text], toxicity.STEMS))
+        scores = [model.tagger.bias + sum(weight_of.get(slot, 0) for slot in slots) for slots in features.T.tolist()]
+        tags = np.array(list(product((0, 1), repeat=len(words))))
+        weights = np.exp(tags @ scores + model.tagger.bond * (tags[:, 1:] * tags[:, :-1]).sum(axis=1))
+        marginals = weights @ tags / weights.sum()
+        amount = (marginals**2).sum()
+        summary = [1, marginals.max(), np.log1p(amount), np.log1p(100 * amount / (len(words) + 50))]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.curve @ summary)), abs=1e-6)
+        runs = (list(run) for tagged, run in groupby(range(len(words)), lambda n: marginals[n] > 0.5) if tagged)
+        assert [span[:2] for span in row.spans] == [(words[run[0]].start(), words[run[-1]].end()) for run in runs]
+
+
+def test_held_out_labels_play_no_part(spark, tmp_path):
+    flipped = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in sample_rows("labels")]
+    relabelled = jobs.toxicity(spark, corpus_folder(tmp_path, documents=sample_rows("documents"), labels=flipped))
+    assert_rows(relabelled, jobs.toxicity(spark, data_folder("sf0.01")).collect())
+
+
 def test_marked_spans_teach_words_that_offend_only_together(spark):
     def example(seed, phrase, offends):
         lead = prose(seed, 1 + seed % 9) + " "

@@ -96,7 +96,7 @@ def test_lists_that_cannot_reach_the_bar_are_skipped_and_long_vectors_come_first
 
 def test_each_length_of_vector_is_searched_on_its_own(spark):
     draw = np.random.default_rng(5)
-    common, wide = (dict(enumerate(draw.normal(size=(n, length)).tolist(), length)) for n, length in ((99, 3), (9, 600)))
+    common, wide = (dict(enumerate(draw.normal(size=shape).tolist(), shape[1])) for shape in ((99, 3), (9, 600)))
     table = vectors_of(spark, [*common.items(), *wide.items(), (0, [1.0])])
     found = nearest_vectors(table, table, 4).cache()
     assert_close_to_brute_force(found.where("query_id < 600"), common, list(common), 4)
