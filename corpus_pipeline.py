@@ -19,30 +19,48 @@ from doublebill.scratch import scratch_path, scratch_step
 
 @with_small_buffers
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null, empty and clean repeated texts stay."""
+    """Drop what a model of the folder's labelled documents finds toxic, a score of exactly one half included.
+
+    Texts of any length are scored whole. Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came before, and count ``n_chars`` anew. Every row stays; a null text stays null."""
-    return remove_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete runs of lines that came before, and count ``n_chars`` anew if there is such a column.
+
+    Every row stays, a null text stays null, and texts of any length are compared whole. Of tied runs the one with the
+    smallest id stays. Repeated rows come out alike.
+    """
+    cleaned = remove_repeated_runs(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 @with_small_buffers
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Repeated rows are such a group, as are all texts without words."""
+    """Keep one row of each group of near duplicates: that with the smallest id, and of tied ones the least text hash.
+
+    Repeated rows are such a group, as are all texts without words. Texts of any length are fingerprinted whole.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 @with_small_buffers
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts stay, and so do clean repeats."""
+    """Drop the documents that contain a benchmark item, those exactly at the threshold included.
+
+    Texts of any length are searched whole. Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 @with_small_buffers
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its tokens and its place in a sequence. A null or empty text is one end token."""
+    """Give each piece of each row its tokens and its place in a sequence.
+
+    A null or empty text is one end token, and a long one is cut into pieces. Repeated rows are each packed, and pieces
+    that tie in length take that length's places in any order.
+    """
     packed = pack_pieces(jobs.document_pieces(docs), jobs.SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
