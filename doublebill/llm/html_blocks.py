@@ -12,6 +12,7 @@ BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+EXHIBITS = frozenset("blockquote figure pre table".split())
 CONTAINERS = frozenset("article body div main section".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
@@ -59,6 +60,7 @@ class Element:
     names: str = ""
     anchor: str = ""
     in_article: bool = False
+    in_exhibit: bool = False
     quoted: bool = False
     opener: str = ""
     has_field: bool = False
@@ -69,7 +71,7 @@ class Element:
         names = " ".join(filter(None, [values["class"], values["role"], values["itemprop"]]))
         anchor = "" if tag in HEADINGS else _DIGITS.sub("", values["id"])
         in_article, quoted = self.in_article or self.tag == "article", self.quoted or tag == "blockquote"
-        return Element(tag, self, names, anchor, in_article, quoted)
+        return Element(tag, self, names, anchor, in_article, self.in_exhibit or tag in EXHIBITS, quoted)
 
 
 class Block(NamedTuple):

@@ -6,9 +6,9 @@ from doublebill.llm.html_blocks import HEADINGS, Element
 
 # Tags, and words or parts of words in a class, role or id, with which pages mark what surrounds an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads adv aside comment complementary contentinfo dialog disclaimer form gdpr login masthead modal nav notice "
-    "overlay pager pagination popup promo recommended related replies reply respond search share sharing signup "
-    "subscribe toolbar topbar topnav widget".split()
+    "ad ads adv aside comment complementary consent contentinfo copyright dialog disclaimer form gdpr legal login "
+    "masthead modal nav notice overlay pager pagination popup promo recommended related replies reply respond search "
+    "share sharing signup social subscribe toolbar topbar topnav widget".split()
 )
 FURNITURE_STEMS = re.compile(
     "adsby|advert|banner|breadcrumb|commentlist|comments|cookie|disqus|footer|menu|navbar|navigation|newsletter|"
@@ -30,12 +30,12 @@ def name_words(element: Element) -> set[str]:
     """The words of an element's tag and names.
 
     A heading's names say nothing of where it belongs. A box that opens with one often has its words as an id, for links
-    to point at, so such an id counts only if it has nothing but furniture words.
+    to point at, so such an id counts only if each of its words has a furniture stem.
     """
     if element.tag in HEADINGS:
         return set()
     anchor = _words(element.anchor)
-    is_title = element.opener in HEADINGS and furniture_marks(anchor) != anchor
+    is_title = element.opener in HEADINGS and not all(map(FURNITURE_STEMS.search, anchor))
     return _words(f"{element.tag} {element.names}") | (set() if is_title else anchor)
 
 

@@ -16,7 +16,7 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from doublebill.llm.html_blocks import HEADINGS
+from doublebill.llm.html_blocks import EXHIBITS, HEADINGS
 from doublebill.llm.html_hints import LAYOUT_MARKS, content_weight, furniture_marks, name_words
 from doublebill.llm.tag_paths import MAX_LINKED, Page, TagPath, read_page
 from doublebill.llm.texts import map_texts
@@ -27,13 +27,14 @@ DOUBT, SETTLED_DOUBT = 0.1, 0.01
 # In that contest the text beside a headline counts this much more. Afterwards text outside its region counts this much.
 HEADLINE_WEIGHT, BEYOND_HEADLINE = 4.0, 0.5
 # A lead has at least this share of the core's ratio, and a further body of text this share.
-LEAD_SHARE, BODY_SHARE = 0.125, 0.5
+LEAD_SHARE, BODY_SHARE = 0.15, 0.5
+# A byline has less than this share of its box's text.
+BYLINE_SHARE = 0.2
 # Text that is boxed more deeply than the core takes this share of the best score before it and of the best after it.
 # So by default it stays between two parts of the article, and goes at either end.
 ACROSS_BOXES = 0.3
-# Elements that box text off from its neighbours, and those that illustrate it however they are boxed.
+# Elements that box text off from its neighbours.
 BOX_TAGS = frozenset("article body center div form main td".split())
-EXHIBIT_TAGS = frozenset("blockquote figure pre table".split())
 
 _SENTENCE_ENDS = tuple(".!?。！？")
 
@@ -66,8 +67,8 @@ def score_paths(page: Page) -> _Scores:
     """The smoothed score of each path that has text, as a share of the core's. Empty if there is no article."""
     words = {path: name_words(path.element) for path in page.paths}
     trust = page.hand_down(1.0, lambda path, above: max(above, content_weight(words[path])))
-    marks, listings = _marks(page, words, trust), _listings(page)
-    core = _find_core(page, words, {path for path in page.paths if marks[path]}, listings)
+    marks, (listings, signed) = _marks(page, words, trust), _listings(page)
+    core = _find_core(page, words, {path for path in page.paths if marks[path]}, signed)
     if not core.ratio or _is_furniture(core, page, marks):
         return {}
 
@@ -85,7 +86,9 @@ def score_paths(page: Page) -> _Scores:
     beyond = SETTLED_DOUBT if core.element.in_article or core.tag == "article" else BEYOND_HEADLINE if title else 1.0
     shares = page.hand_down(beyond, share)
     scores = {path: path.ratio / core.ratio * weights[path] * shares[path] for path in page.paths if path.places}
-    sources = {_box_of(path): 0 for path, score in scores.items() if score >= BODY_SHARE} | {title: 0}
+    boxes = page.hand_down(None, lambda path, above: path if _holds_text(path) else above)
+    sources = {boxes[path]: 0 for path, score in scores.items() if score >= BODY_SHARE}
+    sources[title or _lead_before(page, region, scores)] = 0
     sources[region] = 0 if region in frames else _depth(core) - _depth(region)
     return _smooth(page, scores, weights, _in_flow(page, sources, listings, around_core))
 
@@ -112,15 +115,25 @@ def _marks(page: Page, words: _Words, trust: _Scores) -> _Words:
     return marks
 
 
-def _listings(page: Page) -> set[TagPath]:
-    """Runs of like boxes that each open with a byline, as comments do; with their wrapper if it adds only a caption."""
-    found = set()
+def _listings(page: Page) -> tuple[set[TagPath], set[TagPath]]:
+    """Runs of like boxes without headings, as comments are; and those of them whose boxes open with a byline.
+
+    A run is named by its wrapper if that adds only a caption. Without bylines it must have such a wrapper.
+    """
+    wrapped, signed = set(), set()
     for path in page.paths:
-        if _is_box(path) and 2 < 2 * path.n_elements <= path.n_blocks == path.last - path.first + 1:
-            byline, text = page.leaves[path.first], page.blocks[path.first].text
-            if len(byline.places) == path.n_elements and not (byline.tag in HEADINGS or text.endswith(_SENTENCE_ENDS)):
-                found.add(path.parent if path.parent.n_blocks <= path.n_blocks + 1 else path)
-    return found
+        if not (_is_box(path) and 1 < path.n_elements <= path.n_blocks == path.last - path.first + 1):
+            continue
+        opening, text = page.leaves[path.first], page.blocks[path.first].text
+        if path.tag == "td" or opening.tag in HEADINGS or opening.element.in_exhibit != path.element.in_exhibit:
+            continue
+        has_wrapper = path.parent.n_blocks <= path.n_blocks + (not _opens_with_sentence(page, path.parent))
+        if has_wrapper:
+            wrapped.add(path.parent)
+        stands_out = len(opening.places) == path.n_elements or len(text) < BYLINE_SHARE * path.chars / path.n_elements
+        if path.n_blocks >= 2 * path.n_elements and stands_out and not _opens_with_sentence(page, path):
+            signed.add(path.parent if has_wrapper else path)
+    return wrapped | signed, signed
 
 
 def _find_core(page: Page, words: _Words, furniture: set[TagPath], listings: set[TagPath]) -> TagPath:
@@ -181,13 +194,24 @@ def _find_region(page: Page, core: TagPath, weights: _Scores, frames: set[TagPat
     return next((box for box in boxes if box not in frames and box.n_blocks > boxes[0].n_blocks), boxes[0]), None
 
 
+def _lead_before(page: Page, region: TagPath, scores: _Scores) -> TagPath | None:
+    """The path just before a region that starts with a full sentence, if it scores enough to be its lead."""
+    before = page.leaves[region.first - 1]
+    return before if region.first and _opens_with_sentence(page, region) and scores[before] >= LEAD_SHARE else None
+
+
 def _in_flow(page: Page, sources: dict, listings: set[TagPath], around_core: set[TagPath]) -> set[TagPath]:
-    """The paths that run on with the article. ``sources`` says how many boxes deep that goes under some paths."""
+    """The paths that run on with the article. ``sources`` says how many boxes deep that goes under some paths.
+
+    A box that is named like one around the core is a chapter within a chapter, and counts as no deeper.
+    """
+    chapters = {path.element.names for path in around_core} - {""}
 
     def room(path: TagPath, above: float) -> float:
-        if path.tag in EXHIBIT_TAGS and above > -math.inf and path not in around_core:
+        if path.tag in EXHIBITS and above > -math.inf and path not in around_core:
             above = max(above, 1)
-        return max(sources.get(path, -math.inf), -math.inf if path in listings else above - _is_box(path))
+        is_deeper = _is_box(path) and (path in around_core or path.element.names not in chapters)
+        return max(sources.get(path, -math.inf), -math.inf if path in listings else above - is_deeper)
 
     return {path for path, left in page.hand_down(-math.inf, room).items() if left >= 0}
 
@@ -203,12 +227,20 @@ def _smooth(page: Page, scores: _Scores, weights: _Scores, in_flow: set[TagPath]
     return scores
 
 
+def _opens_with_sentence(page: Page, path: TagPath) -> bool:
+    return page.blocks[path.first].text.endswith(_SENTENCE_ENDS)
+
+
 def _is_box(path: TagPath) -> bool:
     return path.tag in BOX_TAGS or "-" in path.tag
 
 
+def _holds_text(path: TagPath) -> bool:
+    return _is_box(path) or path.tag == "section"
+
+
 def _box_of(path: TagPath) -> TagPath:
-    return next(box for box in path.lineage() if _is_box(box) or box.tag == "section")
+    return next(filter(_holds_text, path.lineage()))
 
 
 def _depth(path: TagPath) -> int:

@@ -94,12 +94,16 @@ def paragraphs(*texts):
     return "".join(f"<p>{text}</p>" for text in texts)
 
 
+def boxed(*texts):
+    return f"<div>{paragraphs(*texts)}</div>"
+
+
 # Without names, an advert within a line is part of that line, and a teaser with a headline or a notice as long as the
 # story is an article.
 TOLD_BY_NAMES_ALONE = {"inline adverts", "teasers with headlines", "form beside a notice"}
 LONG = [sentences(30 + n, 6) for n in range(3)]
 OPENING, CLOSING, CODE = sentences(40, 1), sentences(41, 1), "x = f(1)"
-SHORT_REPLIES = "".join(f"<div>{paragraphs(sentences(50 + n, 1))}</div>" for n in range(3))
+SHORT_REPLIES = "".join(boxed(sentences(50 + n, 1)) for n in range(3))
 PARTS = {
     "sections of unequal length": (
         f'<main><section class="intro">{paragraphs(OPENING)}</section><section class="method"><h2>How</h2>'
@@ -114,6 +118,10 @@ PARTS = {
         f'<h1>Title</h1><div class="lead">{paragraphs(OPENING)}</div><div class="text">{paragraphs(*LONG)}</div>',
         ["Title", OPENING, *LONG],
     ),
+    "lead and text alone": (
+        f'<div class="lead">{paragraphs(NOTE)}</div><div class="text">{paragraphs(*LONG)}</div>',
+        [NOTE, *LONG],
+    ),
     "long lead under the headline": (
         f'<div class="hero"><h1>Title</h1>{paragraphs(NOTE)}</div>'
         f'<div class="text"><h2>How</h2>{paragraphs(*LONG)}</div>',
@@ -130,6 +138,11 @@ PARTS = {
         f'<section id="discussion"><h2>Discussion</h2>{paragraphs(CLOSING)}</section></article>',
         [*LONG, "Baking", OPENING, "Discussion", CLOSING],
     ),
+    "chapters within chapters": (
+        f'<div class="part"><h1>Title</h1>{paragraphs(*LONG)}<div class="part" id="search"><h2>Search</h2>'
+        f'<div class="part" id="legal"><h3>Legal</h3>{paragraphs(CLOSING)}</div></div></div>',
+        ["Title", *LONG, "Search", "Legal", CLOSING],
+    ),
     "headings named like furniture": (
         f'<div class="post">{paragraphs(LONG[0])}<h2 class="section-header">One</h2>{paragraphs(LONG[1])}'
         f'<div class="section-header"><h2>Two</h2></div>{paragraphs(LONG[2])}</div>',
@@ -140,6 +153,14 @@ PARTS = {
         [*LONG, OPENING],
     ),
     "short responses": (f'<article>{paragraphs(*LONG)}<div class="responses">{SHORT_REPLIES}</div></article>', LONG),
+    "unsigned responses nearly as long as the text": (
+        f'<article>{paragraphs(*LONG)}<div class="responses">{boxed(LONG[0]) * 2}</div></article>',
+        LONG,
+    ),
+    "responses that outweigh the text": (
+        f"<article>{paragraphs(OPENING)}{boxed('Ann', LONG[0]) * 4}</article>",
+        [OPENING],
+    ),
     "long responses": (
         f'<article><div>{paragraphs(*LONG)}</div><div class="responses"><h3>Said</h3>{REPLIES}</div></article>',
         LONG,
@@ -224,12 +245,13 @@ def test_a_plain_version_of_the_method_agrees_on_pages_without_hints(seed):
     paths = list(plain_ratios(f"<body>{page}</body>"))
     best = max(ratio for _, ratio in paths)
     scores = {text: ratio / best for own, ratio in paths for text in own}
-    pulls = {text: 1 if score >= 0.5 else 0.3 for text, score in scores.items()}
+    lead = [None, *texts][[scores[text] for text in texts].index(1)]
+    pulls = {text: 1 if score >= (0.15 if text == lead else 0.5) else 0.3 for text, score in scores.items()}
     for _ in range(2):
         row = [scores[text] for text in texts]
         around = {text: max([0, *row[:n]]) + max([0, *row[n + 1 :]]) for n, text in enumerate(texts)}
         for own, _ in paths:
-            lifted = min(pulls[own[0]] * sum(map(around.get, own)) / len(own), 1)
+            lifted = min(max(map(pulls.get, own)) * sum(map(around.get, own)) / len(own), 1)
             scores |= dict.fromkeys(own, max(scores[own[0]], lifted))
     read = tag_paths.read_page(page)
     assert list(map(extraction.score_paths(read).get, read.leaves)) == pytest.approx([scores[text] for text in texts])
