@@ -79,6 +79,8 @@ def align_documents(
     Nothing is shuffled. See the module for odd rows, which get zeros and empty values.
     """
     size = max(len(a.token_bytes), len(b.token_bytes))
+    if size > 1 << ID_BITS:
+        raise ValueError(f"a vocabulary may have {1 << ID_BITS} tokens at most")
     numerals = pa.array([f"{number}{mark}" for number in range(size) for mark in (",", "|", ";", "")])
 
     def describe(ids: pa.Array, aligned: _Alignment) -> list:

@@ -84,7 +84,9 @@ def judge_urls(
     index = measure(index_rules(rules, urls))
     host, path = _lower_ascii(F.regexp_extract("url", _PARTS, 1)), F.regexp_extract("url", _PARTS, 2)
     target = F.when(F.col("is_site"), F.concat(host, path)).otherwise(_lower_ascii(F.col("url")))
-    fits = F.isnotnull("regex") & F.regexp_like(target, F.col("regex"))
+    # A regular expression in a column is compiled anew for each row, so a site's name is first looked for as it stands.
+    is_likely = F.isnotnull("regex") & (~F.col("is_site") | target.contains(F.col("name")))
+    fits = is_likely & F.regexp_like(target, F.col("regex"))
     precedence = F.when(F.col("fits"), F.struct(F.length("name"), "verdict", "name"))
     probes = urls.withColumn("token", F.explode(F.array_append(_url_tokens("url"), _ANY_URL)))
     winners = (
