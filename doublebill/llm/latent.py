@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from doublebill.llm.arrays import bounds_of, scramble
 from doublebill.llm.texts import text_or_empty, text_portions
 from doublebill.llm.words import Words, scan_words
-from doublebill.operators.ranking import top_per_group
+from doublebill.operators.ranking import first_n
 from doublebill.scratch import materialize
 
 # Terms are hashed into slots of this many bits. The lowest bit is the family.
@@ -62,9 +62,11 @@ def choose_terms(docs: DataFrame, per_family: int, text_col: str = "text") -> Te
         yield pa.record_batch({"slot": np.flatnonzero(documents), "documents": documents[documents > 0]})
 
     texts = docs.select(text_or_empty(text_col).alias("text"))
-    counts = texts.mapInArrow(count, "slot long, documents long").groupBy("slot").agg(F.sum("documents").alias("df"))
-    commonest = top_per_group(counts.withColumn("family", F.col("slot") % 2), "family", [-counts.df, "slot"], per_family)
-    slots, documents = (column.to_numpy() for column in commonest.select("slot", "df").toArrow().sort_by("slot").columns)
+    partial = texts.mapInArrow(count, "slot long, documents long")
+    counts = materialize(partial.groupBy("slot").agg(F.sum("documents").alias("documents")))
+    families = (counts.where(F.col("slot") % 2 == family) for family in (0, 1))
+    words, shapes = (first_n(family, [F.desc("documents"), "slot"], per_family) for family in families)
+    slots, documents = map(np.asarray, words.union(shapes).toArrow().sort_by("slot").columns)
     return Terms(slots, 1 + np.log((1 + docs.count()) / (1 + documents)))
 
 
