@@ -201,7 +201,9 @@ def _stretches(turns: DataFrame, size: int, context: int | None) -> DataFrame:
     gathered = F.sort_array(F.collect_list(F.struct(*order, "own"))).alias("rows")
 
     def whole(chosen: DataFrame) -> DataFrame:
-        about = {"segment": F.lit(0), "n_segments": F.ceil(F.size("rows") / size), "is_whole": F.lit(True)}
+        # Where the count is a constant, a filter on it spares Spark this whole branch.
+        count = F.ceil(F.size("rows") / size) if context is None else F.lit(1).cast("long")
+        about = {"segment": F.lit(0), "n_segments": count, "is_whole": F.lit(True)}
         return chosen.withColumn("own", F.lit(True)).groupBy("key.conv_id").agg(gathered).withColumns(about)
 
     if context is None:
