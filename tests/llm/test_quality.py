@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from doublebill.llm import jobs
-from doublebill.llm.latent import choose_terms, embed, fit_basis
+from doublebill.llm.latent import choose_terms, fit_basis
 from doublebill.llm.quality import drop_poor, learn_quality, score_quality, vote
 from doublebill.sources.tables import small_table
 from tests.llm import support
