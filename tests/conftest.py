@@ -9,12 +9,13 @@ from tests.support import checked_plan, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, so a job that relied on the zone would fail."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -39,7 +40,7 @@ def all_written_plans():
         return check_and_write
 
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("parquet", "save"):
+        for name in ("parquet", "save", "saveAsTable"):
             patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
         yield plans
 
