@@ -27,7 +27,9 @@ from doublebill.operators.cohort import (
     Cohort,
     first_n_items,
     first_n_users,
+    load_nested_cohorts,
     load_watches,
+    nested_users,
     opening_arrivals,
     restrict_to_items,
     restrict_to_users,
@@ -91,7 +93,7 @@ from doublebill.operators.rules import (
     rule_confidence,
     titled_pairs_and_rules,
 )
-from doublebill.operators.segments import cohort_sweep, load_nested_cohorts, nested_cohort_rules, segment_counts
+from doublebill.operators.segments import cohort_sweep, nested_cohort_rules, segment_counts
 from doublebill.operators.sketches import (
     audience_sketches,
     estimate_support,
@@ -202,6 +204,7 @@ __all__ = [
     "near_copies",
     "nearest_users",
     "nested_cohort_rules",
+    "nested_users",
     "next_films",
     "number_runs",
     "opening_arrivals",

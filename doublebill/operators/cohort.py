@@ -1,14 +1,15 @@
 """Cohorts: the films listed first in the catalogue, and the users who rated one of them first."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from doublebill.operators.catalogue import current_catalogue
-from doublebill.operators.ranking import first_n
-from doublebill.operators.watches import WATCH, distinct_watches, first_ratings, identified
-from doublebill.scratch import Measured, lookup, materialize, measure
+from doublebill.operators.ranking import first_n, rows_at_ranks
+from doublebill.operators.watches import WATCH, distinct_watches, identified
+from doublebill.scratch import Measured, materialize, measure, measure_and_count
 from doublebill.settings import NUM_MOVIES, checked
 
 # The search for the first users starts with this many log rows per wanted user, and widens by this factor.
@@ -54,11 +55,29 @@ def opening_arrivals(ratings: DataFrame, users: int, items: DataFrame | None = N
     counted = ratings if items is None else restrict_to_items(ratings, items)
     stretch = (users + 1) * ROWS_PER_USER
     while stretch < total:
-        arrivals = measure(user_arrivals(counted.where(F.col("line_no") <= start + (end - start) * stretch // total)))
-        if arrivals.rows > users:
+        opening = counted.where(F.col("line_no") <= start + (end - start) * stretch // total)
+        if (arrivals := measure_and_count(user_arrivals(opening))).rows > users:
             return arrivals
         stretch *= WIDENING
-    return measure(user_arrivals(counted))
+    return measure_and_count(user_arrivals(counted))
+
+
+def nested_users(arrivals: Measured, sizes: Sequence[int]) -> DataFrame:
+    """The arrivals of the largest of some cohorts, each with its ``tier``: the largest size that leaves it out, or 0.
+
+    So a user is among the first ``size`` exactly if ``tier < size``. Only the first arrival beyond each cohort is
+    looked up, and the others are compared with those. The last such bound reaches the scan as a filter.
+    """
+
+    def before(bound: Row) -> Column:
+        line_no = F.col("line_no")
+        return (line_no < bound.line_no) | (line_no == bound.line_no) & (F.col("user_id") < bound.user_id)
+
+    bounds, tier = rows_at_ranks(arrivals, ARRIVAL_ORDER, sizes), F.lit(0)
+    for size, bound in sorted(bounds.items()):
+        tier = F.when(before(bound), tier).otherwise(size)
+    users = arrivals.table.where(before(bounds[max(sizes)])) if max(sizes) in bounds else arrivals.table
+    return users.withColumn("tier", tier)
 
 
 @checked
@@ -66,8 +85,7 @@ def first_n_users(ratings: DataFrame, n: int | None) -> DataFrame:
     """The arrivals of the first ``n`` users in the log, or of all if ``n`` is ``None``."""
     if n is None:
         return user_arrivals(ratings)
-    arrivals = opening_arrivals(ratings, n)
-    return first_n(arrivals.table, ARRIVAL_ORDER, n) if arrivals.rows > n else arrivals.table
+    return nested_users(opening_arrivals(ratings, n), [n]).drop("tier")
 
 
 class Cohort(NamedTuple):
@@ -88,7 +106,7 @@ def select_cohort(
     titles = leading_titles(movies, num_movies)
     selected = restrict_to_items(identified(ratings), titles.lookup)
     if num_users is not None and (arrivals := opening_arrivals(ratings, num_users, titles.lookup)).rows > num_users:
-        selected = restrict_to_users(selected, lookup(first_n(arrivals.table, ARRIVAL_ORDER, num_users)))
+        selected = restrict_to_users(selected, arrivals.as_lookup(nested_users(arrivals, [num_users])))
     return Cohort(distinct_watches(selected), titles)
 
 
@@ -96,17 +114,34 @@ def select_cohort(
 def load_watches(
     movies: DataFrame, ratings: DataFrame, num_users: int | None = None, num_movies: int | None = NUM_MOVIES
 ) -> Cohort:
-    """The cohort of :func:`select_cohort` with its watches stored, ready for several passes.
+    """The cohort of :func:`select_cohort` with its watches stored, ready for several passes."""
+    if num_users is None:
+        watches, titles = select_cohort(movies, ratings, None, num_movies)
+        return Cohort(materialize(watches), titles)
+    watches, titles = _load_tiers(movies, ratings, [num_users], num_movies)
+    return Cohort(watches.drop("tier"), titles)
+
 
-    A log so short that the search for its first users would read all of it is read just once: the watches keep their
-    first lines, and the cap is applied to them if it binds at all.
+@checked
+def load_nested_cohorts(
+    movies: DataFrame, ratings: DataFrame, sizes: Sequence[int], num_movies: int | None = NUM_MOVIES
+) -> Cohort:
+    """The largest of the cohorts, stored. The ``tier`` of :func:`nested_users` on each watch marks out the others."""
+    return _load_tiers(movies, ratings, sizes, num_movies)
+
+
+def _load_tiers(movies: DataFrame, ratings: DataFrame, sizes: Sequence[int], num_movies: int | None) -> Cohort:
+    """Of a long log, only the ratings of the users found in its opening stretch are grouped.
+
+    A log so short that the stretch would be all of it is read once, into a row per user. The write counts those rows,
+    which tells whether a cap binds, and the tiers need no join. Each task sends on a user's films at most once.
     """
-    if num_users is None or ratings.count() > (num_users + 1) * ROWS_PER_USER:
-        watches, titles = select_cohort(movies, ratings, num_users, num_movies)
-        return Cohort(materialize(watches), titles)
     titles = leading_titles(movies, num_movies)
-    firsts = measure(first_ratings(restrict_to_items(ratings, titles.lookup)))
-    watches = firsts.table.select(*WATCH)
-    if firsts.rows > num_users and (arrivals := measure(user_arrivals(firsts.table))).rows > num_users:
-        watches = materialize(restrict_to_users(watches, lookup(first_n(arrivals.table, ARRIVAL_ORDER, num_users))))
-    return Cohort(watches, titles)
+    selected = restrict_to_items(identified(ratings), titles.lookup)
+    if ratings.count() > (max(sizes) + 1) * ROWS_PER_USER:
+        arrivals = opening_arrivals(ratings, max(sizes), titles.lookup)
+        users = arrivals.as_lookup(nested_users(arrivals, sizes).drop("line_no"))
+        return Cohort(materialize(selected.select(*WATCH).join(users, "user_id").distinct()), titles)
+    viewers = selected.groupBy("user_id").agg(F.min("line_no"), F.collect_set("movie_id"))
+    users = nested_users(measure_and_count(viewers.toDF("user_id", "line_no", "films")), sizes)
+    return Cohort(users.select("user_id", F.explode("films").alias("movie_id"), "tier"), titles)

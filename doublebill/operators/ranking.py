@@ -1,8 +1,10 @@
 """Ranks, limits and medians that never bring a large table or a whole group to one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from doublebill.scratch import Measured, full_width, lookup, materialize
@@ -12,6 +14,8 @@ from doublebill.settings import checked
 MAX_SORTED_LIMIT = 10_000
 # Each pass of the median search tells apart this many bits of the value.
 MEDIAN_BITS = 16
+# Each pass of the search for a rank tells apart this many bits, and brings back as many counts as they can number.
+RANK_BITS = 12
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
@@ -40,6 +44,39 @@ def with_position(rows: DataFrame | Measured, order: Sequence[Column | str], nam
     return number_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name).drop("_range")
 
 
+def rows_at_ranks(rows: Measured, order: Sequence[str], ranks: Sequence[int]) -> dict[int, Row]:
+    """The ``order`` columns of the rows at a few 0-based ``ranks``. Ranks beyond the table are left out.
+
+    The first column must hold non-null integers, few of them equal. A large table is not sorted: each pass counts the
+    rows per range of that column and narrows every search to one range, until few enough are left to fetch.
+    """
+    wanted = sorted({rank for rank in ranks if rank < rows.rows})
+    if not wanted:
+        return {}
+    if rows.is_small:
+        ranked = with_position(rows, order, "_rank")
+        return dict(ranked.where(F.col("_rank").isin(wanted)).select("_rank", F.struct(*order)).collect())
+
+    def in_play() -> DataFrame:
+        return rows.table.where(reduce(or_, (value.between(low, high) for low, high, _ in searches.values())))
+
+    value = F.col(order[0]).cast("long")
+    lowest, highest = rows.table.agg(F.min(value), F.max(value)).first()
+    searches = {rank: (lowest, highest, rank) for rank in wanted}
+    shift, fullest = (highest - lowest).bit_length(), rows.rows
+    while shift and fullest > MAX_SORTED_LIMIT:
+        shift, fullest = max(shift - RANK_BITS, 0), 0
+        histogram = sorted(in_play().groupBy(F.shiftright(value, shift)).count().collect())
+        for rank, (low, _, skipped) in searches.items():
+            for cell, count in (entry for entry in histogram if entry[0] >= low >> shift):
+                if skipped < count:
+                    break
+                skipped -= count
+            searches[rank], fullest = (cell << shift, (cell + 1 << shift) - 1, skipped), max(fullest, count)
+    left = sorted(in_play().select(*order).collect())
+    return {rank: [row for row in left if row[0] >= low][skipped] for rank, (low, _, skipped) in searches.items()}
+
+
 @checked
 def first_n(rows: DataFrame, order: Sequence[Column | str], n: int | None) -> DataFrame:
     """The first ``n`` rows in ``order``, or all rows if ``n`` is ``None``."""

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.catalogue import name_rules, with_film_values
-from doublebill.operators.cohort import ARRIVAL_ORDER, Cohort, leading_titles, opening_arrivals, restrict_to_items
+from doublebill.operators.cohort import load_nested_cohorts, restrict_to_items
 from doublebill.operators.pairs import PAIR, basket_pairs
-from doublebill.operators.ranking import with_position
 from doublebill.operators.rules import RULE, both_directions, confident_rules
-from doublebill.operators.watches import WATCH, identified
-from doublebill.scratch import materialize, measure
+from doublebill.scratch import measure
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, NUM_MOVIES, checked
 
 
@@ -29,26 +27,16 @@ def segment_counts(watches: DataFrame, by: str, segments: Mapping[str | int, Col
     return with_film_values(directed, films.lookup, "viewers", viewers="antecedent", consequent_viewers="consequent")
 
 
-@checked
-def load_nested_cohorts(
-    movies: DataFrame, ratings: DataFrame, sizes: Sequence[int], num_movies: int | None = NUM_MOVIES
-) -> Cohort:
-    """The largest of the cohorts. Each watch has its user's 0-based ``position``, which marks out the smaller ones."""
-    titles = leading_titles(movies, num_movies)
-    selected = restrict_to_items(identified(ratings), titles.lookup)
-    arrivals = opening_arrivals(ratings, max(sizes), titles.lookup)
-    queue = with_position(arrivals, ARRIVAL_ORDER, "position")
-    users = arrivals.as_lookup(queue.where(F.col("position") < max(sizes)).select("user_id", "position"))
-    return Cohort(materialize(selected.select(*WATCH).join(users, "user_id").distinct()), titles)
-
-
 @checked
 def nested_cohort_rules(
     watches: DataFrame, sizes: Sequence[int], min_support: int = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """The rules of the first ``num_users`` users, for each of the sizes. ``watches`` has each user's ``position``."""
-    cohorts = {size: F.col("position") < size for size in sizes}
-    counts = segment_counts(watches, "position", cohorts, F.array_max(F.map_values("viewers")) >= min_support)
+    """The rules of the first ``num_users`` users, for each of the sizes.
+
+    Those are the users whose ``tier`` in ``watches`` is below the size. A user's 0-based position will do as the tier.
+    """
+    cohorts = {size: F.col("tier") < size for size in sizes}
+    counts = segment_counts(watches, "tier", cohorts, F.array_max(F.map_values("viewers")) >= min_support)
     size = F.col("num_users")
     rules = (
         counts.select("*", F.explode("shared").alias("num_users", "pair_support"))

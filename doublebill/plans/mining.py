@@ -264,7 +264,7 @@ def cohort_workload(
     """
     watches, _ = ops.load_nested_cohorts(*movies_and_ratings(spark, data_dir), sizes, num_movies)
     caps, size = sorted(set(sizes)), ["num_users"]
-    members = watches.withColumn("num_users", F.explode(F.lit(caps))).where(F.col("position") < F.col("num_users"))
+    members = watches.withColumn("num_users", F.explode(F.lit(caps))).where(F.col("tier") < F.col("num_users"))
     frequent = measure(ops.frequent_items(ops.item_support(members, size), min_support))
     work = (
         members.join(frequent.lookup, [*size, "movie_id"], "left")

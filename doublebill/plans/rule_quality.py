@@ -243,7 +243,7 @@ def cohort_rule_stability(
     ``max_gap`` is the largest difference in confidence among the rules that a cohort shares with the whole.
     """
     ratings = read_table(spark, data_dir, "ratings")
-    users = ops.with_position(ops.user_arrivals(ratings), ["line_no"], "position").drop("line_no")
+    users = ops.with_position(ops.user_arrivals(ratings), ["line_no"], "tier").drop("line_no")
     everyone = users.count()
     cohorts = [(eighths, everyone * eighths // 8) for eighths in (1, 2, 4, 8)]
     watches = materialize(ops.distinct_watches(ratings).join(users, "user_id"))

@@ -9,10 +9,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import files
@@ -71,10 +71,11 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A scratch table and its uncompressed size in bytes."""
+    """A scratch table, its uncompressed size in bytes, and its number of rows if they were ``counted`` in writing."""
 
     table: DataFrame
     size: int
+    counted: int | None = None
 
     @property
     def is_small(self) -> bool:
@@ -84,6 +85,8 @@ class Measured:
     @cached_property
     def rows(self) -> int:
         """The number of rows. A small table is counted by one task, which saves a shuffle."""
+        if self.counted is not None:
+            return self.counted
         return (self.table.coalesce(1) if self.is_small else self.table).count()
 
     @cached_property
@@ -108,6 +111,13 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(table, files.total_bytes(spark, path))
 
 
+def measure_and_count(rows: DataFrame) -> Measured:
+    """Like :func:`measure`, but the write also counts the rows, so that :attr:`Measured.rows` needs no job."""
+    written = Observation()
+    measured = measure(rows.observe(written, F.count("*").alias("rows")))
+    return replace(measured, counted=written.get["rows"])
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` as one side of a join; see :attr:`Measured.lookup`."""
     return measure(rows).lookup

@@ -51,3 +51,14 @@ def test_lower_median_is_exact_over_any_range(spark, spread):
 def test_top_per_group_is_cut_down_before_the_shuffle(users, capsys):
     ops.top_per_group(users.withColumn("side", F.col("user_id") > 0), "side", ["user_id"], 3).explain()
     assert "3, Partial" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("spread", [0, 40, 2**63 - 1])
+def test_rows_at_ranks_are_those_of_a_sort(spark, either_plan, monkeypatch, spread):
+    monkeypatch.setattr(ranking, "MAX_SORTED_LIMIT", 3)
+    draw = random.Random(spread)
+    lines = [-spread, spread, *(draw.randint(-spread, spread) >> draw.choice([0, 58]) for _ in range(198))]
+    rows, ranks = [(line, -user) for user, line in enumerate(lines)], [0, 1, 77, 77, 78, 120, 199, 200, 10**12]
+    table = measure(small_table(spark, rows, "line_no long, user_id long").repartition(3))
+    found = ranking.rows_at_ranks(table, ["line_no", "user_id"], ranks)
+    assert found == {rank: sorted(rows)[rank] for rank in ranks if rank < 200}
