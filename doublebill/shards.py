@@ -26,7 +26,7 @@ class Shards:
     buckets: int
 
     def join(self, decisions: Measured) -> DataFrame:
-        """Left-join a table with at most one row per ``shard``. It is broadcast if small, and else alone is shuffled."""
+        """Left-join a table with at most one row per ``shard``. Only that table moves, by broadcast or shuffle."""
         if decisions.is_small:
             return self.table.join(decisions.lookup, "shard", "left")
         strategy = "shuffle_hash" if decisions.size <= HASHED_BYTES * self.buckets else "merge"
