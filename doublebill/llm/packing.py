@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.scratch import lookup, materialize, measure
+from doublebill.shards import store_shards
 from doublebill.sources.tables import small_table
 
 # A gap is filled exactly by one, two or three pieces.
@@ -39,33 +40,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
     rows.
 
     The rows are stored once with serial numbers, so a retried task cannot hand out a place twice. Ranks come from the
-    counts per input partition, so even the commonest length is never brought together.
+    counts per input partition, and each partition is sent its own places. So at no size are the rows shuffled.
     """
     # Longest first: Parquet sizes its pages by the rows that it has seen, and short ones would lead it to huge pages.
-    stored = materialize(
-        pieces.select(F.struct("*").alias("row"), F.col(length_col).cast("long").alias("length"))
-        .sortWithinPartitions(F.desc("length"))
-        .withColumns({"shard": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    ranks_before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    runs = measure(
-        stored.where(F.col("length") > 0)
+    rows = pieces.select(F.struct("*").alias("row"), F.col(length_col).cast("long").alias("length"))
+    stored = store_shards(rows.withColumn("room", capacity - F.greatest("length", F.lit(0))), "room")
+    runs = materialize(
+        stored.table.where(F.col("length") > 0)
         .groupBy("length", "shard")
-        .agg(F.count("*").alias("count"), F.min("serial").alias("first_serial"))
-        .select("length", "shard", "count", (ranks_before - F.col("first_serial")).alias("shift"))
+        .agg(F.count("*").alias("count"), F.min("serial").alias("run_serial"))
+        .withColumn("run_rank", F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count"))
     )
-    histogram = runs.table.groupBy(F.least("length", F.lit(capacity + 1))).sum("count").collect()
-    layouts = lay_out(dict(histogram), capacity)
-    slots = lookup(small_table(pieces.sparkSession, _slots(layouts), _SLOTS).withColumnRenamed("length", "size"))
+    histogram = runs.groupBy(F.least("length", F.lit(capacity + 1))).sum("count").collect()
+    slots = lookup(small_table(pieces.sparkSession, _slots(lay_out(dict(histogram), capacity)), _SLOTS))
 
-    rank = F.col("serial") + F.col("shift")
-    fits = (F.col("length") == F.col("size")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
-    placed = stored.join(runs.lookup, ["length", "shard"], "left").join(slots, fits, "left")
+    offered = stored.join(measure(_slots_by_shard(runs, slots)))
+    offered = offered.select("row", "length", "serial", F.inline_outer(F.try_element_at("slots", "length")))
+    place = F.col("place")
+    placed = offered.withColumn("place", F.col("serial") - F.col("first_serial"))
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return placed.withColumn("place", rank - F.col("first_rank")).select(
+    return placed.where(place.isNull() | place.between(0, F.col("places") - 1)).select(
         *(F.col("row")[name].alias(name) for name in carried),
         F.expr("first_sequence + place div copies").alias("sequence_id"),
-        F.expr("first_offset + place % copies * size").alias("offset"),
+        F.expr("first_offset + place % copies * length").alias("offset"),
     )
 
 
@@ -178,3 +175,27 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
             next_rank[length] += copies * repeats
             offset += copies * length
         sequence += repeats
+
+
+def _slots_by_shard(runs: DataFrame, slots: DataFrame) -> DataFrame:
+    """For each shard, a map from its lengths to the ``slots`` that its pieces reach, in its own serial numbers.
+
+    A row holds each slot once at most, so the capacity bounds its size.
+    """
+    run_rank, first_rank, end_rank = F.col("run_rank"), F.col("first_rank"), F.col("end_rank")
+    slot = F.struct(
+        (F.col("run_serial") + first_rank - run_rank).alias("first_serial"),
+        (end_rank - first_rank).alias("places"),
+        "copies",
+        "first_sequence",
+        "first_offset",
+    )
+    return (
+        runs.join(slots, "length")
+        .where((first_rank < run_rank + F.col("count")) & (run_rank < end_rank))
+        .repartition("shard")
+        .groupBy("shard", "length")
+        .agg(F.collect_list(slot).alias("slots"))
+        .groupBy("shard")
+        .agg(F.map_from_entries(F.collect_list(F.struct("length", "slots"))).alias("slots"))
+    )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from doublebill.llm import jobs, packing, texts, tokens
@@ -113,3 +114,17 @@ def test_assembling_unplaced_null_and_no_pieces(spark):
     packed = with_clashing_columns(small_table(spark, rows, "sequence_id long, offset long, ids binary"))
     assert_rows(packing.assemble_sequences(packed), [(1, b"ab", [0, 1]), (2, None, [0])])
     assert packing.assemble_sequences(packed.limit(0)).isEmpty()
+
+
+def test_pieces_of_many_partitions_are_placed_without_being_shuffled(spark, either_plan):
+    length = F.when(F.col("id") % 3 == 0, 4).otherwise(F.nullif(F.col("id") * 7 % 17, F.lit(5)))
+    pieces = spark.range(900, numPartitions=45).select("id", length.alias("length"), F.lit("mine").alias("shard"))
+    packed = packing.pack_pieces(pieces, 16)
+    rows = packed.collect()
+    assert sorted(row[:3] for row in rows) == sorted(pieces.collect())
+    assert all((row.sequence_id is None) == (not row.length) for row in rows)
+    layouts = packing.lay_out(Counter(row.length for row in rows if row.length), 16)
+    assert count_valid_sequences([row for row in rows if row.length], 16) == sum(repeats for _, repeats in layouts)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    above_the_pieces, _ = plan.split("FileScan", 1)
+    assert "Exchange" not in above_the_pieces and "Sort" not in above_the_pieces
