@@ -9,7 +9,7 @@ the least work. The statistics decide only the cost: every link is found whateve
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ CELL_BITS = 16
 PROBE_COST = 30
 # A bucket is cut into tiles of about this many entries and as many probes.
 TILE_SIDE = 1024
+# A bucket with up to this many entries is quiet: they and their probes are left out when tiles are sized.
+QUIET_ENTRIES = 16
 # Candidates are verified this many at a time.
 WORK_LIMIT = 1 << 20
 
@@ -45,7 +47,8 @@ def spanning_links(fingerprints: DataFrame, distance: int, n_parts: int | None =
     parts = group_bits(_correlations(total, together), n_parts or choose_parts(total, distance))
     index = _Index(distance, max(total, 1), parts, _crowds(fingerprints, parts, distance))
     postings = fingerprints.mapInArrow(index.postings, "bucket long, fingerprint long, is_probe boolean")
-    return _tiles(postings).mapInArrow(lambda batches: _verify(batches, distance), "fingerprint long, linked long")
+    tiles = _tiles(postings, _grids(fingerprints, index))
+    return tiles.mapInArrow(lambda batches: _verify(batches, distance), "fingerprint long, linked long")
 
 
 def choose_parts(total: int, distance: int) -> int:
@@ -102,22 +105,48 @@ class _Index:
 
     def postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """File each fingerprint in one bucket per part, and send it to probe all buckets within its radii."""
+        names = ["bucket", "fingerprint", "is_probe"]
+        for fingerprints, part, buckets, radii in self._place(batches):
+            yield pa.record_batch([buckets, fingerprints, np.full(len(buckets), False)], names)
+            for apart in range(radii.max(initial=-1) + 1):
+                for rows, probed in self._around(part, buckets, radii >= apart, apart):
+                    yield pa.record_batch([probed, fingerprints[rows], np.full(len(rows), True)], names)
+
+    def homes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each fingerprint and part, the bucket in which it is filed and the radius that it probes from there."""
+        for _, _, buckets, radii in self._place(batches):
+            yield pa.record_batch([buckets, radii], ["bucket", "radius"])
+
+    def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count what some buckets hold and send out, from their ``entries`` and the number ``reaching`` each radius."""
+        names = ["bucket", "entries", "probes"]
+        for batch in batches:
+            buckets = batch["bucket"].to_numpy()
+            reaching = batch["reaching"].flatten().to_numpy().reshape(-1, self.distance + 1)
+            yield pa.record_batch([buckets, batch["entries"], np.zeros_like(buckets)], names)
+            for part, apart in product(range(len(self.parts)), range(self.distance + 1)):
+                sends = (buckets % len(self.parts) == part) & (reaching[:, apart] > 0)
+                for rows, probed in self._around(part, buckets, sends, apart):
+                    yield pa.record_batch([probed, np.zeros_like(probed), reaching[rows, apart]], names)
+
+    def _place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+        """For each batch and part: the fingerprints, the part, and their buckets and radii in it."""
         for batch in batches:
             fingerprints = batch["fingerprint"].to_numpy()
             radii = allot_radii(np.stack([self._costs(fingerprints, part) for part in range(len(self.parts))]))
             for part, bits in enumerate(self.parts):
-                values = _take_bits(fingerprints, bits)
-                yield self._rows(part, values, fingerprints, False)
-                for flipped in range(radii[part].max(initial=-1) + 1):
-                    masks = np.array([sum(flips) for flips in combinations(1 << np.arange(len(bits)), flipped)])
-                    reaching = np.flatnonzero(radii[part] >= flipped)
-                    for chosen in np.array_split(reaching, math.ceil(len(reaching) * len(masks) / WORK_LIMIT)):
-                        probed = (values[chosen, None] ^ masks).ravel()
-                        yield self._rows(part, probed, fingerprints[chosen].repeat(len(masks)), True)
-
-    def _rows(self, part: int, values: np.ndarray, fingerprints: np.ndarray, is_probe: bool) -> pa.RecordBatch:
-        columns = [values * len(self.parts) + part, fingerprints, np.full(len(values), is_probe)]
-        return pa.record_batch(columns, ["bucket", "fingerprint", "is_probe"])
+                yield fingerprints, part, _take_bits(fingerprints, bits) * len(self.parts) + part, radii[part]
+
+    def _around(
+        self, part: int, buckets: np.ndarray, chosen: np.ndarray, apart: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, each ``chosen`` row with every bucket of the part that is exactly ``apart`` bits from its own."""
+        if apart > len(self.parts[part]) or not chosen.any():
+            return
+        masks = np.array([sum(flips) for flips in combinations(1 << np.arange(len(self.parts[part])), apart)])
+        for rows in np.array_split(np.flatnonzero(chosen), math.ceil(chosen.sum() * len(masks) / WORK_LIMIT)):
+            values = buckets[rows, None] // len(self.parts) ^ masks
+            yield rows.repeat(len(masks)), values.ravel() * len(self.parts) + part
 
     def _costs(self, fingerprints: np.ndarray, part: int) -> np.ndarray:
         """Estimated candidates plus the price of the probes, for each radius from -1 and each fingerprint."""
@@ -193,21 +222,29 @@ def _by_distance(histogram: np.ndarray, width: int, distance: int) -> np.ndarray
     return shares
 
 
-def _tiles(postings: DataFrame) -> DataFrame:
+def _grids(fingerprints: DataFrame, index: _Index) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles for each crowded bucket, found without building any probe.
+
+    All fingerprints are counted in their own buckets, and the counts are passed on to the buckets within reach. Quiet
+    buckets pass on nothing, so a tile may get up to ``QUIET_ENTRIES`` more probes from each bucket within that reach.
+    """
+    reaching = F.array(*(F.count_if(F.col("radius") >= apart) for apart in range(index.distance + 1)))
+    homes = fingerprints.mapInArrow(index.homes, "bucket long, radius long").groupBy("bucket")
+    busy = homes.agg(F.count("*").alias("entries"), reaching.alias("reaching")).where(F.col("entries") > QUIET_ENTRIES)
+    sides = (F.greatest(F.ceil(F.sum(side) / TILE_SIDE), F.lit(1)) for side in ("entries", "probes"))
+    grids = busy.mapInArrow(index.loads, "bucket long, entries long, probes long").groupBy("bucket").agg(*sides)
+    return grids.toDF("bucket", "rows", "columns").where(F.greatest("rows", "columns") > 1)
+
+
+def _tiles(postings: DataFrame, grids: DataFrame) -> DataFrame:
     """The ``entries`` and ``probes`` of each bucket that has both. A crowded bucket becomes a grid of bounded tiles."""
     is_probe, fingerprint = F.col("is_probe"), F.col("fingerprint")
-    sides = postings.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_probe) / TILE_SIDE).alias("rows"),
-        F.ceil(F.count_if(is_probe) / TILE_SIDE).alias("columns"),
-    )
-    crowded = lookup(sides.where(F.greatest("rows", "columns") > 1))
     rows, columns, salt = F.col("rows"), F.col("columns"), F.xxhash64("fingerprint")
     own_row = F.sequence(F.pmod(salt, rows) * columns, (F.pmod(salt, rows) + 1) * columns - 1)
     own_column = F.sequence(F.pmod(salt, columns), rows * columns - 1, columns)
     return (
-        postings.join(crowded, "bucket", "left")
+        postings.join(lookup(grids), "bucket", "left")
         .fillna(1, ["rows", "columns"])
-        .where(rows * columns > 0)
         .select(*postings.columns, F.explode(F.when(is_probe, own_column).otherwise(own_row)).alias("tile"))
         .repartition("bucket", "tile")
         .groupBy("bucket", "tile")

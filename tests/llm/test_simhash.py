@@ -1,8 +1,11 @@
+import math
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -52,6 +55,34 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, monkeypatch, dis
     assert smallest_reached(values, links) == smallest_reached(values, close_pairs(values, distance))
 
 
+@pytest.mark.parametrize("quiet", [0, hamming.QUIET_ENTRIES])
+def test_tiles_are_sized_without_building_the_probes(spark, monkeypatch, either_plan, quiet):
+    monkeypatch.setattr(hamming, "TILE_SIDE", 20)
+    monkeypatch.setattr(hamming, "QUIET_ENTRIES", quiet)
+    draw = random.Random(5)
+    crowd = {signed(sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))) for _ in range(500)}
+    values = {value: value for value in crowd | {signed(draw.getrandbits(64)) for _ in range(500)}}
+    table = small_table(spark, zip(values), "fingerprint long").coalesce(2)
+    parts = [list(range(first, 64, 3)) for first in range(3)]
+    index = hamming._Index(3, len(values), parts, hamming._crowds(table, parts, 3))
+    postings = pa.Table.from_batches(index.postings([pa.record_batch({"fingerprint": list(values)})]))
+    loads = Counter(zip(postings["bucket"].to_pylist(), postings["is_probe"].to_pylist()))
+    exact = {bucket: [max(math.ceil(loads[bucket, side] / 20), 1) for side in (False, True)] for bucket, _ in loads}
+    grids = {bucket: sides for bucket, *sides in hamming._grids(table, index).collect()}
+    if not quiet:
+        assert grids == {bucket: sides for bucket, sides in exact.items() if max(sides) > 1}
+    assert max(rows for rows, _ in grids.values()) > 3
+    assert all(grids.get(bucket, [1])[0] == rows for bucket, (rows, _) in exact.items())
+    links = hamming.spanning_links(table, 3).collect()
+    assert smallest_reached(values, links) == smallest_reached(values, close_pairs(values, 3))
+
+
+def test_a_radius_may_exceed_the_width_of_its_part(spark):
+    values = {value: value for value in (0, 2**20 - 1, 2**40 - 1, -1)}
+    links = hamming.spanning_links(small_table(spark, zip(values), "fingerprint long"), 20, 32).collect()
+    assert smallest_reached(values, links) == smallest_reached(values, close_pairs(values, 20))
+
+
 def test_radii_are_the_cheapest_that_add_up():
     costs = np.random.default_rng(4).exponential(size=(3, 5, 200)).cumsum(axis=1) ** 2
     radii = hamming.allot_radii(costs)
