@@ -7,8 +7,8 @@ from doublebill.llm.html_blocks import HEADINGS, Element
 # Tags, and words or parts of words in a class, role or id, with which pages mark what surrounds an article.
 FURNITURE_WORDS = frozenset(
     "ad ads adv aside comment complementary consent contentinfo copyright dialog disclaimer form gdpr legal login "
-    "masthead modal nav notice overlay pager pagination popup promo recommended related replies reply respond search "
-    "share sharing signup social subscribe toolbar topbar topnav widget".split()
+    "masthead modal nav notice overlay pager pagination popup promo recommended related replies reply respond "
+    "responses search share sharing signup social subscribe toolbar topbar topnav widget".split()
 )
 FURNITURE_STEMS = re.compile(
     "adsby|advert|banner|breadcrumb|commentlist|comments|cookie|disqus|footer|menu|navbar|navigation|newsletter|"
@@ -34,9 +34,9 @@ def name_words(element: Element) -> set[str]:
     """
     if element.tag in HEADINGS:
         return set()
-    anchor = _words(element.anchor)
+    anchor = words_in(element.anchor)
     is_title = element.opener in HEADINGS and not all(map(FURNITURE_STEMS.search, anchor))
-    return _words(f"{element.tag} {element.names}") | (set() if is_title else anchor)
+    return words_in(f"{element.tag} {element.names}") | (set() if is_title else anchor)
 
 
 def furniture_marks(words: set[str]) -> set[str]:
@@ -49,5 +49,6 @@ def content_weight(words: set[str]) -> float:
     return max((CONTENT_WEIGHTS.get(word, 1.0) for word in words), default=1.0)
 
 
-def _words(names: str) -> set[str]:
+def words_in(names: str) -> set[str]:
+    """The words of some names, in lower case."""
     return {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", names))}

@@ -5,7 +5,7 @@ The paragraphs of an article share a path from the root, and that path carries m
 1. Text length and punctuation are added up per path and fused into one ratio (:mod:`~doublebill.llm.tag_paths`).
 2. The path with the best ratio is the *core*, and the part of the page that holds it and its title is the *region*.
 3. Scores are smoothed along page order, so that headings, code and short chapters share in the text around them.
-4. The paths whose smoothed score reaches a threshold are kept.
+4. The paths whose smoothed score reaches a threshold are kept. A subheading goes if all of its chapter does.
 
 Names weigh the ratios but never rule a path out: whatever holds the core lays out the page, whatever it is called.
 """
@@ -17,7 +17,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from doublebill.llm.html_blocks import EXHIBITS, HEADINGS
-from doublebill.llm.html_hints import LAYOUT_MARKS, content_weight, furniture_marks, name_words
+from doublebill.llm.html_hints import LAYOUT_MARKS, content_weight, furniture_marks, name_words, words_in
 from doublebill.llm.tag_paths import MAX_LINKED, Page, TagPath, read_page
 from doublebill.llm.texts import map_texts
 
@@ -60,7 +60,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     page = read_page(html)
     scores = score_paths(page)
-    return "\n".join(block.text for block, path in zip(page.blocks, page.leaves) if scores.get(path, -1) >= threshold)
+    kept = [place for place, path in enumerate(page.leaves) if scores.get(path, -1) >= threshold]
+    return "\n".join(page.blocks[place].text for place in _without_captions(page, kept))
 
 
 def score_paths(page: Page) -> _Scores:
@@ -87,7 +88,10 @@ def score_paths(page: Page) -> _Scores:
     shares = page.hand_down(beyond, share)
     scores = {path: path.ratio / core.ratio * weights[path] * shares[path] for path in page.paths if path.places}
     boxes = page.hand_down(None, lambda path, above: path if _holds_text(path) else above)
-    sources = {boxes[path]: 0 for path, score in scores.items() if score >= BODY_SHARE}
+    bodies = {boxes[path] for path, score in scores.items() if score >= BODY_SHARE}
+    inside = (path for path in page.paths if path.parent in bodies and path.parent not in frames)
+    passages = {path for path in inside if _is_passage(page, path)} - listings - around_core
+    sources = dict.fromkeys(bodies | passages, 0)
     sources[title or _lead_before(page, region, scores)] = 0
     sources[region] = 0 if region in frames else _depth(core) - _depth(region)
     return _smooth(page, scores, weights, _in_flow(page, sources, listings, around_core))
@@ -200,6 +204,17 @@ def _lead_before(page: Page, region: TagPath, scores: _Scores) -> TagPath | None
     return before if region.first and _opens_with_sentence(page, region) and scores[before] >= LEAD_SHARE else None
 
 
+def _is_passage(page: Page, path: TagPath) -> bool:
+    """Whether a path is one plain box of paragraphs or lists, which continues the body of text that it stands in.
+
+    Several sentences without a caption are left to their own ratios, since unsigned replies look the same.
+    """
+    if path.tag != "div" or path.n_elements > 1 or path.places or not path.n_blocks or path.element.has_field:
+        return False
+    is_one_piece = path.n_blocks == 1 or not _opens_with_sentence(page, path)
+    return is_one_piece and not furniture_marks(words_in(path.element.anchor))
+
+
 def _in_flow(page: Page, sources: dict, listings: set[TagPath], around_core: set[TagPath]) -> set[TagPath]:
     """The paths that run on with the article. ``sources`` says how many boxes deep that goes under some paths.
 
@@ -227,6 +242,18 @@ def _smooth(page: Page, scores: _Scores, weights: _Scores, in_flow: set[TagPath]
     return scores
 
 
+def _without_captions(page: Page, kept: list[int]) -> list[int]:
+    """The kept blocks, less the subheadings whose whole chapter was dropped, such as "Read next" over a menu."""
+    left: list[int] = []
+    for place in reversed(kept[1:]):
+        path, following = page.leaves[place], page.leaves[left[-1]].tag if left else "h1"
+        had_chapter = path.tag in HEADINGS and (place < path.parent.last or path.parent.element.has_field)
+        lost_it = following in HEADINGS and following <= path.tag and left[-1:] != [place + 1]
+        if not (had_chapter and lost_it):
+            left.append(place)
+    return kept[:1] + left[::-1]
+
+
 def _opens_with_sentence(page: Page, path: TagPath) -> bool:
     return page.blocks[path.first].text.endswith(_SENTENCE_ENDS)
 

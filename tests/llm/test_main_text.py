@@ -165,6 +165,26 @@ PARTS = {
         f'<article><div>{paragraphs(*LONG)}</div><div class="responses"><h3>Said</h3>{REPLIES}</div></article>',
         LONG,
     ),
+    "closing note": (f"<article>{paragraphs(*LONG)}{boxed(CLOSING)}</article>", [*LONG, CLOSING]),
+    "closing chapter": (
+        f'<div class="post"><h1>Title</h1>{paragraphs(*LONG)}<div><h2>End</h2>{paragraphs(CLOSING)}</div></div>',
+        ["Title", *LONG, "End", CLOSING],
+    ),
+    "closing list and warning": (
+        f'<main>{paragraphs(*LONG)}<div><ul><li>one<li>two</ul></div>{boxed("Warning", CLOSING)}</main>',
+        [*LONG, "one", "two", "Warning", CLOSING],
+    ),
+    "bare responses": (f"<article>{paragraphs(*LONG)}{boxed(OPENING, CLOSING)}</article>", LONG),
+    "one response under a caption": (
+        f'<article>{paragraphs(*LONG)}<div><h3>Said</h3>{boxed("Ann", CLOSING)}</div></article>',
+        LONG,
+    ),
+    "captions of menus and forms": (
+        f"<article>{paragraphs(LONG[0])}<h2>Read next</h2><h3>Today</h3>{LINKS}<h2>Empty</h2><h2>Two</h2>{LINKS}"
+        f"{paragraphs(*LONG[1:])}<h3>Write to us</h3><form><textarea></textarea></form></article>",
+        [LONG[0], "Empty", "Two", *LONG[1:]],
+    ),
+    "closing heading over a picture": (f"<article>{paragraphs(*LONG)}<h2>Map</h2><img></article>", [*LONG, "Map"]),
     "questions and answers within the text": (
         f"<article>{paragraphs(LONG[0])}{f'<div><b>Why</b>{paragraphs(OPENING)}</div>' * 2}"
         f"{paragraphs(LONG[1])}</article>",
@@ -272,6 +292,16 @@ def test_a_chapter_whose_id_repeats_its_heading_is_no_furniture(heading):
     assert main_text(f"<article>{STORY}{chapter}{boxes}").split("\n") == [*BLOCKS, heading, NOTE]
 
 
+@pytest.mark.parametrize("inside", [paragraphs(CLOSING), f"<h3>Said</h3>{paragraphs(OPENING, CLOSING)}"])
+def test_only_its_name_tells_a_flat_box_of_responses_from_a_closing_note(inside):
+    assert main_text(f'<article>{paragraphs(*LONG)}<div class="responses">{inside}</div></article>').split("\n") == LONG
+
+
+def test_a_closing_box_with_a_field_or_a_doubtful_id_is_no_passage():
+    boxes = f'<div id="share-this"><h2>Share</h2>{paragraphs(CLOSING)}</div><div>{paragraphs(OPENING)}<input></div>'
+    assert main_text(f"<article>{paragraphs(*LONG)}{boxes}</article>").split("\n") == LONG
+
+
 def test_a_page_that_is_only_a_form_to_fill_in_has_no_text():
     assert main_text("<form><h2>Sign in</h2><p>Please enter your name, then your password.</p><input></form>") == ""
 
