@@ -25,15 +25,16 @@ from doublebill.operators.changes import (
 from doublebill.operators.closures import closed_itemsets
 from doublebill.operators.cohort import (
     Cohort,
+    cohort_baskets,
     first_n_items,
     first_n_users,
+    leading_titles,
     load_nested_cohorts,
     load_watches,
     nested_users,
     opening_arrivals,
     restrict_to_items,
     restrict_to_users,
-    select_cohort,
     user_arrivals,
 )
 from doublebill.operators.communities import find_communities
@@ -151,6 +152,7 @@ __all__ = [
     "bucket_mates",
     "closed_itemsets",
     "co_watching_by_likeness",
+    "cohort_baskets",
     "cohort_sweep",
     "compare_editions",
     "confident_rules",
@@ -191,6 +193,7 @@ __all__ = [
     "label_rules",
     "labelled_union",
     "last_ratings",
+    "leading_titles",
     "load_nested_cohorts",
     "load_watches",
     "long_baskets",
@@ -228,7 +231,6 @@ __all__ = [
     "rule_spans",
     "sample_users",
     "segment_counts",
-    "select_cohort",
     "similar_audiences",
     "sitting_pairs",
     "sittings",

@@ -1,6 +1,7 @@
 """Cohorts: the films listed first in the catalogue, and the users who rated one of them first."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -96,28 +97,33 @@ class Cohort(NamedTuple):
 
 
 @checked
-def select_cohort(
-    movies: DataFrame, ratings: DataFrame, num_users: int | None = None, num_movies: int | None = NUM_MOVIES
-) -> Cohort:
-    """Select the leading films, then the leading users among their raters. ``None`` lifts a cap.
+def cohort_baskets(ratings: DataFrame, items: Measured, num_users: int | None, entry: str = "movie_id") -> Measured:
+    """One stored row for each of the first ``num_users`` to rate one of ``items``: ``user_id`` and their ``basket``.
 
-    The watches are not computed yet, so the caller can write them straight to where they belong.
+    A basket holds, ascending and once each, the column ``entry`` of those items. The ratings are shuffled once, and
+    each task sends on a user's entries at most once.
     """
-    titles = leading_titles(movies, num_movies)
-    selected = restrict_to_items(identified(ratings), titles.lookup)
-    if num_users is not None and (arrivals := opening_arrivals(ratings, num_users, titles.lookup)).rows > num_users:
+    selected = identified(ratings).select("line_no", *WATCH).join(items.lookup, "movie_id")
+    if num_users is not None and _is_long(ratings, num_users):
+        arrivals = opening_arrivals(ratings, num_users, items.lookup)
         selected = restrict_to_users(selected, arrivals.as_lookup(nested_users(arrivals, [num_users])))
-    return Cohort(distinct_watches(selected), titles)
+    viewers = _store_baskets(selected, entry)
+    if num_users is not None and viewers.rows > num_users:
+        viewers = replace(viewers, table=nested_users(viewers, [num_users]), counted=num_users)
+    return replace(viewers, table=viewers.table.select("user_id", F.sort_array("basket").alias("basket")))
 
 
 @checked
 def load_watches(
     movies: DataFrame, ratings: DataFrame, num_users: int | None = None, num_movies: int | None = NUM_MOVIES
 ) -> Cohort:
-    """The cohort of :func:`select_cohort` with its watches stored, ready for several passes."""
+    """Select the leading films, then the leading users among their raters. ``None`` lifts a cap.
+
+    The watches are stored, ready for several passes.
+    """
     if num_users is None:
-        watches, titles = select_cohort(movies, ratings, None, num_movies)
-        return Cohort(materialize(watches), titles)
+        titles = leading_titles(movies, num_movies)
+        return Cohort(materialize(distinct_watches(restrict_to_items(identified(ratings), titles.lookup))), titles)
     watches, titles = _load_tiers(movies, ratings, [num_users], num_movies)
     return Cohort(watches.drop("tier"), titles)
 
@@ -138,10 +144,20 @@ def _load_tiers(movies: DataFrame, ratings: DataFrame, sizes: Sequence[int], num
     """
     titles = leading_titles(movies, num_movies)
     selected = restrict_to_items(identified(ratings), titles.lookup)
-    if ratings.count() > (max(sizes) + 1) * ROWS_PER_USER:
+    if _is_long(ratings, max(sizes)):
         arrivals = opening_arrivals(ratings, max(sizes), titles.lookup)
         users = arrivals.as_lookup(nested_users(arrivals, sizes).drop("line_no"))
         return Cohort(materialize(selected.select(*WATCH).join(users, "user_id").distinct()), titles)
-    viewers = selected.groupBy("user_id").agg(F.min("line_no"), F.collect_set("movie_id"))
-    users = nested_users(measure_and_count(viewers.toDF("user_id", "line_no", "films")), sizes)
-    return Cohort(users.select("user_id", F.explode("films").alias("movie_id"), "tier"), titles)
+    users = nested_users(_store_baskets(selected, "movie_id"), sizes)
+    return Cohort(users.select("user_id", F.explode("basket").alias("movie_id"), "tier"), titles)
+
+
+def _is_long(ratings: DataFrame, users: int) -> bool:
+    """Whether the opening stretch for so many users is less than the whole log."""
+    return ratings.count() > (users + 1) * ROWS_PER_USER
+
+
+def _store_baskets(ratings: DataFrame, entry: str) -> Measured:
+    """Each user's arrival, and their distinct values of the column ``entry`` as ``basket``."""
+    viewers = ratings.groupBy("user_id").agg(F.min("line_no").alias("line_no"), F.collect_set(entry).alias("basket"))
+    return measure_and_count(viewers)

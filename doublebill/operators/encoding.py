@@ -1,7 +1,5 @@
 """Dense numbers for users and films, and watch vectors over them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +25,12 @@ def item_titles(movies: DataFrame, items: DataFrame | None = None) -> DataFrame:
     return index_items(films.select("movie_id", "title")).select("movie_id", "movie_idx", "title")
 
 
-def sparse_vectors(watches: DataFrame, item_index: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each user's watch vector as its ``width`` and the ascending ``positions`` that hold a 1.
-
-    ``carry`` names columns of the watches that belong to the user and come along.
-    """
+def sparse_vectors(watches: DataFrame, item_index: DataFrame) -> DataFrame:
+    """Each user's watch vector as its ``width`` and the ascending ``positions`` that hold a 1."""
     slots = measure(item_index.select("movie_id", F.col("movie_idx").cast("int")))
     return (
         watches.join(slots.lookup, "movie_id")
-        .groupBy("user_id", *carry)
+        .groupBy("user_id")
         .agg(F.lit(slots.rows).cast("long").alias("width"), F.sort_array(F.collect_set("movie_idx")).alias("positions"))
     )
 

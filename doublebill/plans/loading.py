@@ -7,7 +7,7 @@ from doublebill import operators as ops
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import movies_and_ratings
-from doublebill.scratch import lookup, measure, spread
+from doublebill.scratch import lookup, measure, measure_and_count, spread
 from doublebill.settings import NUM_MOVIES, NUM_USERS, checked
 from doublebill.sources.data_folder import read_table
 from doublebill.sources.results import WATCHES
@@ -72,14 +72,17 @@ def load_cohort_vectors(
     ``output`` receives the cohort's ``watches``, its ``vectors`` as arrays of flags and the ``titles`` of the slots.
     The result shows the flags joined by commas.
     """
-    watches, titles = ops.select_cohort(*movies_and_ratings(spark, data_dir), num_users, num_movies)
+    movies, ratings = movies_and_ratings(spark, data_dir)
+    slots = measure_and_count(ops.index_items(ops.leading_titles(movies, num_movies)))
+    baskets = ops.cohort_baskets(ratings, slots, num_users, "movie_idx")
+    watched = baskets.table.select("user_id", F.explode("basket").alias("movie_idx"))
+    numbered = spread(ops.index_users(baskets), "user_id") if baskets.is_small else ops.index_users(baskets)
+    sparse = numbered.withColumns({"width": F.lit(slots.rows), "positions": F.col("basket").cast("array<int>")})
     store = Store(spark, output)
     with store.commit("load"):
-        watches = store.replace(WATCHES, watches)
-        slots = store.replace(SLOTS, ops.index_items(titles))
-        users = measure(watches.select("user_id").distinct())
-        numbered = spread(watches, "user_id").join(users.as_lookup(ops.index_users(users)), "user_id")
-        vectors = store.replace(VECTORS, ops.watch_vectors(ops.sparse_vectors(numbered, slots, carry=["user_idx"])))
+        store.replace(WATCHES, watched.join(slots.lookup, "movie_idx"))
+        store.replace(SLOTS, slots.table)
+        vectors = store.replace(VECTORS, ops.watch_vectors(sparse))
     return vectors.withColumn("watched", comma_list("watched"))
 
 

@@ -3,12 +3,16 @@ import random
 import pytest
 
 from doublebill import operators as ops
+from doublebill import plans
 from doublebill.operators import cohort
 from doublebill.scratch import measure_and_count
+from doublebill.sources.results import WATCHES
+from doublebill.sources.store import Store
 from doublebill.sources.tables import SCHEMAS, small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 LISTED = range(6)
+MOVIES = [(film, film, f"Film {film}", None) for film in LISTED]
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +25,12 @@ def log():
 
 @pytest.fixture(scope="module")
 def inputs(spark, log):
-    movies = [(film, film, f"Film {film}", None) for film in LISTED]
-    return small_table(spark, movies, SCHEMAS["movies"]), small_table(spark, log, SCHEMAS["ratings"])
+    return small_table(spark, MOVIES, SCHEMAS["movies"]), small_table(spark, log, SCHEMAS["ratings"])
+
+
+@pytest.fixture(scope="module")
+def log_dir(log, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("log"), movies=MOVIES, ratings=log)
 
 
 def plain_tiers(log, sizes):
@@ -44,6 +52,24 @@ def test_a_cap_binds_only_below_the_number_of_users(inputs, log, cap):
     assert_rows(ops.load_watches(*inputs, cap).watches, (row[:2] for row in plain_tiers(log, [cap])))
 
 
+@pytest.mark.parametrize(("rows_per_user", "cap"), [(1, 20), (1000, 20), (1000, 0), (1000, None)])
+def test_stored_vectors_and_watches_are_those_of_the_cohort(
+    spark, log, log_dir, tmp_path, either_plan, monkeypatch, rows_per_user, cap
+):
+    monkeypatch.setattr(cohort, "ROWS_PER_USER", rows_per_user)
+    watches = {row[:2] for row in plain_tiers(log, [len(log) if cap is None else cap])}
+    users = sorted({user for user, _ in watches})
+    flags = (",".join(str(int((user, film) in watches)) for film in LISTED) for user in users)
+    vectors = plans.load_cohort_vectors(spark, log_dir, num_users=cap, output=str(tmp_path))
+    assert_rows(vectors, zip(users, range(len(users)), flags))
+    assert_rows(Store(spark, tmp_path).read(WATCHES), watches)
+
+
+def test_the_vectors_of_a_short_log_come_from_one_grouping_of_it(spark, log_dir, written_plans):
+    plans.load_cohort_vectors(spark, log_dir, num_users=40)
+    assert sum("Aggregate(keys=[user_id" in plan for plan in written_plans) == 1
+
+
 def test_a_short_log_is_stored_once_beside_the_titles(inputs, written_plans):
     ops.load_nested_cohorts(*inputs, [5, 40])
     assert len(written_plans) == 2
