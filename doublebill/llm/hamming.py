@@ -140,7 +140,7 @@ class _Index:
     def _around(
         self, part: int, buckets: np.ndarray, chosen: np.ndarray, apart: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In portions, each ``chosen`` row with every bucket of the part that is exactly ``apart`` bits from its own."""
+        """In portions, each ``chosen`` row with every bucket of the part exactly ``apart`` bits from its own."""
         if apart > len(self.parts[part]) or not chosen.any():
             return
         masks = np.array([sum(flips) for flips in combinations(1 << np.arange(len(self.parts[part])), apart)])
