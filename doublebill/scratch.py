@@ -7,7 +7,7 @@ lineage, outlives any executor and gives it a known size, which decides whether
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill import files
+from doublebill.session import default_settings
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+# A task sorts or groups this many narrow rows in about 100 MB.
+ROWS_PER_TASK = 1_000_000
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -129,9 +132,23 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, "1")) for name in settings))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over every core ahead of a step that multiplies them. Left alone, Spark would pack them by size."""
-    return rows.repartition(full_width(rows.sparkSession), *keys)
+def spread(rows: DataFrame, *keys: Column | str, load: int = 0) -> DataFrame:
+    """Hash rows over every core ahead of a step that multiplies them. Left alone, Spark would pack them by size.
+
+    ``load`` is the number of rows or array entries that the step holds in all. A larger one makes more tasks.
+    """
+    return rows.repartition(max(full_width(rows.sparkSession), load // ROWS_PER_TASK), *keys)
+
+
+def sized_for(spark: SparkSession, load: int) -> AbstractContextManager[None]:
+    """Settings under which the jobs that a block runs on ``load`` rows get more tasks instead of larger ones."""
+    tasks = load // ROWS_PER_TASK
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(full_width(spark), tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.maxPartitionBytes": "16m",
+    }
+    return default_settings(spark, settings if tasks > spark.sparkContext.defaultParallelism else {})
 
 
 def _write(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:

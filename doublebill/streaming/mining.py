@@ -8,12 +8,13 @@ from doublebill import operators as ops
 from doublebill.incremental import counts, watch_table
 from doublebill.scratch import lookup
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
-from doublebill.sources.results import FILM_COUNTS, TITLED_RULES
+from doublebill.sources.results import FILM_COUNTS, TITLED_RULES, WATCHES
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
-from doublebill.streaming.watches import new_pairs
+from doublebill.streaming.state import remember
 
 SUPPORTS = Table("supports", f"{FILM_COUNTS.schema}, frequent boolean")
+COUNTED_WATCHES = Table("counted_watches", WATCHES.schema, order=tuple(ops.WATCH))
 
 
 @checked
@@ -38,7 +39,7 @@ def track_supports(
 
 def track_pair_counts(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``film_counts`` and ``pair_counts`` current. A batch pairs only its new watches with their users' films."""
-    return for_each_batch(new_pairs(ratings), store, lambda batch: counts.add_pairs(store, batch), interval)
+    return for_each_batch(ratings, store, lambda batch: _count_new_watches(store, batch), interval)
 
 
 @checked
@@ -57,7 +58,11 @@ def track_rules(
     titles = lookup(ops.current_catalogue(movies).select("movie_id", "title"))
 
     def update(batch: DataFrame) -> None:
-        counts.add_pairs(store, batch)
+        _count_new_watches(store, batch)
         store.replace(TITLED_RULES, ops.name_rules(counts.current_rules(store, min_support, min_confidence), titles))
 
-    return for_each_batch(new_pairs(ops.restrict_to_items(ratings, titles)), store, update, interval)
+    return for_each_batch(ops.restrict_to_items(ratings, titles), store, update, interval)
+
+
+def _count_new_watches(store: Store, ratings: DataFrame) -> None:
+    counts.update_counts(store, remember(store, COUNTED_WATCHES, ops.identified(ratings).select(*ops.WATCH)))

@@ -1,9 +1,30 @@
-"""Protecting a stream's keyed state from floods."""
+"""What a stream remembers of its past, and protecting that from floods."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doublebill.incremental.lookups import looking_up, rows_matching
+from doublebill.scratch import materialize, measure, sized_for
+from doublebill.sources.store import Store, Table
+
+
+def remember(store: Store, history: Table, batch: DataFrame) -> DataFrame:
+    """Add to a ``history`` that is sorted by user those rows of a batch that it lacks.
+
+    The result has each of them once with a ``shift`` of 1, and at least their users' earlier rows with 0. If the users
+    are too many to broadcast, picking out their rows would shuffle the history twice, so all of it comes along.
+    """
+    users = measure(batch.select("user_id").distinct()) if store.paths(history.name) else None
+    known = store.read(history, only=rows_matching(users, ["user_id"]) if users and users.is_small else None)
+    both = known.withColumn("shift", F.lit(0)).unionByName(thin_out(batch).withColumn("shift", F.lit(1)))
+    with sized_for(store.spark, batch.count() + store.read(history).count()), looking_up(store.spark):
+        marked = both.repartition("user_id").groupBy(*history.columns).agg(F.min("shift").alias("shift"))
+        marked = materialize(marked.sortWithinPartitions("user_id"))
+        store.accumulate(history, marked.where(F.col("shift") == 1))
+    return marked
 
 
 def thin_out(stream: DataFrame) -> DataFrame:

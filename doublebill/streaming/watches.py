@@ -1,4 +1,4 @@
-"""New watches and the pairs that they complete. Both come from Spark's keyed state, so no batch rereads the past."""
+"""New watches. They come from Spark's keyed state, so no batch rereads the past."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,6 @@ def new_watches(ratings: DataFrame) -> DataFrame:
     return thin_out(ops.identified(ratings).select(*ops.WATCH)).dropDuplicates()
 
 
-def new_pairs(ratings: DataFrame) -> DataFrame:
-    """Each user's pairs ``movie_a <= movie_b``, once, in the batch that brings the second film. Aggregate the result.
-
-    The new watches are joined with themselves. The join's state has one entry per watch under its user, so a new watch
-    adds to it and reads only that user's films. A film's pair with itself marks the watch as new.
-    """
-    watches = new_watches(ratings)
-    one, other = (watches.withColumnRenamed("movie_id", side) for side in ops.PAIR)
-    return one.join(other, "user_id").where(F.col("movie_a") <= F.col("movie_b"))
-
-
 def track_watches(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append each user and film to the folder ``watch_feed`` the first time they come. Other streams can read it."""
     return start_query(new_watches(ratings).writeStream.format("parquet").option("path", _feed(store)), store, interval)

@@ -11,7 +11,7 @@ from doublebill.sources.results import TITLED_RULES
 from doublebill.sources.store import Store
 from doublebill.sources.tables import SCHEMAS, small_table
 from doublebill.streaming import jobs, runner
-from doublebill.streaming.mining import track_pair_counts, track_rules
+from doublebill.streaming.mining import COUNTED_WATCHES, track_pair_counts, track_rules
 from doublebill.streaming.trending import track_trending
 from tests.support import (
     assert_matches_sql,
@@ -112,7 +112,7 @@ def test_trending_films(spark, odd_tables, deliver, folders):
 
 @pytest.mark.parametrize(
     ("track", "steps", "most_writes"),
-    [(track_pair_counts, {"dedupe", "symmetricHashJoin"}, 4), (track_trending, {"dedupe", "stateStoreSave"}, 8)],
+    [(track_pair_counts, {"counted_watches"}, 4), (track_trending, {"dedupe", "stateStoreSave"}, 8)],
 )
 def test_a_new_watch_costs_a_few_state_writes_however_long_the_history(spark, tmp_path, track, steps, most_writes):
     inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "output")
@@ -120,9 +120,21 @@ def test_a_new_watch_costs_a_few_state_writes_however_long_the_history(spark, tm
         write_rows(inbox / f"{name}.parquet", "ratings", ratings_of(baskets))
         query = track(spark.readStream.schema(SCHEMAS["ratings"]).parquet(str(inbox)), store)
         query.awaitTermination()
-    state = query.lastProgress.stateOperators
-    assert {step.operatorName for step in state} == steps
-    assert 0 < sum(step.numRowsUpdated for step in state) <= most_writes
+    writes = [(step.operatorName, step.numRowsUpdated) for step in query.lastProgress.stateOperators]
+    for table in (COUNTED_WATCHES,):
+        added = set(store.paths(table.name)) - set(store.paths(table.name, as_of="stream-0"))
+        writes += [(table.name, spark.read.parquet(path).count()) for path in added]
+    assert {name for name, _ in writes} == steps
+    assert 0 < sum(rows for _, rows in writes) <= most_writes
+
+
+def test_pair_counts_look_up_only_the_users_of_a_batch(spark, tmp_path, folders, written_plans):
+    for number, baskets in enumerate([{9: [1, 2], 8: [1, 2]}, {9: [2, 3, 3]}]):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "ratings", ratings_of(baskets))
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+            counts = jobs.stream_pair_counts(spark, **folders)
+    assert_rows(counts, [(1, 2, 2), (1, 3, 1), (2, 3, 1)])
+    assert any("/counted_watches/" in plan and "EqualTo(user_id,9)" in plan for plan in written_plans)
 
 
 def test_sittings(spark, odd_tables, deliver, folders):
