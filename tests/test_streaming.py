@@ -96,6 +96,17 @@ def test_running_stream_publishes_a_rule_and_later_withdraws_it(spark, tmp_path)
         query.stop()
 
 
+def test_rules_keep_one_stored_row_per_listed_watch_and_no_keyed_state(spark, tmp_path):
+    movies = small_table(spark, [(1, 1, "Ash", None), (2, 2, "Beech", None)], SCHEMAS["movies"])
+    inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "output")
+    write_rows(inbox / "first.parquet", "ratings", ratings_of({1: [1, 2, 2, 7], 2: [2]}))
+    query = track_rules(spark.readStream.schema(SCHEMAS["ratings"]).parquet(str(inbox)), movies, store, min_support=1)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert_rows(store.read(COUNTED_WATCHES), [(1, 1), (1, 2), (2, 2)])
+    assert_rows(store.read(TITLED_RULES), [(1, 2, 1.0, 1, "Ash", "Beech")])
+
+
 def test_trending_films(spark, odd_tables, deliver, folders):
     week, windows = 604_800, defaultdict(lambda: defaultdict(set))
     for user, time, film in dated(odd_tables):
