@@ -42,8 +42,11 @@ class PropensityModel(NamedTuple):
             labelCol="watched_target", regParam=PRIOR_PRECISION / examples.count(), standardization=False, tol=TOLERANCE
         ).fit(examples)
         store.replace(TARGET, small_table(store.spark, [(target,)], TARGET.schema))
-        regression.save(store.new_path(REGRESSION))
-        return cls(target, slots, regression)
+        path = store.new_path(REGRESSION)
+        regression.save(path)
+        # A fresh fit holds the session in its training summary, and a session that has observed metrics cannot be sent
+        # to tasks. The stored model has no summary.
+        return cls(target, slots, LogisticRegressionModel.load(path))
 
     @classmethod
     def load(cls, store: Store) -> "PropensityModel":

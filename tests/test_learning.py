@@ -14,6 +14,7 @@ from doublebill.learning.neighbour_model import NeighbourModel
 from doublebill.learning.propensity import PropensityModel
 from doublebill.learning.rating_model import RatingModel
 from doublebill.plans import models, shared_sql
+from doublebill.scratch import measure_and_count
 from doublebill.sources.store import Store
 from tests import support
 from tests.support import assert_rows, count_films, ratings_of, watches_of, write_tables
@@ -132,6 +133,15 @@ def test_propensity_is_reported_and_does_not_see_the_target(spark, data_dir, bas
     assert_rows(PropensityModel.load(store).predict(all_watching), ((user, True, chance) for user, _, chance in rows))
 
 
+def test_propensity_predicts_in_a_session_that_has_observed_metrics(spark):
+    watches = measure_and_count(watches_of(spark, {1: [1, 2], 2: [1, 2], 3: [3]})).table
+    store = Store(spark)
+    with store.commit("fit"):
+        model = PropensityModel.fit(watches, 1, store)
+    chances = {row.user_id: row.probability for row in model.predict(watches).collect()}
+    assert chances[1] == chances[2] > chances[3]
+
+
 def test_propensity_beats_the_base_rate_and_every_single_film(spark):
     data_dir = support.data_folder("sf0.01")
     baskets = support.baskets_in(data_dir)
