@@ -1,6 +1,8 @@
 """Approximate searches for similar users and similar films by min-wise hashing."""
 
 import random
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,8 @@ from doublebill.functions.measures import jaccard
 from doublebill.operators.catalogue import with_film_values
 from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.copies import long_baskets
-from doublebill.operators.pairs import PAIR, bucket_mates, item_support, pair_counts
-from doublebill.operators.rules import both_directions, frequent_items
+from doublebill.operators.pairs import PAIR, item_support, pair_counts
+from doublebill.operators.rules import frequent_items
 from doublebill.operators.skew import join_evenly
 from doublebill.operators.watches import distinct_watches, identified
 from doublebill.scratch import lookup, materialize, measure, spread
@@ -29,6 +31,8 @@ BASE_TREES = 10
 # A sketch has one bit from each of this many min-hashes, which estimates a similarity to within about 0.05.
 SKETCH_BITS = 256
 SKETCH_MARGIN = 0.15
+# Buckets are handed to NumPy in bundles of about this many rows.
+BUNDLE_ROWS = 20_000
 
 # This many bins estimate a similarity with a standard error of at most 0.022.
 BINS = 512
@@ -40,8 +44,9 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, extra_
 
     Users with equal histories are each other's neighbours. Distinct histories are spelled as keys of min-hashes, and
     those whose keys start alike share a bucket. That is one tree of an LSH forest (Bawa et al., 2005); ``extra_trees``
-    buy more recall. All histories in a bucket are compared by short sketches, and only each one's best match there is
-    fetched in full. The result depends on the watches alone, not on how they are partitioned.
+    buy more recall. All histories in a bucket are compared by short sketches, and only each one's best match leaves the
+    task. It is fetched in full unless an exact bound rules it out. The result depends on the watches alone, not on how
+    they are partitioned.
     """
     users = materialize(long_baskets(watches, min_films))
     owners = F.min("user_id").alias("history"), F.max("user_id").alias("last_owner")
@@ -50,22 +55,14 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, extra_
     twin = F.when(F.col("user_id") == history, F.col("last_owner")).otherwise(history)
     twins = join_evenly(users, measure(histories.where(copied)), "films").select("user_id", twin, F.lit(1.0))
 
-    trees = BASE_TREES + 2 * (histories.count() // BUCKET_SIZE).bit_length() + extra_trees
-    signed = materialize(spread(histories, history).select(history, _signature(trees).alias("signature")))
-    buckets = materialize(_buckets(signed.select(history, "signature.*")))
-    met = bucket_mates(buckets, "bucket", "history", carry="sketch")
-    words = range(SKETCH_BITS // 64)
-    differing = sum(F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word])) for word in words)
-    close = met.select("first", "second", "bucket", differing).toDF(*PAIR, "bucket", "differing")
-    candidates = (
-        both_directions(close.where(1 - 2 * F.col("differing") / SKETCH_BITS >= min_jaccard - SKETCH_MARGIN))
-        .groupBy(F.col("antecedent").alias("user_id"), "bucket")
-        .agg(F.min_by("consequent", F.struct("differing", "consequent")).alias("neighbour_id"))
-        .drop("bucket")
-        .distinct()
-        .join(histories.where(~copied).select(history, "films").toDF("user_id", "own"), "user_id")
-        .join(histories.select(history, "films").toDF("neighbour_id", "theirs"), "neighbour_id")
-    )
+    count = histories.count()
+    trees = BASE_TREES + 2 * (count // BUCKET_SIZE).bit_length() + extra_trees
+    signed = spread(histories, history).select(history, _signature(trees).alias("signature"))
+    buckets = _buckets(materialize(signed, compression="zstd").select(history, "signature.*"))
+    matches = spread(_bucket_matches(buckets, count * trees, min_jaccard), "user_id", load=count * trees).distinct()
+    matches = matches.join(histories.where(~copied).select(history, "films").toDF("user_id", "own"), "user_id")
+    theirs = histories.select(history, "films").toDF("neighbour_id", "theirs")
+    candidates = spread(matches, "neighbour_id", load=count * trees).join(theirs, "neighbour_id")
     similarity = jaccard(F.size(F.array_intersect("own", "theirs")), F.size("own"), F.size("theirs"))
     similar = candidates.withColumn("jaccard", similarity).where(F.col("jaccard") >= min_jaccard)
     best = F.min_by("neighbour_id", F.struct(-F.col("jaccard"), "neighbour_id"))
@@ -73,7 +70,10 @@ def nearest_users(watches: DataFrame, min_films: int, min_jaccard: float, extra_
 
 
 def _signature(trees: int) -> Column:
-    """The ``sketch`` of a row's ``films``, and their ``keys``: for each tree a random choice of the same min-hashes."""
+    """The ``sketch`` of a row's ``films``, and their ``keys``: for each tree a random choice of the same min-hashes.
+
+    A sketch ends in two more words: a parity, in which each film flips one bit, and the number of films.
+    """
     draw = random.Random(0)
     factors = np.array([draw.getrandbits(64) | 1 for _ in range(SKETCH_BITS)], np.uint64)
     choices = np.array([draw.sample(range(SKETCH_BITS), KEY_DIGITS) for _ in range(trees)])
@@ -82,7 +82,8 @@ def _signature(trees: int) -> Column:
         codes, sizes = baskets.flatten().to_numpy().view(np.uint64), baskets.value_lengths().to_numpy()
         minima = [np.minimum.reduceat(codes * factor, np.cumsum(sizes) - sizes) for factor in factors]
         digits = (np.stack(minima, axis=1) >> 24 & 15).astype(np.uint8)
-        sketches = np.packbits(digits & 1, axis=1).view(np.int64)
+        parities = np.bitwise_xor.reduceat(1 << (codes >> 58), np.cumsum(sizes) - sizes).view(np.int64)
+        sketches = np.column_stack([np.packbits(digits & 1, axis=1).view(np.int64), parities, sizes])
         keys = np.frombuffer(b"0123456789abcdef", np.uint8)[digits[:, choices].ravel()].view(f"S{KEY_DIGITS}")
         rows = np.arange(len(baskets) + 1)
         columns = (
@@ -104,23 +105,62 @@ def _buckets(signed: DataFrame) -> DataFrame:
     keyed = signed.select("history", "sketch", F.posexplode("keys").alias("tree", "key"))
     keyed = keyed.withColumn("key", F.concat("key", F.lpad(F.hex(name), 16, "0")))
 
-    def starts(rows: DataFrame, longest: Column) -> DataFrame:
-        cut = rows.withColumn("length", F.explode(F.sequence(F.lit(0), longest)))
-        bucket, parent = (F.xxhash64("tree", digits, F.left("key", digits)) for digits in (length, length - 1))
-        return cut.withColumns({"bucket": bucket, "parent": parent})
-
-    sizes = starts(keyed.where(F.pmod(name, SAMPLE_STEP) == 0), F.length("key")).groupBy("bucket", length).count()
-    crowded = measure(sizes.where(F.col("count") * SAMPLE_STEP > BUCKET_SIZE))
-    deepest = crowded.table.agg(F.max(length + 1)).first()[0] or 0
+    def start(digits: Column) -> Column:
+        return F.xxhash64("tree", digits, F.left("key", digits))
+
+    def starts(rows: DataFrame, shortest: int, longest: int) -> DataFrame:
+        cut = rows.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
+        return cut.withColumns({"bucket": start(length), "parent": start(length - 1)})
+
+    # Long starts are nearly all unique, so they are counted only below a shorter one that is crowded.
+    sample = keyed.where(F.pmod(name, SAMPLE_STEP) == 0)
+    unsettled, levels, deepest = sample, [], 0
+    for longest in (KEY_DIGITS // 4, KEY_DIGITS // 2, 2 * KEY_DIGITS):
+        sizes = starts(unsettled, deepest, longest).groupBy("bucket", length).count()
+        level = measure(sizes.where(F.col("count") * SAMPLE_STEP > BUCKET_SIZE).drop("count"))
+        levels.append(level.table.select("bucket"))
+        deepest = level.table.agg(F.max(length + 1)).first()[0] or deepest
+        if deepest <= longest:
+            break
+        unsettled = sample.withColumn("bucket", start(F.lit(longest))).join(level.lookup, "bucket", "left_semi")
+    crowded = lookup(reduce(DataFrame.union, levels))
     return (
-        starts(keyed, F.lit(deepest))
-        .join(crowded.lookup, "bucket", "left_anti")
-        .join(crowded.lookup.select(F.col("bucket").alias("parent"), "count"), "parent", "left")
-        .where((length == 0) | F.col("count").isNotNull())
+        starts(keyed, 0, deepest)
+        .join(crowded.select(F.col("bucket").alias("parent"), F.lit(True).alias("split")), "parent", "left")
+        .where((length == 0) | F.col("split"))
+        .join(crowded, "bucket", "left_anti")
         .select("bucket", "history", "sketch")
     )
 
 
+def _bucket_matches(buckets: DataFrame, rows: int, min_jaccard: float) -> DataFrame:
+    """Each history's best match in each bucket, by their sketches, if it may reach ``min_jaccard``."""
+    words = [f"word_{place}" for place in range(SKETCH_BITS // 64)]
+
+    def match(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by([("bucket", "ascending"), ("history", "ascending")])
+        bucket, history = bundle["bucket"].to_numpy(), bundle["history"].to_numpy()
+        sketches = np.stack([bundle[word].to_numpy() for word in words]).view(np.uint64)
+        best, fewest = np.arange(len(history)), np.zeros(len(history), np.int32)
+        for low, high in pairwise([0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]):
+            if high - low > 1:
+                members = sketches[:, low:high]
+                differing = np.bitwise_count(members[:, :, None] ^ members[:, None]).sum(axis=0, dtype=np.uint16)
+                np.fill_diagonal(differing, SKETCH_BITS + 1)
+                best[low:high], fewest[low:high] = low + differing.argmin(axis=1), differing.min(axis=1)
+        close = (history[best] != history) & (1 - 2 * fewest / SKETCH_BITS >= min_jaccard - SKETCH_MARGIN)
+        # Each film that only one side has flips one bit of the parity, so this is a lower bound on their number.
+        parity, size = bundle["parity"].to_numpy().view(np.uint64), bundle["size"].to_numpy()
+        unshared = np.maximum(np.bitwise_count(parity ^ parity[best]), np.abs(size - size[best]))
+        possible = (size + size[best] - unshared) / (size + size[best] + unshared) >= min_jaccard
+        return pa.table({"user_id": history, "neighbour_id": history[best]}).filter(close & possible)
+
+    columns = (F.col("sketch")[place].alias(word) for place, word in enumerate([*words, "parity", "size"]))
+    bundled = buckets.select(F.pmod("bucket", rows // BUNDLE_ROWS + 1).alias("bundle"), "bucket", "history", *columns)
+    bundles = spread(bundled, "bundle", load=rows).groupBy("bundle")
+    return bundles.applyInArrow(match, "user_id long, neighbour_id long")
+
+
 @checked
 def similar_audiences(ratings: DataFrame, min_support: int, min_jaccard: float) -> DataFrame:
     """The pairs of films with ``min_support`` viewers each whose ``jaccard_estimate`` reaches the threshold.

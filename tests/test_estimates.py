@@ -160,3 +160,15 @@ def test_nearest_viewers_do_not_depend_on_partitions_or_batch_size(spark, monkey
     others = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.shuffle.partitions": 11}
     with support.settings(spark, others):
         assert_rows(ops.nearest_users(watches.repartition(5), 10, 0.5), expected)
+
+
+def test_only_the_best_match_of_each_history_leaves_a_bucket(spark):
+    words = {1: [0, 0, 0, 0], 2: [1, 0, 0, 0], 3: [0, 0, 0, -(2**63)], 4: [-1, -1, -1, 0]}
+    sketches = {history: [*bits, 0, 12] for history, bits in words.items()}
+    # Eight unshared films still allow a similarity of one half, and ten do not.
+    sketches |= {5: [0, 0, 0, 0, 2**8 - 1, 12], 6: [0, 0, 0, 0, 2**10 - 1, 12]}
+    members = {-5: [1, 2, 3, 4], 6: [1], 7: [2, 3], 8: [1, 5], 9: [1, 6]}
+    rows = [(bucket, history, sketches[history]) for bucket, histories in members.items() for history in histories]
+    buckets = small_table(spark, rows, "bucket long, history long, sketch array<long>")
+    expected = [(1, 2), (2, 1), (3, 1), (2, 3), (3, 2), (1, 5), (5, 1)]
+    assert_rows(neighbours._bucket_matches(buckets, len(rows), 0.5), expected)
