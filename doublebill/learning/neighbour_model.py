@@ -5,14 +5,18 @@ casts a fainter vote for the popular ones. Votes grow faster than the shares beh
 outweighs many weak ones (case amplification; Breese et al., 1998).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.scratch import Measured, lookup, measure, spread
+from doublebill.scratch import Measured, materialize, measure, spread
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table
 
@@ -23,12 +27,14 @@ LINK_POWER = 2
 POPULARITY_POWER = 3
 # Rare films get this many imagined viewers who watched nothing else, so that a coincidence makes no strong link.
 DOUBTERS = 3
+# A task adds up about this many votes at a time.
+VOTES_AT_ONCE = 50_000
 
 
 class NeighbourModel(NamedTuple):
     """The votes of films for other films, and the chart with each film's vote from the whole audience."""
 
-    links: DataFrame
+    links: Measured
     chart: Measured
 
     @classmethod
@@ -50,16 +56,44 @@ class NeighbourModel(NamedTuple):
     @classmethod
     def load(cls, store: Store) -> "NeighbourModel":
         """Read a fitted model."""
-        return cls(lookup(store.read(LINKS)), measure(store.read(CHART)))
+        return cls(measure(store.read(LINKS)), measure(store.read(CHART)))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the model may be broadcast."""
+        return self.links.is_small and self.chart.is_small
 
     def recommend(self, watches: DataFrame, k: int) -> DataFrame:
         """The ``k`` unseen films with the highest ``score`` for each user.
 
         A film that no link leads to can win only on popularity, so besides the linked films it is enough to look as
-        far down the chart as ``k`` plus the user's own films.
+        far down the chart as ``k`` plus the user's own films. A user's votes are added up where their watches are.
         """
-        by_user = spread(watches, "user_id")
-        linked = by_user.withColumnRenamed("movie_id", "antecedent").join(self.links, "antecedent")
+        if self.is_small:
+            return self.recommend_to_baskets(self.baskets(watches), k)
+        return self._recommend_by_joins(watches, k)
+
+    def baskets(self, watches: DataFrame) -> DataFrame:
+        """Each user's films as their ``places`` in the chart. Films that the model does not know have none."""
+        placed = watches.join(self.chart.lookup, "movie_id", "left").select("user_id", "place")
+        by_user = spread(placed, "user_id", load=watches.count()).groupBy("user_id")
+        return by_user.agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    def recommend_to_baskets(self, baskets: DataFrame, k: int) -> DataFrame:
+        """Send a small model to :meth:`baskets`, whose other columns come along. Votes never become rows."""
+        shared = baskets.sparkSession.sparkContext.broadcast(_Votes.of(self))
+
+        def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (shared.value.best(part, k) for part in shared.value.portions(batch, k))
+
+        columns = baskets.drop("places").schema.add("rank", "long").add("movie_id", "long").add("score", "double")
+        return baskets.mapInArrow(suggest, columns)
+
+    def _recommend_by_joins(self, watches: DataFrame, k: int) -> DataFrame:
+        """Join a model of any size to the watches."""
+        by_user = spread(watches, "user_id", load=watches.count() * k)
+        linked = by_user.withColumnRenamed("movie_id", "antecedent").join(self.links.lookup, "antecedent")
         places = F.explode(F.sequence(F.lit(0), F.col("basket_size") + k - 1))
         popular = ops.basket_sizes(by_user).withColumn("place", places).join(self.chart.lookup, "place")
         ballots = (
@@ -74,15 +108,75 @@ class NeighbourModel(NamedTuple):
         return ranked.select("user_id", "rank", "movie_id", "score")
 
 
+class _Votes(NamedTuple):
+    """A model as arrays by chart place. The links of place ``p`` are those from ``bounds[p]`` to ``bounds[p + 1]``."""
+
+    films: np.ndarray
+    popular: np.ndarray
+    bounds: np.ndarray
+    targets: np.ndarray
+    votes: np.ndarray
+
+    @classmethod
+    def of(cls, model: NeighbourModel) -> "_Votes":
+        chart, links = model.chart.table.toArrow().sort_by("place"), model.links.table.toArrow()
+        films = chart["movie_id"].to_numpy()
+        by_id = np.argsort(films)
+        sources, targets = (by_id[films[by_id].searchsorted(links[end])] for end in ("antecedent", "movie_id"))
+        order = np.lexsort((targets, sources))
+        bounds = sources[order].searchsorted(np.arange(len(films) + 1))
+        return cls(films, chart["popular_vote"].to_numpy(), bounds, targets[order], links["vote"].to_numpy()[order])
+
+    def portions(self, baskets: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """Cut baskets into stretches that cast about ``VOTES_AT_ONCE`` votes."""
+        owners, seen = baskets["places"].value_parent_indices().to_numpy(), baskets["places"].flatten().to_numpy()
+        loads = np.bincount(owners, self.bounds[seen + 1] - self.bounds[seen] + 2, len(baskets)) + k
+        _, cuts = np.unique(np.cumsum(loads) // VOTES_AT_ONCE, return_index=True)
+        return (baskets[low:high] for low, high in pairwise([*cuts.tolist(), len(baskets)]))
+
+    def best(self, baskets: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """The ``k`` best unseen films of each basket. A cell numbers one basket and one place."""
+        sizes, seen = baskets["places"].value_lengths().to_numpy(), baskets["places"].flatten().to_numpy()
+        width = max(len(self.films), 1)
+        origins = np.arange(len(baskets)) * width
+        voters, degrees = np.repeat(origins, sizes), self.bounds[seen + 1] - self.bounds[seen]
+        links = _ranges(self.bounds[seen], degrees)
+        popular = _ranges(origins, np.minimum(sizes + min(k, width), len(self.films)))
+        ballots = np.concatenate([np.repeat(voters, degrees) + self.targets[links], popular, voters + seen])
+        weights = np.concatenate([self.votes[links], np.zeros(len(popular)), np.full(len(seen), -np.inf)])
+        cells, cell_of = np.unique(ballots, return_inverse=True)
+        owners, places = np.divmod(cells, width)
+        scores = np.bincount(cell_of, weights) + self.popular[places]
+        ranks = np.arange(len(cells)) - cells.searchsorted(origins)[owners] + 1
+        order = np.lexsort((-scores, owners))
+        wanted = (ranks <= k) & np.isfinite(scores[order])
+        chosen = order[wanted]
+        carried = baskets.drop_columns("places").take(owners[chosen])
+        found = {"rank": ranks[wanted], "movie_id": self.films[places[chosen]], "score": scores[chosen]}
+        return pa.record_batch(dict(zip(carried.schema.names, carried.columns)) | found)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many whole numbers from each start on, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 @checked
 def validate_gains(validation: ops.Holdout, min_gains: Sequence[float], k: int) -> dict[float, int]:
     """How many held-out watches ``k`` suggestions find at each threshold. The pairs are counted once for all."""
     store = Store(validation.training.sparkSession)
     with store.commit("fit"):
         loosest = NeighbourModel.fit(validation.training, store, min(min_gains))
+    if loosest.is_small:
+        # With the held-out film beside each basket, no trial shuffles anything.
+        targets = validation.held_out.withColumnRenamed("movie_id", "target")
+        baskets = materialize(loosest.baskets(validation.training).join(targets, "user_id"))
 
     def hits(min_gain: float) -> int:
-        model = loosest._replace(links=loosest.links.where(F.col("vote") >= min_gain**LINK_POWER))
+        strong = loosest.links.table.where(F.col("vote") >= min_gain**LINK_POWER)
+        model = loosest._replace(links=replace(loosest.links, table=strong))
+        if model.is_small:
+            return model.recommend_to_baskets(baskets, k).where(F.col("movie_id") == F.col("target")).count()
         return model.recommend(validation.training, k).join(validation.held_out, ops.WATCH).count()
 
     return {min_gain: hits(min_gain) for min_gain in min_gains}

@@ -6,10 +6,10 @@ that floods the log is therefore spread over all tasks, and afterwards no user h
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doublebill.scratch import materialize
+from doublebill.scratch import materialize, sized_for
 
 WATCH = ["user_id", "movie_id"]
 LOWEST_RATING = 0.5
@@ -77,15 +77,26 @@ def baskets(watches: DataFrame) -> DataFrame:
 
 
 class Holdout(NamedTuple):
-    """Watches to learn from, and at most one watch per user to test on."""
+    """Watches to learn from, and at most one watch per user to test on.
+
+    ``training_log`` has the former with a ``line_no`` that keeps each user's order, so that it can be split again.
+    """
 
     training: DataFrame
     held_out: DataFrame
+    training_log: DataFrame
 
 
-def hold_out_last(ratings: DataFrame) -> Holdout:
-    """Set aside the watch that came last in the log for every user who has more than one."""
-    placed = materialize(identified(ratings).groupBy(*WATCH).agg(F.min("line_no").alias("line_no")))
-    last = placed.groupBy("user_id").agg(F.max_by("movie_id", "line_no").alias("movie_id"), F.count("*").alias("films"))
-    held_out = materialize(last.where(F.col("films") > 1).select(*WATCH))
-    return Holdout(materialize(placed.join(held_out, WATCH, "left_anti").select(*WATCH)), held_out)
+def hold_out_last(ratings: DataFrame, repeats: bool = True) -> Holdout:
+    """Set aside the watch that came last in the log for every user who has more than one.
+
+    A log known to be without ``repeats`` of a user and film needs one shuffle less.
+    """
+    watches = first_ratings(ratings) if repeats else identified(ratings)
+    in_order = Window.partitionBy("user_id").orderBy("line_no", "movie_id")
+    place = F.row_number().over(in_order)
+    held = (place > 1) & F.lead("movie_id").over(in_order).isNull()
+    with sized_for(ratings.sparkSession, ratings.count()):
+        placed = materialize(watches.select(*WATCH, held.alias("held"), place.alias("place")))
+    log = placed.where(~F.col("held")).select(*WATCH, F.col("place").alias("line_no"))
+    return Holdout(log.select(*WATCH), placed.where("held").select(*WATCH), log)

@@ -14,7 +14,7 @@ from doublebill.learning.neighbour_model import NeighbourModel, validate_gains
 from doublebill.learning.propensity import PropensityModel
 from doublebill.learning.rating_model import RatingModel
 from doublebill.plans.inputs import all_frequent_pairs, all_timed_watches, all_watches
-from doublebill.scratch import lookup, materialize
+from doublebill.scratch import lookup, materialize, sized_for
 from doublebill.settings import MIN_SUPPORT, checked
 from doublebill.sources.data_folder import read_table
 from doublebill.sources.store import Store, Table
@@ -45,7 +45,7 @@ def learned_recommendations(
     """
     ratings = read_table(spark, data_dir, "ratings")
     holdout = ops.hold_out_last(ratings)
-    hits = validate_gains(ops.hold_out_last(ratings.join(holdout.held_out, ops.WATCH, "left_anti")), min_gains, k)
+    hits = validate_gains(ops.hold_out_last(holdout.training_log, repeats=False), min_gains, k)
     min_gain = max(hits, key=lambda gain: (hits[gain], gain))
     store = Store(spark, output)
     with store.commit("fit"):
@@ -57,7 +57,8 @@ def learned_recommendations(
             "model": ops.hit_rate(suggestions, holdout.held_out),
             "popular": ops.popularity_hit_rate(holdout, model.chart, k),
         }
-        _report(store, HIT_RATES, ops.labelled_union("method", methods))
+        with sized_for(spark, suggestions.count()):
+            _report(store, HIT_RATES, ops.labelled_union("method", methods))
     return suggestions
 
 

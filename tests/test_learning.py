@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill import plans
+from doublebill import plans, scratch
 from doublebill.learning import clustering
-from doublebill.learning.neighbour_model import NeighbourModel
+from doublebill.learning.neighbour_model import NeighbourModel, validate_gains
 from doublebill.learning.propensity import PropensityModel
 from doublebill.learning.rating_model import RatingModel
 from doublebill.plans import models, shared_sql
 from doublebill.scratch import measure_and_count
 from doublebill.sources.store import Store
+from doublebill.sources.tables import SCHEMAS, small_table
 from tests import support
 from tests.support import assert_rows, count_films, ratings_of, watches_of, write_tables
 
@@ -89,6 +90,26 @@ def test_learned_suggestions_are_unseen_and_beat_popularity(spark, data_dir, tmp
     assert_rows(newcomer.select("rank", "movie_id"), enumerate(chart[:3], 1))
 
 
+def test_a_small_model_gives_the_suggestions_of_the_joins_without_sorting_votes(spark, monkeypatch):
+    baskets = support.random_baskets(seed=3, users=300, films=30, longest=6)
+    store = Store(spark)
+    with store.commit("fit"):
+        model = NeighbourModel.fit(watches_of(spark, baskets), store, 0.01)
+    watches = watches_of(spark, baskets | {10**6: [123], 10**7: count_films(baskets)})
+    suggestions = model.recommend(watches, 4)
+    assert model.links.rows and "Window" not in support.checked_plan(suggestions)
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    assert_rows(suggestions, model.recommend(watches, 4).collect())
+
+
+def test_trials_find_the_same_hits_by_basket_and_by_joins(spark, monkeypatch):
+    log = ratings_of(support.random_baskets(seed=3, users=300, films=30, longest=6))
+    holdout = ops.hold_out_last(small_table(spark, log, SCHEMAS["ratings"]))
+    hits = validate_gains(holdout, [0.01, 0.1], 4)
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    assert all(hits.values()) and hits == validate_gains(holdout, [0.01, 0.1], 4)
+
+
 def test_predicted_ratings_cover_the_test_rows_and_are_reported(spark, data_dir, tmp_path):
     expected = query(
         data_dir,
