@@ -1,5 +1,7 @@
 """Dense numbers for users and films, and watch vectors over them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,5 +49,13 @@ def watch_vectors(sparse: DataFrame) -> DataFrame:
 
 def vectors_to_baskets(vectors: DataFrame) -> DataFrame:
     """Turn the 0/1 arrays ``watched`` into the ``width`` and ``positions`` of :func:`sparse_vectors`."""
-    positions = F.array_compact(F.transform("watched", lambda flag, slot: F.when(flag == 1, slot)))
+
+    def find_ones(watched: pa.Array) -> pa.Array:
+        bounds = np.append(0, np.cumsum(watched.value_lengths().fill_null(0).to_numpy()))
+        ones = np.flatnonzero(watched.flatten().to_numpy(zero_copy_only=False) == 1)
+        offsets = ones.searchsorted(bounds)
+        slots = ones - np.repeat(bounds[:-1], np.diff(offsets))
+        return pa.ListArray.from_arrays(offsets, slots.astype(np.int32), mask=watched.is_null())
+
+    positions = F.arrow_udf(find_ones, "array<int>")("watched")
     return vectors.withColumns({"width": F.size("watched").cast("long"), "positions": positions}).drop("watched")

@@ -7,7 +7,7 @@ from doublebill import operators as ops
 from doublebill.functions.text import comma_list
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import movies_and_ratings
-from doublebill.scratch import lookup, measure, measure_and_count, spread
+from doublebill.scratch import Measured, lookup, measure, measure_and_count, spread
 from doublebill.settings import NUM_MOVIES, NUM_USERS, checked
 from doublebill.sources.data_folder import read_table
 from doublebill.sources.results import WATCHES
@@ -72,20 +72,28 @@ def load_cohort_vectors(
     ``output`` receives the cohort's ``watches``, its ``vectors`` as arrays of flags and the ``titles`` of the slots.
     The result shows the flags joined by commas.
     """
-    movies, ratings = movies_and_ratings(spark, data_dir)
-    slots = measure_and_count(ops.index_items(ops.leading_titles(movies, num_movies)))
-    baskets = ops.cohort_baskets(ratings, slots, num_users, "movie_idx")
+    slots, baskets, vectors = cohort_vectors(spark, data_dir, num_users, num_movies)
     watched = baskets.table.select("user_id", F.explode("basket").alias("movie_idx"))
-    numbered = spread(ops.index_users(baskets), "user_id") if baskets.is_small else ops.index_users(baskets)
-    sparse = numbered.withColumns({"width": F.lit(slots.rows), "positions": F.col("basket").cast("array<int>")})
     store = Store(spark, output)
     with store.commit("load"):
         store.replace(WATCHES, watched.join(slots.lookup, "movie_idx"))
         store.replace(SLOTS, slots.table)
-        vectors = store.replace(VECTORS, ops.watch_vectors(sparse))
+        vectors = store.replace(VECTORS, vectors)
     return vectors.withColumn("watched", comma_list("watched"))
 
 
+def cohort_vectors(
+    spark: SparkSession, data_dir: str, num_users: int | None, num_movies: int | None
+) -> tuple[Measured, Measured, DataFrame]:
+    """A cohort's stored slots and baskets, and its 0/1 vectors, which are written out only as they are read."""
+    movies, ratings = movies_and_ratings(spark, data_dir)
+    slots = measure_and_count(ops.index_items(ops.leading_titles(movies, num_movies)))
+    baskets = ops.cohort_baskets(ratings, slots, num_users, "movie_idx")
+    numbered = spread(ops.index_users(baskets), "user_id") if baskets.is_small else ops.index_users(baskets)
+    sparse = numbered.withColumns({"width": F.lit(slots.rows), "positions": F.col("basket").cast("array<int>")})
+    return slots, baskets, ops.watch_vectors(sparse)
+
+
 LOAD_COHORT_VECTORS_SQL = f"""
 WITH {sql.COHORT_WATCHES}, slots AS (SELECT list(movie_id ORDER BY movie_id) AS ids FROM leading_films)
 SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS user_idx,
