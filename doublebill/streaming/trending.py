@@ -1,18 +1,21 @@
 """The most watched films in moving windows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.functions.numbers import quotient
 from doublebill.functions.times import WEEK
+from doublebill.scratch import lookup, materialize, sized_for
 from doublebill.settings import checked
-from doublebill.sources.store import Store, Table
+from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
-from doublebill.streaming.state import thin_out
+from doublebill.streaming.state import remember
 
 TRENDING = Table("trending", "window_start long, rank long, movie_id long, viewers long")
+VIEWINGS = Table("viewings", "user_id long, movie_id long, week long", order=tuple(ops.WATCH))
+WINDOW_COUNTS = Table("window_counts", "window_start long, movie_id long, viewers long", fold=sum_up)
 
 
 @checked
@@ -21,18 +24,31 @@ def track_trending(
 ) -> StreamingQuery:
     """Keep the top ``k`` films by distinct viewers for windows of ``weeks`` weeks that start every week.
 
-    Spark's keyed state holds each user, film and window once, and the counts. It emits those that a batch raises, in
-    whichever windows its rows fall. Counts never fall, so the new leaders are among the old ones and the raised films.
+    Each user, film and week is stored once. A batch raises the counts of the windows that its new ones enter, however
+    long ago those were, and ranks only these windows again.
     """
-    week = F.col("week")
-    weekly = thin_out(ops.dated(ratings).select(*ops.WATCH, quotient(F.col("rated_at"), WEEK).alias("week")))
-    entered = weekly.withColumn("week", F.explode(F.sequence(week - (weeks - 1), week)))
-    viewings = entered.select(*ops.WATCH, (week * WEEK).alias("window_start")).dropDuplicates()
-    raised = viewings.groupBy("window_start", "movie_id").agg(F.count("*").alias("viewers"))
-
-    def rank(batch: DataFrame) -> None:
-        contenders = store.read(TRENDING).drop("rank").unionByName(batch)
-        latest = contenders.groupBy("window_start", "movie_id").agg(F.max("viewers").alias("viewers"))
-        store.replace(TRENDING, ops.top_per_group(latest, "window_start", [F.desc("viewers"), "movie_id"], k))
-
-    return for_each_batch(raised, store, rank, interval, mode="update")
+
+    def update(batch: DataFrame) -> None:
+        viewings = remember(store, VIEWINGS, batch)
+        with sized_for(store.spark, viewings.count()):
+            gains = materialize(_gained_viewers(viewings, weeks))
+        store.accumulate(WINDOW_COUNTS, gains)
+        raised = lookup(gains.select("window_start").distinct())
+        counts = store.read(WINDOW_COUNTS, only=lambda stored: stored.join(raised, "window_start", "left_semi"))
+        leaders = ops.top_per_group(counts, "window_start", [F.desc("viewers"), "movie_id"], k)
+        store.replace(TRENDING, store.read(TRENDING).join(raised, "window_start", "left_anti").unionByName(leaders))
+
+    weekly = ops.dated(ratings).select(*ops.WATCH, quotient(F.col("rated_at"), WEEK).alias("week"))
+    return for_each_batch(weekly, store, update, interval)
+
+
+def _gained_viewers(viewings: DataFrame, weeks: int) -> DataFrame:
+    """A new viewing counts in the windows where it is the user's first of that film, and no known one follows it."""
+    week, is_new = F.col("week"), F.col("shift") == 1
+    backwards = Window.partitionBy(*ops.WATCH).orderBy(week.desc())
+    next_known = F.min(F.when(~is_new, week)).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    first, last = F.greatest(week - (weeks - 1), F.lead(week).over(backwards) + 1), F.least(week, next_known - weeks)
+    entered = viewings.repartition("user_id").withColumns({"first": first, "last": last})
+    stretches = entered.where(is_new & (F.col("first") <= F.col("last"))).groupBy("movie_id", "first", "last").count()
+    windows = stretches.withColumn("week", F.explode(F.sequence("first", "last")))
+    return windows.groupBy((week * WEEK).alias("window_start"), "movie_id").agg(F.sum("count").alias("viewers"))

@@ -12,7 +12,7 @@ from doublebill.sources.store import Store
 from doublebill.sources.tables import SCHEMAS, small_table
 from doublebill.streaming import jobs, runner
 from doublebill.streaming.mining import COUNTED_WATCHES, track_pair_counts, track_rules
-from doublebill.streaming.trending import track_trending
+from doublebill.streaming.trending import VIEWINGS, WINDOW_COUNTS, track_trending
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -123,7 +123,7 @@ def test_trending_films(spark, odd_tables, deliver, folders):
 
 @pytest.mark.parametrize(
     ("track", "steps", "most_writes"),
-    [(track_pair_counts, {"counted_watches"}, 4), (track_trending, {"dedupe", "stateStoreSave"}, 8)],
+    [(track_pair_counts, {"counted_watches"}, 4), (track_trending, {"viewings", "window_counts"}, 8)],
 )
 def test_a_new_watch_costs_a_few_state_writes_however_long_the_history(spark, tmp_path, track, steps, most_writes):
     inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "output")
@@ -132,7 +132,7 @@ def test_a_new_watch_costs_a_few_state_writes_however_long_the_history(spark, tm
         query = track(spark.readStream.schema(SCHEMAS["ratings"]).parquet(str(inbox)), store)
         query.awaitTermination()
     writes = [(step.operatorName, step.numRowsUpdated) for step in query.lastProgress.stateOperators]
-    for table in (COUNTED_WATCHES,):
+    for table in (COUNTED_WATCHES, VIEWINGS, WINDOW_COUNTS):
         added = set(store.paths(table.name)) - set(store.paths(table.name, as_of="stream-0"))
         writes += [(table.name, spark.read.parquet(path).count()) for path in added]
     assert {name for name, _ in writes} == steps
@@ -148,6 +148,15 @@ def test_pair_counts_look_up_only_the_users_of_a_batch(spark, tmp_path, folders,
     assert any("/counted_watches/" in plan and "EqualTo(user_id,9)" in plan for plan in written_plans)
 
 
+def test_a_late_viewing_between_two_known_ones_is_stored_once_and_fills_only_the_gap(spark, tmp_path, folders):
+    week = 604_800
+    for number, weeks in enumerate([(10, 17), (10, 12, 13, 16)]):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "ratings", [(n, 1, 5, 3.0, n * week) for n in weeks])
+        trending = jobs.stream_trending_films(spark, **folders)
+    assert_rows(trending, [(start * week, 1, 5, 1) for start in range(7, 18)])
+    assert Store(spark, folders["output"]).read(VIEWINGS).count() == 5
+
+
 def test_sittings(spark, odd_tables, deliver, folders):
     sittings = []
     for user, time, film in dated(odd_tables):
