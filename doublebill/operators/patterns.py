@@ -3,7 +3,7 @@
 A projection has a row for each ``pattern`` and each distinct ``rest``, the films that come after the pattern in a
 user's order; its ``weight`` counts those users. Extending every pattern by one film of its rest, and keeping the
 frequent results, gives the next projection. Rows are keyed by pattern and rest together, so popular patterns spread
-over all tasks and equal baskets collapse.
+over all tasks and equal baskets collapse. The number of tasks follows the entries of the rests, so their size does not.
 
 Sets and sequences differ only in the order: any fixed order of the films for sets, time for sequences. Each entry of a
 rest knows how many entries come strictly ``later``, which lets films share a place in the order.
@@ -47,30 +47,34 @@ def frequent_patterns(
     def finish(rows: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(islice(_grow(rows, max(min_support, 1), min_size, k), k)), _GROWN)
 
-    projection, found = _whole_baskets(watches, order), []
+    projection, found = _collapse(_whole_baskets(watches, order)), []
     fits = F.sum(F.size("rest")) <= TASK_ENTRIES
     if k is None:
         fits &= F.sum(F.size("rest") * F.col("weight")) <= TASK_REST * F.sum("weight")
     fits_a_task = F.col("fits_a_task")
     for size in count(1):
-        extended = _extend(materialize(_collapse(projection)))
-        totals = F.sum("weight").alias("support"), fits.alias("fits_a_task")
+        extended = _extend(materialize(projection))
+        totals = F.sum("weight").alias("support"), fits.alias("fits_a_task"), F.sum(F.size("rest")).alias("entries")
         frequent = extended.groupBy("pattern").agg(*totals).where(F.col("support") >= min_support)
         level = measure(first_n(frequent, best_first(), k if size >= min_size else None))
         open_rows = extended.where(F.size("rest") > 0)
-        small = spread(open_rows.join(level.lookup.where(fits_a_task), "pattern", "left_semi"), "pattern")
+        loads = dict(level.table.groupBy(fits_a_task).agg(F.sum("entries")).collect())
+        small = open_rows.join(level.lookup.where(fits_a_task), "pattern", "left_semi")
+        small = spread(small, "pattern", load=loads.get(True, 0))
         grown = _collapse(small).groupBy("pattern").applyInArrow(finish, "pattern array<long>, support long")
-        found += [level.table.drop("fits_a_task"), grown]
-        if level.table.where(~fits_a_task).isEmpty():
+        found += [level.table.drop("fits_a_task", "entries"), grown]
+        if False not in loads:
             break
-        projection = open_rows.join(level.lookup.where(~fits_a_task), "pattern", "left_semi")
+        large = open_rows.join(level.lookup.where(~fits_a_task), "pattern", "left_semi")
+        projection = _collapse(spread(large, "pattern", "rest", load=loads[False]))
     return first_n(reduce(DataFrame.unionByName, found).where(F.size("pattern") >= min_size), best_first(), k)
 
 
 def _whole_baskets(watches: DataFrame, order: Sequence[str]) -> DataFrame:
     """The projection of the empty pattern: all of each user's films, ascending in the ``order`` columns."""
     later = F.rank().over(Window.partitionBy("user_id").orderBy(*map(F.desc, order))) - 1
-    entries = spread(watches, "user_id").select("user_id", F.struct(later.alias("later"), "movie_id").alias("entry"))
+    by_user = spread(watches, "user_id", load=watches.count())
+    entries = by_user.select("user_id", F.struct(later.alias("later"), "movie_id").alias("entry"))
     rests = entries.groupBy("user_id").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("rest"))
     return rests.select(F.array().cast("array<long>").alias("pattern"), "rest", F.lit(1).alias("weight"))
 
