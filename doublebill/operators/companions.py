@@ -12,7 +12,7 @@ from doublebill.operators.pairs import CHUNK_SIZE, pair_counts
 from doublebill.operators.ranking import top_per_group
 from doublebill.operators.rules import RULE, both_directions
 from doublebill.operators.watches import basket_sizes
-from doublebill.scratch import Measured, lookup, measure
+from doublebill.scratch import Measured, lookup, materialize, measure, sized_for
 from doublebill.settings import checked
 
 # The longest few baskets above this size are giants. Any further ones are counted in tiles like all long baskets.
@@ -23,10 +23,20 @@ MAX_GIANTS = 10
 @checked
 def top_companions(watches: DataFrame, k: int) -> DataFrame:
     """The ``k`` consequents that share the most users with each antecedent, with ``pair_support`` and ``rank``."""
-    longest = basket_sizes(watches).orderBy(F.desc("basket_size"), "user_id").take(MAX_GIANTS + 1)
+    sizes = materialize(basket_sizes(watches))
+    longest = sizes.orderBy(F.desc("basket_size"), "user_id").take(MAX_GIANTS + 1)
     giants = [user for user, size in longest[:MAX_GIANTS] if size > GIANT_SIZE]
+    longest_ordinary = max((size for _, size in longest[len(giants) :]), default=0)
+    meetings = sizes.where(~F.col("user_id").isin(giants)).agg(F.sum(F.col("basket_size") ** 2)).first()[0] or 0
+    # In a wide catalogue few pairs come twice, so what the tasks hold follows the meetings.
+    films = watches.agg(F.approx_count_distinct("movie_id")).first()[0]
+    with sized_for(watches.sparkSession, min(int(meetings), films**2)):
+        return materialize(_rank_companions(watches, giants, longest_ordinary, k))
+
+
+def _rank_companions(watches: DataFrame, giants: list[int], longest_ordinary: int, k: int) -> DataFrame:
     in_giant = F.col("user_id").isin(giants)
-    pairs = pair_counts(watches.where(~in_giant), longest=max((size for _, size in longest[len(giants) :]), default=0))
+    pairs = pair_counts(watches.where(~in_giant), longest=longest_ordinary)
     if not giants:
         return _strongest(both_directions(pairs), "antecedent", k)
 

@@ -42,3 +42,9 @@ def test_sequences(spark, data_dir, assert_widened):
     sequences = plans.viewing_sequences(spark, data_dir, min_support=3)
     assert_rows(sequences, frequent(2, 3, 4, 5))
     assert_widened(sequences)
+
+
+def test_companions_in_a_wide_catalogue(spark, assert_widened):
+    companions = ops.top_companions(watches_of(spark, {user: [2 * user, 2 * user + 1] for user in range(80)}), 3)
+    assert_rows(companions, [(film, film ^ 1, 1, 1) for film in range(160)])
+    assert_widened(companions)
