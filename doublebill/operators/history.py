@@ -5,6 +5,10 @@ users at the end over the antecedent's viewers at the start, and at least the re
 settled for the whole period, at any size of log. Only the others are followed from day to day.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +16,7 @@ from doublebill.functions.numbers import quotient
 from doublebill.functions.times import DAY
 from doublebill.operators.catalogue import with_film_values
 from doublebill.operators.cohort import restrict_to_items
-from doublebill.operators.pairs import PAIR, basket_pairs
+from doublebill.operators.pairs import PAIR, basket_pairs, partner_lists
 from doublebill.operators.rules import RULE, both_directions
 from doublebill.operators.watches import WATCH
 from doublebill.scratch import Measured, lookup, materialize, measure
@@ -20,6 +24,8 @@ from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 
 # The days are cut into this many periods, and one more at each end for stray dates. Only the work depends on it.
 PERIODS = 96
+# Up to this many frequent films, a task holds a count for each of them and each period.
+MAX_TALLIED_FILMS = 10_000
 
 
 @checked
@@ -53,12 +59,16 @@ def doubtful_days(timed: DataFrame, min_support: int, min_confidence: float) ->
         return F.width_bucket(days, F.lit(first), F.lit(last + 1), PERIODS)
 
     so_far = film_gains.withColumn("support", F.sum("viewers").over(Window.partitionBy("movie_id").orderBy(day)))
-    films = measure(so_far.where(F.col("support") >= min_support).groupBy("movie_id").agg(F.min(day).alias("since")))
+    frequent = so_far.where(F.col("support") >= min_support).groupBy("movie_id")
+    films = measure(frequent.agg(F.min(day).alias("since"), F.max("support").alias("support")))
     watches, film_gains = (restrict_to_items(rows, films.lookup) for rows in (watches, film_gains))
     watches, film_gains = (rows.withColumn("period", period_of(day)) for rows in (watches, film_gains))
 
     shared_before, shared_after, period = F.col("shared_before"), F.col("shared_after"), F.col("period")
-    pairs = _pair_periods(watches, films, shared_after / max(min_support, 1) >= min_confidence)
+    if films.is_small and films.rows <= MAX_TALLIED_FILMS:
+        pairs = _promising_periods(watches.join(films.lookup, "movie_id"), film_gains, min_support, min_confidence)
+    else:
+        pairs = _pair_periods(watches, films, shared_after / max(min_support, 1) >= min_confidence)
     pairs = with_film_values(pairs, films.lookup, "since", since_a="movie_a", since_b="movie_b")
     rules = both_directions(pairs.withColumn("since", F.greatest("since_a", "since_b")))
     may_hold = shared_after / F.greatest("viewers_before", F.lit(max(min_support, 1))) >= min_confidence
@@ -69,7 +79,7 @@ def doubtful_days(timed: DataFrame, min_support: int, min_confidence: float) ->
         .where((period >= opening) & may_hold & ~((period > opening) & must_hold))
         .select(*RULE, "period", "since", "shared_before", "viewers_before", (period == opening).alias("opens"))
     )
-    return _follow_days(doubtful, watches, film_gains)
+    return _follow_days(doubtful, watches, film_gains, period_of)
 
 
 def _film_periods(film_gains: DataFrame) -> DataFrame:
@@ -85,6 +95,36 @@ def _pair_periods(watches: DataFrame, films: Measured, wanted: Column) -> DataFr
     return _running_totals(gains, PAIR, "shared", wanted)
 
 
+def _promising_periods(watches: DataFrame, film_gains: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
+    """The rows of :func:`_pair_periods` in which a rule may hold, found in the task of the pair's rarer film.
+
+    Nearly every meeting of two films is the only one of its pair and period, so those counts are never made rows.
+    """
+    gains = film_gains.groupBy("movie_id", "period").agg(F.sum("viewers").alias("viewers")).toArrow()
+    ids, slots = np.unique(gains["movie_id"].to_numpy(), return_inverse=True)
+    width, fewest = PERIODS + 2, max(min_support, 1)
+    viewers = np.zeros((len(ids), width), np.int64)
+    viewers[slots, gains["period"].to_numpy()] = gains["viewers"].to_numpy()
+    floors = watches.sparkSession.sparkContext.broadcast(np.maximum(viewers.cumsum(axis=1) - viewers, fewest))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = np.zeros((len(ids), width), np.int64)
+        for batch in batches:
+            film, partners = batch["movie_id"][0].as_py(), batch["other_movie_id"]
+            own = np.repeat(batch["period"].to_numpy(), partners.value_lengths().to_numpy())
+            periods = np.maximum(own, batch["other_period"].flatten().to_numpy())
+            np.add.at(shared.ravel(), ids.searchsorted(partners.flatten().to_numpy()) * width + periods, 1)
+        met = np.flatnonzero(shared.sum(axis=1) / fewest >= min_confidence)
+        after, floor = shared[met].cumsum(axis=1), np.minimum(floors.value[met], floors.value[ids.searchsorted(film)])
+        rows, periods = np.nonzero((after > 0) & (after / floor >= min_confidence))
+        others, after = ids[met[rows]], after[rows, periods]
+        columns = [np.minimum(film, others), np.maximum(film, others), periods, after - shared[met[rows], periods]]
+        yield pa.record_batch([*columns, after], names=[*PAIR, "period", "shared_before", "shared_after"])
+
+    by_film = partner_lists(watches, "support", ["period"]).drop("user_id").groupBy("movie_id")
+    return by_film.applyInArrow(tally, "movie_a long, movie_b long, period long, shared_before long, shared_after long")
+
+
 def _running_totals(gains: DataFrame, key: list[str], count: str, wanted: Column) -> DataFrame:
     """Add up gains per period into ``<count>_before`` and ``<count>_after``, also for the periods without a gain."""
     in_order, after = Window.partitionBy(*key).orderBy("period"), f"{count}_after"
@@ -95,13 +135,14 @@ def _running_totals(gains: DataFrame, key: list[str], count: str, wanted: Column
     return filled.select(*key, F.col("col").alias("period"), before.alias(f"{count}_before"), after)
 
 
-def _follow_days(doubtful: Measured, watches: DataFrame, film_gains: DataFrame) -> DataFrame:
+def _follow_days(
+    doubtful: Measured, watches: DataFrame, film_gains: DataFrame, period_of: Callable[[Column], Column]
+) -> DataFrame:
     """Add up the daily gains within the doubtful periods. Those before both films are frequent count on that day."""
     pairs = measure(doubtful.table.select(F.least(*RULE), F.greatest(*RULE), "period").toDF(*PAIR, "period").distinct())
     films = measure(pairs.table.select(F.explode(F.array(*PAIR)).alias("movie_id")).distinct())
-    dated = restrict_to_items(watches, films.lookup).withColumn("time", F.struct("day", "period"))
-    met = basket_pairs(dated, carry="time", longest=films.rows)
-    met = met.select(*PAIR, F.greatest("time_a", "time_b").alias("time")).select(*PAIR, "time.*")
+    met = basket_pairs(restrict_to_items(watches, films.lookup), carry="day", longest=films.rows)
+    met = met.select(*PAIR, F.greatest("day_a", "day_b").alias("day")).withColumn("period", period_of(F.col("day")))
     if pairs.is_small:
         met = met.join(pairs.lookup, pairs.table.columns, "left_semi")
     shared = both_directions(met.groupBy(*PAIR, "period", "day").agg(F.count("*").alias("shared")))

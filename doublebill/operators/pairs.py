@@ -8,7 +8,7 @@ gathers of it is bounded. No basket is ever cut short.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.scratch import lookup, measure, spread
@@ -57,6 +57,22 @@ def basket_pairs(
     )
 
 
+def partner_lists(watches: DataFrame, viewers: str, carried: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each watch with the films of its basket that have more ``viewers``, as ``other_movie_id``, partitioned by film.
+
+    So all meetings of a pair are in the task of its rarer film. A hit gets few partners, and a long basket is spread
+    over the tasks of its films. The ``carried`` columns, which must not be null, get such ``other_`` lists too.
+    """
+    basket, columns, load = [*by, "user_id"], ["movie_id", *carried], watches.count()
+    in_order = Window.partitionBy(*basket).orderBy(viewers, "movie_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lists = {f"other_{name}": F.collect_list(name).over(whole) for name in columns}
+    listed = spread(watches, *basket, load=load).withColumns({"place": F.row_number().over(in_order), **lists})
+    rests = (F.slice(name, F.col("place") + 1, F.size(name)).alias(name) for name in lists)
+    sent = listed.where(F.col("place") < F.size("other_movie_id")).select(*basket, *columns, *rests)
+    return spread(sent, "movie_id", load=load)
+
+
 def pair_counts(watches: DataFrame, by: Sequence[str] = (), longest: int | None = None) -> DataFrame:
     """The ``pair_support`` of every two films that share a user."""
     return basket_pairs(watches, by, longest=longest).groupBy(*by, *PAIR).agg(F.count("*").alias("pair_support"))
