@@ -26,21 +26,21 @@ def join_sittings(spans: DataFrame, gap_seconds: int = SITTING_GAP) -> DataFrame
 
     A user's spans form one sitting as long as no pause exceeds ``gap_seconds``. Spans that start in the same slot of
     that length always do, so only one row per user and slot is put in order, however many ratings an account sends.
+    That row carries the slot's distinct films, and the result stays partitioned by user.
     """
     extent = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     slot = quotient(F.col("started_at"), gap_seconds + 1).alias("slot")
-    visits = materialize(spans.groupBy(*WATCH, slot).agg(*extent))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     pause = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(pause.isNull() | (pause > gap_seconds), F.col("started_at"))
     slots = (
-        visits.groupBy("user_id", "slot")
-        .agg(*extent)
+        spans.groupBy("user_id", slot)
+        .agg(*extent, F.collect_set("movie_id").alias("films"))
         .withColumn("started_at", opening)
         .withColumn("started_at", F.max("started_at").over(in_order))
         .withColumn("ended_at", F.max("ended_at").over(Window.partitionBy("user_id", "started_at")))
     )
-    return visits.select(*WATCH, "slot").join(slots, ["user_id", "slot"]).drop("slot")
+    return slots.select("user_id", F.explode("films").alias("movie_id"), "started_at", "ended_at")
 
 
 @checked

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doublebill import operators as ops
 from doublebill.functions.times import LAST_TIME
 from doublebill.incremental.lookups import among_users, looking_up
-from doublebill.scratch import materialize, measure
+from doublebill.scratch import materialize, measure, sized_for
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
@@ -49,7 +49,8 @@ def track_sittings(
             reopened = materialize(store.read(SITTINGS, only=within_reach))
         spans = reopened.withColumn("movie_id", F.explode("films")).select(batch.columns).unionByName(batch)
         rebuilt = ops.sittings(spans, gap_seconds).withColumn("copies", F.lit(1))
-        store.accumulate(SITTINGS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))
+        with sized_for(store.spark, spans.count()):
+            store.accumulate(SITTINGS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))
 
     return for_each_batch(ops.moments(ratings), store, update, interval)
 
