@@ -48,3 +48,9 @@ def test_companions_in_a_wide_catalogue(spark, assert_widened):
     companions = ops.top_companions(watches_of(spark, {user: [2 * user, 2 * user + 1] for user in range(80)}), 3)
     assert_rows(companions, [(film, film ^ 1, 1, 1) for film in range(160)])
     assert_widened(companions)
+
+
+def test_itemsets(spark, data_dir, assert_widened):
+    itemsets = plans.frequent_itemsets(spark, data_dir, min_support=3)
+    assert_rows(itemsets, frequent(1, 2, 3, 4, 5))
+    assert_widened(itemsets)
