@@ -54,3 +54,9 @@ def test_itemsets(spark, data_dir, assert_widened):
     itemsets = plans.frequent_itemsets(spark, data_dir, min_support=3)
     assert_rows(itemsets, frequent(1, 2, 3, 4, 5))
     assert_widened(itemsets)
+
+
+def test_itemset_rules(spark, data_dir, assert_widened):
+    rules = plans.itemset_rules(spark, data_dir, min_support=3, min_confidence=0)
+    assert_rows(rules.select("support"), [(n,) for _, size, n in frequent(2, 3, 4, 5) for _ in range(size)])
+    assert_widened(rules)
