@@ -27,14 +27,23 @@ def item_support(watches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def basket_pairs(
-    watches: DataFrame, by: Sequence[str] = (), carry: str | None = None, longest: int | None = None
+    watches: DataFrame,
+    by: Sequence[str] = (),
+    carry: str | None = None,
+    longest: int | None = None,
+    meet_at: str | None = None,
 ) -> DataFrame:
     """Every two films of a basket, ``movie_a < movie_b``. Aggregate the result; do not shuffle or store it.
 
     A basket is the watches that agree in ``user_id`` and the ``by`` columns. The ``carry`` column of both films comes
     along with the endings ``_a`` and ``_b``. ``longest`` is a known bound on basket length, which can save the pass
     that looks for long baskets.
+
+    ``meet_at`` names a column with each film's number of viewers. The pairs then come from :func:`partner_lists`, each
+    in one task only. That costs a shuffle of the lists, and pays where partial aggregates would be wide.
     """
+    if meet_at:
+        return _pairs_at_rarer_film(watches, by, [carry] if carry else [], meet_at)
     basket, entry = [*by, "user_id"], F.struct("movie_id", carry) if carry else F.col("movie_id")
     a, b = F.col("a"), F.col("b")
     if (tiled := _tiles(watches, basket, longest)) is None:
@@ -140,6 +149,16 @@ def pairs_with_product(supports: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _pairs_at_rarer_film(watches: DataFrame, by: Sequence[str], carried: list[str], viewers: str) -> DataFrame:
+    met = partner_lists(watches, viewers, carried, by).select("*", F.posexplode("other_movie_id").alias("at", "other"))
+    in_order, sides = F.col("movie_id") < F.col("other"), []
+    for name in ["movie_id", *carried]:
+        own, other = F.col(name), F.col("other") if name == "movie_id" else F.col(f"other_{name}")[F.col("at")]
+        sides += [F.when(in_order, own).otherwise(other), F.when(in_order, other).otherwise(own)]
+    names = (f"{name}_{side}" for name in carried for side in "ab")
+    return met.select(*by, "user_id", *sides).toDF(*by, "user_id", *PAIR, *names)
+
+
 def _tiles(rows: DataFrame, basket: list[str], longest: int | None) -> DataFrame | None:
     """Give each row its ``chunk`` and copy it to every tile, ``low <= high``, that this chunk is a side of.
 

@@ -157,7 +157,9 @@ def rating_correlation(
     """
     current = materialize(ops.current_ratings(read_table(spark, data_dir, "ratings")).drop("line_no"))
     films = measure(ops.frequent_items(ops.item_support(current), max(min_support, min_raters)))
-    met = ops.basket_pairs(ops.restrict_to_items(current, films.lookup), carry="rating", longest=films.rows)
+    frequent = ops.restrict_to_items(current, films.lookup)
+    frequent = ops.with_film_values(frequent, films.lookup, "support", viewers="movie_id")
+    met = ops.basket_pairs(frequent, carry="rating", meet_at="viewers")
     correlation = measures.pearson(F.col("rating_a"), F.col("rating_b"))
     pairs = met.groupBy(*ops.PAIR).agg(F.count("*").alias("raters"), correlation.alias("correlation"))
     return pairs.where(F.col("raters") >= min_raters)

@@ -37,6 +37,14 @@ def test_carried_values_stay_with_their_films_and_groups_stay_apart(spark):
     assert_rows(ops.basket_pairs(watches, ["odd"], carry="tag"), expected)
 
 
+def test_all_meetings_of_a_pair_can_come_out_in_one_task(spark):
+    watches = watches_of(spark, BASKETS).withColumn("tag", F.col("movie_id") + F.col("user_id"))
+    met = ops.basket_pairs(watches.join(ops.item_support(watches), "movie_id"), carry="tag", meet_at="support")
+    expected = [(u, a, b, a + u, b + u) for u, films in BASKETS.items() for a, b in combinations(sorted(films), 2)]
+    assert_rows(met, expected)
+    assert len(set(met.select(*ops.PAIR, F.spark_partition_id()).collect())) == len(count_sets(BASKETS, 2))
+
+
 def test_one_long_basket_is_shared_out_among_tasks(spark, monkeypatch):
     monkeypatch.setattr(pairs, "CHUNK_SIZE", 20)
     met = ops.basket_pairs(watches_of(spark, {1: range(400)}))
