@@ -8,10 +8,12 @@ from doublebill.operators.cohort import restrict_to_items
 from doublebill.operators.pairs import PAIR, basket_pairs
 from doublebill.operators.rules import RULE
 from doublebill.operators.watches import WATCH, dated
-from doublebill.scratch import lookup, materialize
+from doublebill.scratch import lookup, materialize, sized_for
 from doublebill.settings import checked
 
 SITTING_GAP = 1800
+# Tasks are sized as if each rating brought this many different pairs to theirs. No result depends on it.
+PAIRS_PER_RATING = 2
 
 
 def moments(ratings: DataFrame) -> DataFrame:
@@ -57,12 +59,13 @@ def sitting_pairs(ratings: DataFrame, gap_seconds: int = SITTING_GAP) -> DataFra
     A user can repeat a pair only with two films that each recur in their sittings. All other occurrences are counted
     without the user's id, so they collapse before the shuffle.
     """
-    seated = join_sittings(moments(ratings), gap_seconds).select(*WATCH, "started_at").repartition(*WATCH).distinct()
-    seated = materialize(seated.withColumn("recurs", F.count("*").over(Window.partitionBy(*WATCH)) > 1))
     repeater = F.when(F.col("recurs_a") & F.col("recurs_b"), F.col("user_id")).alias("repeater")
-    counts = basket_pairs(seated, ["started_at"], carry="recurs").groupBy(*PAIR, repeater).count()
     users = F.when(F.col("repeater").isNull(), F.col("count")).otherwise(1)
-    return counts.groupBy(*PAIR).agg(F.sum("count").alias("sittings"), F.sum(users).alias("users"))
+    with sized_for(ratings.sparkSession, PAIRS_PER_RATING * ratings.count()):
+        seated = join_sittings(moments(ratings), gap_seconds).select(*WATCH, "started_at").distinct()
+        seated = materialize(seated.withColumn("recurs", F.count("*").over(Window.partitionBy(*WATCH)) > 1))
+        counts = basket_pairs(seated, ["started_at"], carry="recurs").groupBy(*PAIR, repeater).count()
+        return materialize(counts.groupBy(*PAIR).agg(F.sum("count").alias("sittings"), F.sum(users).alias("users")))
 
 
 @checked

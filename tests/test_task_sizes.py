@@ -60,3 +60,9 @@ def test_itemset_rules(spark, data_dir, assert_widened):
     rules = plans.itemset_rules(spark, data_dir, min_support=3, min_confidence=0)
     assert_rows(rules.select("support"), [(n,) for _, size, n in frequent(2, 3, 4, 5) for _ in range(size)])
     assert_widened(rules)
+
+
+def test_sitting_pairs(spark, data_dir, assert_widened):
+    pairs = plans.sitting_pairs(spark, data_dir)
+    assert_rows(pairs, [(*pair, n, n) for pair, n in count_sets(BASKETS, 2).items()])
+    assert_widened(pairs)
