@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.functions.numbers import quotient
-from doublebill.operators.cohort import restrict_to_items
-from doublebill.operators.pairs import PAIR, basket_pairs
+from doublebill.operators.cohort import restrict_to_items, restrict_to_users
+from doublebill.operators.pairs import CHUNK_SIZE, HARMLESS_CHUNKS, PAIR, basket_pairs
 from doublebill.operators.rules import RULE
-from doublebill.operators.watches import WATCH, dated
-from doublebill.scratch import lookup, materialize, sized_for
+from doublebill.operators.watches import WATCH, basket_sizes, dated
+from doublebill.scratch import lookup, materialize, sized_for, spread
 from doublebill.settings import checked
 
 SITTING_GAP = 1800
@@ -72,19 +72,37 @@ def sitting_pairs(ratings: DataFrame, gap_seconds: int = SITTING_GAP) -> DataFra
 def followers_within(timed: DataFrame, seconds: int, longest: int | None = None) -> DataFrame:
     """How many ``followers`` watch ``later_movie`` from 1 to ``seconds`` seconds after ``earlier_movie``.
 
-    Time is cut into periods of that length, and a watch meets only those of its own period and the next.
+    Each watch is shuffled once and looks back over its user's last ``seconds``. A history too long for one task is
+    paired up in tiles instead. ``longest`` is a known bound on history length, which can save the search for those.
     """
+    harmless = HARMLESS_CHUNKS * CHUNK_SIZE
+    if longest is not None and longest <= harmless:
+        steps = _steps_in_order(timed, seconds)
+    else:
+        heavy = lookup(basket_sizes(timed).where(F.col("basket_size") > harmless))
+        steps = _steps_in_order(timed.join(heavy, "user_id", "left_anti"), seconds)
+        steps = steps.unionByName(_steps_in_tiles(restrict_to_users(timed, heavy), seconds))
+    return steps.groupBy("earlier_movie", "later_movie").agg(F.count("*").alias("followers"))
+
+
+def _steps_in_order(timed: DataFrame, seconds: int) -> DataFrame:
+    before = Window.partitionBy("user_id").orderBy("rated_at").rangeBetween(-seconds, -1)
+    listed = spread(timed, "user_id", load=timed.count()).withColumn("earlier", F.collect_list("movie_id").over(before))
+    return listed.select(F.explode("earlier").alias("earlier_movie"), F.col("movie_id").alias("later_movie"))
+
+
+def _steps_in_tiles(timed: DataFrame, seconds: int) -> DataFrame:
+    """Time is cut into periods of ``seconds``, and a watch meets only those of its own period and the next."""
     period = quotient(F.col("rated_at"), seconds)
     doubled = timed.withColumn("period", F.explode(F.array(period - 1, period)))
     a, b = F.col("rated_at_a"), F.col("rated_at_b")
     return (
-        basket_pairs(doubled, ["period"], carry="rated_at", longest=longest)
+        basket_pairs(doubled, ["period"], carry="rated_at")
         .where(F.abs(a - b).between(1, seconds) & (quotient(F.least(a, b), seconds) == F.col("period")))
-        .groupBy(
+        .select(
             F.when(a < b, F.col("movie_a")).otherwise(F.col("movie_b")).alias("earlier_movie"),
             F.when(a < b, F.col("movie_b")).otherwise(F.col("movie_a")).alias("later_movie"),
         )
-        .agg(F.count("*").alias("followers"))
     )
 
 

@@ -1,4 +1,9 @@
+import random
+from collections import Counter
+from itertools import permutations
+
 from doublebill import operators as ops
+from doublebill.operators import timeline
 from doublebill.sources.tables import small_table
 from tests.support import assert_rows, checked_plan
 
@@ -11,3 +16,15 @@ def test_sittings_take_two_shuffles_and_store_nothing(spark, written_plans):
     assert sittings._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert_rows(sittings, [(1, 10, 3610, [5, 7]), (1, 5411, 5411, [7]), (2, 10, 10, [5])])
     assert not written_plans and "Join" not in checked_plan(sittings)
+
+
+def test_followers_need_no_copies_of_the_watches_unless_a_history_is_long(spark, monkeypatch):
+    draw = random.Random(2)
+    rows = [(user, film, draw.randint(1, 30)) for user in range(12) for film in range(user)]
+    steps = Counter((a[1], b[1]) for a, b in permutations(rows, 2) if a[0] == b[0] and 1 <= b[2] - a[2] <= 10)
+    timed, expected = small_table(spark, rows, TIMED), [(*pair, n) for pair, n in steps.items()]
+    followers = ops.followers_within(timed, 10, longest=12)
+    assert_rows(followers, expected)
+    assert checked_plan(followers).count("Generate") == 1
+    monkeypatch.setattr(timeline, "CHUNK_SIZE", 1)
+    assert_rows(ops.followers_within(timed, 10), expected)
