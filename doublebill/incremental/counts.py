@@ -11,14 +11,14 @@ from doublebill.sources.store import Store
 
 def start_counts(store: Store, watches: DataFrame) -> None:
     """Store the film and pair counts of the starting watches."""
-    store.replace(FILM_COUNTS, ops.item_support(watches))
-    store.replace(PAIR_COUNTS, ops.pair_counts(watches))
+    supports = store.replace(FILM_COUNTS, ops.item_support(watches))
+    store.replace(PAIR_COUNTS, ops.pair_counts(watches, supports=supports))
 
 
 def update_counts(store: Store, shifts: DataFrame) -> None:
     """Move the stored counts by what the touched users gained and lost. Nobody else is counted again."""
     store.accumulate(FILM_COUNTS, ops.support_changes(shifts))
-    store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts))
+    store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts, ops.item_support(shifts)))
 
 
 def rules_from_counts(supports: DataFrame, pairs: DataFrame, min_support: int, min_confidence: float) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doublebill.operators.tallies import tallied_films, tally_pairs
 from doublebill.scratch import lookup, measure, spread
 
 PAIR = ["movie_a", "movie_b"]
@@ -82,17 +83,36 @@ def partner_lists(watches: DataFrame, viewers: str, carried: Sequence[str], by:
     return spread(sent, "movie_id", load=load)
 
 
-def pair_counts(watches: DataFrame, by: Sequence[str] = (), longest: int | None = None) -> DataFrame:
-    """The ``pair_support`` of every two films that share a user."""
+def pair_counts(
+    watches: DataFrame, by: Sequence[str] = (), longest: int | None = None, supports: DataFrame | None = None
+) -> DataFrame:
+    """The ``pair_support`` of every two films that share a user.
+
+    Given the ``supports`` of all the watched films, many watches of few films are counted by :func:`tally_pairs`.
+    """
+    if not by and supports is not None and (ids := tallied_films(supports)) is not None:
+        by_user = spread(watches, "user_id", load=_total(supports)).groupBy("user_id")
+        baskets = by_user.agg(F.sort_array(F.collect_list("movie_id")).alias("films"))
+        return tally_pairs(baskets.withColumn("weight", F.lit(1)), ids)
     return basket_pairs(watches, by, longest=longest).groupBy(*by, *PAIR).agg(F.count("*").alias("pair_support"))
 
 
-def pair_count_changes(touched: DataFrame) -> DataFrame:
+def pair_count_changes(touched: DataFrame, supports: DataFrame | None = None) -> DataFrame:
     """By how much each ``pair_support`` moves when users gain or lose films.
 
     ``touched`` holds all the films of those users, with a ``shift`` of 1 if gained, -1 if lost and 0 if kept. Pairs of
-    two kept films are never generated, so the work follows the number of changes.
+    two kept films are never generated, so the work follows the number of changes. But given its ``supports``, many
+    rows of few films go to :func:`tally_pairs`, which adds each changed basket as it is and takes it off as it was.
     """
+    if supports is not None and (ids := tallied_films(supports)) is not None:
+        lists = (F.collect_list(F.when(F.col("shift") == shift, F.col("movie_id"))) for shift in (0, 1, -1))
+        by_user = spread(touched, "user_id", load=_total(supports)).groupBy("user_id").agg(*lists)
+        changed = by_user.toDF("user_id", "kept", "gained", "lost").where(F.size("gained") + F.size("lost") > 0)
+        states = (
+            F.struct(F.sort_array(F.concat("kept", moved)).alias("films"), F.lit(weight).alias("weight"))
+            for moved, weight in (("gained", 1), ("lost", -1))
+        )
+        return tally_pairs(changed.select(F.inline(F.array(*states))), ids)
     entry, key = F.struct("movie_id", "shift", "chunk"), ["user_id", *_TILE]
     if (tiled := _tiles(touched, ["user_id"], None)) is None:
         tiled = touched.withColumns(dict.fromkeys(["chunk", *_TILE], F.lit(0)))
@@ -159,6 +179,10 @@ def _pairs_at_rarer_film(watches: DataFrame, by: Sequence[str], carried: list[st
     return met.select(*by, "user_id", *sides).toDF(*by, "user_id", *PAIR, *names)
 
 
+def _total(supports: DataFrame) -> int:
+    return supports.agg(F.sum("support")).first()[0] or 0
+
+
 def _tiles(rows: DataFrame, basket: list[str], longest: int | None) -> DataFrame | None:
     """Give each row its ``chunk`` and copy it to every tile, ``low <= high``, that this chunk is a side of.
 
