@@ -81,7 +81,8 @@ class FrequentPairs(NamedTuple):
 def pairs_among(watches: DataFrame, supports: DataFrame) -> FrequentPairs:
     """Count pairs among the films of ``supports`` alone. The other films never enter a basket."""
     films = measure(supports)
-    return FrequentPairs(films, pair_counts(restrict_to_items(watches, films.lookup), longest=films.rows))
+    pairs = pair_counts(restrict_to_items(watches, films.lookup), longest=films.rows, supports=films.table)
+    return FrequentPairs(films, pairs)
 
 
 @checked
