@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.scratch import Measured, measure
+from doublebill.scratch import Measured, lookup, measure
 from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS
 from doublebill.sources.store import Store
 
@@ -15,10 +15,13 @@ def start_counts(store: Store, watches: DataFrame) -> None:
     store.replace(PAIR_COUNTS, ops.pair_counts(watches, supports=supports))
 
 
-def update_counts(store: Store, shifts: DataFrame) -> None:
-    """Move the stored counts by what the touched users gained and lost. Nobody else is counted again."""
+def update_counts(store: Store, shifts: DataFrame, by_user: DataFrame | None = None) -> None:
+    """Move the stored counts by what the touched users gained and lost. Nobody else is counted again.
+
+    ``by_user`` may hold the same shifts as arrays; see :func:`doublebill.operators.pair_count_changes`.
+    """
     store.accumulate(FILM_COUNTS, ops.support_changes(shifts))
-    store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts, ops.item_support(shifts)))
+    store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts, ops.item_support(shifts), by_user))
 
 
 def rules_from_counts(supports: DataFrame, pairs: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
@@ -28,10 +31,19 @@ def rules_from_counts(supports: DataFrame, pairs: DataFrame, min_support: int, m
 
 
 def current_rules(store: Store, min_support: int, min_confidence: float) -> DataFrame:
-    """The rules that follow from the stored counts. Only the changes to pairs of frequent films are added up."""
+    """The rules that follow from the stored counts. Only the changes to pairs that can make a rule are added up.
+
+    A pair has at most one row in each folder, so its count cannot exceed its largest row times the number of folders.
+    """
     films = measure(ops.frequent_items(store.read(FILM_COUNTS), min_support))
-    pairs = store.read(PAIR_COUNTS, only=lambda changes: _among(changes, films))
-    return ops.FrequentPairs(films, pairs).rules(min_confidence)
+    ceiling = F.col("pair_support") * len(store.paths(PAIR_COUNTS.name))
+    within_reach = F.try_divide(ceiling, F.least("support_a", "support_b")) >= min_confidence
+
+    def promising(changes: DataFrame) -> DataFrame:
+        candidates = ops.FrequentPairs(films, changes).with_supports().where(within_reach).select(*ops.PAIR)
+        return changes.join(lookup(candidates), ops.PAIR, "left_semi")
+
+    return ops.FrequentPairs(films, store.read(PAIR_COUNTS, only=promising)).rules(min_confidence)
 
 
 def _among(pairs: DataFrame, films: Measured) -> DataFrame:

@@ -97,17 +97,22 @@ def pair_counts(
     return basket_pairs(watches, by, longest=longest).groupBy(*by, *PAIR).agg(F.count("*").alias("pair_support"))
 
 
-def pair_count_changes(touched: DataFrame, supports: DataFrame | None = None) -> DataFrame:
+def pair_count_changes(
+    touched: DataFrame, supports: DataFrame | None = None, by_user: DataFrame | None = None
+) -> DataFrame:
     """By how much each ``pair_support`` moves when users gain or lose films.
 
     ``touched`` holds all the films of those users, with a ``shift`` of 1 if gained, -1 if lost and 0 if kept. Pairs of
     two kept films are never generated, so the work follows the number of changes. But given its ``supports``, many
     rows of few films go to :func:`tally_pairs`, which adds each changed basket as it is and takes it off as it was.
+    A caller that has the same films ``by_user``, as the arrays ``kept``, ``gained`` and ``lost``, saves it a shuffle.
     """
     if supports is not None and (ids := tallied_films(supports)) is not None:
-        lists = (F.collect_list(F.when(F.col("shift") == shift, F.col("movie_id"))) for shift in (0, 1, -1))
-        by_user = spread(touched, "user_id", load=_total(supports)).groupBy("user_id").agg(*lists)
-        changed = by_user.toDF("user_id", "kept", "gained", "lost").where(F.size("gained") + F.size("lost") > 0)
+        if by_user is None:
+            lists = (F.collect_list(F.when(F.col("shift") == shift, F.col("movie_id"))) for shift in (0, 1, -1))
+            gathered = spread(touched, "user_id", load=_total(supports)).groupBy("user_id").agg(*lists)
+            by_user = gathered.toDF("user_id", "kept", "gained", "lost")
+        changed = by_user.where(F.size("gained") + F.size("lost") > 0)
         states = (
             F.struct(F.sort_array(F.concat("kept", moved)).alias("films"), F.lit(weight).alias("weight"))
             for moved, weight in (("gained", 1), ("lost", -1))

@@ -2,6 +2,7 @@
 
 There, every task meets the same pairs over and over. It keeps one counter for each possible pair instead of a hash
 table, and sends on those that it used. So its memory and its output are bounded by the catalogue, however long the log.
+The counters are shuffled and added up in blocks, and only their sums become rows.
 """
 
 from collections.abc import Iterator
@@ -9,13 +10,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from doublebill.scratch import spread
 
 # The counters for this many films take 150 MB.
 MAX_FILMS = 6144
 # Fewer watches than this are counted sooner than the counters are set up.
 MIN_WATCHES = 2_000_000
-CELLS_PER_BATCH = 1 << 20
+CELLS_PER_BATCH = 1 << 15
 
 
 def tallied_films(supports: DataFrame) -> np.ndarray | None:
@@ -30,10 +32,10 @@ def tallied_films(supports: DataFrame) -> np.ndarray | None:
 
 def tally_pairs(baskets: DataFrame, ids: np.ndarray) -> DataFrame:
     """Add each basket's ``weight`` to every pair of its ascending ``films``, all among ``ids``. Zeros are left out."""
+    # The counters form a triangle, with a row for each film and in it a cell for each smaller one.
+    row_starts, block_size = np.arange(len(ids) + 1) * np.arange(-1, len(ids)) // 2, CELLS_PER_BATCH
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The counters form a triangle, with a row for each film and in it a cell for each smaller one.
-        row_starts = np.arange(len(ids) + 1) * np.arange(-1, len(ids)) // 2
         counts = np.zeros(row_starts[-1], np.int64)
         for batch in batches:
             slots = ids.searchsorted(batch["films"].flatten().to_numpy())
@@ -44,13 +46,21 @@ def tally_pairs(baskets: DataFrame, ids: np.ndarray) -> DataFrame:
                 starts, sizes, weights = starts[longer], sizes[longer], weights[longer]
                 cells = row_starts[slots[starts + place], None] + slots[starts[:, None] + np.arange(place)]
                 np.add.at(counts, cells.ravel(), np.repeat(weights, place))
-        for first in range(0, len(counts), CELLS_PER_BATCH):
-            cells = first + np.flatnonzero(counts[first : first + CELLS_PER_BATCH])
-            rows = row_starts.searchsorted(cells, "right") - 1
-            pair = {"movie_a": ids[cells - row_starts[rows]], "movie_b": ids[rows]}
-            yield pa.record_batch(pair | {"pair_support": counts[cells]})
+        for first in range(0, len(counts), block_size):
+            block = counts[first : first + block_size]
+            if len(used := np.flatnonzero(block).astype(np.int32)):
+                yield pa.record_batch({"first": [first], "cells": [used], "counts": [block[used]]})
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = np.zeros(block_size, np.int64)
+        for batch in batches:
+            np.add.at(block, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+        used = np.flatnonzero(block)
+        cells = key[0].as_py() + used
+        rows = row_starts.searchsorted(cells, "right") - 1
+        pair = {"movie_a": ids[cells - row_starts[rows]], "movie_b": ids[rows]}
+        yield pa.record_batch(pair | {"pair_support": block[used]})
 
     per_core = baskets.select("films", "weight").coalesce(baskets.sparkSession.sparkContext.defaultParallelism)
-    tallies = per_core.mapInArrow(tally, "movie_a long, movie_b long, pair_support long")
-    by_pair = tallies.repartition("movie_a", "movie_b").groupBy("movie_a", "movie_b")
-    return by_pair.agg(F.sum("pair_support").alias("pair_support")).where(F.col("pair_support") != 0)
+    blocks = spread(per_core.mapInArrow(tally, "first long, cells array<int>, counts array<long>"), "first")
+    return blocks.groupBy("first").applyInArrow(add_up, "movie_a long, movie_b long, pair_support long")

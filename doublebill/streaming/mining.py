@@ -11,7 +11,7 @@ from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.results import FILM_COUNTS, TITLED_RULES, WATCHES
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
-from doublebill.streaming.state import remember
+from doublebill.streaming.state import remember_baskets
 
 SUPPORTS = Table("supports", f"{FILM_COUNTS.schema}, frequent boolean")
 COUNTED_WATCHES = Table("counted_watches", WATCHES.schema, order=tuple(ops.WATCH))
@@ -39,7 +39,7 @@ def track_supports(
 
 def track_pair_counts(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``film_counts`` and ``pair_counts`` current. A batch pairs only its new watches with their users' films."""
-    return for_each_batch(ratings, store, lambda batch: _count_new_watches(store, batch), interval)
+    return for_each_batch(ratings.select(*ops.WATCH), store, lambda batch: _count_new_watches(store, batch), interval)
 
 
 @checked
@@ -61,8 +61,13 @@ def track_rules(
         _count_new_watches(store, batch)
         store.replace(TITLED_RULES, ops.name_rules(counts.current_rules(store, min_support, min_confidence), titles))
 
-    return for_each_batch(ops.restrict_to_items(ratings, titles), store, update, interval)
+    return for_each_batch(ops.restrict_to_items(ratings.select(*ops.WATCH), titles), store, update, interval)
 
 
 def _count_new_watches(store: Store, ratings: DataFrame) -> None:
-    counts.update_counts(store, remember(store, COUNTED_WATCHES, ops.identified(ratings).select(*ops.WATCH)))
+    grown = remember_baskets(store, COUNTED_WATCHES, ops.identified(ratings))
+    kept, gained = (
+        grown.select("user_id", F.explode(films).alias("movie_id"), F.lit(shift).alias("shift"))
+        for films, shift in (("kept", 0), ("gained", 1))
+    )
+    counts.update_counts(store, kept.union(gained), grown)

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doublebill import operators as ops
 from doublebill.incremental.lookups import looking_up, rows_matching
 from doublebill.scratch import materialize, measure, sized_for
 from doublebill.sources.store import Store, Table
@@ -27,6 +28,22 @@ def remember(store: Store, history: Table, batch: DataFrame) -> DataFrame:
     return marked
 
 
+def remember_baskets(store: Store, history: Table, batch: DataFrame) -> DataFrame:
+    """Like :func:`remember` for a ``history`` of watches, but the batch travels as one row per user.
+
+    The result has the users with a new watch: the films they ``gained``, all that they ``kept``, and none ``lost``.
+    """
+    no_films = F.array().cast("array<long>")
+    grown = materialize(ops.baskets(batch)).select("user_id", no_films.alias("kept"), F.col("films").alias("gained"))
+    with sized_for(store.spark, store.read(history).count()), looking_up(store.spark):
+        if store.paths(history.name):
+            known = store.read(history, only=rows_matching(measure(grown.select("user_id")), ["user_id"]))
+            both, kept = ops.baskets(known).join(grown, "user_id", "right"), F.coalesce("films", no_films)
+            grown = materialize(both.select("user_id", kept, F.array_except("gained", kept)).toDF(*grown.columns))
+        store.accumulate(history, grown.select("user_id", F.explode("gained").alias("movie_id")))
+    return grown.where(F.size("gained") > 0).withColumn("lost", no_films)
+
+
 def thin_out(stream: DataFrame) -> DataFrame:
     """Drop copies of a row within each task, with one Arrow call per batch of rows.
 

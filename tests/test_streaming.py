@@ -1,14 +1,17 @@
 """Each stream against its whole input at once. Rows arrive in random order, and the job is stopped on the way."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
+from doublebill.incremental import counts as stored_counts
+from doublebill.operators import tallies
 from doublebill.plans import loading, mining, shared_sql
 from doublebill.sources.csv_import import RATINGS, read_imported
-from doublebill.sources.results import TITLED_RULES
-from doublebill.sources.store import Store
+from doublebill.sources.results import PAIR_COUNTS, TITLED_RULES
+from doublebill.sources.store import Store, sum_up
 from doublebill.sources.tables import SCHEMAS, small_table
 from doublebill.streaming import jobs, runner
 from doublebill.streaming.mining import COUNTED_WATCHES, track_pair_counts, track_rules
@@ -22,6 +25,7 @@ from tests.support import (
     settings,
     stop_before_commit,
     write_rows,
+    write_tables,
 )
 
 SUPPORTS_SQL = f"""
@@ -107,6 +111,33 @@ def test_rules_keep_one_stored_row_per_listed_watch_and_no_keyed_state(spark, tm
     assert_rows(store.read(TITLED_RULES), [(1, 2, 1.0, 1, "Ash", "Beech")])
 
 
+def test_rules_of_long_batches_shuffle_blocks_of_counters(spark, odd_dir, deliver, folders, written_plans, monkeypatch):
+    monkeypatch.setattr(tallies, "MIN_WATCHES", 0)
+    monkeypatch.setattr(tallies, "CELLS_PER_BATCH", 100)
+    deliver("ratings")
+    rules = run_through_a_stop(jobs.stream_rules, spark, odd_dir, **folders)
+    assert_matches_sql(rules, mining.TITLED_RULES_SQL, odd_dir)
+    shuffles = [re.findall(r"hashpartitioning\((\w+)", plan) for plan in written_plans if "MapInArrow tally" in plan]
+    assert shuffles == [["first"]] * 4
+
+
+def test_rules_add_up_only_the_pairs_that_can_reach_the_confidence(spark, tmp_path, folders, monkeypatch):
+    added_up = []
+
+    def fold(changes):
+        added_up[:] = map(tuple, changes.collect())
+        return sum_up(changes)
+
+    monkeypatch.setattr(stored_counts, "PAIR_COUNTS", PAIR_COUNTS._replace(fold=fold))
+    data_dir = write_tables(tmp_path / "data", movies=[(film, film, None, None) for film in (1, 2, 3)])
+    for number in range(3):
+        baskets = dict(enumerate([[1, 2], [1], [2, 3], [2], [3], [3]], 10 * number))
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "ratings", ratings_of(baskets))
+    rules = jobs.stream_rules(spark, data_dir, **folders, min_support=6, min_confidence=0.5)
+    assert_rows(rules, [(1, 2, 0.5, 3, None, None)])
+    assert added_up == [(1, 2, 1)] * 3
+
+
 def test_trending_films(spark, odd_tables, deliver, folders):
     week, windows = 604_800, defaultdict(lambda: defaultdict(set))
     for user, time, film in dated(odd_tables):
