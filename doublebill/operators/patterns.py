@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doublebill.operators.ranking import first_n
-from doublebill.scratch import materialize, measure, spread
+from doublebill.operators.ranking import first_n, with_position
+from doublebill.scratch import Measured, lookup, materialize, measure, sized_for, spread, tasks_for
 
 # A pattern whose projection is known to hold no more entries than this is grown to its end inside one task.
 TASK_ENTRIES = 4_000_000
@@ -47,33 +47,38 @@ def frequent_patterns(
     def finish(rows: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(islice(_grow(rows, max(min_support, 1), min_size, k), k)), _GROWN)
 
-    projection, found = _collapse(_whole_baskets(watches, order)), []
+    spark, load, found = watches.sparkSession, watches.count(), []
+    with sized_for(spark, load):
+        projection = materialize(_collapse(_whole_baskets(watches, order, load)))
     fits = F.sum(F.size("rest")) <= TASK_ENTRIES
     if k is None:
         fits &= F.sum(F.size("rest") * F.col("weight")) <= TASK_REST * F.sum("weight")
     fits_a_task = F.col("fits_a_task")
     for size in count(1):
-        extended = _extend(materialize(projection))
+        extended = _extend(projection)
         totals = F.sum("weight").alias("support"), fits.alias("fits_a_task"), F.sum(F.size("rest")).alias("entries")
         frequent = extended.groupBy("pattern").agg(*totals).where(F.col("support") >= min_support)
         level = measure(first_n(frequent, best_first(), k if size >= min_size else None))
         open_rows = extended.where(F.size("rest") > 0)
         loads = dict(level.table.groupBy(fits_a_task).agg(F.sum("entries")).collect())
-        small = open_rows.join(level.lookup.where(fits_a_task), "pattern", "left_semi")
-        small = spread(small, "pattern", load=loads.get(True, 0))
-        grown = _collapse(small).groupBy("pattern").applyInArrow(finish, "pattern array<long>, support long")
-        found += [level.table.drop("fits_a_task", "entries"), grown]
-        if False not in loads:
-            break
-        large = open_rows.join(level.lookup.where(~fits_a_task), "pattern", "left_semi")
-        projection = _collapse(spread(large, "pattern", "rest", load=loads[False]))
+        found.append(level.table.drop("fits_a_task", "entries"))
+        with sized_for(spark, sum(loads.values())):
+            if loads.get(True):
+                fitting = Measured(level.table.where(fits_a_task), level.size)
+                small = _collapse(_deal_out(open_rows, fitting, loads[True]), "task")
+                grown = small.groupBy("task", "pattern").applyInArrow(finish, "pattern array<long>, support long")
+                found.append(materialize(grown))
+            if False not in loads:
+                break
+            large = open_rows.join(level.lookup.where(~fits_a_task), "pattern", "left_semi")
+            projection = materialize(_collapse(spread(large, "pattern", "rest", load=loads[False])))
     return first_n(reduce(DataFrame.unionByName, found).where(F.size("pattern") >= min_size), best_first(), k)
 
 
-def _whole_baskets(watches: DataFrame, order: Sequence[str]) -> DataFrame:
+def _whole_baskets(watches: DataFrame, order: Sequence[str], load: int) -> DataFrame:
     """The projection of the empty pattern: all of each user's films, ascending in the ``order`` columns."""
     later = F.rank().over(Window.partitionBy("user_id").orderBy(*map(F.desc, order))) - 1
-    by_user = spread(watches, "user_id", load=watches.count())
+    by_user = spread(watches, "user_id", load=load)
     entries = by_user.select("user_id", F.struct(later.alias("later"), "movie_id").alias("entry"))
     rests = entries.groupBy("user_id").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("rest"))
     return rests.select(F.array().cast("array<long>").alias("pattern"), "rest", F.lit(1).alias("weight"))
@@ -89,8 +94,20 @@ def _extend(projection: DataFrame) -> DataFrame:
     )
 
 
-def _collapse(projection: DataFrame) -> DataFrame:
-    return projection.groupBy("pattern", "rest").agg(F.sum("weight").alias("weight"))
+def _collapse(projection: DataFrame, *by: str) -> DataFrame:
+    return projection.groupBy(*by, "pattern", "rest").agg(F.sum("weight").alias("weight"))
+
+
+def _deal_out(projection: DataFrame, patterns: Measured, load: int) -> DataFrame:
+    """Gather the rows of each of the ``patterns``, whose ``entries`` add up to ``load``, in one ``task``.
+
+    Hashing would put several heavy patterns together. Dealt in turn from the heaviest down, no task gets more than an
+    even share and one pattern.
+    """
+    tasks = tasks_for(projection.sparkSession, load)
+    in_turn = with_position(patterns, [F.desc("entries"), "pattern"], "turn")
+    seats = lookup(in_turn.select("pattern", (F.col("turn") % tasks).cast("int").alias("task")))
+    return projection.join(seats, "pattern").repartitionById(tasks, "task")
 
 
 def _grow(rows: pa.Table, min_support: int, min_size: int, k: int | None) -> Iterator[dict]:

@@ -62,8 +62,9 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def count_users(watches: DataFrame) -> int:
-    """The number of users with a watch."""
-    return watches.select("user_id").distinct().count()
+    """The number of users with a watch. ``watches`` is counted first to size the tasks, so pass a stored table."""
+    with sized_for(watches.sparkSession, watches.count()):
+        return watches.select("user_id").distinct().count()
 
 
 def basket_sizes(watches: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doublebill import operators as ops
-from doublebill.scratch import materialize
+from doublebill.scratch import materialize, sized_for
 from doublebill.sources.data_folder import read_table
 
 
@@ -14,7 +14,9 @@ def movies_and_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def all_watches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watches of the whole log, listed in the catalogue or not, stored so that the log is read only once."""
-    return materialize(ops.distinct_watches(read_table(spark, data_dir, "ratings")))
+    ratings = read_table(spark, data_dir, "ratings")
+    with sized_for(spark, ratings.count()):
+        return materialize(ops.distinct_watches(ratings))
 
 
 def all_timed_watches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,12 +132,17 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, "1")) for name in settings))
 
 
+def tasks_for(spark: SparkSession, load: int) -> int:
+    """A number of tasks that uses every core and gives each about ``ROWS_PER_TASK`` of a ``load`` at most."""
+    return max(full_width(spark), load // ROWS_PER_TASK)
+
+
 def spread(rows: DataFrame, *keys: Column | str, load: int = 0) -> DataFrame:
     """Hash rows over every core ahead of a step that multiplies them. Left alone, Spark would pack them by size.
 
     ``load`` is the number of rows or array entries that the step holds in all. A larger one makes more tasks.
     """
-    return rows.repartition(max(full_width(rows.sparkSession), load // ROWS_PER_TASK), *keys)
+    return rows.repartition(tasks_for(rows.sparkSession, load), *keys)
 
 
 def sized_for(spark: SparkSession, load: int) -> AbstractContextManager[None]:

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from doublebill import operators as ops
 from doublebill import plans, scratch
+from doublebill.operators import patterns
 from tests.support import assert_rows, checked_plan, count_sets, random_baskets, ratings_of, watches_of, write_tables
 
 BASKETS = {user: sorted(films) for user, films in random_baskets(seed=5, users=80, films=10, longest=5).items()}
@@ -29,6 +31,26 @@ def assert_widened(spark, monkeypatch, written_plans):
     return check
 
 
+@pytest.fixture
+def narrowest_shuffles(spark, monkeypatch):
+    """Shrink the tasks likewise, and keep the fewest partitions that a write or a count shuffled each key into."""
+    usual, widths = scratch.full_width(spark), {}
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", max(sum(map(len, BASKETS.values())) // (2 * usual), 1))
+
+    def recording(action):
+        def record_and_run(rows, *arguments):
+            plan = re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+            for key, width in re.findall(r"hashpartitioning\((.*), (\d+)\)", plan):
+                widths[key] = min(int(width), widths.get(key, int(width)))
+            return action(rows, *arguments)
+
+        return record_and_run
+
+    for owner, name in ((scratch, "_write"), (type(spark.range(0)), "count")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return widths
+
+
 def frequent(*sizes):
     return [(",".join(map(str, films)), len(films), n) for films, n in count_sets(BASKETS, *sizes).items() if n >= 3]
 
@@ -56,6 +78,27 @@ def test_itemsets(spark, data_dir, assert_widened):
     assert_widened(itemsets)
 
 
+def test_itemsets_group_watches_users_and_baskets_in_more_tasks(spark, data_dir, narrowest_shuffles):
+    assert_rows(plans.frequent_itemsets(spark, data_dir, min_support=3), frequent(1, 2, 3, 4, 5))
+    widths = [width for key, width in narrowest_shuffles.items() if "user_id" in key or "rest" in key]
+    assert len(widths) == 3
+    assert min(widths) > scratch.full_width(spark)
+
+
+def test_equally_heavy_patterns_get_a_task_each(spark, monkeypatch):
+    collapse, tasks, patterns_per_task = patterns._collapse, scratch.full_width(spark), []
+
+    def record_and_collapse(projection, *by):
+        gathered = projection.where(F.size("pattern") > 0).groupBy(F.spark_partition_id())
+        patterns_per_task.extend(n for _, n in gathered.agg(F.count_distinct("pattern")).collect())
+        return collapse(projection, *by)
+
+    monkeypatch.setattr(patterns, "_collapse", record_and_collapse)
+    watches = watches_of(spark, {user: [2 * user, 2 * user + 1] for user in range(tasks)})
+    assert ops.frequent_itemsets(watches, 1).count() == 3 * tasks
+    assert patterns_per_task == [1] * tasks
+
+
 def test_itemset_rules(spark, data_dir, assert_widened):
     rules = plans.itemset_rules(spark, data_dir, min_support=3, min_confidence=0)
     assert_rows(rules.select("support"), [(n,) for _, size, n in frequent(2, 3, 4, 5) for _ in range(size)])
