@@ -105,6 +105,14 @@ def test_itemset_rules(spark, data_dir, assert_widened):
     assert_widened(rules)
 
 
+def test_itemset_rules_group_watches_users_and_baskets_in_more_tasks(spark, data_dir, narrowest_shuffles):
+    rules = plans.itemset_rules(spark, data_dir, min_support=3, min_confidence=0)
+    assert_rows(rules.select("support"), [(n,) for _, size, n in frequent(2, 3, 4, 5) for _ in range(size)])
+    widths = [width for key, width in narrowest_shuffles.items() if "user_id" in key or "rest" in key]
+    assert len(widths) == 3
+    assert min(widths) > scratch.full_width(spark)
+
+
 def test_sitting_pairs(spark, data_dir, assert_widened):
     pairs = plans.sitting_pairs(spark, data_dir)
     assert_rows(pairs, [(*pair, n, n) for pair, n in count_sets(BASKETS, 2).items()])
