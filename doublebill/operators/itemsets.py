@@ -12,13 +12,15 @@ from doublebill.operators.patterns import best_first, frequent_patterns
 from doublebill.operators.ranking import first_n, top_ranked
 from doublebill.operators.rules import confident_rules, frequent_items
 from doublebill.operators.watches import count_users
-from doublebill.scratch import lookup, materialize
+from doublebill.scratch import lookup, materialize, spread_if_large
 from doublebill.settings import MIN_CONFIDENCE, checked
 
 # The search for the top sets starts with this many of the most watched films, and widens by this factor.
 FIRST_WIDTH = 32
 WIDENING = 4
 
+_RULE = ["antecedents", "consequent"]
+
 
 @checked
 def support_floor(watches: DataFrame, min_support: int, min_share: float) -> int:
@@ -50,18 +52,22 @@ def itemset_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -
 
     A rule ``improves`` if it is more confident than every rule with only some of its antecedents. Most rules already
     fail against one that is a single film shorter, so only the rest are compared with all their subsets.
+
+    ``itemsets`` is read first to size the tasks, so pass a stored table.
     """
+    load = _entries(itemsets, "films", F.size("films"))
     bodies = itemsets.select(F.col("films").alias("antecedents"), F.col("support").alias("body_support"))
-    scored = _splits(itemsets).join(bodies, "antecedents")
+    scored = _join(_splits(spread_if_large(itemsets, "films", load=load)), bodies, ["antecedents"], load)
     scored = scored.withColumn("confidence", F.col("support") / F.col("body_support")).drop("body_support")
     rules = materialize(confident_rules(scored, min_confidence))
     body = F.col("antecedents")
     one_shorter = F.transform(body, lambda film: F.array_remove(body, film))
-    masks = F.sequence(F.lit(0), F.pow(F.lit(2), F.size(body)).cast("long") - 2)
+    subsets = F.pow(F.lit(2), F.size(body)).cast("long") - 1
+    masks = F.sequence(F.lit(0), subsets - 1)
     all_subsets = F.transform(masks, lambda mask: F.filter(body, lambda _, place: F.getbit(mask, place) == 1))
-    improving = _unbeaten(materialize(_unbeaten(rules, one_shorter, rules)), all_subsets, rules)
-    marks = improving.select("antecedents", "consequent", F.lit(True).alias("improves"))
-    return rules.join(marks, ["antecedents", "consequent"], "left").fillna(False, "improves")
+    promising = materialize(_unbeaten(rules, one_shorter, F.size(body), rules, load))
+    marks = _unbeaten(promising, all_subsets, subsets, rules, load).select(*_RULE, F.lit(True).alias("improves"))
+    return _join(rules, marks, _RULE, load, "left").fillna(False, "improves")
 
 
 @checked
@@ -89,9 +95,27 @@ def _splits(itemsets: DataFrame) -> DataFrame:
     return chosen.select(F.array_remove("films", F.col("consequent")).alias("antecedents"), "consequent", "support")
 
 
-def _unbeaten(contenders: DataFrame, simpler_bodies: Column, rules: DataFrame) -> DataFrame:
-    """The contenders that no rule with one of the ``simpler_bodies`` and the same consequent matches in confidence."""
+def _unbeaten(contenders: DataFrame, simpler_bodies: Column, number: Column, rules: DataFrame, load: int) -> DataFrame:
+    """The contenders that no rule with one of the ``simpler_bodies`` and the same consequent matches in confidence.
+
+    A contender has this ``number`` of simpler bodies, and the ``rules`` hold at most a ``load`` of entries.
+    """
+    load += _entries(contenders, "antecedents", number)
     rivals = rules.select(F.col("antecedents").alias("simpler"), "consequent", F.col("confidence").alias("rival"))
-    contests = contenders.withColumn("simpler", F.explode(simpler_bodies)).join(rivals, ["simpler", "consequent"])
-    beaten = contests.where(F.col("rival") >= F.col("confidence"))
-    return contenders.join(beaten, ["antecedents", "consequent"], "left_anti")
+    contests = spread_if_large(contenders, *_RULE, load=load).withColumn("simpler", F.explode(simpler_bodies))
+    beaten = _join(contests, rivals, ["simpler", "consequent"], load).where(F.col("rival") >= F.col("confidence"))
+    return _join(contenders, beaten.select(*_RULE), _RULE, load, "left_anti")
+
+
+def _entries(rows: DataFrame, array: str, copies: Column) -> int:
+    """The entries of an ``array`` column once each row has become that many ``copies``."""
+    return rows.agg(F.sum(F.size(array).cast("long") * copies)).first()[0] or 0
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], load: int, how: str = "inner") -> DataFrame:
+    """Join in as many tasks as a ``load`` of entries needs.
+
+    Neither side is broadcast: sets have so much in common that even millions of them are stored in small files.
+    """
+    left, right = (spread_if_large(side, *keys, load=load) for side in (left, right))
+    return left.join(right.hint("merge"), keys, how)

@@ -145,6 +145,11 @@ def spread(rows: DataFrame, *keys: Column | str, load: int = 0) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, load), *keys)
 
 
+def spread_if_large(rows: DataFrame, *keys: Column | str, load: int) -> DataFrame:
+    """Like :func:`spread`, but a ``load`` that fits a single task is left where it is."""
+    return spread(rows, *keys, load=load) if load > ROWS_PER_TASK else rows
+
+
 def sized_for(spark: SparkSession, load: int) -> AbstractContextManager[None]:
     """Settings under which the jobs that a block runs on ``load`` rows get more tasks instead of larger ones."""
     tasks = load // ROWS_PER_TASK

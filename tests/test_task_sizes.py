@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doublebill import operators as ops
 from doublebill import plans, scratch
 from doublebill.operators import patterns
+from doublebill.sources.tables import small_table
 from tests.support import assert_rows, checked_plan, count_sets, random_baskets, ratings_of, watches_of, write_tables
 
 BASKETS = {user: sorted(films) for user, films in random_baskets(seed=5, users=80, films=10, longest=5).items()}
@@ -113,6 +114,22 @@ def test_itemset_rules_group_watches_users_and_baskets_in_more_tasks(spark, data
     assert min(widths) > scratch.full_width(spark)
 
 
+def test_rules_of_many_sets_are_scored_and_compared_in_more_tasks(spark, narrowest_shuffles, written_plans):
+    sets = {films: n for films, n in count_sets(BASKETS, 1, 2, 3, 4, 5).items() if n >= 2}
+    splits = [(tuple(f for f in films if f != film), film, n) for films, n in sets.items() for film in films]
+    scored = [(body, film, n, n / sets[body]) for body, film, n in splits if body]
+    expected = [
+        (list(body), film, n, confidence, all(c < confidence for b, f, _, c in scored if f == film and {*b} < {*body}))
+        for body, film, n, confidence in scored
+    ]
+    assert {improves for body, *_, improves in expected if len(body) == 3} == {True, False}
+    itemsets = small_table(spark, sets.items(), "films array<long>, support long")
+    assert_rows(scratch.materialize(ops.itemset_rules(itemsets, 0)), expected)
+    assert not any("BroadcastHashJoin" in plan for plan in written_plans)
+    assert set(narrowest_shuffles) == {"films", "antecedents", "simpler, consequent", "antecedents, consequent"}
+    assert min(narrowest_shuffles.values()) > scratch.full_width(spark)
+
+
 def test_sitting_pairs(spark, data_dir, assert_widened):
     pairs = plans.sitting_pairs(spark, data_dir)
     assert_rows(pairs, [(*pair, n, n) for pair, n in count_sets(BASKETS, 2).items()])
