stream_trending_films: stop rereading each batch and its history

Symptom: Each batch after the first read its ratings three times, the stored viewings twice and its marked viewings three times, and shuffled them by user twice.
Evidence: On 6.7 million ratings the job read 72.8 million rows in 47 scans and 73 stages. 20.3 million of those rows were read by counts that only sized tasks.
Fix: Row counts come from writes that happen anyway. One sorted pass per user finds the new viewings and their windows, and the gains go straight into the stored counts.
Effect: at 1 GB of input CPU 973 -> 838 s, shuffle 4.18 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 4995 -> 2804 s, shuffle 24.52 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 26.78 -> 20.40 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 956 -> 587 s, shuffle 3.70 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doublebill.scratch import Measured
 from doublebill.session import default_settings
+from doublebill.sources.store import Store, Table
 
 # Up to this many users are named. A batch with more scans the table once.
 MAX_NAMED_USERS = 65_536
@@ -26,7 +27,8 @@ LOOKUP_SETTINGS = {
     "parquet.filter.dictionary.enabled": "false",
 }
 
-Filter = Callable[[DataFrame], DataFrame]
+# A filter takes the stored rows, and may be given a function that knows their number without a scan.
+Filter = Callable[..., DataFrame]
 
 
 def looking_up(spark: SparkSession) -> AbstractContextManager[None]:
@@ -34,19 +36,30 @@ def looking_up(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, LOOKUP_SETTINGS)
 
 
+def look_up(store: Store, table: Table, matching: Filter) -> DataFrame:
+    """The current rows of a table that pass a filter. It learns the table's length from the store."""
+    return store.read(table, only=lambda stored: matching(stored, lambda: store.length(table)))
+
+
 def rows_matching(keys: Measured, columns: Sequence[str]) -> Filter:
     """A filter for the stored rows that agree with one of ``keys`` in ``columns``, which include ``user_id``."""
-    narrow = among_users(keys.table)
-    return lambda stored: narrow(stored).join(keys.lookup, list(columns), "left_semi")
+    narrow = among_users(keys.table, keys.counted if len(columns) == 1 else None)
+    return lambda stored, length=None: narrow(stored, length).join(keys.lookup, list(columns), "left_semi")
+
 
+def among_users(keys: DataFrame, count: int | None = None) -> Filter:
+    """A filter that a scan can apply, which keeps at least the rows of every user in ``keys``.
 
-def among_users(keys: DataFrame) -> Filter:
-    """A filter that a scan can apply, which keeps at least the rows of every user in ``keys``."""
+    If their ``count`` is known and they are too many to name, they are not fetched.
+    """
+    if count is not None and count > MAX_NAMED_USERS:
+        return lambda stored, length=None: stored
     users = sorted(user for (user,) in keys.select("user_id").dropna().distinct().take(MAX_NAMED_USERS + 1))
     longest = min(max(len(users) // LISTS, SHORT_LIST), LONG_LIST)
 
-    def narrow(stored: DataFrame) -> DataFrame:
-        if len(users) > MAX_NAMED_USERS or (longest > SHORT_LIST and stored.count() < ROWS_PER_NAME * len(users)):
+    def narrow(stored: DataFrame, length: Callable[[], int] | None = None) -> DataFrame:
+        length = length or stored.count
+        if len(users) > MAX_NAMED_USERS or (longest > SHORT_LIST and length() < ROWS_PER_NAME * len(users)):
             return stored
         return stored.where(_search_tree(users, longest) if users else "false")
 

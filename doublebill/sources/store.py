@@ -17,12 +17,12 @@ from contextlib import contextmanager
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doublebill import files
-from doublebill.scratch import scratch_path, scratch_step
+from doublebill.scratch import materialize, scratch_path, scratch_step
 
 MAX_UNFOLDED_PARTS = 8
 # A merge leaves a folder alone if it is this many times larger than all newer ones together.
@@ -58,6 +58,7 @@ class Store:
         self._commits: list[str] | None = None
         self._labels: set[str] = set()
         self._entries: dict[str, list[str]] = {}
+        self._lengths: dict[str, int] = {}
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
@@ -123,6 +124,16 @@ class Store:
             rows = only(rows).select(table.columns)
         return table.fold(rows) if table.fold and paths and not paths[-1].endswith(".full") else rows
 
+    def length(self, table: Table) -> int:
+        """The number of stored rows, before any are folded.
+
+        A sorted table's folders are counted while they are written. Any other folder is counted when first asked for.
+        """
+        paths = self.paths(table.name)
+        for path in set(paths) - self._lengths.keys():
+            self._lengths[path] = self._read(table, [path]).count()
+        return sum(self._lengths[path] for path in paths)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(table, rows, "full")
@@ -136,21 +147,23 @@ class Store:
         """Add ``rows`` to a table, and return them as stored."""
         return self._write(table, rows, "part")
 
-    def accumulate(self, table: Table, changes: DataFrame) -> None:
-        """Add changes to a table that is read often.
+    def accumulate(self, table: Table, changes: DataFrame, reused: bool = False) -> DataFrame:
+        """Add changes to a table that is read often, and return them. If ``reused``, they are computed only once.
 
         Once it has many folders, the newest are merged with the changes. Much larger ones are left alone, so the bulk
         of the table is rewritten only after it has grown by a good share.
         """
         paths = self.paths(table.name)
         if len(paths) < MAX_UNFOLDED_PARTS:
-            self.append(table, changes)
-            return
+            return self.append(table, changes)
+        if reused:
+            changes = materialize(changes)
         sizes, kept = [files.total_bytes(self.spark, path) for path in paths], len(paths) - 1
         while kept and sizes[kept - 1] <= MERGE_RATIO * sum(sizes[kept:]):
             kept -= 1
         merged = self._read(table, paths[kept:]).union(changes.select(table.columns))
         self._write(table, table.fold(merged) if table.fold else merged, f"after{kept}" if kept else "full")
+        return changes
 
     def movements(self, table: Table, since: str) -> DataFrame:
         """How far the counts of a summed table have moved since a commit. Only the parts that differ are read."""
@@ -177,12 +190,14 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        rows, options = rows.to(StructType.fromDDL(table.schema)), {}
+        rows, path = rows.to(StructType.fromDDL(table.schema)), self.new_path(table.name, kind)
         if table.order:
-            ranges = rows if kind == "part" else rows.repartitionByRange(*table.order)
-            rows, options = ranges.sortWithinPartitions(*table.order), {"parquet.page.row.count.limit": PAGE_ROWS}
-        path = self.new_path(table.name, kind)
-        rows.write.options(**options).parquet(path)
+            ranges, written = rows if kind == "part" else rows.repartitionByRange(*table.order), Observation()
+            rows = ranges.sortWithinPartitions(*table.order).observe(written, F.count("*").alias("rows"))
+            rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+            self._lengths[path] = written.get["rows"]
+        else:
+            rows.write.parquet(path)
         return self._read(table, [path])
 
 

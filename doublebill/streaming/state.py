@@ -1,31 +1,44 @@
 """What a stream remembers of its past, and protecting that from floods."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.incremental.lookups import looking_up, rows_matching
-from doublebill.scratch import materialize, measure, sized_for
+from doublebill.incremental.lookups import look_up, looking_up, rows_matching
+from doublebill.scratch import materialize, measure, measure_and_count, sized_for
 from doublebill.sources.store import Store, Table
 
 
-def remember(store: Store, history: Table, batch: DataFrame) -> DataFrame:
-    """Add to a ``history`` that is sorted by user those rows of a batch that it lacks.
+def remember(
+    store: Store, history: Table, batch: DataFrame, pick_new: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """Add to a ``history`` that is sorted by user those rows of a batch that it lacks. Return them and their number.
 
-    The result has each of them once with a ``shift`` of 1, and at least their users' earlier rows with 0. If the users
-    are too many to broadcast, picking out their rows would shuffle the history twice, so all of it comes along.
+    ``pick_new`` keeps one copy of each, and may add columns. It gets the batch's rows with a ``shift`` of 1 and at
+    least their users' earlier rows with 0, partitioned by user. If the users are too many to broadcast, picking out
+    their rows would shuffle the history twice, so all of it comes along.
     """
-    users = measure(batch.select("user_id").distinct()) if store.paths(history.name) else None
-    known = store.read(history, only=rows_matching(users, ["user_id"]) if users and users.is_small else None)
+    known, load = _earlier_rows(store, history, batch)
     both = known.withColumn("shift", F.lit(0)).unionByName(thin_out(batch).withColumn("shift", F.lit(1)))
-    with sized_for(store.spark, batch.count() + store.read(history).count()), looking_up(store.spark):
-        marked = both.repartition("user_id").groupBy(*history.columns).agg(F.min("shift").alias("shift"))
-        marked = materialize(marked.sortWithinPartitions("user_id"))
-        store.accumulate(history, marked.where(F.col("shift") == 1))
-    return marked
+    with sized_for(store.spark, load + store.length(history)), looking_up(store.spark):
+        written = Observation()
+        new = materialize(pick_new(both.repartition("user_id")).observe(written, F.count("*").alias("rows")))
+        store.accumulate(history, new)
+    return new, written.get["rows"]
+
+
+def _earlier_rows(store: Store, history: Table, batch: DataFrame) -> tuple[DataFrame, int]:
+    """At least the stored rows of a batch's users, and the batch's number of rows. The batch is read once for both."""
+    if not store.paths(history.name):
+        return store.read(history), batch.count()
+    arrived = Observation()
+    per_user = batch.groupBy("user_id").count().observe(arrived, F.sum("count").alias("rows"))
+    users = measure_and_count(per_user.select("user_id"))
+    known = look_up(store, history, rows_matching(users, ["user_id"])) if users.is_small else store.read(history)
+    return known, arrived.get["rows"] or 0
 
 
 def remember_baskets(store: Store, history: Table, batch: DataFrame) -> DataFrame:

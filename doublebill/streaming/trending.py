@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doublebill import operators as ops
 from doublebill.functions.numbers import quotient
 from doublebill.functions.times import WEEK
-from doublebill.scratch import lookup, materialize, sized_for
+from doublebill.scratch import lookup, sized_for
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
@@ -29,10 +29,9 @@ def track_trending(
     """
 
     def update(batch: DataFrame) -> None:
-        viewings = remember(store, VIEWINGS, batch)
-        with sized_for(store.spark, viewings.count()):
-            gains = materialize(_gained_viewers(viewings, weeks))
-        store.accumulate(WINDOW_COUNTS, gains)
+        entered, load = remember(store, VIEWINGS, batch, lambda viewings: _new_viewings(viewings, weeks))
+        with sized_for(store.spark, load):
+            gains = store.accumulate(WINDOW_COUNTS, _gained_viewers(entered), reused=True)
         raised = lookup(gains.select("window_start").distinct())
         counts = store.read(WINDOW_COUNTS, only=lambda stored: stored.join(raised, "window_start", "left_semi"))
         leaders = ops.top_per_group(counts, "window_start", [F.desc("viewers"), "movie_id"], k)
@@ -42,13 +41,23 @@ def track_trending(
     return for_each_batch(weekly, store, update, interval)
 
 
-def _gained_viewers(viewings: DataFrame, weeks: int) -> DataFrame:
-    """A new viewing counts in the windows where it is the user's first of that film, and no known one follows it."""
+def _new_viewings(viewings: DataFrame, weeks: int) -> DataFrame:
+    """Each new viewing once, with the weeks in which the ``first`` and the ``last`` window start that it counts in.
+
+    It counts in the windows where it is the user's first of that film, and no known one follows it. Of its copies only
+    the last in order is kept, and a known copy comes after all new ones.
+    """
     week, is_new = F.col("week"), F.col("shift") == 1
-    backwards = Window.partitionBy(*ops.WATCH).orderBy(week.desc())
+    backwards = Window.partitionBy(*ops.WATCH).orderBy(week.desc(), F.desc("shift"))
     next_known = F.min(F.when(~is_new, week)).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    first, last = F.greatest(week - (weeks - 1), F.lead(week).over(backwards) + 1), F.least(week, next_known - weeks)
-    entered = viewings.repartition("user_id").withColumns({"first": first, "last": last})
-    stretches = entered.where(is_new & (F.col("first") <= F.col("last"))).groupBy("movie_id", "first", "last").count()
-    windows = stretches.withColumn("week", F.explode(F.sequence("first", "last")))
+    placed = viewings.withColumns({"previous": F.lead(week).over(backwards), "next_known": next_known})
+    first, last = F.greatest(week - (weeks - 1), F.col("previous") + 1), F.least(week, F.col("next_known") - weeks)
+    new = placed.where(is_new & ~week.eqNullSafe(F.col("previous")))
+    return new.select(*VIEWINGS.columns, first.alias("first"), last.alias("last"))
+
+
+def _gained_viewers(entered: DataFrame) -> DataFrame:
+    """How many ``viewers`` the new viewings bring to each window and film."""
+    stretches = entered.where(F.col("first") <= F.col("last")).groupBy("movie_id", "first", "last").count()
+    windows, week = stretches.withColumn("week", F.explode(F.sequence("first", "last"))), F.col("week")
     return windows.groupBy((week * WEEK).alias("window_start"), "movie_id").agg(F.sum("count").alias("viewers"))

@@ -5,7 +5,7 @@ from doublebill import scratch
 from doublebill.operators import skew
 from doublebill.sources.tables import SCHEMAS
 from tests.made_up import made_up_tables
-from tests.support import checked_plan, write_tables
+from tests.support import checked_plan, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +52,24 @@ def written_plans(all_written_plans):
     return all_written_plans
 
 
+@pytest.fixture
+def run_plans(spark, written_plans, monkeypatch):
+    """The plans of what this test writes, and also of what it counts or fetches, with the scanned paths in full."""
+
+    def recording(action):
+        def record_and_run(rows, *arguments):
+            written_plans.append(checked_plan(rows))
+            return action(rows, *arguments)
+
+        return record_and_run
+
+    frame = type(spark.range(0))
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield written_plans
+
+
 @pytest.fixture(scope="session")
 def odd_tables():
     """A few thousand made-up rows with every fault that the inputs may have."""

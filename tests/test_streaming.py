@@ -9,6 +9,7 @@ import pytest
 from doublebill.incremental import counts as stored_counts
 from doublebill.operators import tallies
 from doublebill.plans import loading, mining, shared_sql
+from doublebill.sources import store as store_module
 from doublebill.sources.csv_import import RATINGS, read_imported
 from doublebill.sources.results import PAIR_COUNTS, TITLED_RULES
 from doublebill.sources.store import Store, sum_up
@@ -32,6 +33,10 @@ SUPPORTS_SQL = f"""
 WITH {shared_sql.CHANGED_WATCHES}
 SELECT movie_id, count(*) AS support, count(*) >= 100 AS frequent FROM later_watches GROUP BY movie_id"""
 
+UNUSABLE = [(1, None, 5, 3.0, 100), (2, 1, None, 3.0, 100), (3, 1, 5, 3.0, None), (4, 1, 5, 3.0, 0)]
+REPEATED = [(5, 1, 5, 3.0, 100), (5, 1, 5, 3.0, 100), (6, 1, 5, 3.0, 3700)]
+ODD_BATCHES = [UNUSABLE, REPEATED, [], REPEATED + UNUSABLE, [(7, 1, 6, 3.0, 1900), (8, 2, 5, None, 100)]]
+
 
 @pytest.fixture
 def folders(tmp_path):
@@ -188,6 +193,26 @@ def test_a_late_viewing_between_two_known_ones_is_stored_once_and_fills_only_the
     assert Store(spark, folders["output"]).read(VIEWINGS).count() == 5
 
 
+def test_trending_reads_a_batch_twice_and_its_history_once(spark, tmp_path, folders, run_plans):
+    for number in range(2):
+        baskets = dict.fromkeys(range(1000), [number])
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "ratings", ratings_of(baskets))
+    jobs.stream_trending_films(spark, **folders)
+    assert sum("ExistingRDD" in plan for plan in run_plans) == 2 * 2
+    assert sum("/output/viewings/" in plan for plan in run_plans) == 1
+    assert sum(plan.count("Exchange hashpartitioning(user_id") for plan in run_plans) == 2
+
+
+def test_trending_ignores_empty_odd_and_repeated_batches_while_folders_merge(spark, tmp_path, folders, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UNFOLDED_PARTS", 2)
+    for number, rows in enumerate(ODD_BATCHES):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "ratings", rows)
+        trending = jobs.stream_trending_films(spark, **folders, weeks=1)
+    assert_rows(trending, [(0, 1, 5, 2), (0, 2, 6, 1)])
+    store = Store(spark, folders["output"])
+    assert store.length(VIEWINGS) == store.read(VIEWINGS).count() == 3
+
+
 def test_sittings(spark, odd_tables, deliver, folders):
     sittings = []
     for user, time, film in dated(odd_tables):
