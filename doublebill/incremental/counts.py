@@ -1,12 +1,13 @@
 """Stored film and pair counts, and the rules that follow from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.scratch import Measured, lookup, measure
+from doublebill.operators import tallies
+from doublebill.scratch import Measured, lookup, materialize, measure
 from doublebill.sources.results import FILM_COUNTS, PAIR_COUNTS
-from doublebill.sources.store import Store
+from doublebill.sources.store import Store, sum_up
 
 
 def start_counts(store: Store, watches: DataFrame) -> None:
@@ -20,8 +21,11 @@ def update_counts(store: Store, shifts: DataFrame, by_user: DataFrame | None = N
 
     ``by_user`` may hold the same shifts as arrays; see :func:`doublebill.operators.pair_count_changes`.
     """
-    store.accumulate(FILM_COUNTS, ops.support_changes(shifts))
-    store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts, ops.item_support(shifts), by_user))
+    touched = Observation()
+    by_film = materialize(ops.item_support(shifts, ["shift"]).observe(touched, F.sum("support").alias("watches")))
+    store.accumulate(FILM_COUNTS, ops.support_changes(by_film.withColumn("shift", F.col("shift") * F.col("support"))))
+    supports = sum_up(by_film.drop("shift")) if (touched.get["watches"] or 0) >= tallies.MIN_WATCHES else None
+    store.accumulate(PAIR_COUNTS, ops.pair_count_changes(shifts, supports, by_user))
 
 
 def rules_from_counts(supports: DataFrame, pairs: DataFrame, min_support: int, min_confidence: float) -> DataFrame:

@@ -7,10 +7,11 @@ older ``put`` that arrives late cannot bring a watch back.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doublebill import operators as ops
-from doublebill.incremental.lookups import looking_up, rows_matching
-from doublebill.scratch import materialize, measure
+from doublebill.incremental.lookups import MAX_NAMED_USERS, ROWS_PER_NAME, look_up, looking_up, rows_matching
+from doublebill.scratch import BROADCAST_BYTES, materialize, measure_and_count, sized_for
 from doublebill.sources.store import Store, Table
 from doublebill.sources.tables import SCHEMAS
 
@@ -42,14 +43,40 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
     store.accumulate(DECISIONS, ops.deciding_changes(changes))
 
 
-def merge_and_compare(store: Store, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
+def read_ahead(store: Store, changes: DataFrame, deliveries: Sequence[int]) -> dict[int, DataFrame]:
+    """The starting watches of the users of several deliveries, by ``batch_no``, from one scan of the table.
+
+    The result is empty if each delivery is better off with a lookup of its own: if it has few enough users to skip
+    pages, or if its users can be broadcast and those of all together cannot.
+    """
+    if len(deliveries) < 2:
+        return {}
+    valid = changes.where(ops.is_valid_change() & F.col("batch_no").isin(*deliveries))
+    users, length = measure_and_count(valid.select("batch_no", "user_id").distinct()), store.length(STARTING_WATCHES)
+    skips_pages = users.rows / len(deliveries) <= min(MAX_NAMED_USERS, length / ROWS_PER_NAME)
+    # On its own, a delivery would broadcast only one of the two columns.
+    adds_a_shuffle = not users.is_small and users.size / 2 / len(deliveries) <= BROADCAST_BYTES
+    if skips_pages or adds_a_shuffle:
+        return {}
+    with sized_for(store.spark, length):
+        watches = store.read(STARTING_WATCHES).select(*ops.WATCH).join(users.lookup, "user_id")
+        # In this order, each delivery reads only its own pages.
+        watches = materialize(watches.sortWithinPartitions("batch_no"))
+    return {number: watches.where(F.col("batch_no") == number) for number in deliveries}
+
+
+def merge_and_compare(
+    store: Store, changes: DataFrame, scope: Sequence[str], starting: DataFrame | None = None
+) -> DataFrame:
     """Merge a delivery and return the :func:`~doublebill.operators.watch_shifts` that it causes.
 
     Only the watches that agree with some change in the ``scope`` columns are shuffled, and only the pages of the
-    delivery's users are read.
+    delivery's users are read. ``starting`` may hold those of the starting watches, from :func:`read_ahead`.
     """
-    touched = rows_matching(measure(changes.where(ops.is_valid_change()).select(*scope).distinct()), scope)
-    starting, decided = (store.read(table, only=touched) for table in (STARTING_WATCHES, DECISIONS))
+    touched = rows_matching(measure_and_count(changes.where(ops.is_valid_change()).select(*scope).distinct()), scope)
+    if starting is None:
+        starting = look_up(store, STARTING_WATCHES, touched)
+    decided = look_up(store, DECISIONS, touched)
     before = ops.apply_decisions(starting.select(*ops.WATCH), decided)
     decisions = ops.deciding_changes(decided.unionByName(changes.select(DECISIONS.columns)))
     with looking_up(store.spark):

@@ -5,6 +5,7 @@ delivery whose rows have changed since it was merged counts as unfinished, and m
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,32 @@ from doublebill import operators as ops
 from doublebill.incremental import counts, watch_table
 from doublebill.plans import shared_sql as sql
 from doublebill.plans.inputs import all_watches
-from doublebill.scratch import lookup, materialize, measure
+from doublebill.scratch import lookup, materialize, measure, scratch_step
 from doublebill.settings import MIN_CONFIDENCE, MIN_SUPPORT, checked
 from doublebill.sources.data_folder import read_table
 from doublebill.sources.results import PAIR_COUNTS, RULES
 from doublebill.sources.store import Store, sum_up
 
+# Up to this many deliveries share a scan of the starting watches, which bounds the scratch table that it fills.
+DELIVERIES_PER_SCAN = 8
 
-def _apply_deliveries(store: Store, data_dir: str, apply: Callable[[Store, DataFrame], None]) -> None:
+
+def _apply_deliveries(store: Store, data_dir: str, apply: Callable[..., None], read_ahead: bool = False) -> None:
+    """Apply the unfinished deliveries in turn. With ``read_ahead``, ``apply`` may get their ``starting`` watches."""
     changes = read_table(store.spark, data_dir, "rating_changes")
     deliveries = changes.groupBy("batch_no").agg(F.count("*"), F.sum(F.hash(*changes.columns)))
+    finished, pending = set(store.labels()), []
     for number, rows, checksum in sorted(deliveries.collect()):
         label = f"batch-{number}-{rows}-{checksum % 2**32:08x}"
-        store.once(label, apply, store, changes.where(F.col("batch_no") == number))
+        if label not in finished:
+            pending.append((number, label))
+    for first in range(0, len(pending), DELIVERIES_PER_SCAN):
+        labels = dict(pending[first : first + DELIVERIES_PER_SCAN])
+        with scratch_step(store.spark):
+            ahead = watch_table.read_ahead(store, changes, list(labels)) if read_ahead else {}
+            for number, label in labels.items():
+                work = partial(apply, starting=ahead[number]) if ahead else apply
+                store.once(label, work, store, changes.where(F.col("batch_no") == number))
 
 
 def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,12 +63,12 @@ def update_pair_counts(spark: SparkSession, data_dir: str, output: str | None =
     def start(store: Store) -> None:
         counts.start_counts(store, watch_table.start_watches(store, read_table(spark, data_dir, "ratings")))
 
-    def update(store: Store, changes: DataFrame) -> None:
-        counts.update_counts(store, watch_table.merge_and_compare(store, changes, ["user_id"]))
+    def update(store: Store, changes: DataFrame, starting: DataFrame | None = None) -> None:
+        counts.update_counts(store, watch_table.merge_and_compare(store, changes, ["user_id"], starting))
 
     store = Store(spark, output)
     store.once("start", start, store)
-    _apply_deliveries(store, data_dir, update)
+    _apply_deliveries(store, data_dir, update, read_ahead=True)
     moved = store.movements(PAIR_COUNTS, since="start").withColumnRenamed("pair_support", "movement")
     before = F.coalesce("pair_support", F.lit(0))
     return moved.join(store.read(PAIR_COUNTS, as_of="start").hint("merge"), ops.PAIR, "left").select(

@@ -84,6 +84,37 @@ def test_a_delivery_that_has_grown_is_merged_again(spark, tmp_path):
     assert_rows(store.read(watch_table.QUARANTINE), [invalid])
 
 
+def test_deliveries_share_a_scan_and_leave_out_odd_and_repeated_rows(spark, tmp_path, run_plans):
+    log = [*ratings_of({1: [1, 2, 2], 2: [1, 3]}), (6, None, 1, 3.0, 1), (7, 1, None, 3.0, 1)]
+    gains = [(1, 1, "put", 1, 3, None, 5), (1, 1, "put", 1, 3, None, 5), (2, 1, "put", 9, 1, None, 5)]
+    invalid = [(3, 2, "put", None, 1, None, 5), (4, 2, "delete", 2, None, None, 5)]
+    losses = [(5, 3, "delete", 1, 1, None, 6), (6, 3, "delete", 2, 3, None, 6)]
+    data_dir = write_tables(tmp_path, ratings=log, rating_changes=gains + invalid + losses)
+    moved = plans.update_pair_counts(spark, data_dir, tmp_path / "out")
+    after_the_start = run_plans[max(at for at, plan in enumerate(run_plans) if "hash(change_id" in plan) :]
+    assert sum("/starting_watches/" in plan for plan in after_the_start) == 1
+    assert_rows(moved, [(1, 2, 1, 0), (1, 3, 1, 0), (2, 3, 0, 1)])
+    assert_rows(Store(spark, tmp_path / "out").read(FILM_COUNTS), [(1, 2), (2, 1), (3, 1)])
+
+
+@pytest.mark.parametrize(
+    ("setting", "value", "shared"),
+    [("ROWS_PER_NAME", 1, False), ("BROADCAST_BYTES", 10**6, False), ("BROADCAST_BYTES", 0, True)],
+)
+def test_no_scan_is_shared_where_lookups_skip_pages_or_save_a_shuffle(
+    spark, tmp_path, as_if_huge, monkeypatch, setting, value, shared
+):
+    monkeypatch.setattr(watch_table, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(watch_table, setting, value)
+    changes = [(1, 1, "put", 1, 3, None, 5), (2, 2, "put", 2, 3, None, 5)]
+    data_dir = write_tables(tmp_path, ratings=ratings_of({1: [1, 2], 2: [1], 3: [1]}), rating_changes=changes)
+    store = Store(spark)
+    store.once("start", watch_table.start_watches, store, read_table(spark, data_dir, "ratings"))
+    ahead = watch_table.read_ahead(store, read_table(spark, data_dir, "rating_changes"), [1, 2])
+    found = {number: sorted(watches.select("user_id", "movie_id").collect()) for number, watches in ahead.items()}
+    assert found == ({1: [(1, 1), (1, 2)], 2: [(2, 1)]} if shared else {})
+
+
 def test_a_batch_of_few_users_reads_a_small_part_of_a_large_history(spark):
     columns = "id AS line_no", "id * 7919 % 50000 AS user_id", "id AS movie_id", "3d AS rating", "id AS rated_at"
     store, users = Store(spark), range(7, 50_000, 4000)
