@@ -1,13 +1,15 @@
 """Each user's sittings, kept right under late rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doublebill import operators as ops
 from doublebill.functions.times import LAST_TIME
-from doublebill.incremental.lookups import among_users, looking_up
-from doublebill.scratch import materialize, measure, sized_for
+from doublebill.incremental.lookups import among_users, look_up, looking_up
+from doublebill.scratch import materialize, measure_and_count, sized_for
 from doublebill.settings import checked
 from doublebill.sources.store import Store, Table, sum_up
 from doublebill.streaming.runner import for_each_batch
@@ -33,23 +35,12 @@ def track_sittings(
     """
 
     def update(batch: DataFrame) -> None:
-        extent = F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest")
-        reach = measure(batch.groupBy("user_id").agg(*extent))
-        earliest, latest = reach.table.agg(F.min("earliest"), F.max("latest")).first()
-        if earliest is None:
+        reopened, load = _reopen(store, batch, gap_seconds)
+        if not load:
             return
-        last_start = min(latest + gap_seconds, LAST_TIME)
-        in_scan = (F.col("ended_at") >= earliest - gap_seconds) & (F.col("started_at") <= last_start)
-        nearby = F.greatest(F.col("earliest") - F.col("ended_at"), F.col("started_at") - F.col("latest")) <= gap_seconds
-
-        def within_reach(stored: DataFrame) -> DataFrame:
-            return among_users(reach.table)(stored).where(in_scan).join(reach.lookup, "user_id").where(nearby)
-
-        with looking_up(store.spark):
-            reopened = materialize(store.read(SITTINGS, only=within_reach))
         spans = reopened.withColumn("movie_id", F.explode("films")).select(batch.columns).unionByName(batch)
         rebuilt = ops.sittings(spans, gap_seconds).withColumn("copies", F.lit(1))
-        with sized_for(store.spark, spans.count()):
+        with sized_for(store.spark, load):
             store.accumulate(SITTINGS, sum_up(rebuilt.unionByName(reopened.withColumn("copies", F.lit(-1)))))
 
     return for_each_batch(ops.moments(ratings), store, update, interval)
@@ -58,3 +49,31 @@ def track_sittings(
 def current_sittings(store: Store) -> DataFrame:
     """One row per sitting, each user's latest included."""
     return store.read(SITTINGS).drop("copies")
+
+
+def _reopen(store: Store, batch: DataFrame, gap_seconds: int) -> tuple[DataFrame, int]:
+    """The stored sittings within a batch's reach, and the number of spans that they and the batch hold together.
+
+    The batch is read once. Its totals, and those of the sittings, are taken while their tables are written.
+    """
+    if not store.paths(SITTINGS.name):
+        return store.read(SITTINGS), batch.count()
+    extent = F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest"), F.count("*").alias("spans")
+    totals = F.min("earliest").alias("earliest"), F.max("latest").alias("latest"), F.sum("spans").alias("spans")
+    arrived, held = Observation(), Observation()
+    reach = measure_and_count(batch.groupBy("user_id").agg(*extent).observe(arrived, *totals).drop("spans"))
+    if not reach.rows:
+        return store.read(SITTINGS).limit(0), 0
+    earliest, latest, spans = (arrived.get[name] for name in ("earliest", "latest", "spans"))
+    last_start = min(latest + gap_seconds, LAST_TIME)
+    in_scan = (F.col("ended_at") >= earliest - gap_seconds) & (F.col("started_at") <= last_start)
+    nearby = F.greatest(F.col("earliest") - F.col("ended_at"), F.col("started_at") - F.col("latest")) <= gap_seconds
+
+    def within_reach(stored: DataFrame, length: Callable[[], int]) -> DataFrame:
+        of_users = among_users(reach.table, reach.rows)(stored, length)
+        return of_users.where(in_scan).join(reach.lookup, "user_id").where(nearby)
+
+    with looking_up(store.spark):
+        found = look_up(store, SITTINGS, within_reach)
+        reopened = materialize(found.observe(held, F.sum(F.size("films")).alias("spans")))
+    return reopened, spans + (held.get["spans"] or 0)

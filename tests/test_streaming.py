@@ -224,6 +224,22 @@ def test_sittings(spark, odd_tables, deliver, folders):
     assert_rows(run_through_a_stop(jobs.stream_sittings, spark, **folders), expected)
 
 
+def test_sittings_read_a_batch_twice_and_their_history_once(spark, tmp_path, folders, run_plans):
+    for number in range(2):
+        baskets = dict.fromkeys(range(1000), [number])
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "ratings", ratings_of(baskets))
+    jobs.stream_sittings(spark, **folders)
+    assert sum("ExistingRDD" in plan for plan in run_plans) == 2 * 2
+    assert sum("/output/sittings/" in plan for plan in run_plans) == 1
+
+
+def test_sittings_ignore_empty_odd_and_repeated_batches_and_join_across_a_late_row(spark, tmp_path, folders):
+    for number, rows in enumerate([*ODD_BATCHES, [(9, 3, 7, 3.0, 2**63 - 1)]]):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "ratings", rows)
+        sittings = jobs.stream_sittings(spark, **folders)
+    assert_rows(sittings, [(1, 100, 3700, "5,6"), (2, 100, 100, "5"), (3, 2**63 - 1, 2**63 - 1, "7")])
+
+
 def test_suggestions(spark, odd_dir, odd_tables, deliver, folders):
     baskets = baskets_in(odd_dir)
     with connect(odd_dir) as connection:
